@@ -21,7 +21,7 @@ _ROUNDING_NOISE = 1e-9
 def stockout_episodes(history: DataFrame) -> DataFrame:
     """Every unbroken period in which a station had no bikes, with the refill if that was seen."""
     marked = stock_readings(history).selectExpr("stt_id", "at", "lst_prk_cnt <= 0 AS is_empty")
-    episodes = runs(marked, ["stt_id"], ["is_empty"], max_step=MAX_GAP_S, keep=F.col("is_empty"))
+    episodes = runs(marked, ["stt_id"], ["is_empty"], max_step=MAX_GAP_S, keep="is_empty")
     return episodes.withColumn("refill_at", F.expr(f"IF(next_at - last_at <= {MAX_GAP_S}, next_at, NULL)")).select(
         "stt_id",
         from_seconds("first_at").alias("start_dttm"),
@@ -34,7 +34,7 @@ def stockout_episodes(history: DataFrame) -> DataFrame:
 
 def stuck_counters(history: DataFrame) -> DataFrame:
     """Positive counts that did not change for hours: a frozen counter, or bikes that nobody can use."""
-    is_stuck = F.expr(f"lst_prk_cnt > 0 AND row_cnt >= {STUCK_MIN_READINGS} AND last_at - first_at >= {STUCK_MIN_S}")
+    is_stuck = f"lst_prk_cnt > 0 AND row_cnt >= {STUCK_MIN_READINGS} AND last_at - first_at >= {STUCK_MIN_S}"
     return runs(stock_readings(history), ["stt_id"], ["lst_prk_cnt"], keep=is_stuck).select(
         "stt_id",
         from_seconds("first_at").alias("start_dttm"),

@@ -145,7 +145,7 @@ def opening_stock(history: DataFrame) -> DataFrame:
         F.expr("greatest(peak.balance, 0) AS bikes_needed"),
         F.expr("greatest(-trough, 0) AS racks_needed"),
         "net_outflow",
-        from_seconds(F.expr("IF(peak.balance > 0, -peak.earliness, NULL)")).alias("peak_dttm"),
+        from_seconds("IF(peak.balance > 0, -peak.earliness, NULL)").alias("peak_dttm"),
     )
 
 

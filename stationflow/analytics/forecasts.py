@@ -19,14 +19,13 @@ SEARCH_M = 1_000
 
 def _with_target_slot(requests: DataFrame, holidays: DataFrame) -> DataFrame:
     target_type = F.when(F.isnotnull("target_dttm"), day_type(F.to_date("target_dttm"), holidays))
-    return requests.withColumns({"hh": hh_text(F.hour("target_dttm")), "day_type": target_type})
+    return requests.withColumns({"hh": hh_text("hour(target_dttm)"), "day_type": target_type})
 
 
 def _placed_requests(requests: DataFrame, holidays: DataFrame) -> DataFrame:
-    latitude, longitude = F.col("req_lttd"), F.col("req_lgtd")
-    answerable = requests.where(F.isnotnull("target_dttm") & is_position(latitude, longitude))
+    answerable = requests.where(F.isnotnull("target_dttm") & is_position("req_lttd", "req_lgtd"))
     return _with_target_slot(answerable, holidays).select(
-        "request_id", "hh", "day_type", point(latitude, longitude).alias("asked_point")
+        "request_id", "hh", "day_type", point("req_lttd", "req_lgtd").alias("asked_point")
     )
 
 

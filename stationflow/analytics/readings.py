@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import day_type
-from stationflow.functions.times import DAY_S, HOUR_S, day_date, hh_text, period_number, to_seconds, ymd_text
+from stationflow.functions.times import DAY_S, HOUR_S, hh_text, period_number, to_seconds, ymd_text
 from stationflow.operators.ranking import greatest_per_key
 
 # Of rows that disagree, the greatest by these columns is believed.
@@ -49,12 +49,12 @@ def flow_totals(history: DataFrame, *periods: str) -> DataFrame:
 
 def with_calendar(rows: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     """Spell out ``day`` as ``ymd`` and, given holidays, ``day_type``; and ``hour``, if present, as ``hh``."""
-    date = day_date("day")
+    date = "date_from_unix_date(int(day))"
     columns = {"ymd": ymd_text(date)}
     if "hour" in rows.columns:
         columns["hh"] = hh_text("hour")
     if holidays is not None:
-        columns["day_type"] = day_type(date, holidays)
+        columns["day_type"] = day_type(F.expr(date), holidays)
     return rows.withColumns(columns)
 
 

@@ -15,9 +15,9 @@ ATTRIBUTES = ["stt_nm", "tot_rack_cnt", "stt_lttd", "stt_lgtd"]
 
 def with_coordinates(rows: DataFrame) -> DataFrame:
     """Add ``lttd`` and ``lgtd`` as exact decimals; both null unless the row's text is a valid position."""
-    latitude, longitude = parse_degrees(F.col("stt_lttd")), parse_degrees(F.col("stt_lgtd"))
-    valid = is_position(latitude, longitude)
-    return rows.withColumns({"lttd": F.when(valid, latitude), "lgtd": F.when(valid, longitude)})
+    parsed = rows.withColumns({"lttd": parse_degrees("stt_lttd"), "lgtd": parse_degrees("stt_lgtd")})
+    valid = is_position("lttd", "lgtd")
+    return parsed.withColumns({axis: F.when(valid, F.col(axis)) for axis in ("lttd", "lgtd")})
 
 
 def directory(history: DataFrame) -> DataFrame:
@@ -46,14 +46,14 @@ def sites(history: DataFrame) -> DataFrame:
     Every user reads the result several times, so it is computed here and now.
     """
     placed = directory(history.withColumn("stt_nm", F.lit(None).cast("string"))).where("lttd IS NOT NULL")
-    return materialize(placed.select("stt_id", point(F.col("lttd"), F.col("lgtd")).alias("site")))
+    return materialize(placed.select("stt_id", point("lttd", "lgtd").alias("site")))
 
 
 def attribute_history(messages: DataFrame) -> DataFrame:
     """One dated version per change of a station's `ATTRIBUTES`. Incomplete observations change nothing."""
     complete = with_coordinates(observations(messages, ATTRIBUTES)).dropna(subset=["stt_nm", "tot_rack_cnt", "lttd"])
     versions = runs(complete, ["stt_id"], ATTRIBUTES).withColumnRenamed("first_at", "at")
-    return with_running_totals(versions, ["stt_id"], {"version_no": F.lit(1)}).select(
+    return with_running_totals(versions, ["stt_id"], {"version_no": "1"}).select(
         "stt_id",
         F.col("version_no").cast("int"),
         *ATTRIBUTES,

@@ -16,7 +16,7 @@ def mean_parked() -> Column:
 
 def with_day_type(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the ``day_type`` of each row's ``ymd``."""
-    return rows.withColumn("day_type", day_type(parse_ymd(F.col("ymd")), holidays))
+    return rows.withColumn("day_type", day_type(parse_ymd("ymd"), holidays))
 
 
 def _hourly_sums(history: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def weekday_means(history: DataFrame) -> DataFrame:
     """Mean stock per station, day of the week (0 is Monday) and hour. Holidays count as their weekday."""
     means = (
         _hourly_sums(history)
-        .groupBy("stt_id", F.weekday(parse_ymd(F.col("ymd"))).alias("day_of_week"), "hh")
+        .groupBy("stt_id", F.weekday(parse_ymd("ymd")).alias("day_of_week"), "hh")
         .agg(
             F.expr("coalesce(sum(daily_sum), 0) AS sum_prk_cnt"),
             F.expr("sum(daily_cnt) AS total_data_cnt"),

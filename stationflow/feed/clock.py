@@ -11,16 +11,20 @@ number of stations or messages, has to be put in order.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.feed.decode import timed_messages
-from stationflow.functions.times import from_seconds, period_number
+from stationflow.functions.times import DAY_S, from_seconds, period_number
 from stationflow.operators.joins import broadcast_if_small
 from stationflow.storage.scratch import materialize
 
 # The longest pause between two polls, in seconds, that does not count as an outage.
 MAX_GAP_S = 600
+# A micro-batch with no more ticks than a day has seconds is short enough to order them without slots.
+SHORT_BATCH_TICKS = DAY_S
+
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
@@ -30,76 +34,78 @@ class Clock:
     last_at: int | None = None
     session_at: int | None = None
     warm_up_at: int | None = None
-    # The earliest tick that is not late: ``last_at``, whose messages may still be arriving, or the second after.
+    # The earliest tick that is not late: ``last_at`` while its messages may still arrive, else one more.
     open_from: int | None = None
 
 
-def _slot() -> Column:
-    return period_number("at", MAX_GAP_S)
+def _with_sessions(stretches: DataFrame, clock: Clock) -> DataFrame:
+    """Order stretches without an outage inside (``first_at``, ``last_at``, ``first_station_at``) after ``clock``.
 
+    Adds the ``gap_s`` before each, and its session's ``session_at`` and ``warm_up_at``.
+    """
+    last_at, session_at, warm_up_at = (
+        "NULL" if at is None else at for at in (clock.last_at, clock.session_at, clock.warm_up_at)
+    )
+    opens_at = f"IF(gap_s <= {MAX_GAP_S}, NULL, first_at)"
+    carried_warm_up = f"IF(session_at = {session_at}, {warm_up_at}, NULL)"
+    return (
+        stretches.selectExpr("*", f"first_at - lag(last_at, 1, {last_at}) OVER (ORDER BY first_at) AS gap_s")
+        .selectExpr("*", f"coalesce(max({opens_at}) OVER (ORDER BY first_at), {session_at}) AS session_at")
+        .selectExpr("*", f"coalesce({carried_warm_up}, min(first_station_at) OVER (PARTITION BY session_at)) AS warm_up_at")
+    )
 
-def session_slots(ticks: DataFrame, clock: Clock = Clock(), *measures: Column) -> DataFrame:
-    """One row per ``slot`` of the ticks (``at``, ``has_station``), continuing from ``clock``.
 
-    It has the slot's ``first_at`` and ``last_at``, the ``gap_s`` before it, the ``measures``, and its
-    session's ``session_at`` and ``warm_up_at``.
-    """
-    slots = ticks.groupBy(_slot().alias("slot")).agg(
+def _session_slots(ticks: DataFrame, clock: Clock, *measures: Column) -> DataFrame:
+    """`_with_sessions` of the slots of the ticks (``at``, ``has_station``), each with the ``measures``."""
+    slots = ticks.groupBy(period_number("at", MAX_GAP_S).alias("slot")).agg(
         F.expr("min(at) AS first_at"),
         F.expr("max(at) AS last_at"),
         F.expr("min(at) FILTER (WHERE has_station) AS first_station_at"),
         *measures,
     )
-    in_order = Window.orderBy("slot")
-    opens_at = F.expr(f"IF(gap_s <= {MAX_GAP_S}, NULL, first_at)")
-    carried_warm_up = F.when(F.col("session_at") == F.lit(clock.session_at), F.lit(clock.warm_up_at))
-    own_warm_up = F.min("first_station_at").over(Window.partitionBy("session_at"))
-    return (
-        slots.withColumn("gap_s", F.col("first_at") - F.lag("last_at", 1, clock.last_at).over(in_order))
-        .withColumn("session_at", F.coalesce(F.max(opens_at).over(in_order), F.lit(clock.session_at)))
-        .withColumn("warm_up_at", F.coalesce(carried_warm_up, own_warm_up))
-    )
+    return _with_sessions(slots, clock)
 
 
 def _logged_ticks(timed: DataFrame) -> DataFrame:
-    return timed.select("at", F.isnotnull("stt_id").alias("has_station"))
+    return timed.selectExpr("at", "stt_id IS NOT NULL AS has_station")
 
 
 def with_session(rows: DataFrame, timed: DataFrame) -> DataFrame:
     """Add ``session_at`` and ``warm_up_at`` to rows, by the clock of all ``timed`` messages, late or not."""
-    slots = materialize(session_slots(_logged_ticks(timed)).select("slot", "session_at", "warm_up_at"))
-    return rows.withColumn("slot", _slot()).join(slots, "slot", "left").drop("slot")
+    slots = materialize(_session_slots(_logged_ticks(timed), Clock()).select("slot", "session_at", "warm_up_at"))
+    return rows.withColumn("slot", period_number("at", MAX_GAP_S)).join(slots, "slot", "left").drop("slot")
 
 
 def last_session(timed: DataFrame) -> Clock:
     """Where the clock stands after all ``timed`` messages."""
-    slots = session_slots(_logged_ticks(timed))
+    slots = _session_slots(_logged_ticks(timed), Clock())
     return clock_after(slots.withColumnRenamed("last_at", "at"), Clock())
 
 
 def clock_after(ticks: DataFrame, before: Clock) -> Clock:
     """The clock at the last of the ticks (``at``, ``session_at``, ``warm_up_at``); unchanged if there is none."""
-    last = ticks.select("at", "session_at", "warm_up_at").orderBy(F.desc("at")).first()
+    last = ticks.selectExpr("max(struct(at, session_at, warm_up_at))").first()[0]
     return before if last is None else Clock(last.at, last.session_at, last.warm_up_at, open_from=last.at)
 
 
 def sessions(messages: DataFrame) -> DataFrame:
     """One row per session of a whole log, numbered from 1, with the outage before it."""
-    ticks = _logged_ticks(timed_messages(messages)).groupBy("at").agg(
-        F.bool_or("has_station").alias("has_station"), F.count("*").alias("message_cnt")
+    ticks = (
+        _logged_ticks(timed_messages(messages))
+        .groupBy("at")
+        .agg(F.expr("bool_or(has_station) AS has_station"), F.expr("count(*) AS message_cnt"))
     )
-    slots = session_slots(ticks, Clock(), F.count("*").alias("tick_cnt"), F.sum("message_cnt").alias("message_cnt"))
-    session_id = F.count_if(F.col("first_at") == F.col("session_at")).over(Window.orderBy("slot"))
     return (
-        slots.withColumn("session_id", session_id)
+        _session_slots(ticks, Clock(), F.expr("count(*) AS tick_cnt"), F.expr("sum(message_cnt) AS message_cnt"))
+        .withColumn("session_id", F.expr("count_if(first_at = session_at) OVER (ORDER BY first_at)"))
         .groupBy("session_id")
         .agg(
-            from_seconds(F.min("first_at")).alias("first_dttm"),
-            from_seconds(F.max("last_at")).alias("last_dttm"),
-            F.sum("tick_cnt").alias("tick_cnt"),
-            F.sum("message_cnt").alias("message_cnt"),
-            F.min_by("gap_s", "slot").alias("gap_before_s"),
-            from_seconds(F.min("warm_up_at")).alias("warm_up_dttm"),
+            from_seconds("min(first_at)").alias("first_dttm"),
+            from_seconds("max(last_at)").alias("last_dttm"),
+            F.expr("sum(tick_cnt) AS tick_cnt"),
+            F.expr("sum(message_cnt) AS message_cnt"),
+            F.expr("min_by(gap_s, first_at) AS gap_before_s"),
+            from_seconds("min(warm_up_at)").alias("warm_up_dttm"),
         )
     )
 
@@ -116,31 +122,48 @@ def tick_arrivals(keyed: DataFrame) -> DataFrame:
     )
 
 
-def is_on_time(arrival: str) -> Column:
-    """Whether a message of a live tick arrived before that tick's ``deadline``."""
-    return F.expr(f"coalesce({arrival} < deadline, {arrival} IS NOT NULL)")
+def on_time(arrival: str) -> str:
+    """The condition that a message arrived, and did so before its tick's ``deadline``."""
+    return f"coalesce({arrival} < deadline, {arrival} IS NOT NULL)"
+
+
+def is_short_batch(tick_cnt: int) -> bool:
+    """Whether a batch's ticks, and hence the reports of any one station, fit into a single window."""
+    return tick_cnt <= SHORT_BATCH_TICKS
 
 
 def live_ticks(arrivals: DataFrame, clock: Clock, tick_cnt: int) -> DataFrame:
-    """The ticks that a stream acts on: ``at``, ``deadline``, ``session_at`` and ``warm_up_at``.
+    """Those of `tick_arrivals` that a stream acts on: ``at``, ``deadline``, ``session_at`` and ``warm_up_at``.
 
     A message is late once any newer poll has begun to arrive. So each tick has a deadline, the first
     arrival of any later tick, and lateness is decided without ordering the messages themselves. A tick
     whose messages all miss it does not move the clock.
     """
     candidates = arrivals.where("at IS NOT NULL" if clock.open_from is None else f"at >= {clock.open_from}")
-    candidates = candidates.withColumn("slot", _slot())
-    later = (Window.unboundedPreceding, -1)
-    later_slots = Window.orderBy(F.desc("slot")).rowsBetween(*later)
-    later_in_slot = Window.partitionBy("slot").orderBy(F.desc("at")).rowsBetween(*later)
-    first_arrival = F.min("first_arrival")
+    live = _live_in_one_window(candidates, clock) if is_short_batch(tick_cnt) else _live_by_slots(candidates, clock, tick_cnt)
+    return live.select("at", "deadline", "session_at", "warm_up_at")
+
+
+def _live_in_one_window(candidates: DataFrame, clock: Clock) -> DataFrame:
+    live = (
+        candidates.selectExpr("*", f"min(first_arrival) OVER (ORDER BY at DESC {_EARLIER_ROWS}) AS deadline")
+        .where(on_time("first_arrival"))
+        .selectExpr("*", "at AS first_at", "at AS last_at", f"IF({on_time('first_station_arrival')}, at, NULL) AS first_station_at")
+    )
+    return _with_sessions(live, clock)
 
-    slot_deadlines = candidates.groupBy("slot").agg(F.min(first_arrival).over(later_slots).alias("deadline"))
+
+def _live_by_slots(candidates: DataFrame, clock: Clock, tick_cnt: int) -> DataFrame:
+    slotted = candidates.withColumn("slot", period_number("at", MAX_GAP_S))
+    later_slots = slotted.groupBy("slot").agg(
+        F.expr(f"min(min(first_arrival)) OVER (ORDER BY slot DESC {_EARLIER_ROWS}) AS slot_deadline")
+    )
+    later_in_slot = f"min(first_arrival) OVER (PARTITION BY slot ORDER BY at DESC {_EARLIER_ROWS})"
     live = (
-        candidates.join(broadcast_if_small(slot_deadlines, tick_cnt), "slot", "left")
-        .withColumn("deadline", F.least("deadline", first_arrival.over(later_in_slot)))
-        .where(is_on_time("first_arrival"))
-        .withColumn("has_station", is_on_time("first_station_arrival"))
+        slotted.join(broadcast_if_small(later_slots, tick_cnt), "slot", "left")
+        .selectExpr("*", f"least(slot_deadline, {later_in_slot}) AS deadline")
+        .where(on_time("first_arrival"))
+        .selectExpr("slot", "at", "deadline", f"{on_time('first_station_arrival')} AS has_station")
     )
-    slots = session_slots(live, clock).select("slot", "session_at", "warm_up_at")
-    return live.join(broadcast_if_small(slots, tick_cnt), "slot", "left").select("at", "deadline", "session_at", "warm_up_at")
+    slots = _session_slots(live, clock).select("slot", "session_at", "warm_up_at")
+    return live.join(broadcast_if_small(slots, tick_cnt), "slot", "left")

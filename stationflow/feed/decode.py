@@ -11,6 +11,7 @@ from stationflow.operators.ranking import greatest_per_key
 # The JSON fields of a snapshot's key and value, as the producer names them.
 KEY_FIELDS = ("STT_ID", "CRT_DTTM")
 VALUE_FIELDS = ("STT_NM", "TOT_RACK_CNT", "TOT_PRK_CNT", "STT_LTTD", "STT_LGTD")
+COUNT_FIELDS = ("TOT_RACK_CNT", "TOT_PRK_CNT")
 # Where a profile's columns are found in its JSON value.
 PERSON_PATHS = {"name": "name", "country": "address.country", "city": "address.city", "age": "age"}
 
@@ -23,27 +24,24 @@ def with_key(messages: DataFrame) -> DataFrame:
 
     Keys and values are decoded separately, so that a job which needs no values does not pay for them.
     """
-    key = F.col("_key")
-    fault = (
-        F.when(F.isnull("_key"), "bad_key")
-        .when(F.isnull("crt_dttm"), "bad_time")
-        .when(F.isnull("stt_id"), "no_station")
-    )
+    fault = """
+        CASE WHEN _key IS NULL THEN 'bad_key'
+             WHEN crt_dttm IS NULL THEN 'bad_time'
+             WHEN stt_id IS NULL THEN 'no_station' END"""
     return (
         with_json_object(messages, "_key", "msg_key", text_fields(*KEY_FIELDS))
-        .withColumns({"stt_id": key["STT_ID"], "crt_dttm": parse_time(key["CRT_DTTM"])})
-        .withColumns({"at": to_seconds("crt_dttm"), "key_fault": fault})
+        .withColumns({"stt_id": F.expr("_key.STT_ID"), "crt_dttm": parse_time("_key.CRT_DTTM")})
+        .withColumns({"at": to_seconds("crt_dttm"), "key_fault": F.expr(fault)})
         .drop("_key")
     )
 
 
 def with_value(messages: DataFrame) -> DataFrame:
     """Add what the value says: the `VALUE_COLUMNS` and ``value_fault``."""
-    value = F.col("_value")
-    fields = {field.lower(): parse_count(value[field]) if field.endswith("_CNT") else value[field] for field in VALUE_FIELDS}
-    fault = F.when(F.isnull("_value"), "bad_value").when(F.isnull("tot_prk_cnt"), "bad_count")
+    columns = {field.lower(): (parse_count if field in COUNT_FIELDS else F.expr)(f"_value.{field}") for field in VALUE_FIELDS}
+    fault = "CASE WHEN _value IS NULL THEN 'bad_value' WHEN tot_prk_cnt IS NULL THEN 'bad_count' END"
     parsed = with_json_object(messages, "_value", "msg_value", text_fields(*VALUE_FIELDS))
-    return parsed.withColumns(fields).withColumn("value_fault", fault).drop("_value")
+    return parsed.withColumns(columns).selectExpr("* EXCEPT (_value)", f"{fault} AS value_fault")
 
 
 def timed_messages(messages: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def observations(messages: DataFrame, columns: list[str] = VALUE_COLUMNS) -> Dat
 def persons(messages: DataFrame) -> DataFrame:
     """One row of `schemas.PERSONS` per profile message; all null if the value is no JSON object."""
     flat = flatten_json(messages, "msg_value", PERSON_PATHS).select(*PERSON_PATHS)
-    return flat.withColumn("age", parse_count(F.col("age")))
+    return flat.withColumn("age", parse_count("age"))
 
 
 def message_text(messages: DataFrame) -> DataFrame:
@@ -93,6 +91,6 @@ def message_text(messages: DataFrame) -> DataFrame:
     return messages.select(
         "msg_partition",
         "msg_offset",
-        readable_text(F.col("msg_key")).alias("key_text"),
-        readable_text(F.col("msg_value")).alias("value_text"),
+        readable_text("msg_key").alias("key_text"),
+        readable_text("msg_value").alias("value_text"),
     )

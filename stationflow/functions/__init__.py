@@ -1 +1,5 @@
-"""Column expressions, all built from Spark's own functions so that they run inside the JVM."""
+"""Column expressions, all made of Spark's own functions so that they run inside the JVM.
+
+Their arguments are column names or SQL expressions. An expression that reaches Spark as one piece of text
+costs one call into the JVM instead of dozens, which adds up in plans that are built for every micro-batch.
+"""

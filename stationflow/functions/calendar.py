@@ -17,5 +17,5 @@ def day_type(date: Column, holidays: DataFrame) -> Column:
 
     The calendar is an ``IN`` subquery, so a day listed twice never repeats a row.
     """
-    listed = date.isin(holidays.select(parse_ymd(F.col("ymd"))))
+    listed = date.isin(holidays.select(parse_ymd("ymd")))
     return F.when((F.weekday(date) >= _SATURDAY) | listed, DAY_OFF).otherwise(WEEKDAY)

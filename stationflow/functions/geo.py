@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000
 
 
-def point(latitude: Column, longitude: Column) -> Column:
+def point(latitude: str, longitude: str) -> Column:
     """The point at a latitude and a longitude."""
-    return F.struct(latitude.alias("lttd"), longitude.alias("lgtd"))
+    return F.expr(f"struct({latitude} AS lttd, {longitude} AS lgtd)")
 
 
-def is_position(latitude: Column, longitude: Column) -> Column:
+def is_position(latitude: str, longitude: str) -> Column:
     """Whether both numbers are in range and are not the (0, 0) that devices send without a fix."""
-    return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
+    return F.expr(f"abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND ({latitude} != 0 OR {longitude} != 0)")
 
 
-def distance_m(first: Column, second: Column) -> Column:
+def distance_m(first: str, second: str) -> Column:
     """Great-circle distance between two points in metres, by the haversine formula."""
-    north = F.sin(F.radians(second["lttd"] - first["lttd"]) / 2)
-    east = F.sin(F.radians(second["lgtd"] - first["lgtd"]) / 2)
-    narrowing = F.cos(F.radians(first["lttd"])) * F.cos(F.radians(second["lttd"]))
-    haversine = F.pow(north, 2) + narrowing * F.pow(east, 2)
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(haversine))
+    north = f"sin(radians({second}.lttd - {first}.lttd) / 2)"
+    east = f"sin(radians({second}.lgtd - {first}.lgtd) / 2)"
+    narrowing = f"cos(radians({first}.lttd)) * cos(radians({second}.lttd))"
+    return F.expr(f"2 * {EARTH_RADIUS_M} * asin(sqrt(pow({north}, 2) + {narrowing} * pow({east}, 2)))")

@@ -3,37 +3,41 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-_YMD = r"\A[0-9]{8}\z"
+_INTEGER = r"[+-]?\d+"
+_DECIMAL = r"-?\d+(\.\d+)?"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_YMD = r"\d{8}"
 
 
-def parse_integer(text: Column, data_type: str = "bigint") -> Column:
+def _if_written_as(pattern: str, text: str, value: str) -> Column:
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN {value} END")
+
+
+def parse_integer(text: str, data_type: str = "bigint") -> Column:
     """An optional sign and digits that fit ``data_type``."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    return _if_written_as(_INTEGER, text, f"try_cast({text} AS {data_type})")
 
 
-def parse_count(text: Column) -> Column:
+def parse_count(text: str) -> Column:
     """A 32-bit integer that may have spaces around it."""
-    return parse_integer(F.trim(text), "int")
+    return parse_integer(f"trim({text})", "int")
 
 
-def parse_degrees(text: Column) -> Column:
+def parse_degrees(text: str) -> Column:
     """A plain decimal below 1000, kept as a decimal so that it compares and rounds exactly."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("decimal(38,35)"))
+    return _if_written_as(_DECIMAL, text, f"try_cast({text} AS DECIMAL(38, 35))")
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> Column:
     """A real time written exactly ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    return _if_written_as(_TIME, text, f"try_cast({text} AS TIMESTAMP_NTZ)")
 
 
-def parse_ymd(text: Column) -> Column:
+def parse_ymd(text: str) -> Column:
     """A real date written exactly ``yyyyMMdd``."""
-    return F.when(text.rlike(_YMD), F.try_to_date(text, "yyyyMMdd"))
+    return _if_written_as(_YMD, text, f"try_to_date({text}, 'yyyyMMdd')")
 
 
-def readable_text(payload: Column) -> Column:
+def readable_text(payload: str) -> Column:
     """Bytes read as UTF-8, with U+FFFD in place of ill-formed sequences."""
-    return F.make_valid_utf8(payload.cast("string"))
+    return F.expr(f"make_valid_utf8(string({payload}))")

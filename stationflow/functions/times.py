@@ -14,45 +14,36 @@ DAY_S = 86_400
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def to_seconds(timestamp: Column | str) -> Column:
+def to_seconds(timestamp: str) -> Column:
     """Whole seconds since 1970-01-01."""
-    return (_column(timestamp) - F.expr(_EPOCH)).cast("bigint")
+    return F.expr(f"CAST(({timestamp}) - {_EPOCH} AS BIGINT)")
 
 
-def to_exact_seconds(timestamp: Column | str) -> Column:
+def to_exact_seconds(timestamp: str) -> Column:
     """Seconds since 1970-01-01 as a decimal that keeps the microseconds."""
-    return (_column(timestamp) - F.expr(_EPOCH)).cast("decimal(18,6)")
+    return F.expr(f"CAST(({timestamp}) - {_EPOCH} AS DECIMAL(18, 6))")
 
 
-def from_seconds(seconds: Column | str) -> Column:
+def from_seconds(seconds: str | int | None) -> Column:
     """The inverse of `to_seconds`."""
-    return F.expr(_EPOCH) + _column(seconds).cast("interval second")
+    return F.expr(f"{_EPOCH} + CAST({'NULL' if seconds is None else seconds} AS INTERVAL SECOND)")
 
 
-def period_number(seconds: Column | str, length: int) -> Column:
+def period_number(seconds: str, length: int) -> Column:
     """The number of the period, ``length`` long and counted from zero, that holds ``seconds``."""
-    return F.floor(_column(seconds) / length)
-
-
-def day_date(day: Column | str) -> Column:
-    """The date of a day number."""
-    return F.date_from_unix_date(_column(day).cast("int"))
+    return F.expr(f"floor(({seconds}) / {length})")
 
 
-def ymd_text(date_or_timestamp: Column | str) -> Column:
+def ymd_text(date_or_timestamp: str) -> Column:
     """The day as ``yyyyMMdd``."""
-    return F.date_format(F.to_date(date_or_timestamp), "yyyyMMdd")
+    return F.expr(f"date_format(date({date_or_timestamp}), 'yyyyMMdd')")
 
 
-def hh_text(hour: Column | str) -> Column:
+def hh_text(hour: str) -> Column:
     """The hour of the day, ``00`` to ``23``, of an hour number."""
-    return F.lpad(F.pmod(hour, 24).cast("string"), 2, "0")
+    return F.expr(f"lpad(string(pmod({hour}, 24)), 2, '0')")
 
 
-def hour_start(timestamp: Column | str) -> Column:
+def hour_start(timestamp: str) -> Column:
     """The full hour at or before a timestamp."""
-    return F.to_date(timestamp).cast("timestamp_ntz") + F.hour(timestamp).cast("interval hour")
+    return F.expr(f"CAST(date({timestamp}) AS TIMESTAMP_NTZ) + CAST(hour({timestamp}) AS INTERVAL HOUR)")

@@ -33,6 +33,7 @@ def repair(lake: Lake, messages: DataFrame) -> DataFrame:
 
     Only hours with a change are rewritten, and their other rows are kept.
     """
+    lake.finish_rewrite()
     stored = lake.read()
     values = [column for column in stored.columns if column not in _ROW_KEY + PARTITION_COLUMNS]
     rebuilt = materialize(rebuild_flows(messages))
@@ -68,9 +69,10 @@ def write_clean_copy(history: DataFrame, path: str) -> DataFrame:
 def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite closed hours that have more files than their size needs. The last hour is open and left alone.
 
-    Returns ``ymd``, ``hh``, ``is_closed``, ``files_before`` and ``files_after`` of every hour. Each new file
-    is written by a task of its own choosing, so a large hour is spread over many.
+    Returns ``ymd``, ``hh``, ``is_closed``, ``files_before`` and ``files_after`` of every hour. The shuffle
+    is by new file, so a large hour is spread over many tasks.
     """
+    lake.finish_rewrite()
     hours = materialize(lake.files())
     hour = F.concat(*PARTITION_COLUMNS)
     last_hour, hour_cnt = hours.agg(F.max(hour), F.count("*")).first()

@@ -1,6 +1,7 @@
 """Station types, such as home, office or leisure, learned from when bikes leave and come back."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +43,13 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     possible = profiles.select("profile").distinct().limit(clusters).count()
     if possible < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
-    estimator = KMeans(featuresCol="profile", predictionCol="cluster_id", k=possible, maxIter=_MAX_ITERATIONS, tol=1e-7)
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    estimator = KMeans(predictionCol="cluster_id", k=possible, maxIter=_MAX_ITERATIONS, tol=1e-7)
     for attempt in range(_ATTEMPTS):
-        model = estimator.fit(profiles, {estimator.seed: attempt, estimator.initSteps: 2 + attempt})
+        model = estimator.fit(points, {estimator.seed: attempt, estimator.initSteps: 2 + attempt})
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
             break
-    return model.transform(profiles)
+    return model.transform(points).drop("features")
 
 
 def cluster_stations(workspace: Workspace, history: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

@@ -12,7 +12,7 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 _FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+")*+),'
 
 _READERS = {
-    "string": lambda text: text,
+    "string": F.col,
     "int": lambda text: parse_integer(text, "int"),
     "bigint": parse_integer,
     "timestamp_ntz": parse_time,
@@ -31,19 +31,18 @@ def csv_records(files: DataFrame, schema: str) -> DataFrame:
     records = files.select("file_id", F.explode(F.regexp_extract_all(body, F.lit(_RECORD), 0)).alias("record"))
     raw_fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     texts = records.withColumn("fields", raw_fields).withColumns(
-        {column.name: _unquote(F.get("fields", position)) for position, column in enumerate(columns)}
+        {column.name: _unquote(f"get(fields, {position})") for position, column in enumerate(columns)}
     )
 
     values = []
     malformed = F.size("fields") != len(columns)
     for column in columns:
-        text = F.col(column.name)
-        value = _READERS[column.dataType.simpleString()](text)
+        value = _READERS[column.dataType.simpleString()](column.name)
         values.append(value.alias(column.name))
-        malformed |= text.isNotNull() & value.isNull()
+        malformed |= F.isnotnull(column.name) & F.isnull(value)
     return texts.select("file_id", *values, malformed.alias("malformed"), "record")
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+def _unquote(field: str) -> Column:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""nullif(IF(startswith({field}, '"'), {inner}, {field}), '')""")

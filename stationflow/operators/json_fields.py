@@ -20,14 +20,13 @@ def with_json_object(rows: DataFrame, name: str, payload: str, object_type: str)
     end must be reached. The result passes through ``explode`` because Spark would otherwise copy the
     parsing into every filter on it.
     """
-    text = F.try_validate_utf8(F.col(payload).cast("string"))
     frame = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"end":true}')),
+        F.expr(f"""concat('{{"values":[', try_validate_utf8(string({payload})), '],"end":true}}')"""),
         f"values array<{object_type}>, end boolean, error string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"},
     )
     only_value = "IF(_frame.end AND _frame.error IS NULL AND size(_frame.values) = 1, _frame.values, NULL)"
-    return rows.withColumn("_frame", frame).withColumn(name, F.explode_outer(F.expr(only_value))).drop("_frame")
+    return rows.withColumn("_frame", frame).selectExpr("* EXCEPT (_frame)", f"explode_outer({only_value}) AS {name}")
 
 
 def flatten_json(rows: DataFrame, payload: str, paths: Mapping[str, str]) -> DataFrame:
@@ -42,7 +41,6 @@ def flatten_json(rows: DataFrame, payload: str, paths: Mapping[str, str]) -> Dat
     def field(path: str) -> Column:
         if "." not in path:
             return F.col("_object")[path]
-        nested = F.get_json_object(F.col(payload).cast("string"), f"$.{path}")
-        return F.when(F.col("_object").isNotNull(), nested)
+        return F.when(F.isnotnull("_object"), F.get_json_object(F.col(payload).cast("string"), f"$.{path}"))
 
     return parsed.withColumns({name: field(path) for name, path in paths.items()}).drop("_object")

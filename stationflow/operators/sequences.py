@@ -8,7 +8,7 @@ day, no window holds more than 86,400 rows or two rows per day, however busy a k
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import DAY_S
@@ -18,88 +18,80 @@ _PREFIXES = {_BACKWARD: "prev_", _FORWARD: "next_"}
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), within: int | None = None, block: int = DAY_S
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] = (),
+    within: int | None = None,
+    block: int | None = DAY_S,
 ) -> DataFrame:
     """Add ``prev_at`` and ``prev_<column>`` from the key's previous row.
 
-    They are null if there is none or, given ``within``, if it is further away than that.
+    They are null if there is none or, given ``within``, if it is further away than that. A caller that has
+    checked that all sequences are short can pass ``block=None`` and gets a plain window.
     """
     return _with_neighbour(rows, keys, ["at", *columns], _BACKWARD, within, block)
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), within: int | None = None, block: int = DAY_S
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] = (),
+    within: int | None = None,
+    block: int | None = DAY_S,
 ) -> DataFrame:
     """Add ``next_at`` and ``next_<column>`` from the key's next row, like `with_previous`."""
     return _with_neighbour(rows, keys, ["at", *columns], _FORWARD, within, block)
 
 
-def _block_of(block: int, shift: int = 0) -> Column:
-    return F.expr(f"at + {shift} - pmod(at + {shift}, {block})")
+def _block_of(block: int, shift: int = 0) -> str:
+    return f"at + {shift} - pmod(at + {shift}, {block})"
+
+
+def _over(*keys: str, order: str = "at", rows: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {rows and f'ROWS BETWEEN {rows}'})"
 
 
 def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], step: int, within: int | None, block: int
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], step: int, within: int | None, block: int | None
 ) -> DataFrame:
-    names = {column: _PREFIXES[step] + column for column in columns}
-    if within is None:
-        return _with_any_neighbour(rows, keys, names, step, block)
-    if within > block:
-        raise ValueError("within must not exceed the block size")
-    return _with_close_neighbour(rows, keys, names, step, within, block)
+    in_key, in_block = _over(*keys), _over(*keys, "_block")
 
+    def neighbour(window: str) -> dict[str, Column]:
+        close = "true" if within is None else f"abs(lead(at, {step}) {window} - at) <= {within}"
+        return {_PREFIXES[step] + name: F.expr(f"IF({close}, lead({name}, {step}) {window}, NULL)") for name in columns}
 
-def _with_close_neighbour(
-    rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], step: int, within: int, block: int
-) -> DataFrame:
-    """One shuffle: rows close to a block's edge are also lent to the block beyond it."""
-    home, borrower = _block_of(block), _block_of(block, -step * within)
-    in_block = Window.partitionBy(*keys, "_block").orderBy("at")
-    is_close = F.abs(F.lead("at", step).over(in_block) - F.col("at")) <= within
-    blocks = F.when(home == borrower, F.array(home)).otherwise(F.array(home, borrower))
-    return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumns({name: F.when(is_close, F.lead(column, step).over(in_block)) for column, name in names.items()})
-        .where(F.col("_block") == home)
-        .drop("_block")
-    )
+    if block is None:
+        return rows.withColumns(neighbour(in_key))
 
+    home = _block_of(block)
+    if within is not None and within <= block:
+        # One shuffle is enough: rows close to a block's edge are also lent to the block beyond it.
+        borrower = _block_of(block, -step * within)
+        lent = rows.selectExpr("*", f"explode(IF({home} = {borrower}, array({home}), array({home}, {borrower}))) AS _block")
+        return lent.withColumns(neighbour(in_block)).where(f"_block = {home}").drop("_block")
 
-def _with_any_neighbour(
-    rows: DataFrame, keys: Sequence[str], names: Mapping[str, str], step: int, block: int
-) -> DataFrame:
-    """Only the first and last row of each block go through a second window, which spans the blocks."""
-    in_block = Window.partitionBy(*keys, "_block").orderBy("at")
-    across_blocks = Window.partitionBy(*keys).orderBy("at")
-    local = rows.withColumn("_block", _block_of(block)).withColumns(
+    # Only the first and last row of each block go through a second window, which spans the blocks.
+    local = rows.withColumn("_block", F.expr(home)).withColumns(
         {
-            **{name: F.lead(column, step).over(in_block) for column, name in names.items()},
-            "_needs": F.lead("at", step).over(in_block).isNull(),
-            "_gives": F.lag("at", step).over(in_block).isNull(),
+            **neighbour(in_block),
+            "_needs": F.expr(f"lead(at, {step}) {in_block} IS NULL"),
+            "_gives": F.expr(f"lag(at, {step}) {in_block} IS NULL"),
         }
     )
-    edges = (
-        local.where("_needs OR _gives")
-        .withColumns({name: F.lead(column, step).over(across_blocks) for column, name in names.items()})
-        .where("_needs")
-    )
+    edges = local.where("_needs OR _gives").withColumns(neighbour(in_key)).where("_needs")
     return local.where("NOT _needs").unionByName(edges).drop("_block", "_needs", "_gives")
 
 
-def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], block: int = DAY_S
-) -> DataFrame:
-    """Add, under each name in ``amounts``, that amount's sum over the key's rows up to and including this one."""
-    blocked = rows.withColumn("_block", _block_of(block))
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(*keys, "_block", F.struct(*[F.sum(name).over(earlier_blocks).alias(name) for name in amounts]).alias("_carried"))
+def with_running_totals(rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, str], block: int = DAY_S) -> DataFrame:
+    """Add, under each name in ``amounts``, that expression's sum over the key's rows up to and including this one."""
+    earlier_blocks = _over(*keys, order="_block", rows="UNBOUNDED PRECEDING AND 1 PRECEDING")
+    so_far = _over(*keys, "_block", rows="UNBOUNDED PRECEDING AND CURRENT ROW")
+    blocked = rows.withColumn("_block", F.expr(_block_of(block)))
+    carried = blocked.groupBy(*keys, "_block").agg(
+        *[F.expr(f"sum(sum({amount})) {earlier_blocks} AS _carried_{name}") for name, amount in amounts.items()]
     )
-    so_far = Window.partitionBy(*keys, "_block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(amount).over(so_far) + F.zeroifnull(f"_carried.{name}") for name, amount in amounts.items()}
-    return blocked.join(carried, [*keys, "_block"], "left").withColumns(totals).drop("_block", "_carried")
+    totals = [f"sum({amount}) {so_far} + coalesce(_carried_{name}, 0) AS {name}" for name, amount in amounts.items()]
+    return blocked.join(carried, [*keys, "_block"], "left").selectExpr(*rows.columns, *totals)
 
 
 def runs(
@@ -107,69 +99,65 @@ def runs(
     keys: Sequence[str],
     state: Sequence[str],
     max_step: int | None = None,
-    keep: Column | bool = True,
+    keep: str = "true",
     block: int = DAY_S,
 ) -> DataFrame:
     """One row per longest stretch of a key's rows that have the same ``state`` columns.
 
     A step longer than ``max_step`` also ends a run. The result has the keys, the state, ``first_at``,
-    ``last_at``, ``row_cnt`` and ``next_at``, where the key's next run starts. ``keep`` filters on those
-    columns, and drops unwanted runs inside a block before they are shuffled again.
+    ``last_at``, ``row_cnt`` and ``next_at``, where the key's next run starts. ``keep`` is a condition on
+    those columns; it drops unwanted runs inside a block before they are shuffled again.
     """
-    state_value, wanted = F.struct(*state), F.lit(keep)
-
-    def bridges(earlier: Column, later: str) -> Column:
-        return earlier.isNotNull() if max_step is None else F.col(later) - earlier <= max_step
-
-    whole_block = Window.partitionBy(*keys, "_block")
-    in_block = whole_block.orderBy("at")
-    all_rows = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = F.lag("at").over(in_block)
-    continues = bridges(before, "at") & state_value.eqNullSafe(F.lag(state_value).over(in_block))
-    starts = (
-        rows.withColumn("_block", _block_of(block))
-        .withColumns(
-            {
-                "_before": before,
-                "_continues": continues,
-                "_position": F.row_number().over(in_block),
-                "_block_rows": F.count("*").over(all_rows),
-                "_block_end": F.max("at").over(all_rows),
-            }
+
+    def continues(first: str, last: str, window: str) -> str:
+        step = f"{first} - lag({last}) {window}"
+        close = f"{step} IS NOT NULL" if max_step is None else f"({step} <= {max_step}) IS TRUE"
+        return " AND ".join([close, *[f"{name} <=> lag({name}) {window}" for name in state]])
+
+    in_block = _over(*keys, "_block")
+    whole_block = _over(*keys, "_block", rows="UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    pieces = (
+        rows.selectExpr(*keys, *state, "at", f"{_block_of(block)} AS _block")
+        .selectExpr(
+            "*",
+            f"{continues('at', 'at', in_block)} AS _continues",
+            f"lag(at) {in_block} AS _before",
+            f"row_number() {in_block} AS _position",
+            f"count(*) {whole_block} AS _block_rows",
+            f"max(at) {whole_block} AS _block_end",
         )
         .where("NOT _continues")
-    )
-    pieces = starts.select(
-        *keys,
-        *state,
-        "_block",
-        F.col("_before").isNull().alias("_opens_block"),
-        F.col("at").alias("first_at"),
-        F.coalesce(F.lead("_before").over(in_block), "_block_end").alias("last_at"),
-        (F.coalesce(F.lead("_position").over(in_block), F.col("_block_rows") + 1) - F.col("_position")).alias("row_cnt"),
-        F.lead("at").over(in_block).alias("next_at"),
+        .selectExpr(
+            *keys,
+            *state,
+            "_block",
+            "_before IS NULL AS _opens_block",
+            "at AS first_at",
+            f"coalesce(lead(_before) {in_block}, _block_end) AS last_at",
+            f"coalesce(lead(_position) {in_block}, _block_rows + 1) - _position AS row_cnt",
+            f"lead(at) {in_block} AS next_at",
+        )
     )
 
     # Pieces inside a block are whole runs and stay in their block. Those at its edges meet in block null.
-    at_edge = F.col("_opens_block") | F.col("next_at").isNull()
-    in_order = whole_block.orderBy("first_at")
-    joins_previous = (
-        F.col("_opens_block")
-        & bridges(F.lag("last_at").over(in_order), "first_at")
-        & state_value.eqNullSafe(F.lag(state_value).over(in_order))
-    )
+    at_edge = "_opens_block OR next_at IS NULL"
+    in_order = _over(*keys, "_block", order="first_at")
     return (
-        pieces.where(at_edge | wanted)
-        .withColumn("_block", F.when(~at_edge, F.col("_block")))
-        .withColumns({"_starts": ~joins_previous, "next_at": F.coalesce("next_at", F.lead("first_at").over(in_order))})
-        .withColumn("_run", F.count_if("_starts").over(in_order))
+        pieces.where(f"{at_edge} OR ({keep})")
+        .withColumn("_block", F.expr(f"IF({at_edge}, NULL, _block)"))
+        .selectExpr(
+            "*",
+            f"_opens_block AND {continues('first_at', 'last_at', in_order)} AS _continues",
+            f"coalesce(next_at, lead(first_at) {in_order}) AS _next_piece_at",
+        )
+        .selectExpr("*", f"count_if(NOT _continues) {in_order} AS _run")
         .groupBy(*keys, "_block", "_run", *state)
         .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("row_cnt").alias("row_cnt"),
-            F.max_by("next_at", "first_at").alias("next_at"),
+            F.expr("min(first_at) AS first_at"),
+            F.expr("max(last_at) AS last_at"),
+            F.expr("sum(row_cnt) AS row_cnt"),
+            F.expr("max_by(_next_piece_at, first_at) AS next_at"),
         )
-        .where(wanted)
+        .where(keep)
         .drop("_block", "_run")
     )

@@ -3,13 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import EARTH_RADIUS_M, distance_m
 from stationflow.operators.joins import split_crowded_keys
 
-POINTS_PER_LANE = 2_000
+POINTS_PER_LANE = 5_000
 
 # Widens the search a little, so that rounding cannot hide a point that lies exactly on the radius.
 _MARGIN = 1.001
@@ -33,55 +33,51 @@ def join_within(
     """
     reach = math.degrees(radius_m / EARTH_RADIUS_M) * _MARGIN
     homes, offers, keys = split_crowded_keys(
-        _in_own_cell(left, F.col(left_point), reach),
-        _in_reached_cells(right, F.col(right_point), reach),
+        _in_own_cell(left, left_point, reach),
+        _in_reached_cells(right, right_point, reach),
         ["_band", "_column", *on],
         points_per_lane,
     )
-    here, there = F.col(left_point), F.col(right_point)
-    distance = distance_m(here, there)
-    offered_keys = {key: f"_offered{key}" for key in keys}
-    conditions = [F.col(key) == F.col(offered) for key, offered in offered_keys.items()]
-    conditions += [F.abs(here["lttd"] - there["lttd"]) <= reach, distance <= radius_m]
+    distance = distance_m(left_point, right_point)
+    offered_keys = {key: f"_offered_{key}" for key in keys}
+    conditions = [F.expr(f"{key} = {offered}") for key, offered in offered_keys.items()]
+    conditions += [F.expr(f"abs({left_point}.lttd - {right_point}.lttd) <= {reach}D"), distance <= radius_m]
     pairs = homes.join(offers.withColumnsRenamed(offered_keys), conditions, how)
     own_columns = [column for column in right.columns if column not in on]
     return pairs.select(*left.columns, *own_columns, distance.alias("distance_m"))
 
 
-def _band(latitude: Column, reach: float) -> Column:
-    return F.floor(latitude / (2 * reach))
+def _band(latitude: str, reach: float) -> str:
+    return f"floor(({latitude}) / {2 * reach}D)"
 
 
-def _columns_in_band(reach: float) -> Column:
+def _columns_in_band(reach: float) -> str:
     """Bands of latitude get shorter towards the poles, and so have fewer cells."""
-    band = F.col("_band")
-    polar_edge = F.least(F.greatest(F.abs(band), F.abs(band + 1)) * (2 * reach), F.lit(90.0))
-    return F.greatest(F.floor(F.cos(F.radians(polar_edge)) * (180 / reach)), F.lit(1))
+    polar_edge = f"least(greatest(abs(_band), abs(_band + 1)) * {2 * reach}D, 90)"
+    return f"greatest(floor(cos(radians({polar_edge})) * {180 / reach}D), 1)"
 
 
-def _unwrapped_column(longitude: Column) -> Column:
-    return F.floor(longitude / 360 * F.col("_columns"))
+def _unwrapped_column(longitude: str) -> str:
+    return f"floor(({longitude}) / 360 * _columns)"
 
 
-def _in_own_cell(rows: DataFrame, point: Column, reach: float) -> DataFrame:
+def _in_own_cell(rows: DataFrame, point: str, reach: float) -> DataFrame:
     return (
-        rows.withColumn("_band", _band(point["lttd"], reach))
-        .withColumn("_columns", _columns_in_band(reach))
-        .withColumn("_column", F.pmod(_unwrapped_column(point["lgtd"]), "_columns"))
-        .drop("_columns")
+        rows.selectExpr("*", f"{_band(f'{point}.lttd', reach)} AS _band")
+        .selectExpr("*", f"{_columns_in_band(reach)} AS _columns")
+        .selectExpr(*rows.columns, "_band", f"pmod({_unwrapped_column(f'{point}.lgtd')}, _columns) AS _column")
     )
 
 
-def _in_reached_cells(rows: DataFrame, point: Column, reach: float) -> DataFrame:
-    latitude, longitude = point["lttd"], point["lgtd"]
-    clear_of_pole = F.abs(latitude) + reach < 90
-    sideways = F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(latitude))))
-    spread = F.when(clear_of_pole, sideways).otherwise(180.0)
-    west, east = _unwrapped_column(longitude - spread), _unwrapped_column(longitude + spread)
+def _in_reached_cells(rows: DataFrame, point: str, reach: float) -> DataFrame:
+    latitude, longitude = f"{point}.lttd", f"{point}.lgtd"
+    sideways = f"degrees(asin({math.sin(math.radians(reach))}D / cos(radians({latitude}))))"
+    spread = f"IF(abs({latitude}) + {reach}D < 90, {sideways}, 180)"
+    south, north = (_band(f"{latitude} {sign} {reach}D", reach) for sign in "-+")
+    west, east = (_unwrapped_column(f"{longitude} {sign} {spread}") for sign in "-+")
     return (
-        rows.withColumn("_band", F.explode(F.sequence(_band(latitude - reach, reach), _band(latitude + reach, reach))))
-        .withColumn("_columns", _columns_in_band(reach))
-        .withColumn("_column", F.explode(F.sequence(west, F.least(east, west + F.col("_columns") - 1))))
-        .withColumn("_column", F.pmod("_column", "_columns"))
-        .drop("_columns")
+        rows.selectExpr("*", f"explode(sequence({south}, {north})) AS _band")
+        .selectExpr("*", f"{_columns_in_band(reach)} AS _columns")
+        .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + _columns - 1))) AS _column")
+        .selectExpr(*rows.columns, "_band", "pmod(_column, _columns) AS _column")
     )

@@ -38,13 +38,20 @@ QUALIFY place <= 3
 
 FORECAST_BACKTEST = f"""
 WITH {READINGS},
+earlier_days AS (
+    SELECT stt_id, hh, day_type, ymd, sum(sum(lst_prk_cnt)) OVER earlier AS total, sum(count(*)) OVER earlier AS n
+    FROM counted
+    GROUP BY stt_id, hh, day_type, ymd
+    WINDOW earlier AS (
+        PARTITION BY stt_id, hh, day_type ORDER BY ymd ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
 errors AS (
     SELECT ymd, day_type,
-           (coalesce(sum_prk_cnt, 0) + coalesce(sum(lst_prk_cnt) OVER earlier, 0))
-           / nullif(coalesce(total_data_cnt, 0) + count(*) OVER earlier, 0) - lst_prk_cnt AS miss
-    FROM counted LEFT JOIN prior_hourly_stats USING (stt_id, hh, day_type)
-    WINDOW earlier AS (
-        PARTITION BY stt_id, hh, day_type ORDER BY ymd::INT RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           (coalesce(sum_prk_cnt, 0) + coalesce(total, 0))
+           / nullif(coalesce(total_data_cnt, 0) + coalesce(n, 0), 0) - lst_prk_cnt AS miss
+    FROM counted
+    JOIN earlier_days USING (stt_id, hh, day_type, ymd)
+    LEFT JOIN prior_hourly_stats USING (stt_id, hh, day_type)
 )
 SELECT ymd, day_type, count(*) AS reading_cnt, count(miss) AS scored_cnt, avg(abs(miss)) AS mae,
        sqrt(avg(miss * miss)) AS rmse, avg(miss) AS bias

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.analytics import demand
 from stationflow.jobs import lake as upkeep
-from stationflow.sources.replay import Replay
+from stationflow.sources.replay import replay_table
 from stationflow.sources.tables import read_messages, read_table
 from stationflow.storage.workspace import Workspace
 from stationflow.streaming.rent_return import LakeSink, RentReturnStream
@@ -22,7 +22,7 @@ def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a lake, then correct that for late and corrected snapshots, and list the changes."""
     workspace = Workspace.scratch(spark)
     stream = RentReturnStream(workspace, [LakeSink(workspace)])
-    run_replay(stream.writer, Replay(read_table(spark, data_dir, "station_messages")))
+    run_replay(stream.writer, replay_table(workspace, data_dir))
     return upkeep.repair(workspace.lake(), read_messages(spark, data_dir))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationflow.analytics.readings import distinct_days
 from stationflow.analytics.statistics import daily_increments, weekday_means
 from stationflow.jobs import statistics as daily
-from stationflow.sources.replay import Replay
+from stationflow.sources.replay import replay_table
 from stationflow.sources.tables import read_table, read_tables
 from stationflow.storage.workspace import Workspace
 from stationflow.streaming.rent_return import lake_stream
@@ -62,6 +62,6 @@ def feed_to_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
     history, prior, holidays = read_tables(spark, data_dir, *_INPUTS)
     workspace = Workspace.scratch(spark)
     workspace.lake().append(history, "history")
-    run_replay(lake_stream(workspace).writer, Replay(read_table(spark, data_dir, "station_messages")))
+    run_replay(lake_stream(workspace).writer, replay_table(workspace, data_dir))
     daily.merge_closed_days(workspace, holidays, prior)
     return daily.publish_forecast(workspace)

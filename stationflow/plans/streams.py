@@ -1,38 +1,35 @@
-"""Plans that replay the archived logs through the stream jobs, with a restart between batches."""
+"""Plans that replay the archived logs through the stream jobs, with a stop and a restart between batches."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.sources.broker import Subscription
-from stationflow.sources.replay import Replay
+from stationflow.sources.replay import Replay, replay_table
 from stationflow.sources.tables import read_table, read_tables, read_uploads
 from stationflow.storage.workspace import Workspace
-from stationflow.streaming import ingest
-from stationflow.streaming.boards import Demographics, SkillCounts, StationBoard
-from stationflow.streaming.live_views import ForecastDeviation, LiveStatistics, SlidingDemand, StationSilences, StockoutAlerts
-from stationflow.streaming.monitoring import BatchMetrics, LateMessages, SubscriptionLedger
+from stationflow.streaming import boards, ingest, live_views, monitoring
 from stationflow.streaming.outcomes import ForecastOutcomes
 from stationflow.streaming.rent_return import RentReturnStream, Sink, lake_stream
 from stationflow.streaming.runner import BatchJob, run_replay, run_stream
 
-
-def _replay(spark: SparkSession, data_dir: str, log: str = "station_messages") -> Replay:
-    return Replay(read_table(spark, data_dir, log))
+_FORECAST_INPUTS = ("prior_hourly_stats", "holiday_calendar")
 
 
-def _final_table(job: BatchJob, replay: Replay) -> DataFrame:
-    run_replay(job.writer, replay)
+def _final_table(job: BatchJob, data_dir: str, log: str = "station_messages") -> DataFrame:
+    run_replay(job.writer, replay_table(job.workspace, data_dir, log))
     return job.read()
 
 
 def _final_view(workspace: Workspace, view: Sink, data_dir: str) -> DataFrame:
-    run_replay(RentReturnStream(workspace, [view]).writer, _replay(workspace.spark, data_dir))
+    run_replay(RentReturnStream(workspace, [view]).writer, replay_table(workspace, data_dir))
     return view.read()
 
 
 def stream_rent_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the station snapshots into a lake of rents and returns."""
     workspace = Workspace.scratch(spark)
-    run_replay(lake_stream(workspace).writer, _replay(spark, data_dir))
+    run_replay(lake_stream(workspace).writer, replay_table(workspace, data_dir))
     return workspace.lake().read()
 
 
@@ -41,64 +38,68 @@ def stream_resume_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     stream = lake_stream(workspace)
     stream.start_from(read_table(spark, data_dir, "saved_state"))
-    run_replay(stream.writer, _replay(spark, data_dir))
+    run_replay(stream.writer, replay_table(workspace, data_dir))
     return workspace.lake().read()
 
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the cumulative statistics current from the feed."""
     workspace = Workspace.scratch(spark)
-    prior, holidays = read_tables(spark, data_dir, "prior_hourly_stats", "holiday_calendar")
-    return _final_view(workspace, LiveStatistics(workspace, prior, holidays), data_dir)
+    view = live_views.LiveStatistics(workspace, *read_tables(spark, data_dir, *_FORECAST_INPUTS))
+    return _final_view(workspace, view, data_dir)
 
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's rents and returns over 30 minutes, every 10."""
     workspace = Workspace.scratch(spark)
-    return _final_view(workspace, SlidingDemand(workspace), data_dir)
+    return _final_view(workspace, live_views.SlidingDemand(workspace), data_dir)
 
 
 def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for stations that run empty and recover."""
     workspace = Workspace.scratch(spark)
-    return _final_view(workspace, StockoutAlerts(workspace), data_dir)
+    return _final_view(workspace, live_views.StockoutAlerts(workspace), data_dir)
 
 
 def stream_station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that stop reporting while the feed goes on."""
     workspace = Workspace.scratch(spark)
-    return _final_view(workspace, StationSilences(workspace), data_dir)
+    return _final_view(workspace, live_views.StationSilences(workspace), data_dir)
 
 
 def stream_forecast_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's live hourly stock against its forecast."""
     workspace = Workspace.scratch(spark)
-    statistics, holidays = read_tables(spark, data_dir, "prior_hourly_stats", "holiday_calendar")
-    return _final_view(workspace, ForecastDeviation(workspace, statistics, holidays), data_dir)
+    view = live_views.ForecastDeviation(workspace, *read_tables(spark, data_dir, *_FORECAST_INPUTS))
+    return _final_view(workspace, view, data_dir)
 
 
 def stream_forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What riders found at the station and time they had asked about, beside the forecast."""
-    requests, statistics, holidays = read_tables(spark, data_dir, "forecast_requests", "prior_hourly_stats", "holiday_calendar")
-    outcomes = ForecastOutcomes(Workspace.scratch(spark), statistics, holidays)
-    run_replay(outcomes.writer, _replay(spark, data_dir), Replay(requests, order="requested_at"))
+    workspace = Workspace.scratch(spark)
+    outcomes = ForecastOutcomes(workspace, *read_tables(spark, data_dir, *_FORECAST_INPUTS))
+    requests = replay_table(workspace, data_dir, "forecast_requests", order="requested_at")
+    run_replay(outcomes.writer, replay_table(workspace, data_dir), requests)
     return outcomes.read()
 
 
 def stream_station_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's current bikes and racks."""
-    return _final_table(StationBoard(Workspace.scratch(spark)), _replay(spark, data_dir))
+    return _final_table(boards.StationBoard(Workspace.scratch(spark)), data_dir)
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots that arrived after a newer poll, and how late they were."""
-    return _final_table(LateMessages(Workspace.scratch(spark)), _replay(spark, data_dir))
+    return _final_table(monitoring.LateMessages(Workspace.scratch(spark)), data_dir)
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
     """The messages and distinct poll times of every batch of the feed."""
-    replay = Replay(read_table(spark, data_dir, "station_messages"), batch_limit=batch_limit)
-    return _final_table(BatchMetrics(Workspace.scratch(spark)), replay)
+    workspace = Workspace.scratch(spark)
+    metrics = monitoring.BatchMetrics(workspace)
+    messages = read_table(spark, data_dir, "station_messages")
+    run_replay(metrics.writer, Replay(workspace, "station_messages", messages, batch_limit=batch_limit))
+    return metrics.read()
 
 
 def stream_broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +107,10 @@ def stream_broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It subscribes to the broker that the session names. Without one, it replays the archived log instead.
     """
-    ledger = SubscriptionLedger(Workspace.scratch(spark))
+    ledger = monitoring.SubscriptionLedger(Workspace.scratch(spark))
     subscription = Subscription.from_session(spark)
     if subscription is None:
-        return _final_table(ledger, _replay(spark, data_dir))
+        return _final_table(ledger, data_dir)
     run_stream(ledger.writer(subscription.read(spark)))
     return ledger.read()
 
@@ -117,23 +118,25 @@ def stream_broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_person_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the stream of member profiles into a table."""
     workspace = Workspace.scratch(spark)
-    run_replay(lambda messages: ingest.ingest_persons(workspace, messages), _replay(spark, data_dir, "person_messages"))
+    run_replay(partial(ingest.ingest_persons, workspace), replay_table(workspace, data_dir, "person_messages"))
     return workspace.entry(ingest.PERSON_TABLE).read()
 
 
 def stream_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tap the profile stream: every key and value as whole, readable text."""
     workspace = Workspace.scratch(spark)
-    run_replay(lambda messages: ingest.tap_to_table(workspace, messages), _replay(spark, data_dir, "person_messages"))
+    run_replay(partial(ingest.tap_to_table, workspace), replay_table(workspace, data_dir, "person_messages"))
     return workspace.entry(ingest.TAP_TABLE).read()
 
 
 def stream_person_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts and ages of member profiles per country and city."""
-    return _final_table(Demographics(Workspace.scratch(spark)), _replay(spark, data_dir, "person_messages"))
+    return _final_table(boards.Demographics(Workspace.scratch(spark)), data_dir, "person_messages")
 
 
 def stream_skill_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the adverts per skill current as CSV files are uploaded."""
-    counts = SkillCounts(Workspace.scratch(spark), *read_tables(spark, data_dir, "job_skills", "skills"))
-    return _final_table(counts, Replay(read_uploads(spark, data_dir, "job_skills"), order="file_id"))
+    workspace = Workspace.scratch(spark)
+    counts = boards.SkillCounts(workspace, *read_tables(spark, data_dir, "job_skills", "skills"))
+    run_replay(counts.writer, Replay(workspace, "uploads", read_uploads(spark, data_dir, "job_skills"), "file_id"))
+    return counts.read()

@@ -2,13 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from stationflow.functions.times import to_exact_seconds
 from stationflow.sources.files import read_parquet_stream
-from stationflow.sources.tables import spread
-from stationflow.storage.scratch import scratch_folder
+from stationflow.sources.tables import read_table, spread
+from stationflow.storage.folders import OwnFolder
+from stationflow.storage.workspace import Workspace
 
 ROWS_PER_CORE = 1_000_000
 
@@ -16,56 +15,75 @@ ROWS_PER_CORE = 1_000_000
 class Replay:
     """Cuts a log into consecutive slices, which are then released one at a time to a file stream.
 
-    Rows with the same ``order`` value stay together. A slice holds about ``batch_limit`` rows at most, by
-    default `ROWS_PER_CORE` for each core, and there are at least ``min_batches`` slices if the values
-    allow it. The log is copied once and never sorted.
+    Rows with the same ``order`` value, a time or a number, stay together. A slice holds about
+    ``batch_limit`` rows at most, by default `ROWS_PER_CORE` for each core, and there are at least two
+    slices if the values differ. The log is copied once, into the workspace, and never sorted. A replay of
+    the same ``name`` goes on where the last one stopped, so nothing is delivered twice.
     """
 
-    def __init__(self, log: DataFrame, order: str = "msg_ts", batch_limit: int | None = None, min_batches: int = 2):
-        spark = log.sparkSession
-        batch_limit = batch_limit or ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        is_time = dict(log.dtypes)[order] == "timestamp_ntz"
-        position = (to_exact_seconds(order) if is_time else F.col(order)).cast("double")
-        cuts = _cut_points(log, position, max(min_batches, math.ceil(log.count() / batch_limit)))
-
-        self._folder = scratch_folder(spark)
-        self._waiting, self._released = self._folder / "waiting", self._folder / "released"
-        sliced = spread(log, *log.columns).withColumn("slice", _slice_number(position, cuts))
-        sliced.write.partitionBy("slice").parquet(self._waiting.path)
-        self._slices = sorted(int(name.removeprefix("slice=")) for name in self._waiting.names("slice="))
+    def __init__(
+        self, workspace: Workspace, name: str, log: DataFrame, order: str = "msg_ts", batch_limit: int | None = None
+    ):
+        replays = workspace.root / "replays"
+        self._own_copy: OwnFolder | None = None
+        if not (replays / name).exists():
+            with replays.publishing(name) as self._own_copy:
+                _with_slice(log, order, batch_limit).write.partitionBy("slice").parquet((self._own_copy / "waiting").path)
+
+        self._waiting, self._released = replays / name / "waiting", replays / name / "released"
+        self._slices = sorted(int(entry.removeprefix("slice=")) for entry in self._waiting.names("slice="))
         self._released.create()
-        self.stream = read_parquet_stream(spark, self._released.path, log.schema)
-
-    def release_next(self) -> bool:
-        """Let the next slice arrive. False if none is left."""
-        if not self._slices:
-            return False
-        number = self._slices.pop(0)
-        (self._waiting / f"slice={number}").move_to(self._released / f"slice-{number}")
-        return True
-
-    def close(self) -> None:
-        """Remove the copy of the log."""
-        self._folder.remove()
-
-
-def _cut_points(log: DataFrame, position: Column, slices: int) -> list[float]:
-    """Ascending positions, each of which starts a slice that is not the first."""
-    if slices < 2:
-        return []
-    shares = [step / slices for step in range(1, slices)]
-    least, greatest, quantiles = log.agg(
-        F.min(position), F.max(position), F.percentile_approx(position, shares, 20 * slices)
+        self.stream = read_parquet_stream(workspace.spark, self._released.path, log.schema)
+
+    @property
+    def slices_left(self) -> int:
+        return len(self._slices)
+
+    def release_next(self) -> None:
+        """Let the next slice arrive, if there is one."""
+        if self._slices:
+            number = self._slices.pop(0)
+            (self._waiting / f"slice={number}").move_to(self._released / f"slice-{number}")
+
+    def discard_released(self) -> None:
+        """Remove the slices that have been processed, if this replay wrote them itself."""
+        if self._own_copy:
+            self._own_copy.remove(self._released.name)
+
+
+def replay_table(workspace: Workspace, data_dir: str, name: str = "station_messages", order: str = "msg_ts") -> Replay:
+    """A replay of one of the input tables."""
+    return Replay(workspace, name, read_table(workspace.spark, data_dir, name), order)
+
+
+def _with_slice(log: DataFrame, order: str, batch_limit: int | None) -> DataFrame:
+    batch_limit = batch_limit or ROWS_PER_CORE * log.sparkSession.sparkContext.defaultParallelism
+    row_cnt, cuts = _measure(log, order, slices=2)
+    if row_cnt > 2 * batch_limit:
+        _, cuts = _measure(log, order, slices=math.ceil(row_cnt / batch_limit))
+    return spread(log, *log.columns).selectExpr("*", f"{_slice_number(order, cuts)} AS slice")
+
+
+def _measure(log: DataFrame, order: str, slices: int) -> tuple[int, list[str]]:
+    """The number of rows, and the ascending values, as SQL literals, at which a new slice starts."""
+    shares = ", ".join(f"{step / slices}D" for step in range(1, slices))
+    row_cnt, least, greatest, quantiles = log.selectExpr(
+        "count(*)",
+        f"string(min({order}))",
+        f"string(max({order}))",
+        f"CAST(percentile_approx({order}, array({shares}), {20 * slices}) AS ARRAY<STRING>)",
     ).first()
     if least == greatest:
-        return []
-    return sorted(set(quantiles) - {least}) or [greatest]
+        return row_cnt, []
+    cuts = [value for value in dict.fromkeys(quantiles) if value != least] or [greatest]
+    return row_cnt, [f"CAST('{value}' AS {dict(log.dtypes)[order]})" for value in cuts]
 
 
-def _slice_number(position: Column, cuts: list[float], first: int = 0) -> Column:
-    """The number of cuts at or before ``position``, as a binary search."""
+def _slice_number(order: str, cuts: list[str], first: int = 0) -> str:
+    """The number of cuts at or before a row, as a binary search."""
     if not cuts:
-        return F.lit(first)
+        return str(first)
     middle = len(cuts) // 2
-    later = _slice_number(position, cuts[middle + 1 :], first + middle + 1)
-    return F.when(position >= cuts[middle], later).otherwise(_slice_number(position, cuts[:middle], first))
+    earlier = _slice_number(order, cuts[:middle], first)
+    later = _slice_number(order, cuts[middle + 1 :], first + middle + 1)
+    return f"IF({order} >= {cuts[middle]}, {later}, {earlier})"

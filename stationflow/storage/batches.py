@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow.sources.tables import empty_table
 from stationflow.storage.folders import Folder, OwnFolder
@@ -37,7 +38,7 @@ class BatchTable:
         if self.includes_batch(batch_id):
             return
         flagged = rows.withColumn("settled", F.coalesce(F.lit(settled), F.lit(False)))
-        layout = empty_table(self.spark, f"{self.schema}, settled boolean").schema
+        layout = StructType.fromDDL(f"{self.schema}, settled boolean")
         with self.folder.publishing(self._batch(batch_id).name) as batch:
             flagged.to(layout).write.partitionBy("settled").parquet(batch.path)
             if notes:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow import schemas
-from stationflow.sources.tables import empty_table
 from stationflow.storage.catalog import CatalogEntry
 from stationflow.storage.folders import Folder
 
@@ -28,6 +28,7 @@ class Lake:
         self.spark = spark
         self.folder = folder
         self.entry = entry
+        self._rewrite = folder / "_rewrite"
 
     def create(self) -> None:
         """Create the folder, the database and the table, each only if absent."""
@@ -38,14 +39,20 @@ class Lake:
         """Let the catalog discover the partitions that were written straight to the folder."""
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no lake at {self.folder.path}")
-        self.finish_rewrite()
+        if self._rewrite.exists():
+            raise RuntimeError(f"a rewrite of {self.folder.path} is running, or was stopped and must be run again")
         self.create()
         self.spark.catalog.recoverPartitions(self.entry.name)
 
     def read(self) -> DataFrame:
-        """All rows. The declared schema keeps ``ymd`` and ``hh`` as text."""
-        self.finish_rewrite()
-        return self.spark.read.schema(schemas.RENT_HISTORY).parquet(self.folder.path)
+        """All rows, each once, even if a rewrite was stopped halfway. ``ymd`` and ``hh`` stay text."""
+        reader = self.spark.read.schema(schemas.RENT_HISTORY)
+        live, staged = reader.parquet(self.folder.path), self._rewrite / "new"
+        waiting = [f"{day}/{hour}" for day in staged.names("ymd=") for hour in (staged / day).names("hh=")]
+        if not waiting:
+            return live
+        superseded = F.format_string("ymd=%s/hh=%s", "ymd", "hh").isin(waiting)
+        return live.where(~superseded).unionByName(reader.parquet(staged.path))
 
     def days(self) -> list[str]:
         """The days that have a partition, in order, found without reading a row."""
@@ -53,7 +60,6 @@ class Lake:
 
     def files(self) -> DataFrame:
         """``ymd``, ``hh``, ``file_cnt`` and ``byte_cnt`` of every hour, from the listing alone."""
-        self.finish_rewrite()
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder.path)
         place = r"/ymd=([^/]*)/hh=([^/]*)/[^/]*$"
         return listing.groupBy(
@@ -71,20 +77,19 @@ class Lake:
     def replace_hours(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the hours that occur in ``rows`` and leave all others untouched.
 
-        Nothing else may write to those hours meanwhile. With ``arranged``, the rows' own partitioning
-        decides the files.
+        Only one rewrite may run at a time, and nothing may append to its hours meanwhile. With
+        ``arranged``, the rows' own partitioning decides the files.
         """
         self.finish_rewrite()
-        with self.folder.publishing("_rewrite") as staging:
+        with self.folder.publishing(self._rewrite.name) as staging:
             self._write(rows if arranged else by_hour(rows), staging / "new")
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
         """Swap in the hours of a completely staged rewrite, also one that a stopped run left half done."""
-        rewrite = self.folder / "_rewrite"
-        if not rewrite.exists():
+        if not self._rewrite.exists():
             return
-        new, old = rewrite / "new", rewrite / "old"
+        new, old = self._rewrite / "new", self._rewrite / "old"
         for day in new.names("ymd="):
             if not (self.folder / day).exists():
                 (new / day).move_to(self.folder / day)
@@ -94,10 +99,10 @@ class Lake:
                 if live.exists():
                     live.move_to(old / day / hour)
                 (new / day / hour).move_to(live)
-        rewrite.move_to((self.folder / "_replaced").new_child("rewrite-"))
+        self._rewrite.move_to((self.folder / "_replaced").new_child("rewrite-"))
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        layout = empty_table(self.spark, schemas.RENT_HISTORY).schema
+        layout = StructType.fromDDL(schemas.RENT_HISTORY)
         rows.to(layout).write.partitionBy(*PARTITION_COLUMNS).parquet(folder.path)
 
 

@@ -55,7 +55,7 @@ class SlidingDemand(Sink):
             .agg(*[F.sum(name).alias(name) for name in ("reading_cnt", "rent_total", "return_total")])
         )
         period_end = F.expr(f"period_start + INTERVAL {TREND_PERIOD}")
-        self.table.write(batch.id, totals, settled=period_end <= from_seconds(F.lit(batch.clock.last_at)))
+        self.table.write(batch.id, totals, settled=period_end <= from_seconds(batch.clock.last_at))
 
 
 class ForecastDeviation(Sink):
@@ -90,7 +90,7 @@ class ForecastDeviation(Sink):
             .withColumn("actual_ratio", F.try_divide("actual_mean", "expected_mean"))
         )
         hour_end = F.expr("hour_start + INTERVAL 1 HOUR")
-        self.table.write(batch.id, compared, settled=hour_end <= from_seconds(F.lit(batch.clock.last_at)))
+        self.table.write(batch.id, compared, settled=hour_end <= from_seconds(batch.clock.last_at))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("hour_start", "stock_total")
@@ -114,8 +114,8 @@ class StockoutAlerts(Sink):
             "stt_id", "at", "IF(tot_prk_cnt <= 0, 'raised', 'cleared') AS alert_type", "tot_prk_cnt AS lst_prk_cnt", "carried"
         ).unionByName(self.table.pending_before(batch.id).drop("open_s"))
 
-        changes = with_previous(signals, ["stt_id"], ["alert_type"]).where("alert_type != coalesce(prev_alert_type, 'cleared')")
-        alerts = with_previous(changes.select(*signals.columns), ["stt_id"]).where("NOT carried")
+        changes = with_previous(signals, ["stt_id"], ["alert_type"], block=batch.block).where("alert_type != coalesce(prev_alert_type, 'cleared')")
+        alerts = with_previous(changes.select(*signals.columns), ["stt_id"], block=batch.block).where("NOT carried")
         logged = alerts.selectExpr(*signals.columns, "IF(alert_type = 'cleared', at - prev_at, NULL) AS open_s")
         still_open = (
             changes.groupBy("stt_id")
@@ -142,7 +142,7 @@ class StationSilences(Sink):
 
     def write(self, batch: FeedBatch) -> None:
         session_ends = batch.ticks.groupBy("session_at").agg(F.max("at").alias("session_end_at"))
-        reports = with_next(batch.reports.select("stt_id", "session_at", "at"), ["stt_id", "session_at"])
+        reports = with_next(batch.reports.select("stt_id", "session_at", "at"), ["stt_id", "session_at"], block=batch.block)
         silences = (
             reports.where(f"next_at IS NULL OR next_at - at > {MAX_GAP_S}")
             .join(session_ends, "session_at", "left")

@@ -79,16 +79,16 @@ class ForecastOutcomes:
 
     def process(self, messages: DataFrame, requests: DataFrame, batch_id: int) -> None:
         self.feed.process(messages, batch_id)
-        now = from_seconds(F.lit(self.feed.clock().last_at))
+        now = from_seconds(self.feed.clock().last_at)
         columns = ["request_id", "stt_id", "target_dttm", "expected_prk_cnt"]
         asked = with_station_forecast(requests.dropna(subset=["stt_id", "target_dttm"]), self.statistics, self.holidays)
 
         with cached(asked.select(*columns).unionByName(self.table.pending_before(batch_id).select(*columns))) as waiting:
-            wait_end = F.expr(f"target_dttm + {_WAIT}")
+            wait_end = f"target_dttm + {_WAIT}"
             due = waiting.where(F.col("target_dttm") <= now)
             days = distinct_days(due.select(F.explode(F.array(ymd_text("target_dttm"), ymd_text(wait_end))).alias("ymd")))
             readings = stock_readings(self.lake.read().where(F.col("ymd").isin(days)))
-            settled = F.isnotnull("observed_dttm") | (wait_end < now)
+            settled = F.isnotnull("observed_dttm") | (F.expr(wait_end) < now)
             self.table.write(batch_id, match_outcomes(waiting, readings), settled)
 
     def read(self) -> DataFrame:

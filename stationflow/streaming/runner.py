@@ -3,7 +3,6 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from contextlib import ExitStack, closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -46,28 +45,27 @@ class BatchJob(ABC):
 def run_stream(writer: DataStreamWriter, follow: bool = False) -> None:
     """Process what has arrived and stop or, with ``follow``, keep running. Logs the rows of every batch."""
     query = (writer if follow else writer.trigger(availableNow=True)).start()
-    reported = -1
     try:
-        finished = False
+        finished, reported = False, -1
         while not finished:
             finished = query.awaitTermination(_REPORT_EVERY_S)
             for progress in query.recentProgress:
                 if progress.batchId > reported and "addBatch" in progress.durationMs:
                     reported = progress.batchId
-                    log.info("batch %d: %d rows saved in %d ms", reported, progress.numInputRows, progress.batchDuration)
+                    log.info("batch %d: %d rows in %d ms", reported, progress.numInputRows, progress.batchDuration)
     finally:
         query.stop()
 
 
 def run_replay(job: Callable[..., DataStreamWriter], *replays: Replay) -> None:
-    """Feed archived logs to ``job``, which takes one stream per replay.
+    """Feed archived logs, one slice per batch, to ``job``, which takes one stream per replay.
 
     The job is stopped after every slice and started again from what it has stored, like a stream that a
     scheduler wakes up now and then.
     """
-    with ExitStack() as stack:
+    for _ in range(max(1, *[replay.slices_left for replay in replays])):
         for replay in replays:
-            stack.enter_context(closing(replay))
-        writer = job(*[replay.stream for replay in replays])
-        while any([replay.release_next() for replay in replays]):
-            run_stream(writer)
+            replay.release_next()
+        run_stream(job(*[replay.stream for replay in replays]))
+    for replay in replays:
+        replay.discard_released()
