@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.analytics.readings import latest_ymd, stock_readings
+from stationflow.analytics.statistics import STATS_KEY
 from stationflow.feed.clock import MAX_GAP_S
 from stationflow.functions.calendar import day_type
 from stationflow.functions.times import HOUR_S, from_seconds
+from stationflow.operators.ranking import quantile, with_ranks
 from stationflow.operators.sequences import runs, with_next
 
 GRID_STEP_S = 300
 STUCK_MIN_READINGS = 10
 STUCK_MIN_S = 6 * HOUR_S
 TREND_MIN_DAYS = 3
+QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-_QUANTILE_ACCURACY = 1_000
 _ROUNDING_NOISE = 1e-9
 
 
@@ -22,7 +24,8 @@ def stockout_episodes(history: DataFrame) -> DataFrame:
     """Every unbroken period in which a station had no bikes, with the refill if that was seen."""
     marked = stock_readings(history).selectExpr("stt_id", "at", "lst_prk_cnt <= 0 AS is_empty")
     episodes = runs(marked, ["stt_id"], ["is_empty"], max_step=MAX_GAP_S, keep="is_empty")
-    return episodes.withColumn("refill_at", F.expr(f"IF(next_at - last_at <= {MAX_GAP_S}, next_at, NULL)")).select(
+    refill_at = F.expr(f"IF(next_at - last_at <= {MAX_GAP_S}, next_at, NULL)")
+    return episodes.withColumn("refill_at", refill_at).select(
         "stt_id",
         from_seconds("first_at").alias("start_dttm"),
         from_seconds("last_at").alias("last_empty_dttm"),
@@ -47,11 +50,12 @@ def stuck_counters(history: DataFrame) -> DataFrame:
 
 def _held_counts(history: DataFrame) -> DataFrame:
     """Each count with the time of the next one, ``next_at``, unless an outage comes first."""
-    return with_next(stock_readings(history).select("stt_id", "at", "lst_prk_cnt"), ["stt_id"], within=MAX_GAP_S)
+    counts = stock_readings(history).select("stt_id", "at", "lst_prk_cnt")
+    return with_next(counts, ["stt_id"], within=MAX_GAP_S)
 
 
 def time_weighted(history: DataFrame) -> DataFrame:
-    """Hourly mean stock and empty time, each count weighted by how long it held, so that frequent polls add no bias."""
+    """Hourly mean stock and empty time, weighted by time so that frequent polls add no bias."""
     hours_touched = F.expr(f"sequence(at - pmod(at, {HOUR_S}), next_at - 1, {HOUR_S})")
     return (
         _held_counts(history)
@@ -87,19 +91,20 @@ def resample(history: DataFrame, step_s: int = GRID_STEP_S) -> DataFrame:
 
 
 def quantiles(history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """A low, typical and high stock per station, hour and day type. Like the statistics, it counts every row."""
-    groups = (
+    """A low, typical and high stock per station, hour and day type.
+
+    Like the statistics, it counts every row. A station shows only a few dozen different counts, so their
+    histogram is smaller than a quantile sketch would be, and exact as well.
+    """
+    histogram = (
         history.where("lst_prk_cnt IS NOT NULL")
         .withColumn("day_type", day_type(F.to_date("crt_dttm"), holidays))
-        .groupBy("stt_id", "hh", "day_type")
-        .agg(
-            F.count("*").alias("sample_cnt"),
-            F.percentile_approx("lst_prk_cnt", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY).alias("stocks"),
-        )
-    )
-    return groups.selectExpr(
-        "stt_id", "hh", "day_type", "sample_cnt", "stocks[0] AS p10", "stocks[1] AS p50", "stocks[2] AS p90"
+        .groupBy(*STATS_KEY, "lst_prk_cnt")
+        .agg(F.count("*").alias("times_seen"))
     )
+    stocks = [quantile("lst_prk_cnt", share).alias(name) for name, share in QUANTILES.items()]
+    ranked = with_ranks(histogram, STATS_KEY, "lst_prk_cnt", "times_seen")
+    return ranked.groupBy(*STATS_KEY).agg(F.sum("times_seen").alias("sample_cnt"), *stocks)
 
 
 def stock_trend(history: DataFrame) -> DataFrame:

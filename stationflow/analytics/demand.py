@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.analytics.readings import distinct_rows, flow_readings, flow_totals, latest_ymd, with_calendar
+from stationflow.analytics.readings import (
+    distinct_rows,
+    flow_readings,
+    flow_totals,
+    intervals,
+    latest_ymd,
+    with_calendar,
+)
 from stationflow.analytics.stations import with_coordinates
 from stationflow.feed.clock import MAX_GAP_S
-from stationflow.functions.times import from_seconds, hh_text
+from stationflow.functions.times import from_seconds, hh_text, period_number
 from stationflow.operators.ranking import top_per_key
-from stationflow.operators.sequences import with_next, with_previous
+from stationflow.operators.sequences import with_previous
 
 BULK_MOVE_SIZE = 8
 ANOMALY_Z_SCORE = 3
 ANOMALY_MIN_BASELINE = 5
 
-# 2^14 registers estimate a distinct count with a standard error of 0.8 percent.
-_SKETCH_PRECISION = 14
-_GRAIN = "CASE WHEN ymd IS NULL THEN 'all' WHEN hh IS NULL THEN 'day' ELSE 'hour' END AS grain"
+# Names the period of a row in a rollup by day and hour.
+GRAIN = "CASE WHEN ymd IS NULL THEN 'all' WHEN hh IS NULL THEN 'day' ELSE 'hour' END AS grain"
 
 
 def latest_day_board(history: DataFrame) -> DataFrame:
@@ -42,12 +48,13 @@ def network_rollup(history: DataFrame) -> DataFrame:
     """
     totals = [F.sum(name).alias(name) for name in ("rent_total", "return_total")]
     levels = [["stt_id", "day", "hour"], ["stt_id", "day"], ["stt_id"]]
-    per_station = flow_totals(history, "day", "hour").groupingSets(levels, *levels[0]).agg(*totals)
+    hourly = flow_totals(history, "hour").withColumn("day", period_number("hour", 24))
+    per_station = hourly.groupingSets(levels, *levels[0]).agg(*totals)
     periods = per_station.groupBy("day", "hour").agg(
         *totals, F.count("*").alias("station_cnt"), F.expr("count_if(rent_total > 0) AS renting_station_cnt")
     )
     return with_calendar(periods).selectExpr(
-        _GRAIN,
+        GRAIN,
         "ymd",
         "hh",
         "rent_total",
@@ -69,14 +76,16 @@ def top_stations(history: DataFrame, places: int = 10) -> DataFrame:
 
 
 def peak_hours(history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Per station and day type, the hours with the most rents and returns on average; the earliest of equals."""
+    """Per station and day type, the earliest hours with the most rents and returns on average."""
     means = (
-        with_calendar(flow_totals(history, "day", "hour"), holidays)
+        with_calendar(flow_totals(history, "hour"), holidays)
         .groupBy("stt_id", "day_type", "hh")
         .agg(F.avg("rent_total").alias("rents"), F.avg("return_total").alias("returns"))
     )
     peaks = means.groupBy("stt_id", "day_type").agg(
-        F.expr("min(struct(-rents, hh, rents)) AS rent_peak"), F.expr("min(struct(-returns, hh, returns)) AS return_peak")
+        F.expr("min(struct(-rents, hh, rents)) AS rent_peak"), F.expr(
+            "min(struct(-returns, hh, returns)) AS return_peak"
+        )
     )
     return peaks.selectExpr(
         "stt_id",
@@ -89,9 +98,10 @@ def peak_hours(history: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def heatmap(history: DataFrame) -> DataFrame:
-    """Rents and returns per hour of the day and map cell of 0.01 degrees, where the station stood at the time.
+    """Rents and returns per hour of the day and map cell of 0.01 degrees.
 
-    Rows without valid coordinates share a null cell, so the totals stay complete.
+    A station counts where it stood at the time. Rows without valid coordinates share a null cell, so the
+    totals stay complete.
     """
     places = (
         distinct_rows(history)
@@ -100,7 +110,9 @@ def heatmap(history: DataFrame) -> DataFrame:
     )
     return (
         with_coordinates(places)
-        .groupBy(F.expr("int(floor(lttd, 2) * 100) AS cell_y"), F.expr("int(floor(lgtd, 2) * 100) AS cell_x"), "hh")
+        .groupBy(
+            F.expr("int(floor(lttd, 2) * 100) AS cell_y"), F.expr("int(floor(lgtd, 2) * 100) AS cell_x"), "hh"
+        )
         .agg(
             F.sum("rents").alias("rent_total"),
             F.sum("returns").alias("return_total"),
@@ -126,7 +138,7 @@ def week_over_week(history: DataFrame) -> DataFrame:
 
 
 def opening_stock(history: DataFrame) -> DataFrame:
-    """The bikes and free racks that each station needed in the morning to serve the day's flow without a truck."""
+    """The bikes and free racks that each station needed to get through each day without a truck."""
     so_far = Window.partitionBy("stt_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     daily = (
         flow_readings(history)
@@ -150,7 +162,10 @@ def opening_stock(history: DataFrame) -> DataFrame:
 
 
 def bulk_moves(history: DataFrame, bulk_size: int = BULK_MOVE_SIZE) -> DataFrame:
-    """Each station's daily flow, split into riders and likely trucks, which move ``bulk_size`` or more at once."""
+    """Each station's daily flow, split into riders and likely trucks.
+
+    A change of ``bulk_size`` or more between two polls is taken for a truck.
+    """
     rents, returns = F.col("rent_cnt"), F.col("return_cnt")
     pick_up, drop_off = rents >= bulk_size, returns >= bulk_size
     measures = {
@@ -160,18 +175,21 @@ def bulk_moves(history: DataFrame, bulk_size: int = BULK_MOVE_SIZE) -> DataFrame
         "bulk_in": F.sum(F.when(drop_off, returns).otherwise(0)),
         "bulk_move_cnt": F.count_if(pick_up | drop_off),
     }
-    daily = flow_readings(history).groupBy("stt_id", "day").agg(*[value.alias(name) for name, value in measures.items()])
+    station_days = flow_readings(history).groupBy("stt_id", "day")
+    daily = station_days.agg(*[value.alias(name) for name, value in measures.items()])
     return with_calendar(daily).select("stt_id", "ymd", *measures)
 
 
 def anomalies(history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Station hours whose rents are over `ANOMALY_Z_SCORE` standard deviations from earlier days' same hour.
+    """Station hours with far more or fewer rents than the same hour on earlier days of that type.
 
-    The test is multiplied out into whole numbers, so rounding never decides a case on the threshold.
+    Far means over `ANOMALY_Z_SCORE` standard deviations. The test is multiplied out into whole numbers, so
+    rounding never decides a case on the threshold.
     """
-    earlier_days = Window.partitionBy("stt_id", "hh", "day_type").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    same_slot = Window.partitionBy("stt_id", "hh", "day_type").orderBy("hour")
+    earlier_days = same_slot.rowsBetween(Window.unboundedPreceding, -1)
     rents = F.col("rent_total").cast("decimal(18,0)")
-    baselines = with_calendar(flow_totals(history, "day", "hour"), holidays).withColumns(
+    baselines = with_calendar(flow_totals(history, "hour"), holidays).withColumns(
         {
             "n": F.count("*").over(earlier_days),
             "total": F.sum("rent_total").over(earlier_days).cast("decimal(19,0)"),
@@ -197,18 +215,8 @@ def anomalies(history: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def intervals(history: DataFrame) -> DataFrame:
-    """The stretches between consecutive counted readings of a station that no outage separates.
-
-    Each has its first reading's columns, its length in ``seconds``, and the ``next_`` reading's counts.
-    """
-    counted = flow_readings(history.where("lst_prk_cnt IS NOT NULL"))
-    paired = with_next(counted, ["stt_id"], ["lst_prk_cnt", "rent_cnt"], within=MAX_GAP_S)
-    return paired.where("next_at IS NOT NULL").withColumn("seconds", F.expr("next_at - at"))
-
-
 def lost_demand(history: DataFrame) -> DataFrame:
-    """Per station and hour of the day, the rents that its stocked rate would have brought while it was empty."""
+    """Per station and hour of the day, the rents lost while it was empty, at its rate when stocked."""
     hourly = (
         intervals(history)
         .groupBy("stt_id", hh_text("hour").alias("hh"))
@@ -218,37 +226,22 @@ def lost_demand(history: DataFrame) -> DataFrame:
             F.expr("sum(IF(lst_prk_cnt > 0, next_rent_cnt, 0)) AS stocked_rents"),
         )
     )
-    return hourly.where("empty_s > 0").withColumn("lost_rents", F.expr("try_divide(double(stocked_rents) * empty_s, stocked_s)"))
+    lost_rents = F.expr("try_divide(double(stocked_rents) * empty_s, stocked_s)")
+    return hourly.where("empty_s > 0").withColumn("lost_rents", lost_rents)
 
 
 def inconsistent_flows(history: DataFrame) -> DataFrame:
     """Readings whose stored rents or returns contradict the change in stock since the reading before."""
     counted = flow_readings(history.where("lst_prk_cnt IS NOT NULL"))
-    checked = with_previous(counted, ["stt_id"], ["lst_prk_cnt"], within=MAX_GAP_S).where("prev_at IS NOT NULL")
-    return checked.selectExpr(
+    compared = with_previous(counted, ["stt_id"], ["lst_prk_cnt"], within=MAX_GAP_S)
+    checked = compared.where("prev_at IS NOT NULL").select(
         "stt_id",
-        "crt_dttm",
-        "prev_lst_prk_cnt AS prev_prk_cnt",
+        from_seconds("at").alias("crt_dttm"),
+        F.col("prev_lst_prk_cnt").alias("prev_prk_cnt"),
         "lst_prk_cnt",
         "rent_cnt",
         "return_cnt",
-        "greatest(bigint(prev_lst_prk_cnt) - lst_prk_cnt, 0) AS expected_rent_cnt",
-        "greatest(bigint(lst_prk_cnt) - prev_lst_prk_cnt, 0) AS expected_return_cnt",
-    ).where("rent_cnt != expected_rent_cnt OR return_cnt != expected_return_cnt")
-
-
-def active_station_sketches(history: DataFrame) -> DataFrame:
-    """Per hour, the number of rows with a rent and a HyperLogLog sketch of their stations.
-
-    Ids are hashed first because the sketch would skip an empty one.
-    """
-    sketch = F.hll_sketch_agg(F.xxhash64("stt_id"), _SKETCH_PRECISION)
-    return history.where("rent_cnt > 0").groupBy("ymd", "hh").agg(F.count("*").alias("row_cnt"), sketch.alias("stations"))
-
-
-def active_stations(sketches: DataFrame) -> DataFrame:
-    """The estimated number of stations with a rent per hour, per day and overall, from the hourly sketches."""
-    periods = sketches.rollup("ymd", "hh").agg(
-        F.sum("row_cnt").alias("row_cnt"), F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("station_estimate")
+        F.expr("greatest(bigint(prev_lst_prk_cnt) - lst_prk_cnt, 0) AS expected_rent_cnt"),
+        F.expr("greatest(bigint(lst_prk_cnt) - prev_lst_prk_cnt, 0) AS expected_return_cnt"),
     )
-    return periods.selectExpr(_GRAIN, "*")
+    return checked.where("rent_cnt != expected_rent_cnt OR return_cnt != expected_return_cnt")

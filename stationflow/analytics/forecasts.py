@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.analytics.readings import stock_readings, with_calendar
-from stationflow.analytics.statistics import STATS_KEY, mean_parked
+from stationflow.analytics.statistics import STATS_KEY, mean_parked, weekday_means
 from stationflow.functions.calendar import DAY_OFF, WEEKDAY, day_type
 from stationflow.functions.geo import is_position, point
 from stationflow.functions.times import hh_text
@@ -33,23 +33,38 @@ def _means(statistics: DataFrame) -> DataFrame:
     return statistics.where("total_data_cnt > 0").select(*STATS_KEY, mean_parked().alias("expected_prk_cnt"))
 
 
-def with_station_forecast(requests: DataFrame, statistics: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add the target's ``hh`` and ``day_type``, the station's ``expected_prk_cnt`` and the ``sample_cnt`` behind it.
+def _answers(requests: DataFrame, sums: DataFrame, key: list[str]) -> DataFrame:
+    """Look up ``expected_prk_cnt`` and the ``sample_cnt`` behind it.
 
-    Both sides go straight into the join, so adaptive execution can split a station that everyone asks about.
+    The requests go straight into the join, so adaptive execution can split a station that many ask about.
     """
-    matched = _with_target_slot(requests, holidays).join(statistics, STATS_KEY, "left")
-    return matched.select(
+    return requests.join(sums, key, "left").select(
         *requests.columns,
-        "hh",
-        "day_type",
         F.zeroifnull("total_data_cnt").alias("sample_cnt"),
         mean_parked().alias("expected_prk_cnt"),
     )
 
 
+def station_forecast(requests: DataFrame, statistics: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Each request with the bikes expected at its station, by the hour and day type of its target."""
+    return _answers(_with_target_slot(requests, holidays), statistics, STATS_KEY)
+
+
+def weekday_forecast(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Each request with the bikes expected at its station, by the hour and day of the week of its target.
+
+    This tells a Friday evening from a Monday evening, but rests on fewer days than `station_forecast`.
+    """
+    slot = {"day_of_week": F.weekday("target_dttm"), "hh": hh_text("hour(target_dttm)")}
+    return _answers(requests.withColumns(slot), materialize(weekday_means(history)), ["stt_id", *slot])
+
+
 def area_forecast(
-    requests: DataFrame, sites: DataFrame, statistics: DataFrame, holidays: DataFrame, radius_m: float = WALK_M
+    requests: DataFrame,
+    sites: DataFrame,
+    statistics: DataFrame,
+    holidays: DataFrame,
+    radius_m: float = WALK_M,
 ) -> DataFrame:
     """The bikes expected at all stations within ``radius_m`` of each request's place.
 
@@ -64,7 +79,9 @@ def area_forecast(
         .agg(F.expr("map_from_entries(collect_list(struct(slot, forecast))) AS forecasts"))
     )
     offers = sites.groupBy("site").agg(F.count("*").alias("stations")).join(per_site, "site", "left")
-    pairs = join_within(_placed_requests(requests, holidays), "asked_point", offers, "site", radius_m, how="left")
+    pairs = join_within(
+        _placed_requests(requests, holidays), "asked_point", offers, "site", radius_m, how="left"
+    )
     return (
         pairs.withColumn("forecast", F.try_element_at("forecasts", slot))
         .groupBy("request_id")
@@ -89,7 +106,9 @@ def nearest_stocked(
     stocked = sites.join(_means(statistics).where("expected_prk_cnt >= 1"), "stt_id")
     # Stations at one site are equally far from everywhere, so only the first few can ever be recommended.
     offers = top_per_key(stocked, ["site", *slot], ["stt_id"], places).drop("place")
-    pairs = join_within(_placed_requests(requests, holidays), "asked_point", offers, "site", radius_m, on=slot)
+    pairs = join_within(
+        _placed_requests(requests, holidays), "asked_point", offers, "site", radius_m, on=slot
+    )
     nearest = top_per_key(pairs, ["request_id"], ["distance_m", "stt_id"], places)
     return nearest.select("request_id", "place", "stt_id", "distance_m", "expected_prk_cnt")
 
@@ -108,7 +127,8 @@ def fill_from_neighbours(sites: DataFrame, statistics: DataFrame, radius_m: floa
     node = F.struct("site", "hh", "day_type").alias("node")
     weight = F.count("*").alias("weight")
     gaps = slots.where("expected_prk_cnt IS NULL").groupBy("site", "hh", "day_type").agg(weight)
-    known = slots.where("expected_prk_cnt IS NOT NULL").groupBy(node).agg(F.avg("expected_prk_cnt").alias("value"), weight)
+    stored = slots.where("expected_prk_cnt IS NOT NULL")
+    known = stored.groupBy(node).agg(F.avg("expected_prk_cnt").alias("value"), weight)
 
     all_sites = sites.select(F.col("site").alias("near_site")).distinct()
     nearby = join_within(gaps.select("site").distinct(), "site", all_sites, "near_site", radius_m)
@@ -122,12 +142,12 @@ def fill_from_neighbours(sites: DataFrame, statistics: DataFrame, radius_m: floa
 
 
 def backtest(history: DataFrame, prior: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Per day, the error that the mean of ``prior`` and all earlier days would have made on that day's readings.
+    """Per day, the error that the means of ``prior`` and all earlier days would have made on its readings.
 
     Equal counts within an hour share their error, so they are scored together.
     """
-    tallies = stock_readings(history).groupBy("stt_id", "day", "hour", "lst_prk_cnt").agg(F.count("*").alias("n"))
-    earlier_days = Window.partitionBy(*STATS_KEY).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    tallies = stock_readings(history).groupBy("stt_id", "hour", "lst_prk_cnt").agg(F.count("*").alias("n"))
+    earlier_days = Window.partitionBy(*STATS_KEY).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
     known_sum = F.zeroifnull("sum_prk_cnt") + F.zeroifnull(F.expr("sum(lst_prk_cnt * n)").over(earlier_days))
     known_cnt = F.zeroifnull("total_data_cnt") + F.zeroifnull(F.sum("n").over(earlier_days))
     scored_cnt = "sum(IF(error IS NULL, 0, n))"

@@ -5,16 +5,23 @@ from pyspark.sql import functions as F
 
 from stationflow.analytics.forecasts import WALK_M
 from stationflow.analytics.readings import flow_totals, latest_ymd
+from stationflow.analytics.stations import nearby_sites
 from stationflow.functions.calendar import WEEKDAY
 from stationflow.functions.geo import EARTH_RADIUS_M
-from stationflow.operators.graphs import allocate_greedily, connected_components, fit_to_totals
+from stationflow.operators.graphs import connected_components
 from stationflow.operators.ranking import greatest_per_key
 from stationflow.operators.spatial import join_within
+from stationflow.operators.transport import allocate_greedily, allocate_in_groups, fit_to_totals
 from stationflow.storage.scratch import materialize
 
 RIDE_M = 2_000
 MORNING_HH = "08"
 FITTING_SWEEPS = 10
+# With more stations than this at one site, pairing them all up would cost more than it saves.
+CROWDED_SITE = 30
+
+# Moves are ranked by whole metres.
+_ROUNDED_OFF_M = 0.5
 
 
 def _patch(site: str, radius_m: float) -> Column:
@@ -24,24 +31,26 @@ def _patch(site: str, radius_m: float) -> Column:
 
 
 def zones(sites: DataFrame, radius_m: float = WALK_M) -> DataFrame:
-    """Group stations that a chain of walks of at most ``radius_m`` connects. A zone is named by its least station.
+    """Stations grouped into zones that chains of short walks connect, each named by its least station.
 
     Stations in one patch of the map are all linked, so the graph is built on patches. Each has a handful of
     neighbours, which keeps the graph linear in size however densely stations stand.
     """
-    occupied = sites.groupBy("site").agg(F.count("*").alias("stations"))
-    pairs = join_within(occupied.select("site"), "site", occupied.toDF("near_site", "stations"), "near_site", radius_m)
     in_reach = materialize(
-        pairs.groupBy("site", _patch("site", radius_m).alias("node"), _patch("near_site", radius_m).alias("other")).agg(
-            F.sum("stations").alias("stations")
-        )
+        nearby_sites(sites, radius_m)
+        .groupBy("site", _patch("site", radius_m).alias("node"), _patch("near_site", radius_m).alias("other"))
+        .agg(F.sum("stations").alias("stations"))
     )
     neighbours = in_reach.groupBy("site", "node").agg((F.sum("stations") - 1).alias("neighbour_cnt"))
     components = connected_components(in_reach.select("node", "other"))
-    members = materialize(sites.join(neighbours, "site").join(components, "node").select("stt_id", "component", "neighbour_cnt"))
-    named = members.groupBy("component").agg(F.min("stt_id").alias("zone_id"), F.count("*").alias("zone_size"))
+    members = materialize(
+        sites.join(neighbours, "site").join(components, "node").select("stt_id", "component", "neighbour_cnt")
+    )
     # Written out, so that it is a plain scan against which adaptive execution can split a giant zone.
-    return members.join(materialize(named), "component").select("stt_id", "zone_id", "zone_size", "neighbour_cnt")
+    named = materialize(
+        members.groupBy("component").agg(F.min("stt_id").alias("zone_id"), F.count("*").alias("zone_size"))
+    )
+    return members.join(named, "component").select("stt_id", "zone_id", "zone_size", "neighbour_cnt")
 
 
 def _imbalances(history: DataFrame, statistics: DataFrame) -> DataFrame:
@@ -50,36 +59,75 @@ def _imbalances(history: DataFrame, statistics: DataFrame) -> DataFrame:
     stock = greatest_per_key(today, ["stt_id"], ["crt_dttm", "lst_prk_cnt"])
     mornings = statistics.where(f"hh = '{MORNING_HH}' AND day_type = '{WEEKDAY}' AND total_data_cnt > 0")
     target = "(sum_prk_cnt - pmod(sum_prk_cnt, total_data_cnt)) DIV total_data_cnt"
-    return stock.join(mornings, "stt_id").selectExpr("stt_id", f"greatest(lst_prk_cnt, 0) - {target} AS surplus")
+    surplus = F.expr(f"greatest(lst_prk_cnt, 0) - {target}")
+    return stock.join(mornings, "stt_id").select("stt_id", surplus.alias("surplus"))
 
 
-def rebalancing_plan(history: DataFrame, sites: DataFrame, statistics: DataFrame, reach_m: int = RIDE_M) -> DataFrame:
+def rebalancing_plan(
+    history: DataFrame, sites: DataFrame, statistics: DataFrame, reach_m: int = RIDE_M
+) -> DataFrame:
     """Moves from stations above their usual morning stock to stations below it, shortest first."""
-    stations = materialize(_imbalances(history, statistics).join(sites, "stt_id"))
+    stations = materialize(_imbalances(history, statistics).where("surplus != 0").join(sites, "stt_id"))
+    crowded = stations.groupBy("site").count().where(F.col("count") > CROWDED_SITE).select("site")
+    if crowded.isEmpty():
+        moves = _moves_within(stations, reach_m)
+    else:
+        on_site, unsettled = _settle_on_site(stations, crowded)
+        moves = _moves_within(unsettled, reach_m).unionByName(on_site)
+    return moves.toDF("from_stt_id", "to_stt_id", "distance_m", "bike_cnt")
+
+
+def _moves_within(stations: DataFrame, reach_m: int) -> DataFrame:
     givers = stations.where("surplus > 0").selectExpr("stt_id AS source", "site", "surplus AS supply")
-    takers = stations.where("surplus < 0").selectExpr("stt_id AS sink", "site AS sink_site", "-surplus AS demand")
+    takers = stations.where("surplus < 0").selectExpr("stt_id AS sink", "site AS goal", "-surplus AS demand")
     pairs = (
-        join_within(givers, "site", takers, "sink_site", reach_m + 0.5)
+        join_within(givers, "site", takers, "goal", reach_m + _ROUNDED_OFF_M)
         .selectExpr("source", "sink", "supply", "demand", "bigint(round(distance_m)) AS cost")
         .where(F.col("cost") <= reach_m)
     )
-    return allocate_greedily(pairs).toDF("from_stt_id", "to_stt_id", "distance_m", "bike_cnt")
+    return allocate_greedily(pairs)
 
 
-def trip_flows(history: DataFrame, sites: DataFrame, reach_m: float = RIDE_M, sweeps: int = FITTING_SWEEPS) -> DataFrame:
-    """A gravity model of trips: weights that decay with distance, scaled to the stations' rents and returns.
+def _settle_on_site(stations: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The moves among the stations of each crowded site, and all stations with the surplus they then have.
 
-    Stations at one site have the same distances, so the model is fitted to sites and then shared out.
+    Those moves come first unless another site is so close that its distance is rounded to zero as well.
+    """
+    others = stations.selectExpr("site AS other_site").distinct()
+    touching = join_within(crowded, "site", others, "other_site", _ROUNDED_OFF_M).where("site != other_site")
+    apart = crowded.join(touching, "site", "left_anti")
+    ends = stations.join(apart, "site", "left_semi").selectExpr("site AS group", "stt_id AS id", "surplus")
+    shares = materialize(allocate_in_groups(ends))
+
+    left_over = shares.where("source IS NULL OR sink IS NULL").selectExpr(
+        "coalesce(source, sink) AS stt_id", "IF(sink IS NULL, amount, -amount) AS surplus"
+    )
+    elsewhere = stations.join(apart, "site", "left_anti")
+    unsettled = elsewhere.unionByName(left_over.join(stations.drop("surplus"), "stt_id"))
+    return shares.dropna().withColumn("cost", F.lit(0)), materialize(unsettled)
+
+
+def trip_flows(
+    history: DataFrame, sites: DataFrame, reach_m: float = RIDE_M, sweeps: int = FITTING_SWEEPS
+) -> DataFrame:
+    """Estimated trips between stations, from their rents, returns and distances.
+
+    This is a gravity model: weights that decay with distance are scaled to the stations' totals. Stations
+    at one site have the same distances, so the model is fitted to sites and then shared out.
     """
     stations = materialize(flow_totals(history).join(sites, "stt_id"))
-    origins = stations.where("rent_total > 0").selectExpr("stt_id AS from_stt_id", "site AS source", "rent_total")
-    destinations = stations.where("return_total > 0").selectExpr("stt_id AS to_stt_id", "site AS sink", "return_total")
-    sources = origins.groupBy("source").agg(F.sum("rent_total").alias("supply"))
-    sinks = destinations.groupBy("sink").agg(F.sum("return_total").alias("demand"))
-    pairs = join_within(sources, "source", sinks, "sink", reach_m)
-    fitted = fit_to_totals(pairs.withColumn("amount", F.expr("exp(-distance_m / 1000)")).drop("distance_m"), sweeps)
-    return (
-        fitted.join(origins, "source")
-        .join(destinations, "sink")
-        .selectExpr("from_stt_id", "to_stt_id", "amount * (rent_total / supply) * (return_total / demand) AS trips")
+    origins = stations.where("rent_total > 0").selectExpr("stt_id AS from_stt_id", "site", "rent_total")
+    destinations = stations.where("return_total > 0").selectExpr(
+        "stt_id AS to_stt_id", "site AS goal", "return_total"
+    )
+    sources = origins.groupBy("site").agg(
+        F.min("from_stt_id").alias("source"), F.sum("rent_total").alias("supply")
+    )
+    sinks = destinations.groupBy("goal").agg(
+        F.min("to_stt_id").alias("sink"), F.sum("return_total").alias("demand")
     )
+    pairs = join_within(sources, "site", sinks, "goal", reach_m)
+    weighted = pairs.withColumn("amount", F.expr("exp(-distance_m / 1000)")).drop("distance_m")
+    trips = F.expr("amount * (rent_total / supply) * (return_total / demand)")
+    shared_out = fit_to_totals(weighted, sweeps).join(origins, "site").join(destinations, "goal")
+    return shared_out.select("from_stt_id", "to_stt_id", trips.alias("trips"))

@@ -7,10 +7,14 @@ with a map-side combine, also bounds all later work: a station has one reading p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.feed.clock import MAX_GAP_S
 from stationflow.functions.calendar import day_type
 from stationflow.functions.times import DAY_S, HOUR_S, hh_text, period_number, to_seconds, ymd_text
 from stationflow.operators.ranking import greatest_per_key
+from stationflow.operators.sequences import with_next
 
+# The time comes first because it tells rows apart sooner when Spark sorts them for the combine.
+POLL_KEY = ["crt_dttm", "stt_id"]
 # Of rows that disagree, the greatest by these columns is believed.
 COUNT_RANK = ["lst_prk_cnt", "rent_cnt", "return_cnt"]
 ROW_RANK = [*COUNT_RANK, "stt_nm", "stt_lttd", "stt_lgtd"]
@@ -18,23 +22,25 @@ ROW_RANK = [*COUNT_RANK, "stt_nm", "stt_lttd", "stt_lgtd"]
 
 def distinct_rows(history: DataFrame) -> DataFrame:
     """The lake's rows without copies, each whole and unchanged, with the number of copies as ``copy_cnt``."""
-    kept = greatest_per_key(history, ["crt_dttm", "stt_id"], [*ROW_RANK, "ymd", "hh"], "copy_cnt")
-    return kept.select(*history.columns, "copy_cnt")
+    kept = greatest_per_key(history, POLL_KEY, ROW_RANK, "copy_cnt")
+    partition = {"ymd": ymd_text("crt_dttm"), "hh": hh_text("hour(crt_dttm)")}
+    return kept.withColumns(partition).select(*history.columns, "copy_cnt")
 
 
 def flow_readings(history: DataFrame) -> DataFrame:
     """Readings with the stock, which may be null, and the rents and returns."""
-    return _with_periods(greatest_per_key(history, ["crt_dttm", "stt_id"], COUNT_RANK))
+    return with_periods(greatest_per_key(history, POLL_KEY, COUNT_RANK))
 
 
 def stock_readings(history: DataFrame) -> DataFrame:
     """Readings with only the stock, ``lst_prk_cnt``, where it is known."""
     counted = history.where("lst_prk_cnt IS NOT NULL")
-    return _with_periods(counted.groupBy("crt_dttm", "stt_id").agg(F.max("lst_prk_cnt").alias("lst_prk_cnt")))
+    return with_periods(counted.groupBy(*POLL_KEY).agg(F.max("lst_prk_cnt").alias("lst_prk_cnt")))
 
 
-def _with_periods(readings: DataFrame) -> DataFrame:
-    timed = readings.withColumn("at", to_seconds("crt_dttm"))
+def with_periods(rows: DataFrame) -> DataFrame:
+    """Add the second, ``at``, the ``hour`` and the ``day`` of ``crt_dttm``, as numbers."""
+    timed = rows.withColumn("at", to_seconds("crt_dttm"))
     return timed.withColumns({"day": period_number("at", DAY_S), "hour": period_number("at", HOUR_S)})
 
 
@@ -47,9 +53,22 @@ def flow_totals(history: DataFrame, *periods: str) -> DataFrame:
     )
 
 
+def intervals(history: DataFrame) -> DataFrame:
+    """The stretches between consecutive counted readings of a station that no outage separates.
+
+    Each has its first reading's columns, its length in ``seconds``, and the ``next_`` reading's counts.
+    """
+    counted = flow_readings(history.where("lst_prk_cnt IS NOT NULL")).drop("day", "hour")
+    paired = with_next(counted, ["stt_id"], ["lst_prk_cnt", "rent_cnt"], within=MAX_GAP_S)
+    return paired.where("next_at IS NOT NULL").withColumns(
+        {"hour": period_number("at", HOUR_S), "seconds": F.expr("next_at - at")}
+    )
+
+
 def with_calendar(rows: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
-    """Spell out ``day`` as ``ymd`` and, given holidays, ``day_type``; and ``hour``, if present, as ``hh``."""
-    date = "date_from_unix_date(int(day))"
+    """Spell out the ``day`` or ``hour`` of each row as ``ymd``, ``hh`` and, given holidays, ``day_type``."""
+    day = "day" if "day" in rows.columns else "floor(hour / 24)"
+    date = f"date_from_unix_date(int({day}))"
     columns = {"ymd": ymd_text(date)}
     if "hour" in rows.columns:
         columns["hh"] = hh_text("hour")
@@ -60,9 +79,9 @@ def with_calendar(rows: DataFrame, holidays: DataFrame | None = None) -> DataFra
 
 def latest_ymd(history: DataFrame) -> str | None:
     """The lake's last day, as a value that later filters can prune partitions and row groups with."""
-    return history.agg(F.max("ymd")).first()[0]
+    return history.agg(ymd_text("max(crt_dttm)")).first()[0]
 
 
 def distinct_days(rows: DataFrame) -> list[str]:
     """The ``ymd`` values in order. There are 365 a year, however many rows there are."""
-    return sorted(rows.agg(F.collect_set("ymd")).first()[0])
+    return sorted(row.ymd for row in rows.select("ymd").distinct().collect())

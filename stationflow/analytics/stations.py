@@ -8,6 +8,7 @@ from stationflow.functions.geo import is_position, point
 from stationflow.functions.parsing import parse_degrees
 from stationflow.functions.times import from_seconds, ymd_text
 from stationflow.operators.sequences import runs, with_running_totals
+from stationflow.operators.spatial import join_within
 from stationflow.storage.scratch import materialize
 
 ATTRIBUTES = ["stt_nm", "tot_rack_cnt", "stt_lttd", "stt_lgtd"]
@@ -28,14 +29,20 @@ def directory(history: DataFrame) -> DataFrame:
     descriptions = history.groupBy("stt_id", "stt_nm", "stt_lttd", "stt_lgtd").agg(
         F.min("crt_dttm").alias("since"), F.max("crt_dttm").alias("until")
     )
-    latest = with_coordinates(descriptions).groupBy("stt_id").agg(
+    per_station = with_coordinates(descriptions).groupBy("stt_id")
+    latest = per_station.agg(
         F.expr("max(struct(until, stt_nm)) FILTER (WHERE stt_nm IS NOT NULL) AS named"),
         F.expr("max(struct(until, lttd, lgtd)) FILTER (WHERE lttd IS NOT NULL) AS placed"),
         F.min("since").alias("first_dttm"),
         F.max("until").alias("last_dttm"),
     )
     return latest.selectExpr(
-        "stt_id", "named.stt_nm", "double(placed.lttd) AS lttd", "double(placed.lgtd) AS lgtd", "first_dttm", "last_dttm"
+        "stt_id",
+        "named.stt_nm",
+        "double(placed.lttd) AS lttd",
+        "double(placed.lgtd) AS lgtd",
+        "first_dttm",
+        "last_dttm",
     )
 
 
@@ -49,10 +56,21 @@ def sites(history: DataFrame) -> DataFrame:
     return materialize(placed.select("stt_id", point("lttd", "lgtd").alias("site")))
 
 
+def nearby_sites(placed: DataFrame, radius_m: float) -> DataFrame:
+    """Each ``site`` of `sites` with every ``near_site`` in reach, itself too, and that one's ``stations``."""
+    occupied = placed.groupBy("site").agg(F.count("*").alias("stations"))
+    offers = occupied.withColumnRenamed("site", "near_site")
+    return join_within(occupied.select("site"), "site", offers, "near_site", radius_m)
+
+
 def attribute_history(messages: DataFrame) -> DataFrame:
-    """One dated version per change of a station's `ATTRIBUTES`. Incomplete observations change nothing."""
-    complete = with_coordinates(observations(messages, ATTRIBUTES)).dropna(subset=["stt_nm", "tot_rack_cnt", "lttd"])
-    versions = runs(complete, ["stt_id"], ATTRIBUTES).withColumnRenamed("first_at", "at")
+    """One dated version per change of a station's name, rack count or position.
+
+    Observations that lack one of them neither start nor end a version.
+    """
+    described = with_coordinates(observations(messages, ATTRIBUTES))
+    complete = described.dropna(subset=["stt_nm", "tot_rack_cnt", "lttd"])
+    versions = materialize(runs(complete, ["stt_id"], ATTRIBUTES).withColumnRenamed("first_at", "at"))
     return with_running_totals(versions, ["stt_id"], {"version_no": "1"}).select(
         "stt_id",
         F.col("version_no").cast("int"),
@@ -65,7 +83,9 @@ def attribute_history(messages: DataFrame) -> DataFrame:
 
 def rack_occupancy(messages: DataFrame) -> DataFrame:
     """Per station and day, how full the racks were and how often they were empty or overflowing."""
-    usable = observations(messages, ["tot_rack_cnt", "tot_prk_cnt"]).where("tot_rack_cnt > 0 AND tot_prk_cnt >= 0")
+    usable = observations(messages, ["tot_rack_cnt", "tot_prk_cnt"]).where(
+        "tot_rack_cnt > 0 AND tot_prk_cnt >= 0"
+    )
     daily = usable.groupBy("stt_id", F.to_date("crt_dttm").alias("ymd")).agg(
         F.expr("count(*) AS observation_cnt"),
         F.expr("avg(tot_prk_cnt / tot_rack_cnt) AS mean_fill"),

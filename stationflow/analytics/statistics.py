@@ -26,13 +26,15 @@ def _hourly_sums(history: DataFrame) -> DataFrame:
 
 
 def daily_increments(history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """What each day of the lake adds to the statistics, per station and hour. Every row counts, copies too."""
+    """What each lake day adds to the statistics, per station and hour. Every row counts, copies too."""
     return with_day_type(_hourly_sums(history), holidays).select("ymd", *STATS_KEY, "daily_sum", "daily_cnt")
 
 
 def add_increments(statistics: DataFrame, increments: DataFrame) -> DataFrame:
     """The statistics with ``daily_sum`` and ``daily_cnt`` added. Keys on either side alone are kept."""
-    added = increments.selectExpr(*STATS_KEY, "coalesce(daily_sum, 0) AS sum_prk_cnt", "daily_cnt AS total_data_cnt")
+    added = increments.selectExpr(
+        *STATS_KEY, "coalesce(daily_sum, 0) AS sum_prk_cnt", "daily_cnt AS total_data_cnt"
+    )
     return (
         statistics.unionByName(added)
         .groupBy(*STATS_KEY)
@@ -48,7 +50,9 @@ def without_copies(statistics: DataFrame, history: DataFrame, holidays: DataFram
     copied_polls = (
         history.where("lst_prk_cnt IS NOT NULL")
         .groupBy("crt_dttm", "stt_id", "hh")
-        .agg(F.expr("sum(lst_prk_cnt) - max(lst_prk_cnt) AS excess_sum"), F.expr("count(*) - 1 AS excess_cnt"))
+        .agg(
+            F.expr("sum(lst_prk_cnt) - max(lst_prk_cnt) AS excess_sum"), F.expr("count(*) - 1 AS excess_cnt")
+        )
         .where("excess_cnt > 0")
     )
     excess = (

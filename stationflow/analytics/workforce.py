@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.joins import broadcast_if_small
-from stationflow.operators.ranking import greatest_per_key, with_median
+from stationflow.operators.ranking import greatest_per_key, median, with_ranks
 from stationflow.storage.scratch import materialize
 
 # The industry of the headcount report, exactly as the export spells it.
@@ -28,7 +28,7 @@ def companies_in_industry(headcounts: DataFrame, industries: DataFrame, industry
 
 
 def merge_headcounts(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each company's newest record of both sides, with a ``change_type``. An older delivery never overwrites."""
+    """Each company's newest record of both sides, with a ``change_type``. Older deliveries lose."""
     record = F.struct(*HEADCOUNT_RANK)
     both = stored.select("company_id", record.alias("stored")).unionByName(
         delivered.select("company_id", record.alias("delivered")), allowMissingColumns=True
@@ -43,13 +43,13 @@ def merge_headcounts(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             "newest.employee_count",
             "newest.follower_count",
             "newest.time_recorded",
-            "CASE WHEN stored IS NULL THEN 'insert' WHEN delivered > stored THEN 'update' ELSE 'keep' END AS change_type",
+            "IF(stored IS NULL, 'insert', IF(delivered > stored, 'update', 'keep')) AS change_type",
         )
     )
 
 
 def industry_growth(counts: DataFrame, industries: DataFrame) -> DataFrame:
-    """Per industry, its companies' first and latest headcounts, the exact median of the latest, and the growth."""
+    """Per industry, its companies' first and latest headcounts, their exact median size and the growth."""
     complete = counts.dropna(subset=["company_id", "employee_count", "time_recorded"])
     companies = complete.groupBy("company_id").agg(
         F.expr("min_by(employee_count, struct(time_recorded, ~employee_count)) AS first_count"),
@@ -63,20 +63,20 @@ def industry_growth(counts: DataFrame, industries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("companies"), F.sum("first_count").alias("first_count"))
     )
     return (
-        with_median(sizes, ["industry"], "latest_count", "companies", "median")
+        with_ranks(sizes, ["industry"], "latest_count", "companies")
         .groupBy("industry")
         .agg(
             F.expr("sum(companies) AS company_cnt"),
             F.expr("sum(first_count) AS first_total"),
             F.expr("sum(latest_count * companies) AS latest_total"),
-            F.expr("max(median) AS median_latest"),
+            median("latest_count").alias("median_latest"),
         )
         .withColumn("growth_ratio", F.try_divide("latest_total", "first_total"))
     )
 
 
 def adverts_per_skill(job_skills: DataFrame, skills: DataFrame) -> DataFrame:
-    """``job_count`` per ``skill_name``. Adverts are counted per code first, so popular codes cause no skew."""
+    """``job_count`` per ``skill_name``. Codes are counted before the join, so popular ones cause no skew."""
     per_code = job_skills.groupBy("skill_abr").agg(F.count("job_id").alias("adverts"))
     named = per_code.join(broadcast_if_small(skills, skills.count(), _SKILL_BROADCAST_LIMIT), "skill_abr")
     return named.groupBy("skill_name").agg(F.sum("adverts").alias("job_count"))

@@ -4,15 +4,18 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from stationflow.cli import batch, streams
+from stationflow.cli import batch, reports, streams
 from stationflow.session import build_session
+from stationflow.storage.scratch import scratch_scope
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each sets ``run`` to its handler."""
     parser = argparse.ArgumentParser(prog="stationflow", description="Bike-share data jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     streams.add_commands(commands)
     batch.add_commands(commands)
+    reports.add_commands(commands)
     return parser
 
 
@@ -21,4 +24,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stationflow").setLevel(args.log_level.upper())
-    args.run(build_session(f"stationflow {args.command}", dict(args.conf)), args)
+    with scratch_scope():
+        args.run(build_session(f"stationflow {args.command}", dict(args.conf)), args)

@@ -1,7 +1,6 @@
 """Commands that run batch jobs."""
 
-import inspect
-from argparse import Namespace, RawDescriptionHelpFormatter
+from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +19,13 @@ def daily_stats(spark: SparkSession, args: Namespace) -> None:
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Merge every closed day that the statistics lack."""
-    statistics.merge_closed_days(options.workspace_of(spark, args), *options.statistics_inputs(spark, args), args.max_days)
+    holidays, prior = options.statistics_inputs(spark, args)
+    statistics.merge_closed_days(options.workspace_of(spark, args), holidays, prior, args.max_days)
+
+
+def publish_forecast(spark: SparkSession, args: Namespace) -> None:
+    """Publish the statistics' means as the forecast table."""
+    statistics.publish_forecast(options.workspace_of(spark, args))
 
 
 def restate(spark: SparkSession, args: Namespace) -> None:
@@ -38,13 +43,14 @@ def append(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the lake hours that an archived log covers."""
-    lake.backfill(options.workspace_of(spark, args).lake(), options.read_parquet(spark, args.log, schemas.MESSAGES))
+    messages = options.read_parquet(spark, args.log, schemas.MESSAGES)
+    lake.backfill(options.workspace_of(spark, args).lake(), messages, args.max_gap)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Apply an archived log's late and corrected snapshots to the lake."""
     messages = options.read_parquet(spark, args.log, schemas.MESSAGES)
-    options.emit(lake.repair(options.workspace_of(spark, args).lake(), messages), args)
+    options.emit(lake.repair(options.workspace_of(spark, args).lake(), messages, args.max_gap), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -52,24 +58,41 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     options.emit(lake.compact(options.workspace_of(spark, args).lake(), args.file_bytes), args)
 
 
+def clean(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of the lake with one row per station and poll time."""
+    lake.write_clean_copy(options.workspace_of(spark, args).lake().read(), args.target)
+
+
+def register(spark: SparkSession, args: Namespace) -> None:
+    """Put the lake and its new partitions in the catalog, and total each day through it."""
+    holidays = options.read_parquet(spark, args.holidays, schemas.HOLIDAY_CALENDAR)
+    options.emit(lake.daily_totals(options.workspace_of(spark, args).lake(), holidays), args)
+
+
 def headcounts(spark: SparkSession, args: Namespace) -> None:
     """List an industry's companies by their latest headcount."""
-    options.emit(exports.headcount_report(spark, args.employee_counts, args.company_industries, args.industry), args)
+    report = exports.headcount_report(
+        spark, args.employee_counts, args.company_industries, args.industry, not args.smallest_first
+    )
+    options.emit(report, args)
 
 
 def skill_counts(spark: SparkSession, args: Namespace) -> None:
     """Count job adverts per skill."""
-    options.emit(exports.skill_report(spark, args.job_skills, args.skills, multiline=not args.single_line), args)
+    report = exports.skill_report(spark, args.job_skills, args.skills, multiline=not args.single_line)
+    options.emit(report, args)
 
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files into a table, and their malformed records into a quarantine."""
-    exports.load_uploads(options.workspace_of(spark, args), read_whole_files(spark, args.files), args.data_set)
+    files = read_whole_files(spark, args.files)
+    exports.load_uploads(options.workspace_of(spark, args), files, args.data_set)
 
 
 def upsert_headcounts(spark: SparkSession, args: Namespace) -> None:
     """Upsert CSV files of headcounts into the table of each company's latest one."""
-    options.emit(exports.upsert_headcounts(options.workspace_of(spark, args), read_whole_files(spark, args.files)), args)
+    files = read_whole_files(spark, args.files)
+    options.emit(exports.upsert_headcounts(options.workspace_of(spark, args), files), args)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -78,15 +101,13 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def add_commands(commands: options.Commands) -> None:
+    """Add this module's commands to the command line."""
     _add_statistics_commands(commands)
     _add_lake_commands(commands)
     _add_export_commands(commands)
 
-    plans = all_plans()
     parser = options.add_command(commands, run, needs_workspace=False)
-    parser.formatter_class = RawDescriptionHelpFormatter
-    parser.epilog = "plans:\n" + "\n".join(f"  {name:32}{inspect.getdoc(plan).splitlines()[0]}" for name, plan in plans.items())
-    parser.add_argument("plan", choices=plans, metavar="PLAN")
+    options.add_choice(parser, "plan", all_plans())
     parser.add_argument("data_dir", help="folder with one <table>.parquet per input table")
     options.add_output(parser)
 
@@ -96,7 +117,9 @@ def _add_statistics_commands(commands: options.Commands) -> None:
 
     parser = options.add_command(commands, catch_up)
     options.add_statistics_inputs(parser)
-    parser.add_argument("--max-days", type=int, help="leave further days to the next run")
+    parser.add_argument("--max-days", type=options.positive, help="leave further days to the next run")
+
+    options.add_command(commands, publish_forecast)
 
     parser = options.add_command(commands, restate)
     parser.add_argument("--holidays", help="the Parquet calendar that the days were merged with")
@@ -108,14 +131,25 @@ def _add_lake_commands(commands: options.Commands) -> None:
     parser.add_argument("rows", help="Parquet rows to add")
     parser.add_argument("delivery", help="a name for these rows; a retry uses the same one")
 
-    options.add_command(commands, backfill).add_argument("log", help="Parquet message log")
+    parser = options.add_command(commands, backfill)
+    parser.add_argument("log", help="Parquet message log")
+    options.add_max_gap(parser)
+
+    options.add_command(commands, clean).add_argument("target", help="new folder for the cleaned lake")
+
+    parser = options.add_command(commands, register)
+    options.add_holidays(parser)
+    options.add_output(parser)
 
     parser = options.add_command(commands, repair)
     parser.add_argument("log", help="Parquet message log")
+    options.add_max_gap(parser)
     options.add_output(parser)
 
     parser = options.add_command(commands, compact)
-    parser.add_argument("--file-bytes", type=int, default=lake.TARGET_FILE_BYTES, help="size to aim at")
+    parser.add_argument(
+        "--file-bytes", type=options.positive, default=lake.TARGET_FILE_BYTES, help="size to aim at"
+    )
     options.add_output(parser)
 
 
@@ -124,12 +158,13 @@ def _add_export_commands(commands: options.Commands) -> None:
     parser.add_argument("employee_counts", help="CSV file or folder")
     parser.add_argument("company_industries", help="CSV file or folder")
     parser.add_argument("--industry", default=IT_INDUSTRY)
+    parser.add_argument("--smallest-first", action="store_true")
     options.add_output(parser)
 
     parser = options.add_command(commands, skill_counts, needs_workspace=False)
     parser.add_argument("job_skills", help="CSV file or folder")
     parser.add_argument("skills", help="CSV file or folder")
-    parser.add_argument("--single-line", action="store_true", help="no advert spans lines, so large files can be split")
+    parser.add_argument("--single-line", action="store_true", help="no field spans lines, so split files")
     options.add_output(parser)
 
     parser = options.add_command(commands, load_csv)

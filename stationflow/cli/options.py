@@ -4,12 +4,14 @@ import argparse
 import hashlib
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow import schemas
+from stationflow.feed.clock import MAX_GAP_S
 from stationflow.sources.broker import Subscription
 from stationflow.sources.files import read_parquet_stream
 from stationflow.sources.replay import Replay
@@ -28,21 +30,47 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def positive(text: str) -> int:
+    """An argument type: a whole number above zero."""
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"expected a number above zero, got {text}")
+    return int(text)
+
+
+def ymd(text: str) -> str:
+    """An argument type: a real day, written as in the lake's partitions."""
+    return datetime.strptime(text, "%Y%m%d").strftime("%Y%m%d")
+
+
 def add_command(commands: Commands, handler: Handler, needs_workspace: bool = True) -> ArgumentParser:
     """Add a command that is named and described by its handler."""
     description = inspect.getdoc(handler)
-    parser = commands.add_parser(handler.__name__.replace("_", "-"), help=description, description=description)
+    name = handler.__name__.replace("_", "-")
+    parser = commands.add_parser(name, help=description, description=description)
     parser.set_defaults(run=handler)
     if needs_workspace:
         parser.add_argument("--root", required=True, help="workspace folder on shared storage")
         parser.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database for its tables")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+        parser.add_argument("--lake", help="an existing lake folder to use instead of the workspace's own")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting"
+    )
     parser.add_argument("--log-level", choices=["debug", "info", "warning", "error"], default="info")
     return parser
 
 
+def add_choice(parser: ArgumentParser, name: str, menu: Mapping[str, Callable]) -> None:
+    """Add an argument that picks a function from ``menu``, and list what each does in the help."""
+    width = max(map(len, menu)) + 2
+    lines = [f"  {key:{width}}{inspect.getdoc(function).splitlines()[0]}" for key, function in menu.items()]
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join([f"{name.upper()} is one of:", *lines])
+    parser.add_argument(name, choices=menu, metavar=name.upper())
+
+
 def workspace_of(spark: SparkSession, args: Namespace) -> Workspace:
-    return Workspace(spark, args.root, args.database)
+    """The workspace that the command was pointed at."""
+    return Workspace(spark, args.root, args.database, args.lake)
 
 
 def read_parquet(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
@@ -50,32 +78,58 @@ def read_parquet(spark: SparkSession, path: str | None, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(path) if path else empty_table(spark, schema)
 
 
-def add_statistics_inputs(parser: ArgumentParser) -> None:
+def add_max_gap(parser: ArgumentParser) -> None:
+    """Add ``--max-gap``."""
+    parser.add_argument(
+        "--max-gap", type=positive, default=MAX_GAP_S, metavar="SECONDS", help="longer pauses are outages"
+    )
+
+
+def add_holidays(parser: ArgumentParser) -> None:
+    """Add ``--holidays``."""
     parser.add_argument("--holidays", help="Parquet calendar; without it only weekends are days off")
+
+
+def add_statistics_inputs(parser: ArgumentParser) -> None:
+    """Add the options that `statistics_inputs` reads."""
+    add_holidays(parser)
     parser.add_argument("--prior", help="Parquet statistics to start from, if the workspace has none yet")
 
 
 def statistics_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     """The holidays and the prior statistics."""
-    return read_parquet(spark, args.holidays, schemas.HOLIDAY_CALENDAR), read_parquet(spark, args.prior, schemas.HOURLY_STATS)
+    holidays = read_parquet(spark, args.holidays, schemas.HOLIDAY_CALENDAR)
+    return holidays, read_parquet(spark, args.prior, schemas.HOURLY_STATS)
 
 
 def add_follow(parser: ArgumentParser) -> None:
-    parser.add_argument("--follow", action="store_true", help="keep running instead of stopping once caught up")
+    """Add ``--follow``."""
+    parser.add_argument("--follow", action="store_true", help="keep running once caught up")
 
 
-def add_message_source(parser: ArgumentParser, broker_batch_limit: int | None, can_follow: bool = True) -> None:
+def add_message_source(
+    parser: ArgumentParser, broker_batch_limit: int | None, can_follow: bool = True
+) -> None:
+    """Add the options that `run_on_messages` reads."""
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read a topic from its earliest offsets")
+    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read a topic of a broker")
     source.add_argument("--folder", help="read Parquet files of messages as they appear, oldest first")
     source.add_argument("--replay", help="replay an archived Parquet log in its order of arrival")
-    parser.add_argument("--batch-limit", type=int, help="messages per batch or, with --folder, files per batch")
+    parser.add_argument("--batch-limit", type=positive, help="messages or, with --folder, files per batch")
+    parser.add_argument(
+        "--start-at",
+        choices=["earliest", "latest"],
+        default="earliest",
+        help="where a new subscription begins",
+    )
     parser.set_defaults(broker_batch_limit=broker_batch_limit, follow=False)
     if can_follow:
         add_follow(parser)
 
 
-def run_on_messages(job: Callable[[DataFrame], DataStreamWriter], name: str, workspace: Workspace, args: Namespace) -> None:
+def run_on_messages(
+    job: Callable[[DataFrame], DataStreamWriter], name: str, workspace: Workspace, args: Namespace
+) -> None:
     """Run the stream job ``name`` on the source that `add_message_source` let the user choose."""
     spark = workspace.spark
     if args.replay:
@@ -83,18 +137,22 @@ def run_on_messages(job: Callable[[DataFrame], DataStreamWriter], name: str, wor
         log = read_parquet(spark, args.replay, schemas.MESSAGES)
         run_replay(job, Replay(workspace, f"{name}-{archive}", log, batch_limit=args.batch_limit))
     elif args.folder:
-        run_stream(job(read_parquet_stream(spark, args.folder, schemas.MESSAGES, args.batch_limit)), args.follow)
+        run_stream(
+            job(read_parquet_stream(spark, args.folder, schemas.MESSAGES, args.batch_limit)), args.follow
+        )
     else:
-        subscription = Subscription(*args.kafka, batch_limit=args.batch_limit or args.broker_batch_limit)
+        subscription = Subscription(*args.kafka, args.batch_limit or args.broker_batch_limit, args.start_at)
         run_stream(job(subscription.read(spark)), args.follow)
 
 
 def add_output(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", help="new Parquet folder for the whole result; without it the top is printed")
+    """Add the options that `emit` reads."""
+    parser.add_argument("--output", help="new Parquet folder for the result; else its top is printed")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
 
 
 def emit(result: DataFrame, args: Namespace) -> None:
+    """Write the whole result, or print its first rows."""
     if args.output:
         result.write.parquet(args.output)
     else:

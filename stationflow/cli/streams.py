@@ -1,6 +1,6 @@
 """Commands that run streams."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from stationflow.sources.files import read_csv, read_parquet_stream, read_whole_
 from stationflow.storage.workspace import Workspace
 from stationflow.streaming import boards, ingest, live_views, monitoring
 from stationflow.streaming.outcomes import ForecastOutcomes
-from stationflow.streaming.rent_return import lake_stream
+from stationflow.streaming.rent_return import Sink, lake_stream
 from stationflow.streaming.runner import run_stream
 
 VIEWS = {
@@ -40,14 +40,17 @@ def _statistics_and_holidays(workspace: Workspace, args: Namespace) -> tuple[Dat
     return workspace.statistics().read(), holidays
 
 
+def _view(name: str, workspace: Workspace, args: Namespace) -> Sink:
+    if name in VIEWS:
+        return VIEWS[name](workspace)
+    return VIEWS_ON_STATISTICS[name](workspace, *_statistics_and_holidays(workspace, args))
+
+
 def rent_return(spark: SparkSession, args: Namespace) -> None:
     """Stream station snapshots into the lake of rents and returns."""
     workspace = options.workspace_of(spark, args)
-    views = [
-        VIEWS[name](workspace) if name in VIEWS else VIEWS_ON_STATISTICS[name](workspace, *_statistics_and_holidays(workspace, args))
-        for name in args.views
-    ]
-    stream = lake_stream(workspace, *views)
+    views = [_view(name, workspace, args) for name in args.views]
+    stream = lake_stream(workspace, *views, max_gap_s=args.max_gap, hold_back_s=args.hold_back)
     if args.saved_state:
         stream.start_from(options.read_parquet(spark, args.saved_state, schemas.SAVED_STATE))
     options.run_on_messages(stream.writer, "rent-return", workspace, args)
@@ -89,25 +92,40 @@ def tap(spark: SparkSession, args: Namespace) -> None:
     if args.to_table:
         options.run_on_messages(partial(ingest.tap_to_table, workspace), "table-tap", workspace, args)
     else:
-        options.run_on_messages(partial(ingest.tap_to_console, workspace, rows_shown=args.show), "tap", workspace, args)
+        options.run_on_messages(
+            partial(ingest.tap_to_console, workspace, rows_shown=args.show), "tap", workspace, args
+        )
 
 
 def skill_uploads(spark: SparkSession, args: Namespace) -> None:
     """Keep the adverts per skill current as CSV files appear in a folder."""
-    job_skills, skills = read_csv(spark, args.job_skills, schemas.JOB_SKILLS), read_csv(spark, args.skills, schemas.SKILLS)
+    job_skills, skills = read_csv(spark, args.job_skills, schemas.JOB_SKILLS), read_csv(
+        spark, args.skills, schemas.SKILLS
+    )
     counts = boards.SkillCounts(options.workspace_of(spark, args), job_skills, skills)
     run_stream(counts.writer(read_whole_files(spark, args.uploads, streaming=True)), args.follow)
 
 
+def _add_feed_options(parser: ArgumentParser, can_follow: bool) -> None:
+    options.add_message_source(parser, FEED_BATCH_LIMIT, can_follow)
+    options.add_statistics_inputs(parser)
+    options.add_max_gap(parser)
+    parser.add_argument(
+        "--hold-back", type=options.positive, default=0, metavar="SECONDS", help="wait so long for stragglers"
+    )
+    parser.add_argument("--saved-state", help="Parquet station counts to go on from, on the very first start")
+    parser.add_argument(
+        "--views", nargs="+", choices=[*VIEWS, *VIEWS_ON_STATISTICS], default=[], help="live tables to keep"
+    )
+
+
 def add_commands(commands: options.Commands) -> None:
-    for handler in (rent_return, service):
-        parser = options.add_command(commands, handler)
-        options.add_message_source(parser, FEED_BATCH_LIMIT, can_follow=handler is rent_return)
-        options.add_statistics_inputs(parser)
-        parser.add_argument("--saved-state", help="Parquet station counts to go on from, on the very first start")
-        parser.add_argument("--views", nargs="+", choices=[*VIEWS, *VIEWS_ON_STATISTICS], default=[], help="live tables to keep")
-        if handler is service:
-            parser.add_argument("--history", help="Parquet rows that the lake starts with; loaded once")
+    """Add this module's commands to the command line."""
+    _add_feed_options(options.add_command(commands, rent_return), can_follow=True)
+
+    parser = options.add_command(commands, service)
+    _add_feed_options(parser, can_follow=False)
+    parser.add_argument("--history", help="Parquet rows that the lake starts with; loaded once")
 
     parser = options.add_command(commands, watch)
     parser.add_argument("table", choices=WATCHERS)

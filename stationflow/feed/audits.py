@@ -26,7 +26,10 @@ def offset_gaps(logs: Mapping[str, DataFrame]) -> DataFrame:
         for name, log in logs.items()
     )
     neighbours = with_previous(
-        reduce(DataFrame.unionByName, places), ["log_name", "msg_partition"], ["msg_ts"], block=OFFSETS_PER_BLOCK
+        reduce(DataFrame.unionByName, places),
+        ["log_name", "msg_partition"],
+        ["msg_ts"],
+        block=OFFSETS_PER_BLOCK,
     )
     return neighbours.where("at > prev_at + 1").selectExpr(
         "log_name",
@@ -40,9 +43,15 @@ def offset_gaps(logs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
-    """Per day of arrival, the top-level fields and JSON types in the values, and whether the decoder reads them."""
-    objects = with_json_object(messages, "fields", "msg_value", "map<string, variant>")
-    fields = objects.select("msg_ts", F.to_date("msg_ts").alias("date"), F.explode("fields").alias("field_name", "value"))
+    """Per day of arrival, the values' top-level fields and JSON types, and whether the decoder reads them.
+
+    A station sends the same bytes until its count changes, so equal values are counted first and parsed once.
+    """
+    values = messages.groupBy(F.to_date("msg_ts").alias("date"), "msg_value").agg(
+        F.count("*").alias("message_cnt"), F.min("msg_ts").alias("msg_ts")
+    )
+    objects = with_json_object(values, "fields", "msg_value", "map<string, variant>")
+    fields = objects.select("date", "message_cnt", "msg_ts", F.explode("fields").alias("field_name", "value"))
     json_type = F.expr(
         """
         CASE left(schema_of_variant(value), 4)
@@ -53,7 +62,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     )
     return (
         fields.groupBy("date", "field_name", json_type.alias("json_type"))
-        .agg(F.count("*").alias("message_cnt"), F.min("msg_ts").alias("first_msg_ts"))
+        .agg(F.sum("message_cnt").alias("message_cnt"), F.min("msg_ts").alias("first_msg_ts"))
         .withColumns({"date": ymd_text("date"), "declared": F.col("field_name").isin(*VALUE_FIELDS)})
         .withColumnRenamed("date", "ymd")
     )
@@ -69,14 +78,20 @@ def ingest_lag(messages: DataFrame) -> DataFrame:
         F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], _LAG_ACCURACY).alias("lags"),
     )
     return hourly.selectExpr(
-        "hour_start", "message_cnt", "max_lag_ms", "lags[0] AS p50_ms", "lags[1] AS p95_ms", "lags[2] AS p99_ms"
+        "hour_start",
+        "message_cnt",
+        "max_lag_ms",
+        "lags[0] AS p50_ms",
+        "lags[1] AS p95_ms",
+        "lags[2] AS p99_ms",
     )
 
 
 def heavy_senders(messages: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """The stations that send about ``share`` or more of a day's messages.
+    """The stations that flood the feed on each day.
 
-    Each task ships one frequent-items sketch per day instead of one count per station.
+    They send about ``share`` or more of its messages. Each task ships one frequent-items sketch per day
+    instead of one count per station.
     """
     senders = F.expr(f"approx_top_k(stt_id, {int(1 / share) + 1}, {_SENDERS_TRACKED})")
     daily = (

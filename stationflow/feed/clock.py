@@ -9,161 +9,106 @@ the longest allowed pause. No outage fits inside a slot, so only one row per slo
 number of stations or messages, has to be put in order.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.feed.decode import timed_messages
-from stationflow.functions.times import DAY_S, from_seconds, period_number
-from stationflow.operators.joins import broadcast_if_small
+from stationflow.functions.times import from_seconds, period_number
 from stationflow.storage.scratch import materialize
 
 # The longest pause between two polls, in seconds, that does not count as an outage.
 MAX_GAP_S = 600
-# A micro-batch with no more ticks than a day has seconds is short enough to order them without slots.
-SHORT_BATCH_TICKS = DAY_S
-
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
 class Clock:
-    """How far a stream has got, in seconds. Everything is None before the first tick."""
+    """How far a feed has got, in seconds, and which pauses end a session. Times are None before any tick."""
 
     last_at: int | None = None
     session_at: int | None = None
     warm_up_at: int | None = None
     # The earliest tick that is not late: ``last_at`` while its messages may still arrive, else one more.
     open_from: int | None = None
+    max_gap_s: int = MAX_GAP_S
+
+    def after(self, ticks: DataFrame) -> "Clock":
+        """The clock at the last of the ticks (``at``, ``session_at``, ``warm_up_at``), if there is one."""
+        last = ticks.selectExpr("max(struct(at AS last_at, session_at, warm_up_at))").first()[0]
+        return self if last is None else replace(self, **last.asDict(), open_from=last.last_at)
 
 
-def _with_sessions(stretches: DataFrame, clock: Clock) -> DataFrame:
-    """Order stretches without an outage inside (``first_at``, ``last_at``, ``first_station_at``) after ``clock``.
+def in_sessions(stretches: DataFrame, clock: Clock) -> DataFrame:
+    """Continue ``clock`` over stretches without an outage (``first_at``, ``last_at``, ``first_station_at``).
 
-    Adds the ``gap_s`` before each, and its session's ``session_at`` and ``warm_up_at``.
+    Adds the ``gap_s`` before each, and its session's ``session_at`` and ``warm_up_at``. One task orders all
+    the stretches, so their number must be bounded.
     """
-    last_at, session_at, warm_up_at = (
-        "NULL" if at is None else at for at in (clock.last_at, clock.session_at, clock.warm_up_at)
-    )
-    opens_at = f"IF(gap_s <= {MAX_GAP_S}, NULL, first_at)"
-    carried_warm_up = f"IF(session_at = {session_at}, {warm_up_at}, NULL)"
+    in_time = Window.orderBy("first_at")
+    gap = F.col("first_at") - F.lag("last_at", default=clock.last_at).over(in_time)
+    last_opening = F.expr(f"max(IF(gap_s <= {clock.max_gap_s}, NULL, first_at))").over(in_time)
+    carried_warm_up = F.when(F.col("session_at") == clock.session_at, clock.warm_up_at)
+    first_station = F.min("first_station_at").over(Window.partitionBy("session_at"))
     return (
-        stretches.selectExpr("*", f"first_at - lag(last_at, 1, {last_at}) OVER (ORDER BY first_at) AS gap_s")
-        .selectExpr("*", f"coalesce(max({opens_at}) OVER (ORDER BY first_at), {session_at}) AS session_at")
-        .selectExpr("*", f"coalesce({carried_warm_up}, min(first_station_at) OVER (PARTITION BY session_at)) AS warm_up_at")
+        stretches.withColumn("gap_s", gap)
+        .withColumn("session_at", F.coalesce(last_opening, F.lit(clock.session_at)))
+        .withColumn("warm_up_at", F.coalesce(carried_warm_up, first_station))
     )
 
 
-def _session_slots(ticks: DataFrame, clock: Clock, *measures: Column) -> DataFrame:
-    """`_with_sessions` of the slots of the ticks (``at``, ``has_station``), each with the ``measures``."""
-    slots = ticks.groupBy(period_number("at", MAX_GAP_S).alias("slot")).agg(
-        F.expr("min(at) AS first_at"),
-        F.expr("max(at) AS last_at"),
+def with_slot(rows: DataFrame, clock: Clock) -> DataFrame:
+    """Add the ``slot`` of each row's poll time ``at``."""
+    return rows.withColumn("slot", period_number("at", clock.max_gap_s))
+
+
+def session_slots(ticks: DataFrame, clock: Clock, *measures: Column) -> DataFrame:
+    """`in_sessions` of the slots of the ticks (``at``, ``has_station``), each with the ``measures``."""
+    slots = with_slot(ticks, clock).groupBy("slot")
+    stretches = slots.agg(
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
         F.expr("min(at) FILTER (WHERE has_station) AS first_station_at"),
         *measures,
     )
-    return _with_sessions(slots, clock)
+    return in_sessions(stretches, clock)
 
 
 def _logged_ticks(timed: DataFrame) -> DataFrame:
     return timed.selectExpr("at", "stt_id IS NOT NULL AS has_station")
 
 
-def with_session(rows: DataFrame, timed: DataFrame) -> DataFrame:
+def with_session(rows: DataFrame, timed: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """Add ``session_at`` and ``warm_up_at`` to rows, by the clock of all ``timed`` messages, late or not."""
-    slots = materialize(_session_slots(_logged_ticks(timed), Clock()).select("slot", "session_at", "warm_up_at"))
-    return rows.withColumn("slot", period_number("at", MAX_GAP_S)).join(slots, "slot", "left").drop("slot")
+    clock = Clock(max_gap_s=max_gap_s)
+    slots = materialize(session_slots(_logged_ticks(timed), clock).select("slot", "session_at", "warm_up_at"))
+    return with_slot(rows, clock).join(slots, "slot", "left").drop("slot")
 
 
-def last_session(timed: DataFrame) -> Clock:
+def last_session(timed: DataFrame, max_gap_s: int = MAX_GAP_S) -> Clock:
     """Where the clock stands after all ``timed`` messages."""
-    slots = _session_slots(_logged_ticks(timed), Clock())
-    return clock_after(slots.withColumnRenamed("last_at", "at"), Clock())
-
-
-def clock_after(ticks: DataFrame, before: Clock) -> Clock:
-    """The clock at the last of the ticks (``at``, ``session_at``, ``warm_up_at``); unchanged if there is none."""
-    last = ticks.selectExpr("max(struct(at, session_at, warm_up_at))").first()[0]
-    return before if last is None else Clock(last.at, last.session_at, last.warm_up_at, open_from=last.at)
+    clock = Clock(max_gap_s=max_gap_s)
+    return clock.after(session_slots(_logged_ticks(timed), clock).withColumnRenamed("last_at", "at"))
 
 
-def sessions(messages: DataFrame) -> DataFrame:
+def sessions(messages: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """One row per session of a whole log, numbered from 1, with the outage before it."""
     ticks = (
         _logged_ticks(timed_messages(messages))
         .groupBy("at")
-        .agg(F.expr("bool_or(has_station) AS has_station"), F.expr("count(*) AS message_cnt"))
+        .agg(F.bool_or("has_station").alias("has_station"), F.count("*").alias("message_cnt"))
     )
+    counts = [F.count("*").alias("tick_cnt"), F.sum("message_cnt").alias("message_cnt")]
     return (
-        _session_slots(ticks, Clock(), F.expr("count(*) AS tick_cnt"), F.expr("sum(message_cnt) AS message_cnt"))
+        session_slots(ticks, Clock(max_gap_s=max_gap_s), *counts)
         .withColumn("session_id", F.expr("count_if(first_at = session_at) OVER (ORDER BY first_at)"))
         .groupBy("session_id")
         .agg(
             from_seconds("min(first_at)").alias("first_dttm"),
             from_seconds("max(last_at)").alias("last_dttm"),
-            F.expr("sum(tick_cnt) AS tick_cnt"),
-            F.expr("sum(message_cnt) AS message_cnt"),
-            F.expr("min_by(gap_s, first_at) AS gap_before_s"),
+            F.sum("tick_cnt").alias("tick_cnt"),
+            F.sum("message_cnt").alias("message_cnt"),
+            F.min_by("gap_s", "first_at").alias("gap_before_s"),
             from_seconds("min(warm_up_at)").alias("warm_up_dttm"),
         )
     )
-
-
-def tick_arrivals(keyed: DataFrame) -> DataFrame:
-    """Per tick, its number of messages and the ``arrival`` of its first one, and of its first with a station.
-
-    Messages without a poll time are counted under a null ``at``.
-    """
-    return keyed.groupBy("at").agg(
-        F.expr("count(*) AS message_cnt"),
-        F.expr("min(arrival) AS first_arrival"),
-        F.expr("min(arrival) FILTER (WHERE stt_id IS NOT NULL) AS first_station_arrival"),
-    )
-
-
-def on_time(arrival: str) -> str:
-    """The condition that a message arrived, and did so before its tick's ``deadline``."""
-    return f"coalesce({arrival} < deadline, {arrival} IS NOT NULL)"
-
-
-def is_short_batch(tick_cnt: int) -> bool:
-    """Whether a batch's ticks, and hence the reports of any one station, fit into a single window."""
-    return tick_cnt <= SHORT_BATCH_TICKS
-
-
-def live_ticks(arrivals: DataFrame, clock: Clock, tick_cnt: int) -> DataFrame:
-    """Those of `tick_arrivals` that a stream acts on: ``at``, ``deadline``, ``session_at`` and ``warm_up_at``.
-
-    A message is late once any newer poll has begun to arrive. So each tick has a deadline, the first
-    arrival of any later tick, and lateness is decided without ordering the messages themselves. A tick
-    whose messages all miss it does not move the clock.
-    """
-    candidates = arrivals.where("at IS NOT NULL" if clock.open_from is None else f"at >= {clock.open_from}")
-    live = _live_in_one_window(candidates, clock) if is_short_batch(tick_cnt) else _live_by_slots(candidates, clock, tick_cnt)
-    return live.select("at", "deadline", "session_at", "warm_up_at")
-
-
-def _live_in_one_window(candidates: DataFrame, clock: Clock) -> DataFrame:
-    live = (
-        candidates.selectExpr("*", f"min(first_arrival) OVER (ORDER BY at DESC {_EARLIER_ROWS}) AS deadline")
-        .where(on_time("first_arrival"))
-        .selectExpr("*", "at AS first_at", "at AS last_at", f"IF({on_time('first_station_arrival')}, at, NULL) AS first_station_at")
-    )
-    return _with_sessions(live, clock)
-
-
-def _live_by_slots(candidates: DataFrame, clock: Clock, tick_cnt: int) -> DataFrame:
-    slotted = candidates.withColumn("slot", period_number("at", MAX_GAP_S))
-    later_slots = slotted.groupBy("slot").agg(
-        F.expr(f"min(min(first_arrival)) OVER (ORDER BY slot DESC {_EARLIER_ROWS}) AS slot_deadline")
-    )
-    later_in_slot = f"min(first_arrival) OVER (PARTITION BY slot ORDER BY at DESC {_EARLIER_ROWS})"
-    live = (
-        slotted.join(broadcast_if_small(later_slots, tick_cnt), "slot", "left")
-        .selectExpr("*", f"least(slot_deadline, {later_in_slot}) AS deadline")
-        .where(on_time("first_arrival"))
-        .selectExpr("slot", "at", "deadline", f"{on_time('first_station_arrival')} AS has_station")
-    )
-    slots = _session_slots(live, clock).select("slot", "session_at", "warm_up_at")
-    return live.join(broadcast_if_small(slots, tick_cnt), "slot", "left")

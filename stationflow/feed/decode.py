@@ -20,7 +20,7 @@ VALUE_COLUMNS = [field.lower() for field in VALUE_FIELDS]
 
 
 def with_key(messages: DataFrame) -> DataFrame:
-    """Add what the key says: ``stt_id``, the poll time as ``crt_dttm`` and in seconds as ``at``, and ``key_fault``.
+    """Add the key's ``stt_id``, its poll time as ``crt_dttm`` and in seconds as ``at``, and ``key_fault``.
 
     Keys and values are decoded separately, so that a job which needs no values does not pay for them.
     """
@@ -38,7 +38,10 @@ def with_key(messages: DataFrame) -> DataFrame:
 
 def with_value(messages: DataFrame) -> DataFrame:
     """Add what the value says: the `VALUE_COLUMNS` and ``value_fault``."""
-    columns = {field.lower(): (parse_count if field in COUNT_FIELDS else F.expr)(f"_value.{field}") for field in VALUE_FIELDS}
+    columns = {
+        field.lower(): (parse_count if field in COUNT_FIELDS else F.expr)(f"_value.{field}")
+        for field in VALUE_FIELDS
+    }
     fault = "CASE WHEN _value IS NULL THEN 'bad_value' WHEN tot_prk_cnt IS NULL THEN 'bad_count' END"
     parsed = with_json_object(messages, "_value", "msg_value", text_fields(*VALUE_FIELDS))
     return parsed.withColumns(columns).selectExpr("* EXCEPT (_value)", f"{fault} AS value_fault")

@@ -13,7 +13,9 @@ def point(latitude: str, longitude: str) -> Column:
 
 def is_position(latitude: str, longitude: str) -> Column:
     """Whether both numbers are in range and are not the (0, 0) that devices send without a fix."""
-    return F.expr(f"abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND ({latitude} != 0 OR {longitude} != 0)")
+    return F.expr(
+        f"abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND ({latitude} != 0 OR {longitude} != 0)"
+    )
 
 
 def distance_m(first: str, second: str) -> Column:

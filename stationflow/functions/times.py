@@ -34,9 +34,14 @@ def period_number(seconds: str, length: int) -> Column:
     return F.expr(f"floor(({seconds}) / {length})")
 
 
+def period_start(position: str, length: int) -> Column:
+    """The greatest multiple of ``length`` at or before an integer, such as a second or an offset."""
+    return F.expr(f"({position}) - pmod({position}, {length})")
+
+
 def ymd_text(date_or_timestamp: str) -> Column:
     """The day as ``yyyyMMdd``."""
-    return F.expr(f"date_format(date({date_or_timestamp}), 'yyyyMMdd')")
+    return F.expr(f"replace(string(date({date_or_timestamp})), '-', '')")
 
 
 def hh_text(hour: str) -> Column:

@@ -2,18 +2,19 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.analytics.workforce import (
+    HEADCOUNT_RANK,
     IT_INDUSTRY,
     adverts_per_skill,
-    companies_in_industry,
     latest_headcounts,
     merge_headcounts,
 )
 from stationflow.operators.csv_records import csv_records
+from stationflow.operators.ranking import greatest_per_key
 from stationflow.sources.files import read_csv
 from stationflow.storage.scratch import cached, materialize
 from stationflow.storage.workspace import Workspace
@@ -23,18 +24,40 @@ log = logging.getLogger(__name__)
 HEADCOUNT_TABLE = "company_headcounts"
 
 
-def headcount_report(spark: SparkSession, counts_csv: str, industries_csv: str, industry: str = IT_INDUSTRY) -> DataFrame:
-    """The companies of an industry with their latest headcount, largest first. Logs the size of each step."""
-    counts = materialize(read_csv(spark, counts_csv, schemas.EMPLOYEE_COUNTS))
-    industries = materialize(read_csv(spark, industries_csv, schemas.COMPANY_INDUSTRIES))
-    headcounts = materialize(latest_headcounts(counts))
+def headcount_report(
+    spark: SparkSession,
+    counts_csv: str,
+    industries_csv: str,
+    industry: str = IT_INDUSTRY,
+    largest_first: bool = True,
+) -> DataFrame:
+    """The companies of an industry, sorted by their latest headcount. Unknown headcounts come last.
+
+    Each export is parsed once. The sizes of both, and the number of companies, are logged on the way.
+    """
+    records = read_csv(spark, counts_csv, schemas.EMPLOYEE_COUNTS)
+    headcounts = materialize(greatest_per_key(records, ["company_id"], HEADCOUNT_RANK, count_as="records"))
+    record_cnt, company_cnt = headcounts.selectExpr("coalesce(sum(records), 0)", "count(company_id)").first()
+
+    seen = Observation()
+    industries = read_csv(spark, industries_csv, schemas.COMPANY_INDUSTRIES)
+    counted = industries.observe(seen, F.count("*").alias("records"))
+    listed = materialize(counted.where(F.col("industry") == industry).select("company_id"))
     log.info(
-        "%d headcount records of %d companies, %d industry records", counts.count(), headcounts.count(), industries.count()
+        "%d headcount records of %d companies, %d industry records",
+        record_cnt,
+        company_cnt,
+        seen.get["records"],
     )
-    return companies_in_industry(headcounts, industries, industry).orderBy(F.desc_nulls_last("employee_count"), "company_id")
+
+    by_size = F.desc_nulls_last if largest_first else F.asc_nulls_last
+    report = listed.join(headcounts, "company_id").select("company_id", "employee_count")
+    return report.orderBy(by_size("employee_count"), "company_id")
 
 
-def skill_report(spark: SparkSession, job_skills_csv: str, skills_csv: str, multiline: bool = True) -> DataFrame:
+def skill_report(
+    spark: SparkSession, job_skills_csv: str, skills_csv: str, multiline: bool = True
+) -> DataFrame:
     """Adverts per skill name, most wanted first. Logs the number of skills."""
     job_skills = read_csv(spark, job_skills_csv, schemas.JOB_SKILLS, multiline)
     report = materialize(adverts_per_skill(job_skills, read_csv(spark, skills_csv, schemas.SKILLS)))
@@ -49,7 +72,8 @@ def load_uploads(workspace: Workspace, files: DataFrame, data_set: str) -> DataF
     ``<data_set>_quarantine``, with their original text. Returns both together, marked by ``malformed``.
     """
     with cached(csv_records(files, schemas.TABLES[data_set])) as records:
-        loaded = workspace.save(f"{data_set}_uploads", records.where("NOT malformed").drop("malformed", "record"))
+        well_formed = records.where("NOT malformed").drop("malformed", "record")
+        loaded = workspace.save(f"{data_set}_uploads", well_formed)
         quarantined = workspace.save(f"{data_set}_quarantine", records.where("malformed").drop("malformed"))
     return loaded.withColumn("malformed", F.lit(False)).unionByName(
         quarantined.drop("record").withColumn("malformed", F.lit(True))
@@ -57,9 +81,10 @@ def load_uploads(workspace: Workspace, files: DataFrame, data_set: str) -> DataF
 
 
 def upsert_headcounts(workspace: Workspace, files: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """Upsert the well-formed records of raw files into `HEADCOUNT_TABLE`, and return what became of each company.
+    """Upsert the well-formed records of raw files into `HEADCOUNT_TABLE`.
 
-    If the table does not exist yet, it starts from the latest of the ``initial`` records.
+    If the table does not exist yet, it starts from the latest of the ``initial`` records. Returns its new
+    content, with what became of each company as ``change_type``.
     """
     table = workspace.table(HEADCOUNT_TABLE, schemas.EMPLOYEE_COUNTS)
     table.create(None if initial is None else latest_headcounts(initial))

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.analytics.readings import distinct_days, distinct_rows
+from stationflow.analytics.readings import POLL_KEY, ROW_RANK, distinct_days, distinct_rows
 from stationflow.analytics.statistics import with_day_type
+from stationflow.feed.clock import MAX_GAP_S
 from stationflow.feed.flow import rebuild_flows
 from stationflow.operators.joins import broadcast_if_small
 from stationflow.storage.lake import PARTITION_COLUMNS, Lake, by_hour
@@ -16,39 +17,37 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_ROW_KEY = ["stt_id", "crt_dttm"]
 
-
-def backfill(lake: Lake, messages: DataFrame) -> None:
+def backfill(lake: Lake, messages: DataFrame, max_gap_s: int = MAX_GAP_S) -> None:
     """Rebuild rents and returns from a log and replace the hours that it covers.
 
     Hours are replaced whole. For an hour that also holds rows from before the log, use `repair`.
     """
     lake.create()
-    lake.replace_hours(rebuild_flows(messages))
+    lake.replace_hours(rebuild_flows(messages, max_gap_s))
 
 
-def repair(lake: Lake, messages: DataFrame) -> DataFrame:
+def repair(lake: Lake, messages: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """Upsert what late and corrected snapshots change, and return the changes with their old and new counts.
 
     Only hours with a change are rewritten, and their other rows are kept.
     """
     lake.finish_rewrite()
-    stored = lake.read()
-    values = [column for column in stored.columns if column not in _ROW_KEY + PARTITION_COLUMNS]
-    rebuilt = materialize(rebuild_flows(messages))
-    in_log = stored.where(F.col("ymd").isin(distinct_days(rebuilt)))
-    old = in_log.groupBy("crt_dttm", "stt_id").agg(F.max(F.struct(*values)).alias("old"))
-    changes = materialize(rebuilt.join(old, _ROW_KEY, "left").where(~F.struct(*values).eqNullSafe(F.col("old"))))
+    rebuilt = materialize(rebuild_flows(messages, max_gap_s))
+    stored = lake.read(distinct_days(rebuilt))
+    old = stored.groupBy(*POLL_KEY).agg(F.max(F.struct(*ROW_RANK)).alias("old"))
+    differs = ~F.struct(*ROW_RANK).eqNullSafe(F.col("old"))
+    changes = materialize(rebuilt.join(old, POLL_KEY, "left").where(differs))
 
     hours = changes.select(*PARTITION_COLUMNS).distinct()
     hour_cnt = hours.count()
     log.info("hours to repair: %d", hour_cnt)
     if hour_cnt:
-        affected = in_log.join(broadcast_if_small(hours, hour_cnt), PARTITION_COLUMNS, "left_semi")
-        lake.replace_hours(affected.join(changes, _ROW_KEY, "left_anti").unionByName(changes.drop("old")))
+        affected = stored.join(broadcast_if_small(hours, hour_cnt), PARTITION_COLUMNS, "left_semi")
+        lake.replace_hours(affected.join(changes, POLL_KEY, "left_anti").unionByName(changes.drop("old")))
     return changes.selectExpr(
-        *_ROW_KEY,
+        "stt_id",
+        "crt_dttm",
         "IF(old IS NULL, 'insert', 'update') AS change_type",
         "old.rent_cnt AS old_rent_cnt",
         "old.return_cnt AS old_return_cnt",
@@ -60,7 +59,7 @@ def repair(lake: Lake, messages: DataFrame) -> DataFrame:
 
 
 def write_clean_copy(history: DataFrame, path: str) -> DataFrame:
-    """Write the lake without duplicate rows to a new folder, partitioned by day and hour, and read that back."""
+    """Write the lake without duplicate rows to a new folder, by day and hour, and read that back."""
     cleaned = distinct_rows(history)
     by_hour(cleaned).write.partitionBy(*PARTITION_COLUMNS).parquet(path)
     return history.sparkSession.read.schema(cleaned.schema).parquet(path).select(*cleaned.columns)
@@ -76,17 +75,21 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     hours = materialize(lake.files())
     hour = F.concat(*PARTITION_COLUMNS)
     last_hour, hour_cnt = hours.agg(F.max(hour), F.count("*")).first()
-    hours = hours.withColumns({"is_closed": hour < F.lit(last_hour), "needed": F.ceil(F.col("byte_cnt") / target_file_bytes)})
+    hours = hours.withColumns(
+        {"is_closed": hour < F.lit(last_hour), "needed": F.ceil(F.col("byte_cnt") / target_file_bytes)}
+    )
 
     crowded = hours.where("is_closed AND file_cnt > needed").select(*PARTITION_COLUMNS, "needed")
     days = distinct_days(crowded)
     if days:
-        rows = lake.read().where(F.col("ymd").isin(days)).withColumn("source", F.xxhash64("_metadata.file_name"))
+        rows = lake.read(days).withColumn("source", F.xxhash64("_metadata.file_name"))
         assigned = rows.join(broadcast_if_small(crowded, hour_cnt), PARTITION_COLUMNS)
-        lake.replace_hours(assigned.repartition(*PARTITION_COLUMNS, F.pmod("source", "needed")), arranged=True)
+        by_new_file = assigned.repartition(*PARTITION_COLUMNS, F.pmod("source", "needed"))
+        lake.replace_hours(by_new_file, arranged=True)
 
+    before = hours.selectExpr(*PARTITION_COLUMNS, "is_closed", "file_cnt AS files_before")
     after = lake.files().selectExpr(*PARTITION_COLUMNS, "file_cnt AS files_after")
-    return hours.selectExpr(*PARTITION_COLUMNS, "is_closed", "file_cnt AS files_before").join(after, PARTITION_COLUMNS)
+    return before.join(after, PARTITION_COLUMNS)
 
 
 def hourly_summary(history: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.analytics.statistics import STATS_KEY, add_increments, daily_increments, mean_parked, without_copies
+from stationflow.analytics.statistics import (
+    STATS_KEY,
+    add_increments,
+    daily_increments,
+    mean_parked,
+    without_copies,
+)
 from stationflow.storage.scratch import materialize
 from stationflow.storage.versioned import VersionedTable
 from stationflow.storage.workspace import Workspace
@@ -25,7 +31,11 @@ def applied_days(statistics: VersionedTable) -> list[str]:
 
 
 def apply_days(
-    statistics: VersionedTable, history: DataFrame, days: Sequence[str], holidays: DataFrame, max_days: int | None = None
+    statistics: VersionedTable,
+    history: DataFrame,
+    days: Sequence[str],
+    holidays: DataFrame,
+    max_days: int | None = None,
 ) -> list[str]:
     """Add those of ``days`` that are not included yet, the oldest ``max_days`` at most, and return them."""
     current = statistics.snapshot()
@@ -33,7 +43,9 @@ def apply_days(
     due = sorted(set(days) - set(applied))[:max_days]
     if due:
         increments = daily_increments(history.where(F.col("ymd").isin(due)), holidays)
-        statistics.publish(add_increments(current.rows, increments), current, applied_days=sorted(applied + due))
+        statistics.publish(
+            add_increments(current.rows, increments), current, applied_days=sorted(applied + due)
+        )
     log.info("days added to the statistics: %s", ", ".join(due) or "none")
     return due
 
@@ -58,7 +70,7 @@ def merge_latest_day(workspace: Workspace, holidays: DataFrame, prior: DataFrame
 def merge_closed_days(
     workspace: Workspace, holidays: DataFrame, prior: DataFrame | None = None, max_days: int | None = None
 ) -> list[str]:
-    """Add every missing day but the last, which is still being written. This also makes up for missed runs."""
+    """Add every missing day but the last, which is still being written. This makes up for missed runs."""
     history, days = _discovered(workspace, prior)
     return apply_days(workspace.statistics(), history, days[:-1], holidays, max_days)
 
@@ -73,7 +85,9 @@ def restate(statistics: VersionedTable, history: DataFrame, holidays: DataFrame)
     due = sorted(set(applied) - set(current.notes.get("restated_days", [])))
     changes = materialize(without_copies(current.rows, history.where(F.col("ymd").isin(due)), holidays))
     if due:
-        corrections = changes.selectExpr(*STATS_KEY, "new_sum - old_sum AS daily_sum", "new_cnt - old_cnt AS daily_cnt")
+        corrections = changes.selectExpr(
+            *STATS_KEY, "new_sum - old_sum AS daily_sum", "new_cnt - old_cnt AS daily_cnt"
+        )
         statistics.publish(add_increments(current.rows, corrections), current, restated_days=applied)
     return changes
 

@@ -18,18 +18,20 @@ _MAX_ITERATIONS = 100
 
 
 def usage_profiles(history: DataFrame) -> DataFrame:
-    """Per station with any movement, a ``profile``: the shares of its rents, then its returns, in each hour."""
-    sums = [
-        F.expr(f"sum(IF(hour_of_day = {hour}, {column}, 0))") for column in ("rent_cnt", "return_cnt") for hour in range(24)
-    ]
-    stations = (
+    """Per station with any movement, a ``profile``: the shares of its rents, then returns, in each hour."""
+    hours = (
         flow_readings(history)
-        .withColumn("hour_of_day", F.pmod("hour", 24))
-        .groupBy("stt_id")
-        .agg(F.array(*sums).alias("moves"), F.expr("sum(rent_cnt) + sum(return_cnt) AS movement_total"))
+        .where("rent_cnt > 0 OR return_cnt > 0")
+        .groupBy("stt_id", F.pmod("hour", 24).alias("hour"))
+        .agg(F.sum("rent_cnt").alias("rents"), F.sum("return_cnt").alias("returns"))
     )
-    return stations.where("movement_total > 0").selectExpr(
-        "stt_id", "movement_total", "transform(moves, count -> count / movement_total) AS profile"
+    shares = [
+        F.expr(f"sum(IF(hour = {hour}, {moves}, 0)) / sum(rents + returns)")
+        for moves in ("rents", "returns")
+        for hour in range(24)
+    ]
+    return hours.groupBy("stt_id").agg(
+        F.expr("sum(rents + returns) AS movement_total"), F.array(*shares).alias("profile")
     )
 
 
@@ -53,12 +55,17 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
 
 
 def cluster_stations(workspace: Workspace, history: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Each station's cluster and squared distance from that cluster's mean, which is saved in `CLUSTER_TABLE`."""
+    """Each station's type, by the hours in which its bikes leave and come back.
+
+    ``sq_distance`` tells how far it is from its type's mean profile. Those are saved in `CLUSTER_TABLE`.
+    """
     assigned = _assign(materialize(usage_profiles(history)), clusters)
     mean_profile = F.array(*[F.expr(f"avg(profile[{position}])") for position in range(_PROFILE_LENGTH)])
-    centres = workspace.save(
-        CLUSTER_TABLE, assigned.groupBy("cluster_id").agg(F.count("*").alias("station_cnt"), mean_profile.alias("mean_profile"))
-    )
+    measures = [F.count("*").alias("station_cnt"), mean_profile.alias("mean_profile")]
+    centres = workspace.save(CLUSTER_TABLE, assigned.groupBy("cluster_id").agg(*measures))
     return assigned.join(centres, "cluster_id").select(
-        "stt_id", "movement_total", "cluster_id", _squared_distance("profile", "mean_profile").alias("sq_distance")
+        "stt_id",
+        "movement_total",
+        "cluster_id",
+        _squared_distance("profile", "mean_profile").alias("sq_distance"),
     )

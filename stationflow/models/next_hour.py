@@ -5,6 +5,7 @@ there at the coming hour on that type of day. A model is one table, the habits,
 weights in its notes.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -26,10 +27,10 @@ PRIOR_HOURS = 2
 
 
 def station_hours(history: DataFrame) -> DataFrame:
-    """Each station's stock per hour: ``reading_cnt``, ``stock_total``, ``mean_stock``, ``low_stock``, ``last_stock``."""
+    """Per station and hour, the number of readings and their total, mean, lowest and last stock."""
     return (
         stock_readings(history)
-        .groupBy("stt_id", "day", "hour")
+        .groupBy("stt_id", "hour")
         .agg(
             F.count("*").alias("reading_cnt"),
             F.sum("lst_prk_cnt").alias("stock_total"),
@@ -41,12 +42,11 @@ def station_hours(history: DataFrame) -> DataFrame:
 
 
 def coming_hours(hours: DataFrame, holidays: DataFrame) -> DataFrame:
-    """For every station hour, a case about the hour after it, with ``actual_mean`` and ``actual_low`` if known."""
+    """For every station hour, a case about the next one, with ``actual_mean`` and ``actual_low`` if known."""
     in_order = Window.partitionBy("stt_id").orderBy("hour")
     follows = F.lead("hour").over(in_order) == F.col("hour") + 1
     cases = hours.select(
         "stt_id",
-        F.expr("floor((hour + 1) / 24) AS day"),
         F.expr("hour + 1 AS hour"),
         F.expr("last_stock AS prev_prk_cnt"),
         F.expr("mean_stock AS prev_mean"),
@@ -58,7 +58,7 @@ def coming_hours(hours: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _HabitModel:
+class _HabitModel(ABC):
     """A regression of `LABEL` on `FEATURES`, which may use ``usual_<name>`` for each of the `HABITS`."""
 
     TABLE: ClassVar[str]
@@ -71,13 +71,16 @@ class _HabitModel:
     weights: list[float]
 
     @classmethod
+    @abstractmethod
     def _estimator(cls) -> LinearRegression | LogisticRegression:
-        raise NotImplementedError
+        """The regression to fit."""
 
     @classmethod
     def _table(cls, workspace: Workspace) -> VersionedTable:
         totals = ", ".join(f"{name}_total double" for name in cls.HABITS)
-        return workspace.table(cls.TABLE, f"stt_id string, hh string, day_type string, case_cnt bigint, {totals}")
+        return workspace.table(
+            cls.TABLE, f"stt_id string, hh string, day_type string, case_cnt bigint, {totals}"
+        )
 
     @classmethod
     def train(cls, workspace: Workspace, cases: DataFrame) -> Self:
@@ -88,9 +91,11 @@ class _HabitModel:
         slot = Window.partitionBy(*STATS_KEY)
         others = F.count("*").over(slot) - 1 + PRIOR_HOURS
         outcomes = {name: F.expr(f"double({outcome})") for name, outcome in cls.HABITS.items()}
-        examples = cases.withColumns(
-            {f"usual_{name}": (F.sum(outcome).over(slot) - outcome) / others for name, outcome in outcomes.items()}
-        ).select(array_to_vector(F.array(*cls._features())).alias("features"), F.expr(f"double({cls.LABEL}) AS label"))
+        usual = {f"usual_{name}": (F.sum(own).over(slot) - own) / others for name, own in outcomes.items()}
+        examples = cases.withColumns(usual).select(
+            array_to_vector(F.array(*cls._features())).alias("features"),
+            F.expr(f"double({cls.LABEL}) AS label"),
+        )
 
         intercept, weights = 0.0, [0.0] * len(cls.FEATURES)
         with cached(examples):
@@ -98,15 +103,15 @@ class _HabitModel:
                 fitted = cls._estimator().fit(examples)
                 intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
 
-        habits = cases.groupBy(*STATS_KEY).agg(
-            F.count("*").alias("case_cnt"), *[F.sum(outcome).alias(f"{name}_total") for name, outcome in outcomes.items()]
-        )
+        totals = [F.sum(outcome).alias(f"{name}_total") for name, outcome in outcomes.items()]
+        habits = cases.groupBy(*STATS_KEY).agg(F.count("*").alias("case_cnt"), *totals)
         table = cls._table(workspace)
         table.publish(habits, table.snapshot(), intercept=intercept, weights=weights)
         return cls.load(workspace)
 
     @classmethod
     def load(cls, workspace: Workspace) -> Self:
+        """The model that was last trained in the workspace."""
         saved = cls._table(workspace).snapshot()
         if saved.number == 0:
             raise FileNotFoundError(f"{cls.TABLE} has not been trained in {workspace.root.path}")
@@ -117,9 +122,13 @@ class _HabitModel:
         return [F.expr(f"double({feature})") for feature in cls.FEATURES]
 
     def _with_score(self, cases: DataFrame) -> DataFrame:
-        usual = {f"usual_{name}": F.expr(f"coalesce({name}_total / (case_cnt + {PRIOR_HOURS}), 0)") for name in self.HABITS}
-        score = sum((feature * weight for feature, weight in zip(self._features(), self.weights, strict=True)), F.lit(self.intercept))
-        return cases.join(self.habits, STATS_KEY, "left").withColumns(usual).select(*cases.columns, score.alias("score"))
+        usual = {
+            f"usual_{name}": F.expr(f"coalesce({name}_total / (case_cnt + {PRIOR_HOURS}), 0)")
+            for name in self.HABITS
+        }
+        terms = (feature * weight for feature, weight in zip(self._features(), self.weights, strict=True))
+        with_habits = cases.join(self.habits, STATS_KEY, "left").withColumns(usual)
+        return with_habits.select(*cases.columns, sum(terms, F.lit(self.intercept)).alias("score"))
 
 
 class StockModel(_HabitModel):
@@ -136,7 +145,8 @@ class StockModel(_HabitModel):
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add ``predicted_mean``."""
-        return self._with_score(cases).selectExpr(*cases.columns, "greatest(prev_prk_cnt + score, 0) AS predicted_mean")
+        prediction = "greatest(prev_prk_cnt + score, 0) AS predicted_mean"
+        return self._with_score(cases).selectExpr(*cases.columns, prediction)
 
 
 class RiskModel(_HabitModel):
@@ -153,7 +163,8 @@ class RiskModel(_HabitModel):
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add ``risk``; 1 for a station that is empty already."""
-        return self._with_score(cases).selectExpr(*cases.columns, "IF(prev_prk_cnt > 0, 1 / (1 + exp(-score)), 1) AS risk")
+        prediction = "IF(prev_prk_cnt > 0, 1 / (1 + exp(-score)), 1) AS risk"
+        return self._with_score(cases).selectExpr(*cases.columns, prediction)
 
 
 _KNOWN = "actual_mean IS NOT NULL"
@@ -161,7 +172,7 @@ _KNOWN_AND_STOCKED = f"{_KNOWN} AND prev_prk_cnt > 0"
 
 
 def evaluate_stock_model(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Train on all but the last week, and return that week's hours beside the mean-based ``baseline_mean``."""
+    """The last week's hourly stock beside what the weeks before predict, by the model and by plain means."""
     is_test = F.col("ymd") >= first_test_ymd(history)
     hours = materialize(station_hours(history))
     cases = coming_hours(hours, holidays).where(_KNOWN)
@@ -178,7 +189,7 @@ def evaluate_stock_model(workspace: Workspace, history: DataFrame, holidays: Dat
 
 
 def evaluate_risk_model(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Train on all but the last week, and return that week's stocked cases with their risk and outcome."""
+    """The last week's stocked hours, with the risk learned from the weeks before and the outcome."""
     is_test = F.col("ymd") >= first_test_ymd(history)
     cases = materialize(coming_hours(station_hours(history), holidays).where(_KNOWN_AND_STOCKED))
     return (
@@ -189,7 +200,10 @@ def evaluate_risk_model(workspace: Workspace, history: DataFrame, holidays: Data
 
 
 def outlook(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Train both models on the whole lake, and apply them to the hour after its last, for the stations seen then."""
+    """Each station's expected stock and risk of running empty in the hour after the lake's last.
+
+    Both models are trained on the whole lake. Stations without a count in its last hour are left out.
+    """
     cases = materialize(coming_hours(station_hours(history), holidays))
     upcoming = cases.where(F.col("hour") == cases.select(F.max("hour")).scalar())
     with_stock = StockModel.train(workspace, cases.where(_KNOWN)).predict(upcoming)

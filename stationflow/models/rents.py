@@ -1,6 +1,7 @@
 """Forecasts each station's hourly rents from the calendar alone, so it reaches any distance ahead."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from stationflow.analytics.readings import flow_totals, with_calendar
 from stationflow.analytics.statistics import STATS_KEY
 from stationflow.models.holdout import first_test_ymd
+from stationflow.storage.scratch import materialize
 from stationflow.storage.workspace import Workspace
 
 MODEL_TABLE = "hourly_rent_model"
 MODEL_SCHEMA = "stt_id string, hh string, day_type string, mean_rents double, hour_cnt bigint"
 # The prior weighs as much as this many observed hours.
 PRIOR_HOURS = 4
+WEEK_HOURS = 7 * 24
 
 
 @dataclass(frozen=True)
@@ -28,26 +31,35 @@ class RentModel:
     means: DataFrame
 
     @classmethod
-    def train(cls, workspace: Workspace, hours: DataFrame) -> "RentModel":
+    def train(cls, workspace: Workspace, hours: DataFrame) -> Self:
         """Fit the model to station hours with a ``rent_total`` and save it."""
         levels = [STATS_KEY, ["stt_id"], ["hh", "day_type"], []]
-        means = hours.groupingSets(levels, *STATS_KEY).agg(F.avg("rent_total").alias("mean_rents"), F.count("*").alias("hour_cnt"))
+        means = hours.groupingSets(levels, *STATS_KEY).agg(
+            F.avg("rent_total").alias("mean_rents"), F.count("*").alias("hour_cnt")
+        )
         return cls(workspace.save(MODEL_TABLE, means))
 
     @classmethod
-    def load(cls, workspace: Workspace) -> "RentModel":
-        return cls(workspace.table(MODEL_TABLE, MODEL_SCHEMA).read())
+    def load(cls, workspace: Workspace) -> Self:
+        """The model that was last trained in the workspace."""
+        saved = workspace.table(MODEL_TABLE, MODEL_SCHEMA).snapshot()
+        if saved.number == 0:
+            raise FileNotFoundError(f"{MODEL_TABLE} has not been trained in {workspace.root.path}")
+        return cls(saved.rows)
 
     def predict(self, hours: DataFrame) -> DataFrame:
-        """Add ``predicted_rents``, and the station's plain mean as ``baseline_rents``. New stations get the network's."""
+        """Add ``predicted_rents`` and ``baseline_rents``, the station's plain mean, else the network's."""
         network = F.zeroifnull(self._level([]).select("mean_rents").scalar())
         shape = F.coalesce(F.try_divide("network_hour_rents", network), F.lit(1.0))
         own_weight = F.expr(f"coalesce(hour_cnt / (hour_cnt + {PRIOR_HOURS}), 0)")
-        prediction = own_weight * F.zeroifnull("mean_rents") + (1 - own_weight) * F.col("baseline_rents") * shape
+        prior = F.col("baseline_rents") * shape
+        prediction = own_weight * F.zeroifnull("mean_rents") + (1 - own_weight) * prior
         slot = ["hh", "day_type"]
         return (
             hours.join(self._level(slot).selectExpr(*slot, "mean_rents AS network_hour_rents"), slot, "left")
-            .join(self._level(["stt_id"]).selectExpr("stt_id", "mean_rents AS station_rents"), "stt_id", "left")
+            .join(
+                self._level(["stt_id"]).selectExpr("stt_id", "mean_rents AS station_rents"), "stt_id", "left"
+            )
             .join(self._level(STATS_KEY), STATS_KEY, "left")
             .withColumn("baseline_rents", F.coalesce("station_rents", network))
             .select(*hours.columns, "baseline_rents", prediction.alias("predicted_rents"))
@@ -59,11 +71,23 @@ class RentModel:
 
 
 def evaluate_rent_model(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Train on all but the last week, and return that week's actual, baseline and predicted rents."""
+    """The last week's actual hourly rents beside those predicted from the weeks before."""
     is_test = F.col("ymd") >= first_test_ymd(history)
-    training, test = (with_calendar(flow_totals(history.where(part), "day", "hour"), holidays) for part in (~is_test, is_test))
+    training = with_calendar(flow_totals(history.where(~is_test), "hour"), holidays)
+    test = with_calendar(flow_totals(history.where(is_test), "hour"), holidays)
     return (
         RentModel.train(workspace, training)
         .predict(test)
         .selectExpr("stt_id", "ymd", "hh", "rent_total AS actual_rents", "baseline_rents", "predicted_rents")
     )
+
+
+def week_ahead(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Hourly rents to expect in the coming week, at the stations seen in the lake's last week."""
+    hours = materialize(flow_totals(history, "hour"))
+    last_hour = F.lit(hours.agg(F.max("hour")).first()[0]).cast("bigint")
+    open_stations = hours.where(F.col("hour") > last_hour - WEEK_HOURS).select("stt_id").distinct()
+    coming = open_stations.withColumn("hour", F.explode(F.sequence(last_hour + 1, last_hour + WEEK_HOURS)))
+    model = RentModel.train(workspace, with_calendar(hours, holidays))
+    predicted = model.predict(with_calendar(coming, holidays))
+    return predicted.select("stt_id", "ymd", "hh", "day_type", "predicted_rents")

@@ -11,37 +11,46 @@ for the whole network, from how a station's rents rise on days when its neighbou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.analytics.demand import BULK_MOVE_SIZE, intervals
+from stationflow.analytics.demand import BULK_MOVE_SIZE
 from stationflow.analytics.forecasts import WALK_M
-from stationflow.analytics.readings import with_calendar
+from stationflow.analytics.readings import intervals, with_calendar
+from stationflow.analytics.stations import nearby_sites
 from stationflow.analytics.statistics import STATS_KEY
 from stationflow.functions.times import HOUR_S
-from stationflow.operators.spatial import join_within
 from stationflow.storage.scratch import materialize
 from stationflow.storage.workspace import Workspace
 
 MODEL_TABLE = "true_demand"
 
 # Sums over the stocked intervals, each of length t hours with a change in stock of d.
-_MOMENTS = {"stocked_h": "t", "falls": "greatest(-d, 0)", "sum_d": "d", "sum_dd": "d * d", "sum_dt": "d * t", "sum_tt": "t * t"}
+_MOMENTS = {
+    "stocked_h": "t",
+    "falls": "greatest(-d, 0)",
+    "sum_d": "d",
+    "sum_dd": "d * d",
+    "sum_dt": "d * t",
+    "sum_tt": "t * t",
+}
 
 
 def _hourly_moments(history: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per station hour, the `_MOMENTS` and the empty time. Truck moves are no demand and are left out."""
     steps = (
         intervals(history)
-        .withColumns({"t": F.expr(f"seconds / {HOUR_S}"), "d": F.expr("double(next_lst_prk_cnt) - lst_prk_cnt")})
+        .withColumns(
+            {"t": F.expr(f"seconds / {HOUR_S}"), "d": F.expr("double(next_lst_prk_cnt) - lst_prk_cnt")}
+        )
         .where(f"abs(d) < {BULK_MOVE_SIZE}")
     )
-    hours = steps.groupBy("stt_id", "day", "hour").agg(
+    hours = steps.groupBy("stt_id", "hour").agg(
         F.expr("sum(IF(lst_prk_cnt <= 0, t, 0)) AS empty_h"),
         *[F.expr(f"sum(IF(lst_prk_cnt > 0, {term}, 0)) AS {name}") for name, term in _MOMENTS.items()],
     )
-    return with_calendar(hours, holidays).drop("day", "ymd")
+    return with_calendar(hours, holidays).drop("ymd")
 
 
 def _stocked_rates(hours: DataFrame) -> DataFrame:
-    """Per slot, the counted ``seen_rate`` and the real ``rent_rate`` per stocked hour; null if never stocked."""
+    """Per slot, the counted ``seen_rate`` and the real ``rent_rate`` per stocked hour, if it has any."""
     sums = hours.groupBy(*STATS_KEY).agg(*[F.sum(name).alias(name) for name in ("empty_h", *_MOMENTS)])
     variance = "(sum_dd - 2 * drift * sum_dt + drift * drift * sum_tt) / freedom"
     return (
@@ -51,21 +60,22 @@ def _stocked_rates(hours: DataFrame) -> DataFrame:
             "try_divide(sum_d, stocked_h) AS drift",
             "stocked_h - try_divide(sum_tt, stocked_h) AS freedom",
         )
-        .withColumn("rent_rate", F.expr(f"greatest(seen_rate, IF(freedom > 1e-9, ({variance} - drift) / 2, NULL))"))
+        .withColumn(
+            "rent_rate", F.expr(f"greatest(seen_rate, IF(freedom > 1e-9, ({variance} - drift) / 2, NULL))")
+        )
         .select(*STATS_KEY, "stocked_h", "empty_h", "seen_rate", "rent_rate")
     )
 
 
 def _walks(sites: DataFrame, radius_m: float) -> DataFrame:
-    """Pairs of ``site`` and ``near_site``, with the ``share`` of the site's walkers that each station there gets."""
-    occupied = sites.groupBy("site").agg(F.count("*").alias("stations"))
-    pairs = materialize(join_within(occupied.select("site"), "site", occupied.toDF("near_site", "stations"), "near_site", radius_m))
+    """Pairs of ``site`` and ``near_site``, with the ``share`` of walkers that each station there gets."""
+    pairs = materialize(nearby_sites(sites, radius_m))
     shares = pairs.groupBy("site").agg(F.expr("try_divide(1, sum(stations) - 1) AS share")).dropna()
     return pairs.join(shares, "site").select("site", "near_site", "share")
 
 
 def _with_pressure(hours: DataFrame, rates: DataFrame, sites: DataFrame, walks: DataFrame) -> DataFrame:
-    """Add ``pressure``: the riders per hour who would come over if everybody at an empty neighbour walked."""
+    """Add ``pressure``: the riders per hour who would come over if all at an empty neighbour walked."""
     placed = (
         hours.join(rates.select(*STATS_KEY, "rent_rate"), STATS_KEY)
         .withColumn("turned_away", F.expr("coalesce(rent_rate, 0) * empty_h / (empty_h + stocked_h)"))
@@ -85,7 +95,10 @@ def _with_pressure(hours: DataFrame, rates: DataFrame, sites: DataFrame, walks:
 
 
 def _responses(pressed: DataFrame) -> DataFrame:
-    """Per slot, the mean pressure, its ``spread`` across days and how rents ``move_with`` it, weighted by stocked time."""
+    """Per slot, the mean pressure, its ``spread`` across days and how rents ``move_with`` it.
+
+    Days are weighted by their stocked time.
+    """
     rents = "(sum_dd - sum_d) / 2"
     sums = pressed.groupBy(*STATS_KEY).agg(
         F.expr("try_divide(sum(pressure * stocked_h), sum(stocked_h)) AS mean_pressure"),
@@ -95,17 +108,21 @@ def _responses(pressed: DataFrame) -> DataFrame:
         F.expr(f"sum(pressure * {rents}) AS sum_pr"),
     )
     return sums.selectExpr(
-        *STATS_KEY, "mean_pressure", "sum_pp - mean_pressure * sum_p AS spread", "sum_pr - mean_pressure * sum_r AS move_with"
+        *STATS_KEY,
+        "mean_pressure",
+        "sum_pp - mean_pressure * sum_p AS spread",
+        "sum_pr - mean_pressure * sum_r AS move_with",
     )
 
 
 def estimate_true_demand(
     workspace: Workspace, history: DataFrame, sites: DataFrame, holidays: DataFrame, radius_m: float = WALK_M
 ) -> DataFrame:
-    """Save and return riders per hour for every station, hour and day type.
+    """Riders per hour for every station, hour and day type, including those that the counts miss.
 
-    ``true_demand`` is ``seen_rents`` + ``hidden_rents`` - ``walked_in`` + ``walked_out`` + ``lost_riders``. All
-    are null for a slot in which the station never had a bike, since nothing can be learned there.
+    ``true_demand`` is ``seen_rents + hidden_rents - walked_in + walked_out + lost_riders``. All are null for
+    a slot in which the station never had a bike, since nothing can be learned there. The result is saved as
+    `MODEL_TABLE`.
     """
     hours = materialize(_hourly_moments(history, holidays))
     rates = _stocked_rates(hours)
@@ -120,7 +137,9 @@ def estimate_true_demand(
                 "empty_share": F.expr("empty_h / (empty_h + stocked_h)"),
             }
         )
-        .withColumn("true_demand", F.expr("rent_rate - least(walk_share * coalesce(mean_pressure, 0), rent_rate)"))
+        .withColumn(
+            "true_demand", F.expr("rent_rate - least(walk_share * coalesce(mean_pressure, 0), rent_rate)")
+        )
     )
     return workspace.save(
         MODEL_TABLE,

@@ -20,18 +20,25 @@ _READERS = {
 
 
 def csv_records(files: DataFrame, schema: str) -> DataFrame:
-    """One row per record of each ``file_text``: ``file_id``, the columns of ``schema``, ``malformed``, ``record``.
+    """One row per record of each ``file_text``, with the columns of ``schema``.
 
-    The first line is a header, and empty lines are skipped. Quoted fields may hold commas, line breaks and
-    doubled quotes. Fields are taken by position; missing, empty and unreadable ones are null. A record is
-    malformed if it has too few or too many fields, or one that is unreadable.
+    The result also has the ``file_id``, a ``malformed`` flag and the raw ``record``. The first line is a
+    header, and empty lines are skipped. Quoted fields may hold commas, line breaks and doubled quotes.
+    Fields are taken by position; missing, empty and unreadable ones are null. A record is malformed if it
+    has too few or too many fields, or one that is unreadable.
     """
     columns = StructType.fromDDL(schema).fields
-    body = F.regexp_replace("file_text", _HEADER, "")
-    records = files.select("file_id", F.explode(F.regexp_extract_all(body, F.lit(_RECORD), 0)).alias("record"))
-    raw_fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    texts = records.withColumn("fields", raw_fields).withColumns(
-        {column.name: _unquote(f"get(fields, {position})") for position, column in enumerate(columns)}
+    lines = F.regexp_extract_all(F.regexp_replace("file_text", _HEADER, ""), F.lit(_RECORD), 0)
+    records = files.select("file_id", F.explode(lines).alias("record"))
+    fields = F.when(
+        F.contains("record", F.lit('"')),
+        F.transform(
+            F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), _unquote
+        ),
+    ).otherwise(F.split("record", ","))
+    # Passing through ``explode`` keeps Spark from splitting the record again in every filter on a field.
+    texts = records.withColumn("fields", F.explode_outer(F.array(fields))).withColumns(
+        {column.name: F.expr(f"nullif(get(fields, {place}), '')") for place, column in enumerate(columns)}
     )
 
     values = []
@@ -43,6 +50,6 @@ def csv_records(files: DataFrame, schema: str) -> DataFrame:
     return texts.select("file_id", *values, malformed.alias("malformed"), "record")
 
 
-def _unquote(field: str) -> Column:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""nullif(IF(startswith({field}, '"'), {inner}, {field}), '')""")
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

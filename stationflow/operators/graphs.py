@@ -2,13 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.storage.scratch import materialize
 
-_SWEEPS_PER_WRITE = 4
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of a symmetric edge list (``node``, ``other``) with a ``component``.
@@ -19,15 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     moves = []
     while not moves or not edges.isEmpty():
-        nominees = [F.struct(F.xxhash64(end, F.lit(len(moves))).alias("lot"), F.col(end).alias("id")) for end in ("node", "other")]
-        move = edges.groupBy("node").agg(F.min(F.least(*nominees))["id"].alias("component"))
-        moves.append(move)
-        contracted = (
-            edges.join(move, "node")
-            .join(move.toDF("other", "other_component"), "other")
-            .select(F.col("component").alias("node"), F.col("other_component").alias("other"))
-        )
-        edges = materialize(contracted.where("node != other").distinct())
+        moves.append(_draw_moves(edges, seed=len(moves)))
+        edges = materialize(_contract(edges, moves[-1]))
 
     labels = moves.pop()
     for move in reversed(moves):
@@ -36,6 +27,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _draw_moves(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``component`` it moves to: itself or a neighbour, whichever hashes least."""
+    lots = [F.expr(f"struct(xxhash64({end}, {seed}) AS lot, {end} AS id)") for end in ("node", "other")]
+    return edges.groupBy("node").agg(F.min(F.least(*lots))["id"].alias("component"))
+
+
+def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    return (
+        edges.join(moves, "node")
+        .join(moves.toDF("other", "other_component"), "other")
+        .selectExpr("component AS node", "other_component AS other")
+        .where("node != other")
+        .distinct()
+    )
+
+
 def spread_means(sources: DataFrame, links: DataFrame) -> DataFrame:
     """Spread values outwards in waves, each node taking the weighted mean of the neighbours reached before.
 
@@ -47,62 +54,18 @@ def spread_means(sources: DataFrame, links: DataFrame) -> DataFrame:
     waves: list[DataFrame] = []
     front = sources
     while not waves or not front.isEmpty():
-        offers = front.select(F.col("node").alias("from_node"), "value", F.col("weight").alias("from_weight"))
-        reached = (
-            links.join(offers, "from_node")
-            .groupBy("node", "weight")
-            .agg((F.sum(F.col("value") * F.col("from_weight")) / F.sum("from_weight")).alias("value"))
+        offers = front.selectExpr("node AS from_node", "value", "weight AS from_weight")
+        offered = links.join(offers, "from_node")
+        if waves:
+            offered = offered.join(_union(waves[-2:]).select("node"), "node", "left_anti")
+        reached = offered.groupBy("node", "weight").agg(
+            F.expr("sum(value * from_weight) / sum(from_weight) AS value"),
+            F.lit(len(waves) + 1).alias("wave"),
         )
-        for earlier in waves[-2:]:
-            reached = reached.join(earlier.select("node"), "node", "left_anti")
         front = materialize(reached)
         waves.append(front)
-    numbered = (wave.select("node", "value", F.lit(number).alias("wave")) for number, wave in enumerate(waves, 1))
-    return reduce(DataFrame.unionByName, numbered)
-
-
-def allocate_greedily(pairs: DataFrame) -> DataFrame:
-    """Serve pairs in the order (``cost``, ``source``, ``sink``), each taking as much as both ends have left.
+    return _union(waves).drop("weight")
 
-    ``pairs`` also has the source's ``supply`` and the sink's ``demand``. The result has ``source``, ``sink``,
-    ``cost`` and a positive ``amount``, exactly as a sequential pass would give them.
 
-    There is no global order, though. Each pair keeps a lower and an upper bound on its amount. What an end
-    has left for a pair is at most its capacity less the lower bounds of its earlier pairs, and at least its
-    capacity less their upper bounds. Sources and sinks tighten the bounds in turn until all of them meet.
-    """
-    bounds = pairs.withColumns(
-        {"at_most": F.least("supply", "demand"), "sure_supply": F.lit(0), "sure_demand": F.lit(0)}
-    )
-    at_least = F.least("sure_supply", "sure_demand")
-    updates = []
-    for end, capacity in (("source", "supply"), ("sink", "demand")):
-        earlier = Window.partitionBy(end).orderBy("cost", "source", "sink").rowsBetween(Window.unboundedPreceding, -1)
-        least_left = F.col(capacity) - F.zeroifnull(F.sum("at_most").over(earlier))
-        most_left = F.col(capacity) - F.zeroifnull(F.sum(at_least).over(earlier))
-        updates.append({f"sure_{capacity}": F.greatest(least_left, F.lit(0)), "at_most": F.least("at_most", most_left)})
-
-    while True:
-        for update in updates * _SWEEPS_PER_WRITE:
-            bounds = bounds.withColumns(update).where("at_most > 0")
-        bounds = materialize(bounds)
-        if bounds.where(at_least < F.col("at_most")).isEmpty():
-            return bounds.select("source", "sink", "cost", F.col("at_most").alias("amount"))
-
-
-def fit_to_totals(pairs: DataFrame, sweeps: int) -> DataFrame:
-    """Iterative proportional fitting of the pairs' ``amount``.
-
-    A sweep scales each ``source``'s pairs to add up to its ``supply``, and then each ``sink``'s pairs to add
-    up to its ``demand``.
-    """
-    scalings = [
-        F.col("amount") * F.try_divide(F.col(total), F.sum("amount").over(Window.partitionBy(end)))
-        for end, total in (("source", "supply"), ("sink", "demand"))
-    ]
-    for done in range(sweeps):
-        if done and done % _SWEEPS_PER_WRITE == 0:
-            pairs = materialize(pairs)
-        for scaled in scalings:
-            pairs = pairs.withColumn("amount", scaled)
-    return pairs
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)

@@ -26,7 +26,9 @@ def with_json_object(rows: DataFrame, name: str, payload: str, object_type: str)
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"},
     )
     only_value = "IF(_frame.end AND _frame.error IS NULL AND size(_frame.values) = 1, _frame.values, NULL)"
-    return rows.withColumn("_frame", frame).selectExpr("* EXCEPT (_frame)", f"explode_outer({only_value}) AS {name}")
+    return rows.withColumn("_frame", frame).selectExpr(
+        "* EXCEPT (_frame)", f"explode_outer({only_value}) AS {name}"
+    )
 
 
 def flatten_json(rows: DataFrame, payload: str, paths: Mapping[str, str]) -> DataFrame:

@@ -18,7 +18,9 @@ def greatest_per_key(
     return grouped.select(*keys, "_greatest.*", *([count_as] if count_as else []))
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
+) -> DataFrame:
     """The first ``places`` rows of each key, numbered from 1 in ``place``.
 
     Spark applies such a limit in every task before the shuffle, so a large key sends few rows.
@@ -27,14 +29,23 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def with_median(histogram: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
-    """Add each key's exact median to a histogram, in which ``value`` occurs ``weight`` times.
+def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Prepare a histogram, in which ``value`` occurs ``weight`` times, for `quantile` and `median` by key.
 
-    Unlike Spark's ``median``, which holds a key's values in memory, this sorts and can spill.
+    Spark's exact percentiles hold all of a key's values in memory. A histogram is counted on the map side
+    instead, and only its distinct values are sorted, which can spill.
     """
-    whole_key = Window.partitionBy(*keys)
-    total = F.sum(weight).over(whole_key)
-    up_to_here = F.sum(weight).over(whole_key.orderBy(value))
-    in_the_middle = (2 * up_to_here >= total) & (2 * (up_to_here - F.col(weight)) <= total)
-    marked = histogram.withColumn(name, F.when(in_the_middle, F.col(value)))
-    return marked.withColumn(name, F.avg(name).over(whole_key))
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    whole_key = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"_up_to": F.sum(weight).over(ascending), "_total": F.sum(weight).over(whole_key)}
+    return histogram.withColumns(counts).withColumn("_below", F.col("_up_to") - F.col(weight))
+
+
+def quantile(value: str, share: float) -> Column:
+    """An aggregate of `with_ranks`: the least value at or below which ``share`` of all values lie."""
+    return F.expr(f"min({value}) FILTER (WHERE _up_to >= {share}D * _total)")
+
+
+def median(value: str) -> Column:
+    """An aggregate of `with_ranks`: the middle value, or the mean of the middle two."""
+    return F.expr(f"avg({value}) FILTER (WHERE 2 * _up_to >= _total AND 2 * _below <= _total)")

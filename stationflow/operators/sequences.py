@@ -8,10 +8,10 @@ day, no window holds more than 86,400 rows or two rows per day, however busy a k
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stationflow.functions.times import DAY_S
+from stationflow.functions.times import DAY_S, period_start
 
 _BACKWARD, _FORWARD = -1, 1
 _PREFIXES = {_BACKWARD: "prev_", _FORWARD: "next_"}
@@ -29,7 +29,7 @@ def with_previous(
     They are null if there is none or, given ``within``, if it is further away than that. A caller that has
     checked that all sequences are short can pass ``block=None`` and gets a plain window.
     """
-    return _with_neighbour(rows, keys, ["at", *columns], _BACKWARD, within, block)
+    return _with_neighbour(rows, keys, columns, _BACKWARD, within, block)
 
 
 def with_next(
@@ -40,58 +40,27 @@ def with_next(
     block: int | None = DAY_S,
 ) -> DataFrame:
     """Add ``next_at`` and ``next_<column>`` from the key's next row, like `with_previous`."""
-    return _with_neighbour(rows, keys, ["at", *columns], _FORWARD, within, block)
+    return _with_neighbour(rows, keys, columns, _FORWARD, within, block)
 
 
-def _block_of(block: int, shift: int = 0) -> str:
-    return f"at + {shift} - pmod(at + {shift}, {block})"
-
-
-def _over(*keys: str, order: str = "at", rows: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {rows and f'ROWS BETWEEN {rows}'})"
-
-
-def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], step: int, within: int | None, block: int | None
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, str], block: int = DAY_S
 ) -> DataFrame:
-    in_key, in_block = _over(*keys), _over(*keys, "_block")
-
-    def neighbour(window: str) -> dict[str, Column]:
-        close = "true" if within is None else f"abs(lead(at, {step}) {window} - at) <= {within}"
-        return {_PREFIXES[step] + name: F.expr(f"IF({close}, lead({name}, {step}) {window}, NULL)") for name in columns}
-
-    if block is None:
-        return rows.withColumns(neighbour(in_key))
-
-    home = _block_of(block)
-    if within is not None and within <= block:
-        # One shuffle is enough: rows close to a block's edge are also lent to the block beyond it.
-        borrower = _block_of(block, -step * within)
-        lent = rows.selectExpr("*", f"explode(IF({home} = {borrower}, array({home}), array({home}, {borrower}))) AS _block")
-        return lent.withColumns(neighbour(in_block)).where(f"_block = {home}").drop("_block")
-
-    # Only the first and last row of each block go through a second window, which spans the blocks.
-    local = rows.withColumn("_block", F.expr(home)).withColumns(
-        {
-            **neighbour(in_block),
-            "_needs": F.expr(f"lead(at, {step}) {in_block} IS NULL"),
-            "_gives": F.expr(f"lag(at, {step}) {in_block} IS NULL"),
-        }
-    )
-    edges = local.where("_needs OR _gives").withColumns(neighbour(in_key)).where("_needs")
-    return local.where("NOT _needs").unionByName(edges).drop("_block", "_needs", "_gives")
+    """Add, under each name in ``amounts``, that expression's sum over the key's rows up to this one.
 
+    ``rows`` is read twice, so materialize it first if it is costly.
+    """
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = _in_block(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, str], block: int = DAY_S) -> DataFrame:
-    """Add, under each name in ``amounts``, that expression's sum over the key's rows up to and including this one."""
-    earlier_blocks = _over(*keys, order="_block", rows="UNBOUNDED PRECEDING AND 1 PRECEDING")
-    so_far = _over(*keys, "_block", rows="UNBOUNDED PRECEDING AND CURRENT ROW")
-    blocked = rows.withColumn("_block", F.expr(_block_of(block)))
+    blocked = rows.withColumn("_block", period_start("at", block))
     carried = blocked.groupBy(*keys, "_block").agg(
-        *[F.expr(f"sum(sum({amount})) {earlier_blocks} AS _carried_{name}") for name, amount in amounts.items()]
+        *[F.sum(total).over(earlier_blocks).alias(f"_carried_{name}") for name, total in sums.items()]
     )
-    totals = [f"sum({amount}) {so_far} + coalesce(_carried_{name}, 0) AS {name}" for name, amount in amounts.items()]
-    return blocked.join(carried, [*keys, "_block"], "left").selectExpr(*rows.columns, *totals)
+    totals = {name: total.over(so_far) + F.zeroifnull(f"_carried_{name}") for name, total in sums.items()}
+    return blocked.join(carried, [*keys, "_block"], "left").withColumns(totals).select(*rows.columns, *totals)
 
 
 def runs(
@@ -108,56 +77,120 @@ def runs(
     ``last_at``, ``row_cnt`` and ``next_at``, where the key's next run starts. ``keep`` is a condition on
     those columns; it drops unwanted runs inside a block before they are shuffled again.
     """
+    pieces = _runs_inside_blocks(rows, keys, state, max_step, block).where(f"_at_edge OR ({keep})")
+    return _join_edge_pieces(pieces, keys, state, max_step).where(keep)
 
-    def continues(first: str, last: str, window: str) -> str:
-        step = f"{first} - lag({last}) {window}"
-        close = f"{step} IS NOT NULL" if max_step is None else f"({step} <= {max_step}) IS TRUE"
-        return " AND ".join([close, *[f"{name} <=> lag({name}) {window}" for name in state]])
-
-    in_block = _over(*keys, "_block")
-    whole_block = _over(*keys, "_block", rows="UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    pieces = (
-        rows.selectExpr(*keys, *state, "at", f"{_block_of(block)} AS _block")
-        .selectExpr(
-            "*",
-            f"{continues('at', 'at', in_block)} AS _continues",
-            f"lag(at) {in_block} AS _before",
-            f"row_number() {in_block} AS _position",
-            f"count(*) {whole_block} AS _block_rows",
-            f"max(at) {whole_block} AS _block_end",
-        )
-        .where("NOT _continues")
-        .selectExpr(
-            *keys,
-            *state,
-            "_block",
-            "_before IS NULL AS _opens_block",
-            "at AS first_at",
-            f"coalesce(lead(_before) {in_block}, _block_end) AS last_at",
-            f"coalesce(lead(_position) {in_block}, _block_rows + 1) - _position AS row_cnt",
-            f"lead(at) {in_block} AS next_at",
-        )
+
+def _in_block(keys: Sequence[str], order: str = "at") -> WindowSpec:
+    return Window.partitionBy(*keys, "_block").orderBy(order)
+
+
+def _with_neighbour(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    step: int,
+    within: int | None,
+    block: int | None,
+) -> DataFrame:
+    wanted = {_PREFIXES[step] + name: F.lead(name, step) for name in ["at", *columns]}
+    if block is None:
+        paired = _look_up(rows, wanted, Window.partitionBy(*keys).orderBy("at"))
+    elif within is not None and within <= block:
+        paired = _look_up_nearby(rows, keys, wanted, -step * within, block)
+    else:
+        paired = _look_up_across_blocks(rows, keys, wanted, step, block)
+
+    if within is None:
+        return paired
+    is_close = F.expr(f"abs({_PREFIXES[step]}at - at) <= {within}")
+    return paired.withColumns({name: F.when(is_close, F.col(name)) for name in wanted})
+
+
+def _look_up(rows: DataFrame, wanted: Mapping[str, Column], window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: lookup.over(window) for name, lookup in wanted.items()})
+
+
+def _look_up_nearby(
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Column], reach: int, block: int
+) -> DataFrame:
+    """One shuffle: rows that lie within ``reach`` of a block's edge are also lent to the block beyond it."""
+    home, borrower = period_start("at", block), period_start(f"at + {reach}", block)
+    blocks = F.when(home == borrower, F.array(home)).otherwise(F.array(home, borrower))
+    paired = _look_up(rows.withColumn("_block", F.explode(blocks)), wanted, _in_block(keys))
+    return paired.where(F.col("_block") == home).drop("_block")
+
+
+def _look_up_across_blocks(
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Column], step: int, block: int
+) -> DataFrame:
+    """Two levels: only the first and last row of each block go through a window that spans the blocks."""
+    sides = {"_looked_at": F.lead("at", step), "_seen_from": F.lag("at", step)}
+    local = _look_up(rows.withColumn("_block", period_start("at", block)), wanted | sides, _in_block(keys))
+    edges = local.where("_looked_at IS NULL OR _seen_from IS NULL")
+    completed = _look_up(edges, wanted, Window.partitionBy(*keys).orderBy("at")).where("_looked_at IS NULL")
+    return local.where("_looked_at IS NOT NULL").unionByName(completed).drop("_block", *sides)
+
+
+def _continues(step: Column, state: Sequence[str], max_step: int | None, window: WindowSpec) -> Column:
+    """Whether a row extends the run of the row ``step`` before it. ``step`` is null for the first row."""
+    continues = step.isNotNull() if max_step is None else (step <= max_step).eqNullSafe(True)
+    for name in state:
+        continues &= F.col(name).eqNullSafe(F.lag(name).over(window))
+    return continues
+
+
+def _runs_inside_blocks(
+    rows: DataFrame, keys: Sequence[str], state: Sequence[str], max_step: int | None, block: int
+) -> DataFrame:
+    """The runs, cut at the edges of the blocks. Only the first row of each is kept and describes it."""
+    in_block = _in_block(keys)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.lag("at").over(in_block)
+    marked = rows.select(*keys, *state, "at", period_start("at", block).alias("_block")).withColumns(
+        {
+            "_continues": _continues(F.col("at") - before, state, max_step, in_block),
+            "_before": before,
+            "_position": F.row_number().over(in_block),
+            "_end_position": F.count("*").over(whole_block) + 1,
+            "_block_end": F.max("at").over(whole_block),
+        }
+    )
+    next_position = F.coalesce(F.lead("_position").over(in_block), "_end_position")
+    pieces = marked.where("NOT _continues").select(
+        *keys,
+        *state,
+        "_block",
+        F.isnull("_before").alias("_opens_block"),
+        F.col("at").alias("first_at"),
+        F.coalesce(F.lead("_before").over(in_block), "_block_end").alias("last_at"),
+        (next_position - F.col("_position")).alias("row_cnt"),
+        F.lead("at").over(in_block).alias("next_at"),
     )
+    return pieces.withColumn("_at_edge", F.expr("_opens_block OR next_at IS NULL"))
 
-    # Pieces inside a block are whole runs and stay in their block. Those at its edges meet in block null.
-    at_edge = "_opens_block OR next_at IS NULL"
-    in_order = _over(*keys, "_block", order="first_at")
+
+def _join_edge_pieces(
+    pieces: DataFrame, keys: Sequence[str], state: Sequence[str], max_step: int | None
+) -> DataFrame:
+    """Pieces inside a block are whole runs and stay there. Those at the edges meet in the null block."""
+    in_order = _in_block(keys, order="first_at")
+    step = F.col("first_at") - F.lag("last_at").over(in_order)
     return (
-        pieces.where(f"{at_edge} OR ({keep})")
-        .withColumn("_block", F.expr(f"IF({at_edge}, NULL, _block)"))
-        .selectExpr(
-            "*",
-            f"_opens_block AND {continues('first_at', 'last_at', in_order)} AS _continues",
-            f"coalesce(next_at, lead(first_at) {in_order}) AS _next_piece_at",
+        pieces.withColumn("_block", F.expr("IF(_at_edge, NULL, _block)"))
+        .withColumns(
+            {
+                "_continues": F.col("_opens_block") & _continues(step, state, max_step, in_order),
+                "next_at": F.coalesce("next_at", F.lead("first_at").over(in_order)),
+            }
         )
-        .selectExpr("*", f"count_if(NOT _continues) {in_order} AS _run")
+        .withColumn("_run", F.count_if(~F.col("_continues")).over(in_order))
         .groupBy(*keys, "_block", "_run", *state)
         .agg(
-            F.expr("min(first_at) AS first_at"),
-            F.expr("max(last_at) AS last_at"),
-            F.expr("sum(row_cnt) AS row_cnt"),
-            F.expr("max_by(_next_piece_at, first_at) AS next_at"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("row_cnt").alias("row_cnt"),
+            F.max_by("next_at", "first_at").alias("next_at"),
         )
-        .where(keep)
         .drop("_block", "_run")
     )

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import EARTH_RADIUS_M, distance_m
@@ -13,6 +14,7 @@ POINTS_PER_LANE = 5_000
 
 # Widens the search a little, so that rounding cannot hide a point that lies exactly on the radius.
 _MARGIN = 1.001
+_CELL = ["_band", "_column"]
 
 
 def join_within(
@@ -31,53 +33,65 @@ def join_within(
     are twice the radius wide. A left row stays in its cell and a right row is offered to the cells that
     its circle touches, about four, so the larger table belongs on the left. Crowded cells are split.
     """
-    reach = math.degrees(radius_m / EARTH_RADIUS_M) * _MARGIN
+    grid = _Grid(reach=math.degrees(radius_m / EARTH_RADIUS_M) * _MARGIN)
     homes, offers, keys = split_crowded_keys(
-        _in_own_cell(left, left_point, reach),
-        _in_reached_cells(right, right_point, reach),
-        ["_band", "_column", *on],
+        grid.in_own_cell(left, left_point),
+        grid.in_reached_cells(right, right_point),
+        [*_CELL, *on],
         points_per_lane,
     )
-    distance = distance_m(left_point, right_point)
     offered_keys = {key: f"_offered_{key}" for key in keys}
-    conditions = [F.expr(f"{key} = {offered}") for key, offered in offered_keys.items()]
-    conditions += [F.expr(f"abs({left_point}.lttd - {right_point}.lttd) <= {reach}D"), distance <= radius_m]
+    distance = distance_m(left_point, right_point)
+    conditions = [
+        *[F.col(key) == F.col(offered) for key, offered in offered_keys.items()],
+        # Rules out half of a cell's candidates without any trigonometry.
+        F.expr(f"abs({left_point}.lttd - {right_point}.lttd)") <= grid.reach,
+        distance <= radius_m,
+    ]
     pairs = homes.join(offers.withColumnsRenamed(offered_keys), conditions, how)
     own_columns = [column for column in right.columns if column not in on]
     return pairs.select(*left.columns, *own_columns, distance.alias("distance_m"))
 
 
-def _band(latitude: str, reach: float) -> str:
-    return f"floor(({latitude}) / {2 * reach}D)"
-
-
-def _columns_in_band(reach: float) -> str:
-    """Bands of latitude get shorter towards the poles, and so have fewer cells."""
-    polar_edge = f"least(greatest(abs(_band), abs(_band + 1)) * {2 * reach}D, 90)"
-    return f"greatest(floor(cos(radians({polar_edge})) * {180 / reach}D), 1)"
-
-
-def _unwrapped_column(longitude: str) -> str:
-    return f"floor(({longitude}) / 360 * _columns)"
-
-
-def _in_own_cell(rows: DataFrame, point: str, reach: float) -> DataFrame:
-    return (
-        rows.selectExpr("*", f"{_band(f'{point}.lttd', reach)} AS _band")
-        .selectExpr("*", f"{_columns_in_band(reach)} AS _columns")
-        .selectExpr(*rows.columns, "_band", f"pmod({_unwrapped_column(f'{point}.lgtd')}, _columns) AS _column")
-    )
-
-
-def _in_reached_cells(rows: DataFrame, point: str, reach: float) -> DataFrame:
-    latitude, longitude = f"{point}.lttd", f"{point}.lgtd"
-    sideways = f"degrees(asin({math.sin(math.radians(reach))}D / cos(radians({latitude}))))"
-    spread = f"IF(abs({latitude}) + {reach}D < 90, {sideways}, 180)"
-    south, north = (_band(f"{latitude} {sign} {reach}D", reach) for sign in "-+")
-    west, east = (_unwrapped_column(f"{longitude} {sign} {spread}") for sign in "-+")
-    return (
-        rows.selectExpr("*", f"explode(sequence({south}, {north})) AS _band")
-        .selectExpr("*", f"{_columns_in_band(reach)} AS _columns")
-        .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + _columns - 1))) AS _column")
-        .selectExpr(*rows.columns, "_band", "pmod(_column, _columns) AS _column")
-    )
+@dataclass(frozen=True)
+class _Grid:
+    """Bands of latitude that are twice ``reach`` degrees high, each cut into roughly square cells."""
+
+    reach: float
+
+    def in_own_cell(self, rows: DataFrame, point: str) -> DataFrame:
+        """Add the cell that holds the point."""
+        banded = self._with_column_cnt(rows.withColumn("_band", self._band(F.col(f"{point}.lttd"))))
+        return self._wrapped(banded.withColumn("_column", self._column(F.col(f"{point}.lgtd"))))
+
+    def in_reached_cells(self, rows: DataFrame, point: str) -> DataFrame:
+        """Repeat each row for every cell that the circle around its point can touch."""
+        latitude, longitude = F.col(f"{point}.lttd"), F.col(f"{point}.lgtd")
+        bands = F.sequence(self._band(latitude - self.reach), self._band(latitude + self.reach))
+        banded = self._with_column_cnt(rows.withColumn("_band", F.explode(bands)))
+
+        half_width = F.degrees(F.asin(math.sin(math.radians(self.reach)) / F.cos(F.radians(latitude))))
+        holds_a_pole = F.abs(latitude) + self.reach >= 90
+        sideways = F.when(holds_a_pole, 180.0).otherwise(half_width)
+        west, east = self._column(longitude - sideways), self._column(longitude + sideways)
+        once_around = west + F.col("_column_cnt") - 1
+        columns = F.sequence(west, F.least(east, once_around))
+        return self._wrapped(banded.withColumn("_column", F.explode(columns)))
+
+    def _band(self, latitude: Column) -> Column:
+        return F.floor(latitude / (2 * self.reach))
+
+    def _with_column_cnt(self, banded: DataFrame) -> DataFrame:
+        """Bands get shorter towards the poles, and so have fewer cells."""
+        polar_edge = F.least(F.expr("greatest(abs(_band), abs(_band + 1))") * (2 * self.reach), F.lit(90.0))
+        fitting = F.floor(F.cos(F.radians(polar_edge)) * (180 / self.reach))
+        return banded.withColumn("_column_cnt", F.greatest(fitting, F.lit(1)))
+
+    @staticmethod
+    def _column(longitude: Column) -> Column:
+        return F.floor(longitude / 360 * F.col("_column_cnt"))
+
+    @staticmethod
+    def _wrapped(cells: DataFrame) -> DataFrame:
+        """Let the columns on both sides of the 180th meridian meet."""
+        return cells.withColumn("_column", F.pmod("_column", "_column_cnt")).drop("_column_cnt")

@@ -15,7 +15,8 @@ SELECT stt_id, stt_nm, lttd, lgtd, first_dttm, last_dttm FROM seen LEFT JOIN pos
 STOCKOUT_EPISODES = f"""
 WITH {READINGS},
 empty AS (
-    SELECT *, sum(if(prev_prk_cnt <= 0 AND since_s <= 600, 0, 1)) OVER (PARTITION BY stt_id ORDER BY crt_dttm) AS episode
+    SELECT *, sum(if(prev_prk_cnt <= 0 AND since_s <= 600, 0, 1))
+              OVER (PARTITION BY stt_id ORDER BY crt_dttm) AS episode
     FROM counted WHERE lst_prk_cnt <= 0
 )
 SELECT stt_id, min(crt_dttm) AS start_dttm, max(crt_dttm) AS last_empty_dttm,
@@ -45,7 +46,8 @@ hours AS (
     FROM counted WHERE until_s <= 600
 ),
 pieces AS (
-    SELECT *, date_diff('second', greatest(crt_dttm, hour_start), least(next_dttm, hour_start + INTERVAL 1 HOUR)) AS s
+    SELECT *, date_diff('second', greatest(crt_dttm, hour_start),
+                        least(next_dttm, hour_start + INTERVAL 1 HOUR)) AS s
     FROM hours
 )
 SELECT stt_id, hour_start, sum(s)::BIGINT AS covered_s, sum(if(lst_prk_cnt <= 0, s, 0))::BIGINT AS empty_s,
@@ -58,7 +60,8 @@ GROUP BY stt_id, hour_start
 AVAILABILITY_RESAMPLE = f"""
 WITH {READINGS},
 reach AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTES, crt_dttm) + to_minutes(unnest([0, 5, 10])) AS grid_dttm FROM counted
+    SELECT *, time_bucket(INTERVAL 5 MINUTES, crt_dttm) + to_minutes(unnest([0, 5, 10])) AS grid_dttm
+    FROM counted
 )
 SELECT stt_id, grid_dttm, arg_max(lst_prk_cnt, crt_dttm) AS prk_cnt,
        date_diff('second', max(crt_dttm), grid_dttm) AS age_s

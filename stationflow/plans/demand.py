@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.analytics import demand
+from stationflow.analytics import activity, demand
 from stationflow.sources.tables import read_table, read_tables
 from stationflow.storage.workspace import Workspace
 
@@ -59,5 +59,5 @@ def lost_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each hour's renting stations, and estimate their number per hour, day and overall."""
-    sketches = demand.active_station_sketches(read_table(spark, data_dir, "rent_history"))
-    return demand.active_stations(Workspace.scratch(spark).save("active_station_sketches", sketches))
+    sketches = activity.active_station_sketches(read_table(spark, data_dir, "rent_history"))
+    return activity.active_stations(Workspace.scratch(spark).save("active_station_sketches", sketches))

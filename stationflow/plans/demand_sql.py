@@ -15,7 +15,8 @@ GROUP BY stt_id, ymd
 
 NETWORK_DEMAND_ROLLUP = f"""
 WITH {READINGS}
-SELECT CASE WHEN ymd IS NULL THEN 'all' WHEN hh IS NULL THEN 'day' ELSE 'hour' END AS grain, ymd, hh, {_TOTALS},
+SELECT CASE WHEN ymd IS NULL THEN 'all' WHEN hh IS NULL THEN 'day' ELSE 'hour' END AS grain,
+       ymd, hh, {_TOTALS},
        rent_total - return_total AS net_outflow, count(DISTINCT stt_id) AS station_cnt,
        count(DISTINCT stt_id) FILTER (rent_cnt > 0) AS renting_station_cnt
 FROM readings
@@ -70,7 +71,9 @@ GROUP BY stt_id, today.ymd, today.rent_total
 REQUIRED_OPENING_STOCK = f"""
 WITH {READINGS},
 balances AS (
-    SELECT *, (sum(rent_cnt::BIGINT - return_cnt) OVER (PARTITION BY stt_id, ymd ORDER BY crt_dttm))::BIGINT AS balance
+    SELECT *,
+           (sum(rent_cnt::BIGINT - return_cnt) OVER (PARTITION BY stt_id, ymd ORDER BY crt_dttm))::BIGINT
+               AS balance
     FROM readings
 )
 SELECT stt_id, ymd, greatest(max(balance), 0) AS bikes_needed, greatest(-min(balance), 0) AS racks_needed,
@@ -100,7 +103,8 @@ baselines AS (
            sum(rent_total::HUGEINT * rent_total) OVER earlier AS squares,
            stddev_samp(rent_total) OVER earlier AS baseline_sd
     FROM hours
-    WINDOW earlier AS (PARTITION BY stt_id, hh, day_type ORDER BY ymd ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY stt_id, hh, day_type ORDER BY ymd ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT stt_id, ymd, hh, day_type, rent_total, n AS baseline_cnt, total / n AS baseline_mean, baseline_sd,
        (rent_total - total / n) / baseline_sd AS z_score

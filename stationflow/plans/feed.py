@@ -32,7 +32,9 @@ def tick_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_known_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stations' last counts from the log, as a table that the stream can start from."""
-    return Workspace.scratch(spark).save("last_known_state", flow.rebuild_state(read_messages(spark, data_dir)))
+    return Workspace.scratch(spark).save(
+        "last_known_state", flow.rebuild_state(read_messages(spark, data_dir))
+    )
 
 
 def parked_fleet_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types that the feed sent on each day, to catch schema drift."""
-    return audits.field_profile(read_messages(spark, data_dir))
+    return audits.field_profile(read_table(spark, data_dir, "station_messages"))
 
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ WITH {REBUILT},
 described AS (
     SELECT stt_id, stt_nm, tot_rack_cnt, stt_lttd, stt_lgtd, crt_dttm,
            row_number() OVER (PARTITION BY stt_id ORDER BY crt_dttm)
-           - row_number() OVER (PARTITION BY stt_id, stt_nm, tot_rack_cnt, stt_lttd, stt_lgtd ORDER BY crt_dttm) AS run
+           - row_number() OVER (PARTITION BY stt_id, stt_nm, tot_rack_cnt, stt_lttd, stt_lgtd
+                                ORDER BY crt_dttm) AS run
     FROM observations
     WHERE stt_nm IS NOT NULL AND tot_rack_cnt IS NOT NULL AND {VALID_COORDINATES}
 )
@@ -77,7 +78,8 @@ RACK_OCCUPANCY = f"""
 WITH {REBUILT}
 SELECT stt_id, strftime(crt_dttm, '%Y%m%d') AS ymd, count(*) AS observation_cnt,
        avg(tot_prk_cnt / tot_rack_cnt) AS mean_fill, max(tot_prk_cnt / tot_rack_cnt) AS max_fill,
-       count(*) FILTER (tot_prk_cnt = 0) AS empty_cnt, count(*) FILTER (tot_prk_cnt >= tot_rack_cnt) AS full_cnt
+       count(*) FILTER (tot_prk_cnt = 0) AS empty_cnt,
+       count(*) FILTER (tot_prk_cnt >= tot_rack_cnt) AS full_cnt
 FROM observations
 WHERE tot_rack_cnt > 0 AND tot_prk_cnt >= 0
 GROUP BY stt_id, ymd
@@ -89,7 +91,8 @@ WITH logs AS (
     UNION ALL
     SELECT 'person_messages', msg_partition, msg_offset, msg_ts FROM person_messages
 )
-SELECT log_name, msg_partition, lag(msg_offset) OVER in_order + 1 AS first_missing, msg_offset - 1 AS last_missing,
+SELECT log_name, msg_partition, lag(msg_offset) OVER in_order + 1 AS first_missing,
+       msg_offset - 1 AS last_missing,
        msg_offset - lag(msg_offset) OVER in_order - 1 AS missing_cnt,
        lag(msg_ts) OVER in_order AS ts_before, msg_ts AS ts_after
 FROM logs

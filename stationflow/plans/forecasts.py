@@ -11,11 +11,17 @@ _REQUEST_INPUTS = ("forecast_requests", "rent_history", "prior_hourly_stats", "h
 
 def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes expected at the station and time of each request."""
-    requests, statistics, holidays = read_tables(spark, data_dir, "forecast_requests", "prior_hourly_stats", "holiday_calendar")
-    answers = forecasts.with_station_forecast(requests, statistics, holidays)
+    inputs = read_tables(spark, data_dir, "forecast_requests", "prior_hourly_stats", "holiday_calendar")
+    answers = forecasts.station_forecast(*inputs)
     return answers.select("request_id", "stt_id", "hh", "day_type", "sample_cnt", "expected_prk_cnt")
 
 
+def weekday_availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes expected at the station and time of each request, by day of the week."""
+    answers = forecasts.weekday_forecast(*read_tables(spark, data_dir, "forecast_requests", "rent_history"))
+    return answers.select("request_id", "stt_id", "day_of_week", "hh", "sample_cnt", "expected_prk_cnt")
+
+
 def area_availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes expected within a short walk of each request's place."""
     requests, history, statistics, holidays = read_tables(spark, data_dir, *_REQUEST_INPUTS)
@@ -36,7 +42,9 @@ def neighbour_forecast_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the means of earlier days would have predicted each day."""
-    return forecasts.backtest(*read_tables(spark, data_dir, "rent_history", "prior_hourly_stats", "holiday_calendar"))
+    return forecasts.backtest(
+        *read_tables(spark, data_dir, "rent_history", "prior_hourly_stats", "holiday_calendar")
+    )
 
 
 def service_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ placed AS (
     WHERE target_dttm IS NOT NULL AND abs(lttd) <= 90 AND abs(lgtd) <= 180 AND (lttd <> 0 OR lgtd <> 0)
 ),
 distances AS (
-    SELECT request_id, hh, day_type, stt_id, {distance("placed", "positions")} AS distance_m FROM placed, positions
+    SELECT request_id, hh, day_type, stt_id, {distance("placed", "positions")} AS distance_m
+    FROM placed, positions
 ),
 nearby AS (SELECT * FROM distances LEFT JOIN means USING (stt_id, hh, day_type))"""
 
@@ -19,6 +20,21 @@ SELECT request_id, stt_id, hh, day_type, coalesce(total_data_cnt, 0) AS sample_c
 FROM requests LEFT JOIN means USING (stt_id, hh, day_type)
 """
 
+WEEKDAY_AVAILABILITY_FORECAST = """
+WITH asked AS (
+    SELECT request_id, stt_id, (isodow(target_dttm) - 1)::INT AS day_of_week,
+           strftime(target_dttm, '%H') AS hh
+    FROM forecast_requests
+),
+means AS (
+    SELECT stt_id, (isodow(crt_dttm) - 1)::INT AS day_of_week, hh,
+           count(lst_prk_cnt) AS counted, avg(lst_prk_cnt) AS expected_prk_cnt
+    FROM rent_history GROUP BY ALL
+)
+SELECT asked.*, coalesce(counted, 0) AS sample_cnt, expected_prk_cnt
+FROM asked LEFT JOIN means USING (stt_id, day_of_week, hh)
+"""
+
 AREA_AVAILABILITY_FORECAST = f"""
 WITH {_NEARBY}
 SELECT request_id, count(stt_id) AS station_cnt, count(expected_prk_cnt) AS forecast_cnt,
@@ -39,7 +55,8 @@ QUALIFY place <= 3
 FORECAST_BACKTEST = f"""
 WITH {READINGS},
 earlier_days AS (
-    SELECT stt_id, hh, day_type, ymd, sum(sum(lst_prk_cnt)) OVER earlier AS total, sum(count(*)) OVER earlier AS n
+    SELECT stt_id, hh, day_type, ymd,
+           sum(sum(lst_prk_cnt)) OVER earlier AS total, sum(count(*)) OVER earlier AS n
     FROM counted
     GROUP BY stt_id, hh, day_type, ymd
     WINDOW earlier AS (

@@ -19,7 +19,7 @@ def rent_return_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a lake, then correct that for late and corrected snapshots, and list the changes."""
+    """Stream the feed into a lake, apply late and corrected snapshots to it, and list the changes."""
     workspace = Workspace.scratch(spark)
     stream = RentReturnStream(workspace, [LakeSink(workspace)])
     run_replay(stream.writer, replay_table(workspace, data_dir))

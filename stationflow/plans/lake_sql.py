@@ -9,8 +9,10 @@ LATE_DATA_REPAIR = f"""
 WITH stored AS ({STREAM_RENT_RETURN}),
 changed AS (SELECT * FROM ({RENT_RETURN_BACKFILL}) EXCEPT SELECT * FROM stored)
 SELECT stt_id, crt_dttm, if(stored.ymd IS NULL, 'insert', 'update') AS change_type,
-       stored.rent_cnt AS old_rent_cnt, stored.return_cnt AS old_return_cnt, stored.lst_prk_cnt AS old_prk_cnt,
-       changed.rent_cnt AS new_rent_cnt, changed.return_cnt AS new_return_cnt, changed.lst_prk_cnt AS new_prk_cnt
+       stored.rent_cnt AS old_rent_cnt, stored.return_cnt AS old_return_cnt,
+       stored.lst_prk_cnt AS old_prk_cnt,
+       changed.rent_cnt AS new_rent_cnt, changed.return_cnt AS new_return_cnt,
+       changed.lst_prk_cnt AS new_prk_cnt
 FROM changed LEFT JOIN stored USING (stt_id, crt_dttm)
 """
 

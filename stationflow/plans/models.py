@@ -20,6 +20,11 @@ def hourly_rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return rents.evaluate_rent_model(Workspace.scratch(spark), *read_tables(spark, data_dir, *_INPUTS))
 
 
+def week_ahead_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each open station's expected rents for every hour of the coming week."""
+    return rents.week_ahead(Workspace.scratch(spark), *read_tables(spark, data_dir, *_INPUTS))
+
+
 def next_hour_availability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the last week's stock one hour ahead."""
     return next_hour.evaluate_stock_model(Workspace.scratch(spark), *read_tables(spark, data_dir, *_INPUTS))

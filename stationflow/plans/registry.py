@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.plans import availability, demand, feed, forecasts, lake, models, statistics, streams, workforce
+from stationflow.plans import (
+    availability,
+    demand,
+    feed,
+    forecasts,
+    lake,
+    models,
+    statistics,
+    streams,
+    workforce,
+)
 
 Plan = Callable[[SparkSession, str], DataFrame]
 

@@ -71,7 +71,7 @@ decoded AS (SELECT * EXCLUDE (k, v) FROM parsed WHERE crt_dttm IS NOT NULL)"""
 
 
 def _flows(messages: str, winner: str) -> str:
-    """``clock``, ``observations`` and ``flows`` of decoded messages, where the ``winner`` of copies is ASC or DESC."""
+    """``clock``, ``observations`` and ``flows`` of messages. ``winner``, ASC or DESC, orders copies."""
     return f"""
 steps AS (
     SELECT crt_dttm, count(*) AS message_cnt, count(stt_id) > 0 AS has_station,
@@ -92,7 +92,8 @@ observations AS (
     FROM {messages} m JOIN clock USING (crt_dttm)
     WHERE stt_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY stt_id, crt_dttm ORDER BY msg_ts {winner}, msg_partition {winner}, msg_offset {winner}) = 1
+        PARTITION BY stt_id, crt_dttm
+        ORDER BY msg_ts {winner}, msg_partition {winner}, msg_offset {winner}) = 1
 ),
 falls AS (
     SELECT *, last_value(tot_prk_cnt::BIGINT IGNORE NULLS) OVER (

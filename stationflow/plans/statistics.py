@@ -7,7 +7,7 @@ from stationflow.analytics.readings import distinct_days
 from stationflow.analytics.statistics import daily_increments, weekday_means
 from stationflow.jobs import statistics as daily
 from stationflow.sources.replay import replay_table
-from stationflow.sources.tables import read_table, read_tables
+from stationflow.sources.tables import read_table, read_tables, table_path
 from stationflow.storage.workspace import Workspace
 from stationflow.streaming.rent_return import lake_stream
 from stationflow.streaming.runner import run_replay
@@ -23,28 +23,37 @@ def daily_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_increments(*read_tables(spark, data_dir, "rent_history", "holiday_calendar"))
 
 
+def _workspace_with_history(spark: SparkSession, data_dir: str) -> Workspace:
+    """A workspace whose lake is the history: in place if that is partitioned by day, else loaded from it."""
+    in_place = Workspace.scratch(spark, lake_path=table_path(data_dir, "rent_history"))
+    if in_place.lake().days():
+        return in_place
+    loaded = Workspace.scratch(spark)
+    loaded.lake().append(read_table(spark, data_dir, "rent_history"), "history")
+    return loaded
+
+
 def daily_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history into a lake and run the daily job, which merges the last day into the statistics."""
-    history, prior, holidays = read_tables(spark, data_dir, *_INPUTS)
-    workspace = Workspace.scratch(spark)
-    workspace.lake().append(history, "history")
-    daily.merge_latest_day(workspace, holidays, prior)
+    """The daily job: merge the lake's last day into the statistics."""
+    workspace = _workspace_with_history(spark, data_dir)
+    daily.merge_latest_day(workspace, *read_tables(spark, data_dir, "holiday_calendar", "prior_hourly_stats"))
     return workspace.statistics().read()
 
 
 def stats_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add every closed day to the statistics, in as many runs as it takes, and show the last day applied."""
+    """Add every closed day to the statistics exactly once, over as many runs as it takes."""
     history, prior, holidays = read_tables(spark, data_dir, *_INPUTS)
     statistics = Workspace.scratch(spark).statistics()
     statistics.create(prior)
     closed_days = distinct_days(history)[:-1]
     while daily.applied_days(statistics) != closed_days:
         daily.apply_days(statistics, history, closed_days, holidays, CATCH_UP_DAYS_PER_RUN)
-    return statistics.read().withColumn("applied_ymd", F.lit(max(daily.applied_days(statistics), default=None)).cast("string"))
+    last_applied = max(daily.applied_days(statistics), default=None)
+    return statistics.read().withColumn("applied_ymd", F.lit(last_applied).cast("string"))
 
 
 def stats_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the statistics of all days, then take the duplicate lake rows out of them, and list the changes."""
+    """Publish the statistics of all days, take duplicate lake rows out again, and list the changes."""
     history, prior, holidays = read_tables(spark, data_dir, *_INPUTS)
     statistics = Workspace.scratch(spark).statistics()
     statistics.create(prior)
@@ -54,11 +63,13 @@ def stats_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each station's mean stock by day of the week and hour."""
-    return Workspace.scratch(spark).save("weekday_hour_means", weekday_means(read_table(spark, data_dir, "rent_history")))
+    return Workspace.scratch(spark).save(
+        "weekday_hour_means", weekday_means(read_table(spark, data_dir, "rent_history"))
+    )
 
 
 def feed_to_forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole service: stream the feed into the existing lake, merge the closed days, publish the means."""
+    """The whole service: stream into the existing lake, merge its closed days, publish the means."""
     history, prior, holidays = read_tables(spark, data_dir, *_INPUTS)
     workspace = Workspace.scratch(spark)
     workspace.lake().append(history, "history")

@@ -28,7 +28,8 @@ WHERE old_cnt <> new_cnt
 """
 
 WEEKDAY_HOUR_MEANS = """
-SELECT stt_id, (isodow(crt_dttm) - 1)::INT AS day_of_week, hh, coalesce(sum(lst_prk_cnt), 0)::BIGINT AS sum_prk_cnt,
+SELECT stt_id, (isodow(crt_dttm) - 1)::INT AS day_of_week, hh,
+       coalesce(sum(lst_prk_cnt), 0)::BIGINT AS sum_prk_cnt,
        count(lst_prk_cnt) AS total_data_cnt, count(DISTINCT ymd) FILTER (lst_prk_cnt IS NOT NULL) AS day_cnt,
        avg(lst_prk_cnt) AS mean_prk_cnt
 FROM rent_history

@@ -118,7 +118,9 @@ def stream_broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_person_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the stream of member profiles into a table."""
     workspace = Workspace.scratch(spark)
-    run_replay(partial(ingest.ingest_persons, workspace), replay_table(workspace, data_dir, "person_messages"))
+    run_replay(
+        partial(ingest.ingest_persons, workspace), replay_table(workspace, data_dir, "person_messages")
+    )
     return workspace.entry(ingest.PERSON_TABLE).read()
 
 
@@ -138,5 +140,7 @@ def stream_skill_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the adverts per skill current as CSV files are uploaded."""
     workspace = Workspace.scratch(spark)
     counts = boards.SkillCounts(workspace, *read_tables(spark, data_dir, "job_skills", "skills"))
-    run_replay(counts.writer, Replay(workspace, "uploads", read_uploads(spark, data_dir, "job_skills"), "file_id"))
+    run_replay(
+        counts.writer, Replay(workspace, "uploads", read_uploads(spark, data_dir, "job_skills"), "file_id")
+    )
     return counts.read()

@@ -30,7 +30,8 @@ SELECT * FROM flows
 
 LATE_MESSAGES = f"""
 WITH {STREAMED}
-SELECT msg_partition, msg_offset, stt_id, crt_dttm, clock_dttm, date_diff('second', crt_dttm, clock_dttm) AS late_by_s
+SELECT msg_partition, msg_offset, stt_id, crt_dttm, clock_dttm,
+       date_diff('second', crt_dttm, clock_dttm) AS late_by_s
 FROM arrivals
 WHERE crt_dttm < clock_dttm
 """
@@ -53,7 +54,8 @@ alerts AS (
     QUALIFY raised <> lag(lst_prk_cnt <= 0, 1, false) OVER (PARTITION BY stt_id ORDER BY crt_dttm)
 )
 SELECT stt_id, crt_dttm, if(raised, 'raised', 'cleared') AS alert_type, lst_prk_cnt,
-       if(raised, NULL, date_diff('second', lag(crt_dttm) OVER (PARTITION BY stt_id ORDER BY crt_dttm), crt_dttm))
+       if(raised, NULL,
+          date_diff('second', lag(crt_dttm) OVER (PARTITION BY stt_id ORDER BY crt_dttm), crt_dttm))
            AS open_s
 FROM alerts
 """
@@ -61,7 +63,8 @@ FROM alerts
 STREAM_STATION_SILENCES = f"""
 WITH {STREAMED},
 reports AS (
-    SELECT *, lead(crt_dttm) OVER (PARTITION BY stt_id, session_id ORDER BY crt_dttm) AS next_dttm FROM observations
+    SELECT *, lead(crt_dttm) OVER (PARTITION BY stt_id, session_id ORDER BY crt_dttm) AS next_dttm
+    FROM observations
 )
 SELECT stt_id, crt_dttm AS last_seen_dttm, coalesce(next_dttm, session_end_dttm) AS until_dttm,
        date_diff('second', crt_dttm, until_dttm) AS silent_s, next_dttm IS NOT NULL AS resumed
@@ -100,7 +103,9 @@ FROM asked LEFT JOIN found USING (request_id)
 
 STREAM_STATION_BOARD = f"""
 WITH {DECODED},
-seen AS (SELECT stt_id, max(crt_dttm) AS last_seen_dttm FROM decoded WHERE stt_id IS NOT NULL GROUP BY stt_id),
+seen AS (
+    SELECT stt_id, max(crt_dttm) AS last_seen_dttm FROM decoded WHERE stt_id IS NOT NULL GROUP BY stt_id
+),
 newest AS (
     SELECT stt_id, crt_dttm AS counted_dttm, tot_prk_cnt, tot_rack_cnt, stt_nm
     FROM decoded WHERE tot_prk_cnt IS NOT NULL

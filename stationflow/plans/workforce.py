@@ -23,7 +23,9 @@ def load_company_industries_csv(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_company_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the uploaded headcounts into the table of each company's latest one."""
     files = read_uploads(spark, data_dir, "employee_counts")
-    return exports.upsert_headcounts(Workspace.scratch(spark), files, read_table(spark, data_dir, "employee_counts"))
+    return exports.upsert_headcounts(
+        Workspace.scratch(spark), files, read_table(spark, data_dir, "employee_counts")
+    )
 
 
 def industry_headcount_growth(spark: SparkSession, data_dir: str) -> DataFrame:

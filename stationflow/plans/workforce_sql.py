@@ -4,7 +4,8 @@ from stationflow.plans.shared_sql import integer, time, upload_records
 
 LOAD_EMPLOYEE_COUNTS_CSV = f"""
 WITH {upload_records("employee_counts")}
-SELECT file_id, {integer("fields[1]", "BIGINT")} AS company_id, {integer("fields[2]", "BIGINT")} AS employee_count,
+SELECT file_id, {integer("fields[1]", "BIGINT")} AS company_id,
+       {integer("fields[2]", "BIGINT")} AS employee_count,
        {integer("fields[3]", "BIGINT")} AS follower_count, {time("fields[4]")} AS time_recorded,
        len(fields) <> 4
        OR list_count(fields) <> list_count([company_id, employee_count, follower_count, year(time_recorded)])

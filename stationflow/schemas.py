@@ -38,3 +38,8 @@ TABLES = {
     "skills": SKILLS,
     "csv_uploads": CSV_UPLOADS,
 }
+
+
+def columns(schema: str) -> list[str]:
+    """The column names of one of these flat schemas."""
+    return [column.split()[0] for column in schema.split(",")]

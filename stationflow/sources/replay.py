@@ -5,30 +5,38 @@ import math
 from pyspark.sql import DataFrame
 
 from stationflow.sources.files import read_parquet_stream
-from stationflow.sources.tables import read_table, spread
-from stationflow.storage.folders import OwnFolder
+from stationflow.sources.tables import read_table
+from stationflow.storage.folders import Folder, OwnFolder
 from stationflow.storage.workspace import Workspace
 
 ROWS_PER_CORE = 1_000_000
 
+_MIN_ROWS_PER_FILE = 2_000
+
 
 class Replay:
     """Cuts a log into consecutive slices, which are then released one at a time to a file stream.
 
     Rows with the same ``order`` value, a time or a number, stay together. A slice holds about
     ``batch_limit`` rows at most, by default `ROWS_PER_CORE` for each core, and there are at least two
-    slices if the values differ. The log is copied once, into the workspace, and never sorted. A replay of
+    slices if the values differ. The log is copied once, into the workspace, and never shuffled. A replay of
     the same ``name`` goes on where the last one stopped, so nothing is delivered twice.
     """
 
     def __init__(
-        self, workspace: Workspace, name: str, log: DataFrame, order: str = "msg_ts", batch_limit: int | None = None
+        self,
+        workspace: Workspace,
+        name: str,
+        log: DataFrame,
+        order: str = "msg_ts",
+        batch_limit: int | None = None,
     ):
         replays = workspace.root / "replays"
         self._own_copy: OwnFolder | None = None
         if not (replays / name).exists():
-            with replays.publishing(name) as self._own_copy:
-                _with_slice(log, order, batch_limit).write.partitionBy("slice").parquet((self._own_copy / "waiting").path)
+            with replays.publishing(name) as copy:
+                _write_slices(log, order, batch_limit, copy / "waiting")
+            self._own_copy = copy
 
         self._waiting, self._released = replays / name / "waiting", replays / name / "released"
         self._slices = sorted(int(entry.removeprefix("slice=")) for entry in self._waiting.names("slice="))
@@ -51,17 +59,24 @@ class Replay:
             self._own_copy.remove(self._released.name)
 
 
-def replay_table(workspace: Workspace, data_dir: str, name: str = "station_messages", order: str = "msg_ts") -> Replay:
+def replay_table(
+    workspace: Workspace, data_dir: str, name: str = "station_messages", order: str = "msg_ts"
+) -> Replay:
     """A replay of one of the input tables."""
     return Replay(workspace, name, read_table(workspace.spark, data_dir, name), order)
 
 
-def _with_slice(log: DataFrame, order: str, batch_limit: int | None) -> DataFrame:
-    batch_limit = batch_limit or ROWS_PER_CORE * log.sparkSession.sparkContext.defaultParallelism
+def _write_slices(log: DataFrame, order: str, batch_limit: int | None, folder: Folder) -> None:
+    """Write each slice as about one file per core, of equal length, so that its batch is spread evenly."""
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    batch_limit = batch_limit or ROWS_PER_CORE * cores
     row_cnt, cuts = _measure(log, order, slices=2)
     if row_cnt > 2 * batch_limit:
         _, cuts = _measure(log, order, slices=math.ceil(row_cnt / batch_limit))
-    return spread(log, *log.columns).selectExpr("*", f"{_slice_number(order, cuts)} AS slice")
+
+    rows_per_file = max(math.ceil(row_cnt / (len(cuts) + 1) / cores), _MIN_ROWS_PER_FILE)
+    sliced = log.selectExpr("*", f"{_slice_number(order, cuts)} AS slice")
+    sliced.write.option("maxRecordsPerFile", rows_per_file).partitionBy("slice").parquet(folder.path)
 
 
 def _measure(log: DataFrame, order: str, slices: int) -> tuple[int, list[str]]:

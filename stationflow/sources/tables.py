@@ -5,12 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from stationflow import schemas
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file, or a folder of them that may be partitioned."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `schemas.TABLES`, under its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order of their ``names``."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -22,11 +28,11 @@ def read_messages(spark: SparkSession, data_dir: str, name: str = "station_messa
 def read_uploads(spark: SparkSession, data_dir: str, data_set: str) -> DataFrame:
     """The unparsed CSV files of one data set: ``file_id`` and ``file_text``."""
     uploads = read_table(spark, data_dir, "csv_uploads")
-    return uploads.where(uploads["data_set"] == data_set).select("file_id", "file_text")
+    return spread(uploads.where(uploads["data_set"] == data_set).select("file_id", "file_text"), "file_id")
 
 
 def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Deal the rows out to all cores, by a hash of the columns ``by``, if the scan would leave half of them idle.
+    """Deal the rows out to all cores, hashed ``by`` some columns, if the scan would leave half of them idle.
 
     Payloads compress so well that a single split can hold minutes of parsing. Large inputs have enough
     splits and are left as they are.

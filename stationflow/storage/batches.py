@@ -1,7 +1,7 @@
 """A table that a stream extends batch by batch, without rewriting what is already final."""
 
 from collections import deque
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from stationflow.sources.tables import empty_table
 from stationflow.storage.folders import Folder, OwnFolder
 from stationflow.storage.versioned import KEPT_VERSIONS
 
+_PREFIX = "batch="
 _PENDING = "settled=false"
 
 
@@ -27,10 +28,16 @@ class BatchTable:
         self.schema = schema
         self._written: deque[OwnFolder] = deque()
 
+    @classmethod
+    def find(cls, spark: SparkSession, folder: Folder) -> Self | None:
+        """The table in ``folder``, with the schema it was written under; None if there is no such table."""
+        names = folder.names(_PREFIX)
+        return cls(spark, folder, (folder / names[-1]).read_notes()["schema"]) if names else None
+
     def includes_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch was written already. Spark only ever repeats its last one."""
         if self._batch(batch_id + 1).exists():
-            raise RuntimeError(f"{self.folder.path} is past batch {batch_id}: the stream's checkpoint was lost")
+            raise RuntimeError(f"{self.folder.path} is past batch {batch_id}: the checkpoint was lost")
         return self._batch(batch_id).exists()
 
     def write(self, batch_id: int, rows: DataFrame, settled: Column | bool = True, **notes: Any) -> None:
@@ -41,8 +48,7 @@ class BatchTable:
         layout = StructType.fromDDL(f"{self.schema}, settled boolean")
         with self.folder.publishing(self._batch(batch_id).name) as batch:
             flagged.to(layout).write.partitionBy("settled").parquet(batch.path)
-            if notes:
-                batch.write_notes(notes)
+            batch.write_notes({"schema": self.schema, **notes})
         self._written.append(batch)
         if len(self._written) > KEPT_VERSIONS:
             self._written.popleft().remove(_PENDING)
@@ -59,12 +65,14 @@ class BatchTable:
         return self._batch(batch_id - 1).read_notes() if batch_id else {}
 
     def read(self) -> DataFrame:
-        batch_ids = [int(name.removeprefix("batch=")) for name in self.folder.names("batch=")]
+        """All settled rows, and the rows that the last batch left open."""
+        batch_ids = [int(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX)]
         if not batch_ids:
             return empty_table(self.spark, self.schema)
         last = max(batch_ids)
-        stored = self.spark.read.schema(f"{self.schema}, batch bigint, settled boolean").parquet(self.folder.path)
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint, settled boolean")
+        stored = reader.parquet(self.folder.path)
         return stored.where(f"batch = {last} OR (batch < {last} AND settled)").drop("batch", "settled")
 
     def _batch(self, batch_id: int) -> Folder:
-        return self.folder / f"batch={batch_id}"
+        return self.folder / f"{_PREFIX}{batch_id}"

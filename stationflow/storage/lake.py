@@ -1,10 +1,13 @@
 """The lake: rents and returns as plain Parquet in ``ymd=.../hh=...`` folders."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow import schemas
+from stationflow.sources.tables import empty_table
 from stationflow.storage.catalog import CatalogEntry
 from stationflow.storage.folders import Folder
 
@@ -40,19 +43,21 @@ class Lake:
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no lake at {self.folder.path}")
         if self._rewrite.exists():
-            raise RuntimeError(f"a rewrite of {self.folder.path} is running, or was stopped and must be run again")
+            raise RuntimeError(f"a rewrite of {self.folder.path} is running, or stopped and must be rerun")
         self.create()
         self.spark.catalog.recoverPartitions(self.entry.name)
 
-    def read(self) -> DataFrame:
-        """All rows, each once, even if a rewrite was stopped halfway. ``ymd`` and ``hh`` stay text."""
-        reader = self.spark.read.schema(schemas.RENT_HISTORY)
-        live, staged = reader.parquet(self.folder.path), self._rewrite / "new"
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """All rows, each once, even if a rewrite was stopped halfway. ``ymd`` and ``hh`` stay text.
+
+        Given ``days``, the files of other days are not even listed.
+        """
+        live, staged = self._read(self.folder, days), self._rewrite / "new"
         waiting = [f"{day}/{hour}" for day in staged.names("ymd=") for hour in (staged / day).names("hh=")]
         if not waiting:
             return live
         superseded = F.format_string("ymd=%s/hh=%s", "ymd", "hh").isin(waiting)
-        return live.where(~superseded).unionByName(reader.parquet(staged.path))
+        return live.where(~superseded).unionByName(self._read(staged, days))
 
     def days(self) -> list[str]:
         """The days that have a partition, in order, found without reading a row."""
@@ -60,7 +65,7 @@ class Lake:
 
     def files(self) -> DataFrame:
         """``ymd``, ``hh``, ``file_cnt`` and ``byte_cnt`` of every hour, from the listing alone."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder.path)
+        listing = self.spark.read.load(self.folder.path, format="binaryFile", recursiveFileLookup=True)
         place = r"/ymd=([^/]*)/hh=([^/]*)/[^/]*$"
         return listing.groupBy(
             F.regexp_extract("path", place, 1).alias("ymd"), F.regexp_extract("path", place, 2).alias("hh")
@@ -101,6 +106,13 @@ class Lake:
                 (new / day / hour).move_to(live)
         self._rewrite.move_to((self.folder / "_replaced").new_child("rewrite-"))
 
+    def _read(self, folder: Folder, days: Collection[str] | None) -> DataFrame:
+        reader = self.spark.read.schema(schemas.RENT_HISTORY).option("basePath", folder.path)
+        if days is None:
+            return reader.parquet(folder.path)
+        paths = [(folder / name).path for name in folder.names("ymd=") if name.removeprefix("ymd=") in days]
+        return reader.parquet(*paths) if paths else empty_table(self.spark, schemas.RENT_HISTORY)
+
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         layout = StructType.fromDDL(schemas.RENT_HISTORY)
         rows.to(layout).write.partitionBy(*PARTITION_COLUMNS).parquet(folder.path)

@@ -1,13 +1,16 @@
 """Intermediate results that survive the loss of executors."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.storage.folders import Folder, OwnFolder
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A fresh folder inside the shared one that ``spark.checkpoint.dir`` names.
@@ -28,12 +31,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and read them back.
 
     This cuts the lineage, and it gives the planner the real size, so that it broadcasts the result only if
-    that is small.
+    that is small. The files last until the end of the enclosing `scratch_scope`, if there is one.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    if clean_up := _clean_up.get():
+        clean_up.callback(folder.remove)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what `materialize` writes inside a ``with`` block at its end. Use the results before that."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
 
 
 @contextmanager
@@ -44,3 +57,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cache_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that keeps any number of DataFrames `cached` until the ``with`` block ends."""
+    with ExitStack() as caches:
+        yield lambda rows: caches.enter_context(cached(rows))

@@ -3,7 +3,7 @@
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +45,14 @@ class VersionedTable:
         self.entry = entry
         self._written: deque[OwnFolder] = deque()
 
+    @classmethod
+    def find(cls, spark: SparkSession, folder: Folder) -> Self | None:
+        """The table in ``folder``, with the schema of its current version; None if there is no such table."""
+        names = folder.names(_PREFIX)
+        if not names:
+            return None
+        return cls(spark, folder, spark.read.parquet((folder / names[-1]).path).schema.toDDL())
+
     def snapshot(self) -> Snapshot:
         """The current version; number 0, without rows, if nothing was published yet."""
         names = self.folder.names(_PREFIX)
@@ -55,6 +63,7 @@ class VersionedTable:
         return Snapshot(int(version.name.removeprefix(_PREFIX)), rows, version.read_notes())
 
     def read(self) -> DataFrame:
+        """The rows of the current version."""
         return self.snapshot().rows
 
     def create(self, initial: DataFrame | None = None, **notes: Any) -> None:

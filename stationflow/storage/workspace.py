@@ -1,5 +1,7 @@
 """Where one installation keeps its tables, models and stream positions."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow import schemas
@@ -11,33 +13,42 @@ from stationflow.storage.scratch import scratch_folder
 from stationflow.storage.versioned import VersionedTable
 
 DEFAULT_DATABASE = "stationflow"
+LAKE_TABLE = "rent_history"
+STATISTICS_TABLE = "station_hourly_stats"
 
 
 class Workspace:
-    """A root folder on shared storage, and the catalog database through which SQL sees its tables."""
+    """A root folder on shared storage, and the catalog database through which SQL sees its tables.
+
+    Each table is a folder below the root. ``lake_path`` adopts an existing lake that lies elsewhere.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE, lake_path: str | None = None
+    ):
         self.spark = spark
         self.root = Folder.at(spark, root)
         self.database = database
+        self._lake_folder = Folder.at(spark, lake_path) if lake_path else self.root / LAKE_TABLE
         self._tables: dict[tuple[str, str], VersionedTable] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Workspace":
+    def scratch(cls, spark: SparkSession, lake_path: str | None = None) -> Self:
         """A new, empty workspace with a database of its own, for one-off runs."""
         folder = scratch_folder(spark)
-        return cls(spark, folder.path, folder.name)
+        return cls(spark, folder.path, folder.name, lake_path)
 
     def entry(self, name: str) -> CatalogEntry:
+        """A table's place in the catalog."""
         return CatalogEntry(self.spark, self.database, self.root.path, name)
 
     def lake(self) -> Lake:
         """The table of rents and returns."""
-        return Lake(self.spark, self.root / "rent_history", self.entry("rent_history"))
+        return Lake(self.spark, self._lake_folder, self.entry(LAKE_TABLE))
 
     def statistics(self) -> VersionedTable:
         """The cumulative parked-bike statistics that the daily jobs maintain."""
-        return self.table("station_hourly_stats", schemas.HOURLY_STATS)
+        return self.table(STATISTICS_TABLE, schemas.HOURLY_STATS)
 
     def table(self, name: str, schema: str, in_catalog: bool = True) -> VersionedTable:
         """A table that is replaced as a whole."""
@@ -49,11 +60,29 @@ class Workspace:
         return BatchTable(self.spark, self.root / name, schema)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of the table ``name`` and read that back."""
+        """Make ``rows`` the content of the table ``name`` and read that back.
+
+        A table keeps its columns for life, so one job cannot overwrite another's by a slip of the name.
+        """
         table = self.table(name, rows.schema.toNullable().toDDL())
-        table.publish(rows, table.snapshot())
+        current = table.snapshot()
+        if current.number > 0 and self.read(name).dtypes != rows.dtypes:
+            raise ValueError(f"the table {name} exists already, with other columns")
+        table.publish(rows, current)
         return table.read()
 
+    def table_names(self) -> list[str]:
+        """The names that `read` may know."""
+        return sorted({LAKE_TABLE, *self.root.names()} - {"checkpoints", "replays"})
+
+    def read(self, name: str) -> DataFrame:
+        """The current content of any table, for readers that know neither its kind nor its schema."""
+        if name == LAKE_TABLE:
+            return self.lake().read()
+        folder = self.root / name
+        table = VersionedTable.find(self.spark, folder) or BatchTable.find(self.spark, folder)
+        return table.read() if table else self.spark.read.parquet(folder.path)
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which Spark saves a stream's read position."""
         return (self.root / "checkpoints" / stream).path

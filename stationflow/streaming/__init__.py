@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 Each job takes a streaming DataFrame, from a broker, a folder or a replayed log, and returns a writer that
-`runner` starts. Jobs keep nothing in memory between batches, so batch cuts and restarts never change a result.
+`runner` starts. Jobs keep nothing in memory between batches, so they can be stopped at any time.
 """

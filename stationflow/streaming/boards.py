@@ -17,7 +17,7 @@ from stationflow.streaming.runner import BatchJob
 
 
 class StationBoard(BatchJob):
-    """Every station's newest count. A late older poll or a null count never overwrites it; a correction does."""
+    """Every station's newest count. A correction overwrites it; an older poll or a null count never does."""
 
     NAME = "station_board"
     SCHEMA = (
@@ -66,7 +66,13 @@ class Demographics(BatchJob):
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         added = persons(messages).selectExpr(
-            "country", "city", "1 AS message_cnt", "int(age IS NOT NULL) AS age_cnt", "age AS age_total", "age AS min_age", "age AS max_age"
+            "country",
+            "city",
+            "1 AS message_cnt",
+            "int(age IS NOT NULL) AS age_cnt",
+            "age AS age_total",
+            "age AS min_age",
+            "age AS max_age",
         )
 
         def add_to(totals: DataFrame) -> DataFrame:
@@ -84,9 +90,10 @@ class Demographics(BatchJob):
 
 
 class SkillCounts(BatchJob):
-    """Adverts per skill, starting from an export and growing with every uploaded file (``file_id``, ``file_text``).
+    """Adverts per skill, starting from an export and growing with every uploaded file.
 
-    Records that are malformed or have no advert id are kept in `rejected`.
+    The stream has ``file_id`` and ``file_text``. Records that are malformed or have no advert id are kept
+    in `rejected`.
     """
 
     NAME = "skill_counts"
@@ -102,6 +109,10 @@ class SkillCounts(BatchJob):
         is_rejected = F.expr("malformed OR job_id IS NULL")
         with cached(csv_records(files, schemas.JOB_SKILLS)) as records:
             self.rejected.write(batch_id, records.where(is_rejected))
-            added = adverts_per_skill(records.where(~is_rejected), self.skills).withColumn("uploaded_count", F.col("job_count"))
+            added = adverts_per_skill(records.where(~is_rejected), self.skills).withColumn(
+                "uploaded_count", F.col("job_count")
+            )
             totals = [F.sum(name).alias(name) for name in ("job_count", "uploaded_count")]
-            self.table.apply_batch(batch_id, lambda counts: counts.unionByName(added).groupBy("skill_name").agg(*totals))
+            self.table.apply_batch(
+                batch_id, lambda counts: counts.unionByName(added).groupBy("skill_name").agg(*totals)
+            )

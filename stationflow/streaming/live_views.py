@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow import schemas
-from stationflow.analytics.statistics import STATS_KEY, add_increments, daily_increments, mean_parked, with_day_type
-from stationflow.feed.clock import MAX_GAP_S
-from stationflow.functions.times import from_seconds, hour_start
+from stationflow.analytics.statistics import (
+    STATS_KEY,
+    add_increments,
+    daily_increments,
+    mean_parked,
+    with_day_type,
+)
+from stationflow.functions.times import from_seconds, hour_start, to_seconds
+from stationflow.operators.ranking import greatest_per_key
 from stationflow.operators.sequences import with_next, with_previous
+from stationflow.storage.scratch import cached
 from stationflow.storage.workspace import Workspace
-from stationflow.streaming.rent_return import FeedBatch, Sink
+from stationflow.streaming.feed_batch import FeedBatch
+from stationflow.streaming.rent_return import Sink
 
 TREND_PERIOD = "30 minutes"
 TREND_STEP = "10 minutes"
@@ -39,14 +47,21 @@ class LiveStatistics(Sink):
 class SlidingDemand(Sink):
     """Each station's rents and returns over `TREND_PERIOD`, for periods that start every `TREND_STEP`."""
 
-    SCHEMA = "stt_id string, period_start timestamp_ntz, reading_cnt bigint, rent_total bigint, return_total bigint"
+    SCHEMA = (
+        "stt_id string, period_start timestamp_ntz, "
+        "reading_cnt bigint, rent_total bigint, return_total bigint"
+    )
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace.batch_table("sliding_demand", self.SCHEMA))
 
     def write(self, batch: FeedBatch) -> None:
         added = batch.flows.withColumn("period", F.window("crt_dttm", TREND_PERIOD, TREND_STEP)).selectExpr(
-            "stt_id", "period.start AS period_start", "1 AS reading_cnt", "rent_cnt AS rent_total", "return_cnt AS return_total"
+            "stt_id",
+            "period.start AS period_start",
+            "1 AS reading_cnt",
+            "rent_cnt AS rent_total",
+            "return_cnt AS return_total",
         )
         totals = (
             self.table.pending_before(batch.id)
@@ -62,8 +77,9 @@ class ForecastDeviation(Sink):
     """Each station's mean stock per hour beside what the stored statistics expected."""
 
     SCHEMA = (
-        "stt_id string, ymd string, hh string, hour_start timestamp_ntz, day_type string, reading_cnt bigint, "
-        "stock_total bigint, actual_mean double, expected_mean double, actual_ratio double"
+        "stt_id string, ymd string, hh string, hour_start timestamp_ntz, day_type string, "
+        "reading_cnt bigint, stock_total bigint, "
+        "actual_mean double, expected_mean double, actual_ratio double"
     )
 
     def __init__(self, workspace: Workspace, statistics: DataFrame, holidays: DataFrame):
@@ -99,55 +115,69 @@ class ForecastDeviation(Sink):
 class StockoutAlerts(Sink):
     """One alert when a station runs empty, and one when it is back to `RECOVERED_STOCK` bikes.
 
-    The gap between the two thresholds keeps a station with a single bike from flapping. The log is settled
-    at once; an alert that is still open is also kept as a pending row, which the next batch starts from.
+    The gap between the two thresholds keeps a station with a single bike from flapping. The log only grows.
+    Beside it, `open_alerts` holds the stations that are waiting for bikes, and is published last.
     """
 
-    SCHEMA = "stt_id string, at bigint, alert_type string, lst_prk_cnt int, open_s bigint, carried boolean"
+    SCHEMA = "stt_id string, crt_dttm timestamp_ntz, alert_type string, lst_prk_cnt int, open_s bigint"
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace.batch_table("stockout_alerts", self.SCHEMA))
+        self.open_alerts = workspace.table("open_alerts", "stt_id string, raised_dttm timestamp_ntz")
 
     def write(self, batch: FeedBatch) -> None:
-        decisive = batch.reports.where(f"NOT carried AND at > warm_up_at AND (tot_prk_cnt <= 0 OR tot_prk_cnt >= {RECOVERED_STOCK})")
-        signals = decisive.selectExpr(
-            "stt_id", "at", "IF(tot_prk_cnt <= 0, 'raised', 'cleared') AS alert_type", "tot_prk_cnt AS lst_prk_cnt", "carried"
-        ).unionByName(self.table.pending_before(batch.id).drop("open_s"))
-
-        changes = with_previous(signals, ["stt_id"], ["alert_type"], block=batch.block).where("alert_type != coalesce(prev_alert_type, 'cleared')")
-        alerts = with_previous(changes.select(*signals.columns), ["stt_id"], block=batch.block).where("NOT carried")
-        logged = alerts.selectExpr(*signals.columns, "IF(alert_type = 'cleared', at - prev_at, NULL) AS open_s")
-        still_open = (
-            changes.groupBy("stt_id")
-            .agg(F.max("at").alias("at"), F.max_by("alert_type", "at").alias("alert_type"), F.lit(True).alias("carried"))
-            .where("alert_type = 'raised'")
+        before = self.open_alerts.snapshot()
+        if before.includes_batch(batch.id):
+            return
+        with cached(self._changes(batch, before.rows)) as changes:
+            self.table.write(batch.id, changes.where("NOT carried"))
+            latest = greatest_per_key(changes, ["stt_id"], ["crt_dttm", "alert_type"])
+            still_open = latest.where("alert_type = 'raised'").withColumnRenamed("crt_dttm", "raised_dttm")
+            self.open_alerts.publish(still_open, before, batch_id=batch.id)
+
+    @staticmethod
+    def _changes(batch: FeedBatch, open_alerts: DataFrame) -> DataFrame:
+        """The counts that raise or clear an alert, preceded by the alerts that were open, as ``carried``."""
+        count = F.col("lst_prk_cnt")
+        alert_type = F.when(count <= 0, "raised").when(count >= RECOVERED_STOCK, "cleared")
+        carried = open_alerts.selectExpr("stt_id", "raised_dttm AS crt_dttm", "'raised' AS alert_type")
+        signals = (
+            batch.flows.select("stt_id", "crt_dttm", alert_type.alias("alert_type"), count)
+            .where("alert_type IS NOT NULL")
+            .unionByName(carried, allowMissingColumns=True)
+            .withColumns({"at": to_seconds("crt_dttm"), "carried": count.isNull()})
         )
-        self.table.write(batch.id, logged.unionByName(still_open, allowMissingColumns=True), settled=~F.col("carried"))
-
-    def read(self) -> DataFrame:
-        logged = self.table.read().where("NOT carried")
-        return logged.select("stt_id", from_seconds("at").alias("crt_dttm"), "alert_type", "lst_prk_cnt", "open_s")
+        compared = with_previous(signals, ["stt_id"], ["alert_type"], block=batch.block)
+        changes = compared.where("alert_type != coalesce(prev_alert_type, 'cleared')")
+        open_s = F.expr("IF(alert_type = 'cleared', at - prev_at, NULL)")
+        return with_previous(changes, ["stt_id"], block=batch.block).withColumn("open_s", open_s)
 
 
 class StationSilences(Sink):
-    """Stations that miss polls for longer than `MAX_GAP_S` while the feed itself keeps running.
+    """Stations that miss polls for as long as an outage lasts, while the feed itself keeps running.
 
     A silence is settled when the station resumes or the session ends. Until then it grows with the clock.
     """
 
-    SCHEMA = "stt_id string, last_seen_dttm timestamp_ntz, until_dttm timestamp_ntz, silent_s bigint, resumed boolean"
+    SCHEMA = (
+        "stt_id string, last_seen_dttm timestamp_ntz, until_dttm timestamp_ntz, "
+        "silent_s bigint, resumed boolean"
+    )
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace.batch_table("station_silences", self.SCHEMA))
 
     def write(self, batch: FeedBatch) -> None:
+        max_gap_s = batch.clock.max_gap_s
+        reports = batch.reports.select("stt_id", "session_at", "at")
         session_ends = batch.ticks.groupBy("session_at").agg(F.max("at").alias("session_end_at"))
-        reports = with_next(batch.reports.select("stt_id", "session_at", "at"), ["stt_id", "session_at"], block=batch.block)
+        until = F.coalesce("next_at", "session_end_at", F.lit(batch.clock_before.last_at))
         silences = (
-            reports.where(f"next_at IS NULL OR next_at - at > {MAX_GAP_S}")
+            with_next(reports, ["stt_id", "session_at"], block=batch.block)
+            .where(f"next_at IS NULL OR next_at - at > {max_gap_s}")
             .join(session_ends, "session_at", "left")
-            .withColumn("until_at", F.coalesce("next_at", "session_end_at", F.lit(batch.clock_before.last_at)))
-            .where(f"until_at - at > {MAX_GAP_S}")
+            .withColumn("until_at", until)
+            .where(f"until_at - at > {max_gap_s}")
             .withColumns(
                 {
                     "last_seen_dttm": from_seconds("at"),

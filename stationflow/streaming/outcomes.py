@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stationflow.analytics.forecasts import with_station_forecast
-from stationflow.analytics.readings import distinct_days, stock_readings
+from stationflow.analytics.forecasts import station_forecast
+from stationflow.analytics.readings import stock_readings
 from stationflow.feed.clock import MAX_GAP_S
-from stationflow.functions.times import from_seconds, period_number, to_exact_seconds, ymd_text
+from stationflow.functions.times import from_seconds, hh_text, period_number, to_exact_seconds, ymd_text
 from stationflow.operators.sequences import with_previous
 from stationflow.storage.scratch import cached
 from stationflow.storage.workspace import Workspace
 from stationflow.streaming.rent_return import LakeSink, RentReturnStream
-from stationflow.streaming.runner import checkpointed
+from stationflow.streaming.runner import batch_by_batch
 
 _BUCKET_S = 300
-_WAIT = f"INTERVAL {MAX_GAP_S} SECONDS"
+_WAIT_END = f"target_dttm + INTERVAL {MAX_GAP_S} SECONDS"
+_REQUEST_COLUMNS = ["request_id", "stt_id", "target_dttm", "expected_prk_cnt"]
 
 
 def match_outcomes(requests: DataFrame, readings: DataFrame) -> DataFrame:
@@ -24,26 +25,27 @@ def match_outcomes(requests: DataFrame, readings: DataFrame) -> DataFrame:
     Each reading answers the targets since the reading before it. Those ranges do not overlap, so a request
     matches one reading at most, even at a station that reports every second.
     """
-    answers = (
-        with_previous(readings.select("stt_id", "at", "lst_prk_cnt"), ["stt_id"], within=MAX_GAP_S)
-        .withColumn("answers_from", F.expr(f"coalesce(prev_at + 1, at - {MAX_GAP_S})"))
-        .select(
-            F.expr("stt_id AS answering_id"),
-            F.explode(F.sequence(period_number("answers_from", _BUCKET_S), period_number("at", _BUCKET_S))).alias("bucket"),
-            "answers_from",
-            "at",
-            from_seconds("at").alias("observed_dttm"),
-            F.expr("lst_prk_cnt AS actual_prk_cnt"),
-        )
+    spans = with_previous(readings.select("stt_id", "at", "lst_prk_cnt"), ["stt_id"], within=MAX_GAP_S)
+    buckets = F.sequence(period_number("answers_from", _BUCKET_S), period_number("at", _BUCKET_S))
+    answers = spans.withColumn("answers_from", F.expr(f"coalesce(prev_at + 1, at - {MAX_GAP_S})")).select(
+        F.col("stt_id").alias("answering_id"),
+        F.explode(buckets).alias("bucket"),
+        "answers_from",
+        "at",
+        from_seconds("at").alias("observed_dttm"),
+        F.col("lst_prk_cnt").alias("actual_prk_cnt"),
     )
     asked = requests.withColumn("target_at", F.ceil(to_exact_seconds("target_dttm")).cast("bigint"))
     matches = [
         F.expr("stt_id = answering_id"),
         period_number("target_at", _BUCKET_S) == F.col("bucket"),
-        F.expr(f"target_at BETWEEN answers_from AND at AND observed_dttm <= target_dttm + {_WAIT}"),
+        F.expr(f"target_at BETWEEN answers_from AND at AND observed_dttm <= {_WAIT_END}"),
     ]
     return asked.join(answers, matches, "left").selectExpr(
-        *requests.columns, "observed_dttm", "actual_prk_cnt", "abs(expected_prk_cnt - actual_prk_cnt) AS abs_error"
+        *requests.columns,
+        "observed_dttm",
+        "actual_prk_cnt",
+        "abs(expected_prk_cnt - actual_prk_cnt) AS abs_error",
     )
 
 
@@ -63,8 +65,7 @@ class ForecastOutcomes:
         self.workspace = workspace
         self.statistics = statistics
         self.holidays = holidays
-        self.lake = LakeSink(workspace)
-        self.feed = RentReturnStream(workspace, [self.lake])
+        self.feed = RentReturnStream(workspace, [LakeSink(workspace)])
         self.table = workspace.batch_table("forecast_outcomes", self.SCHEMA)
 
     def writer(self, messages: DataFrame, requests: DataFrame) -> DataStreamWriter:
@@ -75,21 +76,29 @@ class ForecastOutcomes:
             self.process(feed, rows.where("request_id IS NOT NULL").select(*requests.columns), batch_id)
 
         both = messages.unionByName(requests, allowMissingColumns=True)
-        return checkpointed(both, self.workspace, "forecast_outcomes").foreachBatch(process_both)
+        return batch_by_batch(both, self.workspace, "forecast_outcomes", process_both)
 
     def process(self, messages: DataFrame, requests: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch of each stream. The same batch may be delivered again after a crash."""
         self.feed.process(messages, batch_id)
         now = from_seconds(self.feed.clock().last_at)
-        columns = ["request_id", "stt_id", "target_dttm", "expected_prk_cnt"]
-        asked = with_station_forecast(requests.dropna(subset=["stt_id", "target_dttm"]), self.statistics, self.holidays)
-
-        with cached(asked.select(*columns).unionByName(self.table.pending_before(batch_id).select(*columns))) as waiting:
-            wait_end = f"target_dttm + {_WAIT}"
-            due = waiting.where(F.col("target_dttm") <= now)
-            days = distinct_days(due.select(F.explode(F.array(ymd_text("target_dttm"), ymd_text(wait_end))).alias("ymd")))
-            readings = stock_readings(self.lake.read().where(F.col("ymd").isin(days)))
-            settled = F.isnotnull("observed_dttm") | (F.expr(wait_end) < now)
+
+        answerable = requests.dropna(subset=["stt_id", "target_dttm"])
+        asked = station_forecast(answerable, self.statistics, self.holidays).select(*_REQUEST_COLUMNS)
+        asked_earlier = self.table.pending_before(batch_id).select(*_REQUEST_COLUMNS)
+        with cached(asked.unionByName(asked_earlier)) as waiting:
+            readings = self._readings_for(waiting.where(F.col("target_dttm") <= now))
+            settled = F.isnotnull("observed_dttm") | (F.expr(_WAIT_END) < now)
             self.table.write(batch_id, match_outcomes(waiting, readings), settled)
 
     def read(self) -> DataFrame:
+        """Every request so far, with its outcome if that is known."""
         return self.table.read()
+
+    def _readings_for(self, due: DataFrame) -> DataFrame:
+        """The readings of just those days and hours of the lake that can answer the ``due`` requests."""
+        ends = due.selectExpr(f"explode(array(target_dttm, {_WAIT_END})) AS end_dttm")
+        days, hours = ends.agg(
+            F.collect_set(ymd_text("end_dttm")), F.collect_set(hh_text("hour(end_dttm)"))
+        ).first()
+        return stock_readings(self.workspace.lake().read(days).where(F.col("hh").isin(hours)))

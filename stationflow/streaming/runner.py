@@ -22,6 +22,21 @@ def checkpointed(stream: DataFrame, workspace: Workspace, name: str) -> DataStre
     return stream.writeStream.option("checkpointLocation", workspace.checkpoint(name))
 
 
+def batch_by_batch(
+    stream: DataFrame, workspace: Workspace, name: str, process: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A `checkpointed` writer that calls ``process`` with the rows and the number of each micro-batch."""
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        # Lets cached steps shrink to the size of the batch. A stream has its own session, so nothing leaks.
+        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        log.debug("%s: batch %d starts", name, batch_id)
+        process(rows, batch_id)
+        log.debug("%s: batch %d is done", name, batch_id)
+
+    return checkpointed(stream, workspace, name).foreachBatch(handle)
+
+
 class BatchJob(ABC):
     """A stream job that maintains one table, a micro-batch at a time."""
 
@@ -36,9 +51,11 @@ class BatchJob(ABC):
         """Apply one micro-batch. The same batch may be delivered again after a crash."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return checkpointed(stream, self.workspace, self.NAME).foreachBatch(self.process)
+        """The job over ``stream``, ready to be started."""
+        return batch_by_batch(stream, self.workspace, self.NAME, self.process)
 
     def read(self) -> DataFrame:
+        """The table as of the last batch."""
         return self.table.read()
 
 
@@ -52,7 +69,9 @@ def run_stream(writer: DataStreamWriter, follow: bool = False) -> None:
             for progress in query.recentProgress:
                 if progress.batchId > reported and "addBatch" in progress.durationMs:
                     reported = progress.batchId
-                    log.info("batch %d: %d rows in %d ms", reported, progress.numInputRows, progress.batchDuration)
+                    log.info(
+                        "batch %d: %d rows in %d ms", reported, progress.numInputRows, progress.batchDuration
+                    )
     finally:
         query.stop()
 

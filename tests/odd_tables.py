@@ -13,11 +13,60 @@ from tests.support import lake_row
 INT_MAX = 2**31 - 1
 # By code point the last two sort as listed, by UTF-16 unit the other way around.
 STATIONS = ["HUB", "A", "a", "A ", "", "B", "C", "D", "E", "～", "\U0001f6b2"]
-GOOD_PLACES = [("-16.5", "179.998"), ("-16.5", "-179.999"), ("-16.503", "-179.997"), ("-16.51", "179.99"), ("0", "0.29")]
-BAD_PLACES = [(None, None), ("", ""), ("0.0", "-0"), ("179.9", "-16.5"), ("1e1", "5"), ("+1", "2"), ("1.", "2"), ("1\n", "2")]
-BAD_PAYLOADS = [None, b"", b"[]", b"null", b"7", b'{"STT_ID": "A', b'{"a": 1} x', b"{'a': 1}", b'{"a": "\xeb\x8c"}']
-BAD_TIMES = [None, "", "2025-02-30 10:00:00", "2025-03-09T02:10:00", "2025-03-09 24:00:00", "2025-3-9 2:10:00", 5]
-ODD_COUNTS = [None, "", " 4 ", "+3", "-2", "007", 3.9, "4.0", True, "n/a", INT_MAX, -INT_MAX, INT_MAX + 1, "4\n", [1]]
+GOOD_PLACES = [
+    ("-16.5", "179.998"),
+    ("-16.5", "-179.999"),
+    ("-16.503", "-179.997"),
+    ("-16.51", "179.99"),
+    ("0", "0.29"),
+]
+BAD_PLACES = [
+    (None, None),
+    ("", ""),
+    ("0.0", "-0"),
+    ("179.9", "-16.5"),
+    ("1e1", "5"),
+    ("+1", "2"),
+    ("1.", "2"),
+    ("1\n", "2"),
+]
+BAD_PAYLOADS = [
+    None,
+    b"",
+    b"[]",
+    b"null",
+    b"7",
+    b'{"STT_ID": "A',
+    b'{"a": 1} x',
+    b"{'a': 1}",
+    b'{"a": "\xeb\x8c"}',
+]
+BAD_TIMES = [
+    None,
+    "",
+    "2025-02-30 10:00:00",
+    "2025-03-09T02:10:00",
+    "2025-03-09 24:00:00",
+    "2025-3-9 2:10:00",
+    5,
+]
+ODD_COUNTS = [
+    None,
+    "",
+    " 4 ",
+    "+3",
+    "-2",
+    "007",
+    3.9,
+    "4.0",
+    True,
+    "n/a",
+    INT_MAX,
+    -INT_MAX,
+    INT_MAX + 1,
+    "4\n",
+    [1],
+]
 
 
 def odd_tables(seed=7):
@@ -28,9 +77,20 @@ def odd_tables(seed=7):
         "prior_hourly_stats": _prior_stats(dice),
         "saved_state": [
             (station, count, datetime(2025, 3, 8, 23, minute))
-            for station, count, minute in [("A", 3, 50), ("A", 9, 40), ("B", None, 50), ("gone", 1, 45), ("HUB", 2, 50)]
+            for station, count, minute in [
+                ("A", 3, 50),
+                ("A", 9, 40),
+                ("B", None, 50),
+                ("gone", 1, 45),
+                ("HUB", 2, 50),
+            ]
+        ],
+        "holiday_calendar": [
+            ("20250304", "Kite Day"),
+            ("20250304", None),
+            ("20250308", "Moss Day"),
+            ("soon", "Any Day"),
         ],
-        "holiday_calendar": [("20250304", "Kite Day"), ("20250304", None), ("20250308", "Moss Day"), ("soon", "Any Day")],
         "forecast_requests": _requests(dice),
         "person_messages": _person_messages(dice),
         **_exports(dice),
@@ -57,7 +117,10 @@ def _station_messages(dice):
         for station in dice.choices(STATIONS, k=9) + ["HUB"] * 4:
             time = str(poll + timedelta(seconds=dice.choice([0, 0, 1, 7]) if station == "HUB" else 0))
             place = dice.choice(BAD_PLACES if dice.random() < 0.1 else GOOD_PLACES[:1] * 9 + GOOD_PLACES)
-            key = {"STT_ID": None if without_ids else station, "CRT_DTTM": dice.choice([time] * 150 + BAD_TIMES)}
+            key = {
+                "STT_ID": None if without_ids else station,
+                "CRT_DTTM": dice.choice([time] * 150 + BAD_TIMES),
+            }
             value = {
                 "STT_NM": dice.choice(["Pier"] * 12 + ['Pier "2"\n', None, 12]),
                 "TOT_RACK_CNT": dice.choice([10] * 9 + ["10", 0, "many"]),
@@ -66,8 +129,12 @@ def _station_messages(dice):
                 "STT_LGTD": place[1],
                 **dice.choice([{}] * 9 + [{"stt_nm": "lower"}, {"NOTE": {"TOT_PRK_CNT": 99}}, {"": 1e100}]),
             }
-            payloads = [dice.choice([json.dumps(part).encode()] * 200 + BAD_PAYLOADS) for part in (key, value)]
-            delay = poll_delay + dice.choice([1] * 20 + [-0.0015, 2.5, 20, 900]) + (3 if station == "HUB" else 0)
+            payloads = [
+                dice.choice([json.dumps(part).encode()] * 200 + BAD_PAYLOADS) for part in (key, value)
+            ]
+            delay = poll_delay + dice.choice([1] * 20 + [-0.0015, 2.5, 20, 900]) + (
+                3 if station == "HUB" else 0
+            )
             arrivals.append((poll + timedelta(milliseconds=round(delay * 1000)), *payloads))
     return _as_log(dice, arrivals)
 
@@ -78,7 +145,9 @@ def _rent_history(dice):
         count = 2
         for day in dice.sample(range(16), 14):
             time = datetime(2025, 2, 21, 23, 20) + timedelta(days=day)
-            for step in dice.choices([1, 15, 299, 300, 600, 600, 601, 3_000], k=30 if station == "HUB" else 12):
+            for step in dice.choices(
+                [1, 15, 299, 300, 600, 600, 601, 3_000], k=30 if station == "HUB" else 12
+            ):
                 time += timedelta(seconds=step)
                 change = 0 if station == "E" and day < 12 else dice.choice([0, 0, 0, 1, -1, -2, 2, -9, 8])
                 count = min(12, max(-1, count + change))
@@ -89,7 +158,9 @@ def _rent_history(dice):
                     name = None if station == "C" else dice.choice(["Pier", "Pier", "pier\n", None])
                     rows.append(lake_row(station, time, stock, max(-change, 0), max(change, 0), name, place))
     extremes = [(INT_MAX, 0, INT_MAX), (-INT_MAX - 1, INT_MAX, 0), (None, 0, 0)]
-    rows += [lake_row("wild", datetime(2025, 3, 8, 23, 5 * step), *counts) for step, counts in enumerate(extremes)]
+    rows += [
+        lake_row("wild", datetime(2025, 3, 8, 23, 5 * step), *counts) for step, counts in enumerate(extremes)
+    ]
     rows += [lake_row("uncounted", datetime(2025, 3, day, 2, 30), None) for day in (8, 9)]
     return rows + rows[::40]
 
@@ -109,21 +180,43 @@ def _requests(dice):
     places += [(None, 5.0), (0.0, 0.0), (float("nan"), 1.0), (179.9, -16.5), (90.0, 0.0)]
     rows = []
     for request_id in range(200):
-        target = datetime(2025, 3, 8, 23, 45) + timedelta(days=dice.choice([0, 0, 0, 1, 5]), minutes=5 * dice.randrange(50))
-        target = dice.choice([target] * 8 + [target - timedelta(microseconds=1), target + timedelta(microseconds=1), None])
+        target = datetime(2025, 3, 8, 23, 45) + timedelta(
+            days=dice.choice([0, 0, 0, 1, 5]), minutes=5 * dice.randrange(50)
+        )
+        target = dice.choice(
+            [target] * 8 + [target - timedelta(microseconds=1), target + timedelta(microseconds=1), None]
+        )
         asked = datetime(2025, 3, 8) + timedelta(minutes=dice.randrange(5_000))
-        rows.append((request_id, asked, dice.choice([*STATIONS, "HUB", "HUB", None, "nowhere"]), target, *dice.choice(places)))
+        rows.append(
+            (
+                request_id,
+                asked,
+                dice.choice([*STATIONS, "HUB", "HUB", None, "nowhere"]),
+                target,
+                *dice.choice(places),
+            )
+        )
     return rows
 
 
 def _person_messages(dice):
-    addresses = [{"country": "Mossland", "city": "Kite"}] * 4 + [{"country": "", "city": 7}, {"City": "Kite"}, {"city": None}]
+    addresses = [{"country": "Mossland", "city": "Kite"}] * 4 + [
+        {"country": "", "city": 7},
+        {"City": "Kite"},
+        {"city": None},
+    ]
     addresses += [None, '{"country": "Quoted"}', [{"country": "Listed"}]]
     arrivals = []
     for position in range(120):
-        profile = {"name": dice.choice(["Zoë\tQ", None, False]), "address": dice.choice(addresses), "age": dice.choice([30, 41, *ODD_COUNTS])}
+        profile = {
+            "name": dice.choice(["Zoë\tQ", None, False]),
+            "address": dice.choice(addresses),
+            "age": dice.choice([30, 41, *ODD_COUNTS]),
+        }
         value = dice.choice([json.dumps(profile, ensure_ascii=False).encode()] * 40 + BAD_PAYLOADS)
-        arrivals.append((datetime(2025, 3, 9, 2, position // 3), dice.choice([None, b"", b"member\n1", b"\xff"]), value))
+        arrivals.append(
+            (datetime(2025, 3, 9, 2, position // 3), dice.choice([None, b"", b"member\n1", b"\xff"]), value)
+        )
     return _as_log(dice, arrivals)
 
 
@@ -135,13 +228,33 @@ def _exports(dice):
     codes = ["AA", "AA", "aa", " AA", "BB", "CC", "DD", "EE", "", "N\nL", None]
     return {
         "employee_counts": [
-            (dice.choice(companies), dice.choice([None, 0, 5, 8, 21, -3]), dice.choice([None, 1, 2]), dice.choice(times))
+            (
+                dice.choice(companies),
+                dice.choice([None, 0, 5, 8, 21, -3]),
+                dice.choice([None, 1, 2]),
+                dice.choice(times),
+            )
             for _ in range(80)
         ],
         "company_industries": [(dice.choice([*companies, 99]), dice.choice(industries)) for _ in range(60)],
-        "job_skills": [(dice.choice([None, *range(25)]), dice.choice(codes)) for _ in range(150)] + [(None, "ZZ")],
-        "skills": [("AA", "Rowing"), ("AA", "Rowing"), ("BB", "rowing"), ("BB", "～"), ("CC", "\U0001f6b2"), ("DD", "Rowing")]
-        + [("EE", None), (None, "Nothing"), ("", ""), ("N\nL", " two\nlines "), ("ZZ", "Unasked"), ("YY", "Unused")],
+        "job_skills": [(dice.choice([None, *range(25)]), dice.choice(codes)) for _ in range(150)]
+        + [(None, "ZZ")],
+        "skills": [
+            ("AA", "Rowing"),
+            ("AA", "Rowing"),
+            ("BB", "rowing"),
+            ("BB", "～"),
+            ("CC", "\U0001f6b2"),
+            ("DD", "Rowing"),
+        ]
+        + [
+            ("EE", None),
+            (None, "Nothing"),
+            ("", ""),
+            ("N\nL", " two\nlines "),
+            ("ZZ", "Unasked"),
+            ("YY", "Unused"),
+        ],
     }
 
 
@@ -154,7 +267,9 @@ def _uploads():
             'h\n"3","+9","-1","2025-03-09 02:30:00"\n4,1\n5,1,1,2025-06-01 00:00:00,x\n,1,1,\n \n',
             'h\n6,"1,200", 2,2025-02-30 00:00:00\n9223372036854775808,1.0,x,yesterday\n78,1,1,\n78,1,1,\n',
         ],
-        "company_industries": ['h\n1,"a, ""b""\r\n\nc"\r\n2, padded \n3,""\n"",x\nx,y\n4\n5,a,b\n6,""""\n7,back\\slash'],
+        "company_industries": [
+            'h\n1,"a, ""b""\r\n\nc"\r\n2, padded \n3,""\n"",x\nx,y\n4\n5,a,b\n6,""""\n7,back\\slash'
+        ],
         "job_skills": ["h\n1,AA\n1,AA\n,AA\nx,BB\n2,\n", "", 'h\r\n"3","N\nL"\r\n4,YY\r\n5,BB,more\r\n6,EE'],
     }
     texts = [(data_set, text) for data_set, of_set in files.items() for text in of_set]

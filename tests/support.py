@@ -77,7 +77,13 @@ def write_tables(folder, **tables):
 def snapshot(station, seconds, count, name="Pier"):
     """The key and value of a well-formed snapshot."""
     key = {"STT_ID": station, "CRT_DTTM": str(moment(seconds))}
-    value = {"STT_NM": name, "TOT_RACK_CNT": 10, "TOT_PRK_CNT": count, "STT_LTTD": "41.2", "STT_LGTD": "161.3"}
+    value = {
+        "STT_NM": name,
+        "TOT_RACK_CNT": 10,
+        "TOT_PRK_CNT": count,
+        "STT_LTTD": "41.2",
+        "STT_LGTD": "161.3",
+    }
     return json.dumps(key).encode(), json.dumps(value).encode()
 
 

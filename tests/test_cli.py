@@ -34,11 +34,18 @@ def test_the_service_resumes_and_a_second_run_changes_nothing(command, workspace
             write_parquet(tmp_path / "feed" / f"{number}.parquet", schemas.MESSAGES, arrived)
         command("service", "--folder", tmp_path / "feed", "--history", history, "--views", "stockout-alerts")
     assert_same_rows(workspace.entry("station_forecast").read(), [("A", "08", "WEEKDAY", 12, 3, 4.0)])
-    assert_same_rows(StockoutAlerts(workspace).read(), [("A", moment(15), "raised", 0, None), ("A", moment(30), "cleared", 4, 15)])
+    assert_same_rows(
+        StockoutAlerts(workspace).read(),
+        [("A", moment(15), "raised", 0, None), ("A", moment(30), "cleared", 4, 15)],
+    )
 
 
 def test_lake_upkeep_and_daily_statistics(command, workspace, tmp_path):
-    log = write_parquet(tmp_path / "log.parquet", schemas.MESSAGES, log_of([snapshot("A", DAY, 9), snapshot("A", DAY + 15, 5)]))
+    log = write_parquet(
+        tmp_path / "log.parquet",
+        schemas.MESSAGES,
+        log_of([snapshot("A", DAY, 9), snapshot("A", DAY + 15, 5)]),
+    )
     rows = write_parquet(tmp_path / "rows.parquet", schemas.RENT_HISTORY, [lake_row("A", 0, 3)])
     for delivery in ("first", "second", "second"):
         command("append", rows, delivery)
@@ -52,7 +59,9 @@ def test_lake_upkeep_and_daily_statistics(command, workspace, tmp_path):
 
 def test_profiles_are_ingested_once_and_tapped_in_full(command, workspace, tmp_path, caplog):
     name = "A made-up name that is much longer than the twenty characters which Spark prints by default"
-    log = write_parquet(tmp_path / "log.parquet", schemas.MESSAGES, log_of([(None, f'{{"name": "{name}"}}'.encode())] * 4))
+    log = write_parquet(
+        tmp_path / "log.parquet", schemas.MESSAGES, log_of([(None, f'{{"name": "{name}"}}'.encode())] * 4)
+    )
     for _ in range(2):
         command("person-ingest", "--replay", log)
     assert_same_rows(workspace.entry("person_info").read(), [(name, None, None, None)] * 4)
@@ -66,8 +75,14 @@ def test_profiles_are_ingested_once_and_tapped_in_full(command, workspace, tmp_p
 
 
 def test_requests_from_a_folder_meet_the_feed(spark, command, workspace, tmp_path):
-    write_parquet(tmp_path / "feed" / "0.parquet", schemas.MESSAGES, log_of([snapshot("A", 0, 9), snapshot("A", 15, 5)]))
-    write_parquet(tmp_path / "requests" / "0.parquet", schemas.FORECAST_REQUESTS, [(1, moment(0), "A", moment(1), None, None)])
+    write_parquet(
+        tmp_path / "feed" / "0.parquet", schemas.MESSAGES, log_of([snapshot("A", 0, 9), snapshot("A", 15, 5)])
+    )
+    write_parquet(
+        tmp_path / "requests" / "0.parquet",
+        schemas.FORECAST_REQUESTS,
+        [(1, moment(0), "A", moment(1), None, None)],
+    )
     prior = write_parquet(tmp_path / "prior.parquet", schemas.HOURLY_STATS, [("A", "08", "WEEKDAY", 14, 2)])
     command("forecast-outcomes", tmp_path / "requests", "--folder", tmp_path / "feed", "--prior", prior)
     outcomes = workspace.batch_table("forecast_outcomes", ForecastOutcomes.SCHEMA)
@@ -75,14 +90,22 @@ def test_requests_from_a_folder_meet_the_feed(spark, command, workspace, tmp_pat
 
 
 def test_csv_reports(spark, tmp_path, caplog, capsys):
-    counts = _write(tmp_path / "counts.csv", "a,b,c,d\n1,50,0,2024-01-01 00:00:00\n1,5,0,2024-02-01 00:00:00\n2,9,0,\n3,,0,\n")
-    industries = _write(tmp_path / "industries.csv", "a,b\n" + "".join(f"{number},IT Services and IT Consulting\n" for number in (3, 1, 2)))
+    counts = _write(
+        tmp_path / "counts.csv",
+        "a,b,c,d\n1,50,0,2024-01-01 00:00:00\n1,5,0,2024-02-01 00:00:00\n2,9,0,\n3,,0,\n",
+    )
+    industries = _write(
+        tmp_path / "industries.csv",
+        "a,b\n" + "".join(f"{number},IT Services and IT Consulting\n" for number in (3, 1, 2)),
+    )
     main(["headcounts", counts, industries])
     table = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert table == ["|company_id|employee_count|", "|2|9|", "|1|5|", "|3|NULL|"]
     assert "4 headcount records of 3 companies, 3 industry records" in caplog.text
 
-    adverts, skills = _write(tmp_path / "adverts.csv", "a,b\n1,AA\n2,AA\n"), _write(tmp_path / "skills.csv", "a,b\nAA,Rowing\n")
+    adverts, skills = _write(tmp_path / "adverts.csv", "a,b\n1,AA\n2,AA\n"), _write(
+        tmp_path / "skills.csv", "a,b\nAA,Rowing\n"
+    )
     main(["skill-counts", adverts, skills, "--single-line", "--output", str(tmp_path / "report")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), [("Rowing", 2)])
 
@@ -93,9 +116,13 @@ def test_csv_files_are_loaded_upserted_and_streamed(command, workspace, tmp_path
     assert workspace.entry("employee_counts_quarantine").read().first().record == "broken"
     for files in (newer, _write(tmp_path / "older.csv", "header\n1,50,0,2024-01-01 00:00:00\n")):
         command("upsert-headcounts", files)
-    assert_same_rows(workspace.entry("company_headcounts").read().select("company_id", "employee_count"), [(1, 5)])
+    assert_same_rows(
+        workspace.entry("company_headcounts").read().select("company_id", "employee_count"), [(1, 5)]
+    )
 
-    adverts, skills = _write(tmp_path / "adverts.csv", "a,b\n1,AA\n"), _write(tmp_path / "skills.csv", "a,b\nAA,Rowing\n")
+    adverts, skills = _write(tmp_path / "adverts.csv", "a,b\n1,AA\n"), _write(
+        tmp_path / "skills.csv", "a,b\nAA,Rowing\n"
+    )
     for number in (2, 3):
         _write(tmp_path / "uploads" / f"{number}.csv", f"a,b\n{number},AA\n")
         command("skill-uploads", adverts, skills, tmp_path / "uploads")

@@ -21,13 +21,16 @@ def test_records_written_by_the_standard_library_are_read_back(spark):
         csv.writer(text, lineterminator=line_end).writerows([("company_id", "industry"), *records])
         files.append((file_id, text.getvalue()))
         expected += [(file_id, number, industry or None, False) for number, industry in records]
-    assert_same_rows(csv_records(frame(spark, FILES, files), schemas.COMPANY_INDUSTRIES).drop("record"), expected)
+    assert_same_rows(
+        csv_records(frame(spark, FILES, files), schemas.COMPANY_INDUSTRIES).drop("record"), expected
+    )
 
 
 def test_a_very_long_quoted_field_stays_whole(spark):
     industry = 'say "hi",\n' * 100_000
     text = 'company_id,industry\n1,"' + industry.replace('"', '""') + '"\n'
-    assert csv_records(frame(spark, FILES, [(1, text)]), schemas.COMPANY_INDUSTRIES).first().industry == industry
+    records = csv_records(frame(spark, FILES, [(1, text)]), schemas.COMPANY_INDUSTRIES)
+    assert records.first().industry == industry
 
 
 def test_malformed_records_keep_their_readable_fields(spark):

@@ -21,26 +21,44 @@ def _messages(spark, payloads):
 
 def test_counts_are_whole_numbers_that_fit(spark):
     cases = {"5": 5, '"5"': 5, '" +5 "': 5, "-3": -3, '"007"': 7, "2147483647": 2147483647}
-    cases |= dict.fromkeys(["2147483648", "3.9", "5.0", "1e2", '""', '"abc"', "true", "null", '"5\\n"', '"\\t5"', '"٥"', "[5]"])
+    cases |= dict.fromkeys(
+        ["2147483648", "3.9", "5.0", "1e2", '""', '"abc"', "true", "null", '"5\\n"', '"\\t5"', '"٥"', "[5]"]
+    )
     values = [f'{{"TOT_PRK_CNT": {text}, "TOT_RACK_CNT": 9}}'.encode() for text in cases]
     decoded = decode.snapshots(_messages(spark, [(GOOD_KEY, value) for value in values]))
     assert _in_order(decoded, "tot_prk_cnt", "tot_rack_cnt") == [(count, 9) for count in cases.values()]
 
 
 def test_text_is_unescaped_and_other_types_keep_their_json(spark):
-    cases = {r'" a\né "': " a\né ", '""': "", "12": "12", "true": "true", '{"x":[1]}': '{"x":[1]}', "null": None}
-    decoded = decode.snapshots(_messages(spark, [(GOOD_KEY, f'{{"STT_NM": {text}}}'.encode()) for text in cases]))
+    cases = {
+        r'" a\né "': " a\né ",
+        '""': "",
+        "12": "12",
+        "true": "true",
+        '{"x":[1]}': '{"x":[1]}',
+        "null": None,
+    }
+    decoded = decode.snapshots(
+        _messages(spark, [(GOOD_KEY, f'{{"STT_NM": {text}}}'.encode()) for text in cases])
+    )
     assert _in_order(decoded, "stt_nm") == list(cases.values())
 
 
 def test_a_time_that_daylight_saving_skips_is_kept(spark):
     key = b'{"STT_ID": "A", "CRT_DTTM": "2025-03-09 02:30:00"}'
-    assert decode.observations(_messages(spark, [(key, GOOD_VALUE)])).first().crt_dttm == datetime(2025, 3, 9, 2, 30)
+    decoded = decode.observations(_messages(spark, [(key, GOOD_VALUE)]))
+    assert decoded.first().crt_dttm == datetime(2025, 3, 9, 2, 30)
 
 
 def test_faulty_messages_keep_their_bytes_and_get_their_first_reason(spark):
     no_objects = [None, b"", b"[]", b"null", GOOD_KEY[:-1], GOOD_KEY + b"}", GOOD_KEY + b" x", GOOD_KEY * 2]
-    no_objects += [GOOD_KEY + b"," + GOOD_KEY, b"[" + GOOD_KEY + b"]", GOOD_KEY.replace(b'"', b"'"), b'{"a": "\xff"}', b'{"a": NaN}']
+    no_objects += [
+        GOOD_KEY + b"," + GOOD_KEY,
+        b"[" + GOOD_KEY + b"]",
+        GOOD_KEY.replace(b'"', b"'"),
+        b'{"a": "\xff"}',
+        b'{"a": NaN}',
+    ]
     cases = [(key, None, "bad_key", True) for key in no_objects]
     cases += [(GOOD_KEY, value, "bad_value", False) for value in no_objects]
     cases += [
@@ -54,7 +72,9 @@ def test_faulty_messages_keep_their_bytes_and_get_their_first_reason(spark):
 
 
 def test_the_last_arrival_wins_even_with_nulls(spark):
-    messages = _messages(spark, [snapshot("A", 0, 9), snapshot("a", 0, 1), snapshot("A", 0, 7), (GOOD_KEY, None)])
+    messages = _messages(
+        spark, [snapshot("A", 0, 9), snapshot("a", 0, 1), snapshot("A", 0, 7), (GOOD_KEY, None)]
+    )
     kept = decode.observations(messages).select("stt_id", "stt_nm", "tot_prk_cnt", "copy_cnt")
     assert_same_rows(kept, [("A", None, None, 3), ("a", "Pier", 1, 1)])
 
@@ -66,7 +86,9 @@ def test_profiles_are_flattened_field_by_field(spark):
         b'{"NAME": "Ann", "address": {"city": null, "country": ""}}': (None, "", None, None),
         b'{"name": "Ann", "address": {"city": "Y"}, "age": ': (None, None, None, None),
     }
-    assert_same_rows(decode.persons(_messages(spark, [(None, value) for value in cases])), list(cases.values()))
+    assert_same_rows(
+        decode.persons(_messages(spark, [(None, value) for value in cases])), list(cases.values())
+    )
 
 
 def test_flatten_json_follows_deep_paths(spark):

@@ -2,7 +2,16 @@ import pytest
 
 from stationflow import schemas
 from stationflow.jobs import lake as upkeep
-from tests.support import assert_same_rows, crash_after_moves, data_files, frame, lake_row, log_of, moment, snapshot
+from tests.support import (
+    assert_same_rows,
+    crash_after_moves,
+    data_files,
+    frame,
+    lake_row,
+    log_of,
+    moment,
+    snapshot,
+)
 
 HOUR = 3_600
 
@@ -24,7 +33,11 @@ def fragmented(spark, workspace):
 def test_compaction_rewrites_closed_hours_only_and_only_once(fragmented):
     lake, rows = fragmented
     open_files = _files_of(lake, "10")
-    expected = [("20250310", "08", True, 4, 1), ("20250310", "09", True, 4, 1), ("20250310", "10", False, 4, 4)]
+    expected = [
+        ("20250310", "08", True, 4, 1),
+        ("20250310", "09", True, 4, 1),
+        ("20250310", "10", False, 4, 4),
+    ]
     assert_same_rows(upkeep.compact(lake), expected)
     assert_same_rows(lake.read(), rows)
     assert _files_of(lake, "10") == open_files
@@ -60,19 +73,27 @@ def test_a_second_backfill_replaces_its_hours_and_no_others(spark, workspace):
     lake, older = workspace.lake(), lake_row("A", -HOUR, 3)
     lake.append(frame(spark, schemas.RENT_HISTORY, [older]), "history")
     for count in (5, 4):
-        upkeep.backfill(lake, frame(spark, schemas.MESSAGES, log_of([snapshot("A", 0, 9), snapshot("A", 15, count)])))
+        upkeep.backfill(
+            lake, frame(spark, schemas.MESSAGES, log_of([snapshot("A", 0, 9), snapshot("A", 15, count)]))
+        )
     assert_same_rows(lake.read(), [older, lake_row("A", 15, 4, rents=5)])
 
 
 def test_repair_upserts_into_changed_hours_only(spark, workspace):
     lake = workspace.lake()
     expired, untouched = lake_row("old", 10, 1), lake_row("A", HOUR, 5)
-    lake.append(frame(spark, schemas.RENT_HISTORY, [expired, lake_row("A", HOUR - 100, 5, rents=4), untouched]), "stream")
+    lake.append(
+        frame(spark, schemas.RENT_HISTORY, [expired, lake_row("A", HOUR - 100, 5, rents=4), untouched]),
+        "stream",
+    )
     polls = [(HOUR - 300, 9), (HOUR - 100, 5), (HOUR, 5), (HOUR - 200, 2)]
     messages = frame(spark, schemas.MESSAGES, log_of([snapshot("A", *poll) for poll in polls]))
     quiet_files = _files_of(lake, "09")
 
-    changes = [("A", moment(HOUR - 200), "insert", None, None, None, 7, 0, 2), ("A", moment(HOUR - 100), "update", 4, 0, 5, 0, 3, 5)]
+    changes = [
+        ("A", moment(HOUR - 200), "insert", None, None, None, 7, 0, 2),
+        ("A", moment(HOUR - 100), "update", 4, 0, 5, 0, 3, 5),
+    ]
     assert_same_rows(upkeep.repair(lake, messages), changes)
     repaired = [lake_row("A", HOUR - 200, 2, rents=7), lake_row("A", HOUR - 100, 5, returns=3)]
     assert_same_rows(lake.read(), [expired, untouched, *repaired])

@@ -18,7 +18,10 @@ TEST_WEEK = "crt_dttm::DATE > (SELECT max(crt_dttm)::DATE - 7 FROM rent_history)
 
 RENT_HOURS = f"""
 WITH {READINGS},
-hours AS (SELECT stt_id, ymd, hh, sum(rent_cnt)::BIGINT AS actual_rents, {TEST_WEEK} AS test FROM readings GROUP BY ALL)
+hours AS (
+    SELECT stt_id, ymd, hh, sum(rent_cnt)::BIGINT AS actual_rents, {TEST_WEEK} AS test
+    FROM readings GROUP BY ALL
+)
 SELECT stt_id, ymd, hh, actual_rents,
        coalesce(avg(actual_rents) FILTER (NOT test) OVER (PARTITION BY stt_id),
                 avg(actual_rents) FILTER (NOT test) OVER (), 0) AS baseline_rents
@@ -34,7 +37,8 @@ hours AS (
            avg(lst_prk_cnt) AS mean, min(lst_prk_cnt) AS low, arg_max(lst_prk_cnt, crt_dttm) AS final
     FROM counted GROUP BY ALL
 )
-SELECT now.stt_id, now.ymd, now.hh, now.mean AS actual_mean, earlier.final AS prev_prk_cnt, now.low <= 0 AS ran_empty,
+SELECT now.stt_id, now.ymd, now.hh, now.mean AS actual_mean,
+       earlier.final AS prev_prk_cnt, now.low <= 0 AS ran_empty,
        coalesce(usual, (SELECT avg(lst_prk_cnt) FROM training), 0) AS baseline_mean
 FROM (FROM hours LEFT JOIN usual USING (stt_id, hh, day_type)) now
 JOIN hours earlier ON earlier.stt_id = now.stt_id AND earlier.hour + INTERVAL 1 HOUR = now.hour
@@ -43,8 +47,14 @@ WHERE now.test
 
 KNOWN_COLUMNS = {
     "hourly_rent_model": ("predicted_rents", RENT_HOURS),
-    "next_hour_availability_model": ("predicted_mean", f"SELECT stt_id, ymd, hh, actual_mean, baseline_mean FROM ({STOCK_HOURS})"),
-    "stockout_risk_model": ("risk", f"SELECT stt_id, ymd, hh, prev_prk_cnt, ran_empty FROM ({STOCK_HOURS}) WHERE prev_prk_cnt > 0"),
+    "next_hour_availability_model": (
+        "predicted_mean",
+        f"SELECT stt_id, ymd, hh, actual_mean, baseline_mean FROM ({STOCK_HOURS})",
+    ),
+    "stockout_risk_model": (
+        "risk",
+        f"SELECT stt_id, ymd, hh, prev_prk_cnt, ran_empty FROM ({STOCK_HOURS}) WHERE prev_prk_cnt > 0",
+    ),
 }
 
 
@@ -63,12 +73,16 @@ def _checked(spark, name, data_dir):
 
 def test_rent_forecasts_beat_the_station_mean(spark, small_dir):
     result = _checked(spark, "hourly_rent_model", small_dir)
-    assert _rmse(result, "predicted_rents", "actual_rents") <= 0.92 * _rmse(result, "baseline_rents", "actual_rents")
+    assert _rmse(result, "predicted_rents", "actual_rents") <= 0.92 * _rmse(
+        result, "baseline_rents", "actual_rents"
+    )
 
 
 def test_stock_predictions_beat_the_hourly_mean(spark, small_dir):
     result = _checked(spark, "next_hour_availability_model", small_dir)
-    assert _rmse(result, "predicted_mean", "actual_mean") <= 0.5 * _rmse(result, "baseline_mean", "actual_mean")
+    assert _rmse(result, "predicted_mean", "actual_mean") <= 0.5 * _rmse(
+        result, "baseline_mean", "actual_mean"
+    )
 
 
 def test_stockout_risks_rank_well_and_are_calibrated(spark, small_dir):
@@ -82,9 +96,12 @@ def test_stockout_risks_rank_well_and_are_calibrated(spark, small_dir):
 def test_predictions_do_not_see_their_own_hour_or_later(spark, odd_dir, tmp_path, name):
     tables, changed_from = odd_tables(), ("20250306", "00")
     tables["rent_history"] = [
-        (*row[:2], 5, 0, row[4] and 0, *row[5:]) if row[-2:] >= changed_from else row for row in tables["rent_history"]
+        (*row[:2], 5, 0, row[4] and 0, *row[5:]) if row[-2:] >= changed_from else row
+        for row in tables["rent_history"]
     ]
-    before, after = (_checked(spark, name, data_dir) for data_dir in (odd_dir, write_tables(tmp_path, **tables)))
+    before, after = (
+        _checked(spark, name, data_dir) for data_dir in (odd_dir, write_tables(tmp_path, **tables))
+    )
 
     def predictions(result):
         rows = result[["stt_id", "ymd", "hh", KNOWN_COLUMNS[name][0]]].itertuples(index=False)
@@ -104,14 +121,17 @@ def test_models_cope_with_nothing_to_learn(spark, tmp_path, name, days):
 def test_saved_models_can_be_loaded(spark, workspace, tiny_dir):
     history, holidays = read_tables(spark, tiny_dir, "rent_history", "holiday_calendar")
     hours = with_calendar(flow_totals(history, "day", "hour"), holidays)
-    assert_same_rows(rents.RentModel.train(workspace, hours).predict(hours), rents.RentModel.load(workspace).predict(hours))
+    assert_same_rows(
+        rents.RentModel.train(workspace, hours).predict(hours), rents.RentModel.load(workspace).predict(hours)
+    )
 
     with pytest.raises(FileNotFoundError):
         next_hour.RiskModel.load(workspace)
     outlook = next_hour.outlook(workspace, history, holidays)
     last_hour = f"""
         WITH {READINGS}, last AS (SELECT date_trunc('hour', max(crt_dttm)) AS hour FROM counted)
-        SELECT stt_id, strftime(hour + INTERVAL 1 HOUR, '%Y%m%d') AS ymd, strftime(hour + INTERVAL 1 HOUR, '%H') AS hh,
+        SELECT stt_id, strftime(hour + INTERVAL 1 HOUR, '%Y%m%d') AS ymd,
+               strftime(hour + INTERVAL 1 HOUR, '%H') AS hh,
                arg_max(lst_prk_cnt, crt_dttm) AS prev_prk_cnt
         FROM counted JOIN last ON crt_dttm >= hour GROUP BY ALL"""
     assert_matches_sql(outlook.drop("predicted_mean", "risk"), tiny_dir, last_hour)
@@ -127,9 +147,13 @@ def test_clusters_are_tight_and_their_distances_are_right(spark, workspace, requ
     sql = f"WITH {READINGS} SELECT stt_id, hh::INT, sum(rent_cnt), sum(return_cnt) FROM readings GROUP BY ALL"
     for station, hour, *sums in rows_of(duck(data_dir, sql)):
         moves.setdefault(station, np.zeros(48))[[hour, 24 + hour]] = sums
-    assert {row[0]: row[1] for row in result} == {station: sums.sum() for station, sums in moves.items() if sums.any()}
+    assert {row[0]: row[1] for row in result} == {
+        station: sums.sum() for station, sums in moves.items() if sums.any()
+    }
 
-    profiles, labels = np.array([moves[row[0]] / row[1] for row in result]), np.array([row[2] for row in result])
+    profiles, labels = np.array([moves[row[0]] / row[1] for row in result]), np.array(
+        [row[2] for row in result]
+    )
     centres = np.array([profiles[labels == cluster].mean(axis=0) for cluster in range(4)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).all()
@@ -141,14 +165,16 @@ def test_clusters_are_tight_and_their_distances_are_right(spark, workspace, requ
 
 @pytest.mark.parametrize("profiles", [1, 2, 4])
 def test_equal_profiles_share_a_cluster_and_distinct_ones_get_their_own(spark, tmp_path, profiles):
-    history = [lake_row(f"S{number}", 3_600 * min(number, profiles - 1), 1, rents=number + 1) for number in range(30)]
+    history = [
+        lake_row(f"S{number}", 3_600 * min(number, profiles - 1), 1, rents=number + 1) for number in range(30)
+    ]
     result = models.station_usage_clusters(spark, write_tables(tmp_path, rent_history=history)).collect()
     assert len({row.cluster_id for row in result}) == profiles
     assert [row.sq_distance for row in result] == [0] * 30
 
 
 def _simulated_mornings(days, walk_share):
-    """Made-up riders, 6 an hour at each of three stations. "flaky" is empty every other day and near "steady"."""
+    """Made-up riders, 6 an hour at each station. "flaky" is near "steady", and empty every other day."""
     dice, rows = np.random.default_rng(9), []
     places = {"flaky": ("41.2", "161.3"), "steady": ("41.201", "161.3"), "alone": ("42.2", "161.3")}
     for day in range(days):

@@ -16,9 +16,14 @@ DAY_TYPES = ("WEEKDAY", "HOLIDAY_OR_WEEKEND")
 class Town:
     def __init__(self, folder):
         dice = random.Random(8)
-        centre = [(round(dice.uniform(41.18, 41.21), 6), round(dice.uniform(161.28, 161.32), 6)) for _ in range(45)]
+        centre = [
+            (round(dice.uniform(41.18, 41.21), 6), round(dice.uniform(161.28, 161.32), 6)) for _ in range(45)
+        ]
         road = [(round(41.3 + 0.004 * step, 6), 161.3) for step in range(7)]
-        self.places = {f"S{number}": place for number, place in enumerate(centre + centre[:3] * 2 + road + [(10.0, 10.0)])}
+        self.places = {
+            f"S{number}": place
+            for number, place in enumerate(centre + centre[:3] * 2 + road + [(10.0, 10.0)])
+        }
         self.flows = {station: (dice.choice([0, 3, 20]), dice.choice([0, 5, 9])) for station in self.places}
         self.stock = {station: dice.choice([None, -2, 0, 3, 8, 30]) for station in self.places}
         on_road = [station for station, place in self.places.items() if place in road[1:]]
@@ -52,12 +57,21 @@ def test_zones(spark, town):
 
 
 def test_forecasts_spread_one_walk_at_a_time(spark, town):
-    neighbours = {here: [there for there in town.places if town.distance(here, there) <= 500] for here in town.places}
+    neighbours = {
+        here: [there for there in town.places if town.distance(here, there) <= 500] for here in town.places
+    }
     expected = []
     for slot in [(f"{hour:02d}", day_type) for hour in range(24) for day_type in DAY_TYPES]:
-        known = {key[0]: (total / count, 0) for key, (total, count) in town.prior.items() if key[1:] == slot and count}
+        known = {
+            key[0]: (total / count, 0)
+            for key, (total, count) in town.prior.items()
+            if key[1:] == slot and count
+        }
         for wave in range(1, len(town.places)):
-            offers = {here: [known[there][0] for there in near if there in known] for here, near in neighbours.items()}
+            offers = {
+                here: [known[there][0] for there in near if there in known]
+                for here, near in neighbours.items()
+            }
             known = {here: (fmean(values), wave) for here, values in offers.items() if values} | known
         expected += [(station, *slot, *known.get(station, (None, None))) for station in town.places]
     assert max(row[-1] or 0 for row in expected) >= 6
@@ -71,7 +85,9 @@ def test_rebalancing_serves_the_shortest_moves_first(spark, town):
         if hh == "08" and count and town.stock[station] is not None
     }
     expected = []
-    for distance, giver, taker in sorted((round(town.distance(here, there)), here, there) for here in surplus for there in surplus):
+    for distance, giver, taker in sorted(
+        (round(town.distance(here, there)), here, there) for here in surplus for there in surplus
+    ):
         bikes = min(surplus[giver], -surplus[taker])
         if distance <= 2_000 and bikes > 0:
             expected.append((giver, taker, distance, bikes))
@@ -86,9 +102,15 @@ def test_trips_are_fitted_to_rents_and_then_to_returns(spark, town):
         (origin, destination): math.exp(-town.distance(origin, destination) / 1_000)
         for origin in town.places
         for destination in town.places
-        if town.flows[origin][0] and town.flows[destination][1] and town.distance(origin, destination) <= 2_000
+        if town.flows[origin][0] and town.flows[destination][1]
+        if town.distance(origin, destination) <= 2_000
     }
     for end in [0, 1] * 10:
-        sums = {station: sum(values) for station, values in grouped((pair[end], value) for pair, value in trips.items()).items()}
+        sums = {
+            station: sum(values)
+            for station, values in grouped((pair[end], value) for pair, value in trips.items()).items()
+        }
         trips = {pair: value * town.flows[pair[end]][end] / sums[pair[end]] for pair, value in trips.items()}
-    assert_same_rows(forecasts.trip_flow_estimate(spark, town.data_dir), [(*pair, value) for pair, value in trips.items()])
+    assert_same_rows(
+        forecasts.trip_flow_estimate(spark, town.data_dir), [(*pair, value) for pair, value in trips.items()]
+    )

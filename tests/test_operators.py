@@ -1,21 +1,29 @@
 """The spatial, graph and ranking operators against brute force."""
 
+import math
 import random
 import statistics
 
 import pytest
 
 from stationflow.functions.geo import point
-from stationflow.operators.graphs import allocate_greedily, connected_components
+from stationflow.operators.graphs import connected_components
 from stationflow.operators.joins import broadcast_if_small, split_crowded_keys
-from stationflow.operators.ranking import with_median
+from stationflow.operators.ranking import median, quantile, with_ranks
 from stationflow.operators.spatial import join_within
+from stationflow.operators.transport import allocate_greedily
 from tests.support import assert_same_rows, frame, grouped, metres
 
 
 def _scattered(dice, count):
     """Points around a city, the 180th meridian, the equator, and both poles."""
-    centres = [(41.2, 161.3, 0.02), (-60.0, 180.0, 0.03), (0.0, 0.0, 0.02), (89.995, 0.0, 180), (-89.97, 0.0, 180)]
+    centres = [
+        (41.2, 161.3, 0.02),
+        (-60.0, 180.0, 0.03),
+        (0.0, 0.0, 0.02),
+        (89.995, 0.0, 180),
+        (-89.97, 0.0, 180),
+    ]
     points = [(90.0, 12.0), (-60.0, -180.0), (-60.0, 180.0)]
     for latitude, longitude, width in dice.choices(centres, k=count):
         east = (longitude + dice.uniform(-width, width) + 180) % 360 - 180
@@ -29,17 +37,30 @@ def test_join_within_finds_exactly_the_close_pairs(spark, how, points_per_lane):
     here, there = [*_scattered(dice, 250), (10.0, 10.0)], _scattered(dice, 250)
 
     def table(points, name):
-        rows = frame(spark, "id int, y double, x double", [(number, *place) for number, place in enumerate(points)])
+        rows = frame(
+            spark, "id int, y double, x double", [(number, *place) for number, place in enumerate(points)]
+        )
         return rows.select(rows["id"].alias(f"{name}_id"), point("y", "x").alias(name))
 
     expected = []
     for number, place in enumerate(here):
         close = [(number, other) for other, far in enumerate(there) if metres(place, far) <= 800]
         expected += close or ([(number, None)] if how == "left" else [])
-    pairs = join_within(table(here, "here"), "here", table(there, "there"), "there", 800, how=how, points_per_lane=points_per_lane)
+    pairs = join_within(
+        table(here, "here"),
+        "here",
+        table(there, "there"),
+        "there",
+        800,
+        how=how,
+        points_per_lane=points_per_lane,
+    )
     found = pairs.select("here_id", "there_id", "distance_m").collect()
     assert_same_rows([row[:2] for row in found], expected)
-    assert all(row[1] is None or row[2] == pytest.approx(metres(here[row[0]], there[row[1]]), abs=1e-5) for row in found)
+    assert all(
+        row[1] is None or row[2] == pytest.approx(metres(here[row[0]], there[row[1]]), abs=1e-5)
+        for row in found
+    )
 
 
 def test_only_crowded_keys_are_split(spark):
@@ -70,7 +91,9 @@ def test_allocation_equals_a_sequential_pass(spark, shape):
     dice = random.Random(4)
     if shape == "random":
         supply, demand = ([dice.choice([1, 2, 5, 40]) for _ in range(40)] for _ in range(2))
-        pairs = [(dice.randrange(30), source, sink) for source in range(40) for sink in dice.sample(range(40), 8)]
+        pairs = [
+            (dice.randrange(30), source, sink) for source in range(40) for sink in dice.sample(range(40), 8)
+        ]
     else:
         supply, demand = [2] * 14, [1] + [2] * 14
         pairs = [(2 * source + step, source, source + step) for source in range(14) for step in (0, 1)]
@@ -88,9 +111,18 @@ def test_allocation_equals_a_sequential_pass(spark, shape):
     assert_same_rows(allocate_greedily(table), expected)
 
 
-def test_median_of_a_histogram(spark):
+def test_median_and_quantiles_of_a_histogram(spark):
     dice = random.Random(6)
-    rows = [(key, value, dice.randint(1, 3)) for key in range(40) for value in dice.sample(range(-9, 50), dice.randint(1, 5))]
-    values = grouped((key, value) for key, value, weight in rows for _ in range(weight))
-    medians = with_median(frame(spark, "key int, value int, weight int", rows), ["key"], "value", "weight", "median")
-    assert_same_rows(medians.select("key", "median").distinct(), [(key, float(statistics.median(group))) for key, group in values.items()])
+    rows = [
+        (key, value, dice.randint(1, 3))
+        for key in range(40)
+        for value in dice.sample(range(-9, 50), dice.randint(1, 5))
+    ]
+    values = grouped((key, value) for key, value, weight in sorted(rows) for _ in range(weight))
+    expected = [
+        (key, float(statistics.median(group)), group[math.ceil(0.25 * len(group)) - 1], group[-1])
+        for key, group in values.items()
+    ]
+    ranked = with_ranks(frame(spark, "key int, value int, weight int", rows), ["key"], "value", "weight")
+    measures = median("value"), quantile("value", 0.25), quantile("value", 1.0)
+    assert_same_rows(ranked.groupBy("key").agg(*measures), expected)

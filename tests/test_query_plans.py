@@ -39,7 +39,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir, explain):
 
 def test_a_day_of_the_lake_is_read_by_pruning_partitions(spark, workspace, explain):
     workspace.lake().append(frame(spark, schemas.RENT_HISTORY, [lake_row("A", 0, 1)]), "rows")
-    assert re.search(r"PartitionFilters: \[[^\]]*20250310", explain(workspace.lake().read().where(F.col("ymd").isin(["20250310"]))))
+    assert re.search(
+        r"PartitionFilters: \[[^\]]*20250310",
+        explain(workspace.lake().read().where(F.col("ymd").isin(["20250310"]))),
+    )
 
 
 @pytest.mark.parametrize(
@@ -62,7 +65,13 @@ def test_no_window_holds_all_readings_of_a_station(spark, tiny_dir, explain, nam
 
 
 @pytest.mark.parametrize(
-    "name", ["area_availability_forecast", "nearest_stocked_stations", "demand_anomalies", "top_stations_daily", "skill_pairs"]
+    "name", [
+        "area_availability_forecast",
+        "nearest_stocked_stations",
+        "demand_anomalies",
+        "top_stations_daily",
+        "skill_pairs",
+    ]
 )
 def test_joins_are_equi_joins_and_nothing_runs_in_python(spark, tiny_dir, explain, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", explain(PLANS[name](spark, tiny_dir)))

@@ -16,7 +16,9 @@ def rows():
     dice = random.Random(3)
     sizes = {"hot": 250, "sparse": 12, "single": 1}
     mixed = [
-        (key, at, dice.choice([1, 1, 1, 1, 2, None])) for key, size in sizes.items() for at in dice.sample(range(-100, 200), size)
+        (key, at, dice.choice([1, 1, 1, 1, 2, None]))
+        for key, size in sizes.items()
+        for at in dice.sample(range(-100, 200), size)
     ]
     return sorted(mixed + [("steady", at, 7) for at in range(0, 90, 3)])
 
@@ -48,7 +50,9 @@ def test_running_totals(table, sequences):
     expected = [
         (key, at, value, total, position)
         for key, sequence in sequences.items()
-        for position, ((at, value), total) in enumerate(zip(sequence, accumulate(at for at, _ in sequence), strict=True), 1)
+        for position, ((at, value), total) in enumerate(
+            zip(sequence, accumulate(at for at, _ in sequence), strict=True), 1
+        )
     ]
     assert_same_rows(with_running_totals(table, ["key"], {"total": "at", "position": "1"}, BLOCK), expected)
 

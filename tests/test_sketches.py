@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from stationflow.analytics.demand import active_station_sketches, active_stations
+from stationflow.analytics.activity import active_station_sketches, active_stations
 from stationflow.feed.audits import heavy_senders
 from stationflow.plans import availability, demand, feed
 from stationflow.plans.shared_sql import DECODED, day_type
@@ -21,12 +21,14 @@ def _assert_quantiles(values, estimates, shares, tolerance):
     ordered, size = sorted(values), len(values)
     assert list(estimates) == sorted(estimates)
     for estimate, share in zip(estimates, shares, strict=True):
-        assert estimate in {value for rank, value in enumerate(ordered, 1) if abs(rank - share * size) <= tolerance * size + 1}
+        assert estimate in {
+            value for rank, value in enumerate(ordered, 1) if abs(rank - share * size) <= tolerance * size + 1
+        }
 
 
 def test_stock_quantiles(spark, data_dir):
-    sql = f"SELECT stt_id, hh, {day_type('crt_dttm')}, lst_prk_cnt FROM rent_history WHERE lst_prk_cnt IS NOT NULL"
-    groups = grouped((row[:3], row[3]) for row in rows_of(duck(data_dir, sql)))
+    sql = f"SELECT stt_id, hh, {day_type('crt_dttm')}, lst_prk_cnt FROM rent_history"
+    groups = grouped((row[:3], row[3]) for row in rows_of(duck(data_dir, sql)) if row[3] is not None)
     result = rows_of(availability.approx_availability_quantiles(spark, data_dir))
     assert {row[:3]: row[3] for row in result} == {key: len(values) for key, values in groups.items()}
     for row in result:
@@ -36,16 +38,21 @@ def test_stock_quantiles(spark, data_dir):
 def test_ingest_lag(spark, data_dir):
     times = rows_of(duck(data_dir, f"WITH {DECODED} SELECT msg_ts, crt_dttm FROM decoded"))
     hours = grouped(
-        (arrival.replace(minute=0, second=0, microsecond=0), (arrival - poll) // timedelta(milliseconds=1)) for arrival, poll in times
+        (arrival.replace(minute=0, second=0, microsecond=0), (arrival - poll) // timedelta(milliseconds=1))
+        for arrival, poll in times
     )
     result = rows_of(feed.approx_ingest_lag(spark, data_dir))
-    assert {row[0]: row[1:3] for row in result} == {hour: (len(lags), max(lags)) for hour, lags in hours.items()}
+    assert {row[0]: row[1:3] for row in result} == {
+        hour: (len(lags), max(lags)) for hour, lags in hours.items()
+    }
     for row in result:
         _assert_quantiles(hours[row[0]], row[3:], (0.5, 0.95, 0.99), 0.002)
 
 
 def test_active_stations(spark, data_dir):
-    sql = "SELECT ymd, hh, count(*), count(DISTINCT stt_id) FROM rent_history WHERE rent_cnt > 0 GROUP BY ROLLUP (ymd, hh)"
+    sql = """
+        SELECT ymd, hh, count(*), count(DISTINCT stt_id) FROM rent_history
+        WHERE rent_cnt > 0 GROUP BY ROLLUP (ymd, hh)"""
     exact = {row[:2]: row[2:] for row in rows_of(duck(data_dir, sql))}
     result = rows_of(demand.approx_active_stations(spark, data_dir))
     assert len(result) == len(exact)
@@ -62,11 +69,12 @@ def test_heavy_senders(spark, data_dir):
     reported = {row[:2]: row[2:] for row in rows_of(feed.approx_heavy_senders(spark, data_dir))}
     assert {key for key, count in sent.items() if count >= 0.05 * daily[key[0]]} <= set(reported)
     for key, (day_cnt, estimate) in reported.items():
-        assert day_cnt == daily[key[0]] and sent[key] >= 0.04 * day_cnt and abs(estimate - sent[key]) <= 0.01 * day_cnt
+        assert day_cnt == daily[key[0]] and sent[key] >= 0.04 * day_cnt
+        assert abs(estimate - sent[key]) <= 0.01 * day_cnt
 
 
 def test_sketches_hold_with_far_more_stations_than_counters(spark):
-    station = "CASE WHEN id % 20 = 0 THEN 'five percent' WHEN id % 26 = 1 THEN 'under four' ELSE string(id) END"
+    station = "IF(id % 20 = 0, 'five percent', IF(id % 26 = 1, 'under four', string(id)))"
     rows = spark.range(200_000).selectExpr(
         f"{station} AS stt_id",
         "binary(to_json(struct(stt_id AS STT_ID, '2025-03-10 08:00:00' AS CRT_DTTM))) AS msg_key",

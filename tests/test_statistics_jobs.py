@@ -12,7 +12,9 @@ PRIOR = [("A", "08", "WEEKDAY", 100, 10), ("gone", "23", OFF, 7, 1)]
 
 @pytest.fixture
 def holidays(spark):
-    return frame(spark, schemas.HOLIDAY_CALENDAR, [("20250311", "Kite Day"), ("20250311", None), ("never", None)])
+    return frame(
+        spark, schemas.HOLIDAY_CALENDAR, [("20250311", "Kite Day"), ("20250311", None), ("never", None)]
+    )
 
 
 @pytest.fixture
@@ -32,13 +34,18 @@ def filled(spark, workspace):
 def test_day_types(spark, holidays):
     days = {"20250310": "WEEKDAY", "20250311": OFF, "20250315": OFF, "20250316": OFF}
     days |= dict.fromkeys(["never", "20250230", "2025315", None], "WEEKDAY")
-    assert_same_rows(with_day_type(frame(spark, "ymd string", [(day,) for day in days]), holidays), list(days.items()))
+    assert_same_rows(
+        with_day_type(frame(spark, "ymd string", [(day,) for day in days]), holidays), list(days.items())
+    )
 
 
 def test_the_daily_job_adds_the_latest_day_once(filled, holidays, prior):
     assert daily.merge_latest_day(filled, holidays, prior) == ["20250313"]
     assert daily.merge_latest_day(filled, holidays, prior) == []
-    assert_same_rows(filled.statistics().entry.read(), [("A", "08", "WEEKDAY", 116, 11), ("B", "08", "WEEKDAY", 0, 0), PRIOR[1]])
+    assert_same_rows(
+        filled.statistics().entry.read(),
+        [("A", "08", "WEEKDAY", 116, 11), ("B", "08", "WEEKDAY", 0, 0), PRIOR[1]],
+    )
     assert filled.statistics().folder.names("_") == []
 
 
@@ -64,6 +71,8 @@ def test_catching_up_across_a_crash_counts_each_closed_day_once(filled, holidays
 def test_restating_takes_copies_out_once_and_keeps_the_other_keys(filled, holidays, prior):
     daily.merge_closed_days(filled, holidays, prior)
     statistics, history = filled.statistics(), filled.lake().read()
-    assert_same_rows(daily.restate(statistics, history, holidays), [("A", "08", "WEEKDAY", 111, 13, 110, 12, 110 / 12)])
+    assert_same_rows(
+        daily.restate(statistics, history, holidays), [("A", "08", "WEEKDAY", 111, 13, 110, 12, 110 / 12)]
+    )
     assert daily.restate(statistics, history, holidays).isEmpty()
     assert_same_rows(statistics.read(), [("A", "08", "WEEKDAY", 110, 12), ("A", "08", OFF, 4, 1), PRIOR[1]])

@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 
 from stationflow import schemas
-from stationflow.feed import clock
+from stationflow.feed import lateness
 from stationflow.feed.decode import timed_messages
 from stationflow.plans import streams, streams_sql
 from stationflow.plans.shared_sql import DECODED, STREAMED
@@ -16,7 +16,16 @@ from stationflow.streaming import boards, live_views, monitoring
 from stationflow.streaming.outcomes import ForecastOutcomes
 from stationflow.streaming.rent_return import RentReturnStream
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, duck, frame, log_of, moment, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    duck,
+    frame,
+    log_of,
+    moment,
+    rows_of,
+    write_tables,
+)
 
 TABLES = odd_tables()
 
@@ -27,9 +36,9 @@ def _batches(spark, name, count):
     return [frame(spark, schemas.MESSAGES, log[start:end]) for start, end in pairwise(cuts)]
 
 
-@pytest.mark.parametrize("batches, short_batch_ticks", [(5, clock.SHORT_BATCH_TICKS), (2, 0)])
+@pytest.mark.parametrize("batches, short_batch_ticks", [(5, lateness.SHORT_BATCH_TICKS), (2, 0)])
 def test_one_stream_keeps_all_live_views(spark, workspace, odd_dir, monkeypatch, batches, short_batch_ticks):
-    monkeypatch.setattr(clock, "SHORT_BATCH_TICKS", short_batch_ticks)
+    monkeypatch.setattr(lateness, "SHORT_BATCH_TICKS", short_batch_ticks)
     inputs = read_tables(spark, odd_dir, "prior_hourly_stats", "holiday_calendar")
     views = {
         live_views.LiveStatistics(workspace, *inputs): streams_sql.STREAM_HOURLY_STATS,
@@ -49,9 +58,16 @@ def test_one_stream_keeps_all_live_views(spark, workspace, odd_dir, monkeypatch,
     "job, log, sql",
     [
         pytest.param(boards.StationBoard, "station_messages", streams_sql.STREAM_STATION_BOARD, id="board"),
-        pytest.param(boards.Demographics, "person_messages", streams_sql.STREAM_PERSON_DEMOGRAPHICS, id="demographics"),
+        pytest.param(
+            boards.Demographics, "person_messages", streams_sql.STREAM_PERSON_DEMOGRAPHICS, id="demographics"
+        ),
         pytest.param(monitoring.LateMessages, "station_messages", streams_sql.LATE_MESSAGES, id="late"),
-        pytest.param(monitoring.SubscriptionLedger, "station_messages", streams_sql.STREAM_BROKER_SUBSCRIPTION, id="ledger"),
+        pytest.param(
+            monitoring.SubscriptionLedger,
+            "station_messages",
+            streams_sql.STREAM_BROKER_SUBSCRIPTION,
+            id="ledger",
+        ),
     ],
 )
 def test_a_repeated_batch_changes_nothing(spark, workspace, odd_dir, job, log, sql):
@@ -63,7 +79,9 @@ def test_a_repeated_batch_changes_nothing(spark, workspace, odd_dir, job, log, s
 
 @pytest.mark.parametrize("request_batch", [0, 2])
 def test_outcomes_do_not_depend_on_which_side_arrives_first(spark, workspace, odd_dir, request_batch):
-    requests, *inputs = read_tables(spark, odd_dir, "forecast_requests", "prior_hourly_stats", "holiday_calendar")
+    requests, *inputs = read_tables(
+        spark, odd_dir, "forecast_requests", "prior_hourly_stats", "holiday_calendar"
+    )
     outcomes = ForecastOutcomes(workspace, *inputs)
     for batch_id, messages in enumerate(_batches(spark, "station_messages", 3)):
         outcomes.process(messages, requests if batch_id == request_batch else requests.limit(0), batch_id)
@@ -71,15 +89,23 @@ def test_outcomes_do_not_depend_on_which_side_arrives_first(spark, workspace, od
 
 
 def test_the_running_clock_spans_many_lanes(spark, odd_dir):
-    clocked = monitoring.with_clock(timed_messages(read_table(spark, odd_dir, "station_messages")), offsets_per_lane=4)
-    sql = f"WITH {STREAMED} SELECT msg_partition, msg_offset, epoch(clock_dttm)::BIGINT AS clock_at FROM arrivals"
+    clocked = lateness.with_clock(
+        timed_messages(read_table(spark, odd_dir, "station_messages")), offsets_per_lane=4
+    )
+    sql = f"""
+        WITH {STREAMED}
+        SELECT msg_partition, msg_offset, epoch(clock_dttm)::BIGINT AS clock_at FROM arrivals"""
     assert_matches_sql(clocked.select("msg_partition", "msg_offset", "clock_at"), odd_dir, sql)
 
 
 def test_uploaded_records_that_are_not_accepted_are_set_aside(spark, workspace):
-    counts = boards.SkillCounts(workspace, empty_table(spark, schemas.JOB_SKILLS), frame(spark, schemas.SKILLS, [("AA", "Rowing")]))
+    counts = boards.SkillCounts(
+        workspace, empty_table(spark, schemas.JOB_SKILLS), frame(spark, schemas.SKILLS, [("AA", "Rowing")])
+    )
     for _ in range(2):
-        counts.process(frame(spark, "file_id bigint, file_text string", [(7, "header\n1,AA\n,AA\n2,AA,more\n")]), 0)
+        counts.process(
+            frame(spark, "file_id bigint, file_text string", [(7, "header\n1,AA\n,AA\n2,AA,more\n")]), 0
+        )
     assert_same_rows(counts.read(), [("Rowing", 1, 1)])
     assert_same_rows(counts.rejected.read(), [(7, ",AA"), (7, "2,AA,more")])
 
@@ -105,10 +131,16 @@ def test_the_tap_delivers_whole_text(spark, tmp_path):
     payloads = [None, b"", b" a\r\nb ", "한글".encode()[:-1], b"\xff\xfe", b"\xf0\x9f\x9a!", b"long " * 50_000]
     log = log_of(list(zip(payloads, reversed(payloads), strict=True)))
     expected = [
-        (partition, offset, *[part if part is None else part.decode(errors="replace") for part in (key, value)])
+        (
+            partition,
+            offset,
+            *[part if part is None else part.decode(errors="replace") for part in (key, value)],
+        )
         for key, value, _, partition, offset, _ in log
     ]
-    assert_same_rows(streams.stream_message_text(spark, write_tables(tmp_path, person_messages=log)), expected)
+    assert_same_rows(
+        streams.stream_message_text(spark, write_tables(tmp_path, person_messages=log)), expected
+    )
 
 
 def test_a_subscription_starts_at_the_earliest_offsets_and_survives_their_expiry(spark):
@@ -123,9 +155,14 @@ def test_a_subscription_starts_at_the_earliest_offsets_and_survives_their_expiry
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "10000",
     }
-    assert "maxOffsetsPerTrigger" not in Subscription("broker.example:9092", "docks", batch_limit=None).options()
+    assert "maxOffsetsPerTrigger" not in Subscription(
+        "broker.example:9092", "docks", batch_limit=None
+    ).options()
 
 
 def test_broker_records_have_the_schema_of_the_archived_log(spark):
-    records = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    records = (
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int"
+    )
     assert as_messages(empty_table(spark, records)).dtypes == empty_table(spark, schemas.MESSAGES).dtypes
