@@ -16,6 +16,7 @@ from stationflow.feed.clock import MAX_GAP_S
 from stationflow.functions.times import from_seconds, hh_text, period_number
 from stationflow.operators.ranking import top_per_key
 from stationflow.operators.sequences import with_previous
+from stationflow.storage.scratch import materialize
 
 BULK_MOVE_SIZE = 8
 ANOMALY_Z_SCORE = 3
@@ -67,7 +68,7 @@ def network_rollup(history: DataFrame) -> DataFrame:
 
 def top_stations(history: DataFrame, places: int = 10) -> DataFrame:
     """Each day's stations with the most rents, and their share of all that day's rents."""
-    daily = flow_totals(history, "day").where("rent_total > 0")
+    daily = materialize(flow_totals(history, "day").where("rent_total > 0"))
     network = daily.groupBy("day").agg(F.sum("rent_total").alias("network_rents"))
     leaders = top_per_key(daily, ["day"], [F.desc("rent_total"), "stt_id"], places)
     return with_calendar(leaders.join(network, "day", "left")).selectExpr(

@@ -124,10 +124,10 @@ def trip_flows(
         F.min("from_stt_id").alias("source"), F.sum("rent_total").alias("supply")
     )
     sinks = destinations.groupBy("goal").agg(
-        F.min("to_stt_id").alias("sink"), F.sum("return_total").alias("demand")
+        F.min("to_stt_id").alias("sink"), F.sum("return_total").alias("demand"), F.count("*").alias("goals")
     )
     pairs = join_within(sources, "site", sinks, "goal", reach_m)
-    weighted = pairs.withColumn("amount", F.expr("exp(-distance_m / 1000)")).drop("distance_m")
+    weighted = pairs.withColumn("amount", F.expr("goals * exp(-distance_m / 1000)")).drop("distance_m")
     trips = F.expr("amount * (rent_total / supply) * (return_total / demand)")
     shared_out = fit_to_totals(weighted, sweeps).join(origins, "site").join(destinations, "goal")
     return shared_out.select("from_stt_id", "to_stt_id", trips.alias("trips"))

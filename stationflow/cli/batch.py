@@ -10,6 +10,7 @@ from stationflow.cli import options
 from stationflow.jobs import exports, lake, statistics
 from stationflow.plans.registry import all_plans
 from stationflow.sources.files import read_whole_files
+from stationflow.storage.scratch import materialize
 
 
 def daily_stats(spark: SparkSession, args: Namespace) -> None:
@@ -95,6 +96,17 @@ def upsert_headcounts(spark: SparkSession, args: Namespace) -> None:
     options.emit(exports.upsert_headcounts(options.workspace_of(spark, args), files), args)
 
 
+def check(spark: SparkSession, args: Namespace) -> None:
+    """Check a cluster's set-up by publishing a tiny table in the workspace and reading it back by name."""
+    workspace, context = options.workspace_of(spark, args), spark.sparkContext
+    facts = spark.createDataFrame(
+        [(spark.version, context.master, context.defaultParallelism)],
+        "spark string, master string, cores int",
+    )
+    workspace.save("setup_check", materialize(facts))
+    workspace.entry("setup_check").read().show(truncate=False)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan on a folder of input tables."""
     options.emit(all_plans()[args.plan](spark, args.data_dir), args)
@@ -105,6 +117,7 @@ def add_commands(commands: options.Commands) -> None:
     _add_statistics_commands(commands)
     _add_lake_commands(commands)
     _add_export_commands(commands)
+    options.add_command(commands, check)
 
     parser = options.add_command(commands, run, needs_workspace=False)
     options.add_choice(parser, "plan", all_plans())

@@ -18,6 +18,23 @@ PERSON_PATHS = {"name": "name", "country": "address.country", "city": "address.c
 ARRIVAL_ORDER = ["msg_ts", "msg_partition", "msg_offset"]
 VALUE_COLUMNS = [field.lower() for field in VALUE_FIELDS]
 
+# Nearly every key is written in just this way. Its fields can be cut out by position, which is much faster
+# than parsing. Any other key goes through the JSON parser.
+_KEY_START, _KEY_MIDDLE, _KEY_END = '{"STT_ID": "', '", "CRT_DTTM": "', '"}'
+_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_USUAL_KEY = rf"\A\Q{_KEY_START}\E[\w-]*\Q{_KEY_MIDDLE}\E[\d :-]{{{_TIME_LENGTH}}}\Q{_KEY_END}\E\z"
+
+
+def _with_key_fields(messages: DataFrame) -> DataFrame:
+    """Add ``_key``, the `KEY_FIELDS` as text; null if the key is no JSON object."""
+    id_length = f"length(msg_key) - {len(_KEY_START + _KEY_MIDDLE + _KEY_END) + _TIME_LENGTH}"
+    cut_out = f"""struct(
+        string(substring(msg_key, {len(_KEY_START) + 1}, {id_length})) AS STT_ID,
+        string(substring(msg_key, -{_TIME_LENGTH + len(_KEY_END)}, {_TIME_LENGTH})) AS CRT_DTTM)"""
+    marked = messages.withColumn("_is_usual", F.col("msg_key").cast("string").rlike(_USUAL_KEY))
+    parsed = with_json_object(marked, "_key", "IF(_is_usual, NULL, msg_key)", text_fields(*KEY_FIELDS))
+    return parsed.withColumn("_key", F.expr(f"IF(_is_usual, {cut_out}, _key)")).drop("_is_usual")
+
 
 def with_key(messages: DataFrame) -> DataFrame:
     """Add the key's ``stt_id``, its poll time as ``crt_dttm`` and in seconds as ``at``, and ``key_fault``.
@@ -29,7 +46,7 @@ def with_key(messages: DataFrame) -> DataFrame:
              WHEN crt_dttm IS NULL THEN 'bad_time'
              WHEN stt_id IS NULL THEN 'no_station' END"""
     return (
-        with_json_object(messages, "_key", "msg_key", text_fields(*KEY_FIELDS))
+        _with_key_fields(messages)
         .withColumns({"stt_id": F.expr("_key.STT_ID"), "crt_dttm": parse_time("_key.CRT_DTTM")})
         .withColumns({"at": to_seconds("crt_dttm"), "key_fault": F.expr(fault)})
         .drop("_key")

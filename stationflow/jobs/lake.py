@@ -69,7 +69,7 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     """Rewrite closed hours that have more files than their size needs. The last hour is open and left alone.
 
     Returns ``ymd``, ``hh``, ``is_closed``, ``files_before`` and ``files_after`` of every hour. The shuffle
-    is by new file, so a large hour is spread over many tasks.
+    is by new file, so a large hour is spread over many tasks. Sorting each file by station makes it smaller.
     """
     lake.finish_rewrite()
     hours = materialize(lake.files())
@@ -85,7 +85,8 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
         rows = lake.read(days).withColumn("source", F.xxhash64("_metadata.file_name"))
         assigned = rows.join(broadcast_if_small(crowded, hour_cnt), PARTITION_COLUMNS)
         by_new_file = assigned.repartition(*PARTITION_COLUMNS, F.pmod("source", "needed"))
-        lake.replace_hours(by_new_file, arranged=True)
+        by_station = by_new_file.sortWithinPartitions(*PARTITION_COLUMNS, "stt_id", "crt_dttm")
+        lake.replace_hours(by_station, arranged=True)
 
     before = hours.selectExpr(*PARTITION_COLUMNS, "is_closed", "file_cnt AS files_before")
     after = lake.files().selectExpr(*PARTITION_COLUMNS, "file_cnt AS files_after")
@@ -111,7 +112,7 @@ def daily_totals(lake: Lake, holidays: DataFrame) -> DataFrame:
     totals = lake.spark.sql(
         f"""
         SELECT ymd,
-               size(collect_set(hh))::bigint AS hour_cnt,
+               bigint(bit_count(bit_or(1 << int(hh)))) AS hour_cnt, -- spares a second count(DISTINCT)
                count(DISTINCT stt_id) AS station_cnt,
                count(*) AS row_cnt,
                sum(rent_cnt) AS rent_total,

@@ -5,6 +5,7 @@ The list of applied days is published together with the rows, so the two can nev
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ def apply_days(
     applied = current.notes.get("applied_days", [])
     due = sorted(set(days) - set(applied))[:max_days]
     if due:
+        _warn_of_unreadable(due)
         increments = daily_increments(history.where(F.col("ymd").isin(due)), holidays)
         statistics.publish(
             add_increments(current.rows, increments), current, applied_days=sorted(applied + due)
@@ -50,6 +52,14 @@ def apply_days(
     return due
 
 
+def _warn_of_unreadable(days: Sequence[str]) -> None:
+    for day in days:
+        try:
+            datetime.strptime(day, "%Y%m%d")
+        except ValueError:
+            log.warning("the lake has a day %r that is no date; it counts as a weekday", day)
+
+
 def _discovered(workspace: Workspace, prior: DataFrame | None) -> tuple[DataFrame, list[str]]:
     """The lake table and its days. If discovering them fails, nothing has been changed."""
     lake = workspace.lake()

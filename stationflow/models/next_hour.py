@@ -132,12 +132,21 @@ class _HabitModel(ABC):
 
 
 class StockModel(_HabitModel):
-    """Predicts the coming hour's mean stock, as a change from the last count."""
+    """Predicts the coming hour's mean stock, as a change from the last count.
+
+    It weighs the usual change, the pull towards the usual stock, and how far the last count stands out from
+    the rest of its hour, which also keeps a single wrong count from being carried forward.
+    """
 
     TABLE = "next_hour_stock_model"
     LABEL = "actual_mean - prev_prk_cnt"
-    HABITS = {"change": LABEL}
-    FEATURES = ["usual_change", "prev_prk_cnt - prev_mean"]
+    HABITS = {"change": LABEL, "stock": "actual_mean", "weight": "1"}
+    FEATURES = [
+        "usual_change",
+        "usual_stock - usual_weight * prev_prk_cnt",
+        "prev_prk_cnt - prev_mean",
+        "bigint(prev_prk_cnt) - prev_low",
+    ]
 
     @classmethod
     def _estimator(cls) -> LinearRegression:

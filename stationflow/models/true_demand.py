@@ -5,7 +5,7 @@ change in stock follows a Skellam distribution: its mean is returns minus rents
 plus rents. The two moments give the real rate. Riders who come in groups make it somewhat too high.
 
 *Walkers.* Riders at an empty station either give up or rent at a neighbour. The share who walk is learned,
-for the whole network, from how a station's rents rise on days when its neighbours are empty at that hour.
+for the whole network, from how a station's outflow rises on days when its neighbours are empty at that hour.
 """
 
 from pyspark.sql import DataFrame
@@ -97,15 +97,15 @@ def _with_pressure(hours: DataFrame, rates: DataFrame, sites: DataFrame, walks:
 def _responses(pressed: DataFrame) -> DataFrame:
     """Per slot, the mean pressure, its ``spread`` across days and how rents ``move_with`` it.
 
-    Days are weighted by their stocked time.
+    Days are weighted by their stocked time. Walkers add rents but no returns, so all of them show in the net
+    outflow, hidden or not.
     """
-    rents = "(sum_dd - sum_d) / 2"
     sums = pressed.groupBy(*STATS_KEY).agg(
         F.expr("try_divide(sum(pressure * stocked_h), sum(stocked_h)) AS mean_pressure"),
         F.expr("sum(pressure * stocked_h) AS sum_p"),
         F.expr("sum(pressure * pressure * stocked_h) AS sum_pp"),
-        F.expr(f"sum({rents}) AS sum_r"),
-        F.expr(f"sum(pressure * {rents}) AS sum_pr"),
+        F.expr("sum(-sum_d) AS sum_r"),
+        F.expr("sum(-sum_d * pressure) AS sum_pr"),
     )
     return sums.selectExpr(
         *STATS_KEY,

@@ -30,14 +30,8 @@ def csv_records(files: DataFrame, schema: str) -> DataFrame:
     columns = StructType.fromDDL(schema).fields
     lines = F.regexp_extract_all(F.regexp_replace("file_text", _HEADER, ""), F.lit(_RECORD), 0)
     records = files.select("file_id", F.explode(lines).alias("record"))
-    fields = F.when(
-        F.contains("record", F.lit('"')),
-        F.transform(
-            F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), _unquote
-        ),
-    ).otherwise(F.split("record", ","))
     # Passing through ``explode`` keeps Spark from splitting the record again in every filter on a field.
-    texts = records.withColumn("fields", F.explode_outer(F.array(fields))).withColumns(
+    texts = records.withColumn("fields", F.explode_outer(F.array(_fields("record")))).withColumns(
         {column.name: F.expr(f"nullif(get(fields, {place}), '')") for place, column in enumerate(columns)}
     )
 
@@ -50,6 +44,12 @@ def csv_records(files: DataFrame, schema: str) -> DataFrame:
     return texts.select("file_id", *values, malformed.alias("malformed"), "record")
 
 
+def _fields(record: str) -> Column:
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    has_quotes = F.contains(record, F.lit('"'))
+    return F.when(has_quotes, F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -30,11 +30,10 @@ def split_crowded_keys(
 
     crowded = broadcast_if_small(crowded, crowded_cnt)
     lane_cnt = F.coalesce("_lanes", F.lit(1))
-    dealt = left.join(crowded, list(keys), "left").withColumn(
-        "_lane", F.pmod(F.hash(*left.columns), lane_cnt)
-    )
-    repeated = right.join(crowded, list(keys), "left").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lane_cnt - 1))
-    )
+    own_lane = F.pmod(F.hash(*left.columns), lane_cnt)
+    every_lane = F.explode(F.sequence(F.lit(0), lane_cnt - 1))
+    dealt = left.join(crowded, list(keys), "left").withColumn("_lane", own_lane)
+    repeated = right.join(crowded, list(keys), "left").withColumn("_lane", every_lane)
+    # A fixed number of tasks, because adaptive execution would merge the lanes again for being small.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return dealt.drop("_lanes").repartition(tasks, *keys, "_lane"), repeated.drop("_lanes"), [*keys, "_lane"]

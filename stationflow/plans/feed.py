@@ -16,7 +16,7 @@ def decode_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every faulty message with its bytes and reason, and list them."""
     faulty = decode.faulty_messages(read_messages(spark, data_dir))
-    stored = Workspace.scratch(spark).save("quarantined_messages", faulty)
+    stored = Workspace.scratch(spark).save("quarantined_messages", faulty.hint("rebalance"))
     return stored.select("msg_partition", "msg_offset", "reason", "rejected")
 
 

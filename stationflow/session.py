@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A reading compresses to a few bytes, so even small files hold enough work to be worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch needs more generated classes than the default cache of 100 holds.

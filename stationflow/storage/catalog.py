@@ -1,6 +1,6 @@
 """Makes Parquet folders queryable by name."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,9 @@ class CatalogEntry:
         """The quoted, qualified name to use in SQL."""
         return f"{_identifier(self.database)}.{_identifier(self.table)}"
 
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
     def create(self, schema: str, path: str, partitioned_by: Sequence[str] = ()) -> None:
         """Create the database and the table, each only if absent."""
         database = _identifier(self.database)
@@ -38,9 +41,18 @@ class CatalogEntry:
             f"USING parquet {partitioning} LOCATION {_literal(path)}"
         )
 
+    def add_partitions(self, partitions: Sequence[Mapping[str, str]]) -> None:
+        """Make partitions visible by their column values, without searching the table's folder for them."""
+        specs = (
+            ", ".join(f"{column} = {_literal(value)}" for column, value in partition.items())
+            for partition in partitions
+        )
+        clauses = " ".join(f"PARTITION ({spec})" for spec in specs)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+
     def point_to(self, schema: str, path: str) -> None:
         """Switch SQL readers to another folder in one step."""
-        if self.spark.catalog.tableExists(self.name):
+        if self.exists():
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(path)}")
         else:
             self.create(schema, path)

@@ -1,6 +1,7 @@
 """The lake: rents and returns as plain Parquet in ``ymd=.../hh=...`` folders."""
 
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ PARTITION_COLUMNS = ["ymd", "hh"]
 
 # What the names of days, hours and data files start with, from the top of the lake down.
 _LEVELS = ("ymd=", "hh=", "part-")
+# How Spark and Hive name the partition of rows without a value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Lake:
@@ -22,7 +25,7 @@ class Lake:
 
     Each write is completed in a side folder that readers skip and is then moved into place:
 
-    * ``_deliveries/<name>`` holds an appended batch. It stays behind, emptied, as the batch's receipt.
+    * ``_deliveries/<name>`` holds an appended batch. It stays behind, without rows, as its receipt.
     * ``_rewrite`` holds new content for whole hours until all of them are swapped in.
     * ``_replaced/<id>`` keeps the files that a rewrite displaced. The library never deletes them.
     """
@@ -35,8 +38,9 @@ class Lake:
 
     def create(self) -> None:
         """Create the folder, the database and the table, each only if absent."""
-        self.folder.create()
-        self.entry.create(schemas.RENT_HISTORY, self.folder.path, PARTITION_COLUMNS)
+        if not (self.folder.exists() and self.entry.exists()):
+            self.folder.create()
+            self._discover()
 
     def refresh(self) -> None:
         """Let the catalog discover the partitions that were written straight to the folder."""
@@ -44,8 +48,7 @@ class Lake:
             raise FileNotFoundError(f"there is no lake at {self.folder.path}")
         if self._rewrite.exists():
             raise RuntimeError(f"a rewrite of {self.folder.path} is running, or stopped and must be rerun")
-        self.create()
-        self.spark.catalog.recoverPartitions(self.entry.name)
+        self._discover()
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, each once, even if a rewrite was stopped halfway. ``ymd`` and ``hh`` stay text.
@@ -53,15 +56,15 @@ class Lake:
         Given ``days``, the files of other days are not even listed.
         """
         live, staged = self._read(self.folder, days), self._rewrite / "new"
-        waiting = [f"{day}/{hour}" for day in staged.names("ymd=") for hour in (staged / day).names("hh=")]
+        waiting = [f"{hour['ymd']} {hour['hh']}" for hour in _hours_in(staged)]
         if not waiting:
             return live
-        superseded = F.format_string("ymd=%s/hh=%s", "ymd", "hh").isin(waiting)
+        superseded = F.concat_ws(" ", *PARTITION_COLUMNS).isin(waiting)
         return live.where(~superseded).unionByName(self._read(staged, days))
 
     def days(self) -> list[str]:
         """The days that have a partition, in order, found without reading a row."""
-        return [name.removeprefix("ymd=") for name in self.folder.names("ymd=")]
+        return sorted(_partitions(self.folder, "ymd"))
 
     def files(self) -> DataFrame:
         """``ymd``, ``hh``, ``file_cnt`` and ``byte_cnt`` of every hour, from the listing alone."""
@@ -77,7 +80,9 @@ class Lake:
         if not (deliveries / delivery).exists():
             with deliveries.publishing(delivery) as staging:
                 self._write(by_hour(rows), staging)
+                staging.write_notes({"hours": _hours_in(staging)})
         _move_missing(deliveries / delivery, self.folder, _LEVELS)
+        self._announce((deliveries / delivery).read_notes()["hours"])
 
     def replace_hours(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the hours that occur in ``rows`` and leave all others untouched.
@@ -88,6 +93,7 @@ class Lake:
         self.finish_rewrite()
         with self.folder.publishing(self._rewrite.name) as staging:
             self._write(rows if arranged else by_hour(rows), staging / "new")
+            staging.write_notes({"hours": _hours_in(staging / "new")})
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
@@ -104,13 +110,23 @@ class Lake:
                 if live.exists():
                     live.move_to(old / day / hour)
                 (new / day / hour).move_to(live)
+        self._announce(self._rewrite.read_notes()["hours"])
         self._rewrite.move_to((self.folder / "_replaced").new_child("rewrite-"))
 
+    def _discover(self) -> None:
+        self.entry.create(schemas.RENT_HISTORY, self.folder.path, PARTITION_COLUMNS)
+        self.spark.catalog.recoverPartitions(self.entry.name)
+
+    def _announce(self, hours: list[dict[str, str]]) -> None:
+        """Show newly written hours to SQL readers at once, if the lake is in the catalog."""
+        if hours and self.entry.exists():
+            self.entry.add_partitions(hours)
+
     def _read(self, folder: Folder, days: Collection[str] | None) -> DataFrame:
         reader = self.spark.read.schema(schemas.RENT_HISTORY).option("basePath", folder.path)
         if days is None:
             return reader.parquet(folder.path)
-        paths = [(folder / name).path for name in folder.names("ymd=") if name.removeprefix("ymd=") in days]
+        paths = [day.path for ymd, day in _partitions(folder, "ymd").items() if ymd in days]
         return reader.parquet(*paths) if paths else empty_table(self.spark, schemas.RENT_HISTORY)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
@@ -123,6 +139,19 @@ def by_hour(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *PARTITION_COLUMNS)
 
 
+def _partitions(folder: Folder, column: str) -> dict[str, Folder]:
+    """The sub-folders by their value of ``column``, without the one for null."""
+    prefix = f"{column}="
+    named = {unquote(name.removeprefix(prefix)): folder / name for name in folder.names(prefix)}
+    named.pop(_NULL_PARTITION, None)
+    return named
+
+
+def _hours_in(folder: Folder) -> list[dict[str, str]]:
+    days = _partitions(folder, "ymd")
+    return [{"ymd": ymd, "hh": hh} for ymd, day in days.items() for hh in _partitions(day, "hh")]
+
+
 def _move_missing(source: Folder, target: Folder, levels: tuple[str, ...]) -> None:
     """Merge one tree into another, moving a whole day or hour at once where the target lacks it."""
     for name in source.names(levels[0]):

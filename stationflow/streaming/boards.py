@@ -109,10 +109,9 @@ class SkillCounts(BatchJob):
         is_rejected = F.expr("malformed OR job_id IS NULL")
         with cached(csv_records(files, schemas.JOB_SKILLS)) as records:
             self.rejected.write(batch_id, records.where(is_rejected))
-            added = adverts_per_skill(records.where(~is_rejected), self.skills).withColumn(
-                "uploaded_count", F.col("job_count")
-            )
-            totals = [F.sum(name).alias(name) for name in ("job_count", "uploaded_count")]
-            self.table.apply_batch(
-                batch_id, lambda counts: counts.unionByName(added).groupBy("skill_name").agg(*totals)
-            )
+            self.table.apply_batch(batch_id, lambda counts: self._add(records.where(~is_rejected), counts))
+
+    def _add(self, adverts: DataFrame, counts: DataFrame) -> DataFrame:
+        uploaded = adverts_per_skill(adverts, self.skills).withColumn("uploaded_count", F.col("job_count"))
+        totals = [F.sum(name).alias(name) for name in ("job_count", "uploaded_count")]
+        return counts.unionByName(uploaded).groupBy("skill_name").agg(*totals)

@@ -69,9 +69,8 @@ def run_stream(writer: DataStreamWriter, follow: bool = False) -> None:
             for progress in query.recentProgress:
                 if progress.batchId > reported and "addBatch" in progress.durationMs:
                     reported = progress.batchId
-                    log.info(
-                        "batch %d: %d rows in %d ms", reported, progress.numInputRows, progress.batchDuration
-                    )
+                    row_cnt, duration_ms = progress.numInputRows, progress.batchDuration
+                    log.info("batch %d: %d rows in %d ms", reported, row_cnt, duration_ms)
     finally:
         query.stop()
 

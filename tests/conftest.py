@@ -8,6 +8,9 @@ from stationflow.storage.workspace import Workspace
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# Tests run thousands of tiny jobs, on which the JVM's optimising compiler costs more than it gains.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config(map=DEFAULT_SETTINGS)
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -41,6 +45,11 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"), database=tmp_path.name.lower())

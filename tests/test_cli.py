@@ -1,12 +1,26 @@
 """The commands, end to end on small files."""
 
+import inspect
+
 import pytest
 
 from stationflow import schemas
-from stationflow.cli import main
+from stationflow.cli import main, reports
+from stationflow.plans import demand_sql, feed_sql, forecasts_sql
+from stationflow.sources.tables import read_table, table_path
 from stationflow.streaming.live_views import StockoutAlerts
 from stationflow.streaming.outcomes import ForecastOutcomes
-from tests.support import assert_same_rows, data_files, lake_row, log_of, moment, snapshot, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    frame,
+    lake_row,
+    log_of,
+    moment,
+    snapshot,
+    write_parquet,
+)
 
 DAY = 86_400
 
@@ -102,6 +116,8 @@ def test_csv_reports(spark, tmp_path, caplog, capsys):
     table = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert table == ["|company_id|employee_count|", "|2|9|", "|1|5|", "|3|NULL|"]
     assert "4 headcount records of 3 companies, 3 industry records" in caplog.text
+    main(["headcounts", counts, industries, "--smallest-first", "--show", "1"])
+    assert "|1|5|" in capsys.readouterr().out.replace(" ", "")
 
     adverts, skills = _write(tmp_path / "adverts.csv", "a,b\n1,AA\n2,AA\n"), _write(
         tmp_path / "skills.csv", "a,b\nAA,Rowing\n"
@@ -129,6 +145,57 @@ def test_csv_files_are_loaded_upserted_and_streamed(command, workspace, tmp_path
     assert_same_rows(workspace.entry("skill_counts").read(), [("Rowing", 3, 2)])
 
 
+def test_every_report_asks_only_for_inputs_that_exist():
+    known = {"workspace", *dir(reports.Inputs)}
+    for report in (reports.REPORTS | reports.AUDITS | reports.FORECASTS | reports.MODELS).values():
+        parameters = inspect.signature(report).parameters.values()
+        assert {parameter.name for parameter in parameters if parameter.default is parameter.empty} <= known
+
+
+def test_reports_audits_forecasts_and_models_run_on_a_workspace(spark, command, workspace, odd_dir):
+    holidays = ["--holidays", table_path(odd_dir, "holiday_calendar")]
+    command("append", table_path(odd_dir, "rent_history"), "history")
+    workspace.statistics().create(read_table(spark, odd_dir, "prior_hourly_stats"))
+
+    command("report", "peak-hours", *holidays, "--save-as", "peaks")
+    assert_matches_sql(workspace.read("peaks"), odd_dir, demand_sql.STATION_PEAK_HOURS)
+    command("report", "top-stations", "--from-day", "20250301", "--to-day", "20250302", "--save-as", "top")
+    two_days = f"FROM ({demand_sql.TOP_STATIONS_DAILY}) WHERE ymd IN ('20250301', '20250302')"
+    assert_matches_sql(workspace.read("top"), odd_dir, two_days)
+    command("audit", "sessions", table_path(odd_dir, "station_messages"), "--save-as", "sessions")
+    assert_matches_sql(workspace.read("sessions"), odd_dir, feed_sql.TICK_SESSIONS)
+    command("forecast", "area", table_path(odd_dir, "forecast_requests"), *holidays, "--save-as", "answers")
+    assert_matches_sql(workspace.read("answers"), odd_dir, forecasts_sql.AREA_AVAILABILITY_FORECAST)
+    command("train", "hourly-rents", *holidays)
+    assert "hourly_rent_model" in workspace.table_names()
+
+
+def test_an_existing_lake_is_adopted_cleaned_and_queried(spark, command, workspace, tmp_path):
+    elsewhere = str(tmp_path / "elsewhere")
+    rows = frame(spark, schemas.RENT_HISTORY, [lake_row("A", 0, 3, rents=2)] * 2)
+    rows.write.partitionBy("ymd", "hh").parquet(elsewhere)
+    for job in (["register"], ["daily-stats"], ["publish-forecast"], ["clean", tmp_path / "clean"]):
+        command(*job, "--lake", elsewhere)
+    assert spark.read.parquet(str(tmp_path / "clean")).first().copy_cnt == 2
+
+    statement = "SELECT hh, rent_cnt, mean_prk_cnt FROM rent_history JOIN station_forecast USING (stt_id, hh)"
+    command("sql", statement, "--lake", elsewhere, "--output", tmp_path / "answer")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [("08", 2, 3.0)] * 2)
+
+
+@pytest.mark.parametrize(
+    "arguments", [["report", "stations", "--from-day", "2025-03-10"], ["compact", "--file-bytes", "0"]]
+)
+def test_senseless_options_are_refused(command, arguments):
+    with pytest.raises(SystemExit):
+        command(*arguments)
+
+
+def test_the_set_up_check_reports_the_cluster(spark, command, capsys):
+    command("check")
+    assert spark.version in capsys.readouterr().out
+
+
 def test_plans_are_listed_and_run_by_name(spark, tiny_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

@@ -1,5 +1,6 @@
 """Decoding of messages. The broken payloads are made up for these tests."""
 
+import json
 from datetime import datetime
 
 from stationflow import schemas
@@ -44,6 +45,20 @@ def test_text_is_unescaped_and_other_types_keep_their_json(spark):
     assert _in_order(decoded, "stt_nm") == list(cases.values())
 
 
+def test_keys_in_the_usual_layout_decode_like_any_other(spark):
+    stations = ["DK-1", "", "_", " padded ", 'say "hi"', "back\\slash", "é", "tab\t", 7, None]
+    times = ["2025-03-10 08:00:00", "2025-02-30 08:00:00", "2025:03:10-08-00 00", " 2025-3-10 08:00:00", ""]
+    keys = [{"STT_ID": station, "CRT_DTTM": time} for station in stations for time in times]
+
+    def decoded(**layout):
+        payloads = [(json.dumps(key, ensure_ascii=False, **layout).encode(), None) for key in keys]
+        return _in_order(decode.with_key(_messages(spark, payloads)), "stt_id", "crt_dttm", "key_fault")
+
+    usual = decoded()
+    assert usual[0] == ("DK-1", datetime(2025, 3, 10, 8), None)
+    assert usual == decoded(sort_keys=True, indent=1)
+
+
 def test_a_time_that_daylight_saving_skips_is_kept(spark):
     key = b'{"STT_ID": "A", "CRT_DTTM": "2025-03-09 02:30:00"}'
     decoded = decode.observations(_messages(spark, [(key, GOOD_VALUE)]))

@@ -12,7 +12,7 @@ from stationflow.plans import models
 from stationflow.plans.shared_sql import READINGS
 from stationflow.sources.tables import read_table, read_tables
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, duck, lake_row, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, duck, lake_row, moment, rows_of, write_tables
 
 TEST_WEEK = "crt_dttm::DATE > (SELECT max(crt_dttm)::DATE - 7 FROM rent_history)"
 
@@ -139,6 +139,20 @@ def test_saved_models_can_be_loaded(spark, workspace, tiny_dir):
     assert next_hour.RiskModel.load(workspace).weights[0] < 0
 
 
+def test_the_week_ahead_repeats_a_steady_pattern_for_open_stations(spark, tmp_path):
+    def usual_rents(time):
+        return 6 if time.hour == 8 and time.weekday() < 5 else 1
+
+    past, coming = (
+        [moment(hour * 3_600) for hour in hours] for hours in (range(14 * 24), range(14 * 24, 21 * 24))
+    )
+    history = [lake_row("open", time, None, usual_rents(time)) for time in past]
+    history += history[:30] + [lake_row("closed", time, 0, usual_rents(time)) for time in past[: 7 * 24]]
+    result = rows_of(models.week_ahead_rents(spark, write_tables(tmp_path, rent_history=history)))
+    assert [row[:3] for row in result] == [("open", f"{time:%Y%m%d}", f"{time:%H}") for time in coming]
+    assert [row[-1] for row in result] == pytest.approx([usual_rents(time) for time in coming])
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_clusters_are_tight_and_their_distances_are_right(spark, workspace, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -6,6 +6,7 @@ from statistics import fmean
 
 import pytest
 
+from stationflow.analytics import network
 from stationflow.plans import forecasts
 from stationflow.plans.forecasts_sql import SERVICE_ZONES
 from tests.support import assert_matches_sql, assert_same_rows, grouped, lake_row, metres, write_tables
@@ -20,10 +21,10 @@ class Town:
             (round(dice.uniform(41.18, 41.21), 6), round(dice.uniform(161.28, 161.32), 6)) for _ in range(45)
         ]
         road = [(round(41.3 + 0.004 * step, 6), 161.3) for step in range(7)]
-        self.places = {
-            f"S{number}": place
-            for number, place in enumerate(centre + centre[:3] * 2 + road + [(10.0, 10.0)])
-        }
+        # A depot with many stations, and two sites that are less than half a metre apart.
+        crowds = [(41.19, 161.3)] * 14 + [(41.2, 161.29), (41.200003, 161.29)] * 5
+        places = centre + centre[:3] * 2 + road + [(10.0, 10.0)] + crowds
+        self.places = {f"S{number}": place for number, place in enumerate(places)}
         self.flows = {station: (dice.choice([0, 3, 20]), dice.choice([0, 5, 9])) for station in self.places}
         self.stock = {station: dice.choice([None, -2, 0, 3, 8, 30]) for station in self.places}
         on_road = [station for station, place in self.places.items() if place in road[1:]]
@@ -78,7 +79,9 @@ def test_forecasts_spread_one_walk_at_a_time(spark, town):
     assert_same_rows(forecasts.neighbour_forecast_fill(spark, town.data_dir), expected)
 
 
-def test_rebalancing_serves_the_shortest_moves_first(spark, town):
+@pytest.mark.parametrize("crowded_site", [network.CROWDED_SITE, 1])
+def test_rebalancing_serves_the_shortest_moves_first(spark, town, monkeypatch, crowded_site):
+    monkeypatch.setattr(network, "CROWDED_SITE", crowded_site)
     surplus = {
         station: max(town.stock[station], 0) - total // count
         for (station, hh, _), (total, count) in town.prior.items()

@@ -11,7 +11,7 @@ from stationflow.operators.graphs import connected_components
 from stationflow.operators.joins import broadcast_if_small, split_crowded_keys
 from stationflow.operators.ranking import median, quantile, with_ranks
 from stationflow.operators.spatial import join_within
-from stationflow.operators.transport import allocate_greedily
+from stationflow.operators.transport import allocate_greedily, allocate_in_groups
 from tests.support import assert_same_rows, frame, grouped, metres
 
 
@@ -111,6 +111,15 @@ def test_allocation_equals_a_sequential_pass(spark, shape):
     assert_same_rows(allocate_greedily(table), expected)
 
 
+def test_allocation_in_groups_serves_ids_in_order_and_reports_what_is_left(spark):
+    ends = [(1, "a", 3), (1, "b", -1), (1, "c", -2), (1, "d", 4), (1, "e", -1), (1, "f", 2), (2, "g", -5)]
+    served = [("a", "b", 1), ("a", "c", 2), ("d", "e", 1)]
+    left = [("d", None, 3), ("f", None, 2), (None, "g", 5)]
+    assert_same_rows(
+        allocate_in_groups(frame(spark, "group int, id string, surplus int", ends)), served + left
+    )
+
+
 def test_median_and_quantiles_of_a_histogram(spark):
     dice = random.Random(6)
     rows = [

@@ -1,25 +1,48 @@
-"""Every plan whose result SQL can state, against that SQL in DuckDB."""
+"""Every plan on awkward, ordinary and empty tables, against SQL in DuckDB where that can state the result."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stationflow.plans.registry import all_plans
 from tests.support import assert_matches_sql
 
+PLANS = all_plans()
+
 
-def _statement(name, plan):
-    module = f"{plan.__module__}_sql"
+def _statement(name):
+    module = f"{PLANS[name].__module__}_sql"
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-PLANS = all_plans()
-STATEMENTS = {name: sql for name, plan in PLANS.items() if (sql := _statement(name, plan))}
+STATEMENTS = {name: sql for name in PLANS if (sql := _statement(name))}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Starts the plans of this module's selected tests side by side, since each leaves most cores idle."""
+
+    def run(name, data_dir):
+        return PLANS[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], params["tables"]) for params in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            (name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["odd_dir", "tiny_dir"])
-def test_plan_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_plan_matches_its_sql(request, results, tables, name):
+    assert_matches_sql(results[name, tables].result(), request.getfixturevalue(tables), STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", PLANS)
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_empty_tables_give_an_empty_result(results, tables, name):
+    assert results[name, tables].result().num_rows == 0

@@ -3,6 +3,8 @@ import pytest
 from stationflow import schemas
 from stationflow.analytics.statistics import with_day_type
 from stationflow.jobs import statistics as daily
+from stationflow.plans.statistics import daily_stats_merge
+from stationflow.storage.lake import Lake
 from tests.support import assert_same_rows, crash_after_moves, frame, lake_row
 
 DAY = 86_400
@@ -49,6 +51,29 @@ def test_the_daily_job_adds_the_latest_day_once(filled, holidays, prior):
     assert filled.statistics().folder.names("_") == []
 
 
+def test_a_partitioned_history_is_merged_in_place_from_its_last_day_alone(
+    filled, holidays, prior, tmp_path, monkeypatch
+):
+    history = tmp_path / "rent_history.parquet"
+    filled.lake().read().write.partitionBy("ymd", "hh").parquet(str(history))
+    prior.write.parquet(str(tmp_path / "prior_hourly_stats.parquet"))
+    holidays.write.parquet(str(tmp_path / "holiday_calendar.parquet"))
+    # Made-up junk, on which any read of the first day would fail.
+    (history / "ymd=20250310" / "hh=08" / "part-junk.parquet").write_text("not Parquet")
+    monkeypatch.delattr(Lake, "append")
+
+    expected = [("A", "08", "WEEKDAY", 116, 11), ("B", "08", "WEEKDAY", 0, 0), PRIOR[1]]
+    assert_same_rows(daily_stats_merge(filled.spark, str(tmp_path)), expected)
+
+
+def test_a_null_day_is_no_day_and_an_unreadable_one_is_a_weekday(spark, workspace, holidays, caplog):
+    rows = [(*lake_row("A", 0, count)[:-2], ymd, "08") for count, ymd in [(3, "2025/03/15"), (9, None)]]
+    workspace.lake().append(frame(spark, schemas.RENT_HISTORY, rows), "history")
+    assert daily.merge_latest_day(workspace, holidays) == ["2025/03/15"]
+    assert_same_rows(workspace.statistics().read(), [("A", "08", "WEEKDAY", 3, 1)])
+    assert "no date" in caplog.text
+
+
 def test_the_daily_job_changes_nothing_if_it_cannot_discover_the_lake(workspace, holidays, prior):
     with pytest.raises(FileNotFoundError):
         daily.merge_latest_day(workspace, holidays, prior)

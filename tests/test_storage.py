@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stationflow import schemas
-from stationflow.storage.scratch import materialize, scratch_folder
+from stationflow.storage.folders import Folder
+from stationflow.storage.scratch import materialize, scratch_folder, scratch_scope
 from stationflow.storage.versioned import KEPT_VERSIONS
 from stationflow.storage.workspace import Workspace
 from tests.support import assert_same_rows, crash_after_moves, frame, lake_row
@@ -23,6 +24,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    before = materialize(spark.range(3)).inputFiles()[0]
+    with scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()[0]
+    after = materialize(spark.range(3)).inputFiles()[0]
+    assert [Folder.at(spark, file).exists() for file in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -93,3 +102,29 @@ def test_the_catalog_learns_of_new_partitions_and_keeps_leading_zeros(spark, wor
         lake.refresh()
         assert_same_rows(spark.sql(f"SELECT * FROM {lake.entry.name}"), rows[:delivered])
     assert lake.days() == ["20250310", "20250311"]
+
+
+def test_chosen_days_are_read_without_listing_the_others(spark, workspace):
+    lake = workspace.lake()
+    rows = [lake_row("A", day * 86_400, day) for day in range(3)]
+    lake.append(frame(spark, schemas.RENT_HISTORY, rows), "rows")
+    chosen = lake.read(["20250311", "20990101"])
+    assert_same_rows(chosen, [rows[1]])
+    assert len(chosen.inputFiles()) == 1
+    assert lake.read([]).dtypes == chosen.dtypes
+
+
+def test_any_table_is_read_by_its_name_alone(spark, workspace):
+    workspace.save("whole", _numbers(spark, 1))
+    workspace.save("whole", _numbers(spark, 2))
+    workspace.batch_table("growing", "n int").write(0, _numbers(spark))
+    assert workspace.table_names() == ["growing", "rent_history", "whole"]
+    assert_same_rows(workspace.read("whole"), [(2,)])
+    assert workspace.read("growing").dtypes == [("n", "int")]
+
+
+def test_a_table_is_not_overwritten_with_other_columns(spark, workspace):
+    workspace.save("numbers", _numbers(spark, 1))
+    with pytest.raises(ValueError, match="other columns"):
+        workspace.save("numbers", spark.range(1))
+    assert_same_rows(workspace.read("numbers"), [(1,)])
