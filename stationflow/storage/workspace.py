@@ -1,5 +1,7 @@
 """Where one installation keeps its tables, models and stream positions."""
 
+import uuid
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,15 @@ class Workspace:
         folder = scratch_folder(spark)
         return cls(spark, folder.path, folder.name, lake_path)
 
+    @cached_property
+    def identity(self) -> str:
+        """A lasting name that no other workspace has, not even an earlier one at the same root."""
+        record = self.root / "_identity"
+        if not record.exists():
+            with self.root.publishing(record.name) as staging:
+                staging.write_notes({"identity": uuid.uuid4().hex})
+        return record.read_notes()["identity"]
+
     def entry(self, name: str) -> CatalogEntry:
         """A table's place in the catalog."""
         return CatalogEntry(self.spark, self.database, self.root.path, name)
@@ -73,7 +84,8 @@ class Workspace:
 
     def table_names(self) -> list[str]:
         """The names that `read` may know."""
-        return sorted({LAKE_TABLE, *self.root.names()} - {"checkpoints", "replays"})
+        visible = {name for name in self.root.names() if not name.startswith("_")}
+        return sorted({LAKE_TABLE} | visible - {"checkpoints", "replays"})
 
     def read(self, name: str) -> DataFrame:
         """The current content of any table, for readers that know neither its kind nor its schema."""
