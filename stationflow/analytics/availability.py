@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.analytics.readings import latest_ymd, stock_readings
+from stationflow.analytics.readings import counted_rows, latest_ymd, stock_readings
 from stationflow.analytics.statistics import STATS_KEY
 from stationflow.feed.clock import MAX_GAP_S
 from stationflow.functions.calendar import day_type
@@ -22,8 +22,8 @@ _ROUNDING_NOISE = 1e-9
 
 def stockout_episodes(history: DataFrame) -> DataFrame:
     """Every unbroken period in which a station had no bikes, with the refill if that was seen."""
-    marked = stock_readings(history).selectExpr("stt_id", "at", "lst_prk_cnt <= 0 AS is_empty")
-    episodes = runs(marked, ["stt_id"], ["is_empty"], max_step=MAX_GAP_S, keep="is_empty")
+    marked = counted_rows(history).withColumn("stocked", F.col("lst_prk_cnt") > 0)
+    episodes = runs(marked, ["stt_id"], ["stocked"], max_step=MAX_GAP_S, keep="NOT stocked", has_copies=True)
     refill_at = F.expr(f"IF(next_at - last_at <= {MAX_GAP_S}, next_at, NULL)")
     return episodes.withColumn("refill_at", refill_at).select(
         "stt_id",
@@ -38,7 +38,7 @@ def stockout_episodes(history: DataFrame) -> DataFrame:
 def stuck_counters(history: DataFrame) -> DataFrame:
     """Positive counts that did not change for hours: a frozen counter, or bikes that nobody can use."""
     is_stuck = f"lst_prk_cnt > 0 AND row_cnt >= {STUCK_MIN_READINGS} AND last_at - first_at >= {STUCK_MIN_S}"
-    return runs(stock_readings(history), ["stt_id"], ["lst_prk_cnt"], keep=is_stuck).select(
+    return runs(counted_rows(history), ["stt_id"], ["lst_prk_cnt"], keep=is_stuck, has_copies=True).select(
         "stt_id",
         from_seconds("first_at").alias("start_dttm"),
         from_seconds("last_at").alias("end_dttm"),
@@ -50,8 +50,7 @@ def stuck_counters(history: DataFrame) -> DataFrame:
 
 def _held_counts(history: DataFrame) -> DataFrame:
     """Each count with the time of the next one, ``next_at``, unless an outage comes first."""
-    counts = stock_readings(history).select("stt_id", "at", "lst_prk_cnt")
-    return with_next(counts, ["stt_id"], within=MAX_GAP_S)
+    return with_next(counted_rows(history), ["stt_id"], ["lst_prk_cnt"], within=MAX_GAP_S, has_copies=True)
 
 
 def time_weighted(history: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def time_weighted(history: DataFrame) -> DataFrame:
 
 
 def resample(history: DataFrame, step_s: int = GRID_STEP_S) -> DataFrame:
-    """Each station's last count at every full ``step_s``, with its age. Outages stay without rows."""
+    """Each station's last count on a regular grid of times, with its age. Outages stay without rows."""
     first_grid_time = F.expr(f"at + pmod(-at, {step_s})")
     steps = F.lit(list(range(0, MAX_GAP_S + 1, step_s)))
     return (

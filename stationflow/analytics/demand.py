@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.analytics.readings import (
-    distinct_rows,
+    COUNT_RANK,
+    ROW_RANK,
+    counted_rows,
     flow_readings,
     flow_totals,
     intervals,
     latest_ymd,
+    readings,
     with_calendar,
 )
 from stationflow.analytics.stations import with_coordinates
 from stationflow.feed.clock import MAX_GAP_S
-from stationflow.functions.times import from_seconds, hh_text, period_number
+from stationflow.functions.times import from_seconds, hh_text
 from stationflow.operators.ranking import top_per_key
 from stationflow.operators.sequences import with_previous
 from stationflow.storage.scratch import materialize
@@ -36,8 +39,8 @@ def latest_day_board(history: DataFrame) -> DataFrame:
             F.count("*").alias("reading_cnt"),
             F.sum("rent_cnt").alias("rent_total"),
             F.sum("return_cnt").alias("return_total"),
-            F.max("crt_dttm").alias("last_dttm"),
-            F.expr("max_by(lst_prk_cnt, crt_dttm) FILTER (WHERE lst_prk_cnt IS NOT NULL) AS current_prk_cnt"),
+            from_seconds("max(at)").alias("last_dttm"),
+            F.expr("max_by(lst_prk_cnt, at) FILTER (WHERE lst_prk_cnt IS NOT NULL) AS current_prk_cnt"),
         )
     )
 
@@ -49,8 +52,7 @@ def network_rollup(history: DataFrame) -> DataFrame:
     """
     totals = [F.sum(name).alias(name) for name in ("rent_total", "return_total")]
     levels = [["stt_id", "day", "hour"], ["stt_id", "day"], ["stt_id"]]
-    hourly = flow_totals(history, "hour").withColumn("day", period_number("hour", 24))
-    per_station = hourly.groupingSets(levels, *levels[0]).agg(*totals)
+    per_station = flow_totals(history, "day", "hour").groupingSets(levels, *levels[0]).agg(*totals)
     periods = per_station.groupBy("day", "hour").agg(
         *totals, F.count("*").alias("station_cnt"), F.expr("count_if(rent_total > 0) AS renting_station_cnt")
     )
@@ -79,7 +81,7 @@ def top_stations(history: DataFrame, places: int = 10) -> DataFrame:
 def peak_hours(history: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per station and day type, the earliest hours with the most rents and returns on average."""
     means = (
-        with_calendar(flow_totals(history, "hour"), holidays)
+        with_calendar(flow_totals(history, "day", "hour"), holidays)
         .groupBy("stt_id", "day_type", "hh")
         .agg(F.avg("rent_total").alias("rents"), F.avg("return_total").alias("returns"))
     )
@@ -105,9 +107,10 @@ def heatmap(history: DataFrame) -> DataFrame:
     totals stay complete.
     """
     places = (
-        distinct_rows(history)
-        .groupBy("stt_id", "stt_lttd", "stt_lgtd", "hh")
+        readings(history, ROW_RANK)
+        .groupBy("stt_id", "stt_lttd", "stt_lgtd", F.pmod("hour", 24).alias("hour"))
         .agg(F.sum("rent_cnt").alias("rents"), F.sum("return_cnt").alias("returns"))
+        .withColumn("hh", hh_text("hour"))
     )
     return (
         with_coordinates(places)
@@ -190,7 +193,7 @@ def anomalies(history: DataFrame, holidays: DataFrame) -> DataFrame:
     same_slot = Window.partitionBy("stt_id", "hh", "day_type").orderBy("hour")
     earlier_days = same_slot.rowsBetween(Window.unboundedPreceding, -1)
     rents = F.col("rent_total").cast("decimal(18,0)")
-    baselines = with_calendar(flow_totals(history, "hour"), holidays).withColumns(
+    baselines = with_calendar(flow_totals(history, "day", "hour"), holidays).withColumns(
         {
             "n": F.count("*").over(earlier_days),
             "total": F.sum("rent_total").over(earlier_days).cast("decimal(19,0)"),
@@ -233,8 +236,7 @@ def lost_demand(history: DataFrame) -> DataFrame:
 
 def inconsistent_flows(history: DataFrame) -> DataFrame:
     """Readings whose stored rents or returns contradict the change in stock since the reading before."""
-    counted = flow_readings(history.where("lst_prk_cnt IS NOT NULL"))
-    compared = with_previous(counted, ["stt_id"], ["lst_prk_cnt"], within=MAX_GAP_S)
+    compared = with_previous(counted_rows(history), ["stt_id"], COUNT_RANK, within=MAX_GAP_S, has_copies=True)
     checked = compared.where("prev_at IS NOT NULL").select(
         "stt_id",
         from_seconds("at").alias("crt_dttm"),

@@ -114,7 +114,7 @@ def nearest_stocked(
 
 
 def fill_from_neighbours(sites: DataFrame, statistics: DataFrame, radius_m: float = WALK_M) -> DataFrame:
-    """A forecast for every station, hour and day type, with gaps filled from stations within ``radius_m``.
+    """A forecast for every station, hour and day type, with gaps filled from nearby stations.
 
     Stored means have ``fill_round`` 0. From there values spread one walk at a time, each gap taking the
     mean of the neighbours that have one. All gaps of a site share their neighbours, so they are one node.
@@ -146,7 +146,8 @@ def backtest(history: DataFrame, prior: DataFrame, holidays: DataFrame) -> DataF
 
     Equal counts within an hour share their error, so they are scored together.
     """
-    tallies = stock_readings(history).groupBy("stt_id", "hour", "lst_prk_cnt").agg(F.count("*").alias("n"))
+    equal_counts = stock_readings(history).groupBy("stt_id", "day", "hour", "lst_prk_cnt")
+    tallies = equal_counts.agg(F.count("*").alias("n"))
     earlier_days = Window.partitionBy(*STATS_KEY).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
     known_sum = F.zeroifnull("sum_prk_cnt") + F.zeroifnull(F.expr("sum(lst_prk_cnt * n)").over(earlier_days))
     known_cnt = F.zeroifnull("total_data_cnt") + F.zeroifnull(F.sum("n").over(earlier_days))

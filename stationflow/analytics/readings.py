@@ -1,7 +1,8 @@
 """Readings: the lake with one row per station and poll time.
 
-Retries and re-sent snapshots leave copies in the lake, and some of them disagree. Reducing them first,
-with a map-side combine, also bounds all later work: a station has one reading per second at most.
+Retries and re-sent snapshots leave copies in the lake, and some of them disagree. They are removed in the one
+shuffle that gathers each station's day, so work within that day needs no other. Removing them also bounds
+all later work: a station has one reading per second at most.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from stationflow.feed.clock import MAX_GAP_S
 from stationflow.functions.calendar import day_type
 from stationflow.functions.times import DAY_S, HOUR_S, hh_text, period_number, to_seconds, ymd_text
+from stationflow.operators.copies import greatest_per_position
 from stationflow.operators.ranking import greatest_per_key
 from stationflow.operators.sequences import with_next
 
@@ -27,21 +29,31 @@ def distinct_rows(history: DataFrame) -> DataFrame:
     return kept.withColumns(partition).select(*history.columns, "copy_cnt")
 
 
-def flow_readings(history: DataFrame) -> DataFrame:
-    """Readings with the stock, which may be null, and the rents and returns."""
-    return with_periods(greatest_per_key(history, POLL_KEY, COUNT_RANK))
+def with_second(history: DataFrame) -> DataFrame:
+    """Add the poll time in seconds, ``at``, by which `operators.sequences` orders rows."""
+    return history.withColumn("at", to_seconds("crt_dttm"))
 
 
-def stock_readings(history: DataFrame) -> DataFrame:
-    """Readings with only the stock, ``lst_prk_cnt``, where it is known."""
-    counted = history.where("lst_prk_cnt IS NOT NULL")
-    return with_periods(counted.groupBy(*POLL_KEY).agg(F.max("lst_prk_cnt").alias("lst_prk_cnt")))
+def counted_rows(history: DataFrame) -> DataFrame:
+    """The rows `with_second` whose stock is known, copies included."""
+    return with_second(history.where("lst_prk_cnt IS NOT NULL"))
+
+
+def readings(history: DataFrame, ranked_by: list[str]) -> DataFrame:
+    """The believed ``ranked_by`` columns per station and second ``at``, with its ``day`` and ``hour``."""
+    dated = with_second(history).withColumn("day", period_number("at", DAY_S))
+    believed = greatest_per_position(dated, ["stt_id", "day"], ranked_by)
+    return believed.withColumn("hour", period_number("at", HOUR_S))
 
 
-def with_periods(rows: DataFrame) -> DataFrame:
-    """Add the second, ``at``, the ``hour`` and the ``day`` of ``crt_dttm``, as numbers."""
-    timed = rows.withColumn("at", to_seconds("crt_dttm"))
-    return timed.withColumns({"day": period_number("at", DAY_S), "hour": period_number("at", HOUR_S)})
+def flow_readings(history: DataFrame) -> DataFrame:
+    """`readings` with the stock, which may be null, and the rents and returns."""
+    return readings(history, COUNT_RANK)
+
+
+def stock_readings(history: DataFrame) -> DataFrame:
+    """`readings` with only the stock, ``lst_prk_cnt``, where it is known."""
+    return readings(history.where("lst_prk_cnt IS NOT NULL"), ["lst_prk_cnt"])
 
 
 def flow_totals(history: DataFrame, *periods: str) -> DataFrame:
@@ -58,8 +70,8 @@ def intervals(history: DataFrame) -> DataFrame:
 
     Each has its first reading's columns, its length in ``seconds``, and the ``next_`` reading's counts.
     """
-    counted = flow_readings(history.where("lst_prk_cnt IS NOT NULL")).drop("day", "hour")
-    paired = with_next(counted, ["stt_id"], ["lst_prk_cnt", "rent_cnt"], within=MAX_GAP_S)
+    counts = ["lst_prk_cnt", "rent_cnt"]
+    paired = with_next(counted_rows(history), ["stt_id"], counts, within=MAX_GAP_S, has_copies=True)
     return paired.where("next_at IS NOT NULL").withColumns(
         {"hour": period_number("at", HOUR_S), "seconds": F.expr("next_at - at")}
     )

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
@@ -39,19 +39,14 @@ def headcount_report(
     headcounts = materialize(greatest_per_key(records, ["company_id"], HEADCOUNT_RANK, count_as="records"))
     record_cnt, company_cnt = headcounts.selectExpr("coalesce(sum(records), 0)", "count(company_id)").first()
 
-    seen = Observation()
     industries = read_csv(spark, industries_csv, schemas.COMPANY_INDUSTRIES)
-    counted = industries.observe(seen, F.count("*").alias("records"))
-    listed = materialize(counted.where(F.col("industry") == industry).select("company_id"))
+    listings = materialize(industries.select("company_id", (F.col("industry") == industry).alias("wanted")))
     log.info(
-        "%d headcount records of %d companies, %d industry records",
-        record_cnt,
-        company_cnt,
-        seen.get["records"],
+        "%d headcount records of %d companies, %d industry records", record_cnt, company_cnt, listings.count()
     )
 
     by_size = F.desc_nulls_last if largest_first else F.asc_nulls_last
-    report = listed.join(headcounts, "company_id").select("company_id", "employee_count")
+    report = listings.where("wanted").join(headcounts, "company_id").select("company_id", "employee_count")
     return report.orderBy(by_size("employee_count"), "company_id")
 
 

@@ -73,8 +73,8 @@ class RentModel:
 def evaluate_rent_model(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
     """The last week's actual hourly rents beside those predicted from the weeks before."""
     is_test = F.col("ymd") >= first_test_ymd(history)
-    training = with_calendar(flow_totals(history.where(~is_test), "hour"), holidays)
-    test = with_calendar(flow_totals(history.where(is_test), "hour"), holidays)
+    training = with_calendar(flow_totals(history.where(~is_test), "day", "hour"), holidays)
+    test = with_calendar(flow_totals(history.where(is_test), "day", "hour"), holidays)
     return (
         RentModel.train(workspace, training)
         .predict(test)
@@ -84,7 +84,7 @@ def evaluate_rent_model(workspace: Workspace, history: DataFrame, holidays: Data
 
 def week_ahead(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
     """Hourly rents to expect in the coming week, at the stations seen in the lake's last week."""
-    hours = materialize(flow_totals(history, "hour"))
+    hours = materialize(flow_totals(history, "day", "hour"))
     last_hour = F.lit(hours.agg(F.max("hour")).first()[0]).cast("bigint")
     open_stations = hours.where(F.col("hour") > last_hour - WEEK_HOURS).select("stt_id").distinct()
     coming = open_stations.withColumn("hour", F.explode(F.sequence(last_hour + 1, last_hour + WEEK_HOURS)))

@@ -1,17 +1,21 @@
 """Ordered operations on sequences that are too long for one task.
 
 A plain window sends every row of a key to the same task. These operators cut each key's sequence into
-blocks along an integer column ``at``, which must be unique within the key, work inside the blocks, and
-then connect the blocks through the one or two rows at their edges. With ``at`` in seconds and blocks of a
-day, no window holds more than 86,400 rows or two rows per day, however busy a key is.
+blocks along an integer column ``at``, work inside the blocks, and then connect the blocks through the one or
+two rows at their edges. With ``at`` in seconds and blocks of a day, a window holds at most 86,400 positions
+or two rows per day, however busy a key is.
+
+``at`` must be unique within its key, unless the caller says that the rows ``has_copies``. Then only the
+greatest row of each position takes part, and only the columns that the operator was given are kept.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationflow.functions.times import DAY_S, period_start
+from stationflow.operators.copies import greatest_per_position
 
 _BACKWARD, _FORWARD = -1, 1
 _PREFIXES = {_BACKWARD: "prev_", _FORWARD: "next_"}
@@ -23,13 +27,14 @@ def with_previous(
     columns: Sequence[str] = (),
     within: int | None = None,
     block: int | None = DAY_S,
+    has_copies: bool = False,
 ) -> DataFrame:
     """Add ``prev_at`` and ``prev_<column>`` from the key's previous row.
 
     They are null if there is none or, given ``within``, if it is further away than that. A caller that has
     checked that all sequences are short can pass ``block=None`` and gets a plain window.
     """
-    return _with_neighbour(rows, keys, columns, _BACKWARD, within, block)
+    return _with_neighbour(rows, keys, columns, _BACKWARD, within, block, has_copies)
 
 
 def with_next(
@@ -38,9 +43,10 @@ def with_next(
     columns: Sequence[str] = (),
     within: int | None = None,
     block: int | None = DAY_S,
+    has_copies: bool = False,
 ) -> DataFrame:
     """Add ``next_at`` and ``next_<column>`` from the key's next row, like `with_previous`."""
-    return _with_neighbour(rows, keys, columns, _FORWARD, within, block)
+    return _with_neighbour(rows, keys, columns, _FORWARD, within, block, has_copies)
 
 
 def with_running_totals(
@@ -70,6 +76,7 @@ def runs(
     max_step: int | None = None,
     keep: str = "true",
     block: int = DAY_S,
+    has_copies: bool = False,
 ) -> DataFrame:
     """One row per longest stretch of a key's rows that have the same ``state`` columns.
 
@@ -77,7 +84,10 @@ def runs(
     ``last_at``, ``row_cnt`` and ``next_at``, where the key's next run starts. ``keep`` is a condition on
     those columns; it drops unwanted runs inside a block before they are shuffled again.
     """
-    pieces = _runs_inside_blocks(rows, keys, state, max_step, block).where(f"_at_edge OR ({keep})")
+    blocked = rows.select(*keys, *state, "at", period_start("at", block).alias("_block"))
+    if has_copies:
+        blocked = greatest_per_position(blocked, [*keys, "_block"], state)
+    pieces = _runs_inside_blocks(blocked, keys, state, max_step).where(f"_at_edge OR ({keep})")
     return _join_edge_pieces(pieces, keys, state, max_step).where(keep)
 
 
@@ -92,14 +102,19 @@ def _with_neighbour(
     step: int,
     within: int | None,
     block: int | None,
+    has_copies: bool,
 ) -> DataFrame:
+    def in_blocks(block_of_row: Column) -> DataFrame:
+        blocked = rows.withColumn("_block", block_of_row)
+        return greatest_per_position(blocked, [*keys, "_block"], columns) if has_copies else blocked
+
     wanted = {_PREFIXES[step] + name: F.lead(name, step) for name in ["at", *columns]}
     if block is None:
-        paired = _look_up(rows, wanted, Window.partitionBy(*keys).orderBy("at"))
+        paired = _look_up(in_blocks(F.lit(0)), wanted, _in_block(keys)).drop("_block")
     elif within is not None and within <= block:
-        paired = _look_up_nearby(rows, keys, wanted, -step * within, block)
+        paired = _look_up_nearby(in_blocks, keys, wanted, -step * within, block)
     else:
-        paired = _look_up_across_blocks(rows, keys, wanted, step, block)
+        paired = _look_up_across_blocks(in_blocks(period_start("at", block)), keys, wanted, step)
 
     if within is None:
         return paired
@@ -112,21 +127,25 @@ def _look_up(rows: DataFrame, wanted: Mapping[str, Column], window: WindowSpec)
 
 
 def _look_up_nearby(
-    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Column], reach: int, block: int
+    in_blocks: Callable[[Column], DataFrame],
+    keys: Sequence[str],
+    wanted: Mapping[str, Column],
+    reach: int,
+    block: int,
 ) -> DataFrame:
     """One shuffle: rows that lie within ``reach`` of a block's edge are also lent to the block beyond it."""
     home, borrower = period_start("at", block), period_start(f"at + {reach}", block)
     blocks = F.when(home == borrower, F.array(home)).otherwise(F.array(home, borrower))
-    paired = _look_up(rows.withColumn("_block", F.explode(blocks)), wanted, _in_block(keys))
+    paired = _look_up(in_blocks(F.explode(blocks)), wanted, _in_block(keys))
     return paired.where(F.col("_block") == home).drop("_block")
 
 
 def _look_up_across_blocks(
-    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Column], step: int, block: int
+    blocked: DataFrame, keys: Sequence[str], wanted: Mapping[str, Column], step: int
 ) -> DataFrame:
     """Two levels: only the first and last row of each block go through a window that spans the blocks."""
     sides = {"_looked_at": F.lead("at", step), "_seen_from": F.lag("at", step)}
-    local = _look_up(rows.withColumn("_block", period_start("at", block)), wanted | sides, _in_block(keys))
+    local = _look_up(blocked, wanted | sides, _in_block(keys))
     edges = local.where("_looked_at IS NULL OR _seen_from IS NULL")
     completed = _look_up(edges, wanted, Window.partitionBy(*keys).orderBy("at")).where("_looked_at IS NULL")
     return local.where("_looked_at IS NOT NULL").unionByName(completed).drop("_block", *sides)
@@ -141,13 +160,13 @@ def _continues(step: Column, state: Sequence[str], max_step: int | None, window:
 
 
 def _runs_inside_blocks(
-    rows: DataFrame, keys: Sequence[str], state: Sequence[str], max_step: int | None, block: int
+    blocked: DataFrame, keys: Sequence[str], state: Sequence[str], max_step: int | None
 ) -> DataFrame:
     """The runs, cut at the edges of the blocks. Only the first row of each is kept and describes it."""
     in_block = _in_block(keys)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.lag("at").over(in_block)
-    marked = rows.select(*keys, *state, "at", period_start("at", block).alias("_block")).withColumns(
+    marked = blocked.withColumns(
         {
             "_continues": _continues(F.col("at") - before, state, max_step, in_block),
             "_before": before,

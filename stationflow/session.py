@@ -20,6 +20,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Master, executor sizes and shuffle width are left to the cluster."""
+    """Get or create a session, in which ``settings`` override the `DEFAULT_SETTINGS`.
+
+    Master, executor sizes and shuffle width are left to the cluster.
+    """
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow.analytics.forecasts import station_forecast
-from stationflow.analytics.readings import stock_readings
+from stationflow.analytics.readings import counted_rows
 from stationflow.feed.clock import MAX_GAP_S
 from stationflow.functions.times import from_seconds, hh_text, period_number, to_exact_seconds, ymd_text
 from stationflow.operators.sequences import with_previous
@@ -101,4 +101,4 @@ class ForecastOutcomes:
         days, hours = ends.agg(
             F.collect_set(ymd_text("end_dttm")), F.collect_set(hh_text("hour(end_dttm)"))
         ).first()
-        return stock_readings(self.workspace.lake().read(days).where(F.col("hh").isin(hours)))
+        return counted_rows(self.workspace.lake().read(days).where(F.col("hh").isin(hours)))

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from stationflow.operators.copies import MIN_CROWD
 from stationflow.session import DEFAULT_SETTINGS
 from stationflow.storage.workspace import Workspace
 from tests.odd_tables import odd_tables
@@ -45,6 +46,17 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory):
+    """The awkward tables, with most lake rows being disagreeing copies of a single poll."""
+    tables = odd_tables()
+    first = tables["rent_history"][0]
+    copies = [(*first[:2], copy % 3, copy % 5, copy % 7 or None, *first[5:]) for copy in range(MIN_CROWD * 2)]
+    return write_tables(
+        tmp_path_factory.mktemp("crowded"), **tables | {"rent_history": tables["rent_history"] + copies}
+    )
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,5 +1,6 @@
 """Builds small inputs and compares results. Every message, name and payload in the tests is made up."""
 
+import importlib.util
 import itertools
 import json
 import math
@@ -124,6 +125,14 @@ def data_files(folder):
     return {str(path) for path in paths if not any(part.startswith("_") for part in path.parts)}
 
 
+def sql_of(plan):
+    """The DuckDB statement that stands beside a plan; None if SQL cannot state its result."""
+    module = f"{plan.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), plan.__name__.upper(), None)
+
+
 def duck(data_dir, sql):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     connection = duckdb.connect()

@@ -1,23 +1,14 @@
 """Every plan on awkward, ordinary and empty tables, against SQL in DuckDB where that can state the result."""
 
-import importlib
-import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stationflow.plans.registry import all_plans
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, sql_of
 
 PLANS = all_plans()
-
-
-def _statement(name):
-    module = f"{PLANS[name].__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
-
-
-STATEMENTS = {name: sql for name in PLANS if (sql := _statement(name))}
+STATEMENTS = {name: sql for name, plan in PLANS.items() if (sql := sql_of(plan))}
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from stationflow import schemas
 from stationflow.feed.flow import rebuild_flows
 from stationflow.plans.registry import all_plans
 from stationflow.sources.tables import read_table
-from tests.support import frame, lake_row
+from tests.support import assert_matches_sql, frame, lake_row, sql_of
 
 PLANS = all_plans()
 
@@ -45,23 +45,35 @@ def test_a_day_of_the_lake_is_read_by_pruning_partitions(spark, workspace, expla
     )
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "availability_resample",
-        "flow_consistency_audit",
-        "lost_demand_estimate",
-        "required_opening_stock",
-        "stockout_episodes",
-        "stuck_counters",
-        "time_weighted_availability",
-    ],
-)
+ORDERED_REPORTS = [
+    "availability_resample",
+    "flow_consistency_audit",
+    "lost_demand_estimate",
+    "required_opening_stock",
+    "stockout_episodes",
+    "stuck_counters",
+    "time_weighted_availability",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED_REPORTS)
 def test_no_window_holds_all_readings_of_a_station(spark, tiny_dir, explain, name):
-    plan = explain(PLANS[name](spark, tiny_dir))
-    windows = re.findall(r"windowspecdefinition\(([^(]*)", plan)
+    windows = re.findall(r"windowspecdefinition\(([^(]*)", explain(PLANS[name](spark, tiny_dir)))
     assert windows and all(re.match(r"stt_id#\d+, (_block|day)#", window) for window in windows)
-    assert "partial_max" in plan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("name", [*ORDERED_REPORTS, "demand_heatmap", "network_demand_rollup"])
+def test_a_crowd_of_copies_is_combined_before_its_first_shuffle(spark, crowded_dir, explain, name):
+    result = PLANS[name](spark, crowded_dir)
+    assert "partial_max" in explain(result).rpartition("Exchange")[2]
+    assert_matches_sql(result, crowded_dir, sql_of(PLANS[name]))
+
+
+@pytest.mark.parametrize(
+    "name", ["availability_resample", "bulk_move_split", "flow_consistency_audit", "required_opening_stock"]
+)
+def test_work_within_a_station_day_takes_one_shuffle(spark, tiny_dir, explain, name):
+    assert explain(PLANS[name](spark, tiny_dir)).count("Exchange") == 1
 
 
 @pytest.mark.parametrize(

@@ -28,6 +28,15 @@ def table(spark, rows):
     return frame(spark, "key string, at bigint, value int", rows)
 
 
+@pytest.fixture(scope="module", params=[False, True], ids=["unique", "copies"])
+def given(spark, request, rows, table):
+    """The operators' arguments for the rows as they are, or with copies that are equal or rank lower."""
+    if not request.param:
+        return {"rows": table}
+    copies = rows[::2] + [(key, at, None) for key, at, _ in rows[::3]]
+    return {"rows": table.union(frame(spark, "key string, at bigint, value int", copies)), "has_copies": True}
+
+
 @pytest.fixture(scope="module")
 def sequences(rows):
     return grouped((key, (at, value)) for key, at, value in rows)
@@ -36,14 +45,14 @@ def sequences(rows):
 @pytest.mark.parametrize("block", [BLOCK, None])
 @pytest.mark.parametrize("within", [None, 3, BLOCK, 25])
 @pytest.mark.parametrize("operator, step", [(with_previous, -1), (with_next, 1)])
-def test_neighbours(table, sequences, operator, step, within, block):
+def test_neighbours(given, sequences, operator, step, within, block):
     expected = []
     for key, sequence in sequences.items():
         for position, (at, value) in enumerate(sequence):
             found = 0 <= position + step < len(sequence)
             close = found and (within is None or abs(sequence[position + step][0] - at) <= within)
             expected.append((key, at, value, *(sequence[position + step] if close else (None, None))))
-    assert_same_rows(operator(table, ["key"], ["value"], within, block), expected)
+    assert_same_rows(operator(**given, keys=["key"], columns=["value"], within=within, block=block), expected)
 
 
 def test_running_totals(table, sequences):
@@ -59,7 +68,7 @@ def test_running_totals(table, sequences):
 
 @pytest.mark.parametrize("least_rows", [1, 4])
 @pytest.mark.parametrize("max_step", [None, 3])
-def test_runs(table, sequences, max_step, least_rows):
+def test_runs(given, sequences, max_step, least_rows):
     expected = []
     for key, sequence in sequences.items():
         start = 0
@@ -69,4 +78,6 @@ def test_runs(table, sequences, max_step, least_rows):
                 if end - start >= least_rows:
                     expected.append((key, value, sequence[start][0], at, end - start, next_at))
                 start = end
-    assert_same_rows(runs(table, ["key"], ["value"], max_step, f"row_cnt >= {least_rows}", BLOCK), expected)
+    keep = f"row_cnt >= {least_rows}"
+    found = runs(**given, keys=["key"], state=["value"], max_step=max_step, keep=keep, block=BLOCK)
+    assert_same_rows(found, expected)
