@@ -86,9 +86,8 @@ def peak_hours(history: DataFrame, holidays: DataFrame) -> DataFrame:
         .agg(F.avg("rent_total").alias("rents"), F.avg("return_total").alias("returns"))
     )
     peaks = means.groupBy("stt_id", "day_type").agg(
-        F.expr("min(struct(-rents, hh, rents)) AS rent_peak"), F.expr(
-            "min(struct(-returns, hh, returns)) AS return_peak"
-        )
+        F.expr("min(struct(-rents, hh, rents)) AS rent_peak"),
+        F.expr("min(struct(-returns, hh, returns)) AS return_peak"),
     )
     return peaks.selectExpr(
         "stt_id",

@@ -9,7 +9,7 @@ or two rows per day, however busy a key is.
 greatest row of each position takes part, and only the columns that the operator was given are kept.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -104,40 +104,35 @@ def _with_neighbour(
     block: int | None,
     has_copies: bool,
 ) -> DataFrame:
-    def in_blocks(block_of_row: Column) -> DataFrame:
-        blocked = rows.withColumn("_block", block_of_row)
-        return greatest_per_position(blocked, [*keys, "_block"], columns) if has_copies else blocked
+    is_nearby = block is not None and within is not None and within <= block
+    home = F.lit(0) if block is None else period_start("at", block)
+    blocked = rows.withColumn("_block", _lent(home, -step * within, block) if is_nearby else home)
+    if has_copies:
+        blocked = greatest_per_position(blocked, [*keys, "_block"], columns)
 
     wanted = {_PREFIXES[step] + name: F.lead(name, step) for name in ["at", *columns]}
-    if block is None:
-        paired = _look_up(in_blocks(F.lit(0)), wanted, _in_block(keys)).drop("_block")
-    elif within is not None and within <= block:
-        paired = _look_up_nearby(in_blocks, keys, wanted, -step * within, block)
+    if is_nearby or block is None:
+        paired = _look_up(blocked, wanted, _in_block(keys)).where(F.col("_block") == home)
     else:
-        paired = _look_up_across_blocks(in_blocks(period_start("at", block)), keys, wanted, step)
+        paired = _look_up_across_blocks(blocked, keys, wanted, step)
 
-    if within is None:
-        return paired
-    is_close = F.expr(f"abs({_PREFIXES[step]}at - at) <= {within}")
-    return paired.withColumns({name: F.when(is_close, F.col(name)) for name in wanted})
+    if within is not None:
+        is_close = F.expr(f"abs({_PREFIXES[step]}at - at) <= {within}")
+        paired = paired.withColumns({name: F.when(is_close, F.col(name)) for name in wanted})
+    return paired.drop("_block")
 
 
-def _look_up(rows: DataFrame, wanted: Mapping[str, Column], window: WindowSpec) -> DataFrame:
-    return rows.withColumns({name: lookup.over(window) for name, lookup in wanted.items()})
+def _lent(home: Column, reach: int, block: int) -> Column:
+    """A row's own block and, if it lies within ``reach`` of the edge, the block beyond.
 
+    Every block then holds all nearby neighbours of its own rows, and no second level is needed.
+    """
+    borrower = period_start(f"at + {reach}", block)
+    return F.explode(F.when(home == borrower, F.array(home)).otherwise(F.array(home, borrower)))
 
-def _look_up_nearby(
-    in_blocks: Callable[[Column], DataFrame],
-    keys: Sequence[str],
-    wanted: Mapping[str, Column],
-    reach: int,
-    block: int,
-) -> DataFrame:
-    """One shuffle: rows that lie within ``reach`` of a block's edge are also lent to the block beyond it."""
-    home, borrower = period_start("at", block), period_start(f"at + {reach}", block)
-    blocks = F.when(home == borrower, F.array(home)).otherwise(F.array(home, borrower))
-    paired = _look_up(in_blocks(F.explode(blocks)), wanted, _in_block(keys))
-    return paired.where(F.col("_block") == home).drop("_block")
+
+def _look_up(rows: DataFrame, wanted: Mapping[str, Column], window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: lookup.over(window) for name, lookup in wanted.items()})
 
 
 def _look_up_across_blocks(
@@ -148,7 +143,7 @@ def _look_up_across_blocks(
     local = _look_up(blocked, wanted | sides, _in_block(keys))
     edges = local.where("_looked_at IS NULL OR _seen_from IS NULL")
     completed = _look_up(edges, wanted, Window.partitionBy(*keys).orderBy("at")).where("_looked_at IS NULL")
-    return local.where("_looked_at IS NOT NULL").unionByName(completed).drop("_block", *sides)
+    return local.where("_looked_at IS NOT NULL").unionByName(completed).drop(*sides)
 
 
 def _continues(step: Column, state: Sequence[str], max_step: int | None, window: WindowSpec) -> Column:

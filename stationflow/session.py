@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A reading compresses to a few bytes, so even small files hold enough work to be worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # Lets a window keep a station's day of readings in memory instead of setting up a sorter for each.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "100000",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch needs more generated classes than the default cache of 100 holds.

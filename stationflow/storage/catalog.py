@@ -1,10 +1,13 @@
 """Makes Parquet folders queryable by name."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationflow.storage.folders import Folder
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -28,11 +31,20 @@ class CatalogEntry:
         """The quoted, qualified name to use in SQL."""
         return f"{_identifier(self.database)}.{_identifier(self.table)}"
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+    def exists_in(self, folder: str) -> bool:
+        """Whether the table is in the catalog. Raises if its name is taken by a table outside ``folder``."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        description = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        location = Folder.at(self.spark, description["location"]).path
+        if not f"{location}/".startswith(f"{folder}/"):
+            raise ValueError(f"{self.name} names the table at {location}; choose another database")
+        return True
 
     def create(self, schema: str, path: str, partitioned_by: Sequence[str] = ()) -> None:
         """Create the database and the table, each only if absent."""
+        if self.exists_in(path):
+            return
         database = _identifier(self.database)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.database_path)}")
         partitioning = f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
@@ -50,9 +62,10 @@ class CatalogEntry:
         clauses = " ".join(f"PARTITION ({spec})" for spec in specs)
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
-    def point_to(self, schema: str, path: str) -> None:
-        """Switch SQL readers to another folder in one step."""
-        if self.exists():
+    def point_to(self, schema: str, folder: str, version: str) -> None:
+        """Switch SQL readers to another sub-folder of the table's ``folder`` in one step."""
+        path = f"{folder}/{version}"
+        if self.exists_in(folder):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(path)}")
         else:
             self.create(schema, path)

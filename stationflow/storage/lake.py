@@ -38,7 +38,7 @@ class Lake:
 
     def create(self) -> None:
         """Create the folder, the database and the table, each only if absent."""
-        if not (self.folder.exists() and self.entry.exists()):
+        if not (self.folder.exists() and self.entry.exists_in(self.folder.path)):
             self.folder.create()
             self._discover()
 
@@ -119,7 +119,7 @@ class Lake:
 
     def _announce(self, hours: list[dict[str, str]]) -> None:
         """Show newly written hours to SQL readers at once, if the lake is in the catalog."""
-        if hours and self.entry.exists():
+        if hours and self.entry.exists_in(self.folder.path):
             self.entry.add_partitions(hours)
 
     def _read(self, folder: Folder, days: Collection[str] | None) -> DataFrame:

@@ -95,7 +95,7 @@ class VersionedTable:
 
     def _register(self, number: int) -> None:
         if self.entry:
-            self.entry.point_to(self.schema, (self.folder / _version_name(number)).path)
+            self.entry.point_to(self.schema, self.folder.path, _version_name(number))
 
 
 def _version_name(number: int) -> str:

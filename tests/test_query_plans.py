@@ -77,13 +77,14 @@ def test_work_within_a_station_day_takes_one_shuffle(spark, tiny_dir, explain, n
 
 
 @pytest.mark.parametrize(
-    "name", [
+    "name",
+    [
         "area_availability_forecast",
         "nearest_stocked_stations",
         "demand_anomalies",
         "top_stations_daily",
         "skill_pairs",
-    ]
+    ],
 )
 def test_joins_are_equi_joins_and_nothing_runs_in_python(spark, tiny_dir, explain, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", explain(PLANS[name](spark, tiny_dir)))

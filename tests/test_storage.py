@@ -128,3 +128,15 @@ def test_a_table_is_not_overwritten_with_other_columns(spark, workspace):
     with pytest.raises(ValueError, match="other columns"):
         workspace.save("numbers", spark.range(1))
     assert_same_rows(workspace.read("numbers"), [(1,)])
+
+
+def test_two_workspaces_cannot_share_a_table_name_in_the_catalog(spark, workspace, tmp_path):
+    first, second = (Workspace(spark, str(tmp_path / name), workspace.database) for name in ("a b", "a b2"))
+    for _ in range(2):
+        first.lake().create()
+        first.save("numbers", _numbers(spark, 1))
+    with pytest.raises(ValueError, match="another database"):
+        second.lake().create()
+    with pytest.raises(ValueError, match="another database"):
+        second.save("numbers", _numbers(spark, 2))
+    assert_same_rows(first.entry("numbers").read(), [(1,)])
