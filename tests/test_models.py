@@ -139,6 +139,21 @@ def test_saved_models_can_be_loaded(spark, workspace, tiny_dir):
     assert next_hour.RiskModel.load(workspace).weights[0] < 0
 
 
+def test_the_outlook_foresees_a_station_that_empties_every_morning(spark, tmp_path):
+    stock_at_nine = {"drains": 0, "steady": 10, "fills": 16}
+    history = [lake_row("uncounted", 0, None), lake_row("closed", -7 * 86_400, 5)]
+    for monday in range(0, -40 * 7 * 86_400, -7 * 86_400):
+        for station, stock in stock_at_nine.items():
+            history += [lake_row(station, monday, count) for count in (10, 10, None)]
+            history += [lake_row(station, monday + 3_600, stock)] if monday else []
+
+    result = models.next_hour_outlook(spark, write_tables(tmp_path, rent_history=history)).collect()
+    assert {(row.ymd, row.hh) for row in result} == {("20250310", "09")}
+    assert {row.stt_id: row.predicted_mean for row in result} == pytest.approx(stock_at_nine, abs=0.1)
+    risks = {row.stt_id: row.risk for row in result}
+    assert risks == pytest.approx({"drains": 1, "steady": 0, "fills": 0}, abs=0.02)
+
+
 def test_the_week_ahead_repeats_a_steady_pattern_for_open_stations(spark, tmp_path):
     def usual_rents(time):
         return 6 if time.hour == 8 and time.weekday() < 5 else 1
