@@ -1,5 +1,6 @@
 """Column expressions on whole texts. None of them takes time that grows with the square of a text's length."""
 
+import json
 import string
 from collections.abc import Callable
 
@@ -21,6 +22,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def constant(value: list | dict, schema: str) -> Column:
+    """A nested literal, which the optimizer folds before any row is read."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once. Spark would compute it anew in each call of a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,7 +5,6 @@ the template would start. Where votes agree, the template's key phrases are veri
 frequencies, a second matches; no text is shuffled, and the index is as large as the templates, not the corpus.
 """
 
-import json
 import math
 import re
 from collections import defaultdict
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.columns import BARE_WORD, indices, let, lower_ascii, matches_of
+from stationflow.llm.columns import BARE_WORD, constant, indices, let, lower_ascii, matches_of
 from stationflow.llm.corpus import annotate, whole_text
 from stationflow.llm.license_templates import TEMPLATES, Template
 
@@ -63,7 +62,7 @@ def scan_licenses(
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """The smoothed, always positive IDF of each word of a fixed vocabulary, over all documents."""
-    present = F.array_intersect(_file_words(), _constant(sorted(vocabulary), "array<string>"))
+    present = F.array_intersect(_file_words(), constant(sorted(vocabulary), "array<string>"))
     # The empty word stands for the document itself, so that the same scan counts the documents.
     counts = dict(docs.select(F.explode(F.array_append(present, ""))).groupBy("col").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
@@ -93,8 +92,8 @@ class _RareWordIndex:
                 }
             )
         self._indexed_words = sorted(postings)
-        self._postings = _constant(postings, _POSTINGS)
-        self._details = _constant(details, _DETAILS)
+        self._postings = constant(postings, _POSTINGS)
+        self._details = constant(details, _DETAILS)
 
     def candidates(self, words: Column) -> Column:
         """Each (``start``, ``template``) on which a quorum of the template's rare words agree."""
@@ -139,8 +138,3 @@ def _file_words() -> Column:
 
 def _words_of(wording: str) -> list[str]:
     return re.findall(BARE_WORD, wording.encode().lower().decode())
-
-
-def _constant(value: list | dict, schema: str) -> Column:
-    """A nested literal, which the optimizer folds before any row is read."""
-    return F.from_json(F.lit(json.dumps(value)), schema)

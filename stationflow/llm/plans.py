@@ -9,9 +9,27 @@ from pyspark.sql import functions as F
 from stationflow.llm.decontamination import find_contamination
 from stationflow.llm.licenses import scan_licenses
 from stationflow.llm.line_dedup import remove_repeated_lines
+from stationflow.llm.packing import pack_documents
+from stationflow.llm.pii import find_personal_data, train_span_model
+from stationflow.llm.pii_examples import example_sentences
 from stationflow.llm.quality import judge_quality, learn_quality_rules
 from stationflow.llm.simhash import group_near_duplicates
-from stationflow.llm.tables import read_benchmark, read_documents, read_training_labels
+from stationflow.llm.substring_dedup import remove_repeated_passages
+from stationflow.llm.tables import read_benchmark, read_documents, read_pages, read_training_labels
+from stationflow.llm.toxicity import score_toxicity, train_toxicity_model
+from stationflow.llm.training import is_held_out
+from stationflow.llm.warc import assemble_captures, read_records, write_archives
+from stationflow.storage.scratch import scratch_folder
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, under a model that has seen no label of the held-out fold."""
+    docs = read_documents(spark, data_dir)
+    scored = score_toxicity(docs, train_toxicity_model(docs, read_training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "n_windows", "n_flagged"
+    )
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +56,34 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *statistics, "base_failed", "kept", "rejected_by")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 13 or more words that an earlier one has."""
+    cut = remove_repeated_passages(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in a scratch folder, and report what reading the archives gives for each."""
+    archives = scratch_folder(spark).path
+    write_archives(read_pages(spark, data_dir), archives)
+    captures = assemble_captures(read_records(spark, archives, with_payloads=False))
+    stored = F.coalesce("original.response", "response")
+    return captures.select(
+        F.col("metadata")["page-id"].cast("long").alias("page_id"),
+        stored["payload_bytes"].alias("payload_bytes"),
+        stored["payload_digest"].alias("payload_digest"),
+        "response.record_type",
+        F.col("original.metadata")["page-id"].cast("long").alias("refers_to"),
+        "request.target_uri",
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    pieces = pack_documents(read_documents(spark, data_dir), with_ids=False)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "relevance")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     found = find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
@@ -51,6 +97,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's validated e-mail addresses, IP addresses, cards and phones, and all spans to redact."""
+    found = find_personal_data(read_documents(spark, data_dir), train_span_model(example_sentences(spark)))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        _sha256(listed(base)).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that stood at an earlier place."""
     cut = remove_repeated_lines(read_documents(spark, data_dir))
