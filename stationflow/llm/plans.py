@@ -74,7 +74,7 @@ def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
         stored["payload_digest"].alias("payload_digest"),
         "response.record_type",
         F.col("original.metadata")["page-id"].cast("long").alias("refers_to"),
-        "request.target_uri",
+        F.isnotnull("request").alias("has_request"),
     )
 
 

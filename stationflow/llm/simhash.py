@@ -10,9 +10,9 @@ returns only a forest that spans its links, never the links themselves.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import combinations, repeat
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ BITS = 64
 SEED = 42
 
 
-class Ring(NamedTuple):
+@dataclass(frozen=True)
+class Ring:
     """How fingerprints within ``max_distance`` bits are searched. Only that distance affects the result.
 
     Buckets come from chains of ``chain`` segments. The defaults give keys of 32 bits; a chain of 7 gives 40.
@@ -59,7 +60,16 @@ class Ring(NamedTuple):
         ]
         return sorted({self.bits(start, steps) for start in range(self.segments) for steps in untouched})
 
-    def chain_masks(self) -> np.ndarray:
+    def has_viable_chain(self, differences: np.ndarray) -> np.ndarray:
+        """Whether, from some segment on, the differing bits stay within the budget of every chain length."""
+        pair, start = np.nonzero(np.bitwise_count(differences[:, None] & self._chain_masks[0]) <= self.budget(1))
+        for length, masks in enumerate(self._chain_masks[1:], 2):
+            within = np.bitwise_count(differences[pair] & masks[start]) <= self.budget(length)
+            pair, start = pair[within], start[within]
+        return np.bincount(pair, minlength=len(differences)) > 0
+
+    @cached_property
+    def _chain_masks(self) -> np.ndarray:
         """For each length up to ``chain``, the masks of the chains from every segment."""
         lengths, starts = range(1, self.chain + 1), range(self.segments)
         return np.array([[self.bits(start, range(length)) for start in starts] for length in lengths], np.uint64)
@@ -156,7 +166,6 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _span_tiles(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
     """Compare each row with the next, the one after that and so on, in all tiles of a batch at once."""
-    chain_masks = ring.chain_masks()
     for batch in whole_groups(batches, "tile"):
         tile, prints = batch["tile"].to_numpy(), batch["fingerprint"].to_numpy()
         nodes, node_of = np.unique(prints, return_inverse=True)
@@ -166,7 +175,7 @@ def _span_tiles(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.Re
         while len(rows := rows[rows + step < tile_end[rows]]):
             apart = rows[root[node_of[rows]] != root[node_of[rows + step]]]
             differences = (prints[apart] ^ prints[apart + step]).view(np.uint64)
-            viable = _has_viable_chain(differences, chain_masks, ring)
+            viable = ring.has_viable_chain(differences)
             near = apart[viable][np.bitwise_count(differences[viable]) <= ring.max_distance]
             _unite(root, node_of[near], node_of[near + step])
             step += 1
@@ -174,15 +183,6 @@ def _span_tiles(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.Re
         yield pa.record_batch({"node": nodes[linked], "other": nodes[root][linked]})
 
 
-def _has_viable_chain(differences: np.ndarray, chain_masks: np.ndarray, ring: Ring) -> np.ndarray:
-    """Whether, from some segment on, the differing bits stay within the budget of every chain length."""
-    pair, start = np.nonzero(np.bitwise_count(differences[:, None] & chain_masks[0]) <= ring.budget(1))
-    for length, masks in enumerate(chain_masks[1:], 2):
-        within = np.bitwise_count(differences[pair] & masks[start]) <= ring.budget(length)
-        pair, start = pair[within], start[within]
-    return np.bincount(pair, minlength=len(differences)) > 0
-
-
 def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Join the trees of pairs of nodes, in a forest in which every node points straight at its root."""
     while (apart := root[left] != root[right]).any():

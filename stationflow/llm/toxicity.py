@@ -28,8 +28,7 @@ BACKGROUND_CODES = 256
 CALIBRATION_FOLDS = 5
 SAVINGS_TRIED = range(2, 16)
 RIDGE = 0.1
-MIN_LIFT = 20
-MIN_SURPRISE = 10
+MIN_LIFT = 30
 
 # Always compresses. Without it zstandard would store a short window raw and hide what a dictionary saves.
 _PADDING = bytes(32)
@@ -140,13 +139,17 @@ def _train_dictionaries(vocabularies: list[np.ndarray], toxic: np.ndarray) -> Di
 
 
 def _is_telling(in_class: np.ndarray, in_all: np.ndarray, class_share: float) -> np.ndarray:
-    """Whether a code is `MIN_LIFT` times commoner in a class's texts, by more than chance in a G-test."""
+    """Whether a code is `MIN_LIFT` times commoner in a class's texts, by more than chance in a G-test.
+
+    The more codes are tested, the more surprising each has to be.
+    """
     elsewhere = in_all - in_class
     surprise = sum(
         2 * count * np.log(np.maximum(count, 1) / (in_all * share))
         for count, share in ((in_class, class_share), (elsewhere, 1 - class_share))
     )
-    return (in_class / class_share >= MIN_LIFT * elsewhere / (1 - class_share)) & (surprise >= MIN_SURPRISE)
+    is_lifted = in_class / class_share >= MIN_LIFT * elsewhere / (1 - class_share)
+    return is_lifted & (surprise >= np.log1p(len(in_all)))
 
 
 def _savings(spelled: list[np.ndarray], dictionaries: Dictionaries, window_words: int) -> list[np.ndarray]:
