@@ -1,8 +1,10 @@
 """Turns an archived log back into a stream that arrives in the original order."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationflow.sources.files import read_parquet_stream
 from stationflow.sources.tables import read_table
@@ -21,6 +23,8 @@ class Replay:
     ``batch_limit`` rows at most, by default `ROWS_PER_CORE` for each core, and there are at least two
     slices if the values differ. The log is copied once, into the workspace, and never shuffled. A replay of
     the same ``name`` goes on where the last one stopped, so nothing is delivered twice.
+
+    Given columns that break ``ties``, the log is sorted instead, and no slice exceeds ``batch_limit``.
     """
 
     def __init__(
@@ -30,15 +34,20 @@ class Replay:
         log: DataFrame,
         order: str = "msg_ts",
         batch_limit: int | None = None,
+        ties: Sequence[str] = (),
     ):
-        replays = workspace.root / "replays"
+        place = workspace.root / "replays" / name
         self._own_copy: OwnFolder | None = None
-        if not (replays / name).exists():
-            with replays.publishing(name) as copy:
-                _write_slices(log, order, batch_limit, copy / "waiting")
-            self._own_copy = copy
-
-        self._waiting, self._released = replays / name / "waiting", replays / name / "released"
+        if not place.is_published():
+            with place.publishing() as attempt:
+                if ties and batch_limit:
+                    _write_bounded_slices(log, [order, *ties], batch_limit, attempt.folder / "waiting")
+                else:
+                    _write_slices(log, order, batch_limit, attempt.folder / "waiting")
+            self._own_copy = attempt.folder
+
+        copy = place.published().folder
+        self._waiting, self._released = copy / "waiting", copy / "released"
         self._slices = sorted(int(entry.removeprefix("slice=")) for entry in self._waiting.names("slice="))
         self._released.create()
         self.stream = read_parquet_stream(workspace.spark, self._released.path, log.schema)
@@ -51,12 +60,16 @@ class Replay:
         """Let the next slice arrive, if there is one."""
         if self._slices:
             number = self._slices.pop(0)
-            (self._waiting / f"slice={number}").move_to(self._released / f"slice-{number}")
+            waiting, released = self._waiting / f"slice={number}", self._released / f"slice-{number}"
+            if released.exists():
+                waiting.merge_into(released)
+            else:
+                waiting.move_to(released)
 
     def discard_released(self) -> None:
         """Remove the slices that have been processed, if this replay wrote them itself."""
         if self._own_copy:
-            self._own_copy.remove(self._released.name)
+            (self._own_copy / self._released.name).remove()
 
 
 def replay_table(
@@ -79,6 +92,12 @@ def _write_slices(log: DataFrame, order: str, batch_limit: int | None, folder: F
     sliced.write.option("maxRecordsPerFile", rows_per_file).partitionBy("slice").parquet(folder.path)
 
 
+def _write_bounded_slices(log: DataFrame, order: Sequence[str], batch_limit: int, folder: Folder) -> None:
+    """Number the sorted rows, with gaps between tasks, and give each range of ``batch_limit`` numbers a slice."""
+    numbered = log.orderBy(*order).withColumn("slice", F.monotonically_increasing_id())
+    numbered.withColumn("slice", F.expr(f"slice DIV {batch_limit}")).write.partitionBy("slice").parquet(folder.path)
+
+
 def _measure(log: DataFrame, order: str, slices: int) -> tuple[int, list[str]]:
     """The number of rows, and the ascending values, as SQL literals, at which a new slice starts."""
     shares = ", ".join(f"{step / slices}D" for step in range(1, slices))

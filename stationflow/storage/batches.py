@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow.sources.tables import empty_table
-from stationflow.storage.folders import Folder, OwnFolder
+from stationflow.storage.folders import ATTEMPT, Edition, Folder, OwnFolder
 from stationflow.storage.versioned import KEPT_VERSIONS
 
 _PREFIX = "batch="
 _PENDING = "settled=false"
+_ABANDONED = "abandoned_attempts"
 
 
 class BatchTable:
@@ -31,14 +32,19 @@ class BatchTable:
     @classmethod
     def find(cls, spark: SparkSession, folder: Folder) -> Self | None:
         """The table in ``folder``, with the schema it was written under; None if there is no such table."""
-        names = folder.names(_PREFIX)
-        return cls(spark, folder, (folder / names[-1]).read_notes()["schema"]) if names else None
+        last = cls(spark, folder, "")._last()
+        return cls(spark, folder, last.notes["schema"]) if last else None
+
+    def batch_cnt(self) -> int:
+        """The number of the next batch to write."""
+        numbers = sorted((int(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX)), reverse=True)
+        return next((number + 1 for number in numbers if self._batch(number).is_published()), 0)
 
     def includes_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch was written already. Spark only ever repeats its last one."""
-        if self._batch(batch_id + 1).exists():
+        if self._batch(batch_id + 1).is_published():
             raise RuntimeError(f"{self.folder.path} is past batch {batch_id}: the checkpoint was lost")
-        return self._batch(batch_id).exists()
+        return self._batch(batch_id).is_published()
 
     def write(self, batch_id: int, rows: DataFrame, settled: Column | bool = True, **notes: Any) -> None:
         """Add a batch, unless it is there already. Rows that are not ``settled`` last until the next one."""
@@ -46,33 +52,45 @@ class BatchTable:
             return
         flagged = rows.withColumn("settled", F.coalesce(F.lit(settled), F.lit(False)))
         layout = StructType.fromDDL(f"{self.schema}, settled boolean")
-        with self.folder.publishing(self._batch(batch_id).name) as batch:
-            flagged.to(layout).write.partitionBy("settled").parquet(batch.path)
-            batch.write_notes({"schema": self.schema, **notes})
-        self._written.append(batch)
+        place = self._batch(batch_id)
+        with place.publishing(schema=self.schema, **notes) as batch:
+            flagged.to(layout).write.partitionBy("settled").parquet(batch.folder.path)
+            # Handed on from batch to batch, so that a reader needs only the last marker.
+            abandoned = [other.name.partition("=")[2] for other in place.attempts_besides(batch)]
+            batch.notes[_ABANDONED] = self.notes_before(batch_id).get(_ABANDONED, []) + abandoned
+        self._written.append(batch.folder)
         if len(self._written) > KEPT_VERSIONS:
-            self._written.popleft().remove(_PENDING)
+            (self._written.popleft() / _PENDING).remove()
+
+    def has_pending_before(self, batch_id: int) -> bool:
+        """Whether the previous batch left any rows open."""
+        previous = self._batch(batch_id - 1).published()
+        return previous is not None and (previous.folder / _PENDING).exists()
 
     def pending_before(self, batch_id: int) -> DataFrame:
         """The rows that the previous batch left open."""
-        pending = self._batch(batch_id - 1) / _PENDING
-        if not pending.exists():
+        if not self.has_pending_before(batch_id):
             return empty_table(self.spark, self.schema)
+        pending = self._batch(batch_id - 1).published().folder / _PENDING
         return self.spark.read.schema(self.schema).parquet(pending.path)
 
     def notes_before(self, batch_id: int) -> dict:
-        """The notes that the previous batch was written with."""
-        return self._batch(batch_id - 1).read_notes() if batch_id else {}
+        """The notes that the previous batch was written with; none if there was no such batch."""
+        previous = self._batch(batch_id - 1).published()
+        return previous.notes if previous else {}
 
     def read(self) -> DataFrame:
         """All settled rows, and the rows that the last batch left open."""
-        batch_ids = [int(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX)]
-        if not batch_ids:
+        last = self.batch_cnt() - 1
+        if last < 0:
             return empty_table(self.spark, self.schema)
-        last = max(batch_ids)
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint, settled boolean")
-        stored = reader.parquet(self.folder.path)
-        return stored.where(f"batch = {last} OR (batch < {last} AND settled)").drop("batch", "settled")
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint, {ATTEMPT} string, settled boolean")
+        stored = reader.parquet(self.folder.path).where(f"batch = {last} OR (batch < {last} AND settled)")
+        abandoned = F.col(ATTEMPT).isin(self.notes_before(last + 1)[_ABANDONED])
+        return stored.where(~abandoned).drop("batch", ATTEMPT, "settled")
+
+    def _last(self) -> Edition | None:
+        return self._batch(self.batch_cnt() - 1).published()
 
     def _batch(self, batch_id: int) -> Folder:
         return self.folder / f"{_PREFIX}{batch_id}"

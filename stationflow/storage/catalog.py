@@ -17,6 +17,10 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(values: Mapping[str, str]) -> str:
+    return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in values.items())})"
+
+
 @dataclass(frozen=True)
 class CatalogEntry:
     """An external table in the session's catalog. Dropping it would leave its files alone."""
@@ -55,16 +59,14 @@ class CatalogEntry:
 
     def add_partitions(self, partitions: Sequence[Mapping[str, str]]) -> None:
         """Make partitions visible by their column values, without searching the table's folder for them."""
-        specs = (
-            ", ".join(f"{column} = {_literal(value)}" for column, value in partition.items())
-            for partition in partitions
-        )
-        clauses = " ".join(f"PARTITION ({spec})" for spec in specs)
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition, partitions))}")
+
+    def drop_partitions(self, partitions: Sequence[Mapping[str, str]]) -> None:
+        """Hide partitions from SQL readers. Their files are left alone."""
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(_partition, partitions))}")
 
-    def point_to(self, schema: str, folder: str, version: str) -> None:
-        """Switch SQL readers to another sub-folder of the table's ``folder`` in one step."""
-        path = f"{folder}/{version}"
+    def point_to(self, schema: str, folder: str, path: str) -> None:
+        """Switch SQL readers to another ``path`` inside the table's ``folder`` in one step."""
         if self.exists_in(folder):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(path)}")
         else:

@@ -1,14 +1,20 @@
-"""The few file operations that the sinks need, on any Hadoop file system the session can reach."""
+"""The few file operations that the sinks need, on any Hadoop file system the session can reach.
+
+Only single files are assumed to appear in one step. Folders may change file by file, as on an object store.
+"""
 
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_NOTES = "_notes.json"
+ATTEMPT = "attempt"
+
+_MARKER = "_published.json"
 
 
 class Folder:
@@ -60,16 +66,37 @@ class Folder:
         if not self._file_system.rename(self._location, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_notes(self, notes: dict) -> None:
-        """Store a small JSON document beside the folder's data files."""
-        stream = self._file_system.create((self / _NOTES)._location, False)
+    def merge_into(self, target: "Folder") -> None:
+        """Move the data files below this folder to the same places below ``target``, unless they are there.
+
+        A whole sub-folder moves at once where the target lacks it. If this is stopped, it can be called again.
+        """
+        present = set(target.names())
+        for name in self.names():
+            if name.startswith(("_", ".")):
+                continue
+            if name not in present:
+                (self / name).move_to(target / name)
+            elif "=" in name:
+                (self / name).merge_into(target / name)
+
+    def write_json(self, document: dict) -> None:
+        """Create this entry as a small JSON file that appears whole. Raises `FileExistsError` if it exists."""
+        parent = Folder(self._file_system, self._path_class, self.path.rpartition("/")[0])
+        unfinished = parent.new_child("_writing-")
         try:
-            stream.write(json.dumps(notes).encode())
-        finally:
-            stream.close()
+            stream = self._file_system.create(unfinished._location, False)
+            try:
+                stream.write(json.dumps(document).encode())
+            finally:
+                stream.close()
+            unfinished.move_to(self)
+        except BaseException:
+            unfinished.remove()
+            raise
 
-    def read_notes(self) -> dict:
-        stream = self._file_system.open((self / _NOTES)._location)
+    def read_json(self) -> dict:
+        stream = self._file_system.open(self._location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -80,25 +107,49 @@ class Folder:
         return OwnFolder(self._file_system, self._path_class, f"{self.path}/{prefix}{uuid.uuid4().hex}")
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator["OwnFolder"]:
-        """Yield a staging folder that becomes the child ``name`` in one step, or is removed on failure."""
-        staging = self.new_child("_staging-")
-        target = self / name
+    def publishing(self, **notes: Any) -> Iterator["Edition"]:
+        """Yield an attempt at this folder's content. It is written in place, and a marker file makes it count.
+
+        An attempt that fails, or that another writer beats to the marker, is removed.
+        """
+        attempt = Edition(self.new_child(f"{ATTEMPT}="), notes)
         try:
-            yield staging
-            staging.move_to(target)
+            yield attempt
+            (self / _MARKER).write_json({ATTEMPT: attempt.folder.name, "notes": attempt.notes})
         except BaseException:
-            staging.remove()
+            winner = self.published()
+            if winner is None or winner.folder.name != attempt.folder.name:
+                attempt.folder.remove()
             raise
-        # Hadoop moves a folder inside the target if another writer has just created that.
-        if (target / staging.name).exists():
-            raise FileExistsError(target.path)
-        staging.path = target.path
+
+    def is_published(self) -> bool:
+        return (self / _MARKER).exists()
+
+    def published(self) -> "Edition | None":
+        """The attempt that counts, if there is one."""
+        if not self.is_published():
+            return None
+        marker = (self / _MARKER).read_json()
+        return Edition(self / marker[ATTEMPT], marker["notes"])
+
+    def attempts_besides(self, edition: "Edition") -> list["Folder"]:
+        """What writers that died have left in this folder."""
+        return [self / name for name in self.names(f"{ATTEMPT}=") if name != edition.folder.name]
 
 
 class OwnFolder(Folder):
     """A folder that this process made under a fresh name, and so the only kind that it may remove."""
 
-    def remove(self, child: str | None = None) -> None:
-        """Remove the folder, or only one of its children."""
-        self._file_system.delete((self / child if child else self)._location, True)
+    def __truediv__(self, name: str) -> "OwnFolder":
+        return OwnFolder(self._file_system, self._path_class, f"{self.path}/{name}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
+@dataclass(frozen=True)
+class Edition:
+    """A folder of data files, and the notes that are published together with them."""
+
+    folder: Folder
+    notes: dict

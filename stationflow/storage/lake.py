@@ -1,21 +1,25 @@
 """The lake: rents and returns as plain Parquet in ``ymd=.../hh=...`` folders."""
 
+import re
 from collections.abc import Collection
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow import schemas
 from stationflow.sources.tables import empty_table
 from stationflow.storage.catalog import CatalogEntry
-from stationflow.storage.folders import Folder
+from stationflow.storage.folders import Folder, OwnFolder
 
 PARTITION_COLUMNS = ["ymd", "hh"]
 
-# What the names of days, hours and data files start with, from the top of the lake down.
-_LEVELS = ("ymd=", "hh=", "part-")
+# Spark puts one id into the names of all files of a write.
+_WRITE_ID = r"^part-\d+-([0-9a-f-]{36})"
+_TICKET = "delivery_"
+_FINISHED = "finished-"
+_FILE = "file_name"
 # How Spark and Hive name the partition of rows without a value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -23,18 +27,19 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Lake:
     """A partitioned folder that any Parquet reader understands, with writes that are safe to repeat.
 
-    Each write is completed in a side folder that readers skip and is then moved into place:
+    Each write is completed in a side folder that readers skip. While its files are then moved into place, a
+    *ticket* in ``_moving`` tells `read` which files they are, so no folder has to change in one step.
 
     * ``_deliveries/<name>`` holds an appended batch. It stays behind, without rows, as its receipt.
-    * ``_rewrite`` holds new content for whole hours until all of them are swapped in.
-    * ``_replaced/<id>`` keeps the files that a rewrite displaced. The library never deletes them.
+    * ``_replaced/<id>`` holds new content for whole hours, and afterwards the files that it displaced.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, entry: CatalogEntry):
         self.spark = spark
         self.folder = folder
         self.entry = entry
-        self._rewrite = folder / "_rewrite"
+        self._tickets = folder / "_moving"
+        self._rewrite_ticket = self._tickets / "rewrite.json"
 
     def create(self) -> None:
         """Create the folder, the database and the table, each only if absent."""
@@ -46,72 +51,133 @@ class Lake:
         """Let the catalog discover the partitions that were written straight to the folder."""
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no lake at {self.folder.path}")
-        if self._rewrite.exists():
+        if self._rewrite_ticket.exists():
             raise RuntimeError(f"a rewrite of {self.folder.path} is running, or stopped and must be rerun")
         self._discover()
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All rows, each once, even if a rewrite was stopped halfway. ``ymd`` and ``hh`` stay text.
+        """All rows, each once, and none of a half-moved delivery. ``ymd`` and ``hh`` stay text.
 
         Given ``days``, the files of other days are not even listed.
         """
-        live, staged = self._read(self.folder, days), self._rewrite / "new"
-        waiting = [f"{hour['ymd']} {hour['hh']}" for hour in _hours_in(staged)]
-        if not waiting:
-            return live
-        superseded = F.concat_ws(" ", *PARTITION_COLUMNS).isin(waiting)
-        return live.where(~superseded).unionByName(self._read(staged, days))
+        # Asked before and after the listing, because a delivery may begin or end during it.
+        arriving = self._arriving()
+        live = self._read(self.folder, days)
+        if arriving := arriving | self._arriving():
+            live = live.where(~_write_id().isin(list(arriving)))
+        if self._rewrite_ticket.exists():
+            live = self._as_if_rewritten(live, days)
+        return live.drop(_FILE)
 
     def days(self) -> list[str]:
         """The days that have a partition, in order, found without reading a row."""
         return sorted(_partitions(self.folder, "ymd"))
 
     def files(self) -> DataFrame:
-        """``ymd``, ``hh``, ``file_cnt`` and ``byte_cnt`` of every hour, from the listing alone."""
+        """``ymd``, ``hh``, ``file_cnt`` and ``byte_cnt`` of every hour, from the listing alone.
+
+        An hour ``is_arranged`` if all its files come from one arranged rewrite.
+        """
         listing = self.spark.read.load(self.folder.path, format="binaryFile", recursiveFileLookup=True)
-        place = r"/ymd=([^/]*)/hh=([^/]*)/[^/]*$"
-        return listing.groupBy(
-            F.regexp_extract("path", place, 1).alias("ymd"), F.regexp_extract("path", place, 2).alias("hh")
-        ).agg(F.count("*").alias("file_cnt"), F.sum("length").alias("byte_cnt"))
+        place = r"/ymd=([^/]*)/hh=([^/]*)/([^/]*)$"
+        parts = {name: F.regexp_extract("path", place, at) for at, name in enumerate([*PARTITION_COLUMNS, _FILE], 1)}
+        first, last = F.min(_write_id()), F.max(_write_id())
+        is_arranged = (first == last) & first.isin((self.folder / "_arranged").names())
+        hours = listing.withColumns(parts).groupBy(*PARTITION_COLUMNS)
+        return hours.agg(
+            F.count("*").alias("file_cnt"), F.sum("length").alias("byte_cnt"), is_arranged.alias("is_arranged")
+        )
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows exactly once per ``delivery`` name. A retry only completes what an earlier try left."""
-        deliveries = self.folder / "_deliveries"
-        if not (deliveries / delivery).exists():
-            with deliveries.publishing(delivery) as staging:
-                self._write(by_hour(rows), staging)
-                staging.write_notes({"hours": _hours_in(staging)})
-        _move_missing(deliveries / delivery, self.folder, _LEVELS)
-        self._announce((deliveries / delivery).read_notes()["hours"])
+        receipt = self.folder / "_deliveries" / delivery
+        if not receipt.is_published():
+            with receipt.publishing() as attempt:
+                self._write(by_hour(rows), attempt.folder)
+                attempt.notes.update(_contents(attempt.folder))
+        staged = receipt.published()
+        ticket = self._tickets / f"{_TICKET}{staged.notes['write_id']}_{delivery}"
+        if staged.notes["write_id"] and not (ticket.exists() or receipt.names(_FINISHED)):
+            ticket.write_json({})
+        if ticket.exists():
+            staged.folder.merge_into(self.folder)
+            self._announce(staged.notes["hours"])
+            ticket.move_to(receipt.new_child(_FINISHED))
 
     def replace_hours(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the hours that occur in ``rows`` and leave all others untouched.
 
         Only one rewrite may run at a time, and nothing may append to its hours meanwhile. With
-        ``arranged``, the rows' own partitioning decides the files.
+        ``arranged``, the rows' own partitioning decides the files, and `files` remembers that.
         """
         self.finish_rewrite()
-        with self.folder.publishing(self._rewrite.name) as staging:
+        staging = (self.folder / "_replaced").new_child("rewrite-")
+        try:
             self._write(rows if arranged else by_hour(rows), staging / "new")
-            staging.write_notes({"hours": _hours_in(staging / "new")})
+            contents = _contents(staging / "new")
+            self._refuse_arriving(contents["hours"])
+        except BaseException:
+            staging.remove()
+            raise
+        if arranged and contents["write_id"]:
+            (self.folder / "_arranged" / contents["write_id"]).write_json({})
+        self._rewrite_ticket.write_json({"name": staging.name, **contents})
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
         """Swap in the hours of a completely staged rewrite, also one that a stopped run left half done."""
-        if not self._rewrite.exists():
+        if not self._rewrite_ticket.exists():
             return
-        new, old = self._rewrite / "new", self._rewrite / "old"
-        for day in new.names("ymd="):
-            if not (self.folder / day).exists():
-                (new / day).move_to(self.folder / day)
-                continue
-            for hour in (new / day).names("hh="):
-                live = self.folder / day / hour
-                if live.exists():
-                    live.move_to(old / day / hour)
-                (new / day / hour).move_to(live)
-        self._announce(self._rewrite.read_notes()["hours"])
-        self._rewrite.move_to((self.folder / "_replaced").new_child("rewrite-"))
+        rewrite = self._rewrite_ticket.read_json()
+        staging = self.folder / "_replaced" / rewrite["name"]
+        if not (staging / "displaced.json").exists():
+            for day in set(self.folder.names("ymd=")) & set((staging / "new").names()):
+                for hour in set((self.folder / day).names("hh=")) & set((staging / "new" / day).names()):
+                    (self.folder / day / hour).move_to((staging / "old" / day).new_child(f"{hour}-"))
+            (staging / "displaced.json").write_json({})
+        (staging / "new").merge_into(self.folder)
+        self._announce(rewrite["hours"])
+        self._rewrite_ticket.move_to(staging.new_child(_FINISHED))
+
+    def drop_days(self, days: Collection[str]) -> list[str]:
+        """Take days out of the catalog, and return the paths of those whose files are still to be removed.
+
+        The files go at once only if this process made the lake. Any other lake is its owner's to delete from.
+        """
+        folders = {ymd: day for ymd, day in _partitions(self.folder, "ymd").items() if ymd in days}
+        hours = [{"ymd": ymd, "hh": hh} for ymd, day in folders.items() for hh in _partitions(day, "hh")]
+        if hours and self.entry.exists_in(self.folder.path):
+            self.entry.drop_partitions(hours)
+        for day in folders.values():
+            if isinstance(day, OwnFolder):
+                day.remove()
+        return [day.path for day in folders.values() if day.exists()]
+
+    def reclaimable(self) -> list[Folder]:
+        """The files that finished rewrites have displaced."""
+        replaced = self.folder / "_replaced"
+        return [replaced / name for name in replaced.names() if (replaced / name).names(_FINISHED)]
+
+    def _arriving(self) -> dict[str, str]:
+        """The names of the deliveries whose files are being moved, by the ids of their writes."""
+        return dict(name.removeprefix(_TICKET).split("_", 1) for name in self._tickets.names(_TICKET))
+
+    def _refuse_arriving(self, hours: list[dict[str, str]]) -> None:
+        """A rewrite would displace the files of a half-moved delivery without having read them."""
+        for delivery in self._arriving().values():
+            staged = (self.folder / "_deliveries" / delivery).published()
+            if any(hour in hours for hour in staged.notes["hours"]):
+                raise RuntimeError(f"the delivery {delivery} is running, or stopped and must be rerun first")
+
+    def _as_if_rewritten(self, live: DataFrame, days: Collection[str] | None) -> DataFrame:
+        """The rows once the unfinished rewrite is done. Each new file may be staged, in place, or both."""
+        rewrite = self._rewrite_ticket.read_json()
+        hours = [f"{hour['ymd']} {hour['hh']}" for hour in rewrite["hours"]]
+        is_new = _write_id().eqNullSafe(rewrite["write_id"])
+        staging = self.folder / "_replaced" / rewrite["name"] / "new"
+        staged = self._read(staging, _partitions(staging, "ymd") if days is None else days)
+        unmoved = staged.join(live.where(is_new), [*PARTITION_COLUMNS, _FILE], "left_anti")
+        return live.where(is_new | ~F.concat_ws(" ", *PARTITION_COLUMNS).isin(hours)).unionByName(unmoved)
 
     def _discover(self) -> None:
         self.entry.create(schemas.RENT_HISTORY, self.folder.path, PARTITION_COLUMNS)
@@ -123,11 +189,15 @@ class Lake:
             self.entry.add_partitions(hours)
 
     def _read(self, folder: Folder, days: Collection[str] | None) -> DataFrame:
+        """The rows of a tree of partitions, each with the name of its file."""
         reader = self.spark.read.schema(schemas.RENT_HISTORY).option("basePath", folder.path)
         if days is None:
-            return reader.parquet(folder.path)
-        paths = [day.path for ymd, day in _partitions(folder, "ymd").items() if ymd in days]
-        return reader.parquet(*paths) if paths else empty_table(self.spark, schemas.RENT_HISTORY)
+            paths = [folder.path]
+        else:
+            paths = [day.path for ymd, day in _partitions(folder, "ymd").items() if ymd in days]
+        if not paths:
+            return empty_table(self.spark, f"{schemas.RENT_HISTORY}, {_FILE} string")
+        return reader.parquet(*paths).select("*", f"_metadata.{_FILE}")
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         layout = StructType.fromDDL(schemas.RENT_HISTORY)
@@ -147,15 +217,14 @@ def _partitions(folder: Folder, column: str) -> dict[str, Folder]:
     return named
 
 
-def _hours_in(folder: Folder) -> list[dict[str, str]]:
+def _contents(folder: Folder) -> dict:
+    """The ``hours`` of a staged write, and its ``write_id``, which is null if it has no files."""
     days = _partitions(folder, "ymd")
-    return [{"ymd": ymd, "hh": hh} for ymd, day in days.items() for hh in _partitions(day, "hh")]
+    hours = [{"ymd": ymd, "hh": hh} for ymd, day in days.items() for hh in _partitions(day, "hh")]
+    places = (folder / day / hour for day in folder.names("ymd=") for hour in (folder / day).names("hh="))
+    ids = (re.match(_WRITE_ID, name)[1] for place in places for name in place.names("part-"))
+    return {"hours": hours, "write_id": next(ids, None)}
 
 
-def _move_missing(source: Folder, target: Folder, levels: tuple[str, ...]) -> None:
-    """Merge one tree into another, moving a whole day or hour at once where the target lacks it."""
-    for name in source.names(levels[0]):
-        if len(levels) > 1 and (target / name).exists():
-            _move_missing(source / name, target / name, levels[1:])
-        else:
-            (source / name).move_to(target / name)
+def _write_id() -> Column:
+    return F.regexp_extract(_FILE, _WRITE_ID, 1)

@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stationflow.storage.folders import Folder, OwnFolder
 
@@ -33,12 +34,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it gives the planner the real size, so that it broadcasts the result only if
     that is small. The files last until the end of the enclosing `scratch_scope`, if there is one.
     """
-    spark = rows.sparkSession
+    return _store(rows, _scoped_folder(rows.sparkSession))
+
+
+class Pile:
+    """Gathers the results of a loop's steps in one scratch folder, which is then read as one table."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = _scoped_folder(spark)
+        self._schemas: list[StructType] = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """`materialize` rows as the pile's next part. All parts have the same columns."""
+        self._schemas.append(rows.schema)
+        return _store(rows, self._folder / f"step-{len(self._schemas)}")
+
+    def read(self) -> DataFrame:
+        """All parts, of which there must be at least one."""
+        return self._spark.read.schema(self._schemas[0]).parquet(self._folder.path, recursiveFileLookup=True)
+
+
+def _scoped_folder(spark: SparkSession) -> OwnFolder:
     folder = scratch_folder(spark)
     if clean_up := _clean_up.get():
         clean_up.callback(folder.remove)
+    return folder
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

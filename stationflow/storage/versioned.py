@@ -1,15 +1,16 @@
 """A table that is replaced as a whole, so that readers see the old or the new content, never a mix."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.sources.tables import empty_table
 from stationflow.storage.catalog import CatalogEntry
-from stationflow.storage.folders import Folder, OwnFolder
+from stationflow.storage.folders import Edition, Folder, OwnFolder
 
 KEPT_VERSIONS = 5
 
@@ -33,34 +34,51 @@ class Snapshot:
 
 
 class VersionedTable:
-    """Numbered, immutable Parquet folders, of which the greatest is the table's content.
+    """Numbered, immutable Parquet folders, of which the greatest that is published is the table's content.
 
-    A process removes the versions that it wrote itself once `KEPT_VERSIONS` newer ones exist.
+    A process removes the rows of the versions that it wrote itself once it has written ``kept_versions``
+    newer ones. Those of other processes are only listed, by `reclaimable`.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder, schema: str, entry: CatalogEntry | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: Folder,
+        schema: str,
+        entry: CatalogEntry | None = None,
+        kept_versions: int = KEPT_VERSIONS,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.entry = entry
+        self.kept_versions = kept_versions
         self._written: deque[OwnFolder] = deque()
 
     @classmethod
-    def find(cls, spark: SparkSession, folder: Folder) -> Self | None:
+    def find(cls, spark: SparkSession, folder: Folder, kept_versions: int = KEPT_VERSIONS) -> Self | None:
         """The table in ``folder``, with the schema of its current version; None if there is no such table."""
-        names = folder.names(_PREFIX)
-        if not names:
-            return None
-        return cls(spark, folder, spark.read.parquet((folder / names[-1]).path).schema.toDDL())
+        for _, version in _newest_first(folder):
+            schema = spark.read.parquet(version.folder.path).schema.toDDL()
+            return cls(spark, folder, schema, kept_versions=kept_versions)
+        return None
 
     def snapshot(self) -> Snapshot:
         """The current version; number 0, without rows, if nothing was published yet."""
-        names = self.folder.names(_PREFIX)
-        if not names:
-            return Snapshot(0, empty_table(self.spark, self.schema), {})
-        version = self.folder / names[-1]
-        rows = self.spark.read.schema(self.schema).parquet(version.path)
-        return Snapshot(int(version.name.removeprefix(_PREFIX)), rows, version.read_notes())
+        return next(self.kept(), None) or Snapshot(0, empty_table(self.spark, self.schema), {})
+
+    def kept(self) -> Iterator[Snapshot]:
+        """The newest ``kept_versions`` versions, from the current one backwards."""
+        for number, version in islice(_newest_first(self.folder), self.kept_versions):
+            yield Snapshot(number, self.spark.read.schema(self.schema).parquet(version.folder.path), version.notes)
+
+    def reclaimable(self) -> list[Folder]:
+        """The versions before the `kept` ones, and what interrupted writers left in those."""
+        unneeded = []
+        for age, (number, version) in enumerate(_newest_first(self.folder)):
+            place = self.folder / _version_name(number)
+            unneeded += place.attempts_besides(version) if age < self.kept_versions else [place]
+        return unneeded
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
@@ -79,12 +97,11 @@ class VersionedTable:
 
         Raises `FileExistsError` if another writer has published that successor in the meantime.
         """
-        with self.folder.publishing(_version_name(after.number + 1)) as version:
-            rows.to(after.rows.schema).write.parquet(version.path)
-            version.write_notes({**after.notes, **notes})
+        with (self.folder / _version_name(after.number + 1)).publishing(**after.notes | notes) as version:
+            rows.to(after.rows.schema).write.parquet(version.folder.path)
         self._register(after.number + 1)
-        self._written.append(version)
-        if len(self._written) > KEPT_VERSIONS:
+        self._written.append(version.folder)
+        if len(self._written) > self.kept_versions:
             self._written.popleft().remove()
 
     def apply_batch(self, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> None:
@@ -95,7 +112,14 @@ class VersionedTable:
 
     def _register(self, number: int) -> None:
         if self.entry:
-            self.entry.point_to(self.schema, self.folder.path, _version_name(number))
+            version = (self.folder / _version_name(number)).published()
+            self.entry.point_to(self.schema, self.folder.path, version.folder.path)
+
+
+def _newest_first(folder: Folder) -> Iterator[tuple[int, Edition]]:
+    for name in reversed(folder.names(_PREFIX)):
+        if version := (folder / name).published():
+            yield int(name.removeprefix(_PREFIX)), version
 
 
 def _version_name(number: int) -> str:

@@ -12,7 +12,7 @@ from stationflow.storage.catalog import CatalogEntry
 from stationflow.storage.folders import Folder
 from stationflow.storage.lake import Lake
 from stationflow.storage.scratch import scratch_folder
-from stationflow.storage.versioned import VersionedTable
+from stationflow.storage.versioned import KEPT_VERSIONS, VersionedTable
 
 DEFAULT_DATABASE = "stationflow"
 LAKE_TABLE = "rent_history"
@@ -26,28 +26,33 @@ class Workspace:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE, lake_path: str | None = None
+        self,
+        spark: SparkSession,
+        root: str | Folder,
+        database: str = DEFAULT_DATABASE,
+        lake_path: str | None = None,
+        kept_versions: int = KEPT_VERSIONS,
     ):
         self.spark = spark
-        self.root = Folder.at(spark, root)
+        self.root = root if isinstance(root, Folder) else Folder.at(spark, root)
         self.database = database
+        self.kept_versions = kept_versions
         self._lake_folder = Folder.at(spark, lake_path) if lake_path else self.root / LAKE_TABLE
         self._tables: dict[tuple[str, str], VersionedTable] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, lake_path: str | None = None) -> Self:
+    def scratch(cls, spark: SparkSession, lake_path: str | None = None, kept_versions: int = KEPT_VERSIONS) -> Self:
         """A new, empty workspace with a database of its own, for one-off runs."""
         folder = scratch_folder(spark)
-        return cls(spark, folder.path, folder.name, lake_path)
+        return cls(spark, folder, folder.name, lake_path, kept_versions)
 
     @cached_property
     def identity(self) -> str:
         """A lasting name that no other workspace has, not even an earlier one at the same root."""
-        record = self.root / "_identity"
+        record = self.root / "_identity.json"
         if not record.exists():
-            with self.root.publishing(record.name) as staging:
-                staging.write_notes({"identity": uuid.uuid4().hex})
-        return record.read_notes()["identity"]
+            record.write_json({"identity": uuid.uuid4().hex})
+        return record.read_json()["identity"]
 
     def entry(self, name: str) -> CatalogEntry:
         """A table's place in the catalog."""
@@ -63,7 +68,8 @@ class Workspace:
 
     def table(self, name: str, schema: str, in_catalog: bool = True) -> VersionedTable:
         """A table that is replaced as a whole."""
-        table = VersionedTable(self.spark, self.root / name, schema, self.entry(name) if in_catalog else None)
+        entry = self.entry(name) if in_catalog else None
+        table = VersionedTable(self.spark, self.root / name, schema, entry, self.kept_versions)
         return self._tables.setdefault((name, schema), table)
 
     def batch_table(self, name: str, schema: str) -> BatchTable:
@@ -95,6 +101,11 @@ class Workspace:
         table = VersionedTable.find(self.spark, folder) or BatchTable.find(self.spark, folder)
         return table.read() if table else self.spark.read.parquet(folder.path)
 
+    def reclaimable(self) -> list[str]:
+        """The paths that earlier runs have left and no job needs, for the storage's owner to remove."""
+        tables = (VersionedTable.find(self.spark, self.root / name, self.kept_versions) for name in self.table_names())
+        return sorted(folder.path for table in (self.lake(), *tables) if table for folder in table.reclaimable())
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which Spark saves a stream's read position."""
         return (self.root / "checkpoints" / stream).path

@@ -4,6 +4,7 @@ import importlib.util
 import itertools
 import json
 import math
+import shutil
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -49,6 +50,36 @@ def crash_after_moves(allowed):
         yield
 
 
+@contextmanager
+def crash_inside_move(allowed):
+    """Like `crash_after_moves`, on a store that copies file by file: the fatal move gets one file across."""
+    move_to, moves = Folder.move_to, itertools.count()
+
+    def move_or_crash(source, target):
+        if next(moves) < allowed:
+            return move_to(source, target)
+        old, new = (Path(folder.path.removeprefix("file:")) for folder in (source, target))
+        for file in [old] if old.is_file() else sorted(old.rglob("part-*"))[:1]:
+            copy = new / file.relative_to(old)
+            copy.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copyfile(file, copy)
+        raise Crash
+
+    with patch.object(Folder, "move_to", move_or_crash), pytest.raises(Crash):
+        yield
+
+
+def cut_by_offsets(log, limit):
+    """Batches as a broker cuts them: each partition gets a share of ``limit`` offsets that suits its backlog."""
+    offsets = grouped((message[3], message[4]) for message in log)
+    position, end = {key: min(own) for key, own in offsets.items()}, {key: max(own) + 1 for key, own in offsets.items()}
+    while backlog := sum(end[key] - position[key] for key in end):
+        shares = {key: max(1, limit * (end[key] - position[key]) // backlog) for key in end}
+        until = {key: min(end[key], position[key] + shares[key]) for key in end}
+        yield [message for message in log if position[message[3]] <= message[4] < until[message[3]]]
+        position = until
+
+
 def moment(seconds):
     return START + timedelta(seconds=seconds)
 

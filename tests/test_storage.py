@@ -11,7 +11,7 @@ from stationflow.storage.folders import Folder
 from stationflow.storage.scratch import materialize, scratch_folder, scratch_scope
 from stationflow.storage.versioned import KEPT_VERSIONS
 from stationflow.storage.workspace import Workspace
-from tests.support import assert_same_rows, crash_after_moves, frame, lake_row
+from tests.support import assert_same_rows, crash_after_moves, crash_inside_move, data_files, frame, lake_row
 
 
 def _numbers(spark, *values):
@@ -43,7 +43,8 @@ def test_a_failed_publish_leaves_the_old_version_and_no_staging(spark, workspace
     table.create(_numbers(spark, 1), source="first")
     with pytest.raises(PySparkException):
         table.publish(spark.range(4).selectExpr("int(1 / (id - 2)) AS n"), table.snapshot(), source="second")
-    assert table.folder.names() == ["version-000000000001"]
+    assert {file.split("/")[0] for file in data_files(table.folder)} == {"version-000000000001"}
+    assert (table.folder / "version-000000000002").names() == []
     assert table.snapshot().notes == {"source": "first"}
     assert_same_rows(table.entry.read(), [(1,)])
 
@@ -62,12 +63,32 @@ def test_a_process_prunes_only_its_own_versions(spark, workspace):
     table = Workspace(spark, workspace.root.path, workspace.database).table("numbers", "n int")
     for batch_id in [*range(KEPT_VERSIONS + 2), KEPT_VERSIONS + 1]:
         table.apply_batch(batch_id, lambda rows: rows.selectExpr("n + 1 AS n"))
-    assert [int(name[-2:]) for name in table.folder.names()] == [1, *range(4, KEPT_VERSIONS + 4)]
+    stored = {int(file.split("/")[0][-2:]) for file in data_files(table.folder)}
+    assert sorted(stored) == [1, *range(4, KEPT_VERSIONS + 4)]
+    assert [int(path[-2:]) for path in workspace.reclaimable()] == [1, 2, 3]
     assert_same_rows(table.entry.read(), [(KEPT_VERSIONS + 2,)])
     with pytest.raises(RuntimeError, match="checkpoint"):
         table.apply_batch(0, lambda rows: rows)
 
 
+def test_what_a_killed_writer_left_is_never_read_and_can_be_reclaimed(spark, workspace):
+    whole, growing = workspace.table("whole", "n int"), workspace.batch_table("growing", "n int")
+    whole.create(_numbers(spark, 1))
+    growing.write(0, _numbers(spark, 1))
+    leftovers = [f"{whole.folder.path}/version-000000000002/attempt=a", f"{growing.folder.path}/batch=1/attempt=a"]
+    _numbers(spark, 666).write.parquet(leftovers[0])
+    _numbers(spark, 666).write.parquet(f"{leftovers[1]}/settled=true")
+    for name in ("whole", "growing"):
+        assert_same_rows(workspace.read(name), [(1,)])
+
+    whole.publish(_numbers(spark, 1, 2, 3), whole.snapshot())
+    for batch_id in (1, 2):
+        growing.write(batch_id, _numbers(spark, batch_id + 1))
+    for rows in (whole.read(), whole.entry.read(), growing.read()):
+        assert_same_rows(rows, [(1,), (2,), (3,)])
+    assert workspace.reclaimable() == leftovers[:1]
+
+
 def test_a_batch_table_shows_settled_rows_and_the_last_pending_ones(spark, workspace):
     table = workspace.batch_table("numbers", "n int")
     assert table.read().isEmpty()
@@ -81,14 +102,16 @@ def test_a_batch_table_shows_settled_rows_and_the_last_pending_ones(spark, works
         table.write(0, _numbers(spark, 0))
 
 
-@pytest.mark.parametrize("moves", [0, 1, 2, 3])
-def test_a_delivery_that_crashed_is_completed_by_its_retry(spark, workspace, moves):
+@pytest.mark.parametrize("crash", [crash_after_moves, crash_inside_move])
+@pytest.mark.parametrize("moves", range(6))
+def test_a_delivery_that_crashed_stays_hidden_until_its_retry_completes_it(spark, workspace, crash, moves):
     first = [lake_row("A", 0, 1), lake_row("A", 0, 1)]
     second = [lake_row("B", seconds, 2) for seconds in (0, 3_600, 86_400)]
     lake = workspace.lake()
     lake.append(frame(spark, schemas.RENT_HISTORY, first), "first")
-    with crash_after_moves(moves):
+    with crash(moves):
         lake.append(frame(spark, schemas.RENT_HISTORY, second), "second")
+    assert_same_rows(lake.read(), first)
     for _ in range(2):
         lake.append(frame(spark, schemas.RENT_HISTORY, second), "second")
     assert_same_rows(lake.read(), first + second)
