@@ -50,7 +50,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     values = messages.groupBy(F.to_date("msg_ts").alias("date"), "msg_value").agg(
         F.count("*").alias("message_cnt"), F.min("msg_ts").alias("msg_ts")
     )
-    objects = with_json_object(values, "fields", "msg_value", "map<string, variant>")
+    objects = with_json_object(values, "fields", F.col("msg_value"), "map<string, variant>")
     fields = objects.select("date", "message_cnt", "msg_ts", F.explode("fields").alias("field_name", "value"))
     json_type = F.expr(
         """

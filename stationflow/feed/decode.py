@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.parsing import parse_count, parse_time, readable_text
 from stationflow.functions.times import from_seconds, to_seconds
-from stationflow.operators.json_fields import flatten_json, text_fields, with_json_object
+from stationflow.operators.json_fields import flatten_json, with_text_fields
 from stationflow.operators.ranking import greatest_per_key
 
 # The JSON fields of a snapshot's key and value, as the producer names them.
@@ -32,7 +32,7 @@ def _with_key_fields(messages: DataFrame) -> DataFrame:
         string(substring(msg_key, {len(_KEY_START) + 1}, {id_length})) AS STT_ID,
         string(substring(msg_key, -{_TIME_LENGTH + len(_KEY_END)}, {_TIME_LENGTH})) AS CRT_DTTM)"""
     marked = messages.withColumn("_is_usual", F.col("msg_key").cast("string").rlike(_USUAL_KEY))
-    parsed = with_json_object(marked, "_key", "IF(_is_usual, NULL, msg_key)", text_fields(*KEY_FIELDS))
+    parsed = with_text_fields(marked, "_key", F.expr("IF(_is_usual, NULL, msg_key)"), KEY_FIELDS)
     return parsed.withColumn("_key", F.expr(f"IF(_is_usual, {cut_out}, _key)")).drop("_is_usual")
 
 
@@ -60,7 +60,7 @@ def with_value(messages: DataFrame) -> DataFrame:
         for field in VALUE_FIELDS
     }
     fault = "CASE WHEN _value IS NULL THEN 'bad_value' WHEN tot_prk_cnt IS NULL THEN 'bad_count' END"
-    parsed = with_json_object(messages, "_value", "msg_value", text_fields(*VALUE_FIELDS))
+    parsed = with_text_fields(messages, "_value", F.col("msg_value"), VALUE_FIELDS)
     return parsed.withColumns(columns).selectExpr("* EXCEPT (_value)", f"{fault} AS value_fault")
 
 

@@ -1,34 +1,51 @@
 """Reads JSON objects out of binary payloads, without failing on bad ones."""
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Marks what this module adds to a payload. No sender can know it, and so none can imitate it.
+_TOKEN = f"t{secrets.token_hex(8)}"
 
-def text_fields(*names: str) -> str:
-    """The type of an object whose fields are read as text: strings unescaped, anything else as its JSON."""
-    return "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
+# The JSON parser respells or refuses fractions, exponents, minus zero and very long integers.
+_RESPELLED = r"[:,\[]\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
+# From the last match over anything but numbers, strings included, up to and including the next number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)' r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
+# A marked number that is a whole field, or part of a nested value's text.
+_QUOTED_NUMBER = f'^{_TOKEN}|"{_TOKEN}([^"]++)"'
 
 
-def with_json_object(rows: DataFrame, name: str, payload: str, object_type: str) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, payload: Column, object_type: str) -> DataFrame:
     """Add ``payload`` parsed as ``object_type``; null unless it is exactly one valid UTF-8 JSON object.
 
-    ``from_json`` ignores whatever follows the first value, so the payload is parsed inside a frame whose
-    end must be reached. The result passes through ``explode`` because Spark would otherwise copy the
-    parsing into every filter on it.
+    ``from_json`` ignores whatever follows the first value, so the payload is parsed inside a frame that must
+    come out with exactly its own two entries. The result passes through ``explode`` because Spark would
+    otherwise copy the parsing into every filter on it.
     """
+    opening, closing = f'{{"{_TOKEN}":{{"values":[', f'],"{_TOKEN}":[]}}}}'
     frame = F.from_json(
-        F.expr(f"""concat('{{"values":[', try_validate_utf8(string({payload})), '],"end":true}}')"""),
-        f"values array<{object_type}>, end boolean, error string",
+        F.concat(F.lit(opening), F.try_validate_utf8(payload.cast("string")), F.lit(closing)),
+        f"{_TOKEN} map<string, array<{object_type}>>, error string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"},
     )
-    only_value = "IF(_frame.end AND _frame.error IS NULL AND size(_frame.values) = 1, _frame.values, NULL)"
-    return rows.withColumn("_frame", frame).selectExpr(
-        "* EXCEPT (_frame)", f"explode_outer({only_value}) AS {name}"
-    )
+    entries = F.col("_frame")[_TOKEN]
+    is_intact = F.isnull("_frame.error") & (F.map_keys(entries) == F.lit(["values", _TOKEN]))
+    only_value = F.when(is_intact & (F.size(entries["values"]) == 1), entries["values"])
+    return rows.withColumn("_frame", frame).select("*", F.explode_outer(only_value).alias(name)).drop("_frame")
+
+
+def with_text_fields(rows: DataFrame, name: str, payload: Column, fields: Sequence[str]) -> DataFrame:
+    """`with_json_object` for ``fields`` that are read as text: strings unescaped, anything else as its JSON."""
+    object_type = "struct<" + ", ".join(f"`{field}`: string" for field in fields) + ">"
+    restored = F.struct(*[_unquote_numbers(F.col(name)[field]).alias(field) for field in fields])
+    parsed = with_json_object(rows, name, _quote_numbers(payload), object_type)
+    return parsed.withColumn(name, F.when(F.isnotnull(name), restored))
 
 
 def flatten_json(rows: DataFrame, payload: str, paths: Mapping[str, str]) -> DataFrame:
@@ -37,12 +54,23 @@ def flatten_json(rows: DataFrame, payload: str, paths: Mapping[str, str]) -> Dat
     Names are case-sensitive. A column is null if the payload is no JSON object, the field is missing or
     null, or its path leads through something that is no object.
     """
-    top_level = dict.fromkeys(path.split(".")[0] for path in paths.values())
-    parsed = with_json_object(rows, "_object", payload, text_fields(*top_level))
+    top_level = list(dict.fromkeys(path.split(".")[0] for path in paths.values()))
+    parsed = with_text_fields(rows, "_object", F.col(payload), top_level)
 
     def field(path: str) -> Column:
         if "." not in path:
             return F.col("_object")[path]
-        return F.when(F.isnotnull("_object"), F.get_json_object(F.col(payload).cast("string"), f"$.{path}"))
+        nested = F.get_json_object(_quote_numbers(F.col(payload)), f"$.{path}")
+        return F.when(F.isnotnull("_object"), F.regexp_replace(nested, _QUOTED_NUMBER, "$1"))
 
     return parsed.withColumns({name: field(path) for name, path in paths.items()}).drop("_object")
+
+
+def _quote_numbers(payload: Column) -> Column:
+    """Turn a payload's numbers into marked strings, if the parser would not keep one of them as it is."""
+    text = F.try_validate_utf8(payload.cast("string"))
+    return F.when(text.rlike(_RESPELLED), F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_TOKEN}$2"')).otherwise(text)
+
+
+def _unquote_numbers(field: Column) -> Column:
+    return F.when(field.contains(_TOKEN), F.regexp_replace(field, _QUOTED_NUMBER, "$1")).otherwise(field)

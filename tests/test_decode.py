@@ -30,6 +30,12 @@ def test_counts_are_whole_numbers_that_fit(spark):
     assert _in_order(decoded, "tot_prk_cnt", "tot_rack_cnt") == [(count, 9) for count in cases.values()]
 
 
+def test_an_absurdly_long_number_affects_no_other_field(spark):
+    value = f'{{"STT_NM": "a 1.0, b", "TOT_RACK_CNT": {"7" * 1_200}, "TOT_PRK_CNT": 3}}'.encode()
+    decoded = decode.snapshots(_messages(spark, [(GOOD_KEY, value)]))
+    assert _in_order(decoded, "stt_nm", "tot_rack_cnt", "tot_prk_cnt") == [("a 1.0, b", None, 3)]
+
+
 def test_text_is_unescaped_and_other_types_keep_their_json(spark):
     cases = {
         r'" a\né "': " a\né ",
@@ -38,7 +44,10 @@ def test_text_is_unescaped_and_other_types_keep_their_json(spark):
         "true": "true",
         '{"x":[1]}': '{"x":[1]}',
         "null": None,
+        r'"a \\\": 1.50, b"': 'a \\": 1.50, b',
     }
+    as_written = ["0.00001", "37.12345678901234567890", "1.50", "-0", "1E+2", "9" * 1_200, '{"x":[0.10,"1e5",2]}']
+    cases |= {number: number for number in as_written}
     decoded = decode.snapshots(
         _messages(spark, [(GOOD_KEY, f'{{"STT_NM": {text}}}'.encode()) for text in cases])
     )
@@ -73,6 +82,13 @@ def test_faulty_messages_keep_their_bytes_and_get_their_first_reason(spark):
         GOOD_KEY.replace(b'"', b"'"),
         b'{"a": "\xff"}',
         b'{"a": NaN}',
+        b'{"a": 1.5, 2: 3}',
+        b'{"a": 1.5, "b": 01}',
+        b'{"a": 1.}',
+        GOOD_KEY + b'],"end":true}',
+        GOOD_KEY + b'],"more":[{}',
+        GOOD_KEY + b'],"values":[' + GOOD_KEY,
+        GOOD_KEY + b']},"more":{"values":[{}',
     ]
     cases = [(key, None, "bad_key", True) for key in no_objects]
     cases += [(GOOD_KEY, value, "bad_value", False) for value in no_objects]
@@ -107,5 +123,6 @@ def test_profiles_are_flattened_field_by_field(spark):
 
 
 def test_flatten_json_follows_deep_paths(spark):
-    rows = frame(spark, "body binary", [(b'{"a": {"b": {"c": 4}}}',), (b'{"a": {"b": 4}}',)])
-    assert_same_rows(flatten_json(rows, "body", {"c": "a.b.c"}).select("c"), [("4",), (None,)])
+    bodies = [b'{"a": {"b": {"c": 4}}}', b'{"a": {"b": {"c": 0.00040}}}', b'{"a": {"b": 4}}']
+    rows = frame(spark, "body binary", [(body,) for body in bodies])
+    assert_same_rows(flatten_json(rows, "body", {"c": "a.b.c"}).select("c"), [("4",), ("0.00040",), (None,)])
