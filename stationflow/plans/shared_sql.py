@@ -111,13 +111,15 @@ flows AS (
 )"""
 
 
-def streamed(messages: str) -> str:
+def streamed(messages: str, lateness_s: int = 0) -> str:
     """``arrivals``, and `_flows` of those that are on time, where the first of copies wins."""
     return f"""
 arrivals AS (
     SELECT *, max(crt_dttm) OVER (ORDER BY msg_ts, msg_partition, msg_offset) AS clock_dttm FROM {messages}
 ),
-on_time AS (SELECT * FROM arrivals WHERE crt_dttm = clock_dttm),{_flows("on_time", "ASC")}"""
+on_time AS (
+    SELECT * FROM arrivals WHERE crt_dttm + INTERVAL {lateness_s} SECONDS >= clock_dttm
+),{_flows("on_time", "ASC")}"""
 
 
 REBUILT = f"{DECODED},{_flows('decoded', 'DESC')}"

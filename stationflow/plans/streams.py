@@ -1,10 +1,12 @@
 """Plans that replay the archived logs through the stream jobs, with a stop and a restart between batches."""
 
+import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.sources.broker import Subscription
+from stationflow.sources.broker import FEED_BATCH_LIMIT, PLACE_IN_LOG, Subscription
 from stationflow.sources.replay import Replay, replay_table
 from stationflow.sources.tables import read_table, read_tables, read_uploads
 from stationflow.storage.workspace import Workspace
@@ -12,12 +14,17 @@ from stationflow.streaming import boards, ingest, live_views, monitoring
 from stationflow.streaming.outcomes import ForecastOutcomes
 from stationflow.streaming.rent_return import RentReturnStream, Sink, lake_stream
 from stationflow.streaming.runner import BatchJob, run_replay, run_stream
+from stationflow.streaming.subscription import SubscribedFeed
+
+log = logging.getLogger(__name__)
+
+ALLOWED_LATENESS_S = 600
 
 _FORECAST_INPUTS = ("prior_hourly_stats", "holiday_calendar")
 
 
-def _final_table(job: BatchJob, data_dir: str, log: str = "station_messages") -> DataFrame:
-    run_replay(job.writer, replay_table(job.workspace, data_dir, log))
+def _final_table(job: BatchJob | monitoring.LateMessages, data_dir: str, name: str = "station_messages") -> DataFrame:
+    run_replay(job.writer, replay_table(job.workspace, data_dir, name))
     return job.read()
 
 
@@ -33,6 +40,15 @@ def stream_rent_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.lake().read()
 
 
+def stream_hold_back(spark: SparkSession, data_dir: str, lateness_s: int = ALLOWED_LATENESS_S) -> DataFrame:
+    """Stream rents and returns into a lake, waiting ten minutes for delayed snapshots before a poll is final."""
+    workspace = Workspace.scratch(spark)
+    stream = lake_stream(workspace, hold_back_s=lateness_s)
+    run_replay(stream.writer, replay_table(workspace, data_dir))
+    stream.finish()
+    return workspace.lake().read()
+
+
 def stream_resume_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream rents and returns into a lake, going on from the counts that an earlier run saved."""
     workspace = Workspace.scratch(spark)
@@ -102,17 +118,25 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str, batch_limit: int |
     return metrics.read()
 
 
-def stream_broker_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the feed from its earliest offsets, and report per partition what was received and skipped.
+def stream_broker_subscription(spark: SparkSession, data_dir: str, batch_limit: int = FEED_BATCH_LIMIT) -> DataFrame:
+    """Stream the feed into a lake from its earliest offsets, in batches of at most 10,000 messages.
 
-    It subscribes to the broker that the session names. Without one, it replays the archived log instead.
+    It subscribes to the broker that the session names. Without one it says so, and replays the archived log
+    under the same limit. Offsets that have expired are logged and passed over.
     """
-    ledger = monitoring.SubscriptionLedger(Workspace.scratch(spark))
-    subscription = Subscription.from_session(spark)
-    if subscription is None:
-        return _final_table(ledger, data_dir)
-    run_stream(ledger.writer(subscription.read(spark)))
-    return ledger.read()
+    workspace, subscription = Workspace.scratch(spark), Subscription.from_session(spark)
+    feed = SubscribedFeed(workspace, batch_limit if subscription else None)
+    if subscription:
+        log.info("reading the topic %s from %s", subscription.topic, subscription.servers)
+        run_stream(feed.writer(replace(subscription, batch_limit=batch_limit).read(spark)))
+    else:
+        log.warning("the session names no broker, so the archived log is replayed")
+        messages = read_table(spark, data_dir, "station_messages")
+        run_replay(feed.writer, Replay(workspace, "feed", messages, batch_limit=batch_limit, ties=PLACE_IN_LOG))
+    feed.stream.finish()
+    totals = feed.ledger.read().selectExpr("zeroifnull(sum(message_cnt))", "zeroifnull(sum(skipped_cnt))")
+    log.info("%d messages received, %d offsets skipped", *totals.first())
+    return workspace.lake().read()
 
 
 def stream_person_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

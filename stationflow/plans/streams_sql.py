@@ -15,6 +15,8 @@ from stationflow.plans.shared_sql import (
 
 STREAM_RENT_RETURN = f"WITH {STREAMED} SELECT * FROM flows"
 
+STREAM_HOLD_BACK = f"WITH {DECODED},{streamed('decoded', 600)} SELECT * FROM flows"
+
 # The saved counts act like a first poll that arrives before everything else.
 STREAM_RESUME_FROM_STATE = f"""
 WITH {DECODED},
@@ -115,7 +117,9 @@ newest AS (
 SELECT * FROM seen LEFT JOIN newest USING (stt_id)
 """
 
-STREAM_BROKER_SUBSCRIPTION = """
+STREAM_BROKER_SUBSCRIPTION = STREAM_RENT_RETURN
+
+SUBSCRIPTION_LEDGER = """
 SELECT topic, msg_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
        count(*) AS message_cnt, max(msg_offset) - min(msg_offset) + 1 - count(*) AS skipped_cnt,
        max(msg_ts) AS last_msg_ts

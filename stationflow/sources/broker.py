@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 FEED_BATCH_LIMIT = 10_000
 TAP_BATCH_LIMIT = 1_000
 
+# What identifies a message, and orders those that arrive at the same time.
+PLACE_IN_LOG = ("msg_partition", "msg_offset")
+
 # Spark settings that name the station feed's broker and topic.
 SERVERS_SETTING = "spark.stationflow.broker.servers"
 TOPIC_SETTING = "spark.stationflow.broker.topic"

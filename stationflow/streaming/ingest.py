@@ -1,11 +1,13 @@
-"""Stateless streams. Spark's own file sink makes them exactly-once."""
+"""Stateless streams. Spark's own file sink makes those that write a table exactly-once."""
+
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow.feed.decode import message_text, persons
 from stationflow.storage.workspace import Workspace
-from stationflow.streaming.runner import checkpointed
+from stationflow.streaming.runner import batch_by_batch, checkpointed
 
 PERSON_TABLE = "person_info"
 TAP_TABLE = "message_text"
@@ -28,7 +30,11 @@ def tap_to_table(workspace: Workspace, messages: DataFrame) -> DataStreamWriter:
     return _append_to_table(message_text(messages), workspace, TAP_TABLE)
 
 
-def tap_to_console(workspace: Workspace, messages: DataFrame, rows_shown: int) -> DataStreamWriter:
-    """Print up to ``rows_shown`` messages of each batch, untruncated."""
-    writer = checkpointed(message_text(messages), workspace, "console_tap")
-    return writer.format("console").options(truncate=False, numRows=rows_shown)
+def tap_to_console(workspace: Workspace, messages: DataFrame) -> DataStreamWriter:
+    """Print every message as one line of JSON, untruncated. Only one partition is fetched at a time."""
+
+    def show(rows: DataFrame, _batch_id: int) -> None:
+        for row in rows.toLocalIterator():
+            print(json.dumps(row.asDict(), ensure_ascii=False))
+
+    return batch_by_batch(message_text(messages), workspace, "console_tap", show)

@@ -1,22 +1,28 @@
 """Joins the stream of forecast requests with the feed, to see what riders really found."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stationflow import schemas
 from stationflow.analytics.forecasts import station_forecast
 from stationflow.analytics.readings import counted_rows
 from stationflow.feed.clock import MAX_GAP_S
-from stationflow.functions.times import from_seconds, hh_text, period_number, to_exact_seconds, ymd_text
+from stationflow.functions.times import HOUR_S, from_seconds, hh_text, period_number, to_exact_seconds, ymd_text
 from stationflow.operators.sequences import with_previous
-from stationflow.storage.scratch import cached
+from stationflow.sources.tables import empty_table
+from stationflow.storage.scratch import cache_scope
 from stationflow.storage.workspace import Workspace
+from stationflow.streaming.intake import OrderedJob
 from stationflow.streaming.rent_return import LakeSink, RentReturnStream
 from stationflow.streaming.runner import batch_by_batch
 
 _BUCKET_S = 300
 _WAIT_END = f"target_dttm + INTERVAL {MAX_GAP_S} SECONDS"
-_REQUEST_COLUMNS = ["request_id", "stt_id", "target_dttm", "expected_prk_cnt"]
+_REQUEST = "request_id bigint, stt_id string, target_dttm timestamp_ntz, expected_prk_cnt double"
+_REQUEST_COLUMNS = schemas.columns(_REQUEST)
 
 
 def match_outcomes(requests: DataFrame, readings: DataFrame) -> DataFrame:
@@ -49,56 +55,108 @@ def match_outcomes(requests: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-class ForecastOutcomes:
+class _Agenda:
+    """Requests about later hours, in one folder per hour. They are written once and read when their hour comes."""
+
+    def __init__(self, workspace: Workspace):
+        self._spark = workspace.spark
+        self._folder = workspace.root / "forecast_agenda"
+
+    def add(self, requests: DataFrame, step: int) -> None:
+        """File requests under their ``due_hour``. A repeated step replaces what it wrote before."""
+        filed = requests.withColumn("step", F.lit(step)).hint("rebalance", "due_hour")
+        writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("due_hour", "step").parquet(self._folder.path)
+
+    def read(self, after_hour: float, until_hour: float, before_step: int) -> DataFrame:
+        """What earlier steps filed for a range of hours. No other hour is opened."""
+        names = self._folder.names("due_hour=")
+        paths = [(self._folder / name).path for name in names if after_hour < int(name.split("=")[1]) <= until_hour]
+        if not paths:
+            return empty_table(self._spark, _REQUEST)
+        reader = self._spark.read.schema(f"{_REQUEST}, due_hour bigint, step bigint")
+        filed = reader.option("basePath", self._folder.path).parquet(*paths)
+        return filed.where(F.col("step") < before_step).select(*_REQUEST_COLUMNS)
+
+
+class ForecastOutcomes(OrderedJob):
     """Runs the rent and return stream into the lake, and matches requests against that.
 
-    A request about the future waits as a pending row until it is answered or the clock has passed it. A
-    request about the past is answered from the lake. So it does not matter which side arrives first.
+    A request about a later hour lies untouched until the clock reaches that hour. It is then a pending row until
+    it is answered or the clock has passed it. A request about the past is answered from the lake. So it does not
+    matter which side arrives first, and a batch's cost does not grow with the requests that are waiting.
     """
 
+    NAME = "forecast_outcomes"
     SCHEMA = (
         "request_id bigint, stt_id string, target_dttm timestamp_ntz, observed_dttm timestamp_ntz, "
         "actual_prk_cnt int, expected_prk_cnt double, abs_error double"
     )
 
-    def __init__(self, workspace: Workspace, statistics: DataFrame, holidays: DataFrame):
-        self.workspace = workspace
+    def __init__(
+        self, workspace: Workspace, statistics: DataFrame, holidays: DataFrame, broker_limit: int | None = None
+    ):
+        super().__init__(workspace, broker_limit)
         self.statistics = statistics
         self.holidays = holidays
         self.feed = RentReturnStream(workspace, [LakeSink(workspace)])
-        self.table = workspace.batch_table("forecast_outcomes", self.SCHEMA)
+        self.table = workspace.batch_table(self.NAME, self.SCHEMA)
+        self._agenda = _Agenda(workspace)
 
     def writer(self, messages: DataFrame, requests: DataFrame) -> DataStreamWriter:
         """One query over both streams, so that they share a checkpoint and batch numbers."""
 
         def process_both(rows: DataFrame, batch_id: int) -> None:
             feed = rows.where("request_id IS NULL").select(*messages.columns)
-            self.process(feed, rows.where("request_id IS NOT NULL").select(*requests.columns), batch_id)
+            self.process(feed, batch_id, rows.where("request_id IS NOT NULL").select(*requests.columns))
 
         both = messages.unionByName(requests, allowMissingColumns=True)
-        return batch_by_batch(both, self.workspace, "forecast_outcomes", process_both)
-
-    def process(self, messages: DataFrame, requests: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of each stream. The same batch may be delivered again after a crash."""
-        self.feed.process(messages, batch_id)
-        now = from_seconds(self.feed.clock().last_at)
-
-        answerable = requests.dropna(subset=["stt_id", "target_dttm"])
-        asked = station_forecast(answerable, self.statistics, self.holidays).select(*_REQUEST_COLUMNS)
-        asked_earlier = self.table.pending_before(batch_id).select(*_REQUEST_COLUMNS)
-        with cached(asked.unionByName(asked_earlier)) as waiting:
-            readings = self._readings_for(waiting.where(F.col("target_dttm") <= now))
+        return batch_by_batch(both, self.workspace, self.NAME, process_both)
+
+    def steps_done(self) -> int:
+        return self.table.batch_cnt()
+
+    def apply(self, messages: DataFrame, step: int, is_last: bool, requests: DataFrame | None = None) -> None:
+        if self.table.includes_batch(step):
+            return
+        self.feed.apply(messages, step, is_last)
+        last_at = self.feed.clock().last_at
+        now = from_seconds(last_at)
+
+        with cache_scope() as cache:
+            waiting = self._agenda.read(self._hour_before(step), _hour_of(last_at), step)
+            waiting = waiting.unionByName(self.table.pending_before(step).select(*_REQUEST_COLUMNS))
+            if requests is not None:
+                asked = cache(self._with_forecast(requests))
+                is_later = F.col("due_hour") > _hour_of(last_at)
+                self._agenda.add(asked.where(is_later), step)
+                waiting = waiting.unionByName(asked.where(~is_later).drop("due_hour"))
+            readings = self._readings_for(cache(waiting).where(F.col("target_dttm") <= now))
             settled = F.isnotnull("observed_dttm") | (F.expr(_WAIT_END) < now)
-            self.table.write(batch_id, match_outcomes(waiting, readings), settled)
+            self.table.write(step, match_outcomes(waiting, readings), settled, last_at=last_at)
 
     def read(self) -> DataFrame:
         """Every request so far, with its outcome if that is known."""
-        return self.table.read()
+        step = self.steps_done()
+        later = self._agenda.read(self._hour_before(step), math.inf, step)
+        return self.table.read().unionByName(later, allowMissingColumns=True)
+
+    def _hour_before(self, step: int) -> float:
+        return _hour_of(self.table.notes_before(step).get("last_at"))
+
+    def _with_forecast(self, requests: DataFrame) -> DataFrame:
+        answerable = requests.dropna(subset=["stt_id", "target_dttm"])
+        due_hour = F.floor(to_exact_seconds("target_dttm") / HOUR_S).cast("bigint").alias("due_hour")
+        return station_forecast(answerable, self.statistics, self.holidays).select(*_REQUEST_COLUMNS, due_hour)
 
     def _readings_for(self, due: DataFrame) -> DataFrame:
-        """The readings of just those days and hours of the lake that can answer the ``due`` requests."""
+        """The readings of just those hours of the lake that can answer the ``due`` requests."""
         ends = due.selectExpr(f"explode(array(target_dttm, {_WAIT_END})) AS end_dttm")
-        days, hours = ends.agg(
-            F.collect_set(ymd_text("end_dttm")), F.collect_set(hh_text("hour(end_dttm)"))
-        ).first()
-        return counted_rows(self.workspace.lake().read(days).where(F.col("hh").isin(hours)))
+        hours = ends.select(ymd_text("end_dttm"), hh_text("hour(end_dttm)")).distinct().collect()
+        stored = self.workspace.lake().read({ymd for ymd, _ in hours})
+        return counted_rows(stored.where(F.concat("ymd", "hh").isin([ymd + hh for ymd, hh in hours])))
+
+
+def _hour_of(at: int | None) -> float:
+    """The hour that a clock has reached; before all hours if it has not started."""
+    return -math.inf if at is None else at // HOUR_S

@@ -1,5 +1,6 @@
 """The other stream jobs, under more batch cuts than a replay makes and with every batch delivered twice."""
 
+import re
 from itertools import pairwise
 
 import pytest
@@ -19,11 +20,13 @@ from tests.odd_tables import odd_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    cut_by_offsets,
     duck,
     frame,
     log_of,
     moment,
     rows_of,
+    snapshot,
     write_tables,
 )
 
@@ -65,7 +68,7 @@ def test_one_stream_keeps_all_live_views(spark, workspace, odd_dir, monkeypatch,
         pytest.param(
             monitoring.SubscriptionLedger,
             "station_messages",
-            streams_sql.STREAM_BROKER_SUBSCRIPTION,
+            streams_sql.SUBSCRIPTION_LEDGER,
             id="ledger",
         ),
     ],
@@ -84,10 +87,45 @@ def test_outcomes_do_not_depend_on_which_side_arrives_first(spark, workspace, od
     )
     outcomes = ForecastOutcomes(workspace, *inputs)
     for batch_id, messages in enumerate(_batches(spark, "station_messages", 3)):
-        outcomes.process(messages, requests if batch_id == request_batch else requests.limit(0), batch_id)
+        outcomes.process(messages, batch_id, requests if batch_id == request_batch else requests.limit(0))
     assert_matches_sql(outcomes.read(), odd_dir, streams_sql.STREAM_FORECAST_OUTCOMES)
 
 
+def test_latecomers_and_outcomes_do_not_depend_on_a_brokers_cuts(spark, workspace, tiny_dir):
+    requests, *inputs = read_tables(spark, tiny_dir, "forecast_requests", "prior_hourly_stats", "holiday_calendar")
+    log = rows_of(read_table(spark, tiny_dir, "station_messages"))
+    limit = len(log) // 3 + 30
+    latecomers, outcomes = monitoring.LateMessages(workspace, limit), ForecastOutcomes(workspace, *inputs, limit)
+    for batch_id, batch in enumerate(cut_by_offsets(log, limit)):
+        latecomers.process(frame(spark, schemas.MESSAGES, batch), batch_id)
+        outcomes.process(frame(spark, schemas.MESSAGES, batch), batch_id, requests.limit(0) if batch_id else requests)
+        assert batch_id or latecomers.holds_messages()
+    for job, sql in ((latecomers, streams_sql.LATE_MESSAGES), (outcomes, streams_sql.STREAM_FORECAST_OUTCOMES)):
+        job.finish()
+        assert_matches_sql(job.read(), tiny_dir, sql)
+
+
+def test_requests_about_later_hours_are_not_carried_from_batch_to_batch(spark, workspace, empty_dir):
+    outcomes = ForecastOutcomes(workspace, *read_tables(spark, empty_dir, "prior_hourly_stats", "holiday_calendar"))
+    asked = [(at, moment(0), "A", moment(at), None, None) for at in (900, 3_600, 90_000)]
+    log = log_of([snapshot("A", *poll) for poll in [(0, 9), (3_590, 1), (3_600, 2)]])
+    outcomes.process(frame(spark, schemas.MESSAGES, log[:1]), 0, frame(spark, schemas.FORECAST_REQUESTS, asked))
+    assert_same_rows(outcomes.table.pending_before(1).select("request_id"), [(900,)])
+    outcomes.process(frame(spark, schemas.MESSAGES, log[1:]), 1)
+    assert outcomes.table.pending_before(2).isEmpty()
+    assert_same_rows(outcomes.read().select("request_id", "actual_prk_cnt"), [(900, None), (3_600, 2), (90_000, None)])
+
+
+def test_the_subscription_keeps_its_limit_and_passes_over_holes(spark, tiny_dir, caplog):
+    caplog.set_level("INFO", "stationflow")
+    lake = streams.stream_broker_subscription(spark, tiny_dir, batch_limit=600)
+    assert_matches_sql(lake, tiny_dir, streams_sql.STREAM_RENT_RETURN)
+    sizes = [int(size) for size in re.findall(r"batch \d+: (\d+) messages", caplog.text)]
+    received, skipped = map(int, re.search(r"(\d+) messages received, (\d+) offsets skipped", caplog.text).groups())
+    assert max(sizes) <= 600 < sum(sizes) == received and skipped > 0
+    assert "names no broker" in caplog.text
+
+
 def test_the_running_clock_spans_many_lanes(spark, odd_dir):
     clocked = lateness.with_clock(
         timed_messages(read_table(spark, odd_dir, "station_messages")), offsets_per_lane=4
