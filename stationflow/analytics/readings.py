@@ -5,11 +5,13 @@ shuffle that gathers each station's day, so work within that day needs no other.
 all later work: a station has one reading per second at most.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.feed.clock import MAX_GAP_S
-from stationflow.functions.calendar import day_type
+from stationflow.functions.calendar import day_type, days_before
 from stationflow.functions.times import DAY_S, HOUR_S, hh_text, period_number, to_seconds, ymd_text
 from stationflow.operators.copies import greatest_per_position
 from stationflow.operators.ranking import greatest_per_key
@@ -90,8 +92,20 @@ def with_calendar(rows: DataFrame, holidays: DataFrame | None = None) -> DataFra
 
 
 def latest_ymd(history: DataFrame) -> str | None:
-    """The lake's last day, as a value that later filters can prune partitions and row groups with."""
-    return history.agg(ymd_text("max(crt_dttm)")).first()[0]
+    """The lake's last day, as a value that later filters can prune partitions and row groups with.
+
+    Of a partitioned lake, only the last listed day is opened, unless it turns out to have no rows.
+    """
+    if listed := re.search(r"/ymd=(\d{8})/", max(history.inputFiles(), default="")):
+        if last := history.where(F.col("ymd") >= listed[1]).agg(F.max("ymd")).first()[0]:
+            return last
+    return history.agg(F.max("ymd")).first()[0]
+
+
+def last_days(history: DataFrame, days: int = 1) -> DataFrame:
+    """The rows of the lake's last calendar ``days``."""
+    last = latest_ymd(history)
+    return history.where(F.col("ymd") >= F.lit(days_before(last, days - 1) if last and days > 1 else last))
 
 
 def distinct_days(rows: DataFrame) -> list[str]:

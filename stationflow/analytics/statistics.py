@@ -19,7 +19,8 @@ def with_day_type(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     return rows.withColumn("day_type", day_type(parse_ymd("ymd"), holidays))
 
 
-def _hourly_sums(history: DataFrame) -> DataFrame:
+def hourly_sums(history: DataFrame) -> DataFrame:
+    """``daily_sum`` and ``daily_cnt`` of the known stocks per day, station and hour."""
     return history.groupBy("ymd", "stt_id", "hh").agg(
         F.sum("lst_prk_cnt").alias("daily_sum"), F.count("lst_prk_cnt").alias("daily_cnt")
     )
@@ -27,7 +28,7 @@ def _hourly_sums(history: DataFrame) -> DataFrame:
 
 def daily_increments(history: DataFrame, holidays: DataFrame) -> DataFrame:
     """What each lake day adds to the statistics, per station and hour. Every row counts, copies too."""
-    return with_day_type(_hourly_sums(history), holidays).select("ymd", *STATS_KEY, "daily_sum", "daily_cnt")
+    return with_day_type(hourly_sums(history), holidays).select("ymd", *STATS_KEY, "daily_sum", "daily_cnt")
 
 
 def add_increments(statistics: DataFrame, increments: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def without_copies(statistics: DataFrame, history: DataFrame, holidays: DataFram
 def weekday_means(history: DataFrame) -> DataFrame:
     """Mean stock per station, day of the week (0 is Monday) and hour. Holidays count as their weekday."""
     means = (
-        _hourly_sums(history)
+        hourly_sums(history)
         .groupBy("stt_id", F.weekday(parse_ymd("ymd")).alias("day_of_week"), "hh")
         .agg(
             F.expr("coalesce(sum(daily_sum), 0) AS sum_prk_cnt"),

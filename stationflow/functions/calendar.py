@@ -1,5 +1,7 @@
 """Working days and days off. Holidays are data: a table with a ``ymd`` column."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ DAY_OFF = "HOLIDAY_OR_WEEKEND"
 _SATURDAY = 5
 
 
+def days_before(ymd: str, days: int) -> str:
+    """The day that lies ``days`` calendar days before another, both as ``yyyyMMdd``."""
+    return (datetime.strptime(ymd, "%Y%m%d") - timedelta(days=days)).strftime("%Y%m%d")
+
+
 def day_type(date: Column, holidays: DataFrame) -> Column:
     """`DAY_OFF` on Saturdays, Sundays and listed holidays, otherwise `WEEKDAY`, also for a null date.
 

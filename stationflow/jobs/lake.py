@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.analytics.readings import POLL_KEY, ROW_RANK, distinct_days, distinct_rows
 from stationflow.analytics.statistics import with_day_type
 from stationflow.feed.clock import MAX_GAP_S
-from stationflow.feed.flow import rebuild_flows
+from stationflow.feed.flow import MAX_CHANGE, rebuild_flows
 from stationflow.operators.joins import broadcast_if_small
 from stationflow.storage.lake import PARTITION_COLUMNS, Lake, by_hour
 from stationflow.storage.scratch import materialize
@@ -19,12 +19,32 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def backfill(lake: Lake, messages: DataFrame, max_gap_s: int = MAX_GAP_S) -> None:
-    """Rebuild rents and returns from a log and replace the hours that it covers.
-
-    Hours are replaced whole. For an hour that also holds rows from before the log, use `repair`.
-    """
+    """Rebuild rents and returns from a log. Only rows of the stations and polls that it rebuilds are replaced."""
     lake.create()
-    lake.replace_hours(rebuild_flows(messages, max_gap_s))
+    lake.finish_rewrite()
+    rebuilt = rebuild_flows(messages, max_gap_s)
+    if lake.days():
+        written = materialize(rebuilt)
+        _upsert(lake, lake.read(distinct_days(written)), written)
+    else:
+        lake.replace_hours(rebuilt)
+        written = lake.read()
+    _warn_of_clamps(written)
+
+
+def _upsert(lake: Lake, stored: DataFrame, rows: DataFrame) -> None:
+    """Rewrite the hours of ``rows``, keeping their ``stored`` rows of other stations and polls."""
+    hours = rows.select(*PARTITION_COLUMNS).distinct()
+    hour_cnt = hours.count()
+    log.info("hours to rewrite: %d", hour_cnt)
+    if hour_cnt:
+        affected = stored.join(broadcast_if_small(hours, hour_cnt), PARTITION_COLUMNS, "left_semi")
+        lake.replace_hours(affected.join(rows, POLL_KEY, "left_anti").unionByName(rows))
+
+
+def _warn_of_clamps(rows: DataFrame) -> None:
+    if clamped_cnt := rows.where(f"rent_cnt = {MAX_CHANGE} OR return_cnt = {MAX_CHANGE}").count():
+        log.warning("%d changes reach the largest value that can be stored", clamped_cnt)
 
 
 def repair(lake: Lake, messages: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
@@ -38,13 +58,8 @@ def repair(lake: Lake, messages: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataF
     old = stored.groupBy(*POLL_KEY).agg(F.max(F.struct(*ROW_RANK)).alias("old"))
     differs = ~F.struct(*ROW_RANK).eqNullSafe(F.col("old"))
     changes = materialize(rebuilt.join(old, POLL_KEY, "left").where(differs))
-
-    hours = changes.select(*PARTITION_COLUMNS).distinct()
-    hour_cnt = hours.count()
-    log.info("hours to repair: %d", hour_cnt)
-    if hour_cnt:
-        affected = stored.join(broadcast_if_small(hours, hour_cnt), PARTITION_COLUMNS, "left_semi")
-        lake.replace_hours(affected.join(changes, POLL_KEY, "left_anti").unionByName(changes.drop("old")))
+    _upsert(lake, stored, changes.drop("old"))
+    _warn_of_clamps(changes)
     return changes.selectExpr(
         "stt_id",
         "crt_dttm",
@@ -66,7 +81,7 @@ def write_clean_copy(history: DataFrame, path: str) -> DataFrame:
 
 
 def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite closed hours that have more files than their size needs. The last hour is open and left alone.
+    """Rewrite each closed hour of several files into fewer, once. The last hour is open and left alone.
 
     Returns ``ymd``, ``hh``, ``is_closed``, ``files_before`` and ``files_after`` of every hour. The shuffle
     is by new file, so a large hour is spread over many tasks.
@@ -75,11 +90,10 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
     hours = materialize(lake.files())
     hour = F.concat(*PARTITION_COLUMNS)
     last_hour, hour_cnt = hours.agg(F.max(hour), F.count("*")).first()
-    hours = hours.withColumns(
-        {"is_closed": hour < F.lit(last_hour), "needed": F.ceil(F.col("byte_cnt") / target_file_bytes)}
-    )
+    needed = F.least(F.ceil(F.col("byte_cnt") / target_file_bytes), F.col("file_cnt") - 1)
+    hours = hours.withColumns({"is_closed": hour < F.lit(last_hour), "needed": needed})
 
-    crowded = hours.where("is_closed AND file_cnt > needed").select(*PARTITION_COLUMNS, "needed")
+    crowded = hours.where("is_closed AND file_cnt > 1 AND NOT is_arranged").select(*PARTITION_COLUMNS, "needed")
     days = distinct_days(crowded)
     if days:
         rows = lake.read(days).withColumn("source", F.xxhash64("_metadata.file_name"))

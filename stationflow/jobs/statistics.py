@@ -1,34 +1,46 @@
 """Folds the lake's days into the cumulative statistics, each day exactly once.
 
-The list of applied days is published together with the rows, so the two can never disagree.
+These notes are published together with the rows, so the two can never disagree:
+
+* ``day_types``: every applied day, with the day type that it was applied under.
+* ``open_days``: the days that were applied unfinished, each with the folder that holds what it added.
+* ``restated_days``: the days whose duplicate rows have been taken out.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence, Set
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.analytics.readings import distinct_days, distinct_rows
 from stationflow.analytics.statistics import (
     STATS_KEY,
     add_increments,
-    daily_increments,
+    hourly_sums,
     mean_parked,
+    with_day_type,
     without_copies,
 )
+from stationflow.functions.calendar import DAY_OFF, WEEKDAY
+from stationflow.sources.tables import empty_table
 from stationflow.storage.scratch import materialize
-from stationflow.storage.versioned import VersionedTable
+from stationflow.storage.versioned import Snapshot, VersionedTable
 from stationflow.storage.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 FORECAST_TABLE = "station_forecast"
 
+_SHARES = "ymd string, stt_id string, hh string, daily_sum bigint, daily_cnt bigint"
+_OPEN_SHARES = "_open_days"
+
 
 def applied_days(statistics: VersionedTable) -> list[str]:
     """The days that the statistics include, in order."""
-    return statistics.snapshot().notes.get("applied_days", [])
+    return sorted(statistics.snapshot().notes.get("day_types", {}))
 
 
 def apply_days(
@@ -37,21 +49,61 @@ def apply_days(
     days: Sequence[str],
     holidays: DataFrame,
     max_days: int | None = None,
+    still_open: bool = False,
 ) -> list[str]:
-    """Add those of ``days`` that are not included yet, the oldest ``max_days`` at most, and return them."""
+    """Add what the statistics lack of ``days``, for the oldest ``max_days`` at most, and return those.
+
+    A day that is ``still_open`` is added once as it stands, and the rest of it when it is applied as closed.
+    """
+    _require_calendar(holidays)
     current = statistics.snapshot()
-    applied = current.notes.get("applied_days", [])
-    due = sorted(set(days) - set(applied))[:max_days]
+    applied, open_days = current.notes.get("day_types", {}), current.notes.get("open_days", {})
+    due = sorted(day for day in set(days) if day not in applied or (day in open_days and not still_open))[:max_days]
     if due:
         _warn_of_unreadable(due)
-        increments = daily_increments(history.where(F.col("ymd").isin(due)), holidays)
-        statistics.publish(
-            add_increments(current.rows, increments), current, applied_days=sorted(applied + due)
-        )
+        day_types = _day_types(due, holidays) | applied
+        shares = hourly_sums(history.where(F.col("ymd").isin(due)))
+        open_days = {day: name for day, name in open_days.items() if day not in due}
+        if still_open:
+            record = (statistics.folder / _OPEN_SHARES).new_child("share-")
+            shares.write.parquet(record.path)
+            shares = history.sparkSession.read.schema(_SHARES).parquet(record.path)
+            open_days |= dict.fromkeys(due, record.name)
+        missing = shares.unionByName(_negated(_open_shares(statistics, current, due)))
+        merged = add_increments(current.rows, missing.withColumn("day_type", _type_of_day(day_types)))
+        statistics.publish(merged, current, day_types=day_types, open_days=open_days)
     log.info("days added to the statistics: %s", ", ".join(due) or "none")
     return due
 
 
+def _require_calendar(holidays: DataFrame | None) -> None:
+    if holidays is None:
+        raise ValueError("a holiday calendar is needed; pass an empty one to count only weekends as days off")
+
+
+def _day_types(days: Sequence[str], holidays: DataFrame) -> dict[str, str]:
+    listed = holidays.sparkSession.sql("SELECT 1").select(F.explode(F.lit(days).cast("array<string>")).alias("ymd"))
+    return dict(with_day_type(listed, holidays).collect())
+
+
+def _type_of_day(day_types: dict[str, str]) -> Column:
+    days_off = [day for day, day_type in day_types.items() if day_type == DAY_OFF]
+    return F.when(F.col("ymd").isin(days_off), DAY_OFF).otherwise(WEEKDAY)
+
+
+def _open_shares(statistics: VersionedTable, current: Snapshot, days: Collection[str]) -> DataFrame:
+    """What those of ``days`` that were applied unfinished have added."""
+    names = {day: name for day, name in current.notes.get("open_days", {}).items() if day in days}
+    if not names:
+        return empty_table(statistics.spark, _SHARES)
+    paths = {(statistics.folder / _OPEN_SHARES / name).path for name in names.values()}
+    return statistics.spark.read.schema(_SHARES).parquet(*paths).where(F.col("ymd").isin(list(names)))
+
+
+def _negated(shares: DataFrame) -> DataFrame:
+    return shares.withColumns({name: -F.col(name) for name in ("daily_sum", "daily_cnt")})
+
+
 def _warn_of_unreadable(days: Sequence[str]) -> None:
     for day in days:
         try:
@@ -60,8 +112,9 @@ def _warn_of_unreadable(days: Sequence[str]) -> None:
             log.warning("the lake has a day %r that is no date; it counts as a weekday", day)
 
 
-def _discovered(workspace: Workspace, prior: DataFrame | None) -> tuple[DataFrame, list[str]]:
-    """The lake table and its days. If discovering them fails, nothing has been changed."""
+def _discovered(workspace: Workspace, holidays: DataFrame, prior: DataFrame | None) -> tuple[DataFrame, list[str]]:
+    """The lake table and its days. If that fails, or the calendar is missing, nothing has been changed."""
+    _require_calendar(holidays)
     lake = workspace.lake()
     lake.refresh()
     workspace.statistics().create(prior)
@@ -69,29 +122,29 @@ def _discovered(workspace: Workspace, prior: DataFrame | None) -> tuple[DataFram
 
 
 def merge_latest_day(workspace: Workspace, holidays: DataFrame, prior: DataFrame | None = None) -> list[str]:
-    """The daily job: add the lake's last day as it stands. Rows that the day gains afterwards are not added.
+    """The daily job: add the lake's last day as it stands. `merge_closed_days` adds what it gains later.
 
     If there are no statistics yet, they start from ``prior``.
     """
-    history, days = _discovered(workspace, prior)
-    return apply_days(workspace.statistics(), history, days[-1:], holidays)
+    history, days = _discovered(workspace, holidays, prior)
+    return apply_days(workspace.statistics(), history, days[-1:], holidays, still_open=True)
 
 
 def merge_closed_days(
     workspace: Workspace, holidays: DataFrame, prior: DataFrame | None = None, max_days: int | None = None
 ) -> list[str]:
-    """Add every missing day but the last, which is still being written. This makes up for missed runs."""
-    history, days = _discovered(workspace, prior)
+    """Add or complete every day but the last, which is still being written. This makes up for missed runs."""
+    history, days = _discovered(workspace, holidays, prior)
     return apply_days(workspace.statistics(), history, days[:-1], holidays, max_days)
 
 
 def restate(statistics: VersionedTable, history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Take the lake's duplicate rows out of the statistics, once per applied day, and return what changed.
+    """Take the lake's duplicate rows out of the statistics, once per complete day, and return what changed.
 
     The days must still be as they were when they were applied, so run this before cleaning the lake.
     """
     current = statistics.snapshot()
-    applied = current.notes.get("applied_days", [])
+    applied = sorted(current.notes.get("day_types", {}).keys() - current.notes.get("open_days", {}))
     due = sorted(set(applied) - set(current.notes.get("restated_days", [])))
     changes = materialize(without_copies(current.rows, history.where(F.col("ymd").isin(due)), holidays))
     if due:
@@ -102,6 +155,72 @@ def restate(statistics: VersionedTable, history: DataFrame, holidays: DataFrame)
     return changes
 
 
+def reclassify(statistics: VersionedTable, history: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Move the shares of days whose type a corrected calendar changes, either way. Only those days are read.
+
+    Returns, per station and hour, what was moved and what both day types hold afterwards. A day that has left
+    the lake can no longer be moved, and is reported.
+    """
+    _require_calendar(holidays)
+    current = statistics.snapshot()
+    old = current.notes.get("day_types", {})
+    changed = dict(_day_types(list(old), holidays).items() - old.items())
+    shares = materialize(_applied_shares(statistics, current, history, changed.keys()))
+    moved_days = distinct_days(shares)
+    if gone := changed.keys() - moved_days:
+        log.warning("days that are no longer in the lake keep their type: %s", ", ".join(sorted(gone)))
+    if moved_days:
+        new = old | {day: changed[day] for day in moved_days}
+        leaving = _negated(shares).withColumn("day_type", _type_of_day(old))
+        moves = leaving.unionByName(shares.withColumn("day_type", _type_of_day(new)))
+        statistics.publish(add_increments(current.rows, moves), current, day_types=new)
+
+    slot = ["stt_id", "hh"]
+    moved = shares.groupBy(*slot).agg(F.sum("daily_sum").alias("moved_sum"), F.sum("daily_cnt").alias("moved_cnt"))
+    totals = [
+        F.expr(f"sum(IF(day_type = '{day_type}', {column}, 0)) AS {prefix}_{suffix}")
+        for prefix, day_type in (("weekday", WEEKDAY), ("day_off", DAY_OFF))
+        for suffix, column in (("sum", "sum_prk_cnt"), ("cnt", "total_data_cnt"))
+    ]
+    return moved.where("moved_cnt > 0").join(statistics.read().groupBy(*slot).agg(*totals), slot)
+
+
+def _applied_shares(statistics: VersionedTable, current: Snapshot, history: DataFrame, days: Set[str]) -> DataFrame:
+    """What the statistics hold of some days: all rows, the rows of an unfinished day, or those without copies."""
+    restated = days & set(current.notes.get("restated_days", []))
+    whole = days - restated - current.notes.get("open_days", {}).keys()
+    shares = hourly_sums(history.where(F.col("ymd").isin(whole))).unionByName(_open_shares(statistics, current, days))
+    return shares.unionByName(hourly_sums(distinct_rows(history.where(F.col("ymd").isin(restated)))))
+
+
+def deliver_days(workspace: Workspace, rows: DataFrame, holidays: DataFrame, prior: DataFrame | None = None) -> None:
+    """Add whole days to the lake, and then publish the statistics that include them. A rerun completes both."""
+    _require_calendar(holidays)
+    lake, statistics = workspace.lake(), workspace.statistics()
+    lake.create()
+    statistics.create(prior)
+    if days := distinct_days(rows):
+        lake.append(rows, f"days-{days[0]}-{days[-1]}")
+        apply_days(statistics, lake.read(days), days, holidays)
+
+
+def audit_versions(workspace: Workspace) -> DataFrame:
+    """Each kept version of the statistics, named by its last day, beside the lake's rows up to that day."""
+    versions = list(workspace.statistics().kept()) or [workspace.statistics().snapshot()]
+    lake = workspace.lake()
+    daily = materialize(lake.read(lake.days()).groupBy("ymd", "stt_id", "hh").count())
+
+    def audited(version: Snapshot) -> DataFrame:
+        day_types = version.notes.get("day_types", {})
+        last_day = F.lit(max(day_types, default=None)).cast("string")
+        stored = daily.where(F.col("ymd") <= last_day).withColumn("day_type", _type_of_day(day_types))
+        counted = stored.groupBy(*STATS_KEY).agg(F.sum("count").alias("lake_row_cnt"))
+        compared = version.rows.join(counted, STATS_KEY, "left").fillna(0, "lake_row_cnt")
+        return compared.select(last_day.alias("version_ymd"), "*").where("version_ymd IS NOT NULL")
+
+    return reduce(DataFrame.unionByName, map(audited, versions))
+
+
 def publish_forecast(workspace: Workspace) -> DataFrame:
     """Publish the statistics with their means as `FORECAST_TABLE`, and return that table."""
     workspace.save(FORECAST_TABLE, workspace.statistics().read().withColumn("mean_prk_cnt", mean_parked()))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.analytics.readings import distinct_days
+from stationflow import schemas
+from stationflow.analytics.readings import distinct_days, last_days
 from stationflow.analytics.statistics import daily_increments, weekday_means
 from stationflow.jobs import statistics as daily
 from stationflow.sources.replay import replay_table
-from stationflow.sources.tables import read_table, read_tables, table_path
+from stationflow.sources.tables import empty_table, read_table, read_tables, table_path
 from stationflow.storage.workspace import Workspace
 from stationflow.streaming.rent_return import lake_stream
 from stationflow.streaming.runner import run_replay
@@ -23,19 +24,19 @@ def daily_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_increments(*read_tables(spark, data_dir, "rent_history", "holiday_calendar"))
 
 
-def _workspace_with_history(spark: SparkSession, data_dir: str) -> Workspace:
-    """A workspace whose lake is the history: in place if that is partitioned by day, else loaded from it."""
+def _workspace_with_last_day(spark: SparkSession, data_dir: str) -> Workspace:
+    """A workspace whose lake is the history if that is partitioned by day, and else holds its last day alone."""
     in_place = Workspace.scratch(spark, lake_path=table_path(data_dir, "rent_history"))
     if in_place.lake().days():
         return in_place
     loaded = Workspace.scratch(spark)
-    loaded.lake().append(read_table(spark, data_dir, "rent_history"), "history")
+    loaded.lake().append(last_days(read_table(spark, data_dir, "rent_history")), "last-day")
     return loaded
 
 
 def daily_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: merge the lake's last day into the statistics."""
-    workspace = _workspace_with_history(spark, data_dir)
+    workspace = _workspace_with_last_day(spark, data_dir)
     daily.merge_latest_day(workspace, *read_tables(spark, data_dir, "holiday_calendar", "prior_hourly_stats"))
     return workspace.statistics().read()
 
@@ -61,6 +62,15 @@ def stats_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.restate(statistics, history, holidays)
 
 
+def holiday_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the statistics without holidays, correct them by the calendar, and list what moved."""
+    history, prior, holidays = read_tables(spark, data_dir, *_INPUTS)
+    statistics = Workspace.scratch(spark).statistics()
+    statistics.create(prior)
+    daily.apply_days(statistics, history, distinct_days(history), empty_table(spark, schemas.HOLIDAY_CALENDAR))
+    return daily.reclassify(statistics, history, holidays)
+
+
 def weekday_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each station's mean stock by day of the week and hour."""
     return Workspace.scratch(spark).save(

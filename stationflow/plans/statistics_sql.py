@@ -27,6 +27,22 @@ FROM inflated JOIN restated USING (stt_id, hh, day_type)
 WHERE old_cnt <> new_cnt
 """
 
+HOLIDAY_RECLASSIFICATION = f"""
+WITH moved AS (
+    SELECT stt_id, hh, sum(lst_prk_cnt)::BIGINT AS moved_sum, count(*) AS moved_cnt
+    FROM rent_history
+    WHERE lst_prk_cnt IS NOT NULL AND isodow(crt_dttm) <= 5 AND ymd IN (SELECT ymd FROM holiday_calendar)
+    GROUP BY stt_id, hh
+)
+SELECT moved.*,
+       sum(if(day_type = 'WEEKDAY', sum_prk_cnt, 0))::BIGINT AS weekday_sum,
+       sum(if(day_type = 'WEEKDAY', total_data_cnt, 0))::BIGINT AS weekday_cnt,
+       sum(if(day_type = 'WEEKDAY', 0, sum_prk_cnt))::BIGINT AS day_off_sum,
+       sum(if(day_type = 'WEEKDAY', 0, total_data_cnt))::BIGINT AS day_off_cnt
+FROM moved JOIN ({added_to_prior("rent_history")}) USING (stt_id, hh)
+GROUP BY ALL
+"""
+
 WEEKDAY_HOUR_MEANS = """
 SELECT stt_id, (isodow(crt_dttm) - 1)::INT AS day_of_week, hh,
        coalesce(sum(lst_prk_cnt), 0)::BIGINT AS sum_prk_cnt,

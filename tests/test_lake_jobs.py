@@ -2,9 +2,12 @@ import pytest
 
 from stationflow import schemas
 from stationflow.jobs import lake as upkeep
+from stationflow.jobs import retention
+from stationflow.storage.workspace import Workspace
 from tests.support import (
     assert_same_rows,
     crash_after_moves,
+    crash_inside_move,
     data_files,
     frame,
     lake_row,
@@ -47,17 +50,22 @@ def test_compaction_rewrites_closed_hours_only_and_only_once(fragmented):
     assert data_files(lake.folder) == files
 
 
-def test_compaction_leaves_files_that_are_large_enough(fragmented):
-    lake, _ = fragmented
+def test_an_hour_of_large_files_shrinks_once(fragmented):
+    lake, rows = fragmented
+    hours = upkeep.compact(lake, target_file_bytes=100).where("is_closed").collect()
+    assert len(hours) == 2 and all(1 <= hour.files_after < hour.files_before for hour in hours)
     files = data_files(lake.folder)
     upkeep.compact(lake, target_file_bytes=100)
     assert data_files(lake.folder) == files
+    assert_same_rows(lake.read(), rows)
 
 
-@pytest.mark.parametrize("moves", [0, 2, 3])
-def test_a_stopped_compaction_loses_and_repeats_nothing(fragmented, moves):
+@pytest.mark.parametrize(
+    "crash, moves", [(crash_after_moves, n) for n in (0, 2, 3, 6)] + [(crash_inside_move, n) for n in (2, 5, 7)]
+)
+def test_a_stopped_compaction_loses_and_repeats_nothing(fragmented, crash, moves):
     lake, rows = fragmented
-    with crash_after_moves(moves):
+    with crash(moves):
         upkeep.compact(lake)
     assert_same_rows(lake.read(), rows)
     if moves:
@@ -69,6 +77,59 @@ def test_a_stopped_compaction_loses_and_repeats_nothing(fragmented, moves):
     assert len(data_files(lake.folder)) == 6
 
 
+def test_compaction_waits_for_a_half_moved_delivery(spark, fragmented):
+    lake, rows = fragmented
+    late = [lake_row("B", 0, 1), lake_row("B", HOUR, 1)]
+    with crash_after_moves(3):
+        lake.append(frame(spark, schemas.RENT_HISTORY, late), "late")
+    with pytest.raises(RuntimeError, match="delivery late"):
+        upkeep.compact(lake)
+    lake.append(frame(spark, schemas.RENT_HISTORY, late), "late")
+    upkeep.compact(lake)
+    assert_same_rows(lake.read(), rows + late)
+
+
+def test_a_backfill_keeps_the_older_rows_of_a_shared_hour(spark, workspace, caplog):
+    lake = workspace.lake()
+    older = [lake_row("A", 5, 3), lake_row("A", 5, 3), lake_row("A", 100, 9), lake_row("B", 115, 1)]
+    lake.append(frame(spark, schemas.RENT_HISTORY, [*older, lake_row("A", 115, 8)]), "history")
+    upkeep.backfill(lake, frame(spark, schemas.MESSAGES, log_of([snapshot("A", 100, 9), snapshot("A", 115, -(2**31))])))
+    assert_same_rows(lake.read(), [*older, lake_row("A", 115, -(2**31), rents=2**31 - 1)])
+    assert "1 changes reach the largest value" in caplog.text
+
+
+def test_expired_days_count_once_whenever_their_files_go(spark, workspace):
+    rows = [lake_row("A", day * 24 * HOUR, count, rents=1) for day in (0, 1, 2, 8) for count in (4, 4, None)]
+    lake = workspace.lake()
+    lake.append(frame(spark, schemas.RENT_HISTORY, rows), "history")
+    files = data_files(lake.folder)
+
+    def assert_tiers(*tiers):
+        days = ["20250310", "20250311", "20250312", "20250318"]
+        expected = [("A", day, "08", tier, 3, 3, 0, 8, 2) for day, tier in zip(days, tiers, strict=True)]
+        assert_same_rows(retention.hourly_history(workspace), expected)
+
+    with crash_after_moves(0):
+        retention.expire_days(workspace)
+    assert_tiers("lake", "lake", "lake", "lake")
+    retention.expire_days(workspace, kept_days=8)
+    for _ in range(2):
+        assert [path[-8:] for path in retention.expire_days(workspace)] == ["20250310", "20250311"]
+        assert_tiers("archive", "archive", "lake", "lake")
+    assert data_files(lake.folder) == files
+    assert_same_rows(lake.entry.read(), rows[6:])
+
+    lake.append(frame(spark, schemas.RENT_HISTORY, rows[:1]), "late")
+    assert [path[-8:] for path in retention.expire_days(workspace)] == ["20250311"]
+
+
+def test_expired_files_go_at_once_from_a_lake_that_the_process_made(spark):
+    workspace, rows = Workspace.scratch(spark), [lake_row("A", day * 24 * HOUR, 1) for day in (0, 7)]
+    workspace.lake().append(frame(spark, schemas.RENT_HISTORY, rows), "history")
+    assert retention.expire_days(workspace) == []
+    assert_same_rows(workspace.lake().read(), rows[1:])
+
+
 def test_a_second_backfill_replaces_its_hours_and_no_others(spark, workspace):
     lake, older = workspace.lake(), lake_row("A", -HOUR, 3)
     lake.append(frame(spark, schemas.RENT_HISTORY, [older]), "history")

@@ -3,6 +3,7 @@ import pytest
 from stationflow import schemas
 from stationflow.analytics.statistics import with_day_type
 from stationflow.jobs import statistics as daily
+from stationflow.plans.demand import latest_day_board
 from stationflow.plans.statistics import daily_stats_merge
 from stationflow.storage.lake import Lake
 from tests.support import assert_same_rows, crash_after_moves, frame, lake_row
@@ -48,10 +49,53 @@ def test_the_daily_job_adds_the_latest_day_once(filled, holidays, prior):
         filled.statistics().entry.read(),
         [("A", "08", "WEEKDAY", 116, 11), ("B", "08", "WEEKDAY", 0, 0), PRIOR[1]],
     )
-    assert filled.statistics().folder.names("_") == []
+    assert filled.reclaimable() == []
 
 
-def test_a_partitioned_history_is_merged_in_place_from_its_last_day_alone(
+def test_catching_up_completes_a_day_that_was_merged_while_open(spark, filled, holidays):
+    daily.merge_latest_day(filled, holidays)
+    filled.lake().append(frame(spark, schemas.RENT_HISTORY, [lake_row("A", 3 * DAY + 60, 32)]), "evening")
+    assert daily.merge_latest_day(filled, holidays) == []
+    filled.lake().append(frame(spark, schemas.RENT_HISTORY, [lake_row("A", 4 * DAY, 64)]), "next-day")
+    assert daily.merge_closed_days(filled, holidays) == ["20250310", "20250311", "20250312", "20250313"]
+    assert daily.merge_closed_days(filled, holidays) == []
+    expected = [("A", "08", "WEEKDAY", 59, 5), ("A", "08", OFF, 4, 1), ("B", "08", "WEEKDAY", 0, 0)]
+    assert_same_rows(filled.statistics().read(), expected)
+
+
+def test_a_flat_history_is_loaded_without_its_earlier_days(spark, tiny_dir, monkeypatch):
+    loaded, append = [], Lake.append
+    monkeypatch.setattr(Lake, "append", lambda lake, *args: (append(lake, *args), loaded.extend(lake.days())))
+    daily_stats_merge(spark, tiny_dir)
+    assert len(loaded) == 1
+
+
+def test_a_missing_calendar_is_refused_before_anything_changes(filled):
+    for job in (daily.merge_latest_day, daily.merge_closed_days):
+        with pytest.raises(ValueError, match="calendar"):
+            job(filled, None)
+    assert not filled.statistics().folder.exists()
+
+
+def test_a_corrected_calendar_moves_exactly_what_each_day_added_and_can_move_it_back(spark, filled, prior):
+    def calendar(*days):
+        return frame(spark, schemas.HOLIDAY_CALENDAR, [(f"202503{day}", None) for day in days])
+
+    statistics = filled.statistics()
+    daily.merge_closed_days(filled, calendar(), prior)
+    daily.restate(statistics, filled.lake().read(), calendar())
+    daily.merge_latest_day(filled, calendar())
+    filled.lake().append(frame(spark, schemas.RENT_HISTORY, [lake_row("A", 3 * DAY + 60, 32)]), "evening")
+
+    history, corrected = filled.lake().read(), calendar(10, 10, 13, 25)
+    assert_same_rows(daily.reclassify(statistics, history, corrected), [("A", "08", 18, 2, 112, 12, 18, 2)])
+    version = statistics.snapshot().number
+    assert daily.reclassify(statistics, history, corrected).isEmpty() and statistics.snapshot().number == version
+    assert_same_rows(daily.reclassify(statistics, history, calendar(10)), [("A", "08", 16, 1, 128, 13, 2, 1)])
+    assert PRIOR[1] in statistics.read().collect()
+
+
+def test_the_daily_job_and_the_board_open_only_the_last_day_of_a_partitioned_history(
     filled, holidays, prior, tmp_path, monkeypatch
 ):
     history = tmp_path / "rent_history.parquet"
@@ -64,6 +108,8 @@ def test_a_partitioned_history_is_merged_in_place_from_its_last_day_alone(
 
     expected = [("A", "08", "WEEKDAY", 116, 11), ("B", "08", "WEEKDAY", 0, 0), PRIOR[1]]
     assert_same_rows(daily_stats_merge(filled.spark, str(tmp_path)), expected)
+    board = latest_day_board(filled.spark, str(tmp_path))
+    assert_same_rows(board.select("stt_id", "current_prk_cnt"), [("A", 16), ("B", None)])
 
 
 def test_a_null_day_is_no_day_and_an_unreadable_one_is_a_weekday(spark, workspace, holidays, caplog):
