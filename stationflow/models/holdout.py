@@ -1,10 +1,9 @@
 """The split in time on which forecasts are judged: train on the past, test on the last days."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 
 from stationflow.analytics.readings import latest_ymd
+from stationflow.functions.calendar import days_before
 
 TEST_DAYS = 7
 
@@ -12,6 +11,4 @@ TEST_DAYS = 7
 def first_test_ymd(history: DataFrame, test_days: int = TEST_DAYS) -> str:
     """The first of the lake's last ``test_days`` calendar days; empty text for an empty lake."""
     last = latest_ymd(history)
-    if last is None:
-        return ""
-    return (datetime.strptime(last, "%Y%m%d") - timedelta(days=test_days - 1)).strftime("%Y%m%d")
+    return "" if last is None else days_before(last, test_days - 1)

@@ -15,8 +15,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.analytics.readings import stock_readings, with_calendar
+from stationflow.analytics.readings import last_days, stock_readings, with_calendar, with_second
 from stationflow.analytics.statistics import STATS_KEY
+from stationflow.functions.times import HOUR_S, period_number
 from stationflow.models.holdout import first_test_ymd
 from stationflow.storage.scratch import cached, materialize
 from stationflow.storage.versioned import VersionedTable
@@ -121,6 +122,10 @@ class _HabitModel(ABC):
     def _features(cls) -> list[Column]:
         return [F.expr(f"double({feature})") for feature in cls.FEATURES]
 
+    def usual(self, habit: str, name: str) -> DataFrame:
+        """The plain mean of one of the `HABITS` per station, hour and day type, as the column ``name``."""
+        return self.habits.selectExpr(*STATS_KEY, f"{habit}_total / case_cnt AS {name}")
+
     def _with_score(self, cases: DataFrame) -> DataFrame:
         usual = {
             f"usual_{name}": F.expr(f"coalesce({name}_total / (case_cnt + {PRIOR_HOURS}), 0)")
@@ -208,13 +213,38 @@ def evaluate_risk_model(workspace: Workspace, history: DataFrame, holidays: Data
     )
 
 
+def train_outlook(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Train and save the stock and the risk model on the whole lake, and give their `outlook`."""
+    cases = materialize(coming_hours(station_hours(history), holidays).where(_KNOWN))
+    StockModel.train(workspace, cases)
+    RiskModel.train(workspace, cases.where(_KNOWN_AND_STOCKED))
+    return outlook(workspace, history, holidays)
+
+
 def outlook(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Each station's expected stock and risk of running empty in the hour after the lake's last.
+    """The stock and risk of running empty that the saved models expect in the hour after the lake's last.
 
-    Both models are trained on the whole lake. Stations without a count in its last hour are left out.
+    Only the last day is read, and all its stations are listed. Each starts from its latest count, which is
+    ``stale_hours`` old. One without any count that day gets what is usual for it, or nulls if nothing is.
     """
-    cases = materialize(coming_hours(station_hours(history), holidays))
-    upcoming = cases.where(F.col("hour") == cases.select(F.max("hour")).scalar())
-    with_stock = StockModel.train(workspace, cases.where(_KNOWN)).predict(upcoming)
-    with_risk = RiskModel.train(workspace, cases.where(_KNOWN_AND_STOCKED)).predict(with_stock)
-    return with_risk.select("stt_id", "ymd", "hh", "prev_prk_cnt", "predicted_mean", "risk")
+    stock, risk, today = StockModel.load(workspace), RiskModel.load(workspace), last_days(history)
+    stations = materialize(with_second(today).groupBy("stt_id").agg(F.max("at").alias("at")))
+    last_hour = F.lit(stations.agg(period_number("max(at)", HOUR_S)).first()[0]).cast("bigint")
+    states = coming_hours(station_hours(today), holidays).groupBy("stt_id")
+    latest = states.agg(F.expr("max(struct(hour, prev_prk_cnt, prev_mean, prev_low)) AS state"))
+    cases = stations.join(latest, "stt_id", "left").select("stt_id", "state.*")
+    upcoming = cases.withColumns({"stale_hours": last_hour + 1 - F.col("hour"), "hour": last_hour + 1})
+    return (
+        risk.predict(stock.predict(with_calendar(upcoming, holidays)))
+        .join(stock.usual("stock", "usual_stock"), STATS_KEY, "left")
+        .join(risk.usual("stockout", "usual_risk"), STATS_KEY, "left")
+        .selectExpr(
+            "stt_id",
+            "ymd",
+            "hh",
+            "prev_prk_cnt",
+            "IF(prev_prk_cnt IS NULL, IF(usual_stock < 0, 0, usual_stock), predicted_mean) AS predicted_mean",
+            "IF(prev_prk_cnt IS NULL, usual_risk, risk) AS risk",
+            "stale_hours",
+        )
+    )

@@ -6,8 +6,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.analytics.readings import flow_totals, with_calendar
+from stationflow.analytics.readings import flow_totals, last_days, with_calendar, with_second
 from stationflow.analytics.statistics import STATS_KEY
+from stationflow.functions.times import HOUR_S, period_number
 from stationflow.models.holdout import first_test_ymd
 from stationflow.storage.scratch import materialize
 from stationflow.storage.workspace import Workspace
@@ -82,12 +83,22 @@ def evaluate_rent_model(workspace: Workspace, history: DataFrame, holidays: Data
     )
 
 
+def train_week_ahead(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Train and save the rent model on the whole lake, and give its `week_ahead`."""
+    RentModel.train(workspace, with_calendar(flow_totals(history, "day", "hour"), holidays))
+    return week_ahead(workspace, history, holidays)
+
+
 def week_ahead(workspace: Workspace, history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Hourly rents to expect in the coming week, at the stations seen in the lake's last week."""
-    hours = materialize(flow_totals(history, "day", "hour"))
-    last_hour = F.lit(hours.agg(F.max("hour")).first()[0]).cast("bigint")
-    open_stations = hours.where(F.col("hour") > last_hour - WEEK_HOURS).select("stt_id").distinct()
+    """Hourly rents that the saved model expects in the coming week, at the stations seen in the last.
+
+    Only the days of that last week are read.
+    """
+    model = RentModel.load(workspace)
+    recent = with_second(last_days(history, WEEK_HOURS // 24 + 1))
+    stations = materialize(recent.groupBy("stt_id").agg(period_number("max(at)", HOUR_S).alias("hour")))
+    last_hour = F.lit(stations.agg(F.max("hour")).first()[0]).cast("bigint")
+    open_stations = stations.where(F.col("hour") > last_hour - WEEK_HOURS)
     coming = open_stations.withColumn("hour", F.explode(F.sequence(last_hour + 1, last_hour + WEEK_HOURS)))
-    model = RentModel.train(workspace, with_calendar(hours, holidays))
     predicted = model.predict(with_calendar(coming, holidays))
     return predicted.select("stt_id", "ymd", "hh", "day_type", "predicted_rents")

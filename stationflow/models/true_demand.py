@@ -1,14 +1,17 @@
-"""Estimates how many riders really want a bike at a station. The counted rents miss two things.
+"""Estimates how many riders really want a bike at a station. The counted rents are wrong in three ways.
 
 *Hidden rents.* A rent and a return between the same two polls cancel out. If both arrive at random, the
 change in stock follows a Skellam distribution: its mean is returns minus rents and its variance is returns
 plus rents. The two moments give the real rate. Riders who come in groups make it somewhat too high.
 
+*Trucks* are no demand. What is a truck at a quiet station is ordinary at a busy one, so each slot's changes are
+fitted as a mixture: riders, with the slot's own spread, and trucks, which may move any number of bikes.
+
 *Walkers.* Riders at an empty station either give up or rent at a neighbour. The share who walk is learned,
 for the whole network, from how a station's outflow rises on days when its neighbours are empty at that hour.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.analytics.demand import BULK_MOVE_SIZE
@@ -22,48 +25,95 @@ from stationflow.storage.workspace import Workspace
 
 MODEL_TABLE = "true_demand"
 
-# Sums over the stocked intervals, each of length t hours with a change in stock of d.
+# Trucks are taken to change the stock by any of about this many amounts, all equally likely.
+TRUCK_SIZES = 80
+MIXTURE_STEPS = 8
+
+# The mean of the square root of the absolute value of a standard normal variable.
+_MEAN_ROOT_OF_NORMAL = 0.822
+# Sums over the stocked intervals without a truck, each of length t hours with a change in stock of d.
 _MOMENTS = {
-    "stocked_h": "t",
+    "riding_h": "t",
     "falls": "greatest(-d, 0)",
     "sum_d": "d",
     "sum_dd": "d * d",
     "sum_dt": "d * t",
     "sum_tt": "t * t",
 }
+_TIMES = {"empty_h": "IF(stocked, 0, t)", "stocked_h": "IF(stocked, t, 0)"}
 
 
-def _hourly_moments(history: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Per station hour, the `_MOMENTS` and the empty time. Truck moves are no demand and are left out."""
-    steps = (
-        intervals(history)
-        .withColumns(
-            {"t": F.expr(f"seconds / {HOUR_S}"), "d": F.expr("double(next_lst_prk_cnt) - lst_prk_cnt")}
+def _steps(history: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per station hour, the number ``n`` of intervals of each length and change, ``stocked`` or not."""
+    kinds = [f"seconds / {HOUR_S} AS t", "double(next_lst_prk_cnt) - lst_prk_cnt AS d", "lst_prk_cnt > 0 AS stocked"]
+    counted = intervals(history).groupBy("stt_id", "hour", *map(F.expr, kinds)).agg(F.count("*").alias("n"))
+    return with_calendar(counted, holidays).drop("ymd")
+
+
+def _truck_chances(steps: DataFrame) -> DataFrame:
+    """Per slot, length and large change, the probability ``by_truck``, by expectation maximisation.
+
+    The first spread comes from a low power of the changes, which trucks barely move. All steps share one shuffle.
+    """
+
+    def total(term: str) -> Column:
+        return F.sum(F.expr(f"n * ({term})")).over(Window.partitionBy(*STATS_KEY))
+
+    changes = steps.where("stocked").groupBy(*STATS_KEY, "t", "d").agg(F.sum("n").alias("n"))
+    first_variance = F.pow(total("pow(d * d / t, 0.25)") / total("1") / _MEAN_ROOT_OF_NORMAL, 4)
+    fitted = changes.withColumns({"variance": first_variance, "drift": F.lit(0.0), "trucks": F.lit(0.05)})
+    spread = "(variance * t + 0.25)"
+    as_riders = f"(1 - trucks) * exp(-pow(d - drift * t, 2) / 2 / {spread}) / sqrt(2 * pi() * {spread})"
+    by_truck = F.expr(f"IF(abs(d) < {BULK_MOVE_SIZE}, 0, trucks / (trucks + {TRUCK_SIZES} * {as_riders}))")
+    for _ in range(MIXTURE_STEPS):
+        riding_h = total("(1 - by_truck) * t") + 1e-9
+        fitted = fitted.withColumn("by_truck", by_truck).withColumns(
+            {
+                "variance": total("(1 - by_truck) * pow(d - drift * t, 2)") / riding_h,
+                "drift": total("(1 - by_truck) * d") / riding_h,
+                "trucks": (total("by_truck") + 0.1) / (total("1") + 1),
+            }
         )
-        .where(f"abs(d) < {BULK_MOVE_SIZE}")
-    )
-    hours = steps.groupBy("stt_id", "hour").agg(
-        F.expr("sum(IF(lst_prk_cnt <= 0, t, 0)) AS empty_h"),
-        *[F.expr(f"sum(IF(lst_prk_cnt > 0, {term}, 0)) AS {name}") for name, term in _MOMENTS.items()],
+    return fitted.select(*STATS_KEY, "t", "d", by_truck.alias("by_truck")).where("by_truck > 0")
+
+
+def _hourly_moments(steps: DataFrame) -> DataFrame:
+    """Per station hour, the `_TIMES` of all its intervals and the `_MOMENTS` of the riders' ones."""
+    by_riders = "IF(stocked, 1 - coalesce(by_truck, 0), 0)"
+    hours = steps.join(_truck_chances(steps), [*STATS_KEY, "t", "d"], "left").groupBy(*STATS_KEY, "hour")
+    return hours.agg(
+        *[F.expr(f"sum(n * {term}) AS {name}") for name, term in _TIMES.items()],
+        *[F.expr(f"sum(n * {by_riders} * {term}) AS {name}") for name, term in _MOMENTS.items()],
     )
-    return with_calendar(hours, holidays).drop("ymd")
 
 
 def _stocked_rates(hours: DataFrame) -> DataFrame:
     """Per slot, the counted ``seen_rate`` and the real ``rent_rate`` per stocked hour, if it has any."""
-    sums = hours.groupBy(*STATS_KEY).agg(*[F.sum(name).alias(name) for name in ("empty_h", *_MOMENTS)])
+    sums = hours.groupBy(*STATS_KEY).agg(*[F.sum(name).alias(name) for name in (*_TIMES, *_MOMENTS)])
     variance = "(sum_dd - 2 * drift * sum_dt + drift * drift * sum_tt) / freedom"
     return (
-        sums.selectExpr(
-            "*",
-            "try_divide(falls, stocked_h) AS seen_rate",
-            "try_divide(sum_d, stocked_h) AS drift",
-            "stocked_h - try_divide(sum_tt, stocked_h) AS freedom",
+        sums.withColumn("riding_h", F.expr(f"IF(riding_h * {HOUR_S} >= 0.5, riding_h, NULL)"))
+        .selectExpr(
+            "*", "falls / riding_h AS seen_rate", "sum_d / riding_h AS drift", "riding_h - sum_tt / riding_h AS freedom"
         )
         .withColumn(
             "rent_rate", F.expr(f"greatest(seen_rate, IF(freedom > 1e-9, ({variance} - drift) / 2, NULL))")
         )
-        .select(*STATS_KEY, "stocked_h", "empty_h", "seen_rate", "rent_rate")
+        .select(*STATS_KEY, *_TIMES, "riding_h", "seen_rate", "rent_rate")
+    )
+
+
+def _with_pooled_rates(rates: DataFrame) -> DataFrame:
+    """Give slots without a rate of their own the station's level times the network's shape of the day."""
+    mean_rate = F.expr("sum(rent_rate * riding_h) / sum(riding_h)")
+    network = F.zeroifnull(rates.select(mean_rate).scalar())
+    shape = F.coalesce(F.try_divide("hour_rate", network), F.lit(1.0))
+    pooled = F.coalesce("station_rate", network) * shape
+    return (
+        rates.join(rates.groupBy("stt_id").agg(mean_rate.alias("station_rate")), "stt_id")
+        .join(rates.groupBy("hh", "day_type").agg(mean_rate.alias("hour_rate")), ["hh", "day_type"])
+        .withColumns({"is_pooled": F.isnull("rent_rate"), "rent_rate": F.coalesce("rent_rate", pooled)})
+        .fillna(0, "seen_rate")
     )
 
 
@@ -78,7 +128,7 @@ def _with_pressure(hours: DataFrame, rates: DataFrame, sites: DataFrame, walks:
     """Add ``pressure``: the riders per hour who would come over if all at an empty neighbour walked."""
     placed = (
         hours.join(rates.select(*STATS_KEY, "rent_rate"), STATS_KEY)
-        .withColumn("turned_away", F.expr("coalesce(rent_rate, 0) * empty_h / (empty_h + stocked_h)"))
+        .withColumn("turned_away", F.expr("rent_rate * empty_h / (empty_h + stocked_h)"))
         .join(sites, "stt_id")
         .join(walks.where("site = near_site").select("site", "share"), "site")
     )
@@ -97,13 +147,13 @@ def _with_pressure(hours: DataFrame, rates: DataFrame, sites: DataFrame, walks:
 def _responses(pressed: DataFrame) -> DataFrame:
     """Per slot, the mean pressure, its ``spread`` across days and how rents ``move_with`` it.
 
-    Days are weighted by their stocked time. Walkers add rents but no returns, so all of them show in the net
+    Days are weighted by their riders' time. Walkers add rents but no returns, so all of them show in the net
     outflow, hidden or not.
     """
     sums = pressed.groupBy(*STATS_KEY).agg(
-        F.expr("try_divide(sum(pressure * stocked_h), sum(stocked_h)) AS mean_pressure"),
-        F.expr("sum(pressure * stocked_h) AS sum_p"),
-        F.expr("sum(pressure * pressure * stocked_h) AS sum_pp"),
+        F.expr("try_divide(sum(pressure * riding_h), sum(riding_h)) AS mean_pressure"),
+        F.expr("sum(pressure * riding_h) AS sum_p"),
+        F.expr("sum(pressure * pressure * riding_h) AS sum_pp"),
         F.expr("sum(-sum_d) AS sum_r"),
         F.expr("sum(-sum_d * pressure) AS sum_pr"),
     )
@@ -120,12 +170,12 @@ def estimate_true_demand(
 ) -> DataFrame:
     """Riders per hour for every station, hour and day type, including those that the counts miss.
 
-    ``true_demand`` is ``seen_rents + hidden_rents - walked_in + walked_out + lost_riders``. All are null for
-    a slot in which the station never had a bike, since nothing can be learned there. The result is saved as
+    ``true_demand`` is ``seen_rents + hidden_rents - walked_in + walked_out + lost_riders``. A slot in which the
+    station never had a bike ``is_pooled`` from its other hours and the other stations. The result is saved as
     `MODEL_TABLE`.
     """
-    hours = materialize(_hourly_moments(history, holidays))
-    rates = _stocked_rates(hours)
+    hours = materialize(_hourly_moments(materialize(_steps(history, holidays))))
+    rates = materialize(_with_pooled_rates(_stocked_rates(hours)))
     responses = materialize(_responses(_with_pressure(hours, rates, sites, _walks(sites, radius_m))))
     slope = F.expr("IF(sum(spread) > 1e-9, sum(move_with) / sum(spread), 0)")
     walk_share = responses.select(F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0))).scalar()
@@ -154,5 +204,6 @@ def estimate_true_demand(
             "true_demand * empty_share * walk_share AS walked_out",
             "true_demand * empty_share * (1 - walk_share) AS lost_riders",
             "true_demand",
+            "is_pooled",
         ),
     )

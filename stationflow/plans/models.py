@@ -21,8 +21,8 @@ def hourly_rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def week_ahead_rents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each open station's expected rents for every hour of the coming week."""
-    return rents.week_ahead(Workspace.scratch(spark), *read_tables(spark, data_dir, *_INPUTS))
+    """Train the rent model, then serve it: each open station's rents for every hour of the coming week."""
+    return rents.train_week_ahead(Workspace.scratch(spark), *read_tables(spark, data_dir, *_INPUTS))
 
 
 def next_hour_availability_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_hour_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's expected stock and risk of running empty in the hour after the lake's last."""
-    return next_hour.outlook(Workspace.scratch(spark), *read_tables(spark, data_dir, *_INPUTS))
+    """Train both next-hour models, then serve them: each station's stock and risk of running empty."""
+    return next_hour.train_outlook(Workspace.scratch(spark), *read_tables(spark, data_dir, *_INPUTS))
 
 
 def true_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,29 @@
 
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from stationflow import schemas
 from stationflow.analytics.readings import flow_totals, with_calendar
 from stationflow.models import clusters, next_hour, rents
 from stationflow.plans import models
 from stationflow.plans.shared_sql import READINGS
 from stationflow.sources.tables import read_table, read_tables
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, duck, lake_row, moment, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    duck,
+    frame,
+    lake_row,
+    moment,
+    rows_of,
+    write_tables,
+)
 
 TEST_WEEK = "crt_dttm::DATE > (SELECT max(crt_dttm)::DATE - 7 FROM rent_history)"
 
@@ -127,18 +139,38 @@ def test_saved_models_can_be_loaded(spark, workspace, tiny_dir):
 
     with pytest.raises(FileNotFoundError):
         next_hour.RiskModel.load(workspace)
-    outlook = next_hour.outlook(workspace, history, holidays)
-    last_hour = f"""
-        WITH {READINGS}, last AS (SELECT date_trunc('hour', max(crt_dttm)) AS hour FROM counted)
-        SELECT stt_id, strftime(hour + INTERVAL 1 HOUR, '%Y%m%d') AS ymd,
-               strftime(hour + INTERVAL 1 HOUR, '%H') AS hh,
+    outlook = next_hour.train_outlook(workspace, history, holidays)
+    last_day = f"""
+        WITH {READINGS},
+        coming AS (SELECT date_trunc('hour', max(crt_dttm)) + INTERVAL 1 HOUR AS hour, max(ymd) AS today FROM readings)
+        SELECT stt_id, strftime(hour, '%Y%m%d') AS ymd, strftime(hour, '%H') AS hh,
                arg_max(lst_prk_cnt, crt_dttm) AS prev_prk_cnt
-        FROM counted JOIN last ON crt_dttm >= hour GROUP BY ALL"""
-    assert_matches_sql(outlook.drop("predicted_mean", "risk"), tiny_dir, last_hour)
-    assert all(row.predicted_mean >= 0 and 0 <= row.risk <= 1 for row in outlook.collect())
+        FROM readings JOIN coming ON ymd = today GROUP BY ALL"""
+    assert_matches_sql(outlook.drop("predicted_mean", "risk", "stale_hours"), tiny_dir, last_day)
+    counted = outlook.where("prev_prk_cnt IS NOT NULL").collect()
+    assert all(row.predicted_mean >= 0 and 0 <= row.risk <= 1 for row in counted)
     assert next_hour.RiskModel.load(workspace).weights[0] < 0
 
 
+def test_serving_reads_only_recent_days_and_leaves_the_models_as_they_are(spark, workspace, empty_dir):
+    lake, holidays = workspace.lake(), read_table(spark, empty_dir, "holiday_calendar")
+    rows = [lake_row(name, day * 86_400 + at, 5) for name in "ABC" for day in (0, 7) for at in range(0, 14_400, 3_600)]
+    today = [("A", 7_200, 5), ("B", 0, 5), ("C", 0, None)]
+    rows += [lake_row(name, 21 * 86_400 + at, count) for name, at, count in today]
+    lake.append(frame(spark, schemas.RENT_HISTORY, rows), "history")
+    trainers = (rents.train_week_ahead, next_hour.train_outlook)
+    trained = [rows_of(train(workspace, lake.read(), holidays)) for train in trainers]
+    stocks = [(row[0], row[3], row[4], row[6]) for row in trained[1]]
+    assert stocks == [("A", 5, 5, 0), ("B", 5, 5, 2), ("C", None, 5, None)]
+
+    # Made-up junk, on which any read of the first day would fail.
+    Path(lake.folder.path.removeprefix("file:"), "ymd=20250310/hh=08/part-junk.parquet").write_text("not Parquet")
+    files = data_files(workspace.root)
+    for serve, expected in zip((rents.week_ahead, next_hour.outlook), trained, strict=True):
+        assert_same_rows(serve(workspace, lake.read(), holidays), expected)
+    assert data_files(workspace.root) == files
+
+
 def test_the_outlook_foresees_a_station_that_empties_every_morning(spark, tmp_path):
     stock_at_nine = {"drains": 0, "steady": 10, "fills": 16}
     history = [lake_row("uncounted", 0, None), lake_row("closed", -7 * 86_400, 5)]
@@ -149,6 +181,7 @@ def test_the_outlook_foresees_a_station_that_empties_every_morning(spark, tmp_pa
 
     result = models.next_hour_outlook(spark, write_tables(tmp_path, rent_history=history)).collect()
     assert {(row.ymd, row.hh) for row in result} == {("20250310", "09")}
+    result.remove(("uncounted", "20250310", "09", None, None, None, None))
     assert {row.stt_id: row.predicted_mean for row in result} == pytest.approx(stock_at_nine, abs=0.1)
     risks = {row.stt_id: row.risk for row in result}
     assert risks == pytest.approx({"drains": 1, "steady": 0, "fills": 0}, abs=0.02)
@@ -221,7 +254,8 @@ def _simulated_mornings(days, walk_share):
 def test_true_demand_recovers_hidden_rents_and_walkers(spark, tmp_path):
     data_dir = write_tables(tmp_path, rent_history=_simulated_mornings(days=1_500, walk_share=0.5))
     slots = {row.stt_id: row for row in models.true_demand_model(spark, data_dir).collect()}
-    assert slots.pop("never stocked").true_demand is None
+    assert [name for name, slot in slots.items() if slot.is_pooled] == ["never stocked"]
+    assert slots["never stocked"].lost_riders == slots.pop("never stocked").true_demand == pytest.approx(6, rel=0.2)
     for slot in slots.values():
         assert slot.true_demand == pytest.approx(6, rel=0.08)
         parts = slot.seen_rents + slot.hidden_rents - slot.walked_in + slot.walked_out + slot.lost_riders
@@ -229,3 +263,21 @@ def test_true_demand_recovers_hidden_rents_and_walkers(spark, tmp_path):
     assert slots["alone"].seen_rents < 3.5 and slots["alone"].walk_share == 0
     assert slots["flaky"].walk_share == pytest.approx(0.5, abs=0.1)
     assert slots["flaky"].walked_out == pytest.approx(slots["steady"].walked_in, rel=0.02)
+
+
+def test_true_demand_is_recovered_at_quiet_and_busy_stations_with_and_without_trucks(spark, tmp_path):
+    dice, history = np.random.default_rng(11), []
+    stations = {f"{rate} {trucks}": (rate, trucks) for rate in (6, 30, 60, 120) for trucks in (0, 0.04)}
+    for station, (rate, trucks) in stations.items():
+        for week in range(800):
+            changes = dice.poisson(rate / 6, 7) - dice.poisson(rate / 6, 7)
+            changes += (dice.random(7) < trucks) * dice.integers(10, 41, 7) * dice.choice([-1, 1], 7)
+            polls = enumerate((1_000 + changes.cumsum()).tolist())
+            history += [lake_row(station, week * 604_800 + poll * 600, stock, place=("", "")) for poll, stock in polls]
+    history += [lake_row("refilled", at, stock, place=("", "")) for at, stock in [(0, 0), (600, 30), (900, 29)]]
+
+    slots = models.true_demand_model(spark, write_tables(tmp_path, rent_history=history)).collect()
+    found = {slot.stt_id: slot for slot in slots}
+    assert found.pop("refilled").empty_share == pytest.approx(2 / 3)
+    rates = {station: rate for station, (rate, _) in stations.items()}
+    assert {station: slot.true_demand for station, slot in found.items()} == pytest.approx(rates, rel=0.1)
