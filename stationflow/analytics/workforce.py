@@ -21,12 +21,6 @@ def latest_headcounts(counts: DataFrame) -> DataFrame:
     return latest.select("company_id", "employee_count", "follower_count", "time_recorded")
 
 
-def companies_in_industry(headcounts: DataFrame, industries: DataFrame, industry: str) -> DataFrame:
-    """The headcount of every listing of a company in ``industry``."""
-    listed = industries.where(F.col("industry") == industry)
-    return listed.join(headcounts, "company_id").select("company_id", "employee_count")
-
-
 def merge_headcounts(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each company's newest record of both sides, with a ``change_type``. Older deliveries lose."""
     record = F.struct(*HEADCOUNT_RANK)

@@ -50,12 +50,10 @@ def headcount_report(
     return report.orderBy(by_size("employee_count"), "company_id")
 
 
-def skill_report(
-    spark: SparkSession, job_skills_csv: str, skills_csv: str, multiline: bool = True
-) -> DataFrame:
-    """Adverts per skill name, most wanted first. Logs the number of skills."""
+def skill_report(spark: SparkSession, job_skills_csv: str, skills_csv: str, multiline: bool | None = None) -> DataFrame:
+    """Adverts per skill name, most wanted first. Logs the number of skills. See `read_csv` for ``multiline``."""
     job_skills = read_csv(spark, job_skills_csv, schemas.JOB_SKILLS, multiline)
-    report = materialize(adverts_per_skill(job_skills, read_csv(spark, skills_csv, schemas.SKILLS)))
+    report = materialize(adverts_per_skill(job_skills, read_csv(spark, skills_csv, schemas.SKILLS, multiline=True)))
     log.info("%d skills have adverts", report.count())
     return report.orderBy(F.desc("job_count"), "skill_name")
 

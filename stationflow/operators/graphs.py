@@ -1,11 +1,11 @@
 """Iterative algorithms on edge lists. Each step is written to shared storage, so lineage stays flat."""
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.storage.scratch import materialize
+from stationflow.storage.scratch import Pile, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,24 +48,15 @@ def spread_means(sources: DataFrame, links: DataFrame) -> DataFrame:
 
     ``sources`` has ``node``, ``value`` and ``weight``. ``links`` has ``from_node``, ``node`` and that node's
     ``weight``; none leads to a source, and between other nodes they go both ways. The result has ``node``,
-    ``value`` and ``wave``, from 1, for every node that is reached. A wave can only touch the two waves before
-    it, so no step reads more than those and the links.
+    ``value`` and ``wave``, from 1, for every node that is reached. Links into reached nodes are dropped as it
+    goes, so a wave reads only the wave before it and the links that are still of use.
     """
-    waves: list[DataFrame] = []
-    front = sources
-    while not waves or not front.isEmpty():
+    waves, front = Pile(links.sparkSession), sources
+    for wave in count(1):
         offers = front.selectExpr("node AS from_node", "value", "weight AS from_weight")
-        offered = links.join(offers, "from_node")
-        if waves:
-            offered = offered.join(_union(waves[-2:]).select("node"), "node", "left_anti")
-        reached = offered.groupBy("node", "weight").agg(
-            F.expr("sum(value * from_weight) / sum(from_weight) AS value"),
-            F.lit(len(waves) + 1).alias("wave"),
-        )
-        front = materialize(reached)
-        waves.append(front)
-    return _union(waves).drop("weight")
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+        mean = F.expr("sum(value * from_weight) / sum(from_weight) AS value")
+        offered = links.join(offers, "from_node").groupBy("node", "weight")
+        front = waves.add(offered.agg(mean, F.lit(wave).alias("wave")))
+        if front.isEmpty():
+            return waves.read().drop("weight")
+        links = materialize(links.join(front.select("node"), "node", "left_anti"))

@@ -14,26 +14,34 @@ def broadcast_if_small(rows: DataFrame, row_cnt: int, limit: int = BROADCAST_ROW
 
 
 def split_crowded_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_lane: int
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_lane: int, how: str = "inner"
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare a join whose work per key is the product of both sides. Returns the sides and the join keys.
 
     Adaptive execution only splits partitions that are large in bytes, and misses those that are large in
-    comparisons. Here the left rows of each crowded key are dealt out to as many lanes as the key needs, and
-    its right rows are repeated in each of them. Other keys are left alone.
+    comparisons. Here each side of a crowded key is dealt out to as many lanes as it needs, and is repeated for
+    every lane of the other side. A ``left`` join must not repeat its left rows, so it deals them out more thinly
+    instead. Other keys are left alone.
     """
-    lanes = F.ceil(F.count("*") / rows_per_lane).cast("int")
-    crowded = left.groupBy(*keys).agg(lanes.alias("_lanes")).where("_lanes > 1")
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    left_cnt, right_cnt = F.count_if(F.col("_is_left")), F.count_if(~F.col("_is_left"))
+    left_lanes, right_lanes = F.ceil(left_cnt / rows_per_lane), F.ceil(right_cnt / rows_per_lane)
+    if how == "left":
+        left_lanes, right_lanes = F.least(left_lanes * right_lanes, left_cnt), F.lit(1)
+    sized = sides.groupBy(*keys).agg(left_lanes.alias("_left_lanes"), right_lanes.alias("_right_lanes"))
+    crowded = sized.where("_left_lanes * _right_lanes > 1")
     crowded_cnt = crowded.count()
     if crowded_cnt == 0:
         return left, right, list(keys)
 
-    crowded = broadcast_if_small(crowded, crowded_cnt)
-    lane_cnt = F.coalesce("_lanes", F.lit(1))
-    own_lane = F.pmod(F.hash(*left.columns), lane_cnt)
-    every_lane = F.explode(F.sequence(F.lit(0), lane_cnt - 1))
-    dealt = left.join(crowded, list(keys), "left").withColumn("_lane", own_lane)
-    repeated = right.join(crowded, list(keys), "left").withColumn("_lane", every_lane)
+    def in_lanes(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = rows.join(broadcast_if_small(crowded, crowded_cnt), list(keys), "left")
+        own_lanes, other_lanes = (F.coalesce(f"{lane}s", F.lit(1)).cast("int") for lane in (own, other))
+        dealt = counted.withColumn(own, F.pmod(F.hash(F.struct(*rows.columns).cast("string")), own_lanes))
+        return dealt.select(*rows.columns, own, F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(other))
+
+    lanes = ["_left_lane", "_right_lane"]
     # A fixed number of tasks, because adaptive execution would merge the lanes again for being small.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.drop("_lanes").repartition(tasks, *keys, "_lane"), repeated.drop("_lanes"), [*keys, "_lane"]
+    dealt = in_lanes(left, *lanes).repartition(tasks, *keys, *lanes)
+    return dealt, in_lanes(right, *reversed(lanes)), [*keys, *lanes]

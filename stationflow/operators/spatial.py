@@ -39,6 +39,7 @@ def join_within(
         grid.in_reached_cells(right, right_point),
         [*_CELL, *on],
         points_per_lane,
+        how,
     )
     offered_keys = {key: f"_offered_{key}" for key in keys}
     distance = distance_m(left_point, right_point)

@@ -3,10 +3,12 @@
 The algorithms that iterate write their progress to shared storage now and then, so lineage stays short.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.storage.scratch import materialize
+from stationflow.storage.scratch import Pile, materialize
 
 _SWEEPS_PER_WRITE = 4
 _CAPACITIES = {"source": "supply", "sink": "demand"}
@@ -21,16 +23,24 @@ def allocate_greedily(pairs: DataFrame) -> DataFrame:
 
     There is no global order, though. Each pair keeps a lower and an upper bound on its amount. What an end
     has left for a pair is at most its capacity less the lower bounds of its earlier pairs, and at least its
-    capacity less their upper bounds. Sources and sinks tighten the bounds in turn until all of them meet.
+    capacity less their upper bounds. Sources and sinks tighten the bounds in turn. Pairs whose bounds have met
+    are retired and their amounts taken off the capacities, so each pass handles only what is still open.
     """
-    bounds = pairs.selectExpr("*", "least(supply, demand) AS at_most", "0 AS sure_supply", "0 AS sure_demand")
-    sweep = [_tightened_bounds(end) for end in _CAPACITIES]
+    bounds = pairs.withColumns({capacity: F.col(capacity).cast("bigint") for capacity in _CAPACITIES.values()})
+    bounds = bounds.selectExpr("*", "least(supply, demand) AS at_most", "0 AS sure_supply", "0 AS sure_demand")
+    sweep, passes = [_tightened_bounds(end) for end in _CAPACITIES], Pile(pairs.sparkSession)
+    is_settled = F.expr(f"{_AT_LEAST} >= at_most")
     while True:
         for tightened in sweep * _SWEEPS_PER_WRITE:
             bounds = bounds.withColumns(tightened).where("at_most > 0")
-        bounds = materialize(bounds)
-        if bounds.where(f"{_AT_LEAST} < at_most").isEmpty():
-            return bounds.selectExpr("source", "sink", "cost", "at_most AS amount")
+        stored = passes.add(bounds)
+        bounds = stored.where(~is_settled)
+        if bounds.isEmpty():
+            return passes.read().where(is_settled).selectExpr("source", "sink", "cost", "at_most AS amount")
+        for end, capacity in reversed(_CAPACITIES.items()):
+            taken = stored.where(is_settled).groupBy(end).agg(F.sum("at_most").alias("taken"))
+            left = F.col(capacity) - F.zeroifnull("taken")
+            bounds = bounds.join(taken, end, "left").withColumn(capacity, left).drop("taken")
 
 
 def _tightened_bounds(end: str) -> dict[str, Column]:
@@ -49,14 +59,31 @@ def allocate_in_groups(ends: DataFrame) -> DataFrame:
     Each side's amounts are laid end to end in the order of their ids, and every overlap is one row of
     ``source``, ``sink`` and ``amount``. What the longer side has left comes with null for the other end.
     """
-    own_side = Window.partitionBy("group", F.col("surplus") > 0).orderBy("id")
-    backwards = Window.partitionBy("group").orderBy(F.desc("up_to"))
-    overlaps = ends.withColumn("up_to", F.sum(F.abs("surplus")).over(own_side)).select(
-        F.expr("min(IF(surplus > 0, id, NULL))").over(backwards).alias("source"),
-        F.expr("min(IF(surplus < 0, id, NULL))").over(backwards).alias("sink"),
-        (F.col("up_to") - F.lead("up_to", default=0).over(backwards)).alias("amount"),
+    sides = ends.selectExpr("group", "id", "surplus > 0 AS gives", "abs(bigint(surplus)) AS up_to")
+    marks = _accumulate(sides, ["group", "gives"], F.asc("id"), {"up_to": F.sum}).groupBy("group", "up_to")
+    marks = marks.agg(F.expr("min(IF(gives, id, NULL)) AS source"), F.expr("min(IF(gives, NULL, id)) AS sink"))
+    owned = _accumulate(marks, ["group"], F.desc("up_to"), {"source": F.min, "sink": F.min})
+    spans = _accumulate(owned.withColumn("since", F.col("up_to")), ["group"], F.asc("up_to"), {"since": F.max}, -1)
+    return spans.selectExpr("source", "sink", "up_to - coalesce(since, 0) AS amount").where("amount > 0")
+
+
+def _accumulate(
+    rows: DataFrame, keys: list[str], order: Column, aggregates: dict[str, Callable], last_row: int = 0
+) -> DataFrame:
+    """Replace columns by their running aggregates per key, up to each row or, at -1, up to the one before it.
+
+    The sorted rows are cut into blocks, and only one row per block is ever gathered for a key.
+    """
+    blocks = materialize(rows.repartitionByRange(*keys, order).withColumn("block", F.spark_partition_id()))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.groupBy(*keys, "block").agg(
+        *[combine(combine(name)).over(earlier_blocks).alias(name) for name, combine in aggregates.items()]
     )
-    return overlaps.where("amount > 0")
+    both = blocks.withColumn("is_row", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    in_block = Window.partitionBy(*keys, "block").orderBy("is_row", order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, last_row)
+    totals = {name: combine(name).over(so_far) for name, combine in aggregates.items()}
+    return both.withColumns(totals).where("is_row").select(*rows.columns)
 
 
 def fit_to_totals(pairs: DataFrame, sweeps: int) -> DataFrame:

@@ -15,12 +15,16 @@ _CSV_DIALECT = {
 _UNUSED_NULL_MARKER = "\u0001null\u0001"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool | None = None) -> DataFrame:
     """CSV files with a header, under a declared schema.
 
-    A file whose fields may span lines is read by one task. Turn ``multiline`` off where no field does,
-    and large files are split.
+    Large files are split over many tasks, unless some field spans lines. A quick parallel scan finds that out
+    where ``multiline`` does not say: such a field leaves a line with an odd number of quotes.
     """
+    if multiline is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        lines = spark.read.text(path).where(F.col("value").contains('"'))
+        multiline = lines.where(quotes % 2 == 1).count() > 0
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
     return reader.csv(path, multiLine=multiline, nullValue=_UNUSED_NULL_MARKER)
 

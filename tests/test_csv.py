@@ -46,6 +46,16 @@ def test_malformed_records_keep_their_readable_fields(spark):
     ]
 
 
+def test_a_large_export_is_split_unless_a_field_spans_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    for name, field, is_split in [("flat", 'a ""b"", c', True), ("spanning", "a\nb", False)]:
+        (tmp_path / name).write_text("job_id,skill_abr\n" + "".join(f'{number},"{field}"\n' for number in range(900)))
+        rows = read_csv(session, str(tmp_path / name), schemas.JOB_SKILLS)
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert_same_rows(rows, [(number, field.replace('""', '"')) for number in range(900)])
+
+
 def test_exports_survive_the_trip_through_csv_files(spark, tmp_path):
     tables = odd_tables()
     for name in ("employee_counts", "company_industries", "job_skills", "skills"):

@@ -3,6 +3,8 @@
 import math
 import random
 import statistics
+from collections import Counter
+from itertools import zip_longest
 
 import pytest
 
@@ -72,6 +74,27 @@ def test_only_crowded_keys_are_split(spark):
     assert dealt.join(repeated, keys).count() == 1_001
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_crowded_on_the_right_is_split_too(spark, how):
+    left = frame(spark, "key string, id int", [("hot", number) for number in range(90)] + [("lonely", 1)])
+    right = frame(spark, "key string, other int", [("hot", number) for number in range(1_000)])
+    dealt, repeated, keys = split_crowded_keys(left, right, ["key"], rows_per_lane=100, how=how)
+    work = [row["count"] for row in dealt.join(repeated, keys, how).groupBy(*keys).count().collect()]
+    assert sum(work) == 90_000 + (how == "left") and max(work) <= 2 * 100**2
+
+
+def test_allocation_in_groups_works_across_blocks(spark):
+    session, dice = spark.newSession(), random.Random(5)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ends = [(number % 7 // 5, number, dice.choice([-3, -1, 1, 2, 4])) for number in range(200)]
+    bikes = Counter()
+    for group in (0, 1):
+        sides = ([end for own, end, surplus in ends if own == group for _ in range(sign * surplus)] for sign in (1, -1))
+        bikes.update(zip_longest(*sides))
+    result = allocate_in_groups(frame(session, "group int, id int, surplus int", ends))
+    assert_same_rows(result, [(*pair, amount) for pair, amount in bikes.items()])
+
+
 def test_a_large_side_is_not_broadcast(spark):
     rows = spark.range(3)
     assert broadcast_if_small(rows, 11, limit=10) is rows
