@@ -52,8 +52,12 @@ def sites(history: DataFrame) -> DataFrame:
     Distance joins work on sites, so stations that share one are compared with their surroundings only once.
     Every user reads the result several times, so it is computed here and now.
     """
-    placed = directory(history.withColumn("stt_nm", F.lit(None).cast("string"))).where("lttd IS NOT NULL")
-    return materialize(placed.select("stt_id", point("lttd", "lgtd").alias("site")))
+    return materialize(sites_of(directory(history.withColumn("stt_nm", F.lit(None).cast("string")))))
+
+
+def sites_of(stored: DataFrame) -> DataFrame:
+    """The `sites` of a stored `directory`, which spares the scan of the lake."""
+    return stored.where("lttd IS NOT NULL").select("stt_id", point("lttd", "lgtd").alias("site"))
 
 
 def nearby_sites(placed: DataFrame, radius_m: float) -> DataFrame:

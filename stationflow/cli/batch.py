@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from stationflow import schemas
 from stationflow.analytics.workforce import IT_INDUSTRY
 from stationflow.cli import options
-from stationflow.jobs import exports, lake, statistics
+from stationflow.jobs import exports, lake, retention, statistics
 from stationflow.plans.registry import all_plans
 from stationflow.sources.files import read_whole_files
 from stationflow.storage.scratch import materialize
@@ -36,6 +36,31 @@ def restate(spark: SparkSession, args: Namespace) -> None:
     options.emit(statistics.restate(workspace.statistics(), workspace.lake().read(), holidays), args)
 
 
+def reclassify(spark: SparkSession, args: Namespace) -> None:
+    """Apply a late or corrected holiday calendar to the statistics."""
+    workspace = options.workspace_of(spark, args)
+    holidays = options.read_parquet(spark, args.holidays, schemas.HOLIDAY_CALENDAR)
+    options.emit(statistics.reclassify(workspace.statistics(), workspace.lake().read(), holidays), args)
+
+
+def deliver_days(spark: SparkSession, args: Namespace) -> None:
+    """Add whole days to the lake and publish the statistics that include them."""
+    rows = options.read_parquet(spark, args.rows, schemas.RENT_HISTORY)
+    statistics.deliver_days(options.workspace_of(spark, args), rows, *options.statistics_inputs(spark, args))
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Sum the lake's old days into the hourly archive, and print their folders, which may then be removed."""
+    for path in retention.expire_days(options.workspace_of(spark, args), args.keep_days):
+        print(path)
+
+
+def reclaimable(spark: SparkSession, args: Namespace) -> None:
+    """Print the old versions and displaced files that may be removed."""
+    for path in options.workspace_of(spark, args).reclaimable():
+        print(path)
+
+
 def append(spark: SparkSession, args: Namespace) -> None:
     """Add rows of rents and returns to the lake, once per delivery name."""
     rows = options.read_parquet(spark, args.rows, schemas.RENT_HISTORY)
@@ -43,7 +68,7 @@ def append(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the lake hours that an archived log covers."""
+    """Rebuild the lake rows that an archived log covers, and keep all others."""
     messages = options.read_parquet(spark, args.log, schemas.MESSAGES)
     lake.backfill(options.workspace_of(spark, args).lake(), messages, args.max_gap)
 
@@ -80,7 +105,7 @@ def headcounts(spark: SparkSession, args: Namespace) -> None:
 
 def skill_counts(spark: SparkSession, args: Namespace) -> None:
     """Count job adverts per skill."""
-    report = exports.skill_report(spark, args.job_skills, args.skills, multiline=not args.single_line)
+    report = exports.skill_report(spark, args.job_skills, args.skills, multiline=False if args.single_line else None)
     options.emit(report, args)
 
 
@@ -126,17 +151,22 @@ def add_commands(commands: options.Commands) -> None:
 
 
 def _add_statistics_commands(commands: options.Commands) -> None:
-    options.add_statistics_inputs(options.add_command(commands, daily_stats))
+    options.add_statistics_inputs(options.add_command(commands, daily_stats), needs_calendar=True)
 
     parser = options.add_command(commands, catch_up)
-    options.add_statistics_inputs(parser)
+    options.add_statistics_inputs(parser, needs_calendar=True)
     parser.add_argument("--max-days", type=options.positive, help="leave further days to the next run")
 
     options.add_command(commands, publish_forecast)
 
-    parser = options.add_command(commands, restate)
-    parser.add_argument("--holidays", help="the Parquet calendar that the days were merged with")
-    options.add_output(parser)
+    for correction in (restate, reclassify):
+        parser = options.add_command(commands, correction)
+        options.add_holidays(parser, required=True)
+        options.add_output(parser)
+
+    parser = options.add_command(commands, deliver_days)
+    parser.add_argument("rows", help="Parquet rows of whole days")
+    options.add_statistics_inputs(parser, needs_calendar=True)
 
 
 def _add_lake_commands(commands: options.Commands) -> None:
@@ -148,6 +178,10 @@ def _add_lake_commands(commands: options.Commands) -> None:
     parser.add_argument("log", help="Parquet message log")
     options.add_max_gap(parser)
 
+    parser = options.add_command(commands, expire)
+    parser.add_argument("--keep-days", type=options.positive, default=retention.KEPT_DAYS, help="calendar days to keep")
+    options.add_command(commands, reclaimable)
+
     options.add_command(commands, clean).add_argument("target", help="new folder for the cleaned lake")
 
     parser = options.add_command(commands, register)
@@ -177,7 +211,7 @@ def _add_export_commands(commands: options.Commands) -> None:
     parser = options.add_command(commands, skill_counts, needs_workspace=False)
     parser.add_argument("job_skills", help="CSV file or folder")
     parser.add_argument("skills", help="CSV file or folder")
-    parser.add_argument("--single-line", action="store_true", help="no field spans lines, so split files")
+    parser.add_argument("--single-line", action="store_true", help="skip the search for quoted line breaks")
     options.add_output(parser)
 
     parser = options.add_command(commands, load_csv)

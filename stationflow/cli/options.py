@@ -12,10 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow import schemas
 from stationflow.feed.clock import MAX_GAP_S
-from stationflow.sources.broker import Subscription
+from stationflow.sources.broker import PLACE_IN_LOG, Subscription
 from stationflow.sources.files import read_parquet_stream
 from stationflow.sources.replay import Replay
 from stationflow.sources.tables import empty_table
+from stationflow.storage.versioned import KEPT_VERSIONS
 from stationflow.storage.workspace import DEFAULT_DATABASE, Workspace
 from stationflow.streaming.runner import run_replay, run_stream
 
@@ -52,6 +53,7 @@ def add_command(commands: Commands, handler: Handler, needs_workspace: bool = Tr
         parser.add_argument("--root", required=True, help="workspace folder on shared storage")
         parser.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database for its tables")
         parser.add_argument("--lake", help="an existing lake folder to use instead of the workspace's own")
+        parser.add_argument("--keep-versions", type=positive, default=KEPT_VERSIONS, help="versions to keep per table")
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting"
     )
@@ -70,7 +72,7 @@ def add_choice(parser: ArgumentParser, name: str, menu: Mapping[str, Callable])
 
 def workspace_of(spark: SparkSession, args: Namespace) -> Workspace:
     """The workspace that the command was pointed at."""
-    return Workspace(spark, args.root, args.database, args.lake)
+    return Workspace(spark, args.root, args.database, args.lake, args.keep_versions)
 
 
 def read_parquet(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
@@ -85,14 +87,16 @@ def add_max_gap(parser: ArgumentParser) -> None:
     )
 
 
-def add_holidays(parser: ArgumentParser) -> None:
-    """Add ``--holidays``."""
-    parser.add_argument("--holidays", help="Parquet calendar; without it only weekends are days off")
+def add_holidays(parser: ArgumentParser, required: bool = False) -> None:
+    """Add ``--holidays``. Jobs that store day types for good make it ``required``, unless it is waived."""
+    calendar = parser.add_mutually_exclusive_group(required=required)
+    calendar.add_argument("--holidays", help="Parquet calendar of days off")
+    calendar.add_argument("--no-holidays", action="store_true", help="only weekends are days off")
 
 
-def add_statistics_inputs(parser: ArgumentParser) -> None:
+def add_statistics_inputs(parser: ArgumentParser, needs_calendar: bool = False) -> None:
     """Add the options that `statistics_inputs` reads."""
-    add_holidays(parser)
+    add_holidays(parser, needs_calendar)
     parser.add_argument("--prior", help="Parquet statistics to start from, if the workspace has none yet")
 
 
@@ -122,11 +126,19 @@ def add_message_source(
         default="earliest",
         help="where a new subscription begins",
     )
+    parser.add_argument(
+        "--more-to-come", action="store_true", help="keep waiting messages for a later run instead of releasing them"
+    )
     parser.set_defaults(broker_batch_limit=broker_batch_limit, follow=False)
     if can_follow:
         add_follow(parser)
 
 
+def broker_limit(args: Namespace) -> int | None:
+    """The batch limit of the broker that a command reads, if it reads one."""
+    return (args.batch_limit or args.broker_batch_limit) if args.kafka else None
+
+
 def run_on_messages(
     job: Callable[[DataFrame], DataStreamWriter], name: str, workspace: Workspace, args: Namespace
 ) -> None:
@@ -135,13 +147,13 @@ def run_on_messages(
     if args.replay:
         archive = hashlib.sha256(args.replay.encode()).hexdigest()[:16]
         log = read_parquet(spark, args.replay, schemas.MESSAGES)
-        run_replay(job, Replay(workspace, f"{name}-{archive}", log, batch_limit=args.batch_limit))
+        run_replay(job, Replay(workspace, f"{name}-{archive}", log, batch_limit=args.batch_limit, ties=PLACE_IN_LOG))
     elif args.folder:
         run_stream(
             job(read_parquet_stream(spark, args.folder, schemas.MESSAGES, args.batch_limit)), args.follow
         )
     else:
-        subscription = Subscription(*args.kafka, args.batch_limit or args.broker_batch_limit, args.start_at)
+        subscription = Subscription(*args.kafka, broker_limit(args), args.start_at)
         run_stream(job(subscription.read(spark)), args.follow)
 
 

@@ -13,6 +13,8 @@ from stationflow import schemas
 from stationflow.analytics import availability, demand, forecasts, network, stations, statistics
 from stationflow.cli import options
 from stationflow.feed import audits, clock, decode, flow
+from stationflow.jobs.retention import hourly_history
+from stationflow.jobs.statistics import audit_versions
 from stationflow.models import clusters, next_hour, rents, true_demand
 from stationflow.storage.workspace import Workspace
 
@@ -42,6 +44,8 @@ REPORTS: dict[str, Report] = {
     "zones": network.zones,
     "rebalancing": network.rebalancing_plan,
     "trips": network.trip_flows,
+    "hourly-history": hourly_history,
+    "versions": audit_versions,
 }
 AUDITS: dict[str, Report] = {
     "snapshots": decode.snapshots,
@@ -64,12 +68,13 @@ FORECASTS: dict[str, Report] = {
 MODELS: dict[str, Report] = {
     "usage-clusters": clusters.cluster_stations,
     "hourly-rents": rents.evaluate_rent_model,
-    "week-ahead": rents.week_ahead,
+    "week-ahead": rents.train_week_ahead,
     "next-hour-stock": next_hour.evaluate_stock_model,
     "stockout-risk": next_hour.evaluate_risk_model,
-    "outlook": next_hour.outlook,
+    "outlook": next_hour.train_outlook,
     "true-demand": true_demand.estimate_true_demand,
 }
+PREDICTIONS: dict[str, Report] = {"week-ahead": rents.week_ahead, "outlook": next_hour.outlook}
 
 
 @dataclass
@@ -93,6 +98,8 @@ class Inputs:
 
     @property
     def sites(self) -> DataFrame:
+        if self.args.stations:
+            return stations.sites_of(self.workspace.read(self.args.stations))
         return stations.sites(self.history)
 
     @property
@@ -138,6 +145,11 @@ def train(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark, args, MODELS[args.name])
 
 
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved model to the lake's last days, without training it again."""
+    _deliver(spark, args, PREDICTIONS[args.name])
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Query the workspace's tables by their plain names. No metastore is needed."""
     workspace = options.workspace_of(spark, args)
@@ -150,6 +162,7 @@ def add_commands(commands: options.Commands) -> None:
     """Add this module's commands to the command line."""
     _add_lake_inputs(_add_menu(commands, report, REPORTS))
     _add_lake_inputs(_add_menu(commands, train, MODELS))
+    _add_lake_inputs(_add_menu(commands, predict, PREDICTIONS))
     _add_menu(commands, audit, AUDITS).add_argument("log", help="Parquet message log")
 
     parser = _add_menu(commands, forecast, FORECASTS)
@@ -174,4 +187,5 @@ def _add_menu(
 def _add_lake_inputs(parser: ArgumentParser) -> None:
     parser.add_argument("--from-day", type=options.ymd, metavar="YYYYMMDD", help="first lake day to read")
     parser.add_argument("--to-day", type=options.ymd, metavar="YYYYMMDD", help="last lake day to read")
+    parser.add_argument("--stations", metavar="TABLE", help="a saved report of stations to take positions from")
     options.add_holidays(parser)

@@ -12,6 +12,7 @@ from stationflow.sources.broker import FEED_BATCH_LIMIT, TAP_BATCH_LIMIT
 from stationflow.sources.files import read_csv, read_parquet_stream, read_whole_files
 from stationflow.storage.workspace import Workspace
 from stationflow.streaming import boards, ingest, live_views, monitoring
+from stationflow.streaming.intake import OrderedJob
 from stationflow.streaming.outcomes import ForecastOutcomes
 from stationflow.streaming.rent_return import Sink, lake_stream
 from stationflow.streaming.runner import run_stream
@@ -27,13 +28,17 @@ VIEWS_ON_STATISTICS = {
 }
 WATCHERS = {
     "station-board": boards.StationBoard,
-    "late-messages": monitoring.LateMessages,
     "batch-metrics": monitoring.BatchMetrics,
     "offsets": monitoring.SubscriptionLedger,
     "demographics": boards.Demographics,
 }
 
 
+def _finish(job: OrderedJob, args: Namespace) -> None:
+    if not (args.follow or args.more_to_come):
+        job.finish()
+
+
 def _statistics_and_holidays(workspace: Workspace, args: Namespace) -> tuple[DataFrame, DataFrame]:
     holidays, prior = options.statistics_inputs(workspace.spark, args)
     workspace.statistics().create(prior)
@@ -43,6 +48,8 @@ def _statistics_and_holidays(workspace: Workspace, args: Namespace) -> tuple[Dat
 def _view(name: str, workspace: Workspace, args: Namespace) -> Sink:
     if name in VIEWS:
         return VIEWS[name](workspace)
+    if not (args.holidays or args.no_holidays):
+        raise SystemExit(f"the view {name} needs --holidays or --no-holidays")
     return VIEWS_ON_STATISTICS[name](workspace, *_statistics_and_holidays(workspace, args))
 
 
@@ -50,10 +57,13 @@ def rent_return(spark: SparkSession, args: Namespace) -> None:
     """Stream station snapshots into the lake of rents and returns."""
     workspace = options.workspace_of(spark, args)
     views = [_view(name, workspace, args) for name in args.views]
-    stream = lake_stream(workspace, *views, max_gap_s=args.max_gap, hold_back_s=args.hold_back)
+    stream = lake_stream(
+        workspace, *views, max_gap_s=args.max_gap, hold_back_s=args.hold_back, broker_limit=options.broker_limit(args)
+    )
     if args.saved_state:
         stream.start_from(options.read_parquet(spark, args.saved_state, schemas.SAVED_STATE))
     options.run_on_messages(stream.writer, "rent-return", workspace, args)
+    _finish(stream, args)
 
 
 def service(spark: SparkSession, args: Namespace) -> None:
@@ -69,15 +79,21 @@ def service(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep one monitoring table current from a message stream."""
     workspace = options.workspace_of(spark, args)
-    options.run_on_messages(WATCHERS[args.table](workspace).writer, args.table, workspace, args)
+    if args.table in WATCHERS:
+        options.run_on_messages(WATCHERS[args.table](workspace).writer, args.table, workspace, args)
+    else:
+        latecomers = monitoring.LateMessages(workspace, options.broker_limit(args))
+        options.run_on_messages(latecomers.writer, args.table, workspace, args)
+        _finish(latecomers, args)
 
 
 def forecast_outcomes(spark: SparkSession, args: Namespace) -> None:
     """Match a stream of forecast requests with the feed. Give it a workspace of its own."""
     workspace = options.workspace_of(spark, args)
-    outcomes = ForecastOutcomes(workspace, *_statistics_and_holidays(workspace, args))
+    outcomes = ForecastOutcomes(workspace, *_statistics_and_holidays(workspace, args), options.broker_limit(args))
     requests = read_parquet_stream(spark, args.requests, schemas.FORECAST_REQUESTS)
     options.run_on_messages(partial(outcomes.writer, requests=requests), "forecast-outcomes", workspace, args)
+    _finish(outcomes, args)
 
 
 def person_ingest(spark: SparkSession, args: Namespace) -> None:
@@ -92,9 +108,9 @@ def tap(spark: SparkSession, args: Namespace) -> None:
     if args.to_table:
         options.run_on_messages(partial(ingest.tap_to_table, workspace), "table-tap", workspace, args)
     else:
-        options.run_on_messages(
-            partial(ingest.tap_to_console, workspace, rows_shown=args.show), "tap", workspace, args
-        )
+        if args.replay:
+            args.batch_limit = args.batch_limit or TAP_BATCH_LIMIT
+        options.run_on_messages(partial(ingest.tap_to_console, workspace), "tap", workspace, args)
 
 
 def skill_uploads(spark: SparkSession, args: Namespace) -> None:
@@ -106,9 +122,9 @@ def skill_uploads(spark: SparkSession, args: Namespace) -> None:
     run_stream(counts.writer(read_whole_files(spark, args.uploads, streaming=True)), args.follow)
 
 
-def _add_feed_options(parser: ArgumentParser, can_follow: bool) -> None:
-    options.add_message_source(parser, FEED_BATCH_LIMIT, can_follow)
-    options.add_statistics_inputs(parser)
+def _add_feed_options(parser: ArgumentParser, merges_days: bool) -> None:
+    options.add_message_source(parser, FEED_BATCH_LIMIT, can_follow=not merges_days)
+    options.add_statistics_inputs(parser, needs_calendar=merges_days)
     options.add_max_gap(parser)
     parser.add_argument(
         "--hold-back", type=options.positive, default=0, metavar="SECONDS", help="wait so long for stragglers"
@@ -121,14 +137,14 @@ def _add_feed_options(parser: ArgumentParser, can_follow: bool) -> None:
 
 def add_commands(commands: options.Commands) -> None:
     """Add this module's commands to the command line."""
-    _add_feed_options(options.add_command(commands, rent_return), can_follow=True)
+    _add_feed_options(options.add_command(commands, rent_return), merges_days=False)
 
     parser = options.add_command(commands, service)
-    _add_feed_options(parser, can_follow=False)
+    _add_feed_options(parser, merges_days=True)
     parser.add_argument("--history", help="Parquet rows that the lake starts with; loaded once")
 
     parser = options.add_command(commands, watch)
-    parser.add_argument("table", choices=WATCHERS)
+    parser.add_argument("table", choices=[*WATCHERS, "late-messages"])
     options.add_message_source(parser, FEED_BATCH_LIMIT)
 
     parser = options.add_command(commands, forecast_outcomes)
@@ -141,7 +157,6 @@ def add_commands(commands: options.Commands) -> None:
     parser = options.add_command(commands, tap)
     options.add_message_source(parser, TAP_BATCH_LIMIT)
     parser.add_argument("--to-table", action="store_true", help="append to a table instead of printing")
-    parser.add_argument("--show", type=int, default=TAP_BATCH_LIMIT, help="messages to print per batch")
 
     parser = options.add_command(commands, skill_uploads)
     parser.add_argument("job_skills", help="CSV export to start from")

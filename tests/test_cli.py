@@ -1,6 +1,7 @@
 """The commands, end to end on small files."""
 
 import inspect
+import json
 
 import pytest
 
@@ -46,7 +47,8 @@ def test_the_service_resumes_and_a_second_run_changes_nothing(command, workspace
     for number, arrived in enumerate([log[:2], log[2:], None]):
         if arrived:
             write_parquet(tmp_path / "feed" / f"{number}.parquet", schemas.MESSAGES, arrived)
-        command("service", "--folder", tmp_path / "feed", "--history", history, "--views", "stockout-alerts")
+        sources = ["--folder", tmp_path / "feed", "--history", history, "--no-holidays"]
+        command("service", *sources, "--views", "stockout-alerts")
     assert_same_rows(workspace.entry("station_forecast").read(), [("A", "08", "WEEKDAY", 12, 3, 4.0)])
     assert_same_rows(
         StockoutAlerts(workspace).read(),
@@ -63,11 +65,13 @@ def test_lake_upkeep_and_daily_statistics(command, workspace, tmp_path):
     rows = write_parquet(tmp_path / "rows.parquet", schemas.RENT_HISTORY, [lake_row("A", 0, 3)])
     for delivery in ("first", "second", "second"):
         command("append", rows, delivery)
-    for job in (["backfill", log], ["repair", log], ["compact"], ["daily-stats"], ["catch-up"]):
+    for job in (["backfill", log], ["repair", log], ["compact"]):
         command(*job)
+    for job in ("daily-stats", "catch-up", "reclassify"):
+        command(job, "--no-holidays")
     assert len(data_files(workspace.lake().folder)) == 2
     assert_same_rows(workspace.statistics().read(), [("A", "08", "WEEKDAY", 11, 3)])
-    command("restate")
+    command("restate", "--no-holidays")
     assert_same_rows(workspace.statistics().read(), [("A", "08", "WEEKDAY", 8, 2)])
 
 
@@ -88,6 +92,33 @@ def test_profiles_are_ingested_once_and_tapped_in_full(command, workspace, tmp_p
     assert name in workspace.entry("message_text").read().first().value_text
 
 
+def test_the_tap_prints_every_message(spark, command, small_dir, capsys, caplog):
+    command("tap", "--replay", table_path(small_dir, "person_messages"))
+    printed = [json.loads(line) for line in capsys.readouterr().out.split("\n") if line]
+    places = read_table(spark, small_dir, "person_messages").select("msg_partition", "msg_offset")
+    assert_same_rows([(message["msg_partition"], message["msg_offset"]) for message in printed], places)
+    assert len(printed) > 2_000 and "batch 1: 1000 rows" in caplog.text
+
+
+def test_held_polls_are_released_when_the_input_ends(command, workspace, tmp_path):
+    polls = [snapshot("A", *poll) for poll in [(0, 9), (30, 4), (15, 5)]]
+    write_parquet(tmp_path / "feed" / "0.parquet", schemas.MESSAGES, log_of(polls))
+    command("rent-return", "--folder", tmp_path / "feed", "--hold-back", 60, "--more-to-come")
+    assert workspace.lake().days() == []
+    command("rent-return", "--folder", tmp_path / "feed", "--hold-back", 60)
+    assert_same_rows(workspace.lake().read(), [lake_row("A", 15, 5, rents=4), lake_row("A", 30, 4, rents=1)])
+
+
+def test_delivered_days_expire_and_old_versions_are_listed(command, workspace, tmp_path, capsys):
+    for day in range(2):
+        rows = write_parquet(tmp_path / f"{day}.parquet", schemas.RENT_HISTORY, [lake_row("A", day * DAY, 3)])
+        command("deliver-days", rows, "--no-holidays")
+    command("expire", "--keep-days", 1)
+    command("reclaimable", "--keep-versions", 2)
+    assert [path.split("/")[-1] for path in capsys.readouterr().out.split()] == ["ymd=20250310", "version-000000000001"]
+    assert_same_rows(workspace.statistics().read(), [("A", "08", "WEEKDAY", 6, 2)])
+
+
 def test_requests_from_a_folder_meet_the_feed(spark, command, workspace, tmp_path):
     write_parquet(
         tmp_path / "feed" / "0.parquet", schemas.MESSAGES, log_of([snapshot("A", 0, 9), snapshot("A", 15, 5)])
@@ -168,13 +199,20 @@ def test_reports_audits_forecasts_and_models_run_on_a_workspace(spark, command,
     assert_matches_sql(workspace.read("answers"), odd_dir, forecasts_sql.AREA_AVAILABILITY_FORECAST)
     command("train", "hourly-rents", *holidays)
     assert "hourly_rent_model" in workspace.table_names()
+    command("predict", "week-ahead", *holidays, "--save-as", "coming")
+    assert not workspace.read("coming").isEmpty()
+
+    command("report", "stations", "--save-as", "directory")
+    stored = ["--stations", "directory", "--to-day", "19990101", "--save-as", "answers"]
+    command("forecast", "area", table_path(odd_dir, "forecast_requests"), *holidays, *stored)
+    assert_matches_sql(workspace.read("answers"), odd_dir, forecasts_sql.AREA_AVAILABILITY_FORECAST)
 
 
 def test_an_existing_lake_is_adopted_cleaned_and_queried(spark, command, workspace, tmp_path):
     elsewhere = str(tmp_path / "elsewhere")
     rows = frame(spark, schemas.RENT_HISTORY, [lake_row("A", 0, 3, rents=2)] * 2)
     rows.write.partitionBy("ymd", "hh").parquet(elsewhere)
-    for job in (["register"], ["daily-stats"], ["publish-forecast"], ["clean", tmp_path / "clean"]):
+    for job in (["register"], ["daily-stats", "--no-holidays"], ["publish-forecast"], ["clean", tmp_path / "clean"]):
         command(*job, "--lake", elsewhere)
     assert spark.read.parquet(str(tmp_path / "clean")).first().copy_cnt == 2
 
@@ -184,7 +222,14 @@ def test_an_existing_lake_is_adopted_cleaned_and_queried(spark, command, workspa
 
 
 @pytest.mark.parametrize(
-    "arguments", [["report", "stations", "--from-day", "2025-03-10"], ["compact", "--file-bytes", "0"]]
+    "arguments",
+    [
+        ["report", "stations", "--from-day", "2025-03-10"],
+        ["compact", "--file-bytes", "0"],
+        ["daily-stats"],
+        ["catch-up"],
+        ["reclassify"],
+    ],
 )
 def test_senseless_options_are_refused(command, arguments):
     with pytest.raises(SystemExit):
