@@ -4,7 +4,7 @@ The tree is partitioned vertically, as by Mansour, Allam, Skiadopoulos and Kalni
 
 1. A sieve sets aside suffixes that cannot lie under a deep node; see `shared_stretches`.
 2. A prefix that too many suffixes share is lengthened, word by word, until each group fits into memory.
-3. Each group is sorted. The words that neighbours have in common then describe its subtree.
+3. The groups are sorted, a share of them at a time. The words that neighbours have in common then describe its subtree.
 4. Internal nodes that are deep enough and have different words to their left are the maximal repeats. Their
    leaves outside the earliest document are cut from the texts.
 
@@ -12,7 +12,7 @@ Hashes only sieve and route. Whether two suffixes agree is decided on their word
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from stationflow.llm.columns import merge_spans, span
 from stationflow.llm.corpus import ROW_KEY, annotate_from, keyed_texts, settle, shuffle_width, whole_text
 from stationflow.llm.stretches import shared_stretches
-from stationflow.llm.tasks import Words, group_starts, row_function, scramble, text_batches, whole_groups
+from stationflow.llm.tasks import Words, row_function, scramble, text_batches, whole_groups
 
 MAX_GROUPS = 200_000
 SAMPLES_PER_GROUP = 64
 
+# The wave of the suffixes that no prefix can split into groups.
+_CROWDED = -1
 _SUFFIXES = "rank long, variant int, start int, group long, left long, suffix binary"
 _REPEATS = "rank long, variant int, start int, end int"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
@@ -43,13 +45,14 @@ class Tree(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, extra_depth: int = 3, group_suffixes: int = 100_000
+    docs: DataFrame, min_words: int = 13, extra_depth: int = 3, group_suffixes: int = 100_000, waves: int = 3
 ) -> DataFrame:
     """Cut each word that lies in ``min_words`` consecutive words which a smaller ``doc_id`` has too.
 
     Everything is judged on the input. ``text`` becomes the kept words, joined by one space. Adds ``n_words``,
     ``n_removed`` and the ``removed`` passages as ``start`` and ``end`` in words from 0. Neither the tree's
-    ``extra_depth`` nor the ``group_suffixes`` that a subtree should hold affect the result.
+    ``extra_depth`` nor the ``group_suffixes`` that a subtree should hold affect the result. Suffixes take many
+    times the room of their text, so the subtrees are built in ``waves``, of which only one is on disk at a time.
 
     Null and empty texts have no words and become empty. Texts of any length are searched whole. A null id comes
     after all others. Rows with one id take nothing from each other, and repeated rows get the same result. No
@@ -62,26 +65,29 @@ def remove_repeated_passages(
     compared = stretches.join(earliest, "digest")
     copies = compared.where("rank > earliest").select(*ROW_KEY, "start", "end")
     originals = settle(compared.where("rank = earliest").select(*ROW_KEY, "start", "end", "text"))
-    repeats = settle(later_repeats(originals, Tree(min_words, min_words + extra_depth), group_suffixes))
+    repeats = later_repeats(originals, Tree(min_words, min_words + extra_depth), group_suffixes, waves)
 
     spans = F.collect_set(span(F.col("start"), F.col("end")))
     removed = copies.unionByName(repeats).groupBy(*ROW_KEY).agg(merge_spans(spans).alias("removed"))
     return annotate_from(docs, settle(removed), _cut)
 
 
-def later_repeats(stretches: DataFrame, tree: Tree, group_suffixes: int) -> DataFrame:
+def later_repeats(stretches: DataFrame, tree: Tree, group_suffixes: int, waves: int = 1) -> DataFrame:
     """Each occurrence of a maximal repeat outside the earliest document that has it."""
     tasks = shuffle_width(stretches)
     stretches = stretches.repartition(tasks, *ROW_KEY, "start")
     too_common, any_crowded = plan_prefixes(stretches, tree, group_suffixes)
     plan = stretches.sparkSession.sparkContext.broadcast(too_common)
 
-    def suffixes(crowded: bool) -> DataFrame:
-        return stretches.mapInArrow(partial(_suffixes, tree=tree, plan=plan, crowded=crowded), _SUFFIXES)
+    def suffixes(wave: int) -> DataFrame:
+        return stretches.mapInArrow(partial(_suffixes, tree=tree, plan=plan, wave=wave, waves=waves), _SUFFIXES)
 
-    groups = suffixes(crowded=False).repartition(tasks, "group").sortWithinPartitions("group", "suffix")
-    repeats = groups.mapInArrow(partial(_read_subtrees, tree=tree), _REPEATS)
-    return repeats.unionByName(_crowded_repeats(suffixes(crowded=True), tree)) if any_crowded else repeats
+    def subtree_repeats(wave: int) -> DataFrame:
+        groups = suffixes(wave).repartition(tasks, "group").sortWithinPartitions("group", "suffix")
+        return settle(groups.mapInArrow(partial(_read_subtrees, tree=tree), _REPEATS))
+
+    repeats = reduce(DataFrame.unionByName, map(subtree_repeats, range(waves)))
+    return repeats.unionByName(_crowded_repeats(suffixes(_CROWDED), tree)) if any_crowded else repeats
 
 
 def plan_prefixes(stretches: DataFrame, tree: Tree, group_suffixes: int) -> tuple[np.ndarray, bool]:
@@ -113,9 +119,9 @@ def plan_prefixes(stretches: DataFrame, tree: Tree, group_suffixes: int) -> tupl
 
 
 def _suffixes(
-    batches: Iterator[pa.RecordBatch], tree: Tree, plan: Broadcast, crowded: bool
+    batches: Iterator[pa.RecordBatch], tree: Tree, plan: Broadcast, wave: int, waves: int
 ) -> Iterator[pa.RecordBatch]:
-    """Suffixes with the ``group`` of their shortest prefix that is rare enough; or the ``crowded`` rest."""
+    """The suffixes of one wave, each with the ``group`` of its shortest prefix that is rare enough."""
     for batch in text_batches(batches, 1 << 19):
         words = Words(batch["text"])
         hashes, remaining = words.hashes(), words.remaining()
@@ -128,10 +134,11 @@ def _suffixes(
         # A repeat must not count on its left extension where that has no subtree to report it.
         in_subtree = np.zeros(len(words), bool)
         in_subtree[starts] = ~unsettled
-        starts, group = starts[unsettled == crowded], group[unsettled == crowded]
+        in_wave = np.where(unsettled, _CROWDED, group.view(np.int64) % waves) == wave
+        starts, group = starts[in_wave], group[in_wave]
         rows = words.row[starts]
         offsets = starts - words.bounds[rows]
-        ends = starts + np.minimum(remaining[starts], tree.min_words if crowded else tree.max_words)
+        ends = starts + np.minimum(remaining[starts], tree.min_words if wave == _CROWDED else tree.max_words)
         # The closing space makes suffixes with the same first words sort next to each other.
         suffixes = pc.binary_join_element_wise(pa.array(words.phrases(starts, ends), pa.binary()), b"", b" ")
         yield pa.record_batch(
