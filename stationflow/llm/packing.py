@@ -69,7 +69,12 @@ def pack_documents(
     )
     tasks = min(shuffle_width(docs), math.ceil((statistics.words + statistics.documents + 1) / MIN_WORDS_PER_TASK))
     pack = partial(
-        _pack_shards, shared=shared, window=window, shard_tokens=shard_tokens, query_terms=query_terms, with_ids=with_ids
+        _pack_shards,
+        shared=shared,
+        window=window,
+        shard_tokens=shard_tokens,
+        query_terms=query_terms,
+        with_ids=with_ids,
     )
     return analysed.repartition(tasks, "route").sortWithinPartitions("route", "lot").mapInArrow(pack, _PIECES)
 

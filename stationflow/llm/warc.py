@@ -100,7 +100,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     def named_by(side: DataFrame) -> DataFrame:
         return side.select("record_id", F.explode("concurrent_to").alias("named"))
 
-    pairs = named_by(responses).toDF("capture", "record_id").unionByName(named_by(requests).toDF("record_id", "capture"))
+    pairs = named_by(responses).toDF("capture", "record_id")
+    pairs = pairs.unionByName(named_by(requests).toDF("record_id", "capture"))
     requested = requests.join(pairs, "record_id")
     first_request = F.min_by(record, F.struct("date", "record_id")).alias("request")
 

@@ -36,7 +36,7 @@ def odd_rows(long_words=30_000):
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c "),
         (9004, "one"),
-        (9005, "ÉA É b Kelvin İx \U0001f6b2 a\x00b c\x1fd \x85 e f  g\n\n h "),
+        (9005, "ÉA É\xa0b \u212aelvin İx \U0001f6b2 a\x00b c\x1fd \x85 e\u2028f  g\n\n h "),
         (9006, prose("long", long_words)),
         (9007, "x" * 70_000),
         (9008, copied),

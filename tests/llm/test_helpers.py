@@ -26,7 +26,8 @@ def test_merged_spans_cover_the_same_positions_and_leave_the_rest_between_them(s
     cases = [[(at, at + dice.randint(1, 9)) for at in dice.choices(range(40), k=count % 9)] for count in range(60)]
     merged = columns.merge_spans(F.col("spans"))
     rows = spark.createDataFrame([(spans,) for spans in cases], "spans array<struct<start: int, end: int>>")
-    for spans, (joined, gaps) in zip(cases, rows.select(merged, columns.between_spans(F.lit([*range(50)]), merged)).collect()):
+    results = rows.select(merged, columns.between_spans(F.lit([*range(50)]), merged)).collect()
+    for spans, (joined, gaps) in zip(cases, results):
         covered = {at for span in spans for at in range(*span)}
         assert [at for span in joined for at in range(*span)] == sorted(covered)
         assert all(earlier.end < later.start for earlier, later in itertools.pairwise(joined))

@@ -25,7 +25,8 @@ BSD = next(template.wording for template in TEMPLATES if template.label == "bsd"
 
 def _base_columns(doc_id, text):
     words = tuple(bare_words(text))
-    found = [(at, label) for name, label in NAMES.items() for at in range(len(words)) if words[at : at + len(name)] == name]
+    places = range(len(words))
+    found = [(at, label) for name, label in NAMES.items() for at in places if words[at : at + len(name)] == name]
     starts = [at for at, _ in found]
     labels = ",".join(sorted({label for _, label in found}))
     return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
@@ -67,7 +68,8 @@ def test_notices_survive_comment_marks_and_edits_but_not_the_loss_of_a_key_phras
 
 
 def test_rarity_is_counted_in_documents_and_weighs_the_score(spark):
-    docs = documents(spark, [(1, "use use the work freely"), (2, "the"), (2, "the"), (3, None), (4, "use my work freely")])
+    rows = [(1, "use use the work freely"), (2, "the"), (2, "the"), (3, None), (4, "use my work freely")]
+    docs = documents(spark, rows)
     idf = inverse_document_frequencies(docs, {"the", "use", "work", "freely", "absent"})
     assert idf["absent"] > idf["use"] == idf["work"] > idf["the"] > 0
     scanned = scan_licenses(docs, [Template("own", "use the work freely", ("work freely",))]).collect()

@@ -39,8 +39,9 @@ def test_a_match_is_extended_both_ways_and_only_later_runs_go(spark):
         (3, "a\nb\nz\nd\ne"),
         (4, "p\nq\nr\n-\np\nq\nr"),
     ]
+    cut = remove_repeated_lines(documents(spark, rows))
     assert_same_rows(
-        remove_repeated_lines(documents(spark, rows)).select("doc_id", "text", "removed_runs.start", "removed_runs.end"),
+        cut.select("doc_id", "text", "removed_runs.start", "removed_runs.end"),
         [(*rows[0], [], []), (2, "x\n\n\ny", [2], [8]), (*rows[2], [], []), (4, "p\nq\nr\n-", [4], [7])],
     )
 

@@ -18,7 +18,7 @@ from stationflow.llm.tokens import ByteLevelEncoder, Chunks, default_tokenizer_p
 from tests.llm.support import assert_copes_with_columns_and_no_rows, documents, odd_rows, prose, read_rows
 from tests.support import assert_same_rows, grouped
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0᠎ 　aZé'1.漢", "'s", "'ll", "  ", "<|endoftext|>", "\U0001f6b2"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u180e\u2003\u3000aZé'1.漢", "'s", "'ll", "  ", "<|endoftext|>", "\U0001f6b2"]
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +90,8 @@ def test_sequences_are_assembled_in_order(spark, ids_of):
 
 def test_a_window_is_filled_with_documents_on_its_seeds_topic(spark):
     dice = random.Random(6)
-    rows = [(n, f"{prose(n, 20, 30)} " + " ".join(f"t{n % 12}w{dice.randrange(15)}" for _ in range(10))) for n in range(600)]
+    topical = [" ".join(f"t{n % 12}w{dice.randrange(15)}" for _ in range(10)) for n in range(600)]
+    rows = [(n, f"{prose(n, 20, 30)} {words}") for n, words in enumerate(topical)]
     pieces = packing.pack_documents(documents(spark, rows), window=512).collect()
     topics = grouped((piece.sequence_id, piece.doc_id % 12) for piece in pieces)
     assert sum(len(set(own)) == 1 for own in topics.values()) >= len(topics) - 12

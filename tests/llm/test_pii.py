@@ -61,9 +61,11 @@ def model(spark):
 
 def test_base_spans_are_exact_and_always_stay(spark, small_dir, tmp_path):
     dice = random.Random(8)
-    pieces = [*"@@..--  +()aé0", "\U0001f6b2", "a@b.c", "1.2", "255", "256", "0007", "4111 1111 1111 1111", "+49 30 12345"]
+    pieces = [*"@@..--  +()aé0", "\U0001f6b2", "a@b.c", "1.2", "255", "256", "0007"]
+    pieces += ["4111 1111 1111 1111", "+49 30 12345"]
     rows = [(20_000 + number, "".join(dice.choices(pieces, k=number % 40))) for number in range(1_500)]
-    rows += [row for row in odd_rows() if row[0] not in (None, 9008)] + read_rows(small_dir, "documents", "doc_id", "text")
+    rows += [row for row in odd_rows() if row[0] not in (None, 9008)]
+    rows += read_rows(small_dir, "documents", "doc_id", "text")
     result = plans.personal_data(spark, write_corpus(tmp_path, documents=[(*row, None, None, None) for row in rows]))
     found = {row.doc_id: row for row in result.collect()}
     assert len(found) == len(rows)

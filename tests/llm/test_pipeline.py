@@ -51,7 +51,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, story_
 
 
 def test_the_dedup_stages_match_brute_force_on_ordinary_documents(spark, small_dir):
-    docs, rows = spark.read.parquet(f"{small_dir}/documents.parquet"), read_rows(small_dir, "documents", "doc_id", "text")
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    rows = read_rows(small_dir, "documents", "doc_id", "text")
     cut = corpus_pipeline.cut_repeated_lines(spark, docs, small_dir).select("doc_id", "text")
     assert_same_rows(cut, [(doc_id, text) for doc_id, text, *_ in run_by_run(rows) if text.strip()])
     distinct = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_dir).select("doc_id")

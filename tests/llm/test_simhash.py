@@ -82,7 +82,8 @@ def test_tiles_of_crowded_buckets_lose_no_link(spark, ring, tile_rows):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose("base", 900)
-    rows = [(3, text), (2, text.upper()), (2, text.upper()), (2, f" {text}"), (None, text), (5, None), (6, ""), (None, "x")]
+    rows = [(3, text), (2, text.upper()), (2, text.upper()), (2, f" {text}"), (None, text)]
+    rows += [(5, None), (6, ""), (None, "x")]
     kept = drop_near_duplicates(documents(spark, rows)).collect()
     assert sorted((row.doc_id for row in kept), key=rank) == [2, 5, None] and set(map(tuple, kept)) <= set(rows)
 

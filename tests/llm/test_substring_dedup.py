@@ -56,7 +56,9 @@ def test_passages_at_the_limit_and_odd_rows(spark):
     _assert_exact(spark, rows + odd_rows())
 
 
-@pytest.mark.parametrize("min_words, extra_depth, group_suffixes", [(13, 3, 100_000), (6, 5, 12), (5, 0, 3), (1, 2, 50)])
+@pytest.mark.parametrize(
+    "min_words, extra_depth, group_suffixes", [(13, 3, 100_000), (6, 5, 12), (5, 0, 3), (1, 2, 50)]
+)
 def test_no_partitioning_or_depth_changes_the_result(spark, min_words, extra_depth, group_suffixes):
     dice, alphabet = random.Random(min_words), ["a", "a\x01", "ab"][: 2 if min_words > 10 else 3]
     crowded = prose("crowded", 15)

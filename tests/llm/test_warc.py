@@ -121,7 +121,8 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
 
 
 def test_fields_may_be_folded_repeated_and_in_any_case():
-    record = b"WARC/1.0\r\nwarc-concurrent-to: <a>\r\nWARC-Concurrent-To:<b>\r\n\tc\r\nCONTENT-LENGTH: 1\r\n\r\nx\r\n\r\n"
+    record = b"WARC/1.0\r\nwarc-concurrent-to: <a>\r\nWARC-Concurrent-To:<b>\r\n\tc\r\n"
+    record += b"CONTENT-LENGTH: 1\r\n\r\nx\r\n\r\n"
     assert list(decode_records(record)) == [({"warc-concurrent-to": ["<a>", "<b> c"], "content-length": ["1"]}, b"x")]
 
 
