@@ -29,12 +29,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines")
     marks = settle(winnow(keyed_texts(docs), min_lines, gram_lines))
-    shared = marks.groupBy("fingerprint").count().where("count > 1")
-    runs = _extend(marks.join(shared, "fingerprint", "left_semi"), min_lines)
-
+    # Both aggregates are written out, so that they are plain scans against which adaptive execution can split a
+    # fingerprint or a run with very many copies.
+    shared = settle(marks.groupBy("fingerprint").count().where("count > 1"))
+    runs = settle(_extend(marks.join(shared, "fingerprint", "left_semi"), min_lines))
     place = F.struct("rank", "run.start", "variant")
-    first = runs.groupBy("fingerprint", "content").agg(F.min(place).alias("first_place"))
-    later = runs.join(first, ["fingerprint", "content"]).where(place > F.col("first_place"))
+    first = settle(runs.groupBy("match").agg(F.min(place).alias("first_place")))
+    later = runs.join(first, "match").where(place > F.col("first_place"))
     return annotate_from(docs, later.groupBy(*ROW_KEY).agg(F.collect_set("run").alias("runs")), _cut)
 
 
@@ -76,8 +77,7 @@ def _extend(marks: DataFrame, min_lines: int) -> DataFrame:
     lines = F.col("lines")
     return marks.withColumn("lines", F.explode(extensions)).select(
         *ROW_KEY,
-        "fingerprint",
-        F.xxhash64(lines["hash"]).alias("content"),
+        F.xxhash64("fingerprint", lines["hash"]).alias("match"),
         span(lines[0]["number"], lines[min_lines - 1]["number"] + 1).alias("run"),
     )
 

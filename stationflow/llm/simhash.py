@@ -115,8 +115,11 @@ def near_links(fingerprints: DataFrame, ring: Ring, tile_rows: int) -> DataFrame
     """Edges (``node``, ``other``) that connect distinct fingerprints exactly as all near pairs would."""
     masks = np.array(ring.bucket_masks(), np.uint64).view(np.int64).tolist()
     buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    members = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
+    # A fixed number of tasks, because adaptive execution sees only bytes, and neither buckets nor comparisons.
+    tasks = shuffle_width(fingerprints)
+    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    members = spread.withColumn("bucket", F.explode(F.array(*buckets)))
+    shared = settle(members.groupBy("bucket").count().where("count > 1"))
 
     # A bucket is dealt out to lanes, and every two of its lanes meet in one tile.
     lanes = F.ceil(F.col("count") / tile_rows)
@@ -128,22 +131,24 @@ def near_links(fingerprints: DataFrame, ring: Ring, tile_rows: int) -> DataFrame
         .select("fingerprint", F.xxhash64("bucket", F.least(lane, other_lane), F.greatest(lane, other_lane)))
         .toDF("fingerprint", "tile")
     )
-    # A fixed number of tasks, because adaptive execution sees only the tiles' bytes and not their work.
-    dealt = tiles.repartition(shuffle_width(tiles), "tile").sortWithinPartitions("tile")
+    dealt = tiles.repartition(tasks, "tile").sortWithinPartitions("tile")
     return dealt.mapInArrow(partial(_span_tiles, ring=ring), "node long, other long")
 
 
 def _groups(docs: DataFrame, shingle_words: int, ring: Ring, tile_rows: int) -> DataFrame:
-    """Each row's key and ``fingerprint``, with the ``first`` key of its group."""
+    """Each row's key and ``fingerprint``, with the ``first`` key of its group.
+
+    Aggregates are written out before they are joined, so that adaptive execution can split a giant group.
+    """
     prints = settle(
         keyed_texts(docs).select(*ROW_KEY, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     )
-    distinct = prints.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY)).alias("first"))
+    distinct = settle(prints.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY)).alias("first")))
     both_ways = F.inline(F.expr("array(struct(node, other), struct(other AS node, node AS other))"))
     edges = settle(near_links(distinct, ring, tile_rows).select(both_ways).distinct())
     labelled = distinct.join(connected_components(edges).toDF("fingerprint", "label"), "fingerprint", "left")
     labelled = settle(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
-    firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
+    firsts = settle(labelled.groupBy("label").agg(F.min("first").alias("first")))
     return prints.join(labelled.drop("first").join(firsts, "label"), "fingerprint")
 
 

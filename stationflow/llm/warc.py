@@ -101,34 +101,36 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         return side.select("record_id", F.explode("concurrent_to").alias("named"))
 
     pairs = named_by(responses).toDF("capture", "record_id")
-    pairs = pairs.unionByName(named_by(requests).toDF("record_id", "capture"))
-    requested = requests.join(pairs, "record_id")
+    pairs = settle(pairs.unionByName(named_by(requests).toDF("record_id", "capture")).distinct())
     first_request = F.min_by(record, F.struct("date", "record_id")).alias("request")
-
-    notes = records.where("record_type = 'metadata'").select(F.explode("concurrent_to").alias("named"), "fields")
-    via_request = requested.groupBy(F.col("record_id").alias("named")).agg(F.min("capture").alias("capture"))
-    placed = notes.join(via_request, "named", "left")
-    fields = placed.select(F.coalesce("capture", "named").alias("capture"), F.explode("fields"))
-    metadata = settle(
-        fields.groupBy("capture", "key")
-        .agg(F.max("value").alias("value"))
-        .groupBy("capture")
-        .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("metadata"))
-    )
+    requested = requests.join(pairs, "record_id").groupBy("capture").agg(first_request)
 
     captures = responses.select(F.col("record_id").alias("capture"), "refers_to", record.alias("response"))
-    captures = captures.join(metadata, "capture", "left")
+    captures = captures.join(settle(_metadata(records, pairs)), "capture", "left")
     revisited = responses.select(F.col("refers_to").alias("capture")).distinct()
     originals = captures.join(revisited, "capture", "left_semi").dropDuplicates(["capture"])
+    # Written out, so that adaptive execution can split the revisits of a payload with very many copies.
+    originals = settle(originals.select("capture", F.struct("response", "metadata")).toDF("wanted", "found"))
     return (
-        captures.join(requested.groupBy("capture").agg(first_request), "capture", "left")
+        captures.join(requested, "capture", "left")
         # A response looks itself up and is turned down, so that null keys do not gather in one task.
         .withColumn("wanted", F.coalesce("refers_to", "capture"))
-        .join(originals.select("capture", F.struct("response", "metadata")).toDF("wanted", "found"), "wanted", "left")
+        .join(originals, "wanted", "left")
         .select("response", "request", "metadata", F.when(F.isnotnull("refers_to"), F.col("found")).alias("original"))
     )
 
 
+def _metadata(records: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The merged ``metadata`` of each ``capture``. ``pairs`` has the ``record_id`` of each capture's requests."""
+    notes = records.where("record_type = 'metadata'").select(F.explode("concurrent_to").alias("named"), "fields")
+    via_request = pairs.groupBy(F.col("record_id").alias("named")).agg(F.min("capture").alias("capture"))
+    placed = notes.join(via_request, "named", "left")
+    fields = placed.select(F.coalesce("capture", "named").alias("capture"), F.explode("fields"))
+    distinct = fields.groupBy("capture", "key").agg(F.max("value").alias("value"))
+    entries = F.collect_list(F.struct("key", "value"))
+    return distinct.groupBy("capture").agg(F.map_from_entries(entries).alias("metadata"))
+
+
 def _encode_capture(
     payload: bytes, page_id: int | None, url: str | None, identity: bytes, stored: bytes, date: str
 ) -> bytes:
