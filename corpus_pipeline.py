@@ -5,11 +5,13 @@ the last return exactly the columns of ``documents``; any other input columns ar
 Null ``lang``, ``source`` and ``n_chars`` are passed on, texts count whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.columns import SPACED_WORD
-from stationflow.llm.corpus import settle
+from stationflow.llm.corpus import freeing_shuffles
 from stationflow.llm.decontamination import find_contamination
 from stationflow.llm.line_dedup import remove_repeated_lines
 from stationflow.llm.packing import pack_documents
@@ -17,6 +19,9 @@ from stationflow.llm.quality import judge_quality, learn_quality_rules
 from stationflow.llm.simhash import drop_near_duplicates
 from stationflow.llm.tables import SCHEMAS, read_benchmark, read_documents, read_training_labels
 from stationflow.schemas import columns
+from stationflow.session import build_session
+from stationflow.storage.folders import Folder
+from stationflow.storage.scratch import scratch_folder, scratch_scope
 
 DOCUMENT_COLUMNS = columns(SCHEMAS["documents"])
 
@@ -75,8 +80,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's ``documents``. Each result is stored as Parquet in the shared folder."""
-    rows = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        rows = settle(stage(spark, rows, sf_dir))
-    return rows
+    """Apply the `STAGES` to the folder's ``documents``, keeping their results in the shared scratch folder."""
+    return spark.read.parquet(run_stages(spark, sf_dir, scratch_folder(spark).path))
+
+
+def run_stages(spark: SparkSession, data_dir: str, work_dir: str) -> str:
+    """Store each stage's result as Parquet below ``work_dir``, and return the path of the last.
+
+    Stages that an earlier run has finished there are not run again.
+    """
+    docs = read_documents(spark, data_dir)
+    for name, stage in STAGES:
+        place = Folder.at(spark, work_dir) / name
+        if not place.is_published():
+            with place.publishing() as attempt, scratch_scope(), freeing_shuffles(spark):
+                stage(spark, docs, data_dir).write.parquet(attempt.folder.path)
+        path = place.published().folder.path
+        docs = spark.read.parquet(path)
+    return path
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("work_dir", help="folder for the stages' results; a stopped run goes on there")
+    args = parser.parse_args()
+    print(run_stages(build_session("corpus pipeline"), args.data_dir, args.work_dir))
+
+
+if __name__ == "__main__":
+    main()

@@ -40,15 +40,14 @@ def indices(count: Column) -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, by a scan that doubles its reach in every step."""
 
-    def widen(partial: Column, step: Column) -> Column:
-        reach = F.pow(F.lit(2), step).cast("int")
+    def widen(partial: Column, reach: Column) -> Column:
         return F.transform(
             partial, lambda value, at: F.when(at < reach, value).otherwise(combine(partial[at - reach], value))
         )
 
     def scan(items: Column) -> Column:
         steps = F.ceil(F.log2(F.greatest(F.size(items), F.lit(1)))).cast("int")
-        return F.aggregate(indices(steps), items, widen)
+        return F.aggregate(F.transform(indices(steps), lambda step: F.pow(2, step).cast("int")), items, widen)
 
     return let(values, scan)
 

@@ -1,8 +1,9 @@
 """How operators tell rows apart, attach results to them, and store their intermediate steps."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.storage.scratch import materialize
@@ -54,14 +55,20 @@ def annotate_from(docs: DataFrame, findings: DataFrame, results: Callable[[Colum
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """`materialize` a step and free its shuffle files at once, so that the steps' disk needs do not add up."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    """`materialize` a step while `freeing_shuffles`."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, so that the steps' disk needs do not add up."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -1,9 +1,10 @@
 """Reads a corpus, under declared schemas, from a folder that holds one ``<table>.parquet`` per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.llm.training import is_held_out
-from stationflow.sources.tables import spread, table_path
+from stationflow.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,12 +16,12 @@ SCHEMAS = {
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, spread over the cores."""
-    return spread(_read(spark, data_dir, "documents"), "doc_id")
+    return _spread(_read(spark, data_dir, "documents"), "doc_id")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw web pages, spread over the cores."""
-    return spread(_read(spark, data_dir, "pages"), "page_id")
+    return _spread(_read(spark, data_dir, "pages"), "page_id")
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,5 +34,13 @@ def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "labels").where(~is_held_out())
 
 
+def _spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal the rows out if they lie in so few row groups that half of the cores would stay idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(scan.inputFiles()) > cores or 2 * scan.select(F.spark_partition_id()).distinct().count() > cores:
+        return scan
+    return scan.repartition(cores, key)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

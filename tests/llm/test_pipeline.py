@@ -3,11 +3,12 @@
 import pytest
 
 import corpus_pipeline
+from stationflow.llm.__main__ import PLANS, main
 from stationflow.llm.tables import SCHEMAS
 from tests.llm.support import odd_rows, prose, read_rows, with_clashing_columns, write_corpus
 from tests.llm.test_line_dedup import run_by_run
 from tests.llm.test_simhash import pair_by_pair
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import Crash, assert_same_rows, frame, rows_of
 
 SHARED_RUN = "\n".join(prose(f"line {number}", 20) for number in range(3))
 TEXTS = {
@@ -79,5 +80,23 @@ def test_stages_cope_with_odd_rows_clashing_columns_and_no_rows(spark, story_dir
     assert_same_rows(rows_of(result.select("doc_id")) + [(doc_id,) for doc_id in gone], [row[:1] for row in rows])
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, story_dir, tmp_path, monkeypatch):
+    def crash(*_):
+        raise Crash
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", corpus_pipeline.drop_contaminated), ("second", crash)])
+    with pytest.raises(Crash):
+        corpus_pipeline.run_stages(spark, story_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", crash), ("second", lambda _, docs, __: docs)])
+    result = spark.read.parquet(corpus_pipeline.run_stages(spark, story_dir, str(tmp_path)))
+    assert {row.doc_id for row in result.collect()} == TEXTS.keys() - {8}
+
+
+@pytest.mark.parametrize("plan", PLANS)
+def test_every_plan_runs_from_the_command_line_on_empty_tables(spark, tmp_path, plan):
+    main([plan, write_corpus(tmp_path), str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).isEmpty()
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
