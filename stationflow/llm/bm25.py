@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stationflow.llm.tasks import group_starts, ranges, text_batches
@@ -20,7 +21,6 @@ LENGTH_WEIGHT = 0.75
 BATCH_BYTES = 6 << 20
 
 _COUNT_BLOCKS = 16
-_TRIMMED = (string.whitespace + string.punctuation).encode()
 
 
 class TermCounts(NamedTuple):
@@ -49,7 +49,8 @@ class Statistics(NamedTuple):
 
 def count_terms(chunks: Chunks) -> TermCounts:
     """A term is the hash of a word without ASCII capitals and outer punctuation."""
-    hashes = np.array([zlib.crc32(chunk.strip(_TRIMMED).lower()) for chunk in chunks.distinct], np.int64) % TERMS
+    words = pc.ascii_lower(pc.ascii_trim(chunks.distinct.view(pa.string()), string.whitespace + string.punctuation))
+    hashes = np.fromiter(map(zlib.crc32, words.view(pa.binary()).to_numpy(False)), np.int64) % TERMS
     rows = np.repeat(np.arange(len(chunks.bounds) - 1) << TERM_BITS, np.diff(chunks.bounds))
     keys = np.sort(rows | hashes[chunks.which])
     firsts = group_starts(keys)

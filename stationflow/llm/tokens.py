@@ -1,9 +1,6 @@
 """Token ids of whole texts under a byte-level BPE tokenizer, computed once per distinct word."""
 
 import os
-import re
-from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +9,13 @@ import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 1 << 17
-LONG_CHUNK = 200
+CACHED_CHUNKS = 1_000_000
 
-# How byte-level BPE splits a text before it merges bytes.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# One Latin word after at most one blank, and how byte-level BPE splits that before it merges bytes.
+_PLAIN_CHUNK = r"\A[ \n]?[!-~\x{A1}-\x{24F}]{1,60}\z"
+_PLAIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
+# No plain chunk holds a tab, and the split above leaves each tab a token of its own.
+_SEPARATOR = "\t"
 # The UTF-8 of all white space beyond ASCII, as numbers. Older Unicode versions count U+180E too.
 _WIDE_SPACES = [int.from_bytes(c.encode()) for c in map(chr, range(128, 0x3001)) if c.isspace() or c == "\u180e"]
 
@@ -42,7 +41,7 @@ class Chunks:
         cuts = np.flatnonzero(opens)
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = chunks.dictionary_encode()
-        self.distinct = coded.dictionary.to_numpy(False)
+        self.distinct = coded.dictionary.cast(pa.binary())
         self.which = coded.indices.to_numpy()
         self.bounds = np.searchsorted(cuts, text_starts)
 
@@ -50,8 +49,8 @@ class Chunks:
 class ByteLevelEncoder:
     """Gives exactly the ids of a ``tokenizers`` definition, several times faster.
 
-    Short Latin chunks are merged by ``tiktoken`` under the same vocabulary. Anything on which the two libraries
-    could differ, that is newer Unicode and special tokens, goes to ``tokenizers`` itself.
+    New plain chunks are merged by ``tiktoken`` under the same vocabulary, all in one call. Anything on which the
+    two libraries could differ, such as newer Unicode and special tokens, goes to ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str):
@@ -63,25 +62,44 @@ class ByteLevelEncoder:
         self.id_type = np.min_scalar_type(tokenizer.get_vocab_size() - 1)
         as_bytes = _alphabet_to_bytes()
         ranks = {token.translate(as_bytes).encode("latin-1"): id_ for token, id_ in tokenizer.get_vocab(False).items()}
-        self._quick = tiktoken.Encoding("bytes", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-        self._unusual = re.compile("|".join([r"[^\x00-ɏ]", *added]))
-        self._packed_ids = lru_cache(CACHED_WORDS)(self._encode_chunk)
+        self._quick = tiktoken.Encoding("bytes", pat_str=_PLAIN_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, chunks: Chunks) -> pa.Array:
         """Each text's ids and then `END_OF_DOCUMENT`, as the bytes of an array of ``id_type``."""
-        packed = pa.array(map(self._packed_ids, chunks.distinct), pa.binary(), size=len(chunks.distinct))
-        by_text = pa.ListArray.from_arrays(chunks.bounds, packed.take(chunks.which))
+        by_text = pa.ListArray.from_arrays(chunks.bounds, self._ids_of(chunks.distinct).take(chunks.which))
         ending = np.array(END_OF_DOCUMENT, self.id_type).tobytes()
         return pc.binary_join_element_wise(pc.binary_join(by_text, pa.scalar(b"")), ending, b"")
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        text = chunk.decode(errors="replace")
-        if len(text) > LONG_CHUNK or self._unusual.search(text):
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            ids = self._quick.encode_ordinary(text)
-        return array(self.id_type.char, ids).tobytes()
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct chunks. The first `CACHED_CHUNKS` that are met are remembered."""
+        places = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(places < 0)
+        new = chunks.take(unknown)
+        is_plain = pc.match_substring_regex(new.view(pa.string()), _PLAIN_CHUNK).to_numpy(False)
+        for token in self._special:
+            is_plain &= ~pc.match_substring(new, token).to_numpy(False)
+
+        plain, others = new.filter(is_plain), new.filter(~is_plain)
+        places[np.append(unknown[is_plain], unknown[~is_plain])] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_plain(plain), self._encode_any(others)])
+        self._known = pa.concat_arrays([self._known, plain, others])[:CACHED_CHUNKS]
+        self._known_ids = ids[:CACHED_CHUNKS]
+        return ids.take(places)
+
+    def _encode_plain(self, chunks: pa.Array) -> pa.Array:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(chunks)], chunks.view(pa.string())), _SEPARATOR)
+        ids = self._quick.encode_to_numpy(joined[0].as_py() + _SEPARATOR)
+        is_separator = ids == self._quick.encode_single_token(_SEPARATOR)
+        offsets = np.append(0, (~is_separator).cumsum()[is_separator] * self.id_type.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_separator].astype(self.id_type))]
+        return pa.Array.from_buffers(pa.binary(), len(chunks), buffers)
+
+    def _encode_any(self, chunks: pa.Array) -> pa.Array:
+        texts = (chunk.decode(errors="replace") for chunk in chunks.to_pylist())
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        return pa.array([np.array(ids, self.id_type).tobytes() for ids in encoded], pa.binary())
 
 
 def _starts_of_white_space(data: bytes) -> np.ndarray:
