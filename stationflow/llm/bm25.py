@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationflow.llm.tasks import group_starts, ranges, text_batches
 from stationflow.llm.tokens import Chunks
@@ -21,6 +22,7 @@ LENGTH_WEIGHT = 0.75
 BATCH_BYTES = 6 << 20
 
 _COUNT_BLOCKS = 16
+_TABLES_PER_SUM = 1000
 
 
 class TermCounts(NamedTuple):
@@ -58,7 +60,7 @@ def count_terms(chunks: Chunks) -> TermCounts:
 
 
 def corpus_statistics(texts: DataFrame) -> Statistics:
-    """Count over every ``text``. Each task sends one table of fixed size, which is summed in blocks."""
+    """Count over every ``text``. Each task sends one table of fixed size, which is summed in blocks, in a tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 + TERMS, np.int64)
@@ -78,7 +80,10 @@ def corpus_statistics(texts: DataFrame) -> Statistics:
             yield _pack(sums)
 
     schema = "block long, counts binary"
-    blocks = texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect()
+    tables = texts.select("text").mapInArrow(count, schema)
+    branches = tables.withColumn("branch", F.floor(F.spark_partition_id() / _TABLES_PER_SUM))
+    partial_sums = branches.repartition("block", "branch").mapInArrow(add, schema)
+    blocks = partial_sums.repartition("block").mapInArrow(add, schema).collect()
     totals = np.concatenate([_unpack(counts) for _, counts in sorted(blocks)] or [np.zeros(2 + TERMS, np.int64)])
     return Statistics(int(totals[0]), int(totals[1]), totals[2:])
 
