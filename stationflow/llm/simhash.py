@@ -5,13 +5,13 @@ from some segment on, every chain of ``l`` consecutive segments holds at most ``
 Such a chain leaves most of its segments untouched, which gives the buckets. Inside a bucket, the chains' budgets
 prune the pairs before the full Hamming check.
 
-Copies share one fingerprint and are searched once. Crowded buckets are cut into tiles of bounded size, and a task
-returns only a forest that spans its links, never the links themselves.
+Copies share one fingerprint and are searched once. A crowded bucket is split again by the bits that it leaves
+open, so no work grows with the square of a group. A task returns only a forest that spans its links.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.columns import indices
 from stationflow.llm.corpus import LAST_RANK, ROW_KEY, keyed_texts, row_key, settle, shuffle_width
 from stationflow.llm.tasks import Words, batch_function, ranges, whole_groups
 from stationflow.operators.graphs import connected_components
@@ -76,29 +77,29 @@ class Ring:
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring(), tile_rows: int = 1024
+    docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring(), bucket_rows: int = 1024
 ) -> DataFrame:
     """For every row its ``doc_id``, `fingerprint` and ``component_id``: the least id that links lead to.
 
-    Fingerprints link within ``ring.max_distance`` bits. A task compares about twice ``tile_rows`` at a time.
+    Fingerprints link within ``ring.max_distance`` bits. Buckets of more than ``bucket_rows`` are split.
 
     Null and empty texts have the fingerprint 0, which links like any other. Texts of any length count whole.
     A row without an id links too, but names no group; a group of only such rows has a null id. Repeated rows
     are repeated in the result, and no rows give no rows. Other input columns are ignored.
     """
-    groups = _groups(docs, shingle_words, ring, tile_rows)
+    groups = _groups(docs, shingle_words, ring, bucket_rows)
     doc_id, component_id = (F.nullif(rank, F.lit(LAST_RANK)) for rank in (groups["rank"], groups["first.rank"]))
     return groups.select(doc_id.alias("doc_id"), "fingerprint", component_id.alias("component_id"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring(), tile_rows: int = 1024
+    docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring(), bucket_rows: int = 1024
 ) -> DataFrame:
     """Keep exactly one row, that with the least id, of each of `group_near_duplicates`' groups.
 
     Where rows tie in id, a hash of the text decides, and then the other columns do. All columns stay as they are.
     """
-    firsts = _groups(docs, shingle_words, ring, tile_rows).select("first.*").distinct()
+    firsts = _groups(docs, shingle_words, ring, bucket_rows).select("first.*").distinct()
     rows = docs.select(*row_key(), F.struct("*")).toDF(*ROW_KEY, "row").join(firsts, ROW_KEY, "left_semi")
     return rows.groupBy(*ROW_KEY).agg(F.min("row").alias("row")).select("row.*")
 
@@ -111,31 +112,43 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return batch_function(partial(_fingerprints, shingle_words=shingle_words), "long")(text)
 
 
-def near_links(fingerprints: DataFrame, ring: Ring, tile_rows: int) -> DataFrame:
+def near_links(fingerprints: DataFrame, ring: Ring, bucket_rows: int) -> DataFrame:
     """Edges (``node``, ``other``) that connect distinct fingerprints exactly as all near pairs would."""
-    masks = np.array(ring.bucket_masks(), np.uint64).view(np.int64).tolist()
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     # A fixed number of tasks, because adaptive execution sees only bytes, and neither buckets nor comparisons.
     tasks = shuffle_width(fingerprints)
+    masks = F.lit(np.array(ring.bucket_masks(), np.uint64).view(np.int64).tolist()).cast("array<long>")
     spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
-    members = spread.withColumn("bucket", F.explode(F.array(*buckets)))
-    shared = settle(members.groupBy("bucket").count().where("count > 1"))
-
-    # A bucket is dealt out to lanes, and every two of its lanes meet in one tile.
-    lanes = F.ceil(F.col("count") / tile_rows)
-    lane, other_lane = F.pmod(F.xxhash64("fingerprint"), lanes), F.col("other_lane")
-    tiles = (
-        members.join(shared, "bucket")
-        .withColumn("other_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        .where((lane != other_lane) | (lanes == 1))
-        .select("fingerprint", F.xxhash64("bucket", F.least(lane, other_lane), F.greatest(lane, other_lane)))
-        .toDF("fingerprint", "tile")
-    )
-    dealt = tiles.repartition(tasks, "tile").sortWithinPartitions("tile")
-    return dealt.mapInArrow(partial(_span_tiles, ring=ring), "node long, other long")
+    levels = _small_buckets(spread.withColumn("mask", F.explode(masks)), ring.max_distance, bucket_rows)
+    dealt = reduce(DataFrame.union, levels).repartition(tasks, "bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(partial(_span_buckets, ring=ring), "node long, other long")
+
 
+def _small_buckets(masked: DataFrame, max_distance: int, bucket_rows: int) -> Iterator[DataFrame]:
+    """Level by level, the members of the buckets that hold from 2 to ``bucket_rows`` fingerprints.
 
-def _groups(docs: DataFrame, shingle_words: int, ring: Ring, tile_rows: int) -> DataFrame:
+    A crowded bucket's open bits are cut into one more part than may differ, so a near pair agrees in some part.
+    Ten open bits leave room for only 1,024 distinct members, so a handful of levels is enough for any corpus.
+    """
+    mask, parts = F.col("mask"), max_distance + 1
+    open_bits = F.expr(f"filter(transform(sequence(0, {BITS - 1}), at -> 1L << at), bit -> bit & mask = 0)")
+
+    def with_part(part: Column) -> Column:
+        return F.aggregate(F.filter(open_bits, lambda _, nth: nth % parts == part), mask, lambda a, b: a.bitwiseOR(b))
+
+    finer_masks = F.transform(indices(F.lit(parts)), with_part)
+    is_crowded = (F.col("count") > bucket_rows) & (BITS - F.bit_count(mask) >= parts)
+    while True:
+        members = masked.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & mask)"))
+        shared = settle(members.groupBy("bucket", mask).count().where("count > 1"))
+        yield members.drop("mask").join(shared.where(~is_crowded), "bucket", "left_semi")
+        crowded = shared.where(is_crowded).select("bucket", finer_masks.alias("finer"))
+        if crowded.isEmpty():
+            return
+        split = members.join(crowded, "bucket").select("fingerprint", F.explode("finer").alias("mask"))
+        masked = settle(split.distinct())
+
+
+def _groups(docs: DataFrame, shingle_words: int, ring: Ring, bucket_rows: int) -> DataFrame:
     """Each row's key and ``fingerprint``, with the ``first`` key of its group.
 
     Aggregates are written out before they are joined, so that adaptive execution can split a giant group.
@@ -145,7 +158,7 @@ def _groups(docs: DataFrame, shingle_words: int, ring: Ring, tile_rows: int) ->
     )
     distinct = settle(prints.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY)).alias("first")))
     both_ways = F.inline(F.expr("array(struct(node, other), struct(other AS node, node AS other))"))
-    edges = settle(near_links(distinct, ring, tile_rows).select(both_ways).distinct())
+    edges = settle(near_links(distinct, ring, bucket_rows).select(both_ways).distinct())
     labelled = distinct.join(connected_components(edges).toDF("fingerprint", "label"), "fingerprint", "left")
     labelled = settle(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
     firsts = settle(labelled.groupBy("label").agg(F.min("first").alias("first")))
@@ -169,15 +182,15 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(prints.view(np.int64))
 
 
-def _span_tiles(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the next, the one after that and so on, in all tiles of a batch at once."""
-    for batch in whole_groups(batches, "tile"):
-        tile, prints = batch["tile"].to_numpy(), batch["fingerprint"].to_numpy()
+def _span_buckets(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
+    """Compare each row with the next, the one after that and so on, in all buckets of a batch at once."""
+    for batch in whole_groups(batches, "bucket"):
+        bucket, prints = batch["bucket"].to_numpy(), batch["fingerprint"].to_numpy()
         nodes, node_of = np.unique(prints, return_inverse=True)
         root = np.arange(len(nodes))
-        tile_end = np.searchsorted(tile, tile, side="right")
-        rows, step = np.arange(len(tile)), 1
-        while len(rows := rows[rows + step < tile_end[rows]]):
+        bucket_end = np.searchsorted(bucket, bucket, side="right")
+        rows, step = np.arange(len(bucket)), 1
+        while len(rows := rows[rows + step < bucket_end[rows]]):
             apart = rows[root[node_of[rows]] != root[node_of[rows + step]]]
             differences = (prints[apart] ^ prints[apart + step]).view(np.uint64)
             viable = ring.has_viable_chain(differences)

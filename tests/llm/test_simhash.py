@@ -69,13 +69,13 @@ def test_chains_prune_pairs_that_a_single_equal_segment_lets_through():
     assert Ring().has_viable_chain(differences).mean() < 0.001
 
 
-@pytest.mark.parametrize("ring, tile_rows", [(Ring(), 1_024), (Ring(), 16), (Ring(5, 8, 4), 50)])
-def test_tiles_of_crowded_buckets_lose_no_link(spark, ring, tile_rows):
+@pytest.mark.parametrize("ring, bucket_rows", [(Ring(), 1_024), (Ring(), 16), (Ring(5, 8, 4), 50)])
+def test_splitting_crowded_buckets_loses_no_link(spark, ring, bucket_rows):
     dice, prints = random.Random(10), [0, 2**64 - 1]
     for _ in range(700):
         prints.append(dice.choice(prints) ^ sum(1 << bit for bit in dice.sample([*range(20), 63], dice.randint(2, 7))))
     signed = np.array(list(set(prints)), np.uint64).view(np.int64).tolist()
-    links = near_links(frame(spark, "fingerprint bigint", [(value,) for value in signed]), ring, tile_rows).collect()
+    links = near_links(frame(spark, "fingerprint bigint", [(value,) for value in signed]), ring, bucket_rows).collect()
     pairs = [(node % 2**simhash.BITS, other % 2**simhash.BITS) for node, other in links]
     assert _components(prints, pairs) == _by_all_pairs(prints, ring.max_distance)
 
