@@ -14,9 +14,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.llm.columns import merge_spans, span
 from stationflow.llm.corpus import ROW_KEY, settle
-from stationflow.llm.tasks import Words, group_starts, scramble, text_batches
+from stationflow.llm.tasks import Words, group_starts, pack_span, scramble, text_batches
 
 _SEEDS = "rank long, variant int, start int, end int, seed long, shared boolean"
 _STRETCHES = "rank long, variant int, start int, end int, text string"
@@ -31,12 +30,17 @@ def shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     same_seed = Window.partitionBy("seed")
     shared = F.col("shared") | (F.min("rank").over(same_seed) < F.max("rank").over(same_seed))
     suspects = seeds.withColumn("shared", shared).where("shared")
-    starts = merge_spans(F.collect_set(span(F.col("start"), F.col("end"))))
-    marked = texts.join(settle(suspects.groupBy(*ROW_KEY).agg(starts.alias("starts"))), ROW_KEY)
+    marked = texts.join(settle(spans_by_document(suspects)), ROW_KEY)
     stretches = marked.mapInArrow(partial(_cut_out, window=window), _STRETCHES)
     return stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
+def spans_by_document(spans: DataFrame) -> DataFrame:
+    """Each key's distinct ``spans``. They are scattered over all tasks, so combining them early would not pay."""
+    narrow = spans.select(*ROW_KEY, pack_span().alias("span")).repartition(*ROW_KEY)
+    return narrow.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("spans"))
+
+
 def _least_seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Each chosen ``seed``, with the range of the starts of the windows that chose it."""
     seed_words = (window + 1) // 2
@@ -77,8 +81,8 @@ def _combine(seeds: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         words = Words(batch["text"])
-        starts, rows = batch["starts"].flatten(), batch["starts"].value_parent_indices().to_numpy()
-        start, end = starts.field("start").to_numpy(), starts.field("end").to_numpy() + (window - 1)
+        rows, start, end = words.runs(words.covered_by(batch["spans"]))
+        end += window - 1
         text = pa.array(words.phrases(words.bounds[rows] + start, words.bounds[rows] + end), pa.binary())
         keys = {name: batch[name].take(rows) for name in ROW_KEY}
         yield pa.record_batch({**keys, "start": start, "end": end, "text": text.view(pa.string())})

@@ -19,20 +19,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.columns import merge_spans, span
 from stationflow.llm.corpus import ROW_KEY, annotate_from, keyed_texts, settle, shuffle_width, whole_text
-from stationflow.llm.stretches import shared_stretches
-from stationflow.llm.tasks import Words, row_function, scramble, text_batches, whole_groups
+from stationflow.llm.stretches import shared_stretches, spans_by_document
+from stationflow.llm.tasks import Words, batch_function, scramble, text_batches, whole_groups
 
 MAX_GROUPS = 200_000
 SAMPLES_PER_GROUP = 64
 
 # The wave of the suffixes that no prefix can split into groups.
 _CROWDED = -1
-_SUFFIXES = "rank long, variant int, start int, group long, left long, suffix binary"
+_SUFFIXES = "rank long, variant int, start int, group long, left long, head binary, tail binary"
 _REPEATS = "rank long, variant int, start int, end int"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
@@ -61,15 +60,14 @@ def remove_repeated_passages(
     stretches = settle(shared_stretches(keyed_texts(docs), min_words))
 
     # Equal stretches would be equal leaves, so only those of the earliest document enter the tree.
-    earliest = stretches.groupBy("digest").agg(F.min("rank").alias("earliest"))
-    compared = stretches.join(earliest, "digest")
-    copies = compared.where("rank > earliest").select(*ROW_KEY, "start", "end")
-    originals = settle(compared.where("rank = earliest").select(*ROW_KEY, "start", "end", "text"))
-    repeats = later_repeats(originals, Tree(min_words, min_words + extra_depth), group_suffixes, waves)
+    earliest = settle(stretches.groupBy("digest").agg(F.min("rank").alias("earliest")))
+    original_text = F.when(F.col("rank") == F.col("earliest"), F.col("text")).alias("text")
+    compared = settle(stretches.join(earliest, "digest").select(*ROW_KEY, "start", "end", original_text))
+    tree = Tree(min_words, min_words + extra_depth)
+    repeats = later_repeats(compared.where("text IS NOT NULL"), tree, group_suffixes, waves)
 
-    spans = F.collect_set(span(F.col("start"), F.col("end")))
-    removed = copies.unionByName(repeats).groupBy(*ROW_KEY).agg(merge_spans(spans).alias("removed"))
-    return annotate_from(docs, settle(removed), _cut)
+    removed = settle(spans_by_document(compared.where("text IS NULL").drop("text").unionByName(repeats)))
+    return annotate_from(docs, removed, lambda spans: batch_function(_cut, _CUT)(whole_text(), spans))
 
 
 def later_repeats(stretches: DataFrame, tree: Tree, group_suffixes: int, waves: int = 1) -> DataFrame:
@@ -83,7 +81,7 @@ def later_repeats(stretches: DataFrame, tree: Tree, group_suffixes: int, waves:
         return stretches.mapInArrow(partial(_suffixes, tree=tree, plan=plan, wave=wave, waves=waves), _SUFFIXES)
 
     def subtree_repeats(wave: int) -> DataFrame:
-        groups = suffixes(wave).repartition(tasks, "group").sortWithinPartitions("group", "suffix")
+        groups = suffixes(wave).repartition(tasks, "group").sortWithinPartitions("group", "head", "tail")
         return settle(groups.mapInArrow(partial(_read_subtrees, tree=tree), _REPEATS))
 
     repeats = reduce(DataFrame.unionByName, map(subtree_repeats, range(waves)))
@@ -121,7 +119,10 @@ def plan_prefixes(stretches: DataFrame, tree: Tree, group_suffixes: int) -> tupl
 def _suffixes(
     batches: Iterator[pa.RecordBatch], tree: Tree, plan: Broadcast, wave: int, waves: int
 ) -> Iterator[pa.RecordBatch]:
-    """The suffixes of one wave, each with the ``group`` of its shortest prefix that is rare enough."""
+    """The suffixes of one wave, each with the ``group`` of its shortest prefix that is rare enough.
+
+    The ``head`` leads down to the depth from which nodes count, and the ``tail`` on to the tree's end.
+    """
     for batch in text_batches(batches, 1 << 19):
         words = Words(batch["text"])
         hashes, remaining = words.hashes(), words.remaining()
@@ -138,9 +139,9 @@ def _suffixes(
         starts, group = starts[in_wave], group[in_wave]
         rows = words.row[starts]
         offsets = starts - words.bounds[rows]
-        ends = starts + np.minimum(remaining[starts], tree.min_words if wave == _CROWDED else tree.max_words)
-        # The closing space makes suffixes with the same first words sort next to each other.
-        suffixes = pc.binary_join_element_wise(pa.array(words.phrases(starts, ends), pa.binary()), b"", b" ")
+        middles, ends = starts + tree.min_words, starts + np.minimum(remaining[starts], tree.max_words)
+        # The closing space makes tails with the same first words sort next to each other.
+        tails = pc.binary_join_element_wise(pa.array(words.phrases(middles, ends), pa.binary()), b"", b" ")
         yield pa.record_batch(
             {
                 "rank": batch["rank"].take(rows),
@@ -148,7 +149,8 @@ def _suffixes(
                 "start": (batch["start"].to_numpy()[rows] + offsets).astype(np.int32),
                 "group": group.view(np.int64),
                 "left": np.where((offsets > 0) & in_subtree[starts - 1], hashes[starts - 1], 0).view(np.int64),
-                "suffix": suffixes,
+                "head": pa.array(words.phrases(starts, middles), pa.binary()),
+                "tail": tails,
             }
         )
 
@@ -157,7 +159,7 @@ def _read_subtrees(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa
     """Visit the deep nodes level by level. The leaves under a node are a run of sorted suffixes."""
     for batch in whole_groups(batches, "group"):
         rank, left = batch["rank"].to_numpy(), batch["left"].to_numpy()
-        in_common = _words_in_common(batch["suffix"], tree.max_words)
+        in_common = _words_in_common(batch["head"], batch["tail"], tree)
         repeat_length = np.zeros(len(rank), np.int32)
         for depth in range(tree.min_words, tree.max_words + 1):
             opens_node = in_common < depth
@@ -170,35 +172,38 @@ def _read_subtrees(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa
         yield found.filter(repeat_length > 0)
 
 
-def _words_in_common(suffixes: pa.Array, max_words: int) -> np.ndarray:
-    """How many first words each suffix shares with the one before it."""
-    words = Words(suffixes.view(pa.string()))
-    firsts, lengths = words.bounds[:-1], np.diff(words.bounds)
-    in_common = np.zeros(len(suffixes), np.int32)
-    rows = np.arange(1, len(suffixes))
-    for depth in range(max_words):
-        rows = rows[np.minimum(lengths[rows], lengths[rows - 1]) > depth]
-        own, previous = (words.values.take(firsts[side] + depth) for side in (rows, rows - 1))
-        rows = rows[pc.equal(own, previous).to_numpy(False)]
-        in_common[rows] += 1
+def _words_in_common(heads: pa.Array, tails: pa.Array, tree: Tree) -> np.ndarray:
+    """How many first words each suffix shares with the one before it; 0 if those are too few to count."""
+    rows = 1 + np.flatnonzero(pc.equal(heads[1:], heads[:-1]).to_numpy(False))
+    in_common = np.zeros(len(heads), np.int32)
+    in_common[rows] = tree.min_words
+    sides = [Words(tails.take(rows - back).view(pa.string())) for back in (0, 1)]
+    pairs, lengths = np.arange(len(rows)), np.minimum(*(np.diff(side.bounds) for side in sides))
+    for step in range(tree.max_words - tree.min_words):
+        pairs = pairs[lengths[pairs] > step]
+        pairs = pairs[pc.equal(*(side.values.take(side.bounds[pairs] + step) for side in sides)).to_numpy(False)]
+        in_common[rows[pairs]] += 1
     return in_common
 
 
 def _crowded_repeats(suffixes: DataFrame, tree: Tree) -> DataFrame:
     """A prefix that is still too common at full depth is a deep node itself, whose leaves no task could hold."""
-    earliest = suffixes.groupBy("suffix").agg(F.min("rank").alias("earliest"))
-    later = suffixes.join(settle(earliest), "suffix").where("rank > earliest")
-    return later.select(*ROW_KEY, "start", (F.col("start") + tree.min_words).alias("end"))
-
-
-def _cut(removed: Column) -> Column:
-    def cut(text: bytes, spans: list[dict] | None) -> dict:
-        words, spans = text.split(), spans or []
-        kept, position = [], 0
-        for passage in spans:
-            kept += words[position : passage["start"]]
-            position = passage["end"]
-        kept += words[position:]
-        return {"text": b" ".join(kept), "n_words": len(words), "n_removed": len(words) - len(kept), "removed": spans}
-
-    return row_function(cut, _CUT)(whole_text().cast("binary"), removed)
+    earliest = settle(suffixes.groupBy("head").agg(F.min("rank").alias("earliest")))
+    later = suffixes.join(earliest, "head").where("rank > earliest")
+    return settle(later.select(*ROW_KEY, "start", (F.col("start") + tree.min_words).alias("end")))
+
+
+def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+    words = Words(texts)
+    is_removed = words.covered_by(spans)
+    kept_bounds = np.append(0, (~is_removed).cumsum())[words.bounds]
+    kept = pa.ListArray.from_arrays(kept_bounds, words.values.filter(~is_removed).view(pa.string()))
+    rows, *ends = words.runs(is_removed)
+    passages = pa.StructArray.from_arrays(ends, ["start", "end"])
+    results = {
+        "text": pc.binary_join(kept, " "),
+        "n_words": np.diff(words.bounds),
+        "n_removed": np.diff(words.bounds - kept_bounds),
+        "removed": pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), passages),
+    }
+    return pa.StructArray.from_arrays(list(results.values()), list(results))

@@ -83,6 +83,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def pack_span() -> Column:
+    """A row's ``start`` and ``end`` as one number, of which sets are much cheaper to gather than of structs."""
+    return F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+
+
 class Words:
     """The words, between ASCII white space, of some non-null texts, numbered through all of them.
 
@@ -109,6 +114,21 @@ class Words:
         distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
         return distinct[coded.indices.to_numpy()]
 
+    def covered_by(self, spans: pa.ListArray) -> np.ndarray:
+        """Whether each word lies in one of its text's ``spans``, given as `pack_span` numbers or as null."""
+        packed = spans.flatten().to_numpy()
+        first_word = np.repeat(self.bounds[:-1], spans.value_lengths().fill_null(0).to_numpy())
+        opened = np.bincount(first_word + (packed >> 32), minlength=len(self) + 1)
+        closed = np.bincount(first_word + (packed & 0xFFFFFFFF), minlength=len(self) + 1)
+        return (opened - closed).cumsum()[:-1] > 0
+
+    def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each longest run of marked words within a text: that text, and the run's start and end in it."""
+        goes_on = marked & np.roll(marked, -1) & (self.remaining() > 1)
+        starts, lasts = np.flatnonzero(marked & ~np.roll(goes_on, 1)), np.flatnonzero(marked & ~goes_on)
+        rows = self.row[starts]
+        return rows, (starts - self.bounds[rows]).astype(np.int32), (lasts + 1 - self.bounds[rows]).astype(np.int32)
+
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """For each range of words, those words joined by one space."""
         everything = pa.ListArray.from_arrays([0, len(self)], self.values)
