@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from stationflow.llm.corpus import ROW_KEY, settle
 from stationflow.llm.tasks import Words, group_starts, pack_span, scramble, text_batches
 
+REMEMBERED_SEEDS = 50_000
+
 _SEEDS = "rank long, variant int, start int, end int, seed long, shared boolean"
 _STRETCHES = "rank long, variant int, start int, end int, text string"
 
@@ -43,7 +45,7 @@ def spans_by_document(spans: DataFrame) -> DataFrame:
 
 def _least_seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Each chosen ``seed``, with the range of the starts of the windows that chose it."""
-    seed_words = (window + 1) // 2
+    seed_words, sent = (window + 1) // 2, np.empty(0, np.uint64)
     for batch in text_batches(batches):
         words = Words(batch["text"])
         starts = np.flatnonzero(words.remaining() >= window)
@@ -57,7 +59,7 @@ def _least_seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         rows = words.row[starts[firsts]]
         offsets = starts[firsts] - words.bounds[rows]
         rank = batch["rank"].to_numpy()[rows]
-        seed, shared = _combine(grams[chosen[firsts]], rank)
+        seed, shared, sent = _combine(grams[chosen[firsts]], rank, sent)
         yield pa.record_batch(
             {
                 "rank": rank,
@@ -70,12 +72,16 @@ def _least_seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         )
 
 
-def _combine(seeds: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pass all seeds that repeat within the batch, and salt all but one of each, so that none can crowd a task."""
-    _, first, same, counts = np.unique(seeds, return_index=True, return_inverse=True, return_counts=True)
+def _combine(seeds: np.ndarray, rank: np.ndarray, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pass the seeds that repeat within this task, and salt all but the first of each, so that none crowds another.
+
+    Returns the seeds, whether each has passed, and the repeating seeds that have now been ``sent`` unsalted.
+    """
+    distinct, first, same, counts = np.unique(seeds, return_index=True, return_inverse=True, return_counts=True)
+    is_new = ~np.isin(distinct, sent, assume_unique=True)
     salted = scramble(seeds ^ scramble(rank) ^ np.arange(len(seeds), dtype=np.uint64))
-    salted[first] = seeds[first]
-    return salted, counts[same] > 1
+    salted[first[is_new]] = distinct[is_new]
+    return salted, ((counts > 1) | ~is_new)[same], np.append(sent, distinct[is_new & (counts > 1)])[:REMEMBERED_SEEDS]
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ The tree is partitioned vertically, as by Mansour, Allam, Skiadopoulos and Kalni
 
 1. A sieve sets aside suffixes that cannot lie under a deep node; see `shared_stretches`.
 2. A prefix that too many suffixes share is lengthened, word by word, until each group fits into memory.
-3. The groups are sorted, a share of them at a time. The words that neighbours have in common then describe its subtree.
+3. Each group is sorted. The words that neighbours have in common then describe its subtree.
 4. Internal nodes that are deep enough and have different words to their left are the maximal repeats. Their
    leaves outside the earliest document are cut from the texts.
 
@@ -28,6 +28,7 @@ from stationflow.llm.tasks import Words, batch_function, scramble, text_batches,
 
 MAX_GROUPS = 200_000
 SAMPLES_PER_GROUP = 64
+SUFFIXES_PER_BATCH = 20_000
 
 # The wave of the suffixes that no prefix can split into groups.
 _CROWDED = -1
@@ -123,36 +124,45 @@ def _suffixes(
 
     The ``head`` leads down to the depth from which nodes count, and the ``tail`` on to the tree's end.
     """
-    for batch in text_batches(batches, 1 << 19):
+    for batch in text_batches(batches):
         words = Words(batch["text"])
         hashes, remaining = words.hashes(), words.remaining()
-        starts = np.flatnonzero(remaining >= tree.min_words)
-        group, unsettled = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
-        for depth in range(tree.min_words):
-            group[unsettled] = longer = scramble(group[unsettled] ^ hashes[starts[unsettled] + depth])
-            unsettled[unsettled] = np.searchsorted(plan.value, longer, "right") > np.searchsorted(plan.value, longer)
-
+        group, in_subtree = _shortest_rare_prefixes(hashes, remaining, tree, plan.value)
         # A repeat must not count on its left extension where that has no subtree to report it.
-        in_subtree = np.zeros(len(words), bool)
-        in_subtree[starts] = ~unsettled
-        in_wave = np.where(unsettled, _CROWDED, group.view(np.int64) % waves) == wave
-        starts, group = starts[in_wave], group[in_wave]
-        rows = words.row[starts]
-        offsets = starts - words.bounds[rows]
-        middles, ends = starts + tree.min_words, starts + np.minimum(remaining[starts], tree.max_words)
-        # The closing space makes tails with the same first words sort next to each other.
-        tails = pc.binary_join_element_wise(pa.array(words.phrases(middles, ends), pa.binary()), b"", b" ")
-        yield pa.record_batch(
-            {
-                "rank": batch["rank"].take(rows),
-                "variant": batch["variant"].take(rows),
-                "start": (batch["start"].to_numpy()[rows] + offsets).astype(np.int32),
-                "group": group.view(np.int64),
-                "left": np.where((offsets > 0) & in_subtree[starts - 1], hashes[starts - 1], 0).view(np.int64),
-                "head": pa.array(words.phrases(starts, middles), pa.binary()),
-                "tail": tails,
-            }
-        )
+        left = np.roll(np.where(in_subtree & (remaining > 1), hashes, 0), 1).view(np.int64)
+        wave_of = np.where(in_subtree, group % waves, _CROWDED)
+        in_wave = np.flatnonzero((remaining >= tree.min_words) & (wave_of == wave))
+
+        for first in range(0, len(in_wave), SUFFIXES_PER_BATCH):
+            starts = in_wave[first : first + SUFFIXES_PER_BATCH]
+            middles, ends = starts + tree.min_words, starts + np.minimum(remaining[starts], tree.max_words)
+            stretch = batch.select([*ROW_KEY, "start"]).take(words.row[starts])
+            tails = pa.array(words.phrases(middles, ends), pa.binary())
+            yield pa.record_batch(
+                {
+                    "rank": stretch["rank"],
+                    "variant": stretch["variant"],
+                    "start": (stretch["start"].to_numpy() + starts - words.bounds[words.row[starts]]).astype(np.int32),
+                    "group": group[starts],
+                    "left": left[starts],
+                    "head": pa.array(words.phrases(starts, middles), pa.binary()),
+                    # The closing space makes tails with the same first words sort next to each other.
+                    "tail": pc.binary_join_element_wise(tails, b"", b" "),
+                }
+            )
+
+
+def _shortest_rare_prefixes(
+    hashes: np.ndarray, remaining: np.ndarray, tree: Tree, too_common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the hash of the first prefix from there that is not too common, and whether there is one."""
+    prefix, is_rare = np.zeros_like(hashes), remaining >= tree.min_words
+    starts = np.flatnonzero(is_rare)
+    for depth in range(tree.min_words):
+        prefix[starts] = longer = scramble(prefix[starts] ^ hashes[starts + depth])
+        starts = starts[np.searchsorted(too_common, longer, "right") > np.searchsorted(too_common, longer)]
+    is_rare[starts] = False
+    return prefix.view(np.int64), is_rare
 
 
 def _read_subtrees(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordBatch]:

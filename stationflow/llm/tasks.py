@@ -1,6 +1,7 @@
 """Helpers for the Arrow batches inside tasks, which keep a task's memory bounded whatever its partition holds."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -131,9 +132,13 @@ class Words:
 
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """For each range of words, those words joined by one space."""
-        everything = pa.ListArray.from_arrays([0, len(self)], self.values)
-        joined = pc.binary_join(everything, pa.scalar(b" "))[0].as_py()
-        offsets = np.append(0, (pc.binary_length(self.values).to_numpy() + 1).cumsum())
+        joined, offsets = self._joined
         firsts = offsets[starts]
         lasts = np.maximum(offsets[ends] - 1, firsts)
         return [joined[first:last] for first, last in zip(firsts.tolist(), lasts.tolist(), strict=True)]
+
+    @cached_property
+    def _joined(self) -> tuple[bytes, np.ndarray]:
+        everything = pa.ListArray.from_arrays([0, len(self)], self.values)
+        offsets = np.append(0, (pc.binary_length(self.values).to_numpy() + 1).cumsum())
+        return pc.binary_join(everything, pa.scalar(b" "))[0].as_py(), offsets
