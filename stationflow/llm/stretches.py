@@ -38,9 +38,15 @@ def shared_stretches(texts: DataFrame, window: int) -> DataFrame:
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
-    """Each key's distinct ``spans``. They are scattered over all tasks, so combining them early would not pay."""
-    narrow = spans.select(*ROW_KEY, pack_span().alias("span")).repartition(*ROW_KEY)
-    return narrow.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("spans"))
+    """Each key's ``spans``. Those that overlap or touch are joined first, in one sorted pass, which leaves few."""
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    swept = spans.withColumns(
+        {"first": F.min("start").over(so_far), "end": F.max("end").over(so_far), "next": F.lead("start").over(in_order)}
+    )
+    closing = swept.where("next IS NULL OR next > end")
+    joined = closing.withColumn("start", F.coalesce(F.lag("next").over(in_order), "first"))
+    return joined.groupBy(*ROW_KEY).agg(F.collect_list(pack_span()).alias("spans"))
 
 
 def _least_seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -74,7 +74,6 @@ def remove_repeated_passages(
 def later_repeats(stretches: DataFrame, tree: Tree, group_suffixes: int, waves: int = 1) -> DataFrame:
     """Each occurrence of a maximal repeat outside the earliest document that has it."""
     tasks = shuffle_width(stretches)
-    stretches = stretches.repartition(tasks, *ROW_KEY, "start")
     too_common, any_crowded = plan_prefixes(stretches, tree, group_suffixes)
     plan = stretches.sparkSession.sparkContext.broadcast(too_common)
 
