@@ -12,14 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.tasks import group_starts, ranges, text_batches
+from stationflow.llm.tasks import BATCH_BYTES, group_starts, ranges, text_batches
 from stationflow.llm.tokens import Chunks
 
 TERM_BITS = 20
 TERMS = 1 << TERM_BITS
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
-BATCH_BYTES = 6 << 20
 
 _COUNT_BLOCKS = 16
 _TABLES_PER_SUM = 1000

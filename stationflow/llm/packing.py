@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm import bm25
 from stationflow.llm.corpus import shuffle_width, whole_text
-from stationflow.llm.tasks import group_starts, scramble, text_batches
+from stationflow.llm.tasks import BATCH_BYTES, group_starts, prefer_small_batches, scramble, text_batches
 from stationflow.llm.tokens import ByteLevelEncoder, Chunks, default_tokenizer_path
 
 MIN_WORDS_PER_TASK = 500_000
@@ -57,6 +57,7 @@ def pack_documents(
     is packed, whatever its id and however often it occurs; ties go to the earlier document of the shard. No rows
     give no rows, and other columns are ignored. A task that is run again makes the same sequences.
     """
+    prefer_small_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     statistics = bm25.corpus_statistics(texts)
@@ -91,7 +92,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _analyse(batches: Iterator[pa.RecordBatch], definition: Broadcast, shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Each document's route, ids and postings."""
     statistics, encoder, urgency = bm25.Statistics(*shared.value), None, None
-    for batch in text_batches(batches, bm25.BATCH_BYTES):
+    for batch in text_batches(batches, BATCH_BYTES):
         if encoder is None:
             encoder, urgency = ByteLevelEncoder(definition.value), _urgency(statistics)
         chunks = Chunks(batch["text"])
@@ -109,6 +110,7 @@ def _analyse(batches: Iterator[pa.RecordBatch], definition: Broadcast, shared: B
                 "postings": [own.tobytes() for own in np.split(postings, bounds)],
             }
         )
+        pa.default_memory_pool().release_unused()
 
 
 def _urgency(statistics: bm25.Statistics) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.corpus import ROW_KEY, settle
-from stationflow.llm.tasks import Words, group_starts, pack_span, scramble, text_batches
+from stationflow.llm.tasks import Words, group_starts, pack_span, prefer_small_batches, scramble, text_batches
 
 REMEMBERED_SEEDS = 50_000
 
@@ -28,6 +28,7 @@ def shared_stretches(texts: DataFrame, window: int) -> DataFrame:
 
     A stretch has its document's key, its words from ``start`` up to ``end`` as ``text``, and their ``digest``.
     """
+    prefer_small_batches(texts.sparkSession)
     seeds = texts.mapInArrow(partial(_least_seeds, window=window), _SEEDS)
     same_seed = Window.partitionBy("seed")
     shared = F.col("shared") | (F.min("rank").over(same_seed) < F.max("rank").over(same_seed))

@@ -8,16 +8,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless its user has. A batch is held several times on its way to a task."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def batch_function(compute: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
     """A column function that hands its arguments, of which the first is text, to ``compute`` in `slices`."""
+    prefer_small_batches(SparkSession.active())
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
