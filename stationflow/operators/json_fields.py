@@ -67,9 +67,10 @@ def flatten_json(rows: DataFrame, payload: str, paths: Mapping[str, str]) -> Dat
 
 
 def _quote_numbers(payload: Column) -> Column:
-    """Turn a payload's numbers into marked strings, if the parser would not keep one of them as it is."""
-    text = F.try_validate_utf8(payload.cast("string"))
-    return F.when(text.rlike(_RESPELLED), F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_TOKEN}$2"')).otherwise(text)
+    """Turn a payload's numbers into marked strings, if the parser might not keep one of them as it is."""
+    text = payload.cast("string")
+    quoted = F.regexp_replace(F.try_validate_utf8(text), _NEXT_NUMBER, f'$1"{_TOKEN}$2"')
+    return F.when(text.rlike(_RESPELLED), quoted).otherwise(text)
 
 
 def _unquote_numbers(field: Column) -> Column:
