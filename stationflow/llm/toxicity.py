@@ -9,6 +9,8 @@ match whole or by their stem but never by a stray syllable. And a dictionary hol
 before a background that both share; zstandard's own trainer would fill each with different everyday phrases.
 """
 
+from collections.abc import Iterable
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.corpus import annotate, whole_text
-from stationflow.llm.tasks import Words, batch_function, slices
+from stationflow.llm.tasks import Words, batch_function, group_starts, text_batches
 from stationflow.llm.training import agreed_labels, fit_logistic, labelled_sample, sigmoid
 
 STEM_BYTES = 7
@@ -29,6 +31,7 @@ CALIBRATION_FOLDS = 5
 SAVINGS_TRIED = range(2, 16)
 RIDGE = 0.1
 MIN_LIFT = 30
+TRAINING_SLICE_BYTES = 1 << 19
 
 # Always compresses. Without it zstandard would store a short window raw and hide what a dictionary saves.
 _PADDING = bytes(32)
@@ -61,11 +64,12 @@ def train_toxicity_model(
     drawn = [agreed.where(side).orderBy(F.xxhash64("doc_id")).limit(max_rows) for side in ("label", "NOT label")]
     sample = labelled_sample(docs, drawn[0].union(drawn[1]), 2 * max_rows)
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("lot"))
-    rows = sorted(sample.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes).collect())
+    fitting = sample.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
 
-    texts = pa.array([row.text for row in rows], pa.string())
-    spelled = [codes for part in slices(texts) for codes in _spell(texts[part])]
-    originals = {(_signature(codes), row.label): codes for codes, row in zip(spelled, rows, strict=True)}
+    originals = {}
+    for batch in text_batches(fitting.toArrow().sort_by("lot").to_batches(), TRAINING_SLICE_BYTES):
+        for codes, label in zip(_spell(batch["text"]), batch["label"].to_pylist(), strict=True):
+            originals[_signature(codes), label] = codes
     return _fit(list(originals.values()), np.array([label for _, label in originals], bool), window_words)
 
 
@@ -128,9 +132,10 @@ def _fit(spelled: list[np.ndarray], toxic: np.ndarray, window_words: int) -> Tox
 
 def _train_dictionaries(vocabularies: list[np.ndarray], toxic: np.ndarray) -> Dictionaries:
     """Each class's telling codes, followed by the commonest codes of all."""
-    codes, code_of = np.unique(np.concatenate([np.empty(0, np.uint64), *vocabularies]), return_inverse=True)
-    in_all = np.bincount(code_of)
-    in_toxic = np.bincount(code_of, np.repeat(toxic, [len(vocabulary) for vocabulary in vocabularies]))
+    codes, in_all = _count_texts(vocabularies)
+    toxic_codes, toxic_counts = _count_texts(compress(vocabularies, toxic))
+    in_toxic = np.zeros_like(in_all)
+    in_toxic[np.searchsorted(codes, toxic_codes)] = toxic_counts
     share = (toxic.sum() + 1) / (len(toxic) + 2)
     telling = _is_telling(in_toxic, in_all, share), _is_telling(in_all - in_toxic, in_all, 1 - share)
     neutral = np.flatnonzero(~telling[0] & ~telling[1])
@@ -138,6 +143,14 @@ def _train_dictionaries(vocabularies: list[np.ndarray], toxic: np.ndarray) -> Di
     return Dictionaries(*(np.append(codes[own], background).tobytes() for own in telling))
 
 
+def _count_texts(vocabularies: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted codes of some texts, and in how many of them each stands."""
+    codes = np.concatenate([np.empty(0, np.uint64), *vocabularies])
+    codes.sort()
+    firsts = group_starts(codes)
+    return codes[firsts], np.diff(firsts, append=len(codes))
+
+
 def _is_telling(in_class: np.ndarray, in_all: np.ndarray, class_share: float) -> np.ndarray:
     """Whether a code is `MIN_LIFT` times commoner in a class's texts, by more than chance in a G-test.
 
