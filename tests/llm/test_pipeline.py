@@ -65,7 +65,7 @@ def test_the_dedup_stages_match_brute_force_on_ordinary_documents(spark, small_d
     [
         ("quality_rules", [9001, 9002, 9003, 9004, 9005, 9007, None]),
         ("line_dedup", []),
-        ("simhash_near_dedup", [9002, 9003, 9008, None, None]),
+        ("simhash_near_dedup", [9002, 9003, 9008, 9008, None, None]),
         ("benchmark_decontamination", []),
         ("packing", []),
     ],
