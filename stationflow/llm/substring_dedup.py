@@ -99,21 +99,29 @@ def plan_prefixes(stretches: DataFrame, tree: Tree, group_suffixes: int) -> tupl
     even_share = max(total // (8 * shuffle_width(stretches)), 1000)
     limit = max(min(group_suffixes, even_share), total // MAX_GROUPS)
     stride = max(limit // SAMPLES_PER_GROUP, 1)
+    columns = [f"prefix_{length}" for length in range(1, tree.min_words + 1)]
 
-    def sampled_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sampled_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words = Words(batch["text"])
             starts = np.flatnonzero(words.remaining() >= tree.min_words)
             starts = starts[scramble(starts + len(words)) % stride == 0]
-            hashes, prefix = words.hashes(), np.uint64(0)
+            hashes, prefixes = words.hashes(), [np.uint64(0)]
             for depth in range(tree.min_words):
-                prefix = scramble(prefix ^ hashes[starts + depth])
-                yield pa.record_batch({"prefix": prefix.view(np.int64), "depth": np.full(len(starts), depth + 1)})
-
-    counted = stretches.mapInArrow(sampled_prefixes, "prefix long, depth long").groupBy("prefix", "depth").count()
-    too_common = counted.where(F.col("count") * stride > limit).toArrow()
-    any_crowded = tree.min_words in too_common["depth"].to_numpy()
-    return np.sort(too_common["prefix"].to_numpy().view(np.uint64)), any_crowded
+                prefixes.append(scramble(prefixes[-1] ^ hashes[starts + depth]))
+            yield pa.record_batch([prefix.view(np.int64) for prefix in prefixes[1:]], columns)
+
+    drawn = stretches.mapInArrow(sampled_suffixes, ", ".join(f"{name} long" for name in columns))
+    sample = settle(drawn.groupBy(columns).agg((F.count("*") * stride).alias("suffixes")))
+    unsettled, levels = sample, []
+    for name in columns:
+        sizes = unsettled.groupBy(name).agg(F.sum("suffixes").alias("size"))
+        too_common = sizes.where(F.col("size") > limit).toArrow()
+        levels.append(too_common[name].to_numpy().view(np.uint64))
+        if not len(too_common):
+            break
+        unsettled = sample.join(F.broadcast(sample.sparkSession.createDataFrame(too_common)), name, "left_semi")
+    return np.sort(np.concatenate(levels)), len(levels[-1]) > 0
 
 
 def _suffixes(
