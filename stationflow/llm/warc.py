@@ -12,6 +12,8 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from stationflow.llm.corpus import settle
-from stationflow.llm.tasks import SLICE_BYTES, row_function
+from stationflow.llm.tasks import SLICE_BYTES, prefer_small_batches, row_function
 from stationflow.llm.warc_records import DamagedArchive, decode_records, encode_record, split_http
 from stationflow.operators.joins import broadcast_if_small
 from stationflow.storage.folders import Folder
@@ -33,6 +35,8 @@ RECORDS = (
 )
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_RECORD_START = b"WARC/1."
+
 
 def write_archives(
     pages: DataFrame,
@@ -74,13 +78,19 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
     """One row of `RECORDS` per record of the ``.warc`` and ``.warc.gz`` files in a folder.
 
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are measured on what was read, also when the payloads
-    themselves are left out. ``fields`` holds the lines of a metadata record. A task holds an archive's compressed
-    bytes, and a few megabytes of its records at a time. A damaged archive fails the job with its name.
+    themselves are left out. ``fields`` holds the lines of a metadata record. A gzipped archive may be of any size,
+    since a task holds only a few megabytes of it at a time; a plain one is loaded whole. An empty archive has no
+    records, and a damaged one fails the job with its name.
     """
+    prefer_small_batches(spark)
+    # Spark's text source unpacks a gzipped file as a stream, in one task, and passes its bytes through. It would
+    # split a plain file between tasks, and could do so inside a payload that quotes a record.
+    gzipped = spark.read.text(path, lineSep=_RECORD_START.decode(), pathGlobFilter="*.warc.gz")
+    plain = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc")
+    pieces = plain.select("path", "content").union(gzipped.select("_metadata.file_path", F.col("value").cast("binary")))
     schema = DataType.fromDDL(RECORDS)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     parse = partial(_parse_archives, schema=to_arrow_schema(schema), with_payloads=with_payloads)
-    return files.select("path", "content").mapInArrow(parse, schema)
+    return pieces.mapInArrow(parse, schema)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -175,21 +185,28 @@ def _digest(payload: bytes) -> str:
 def _parse_archives(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema, with_payloads: bool
 ) -> Iterator[pa.RecordBatch]:
+    """The records of archives whose pieces (``path``, ``content``) come in order, one archive after the other."""
+    pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values(), strict=True))
     rows, held_bytes = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            try:
-                for fields, block in decode_records(content.as_py()):
-                    rows.append({"archive": path, **_record_row(fields, block, with_payloads)})
-                    held_bytes += len(block) + 500
-                    if held_bytes >= SLICE_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held_bytes = [], 0
-            except DamagedArchive as fault:
-                raise DamagedArchive(f"{path}: {fault}") from fault
+    for path, own_pieces in groupby(pieces, itemgetter(0)):
+        try:
+            for fields, block in decode_records(_with_record_starts(content for _, content in own_pieces)):
+                rows.append({"archive": path, **_record_row(fields, block, with_payloads)})
+                held_bytes += len(block) + 500
+                if held_bytes >= SLICE_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held_bytes = [], 0
+        except DamagedArchive as fault:
+            raise DamagedArchive(f"{path}: {fault}") from fault
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _with_record_starts(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """Put back what the text source took out between an archive's pieces."""
+    yield next(pieces)
+    yield from (_RECORD_START + piece for piece in pieces)
+
+
 def _record_row(fields: dict[str, list[str]], block: bytes, with_payload: bool) -> dict:
     first = {name: values[0] for name, values in fields.items()}
     content_type = first.get("content-type", "")

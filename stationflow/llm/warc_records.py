@@ -1,13 +1,11 @@
 """The bytes of WARC records (ISO 28500): writing one as a gzip member, and reading a stream of them."""
 
-import gzip
 import io
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 _LINE_END = b"\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
 
 
 class DamagedArchive(ValueError):
@@ -21,14 +19,13 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return zlib.compress(head + block + 2 * _LINE_END, level=3, wbits=31)
 
 
-def decode_records(archive: bytes) -> Iterator[tuple[dict[str, list[str]], bytes]]:
-    """Each record of a plain or gzipped archive: its fields, by lower-case name, and its block.
+def decode_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, list[str]], bytes]]:
+    """Each record of an unpacked archive: its fields, by lower-case name, and its block.
 
-    Blocks are read by their declared length, so they may hold anything, even other records.
+    The archive may be cut into ``pieces`` anywhere, and they are taken only as they are needed. Blocks are read by
+    their declared length, so they may hold anything, even other records.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
+    stream = io.BufferedReader(_Joined(pieces), 1 << 16)
     try:
         while line := stream.readline():
             if line.isspace():
@@ -37,10 +34,10 @@ def decode_records(archive: bytes) -> Iterator[tuple[dict[str, list[str]], bytes
                 raise ValueError(f"a record starts with {line[:40]!r}")
             fields = _read_fields(stream)
             length = int(fields["content-length"][0])
-            if len(block := stream.read(length)) != length:
+            if length < 0 or len(block := stream.read(length)) != length:
                 raise ValueError("a block is cut off")
             yield fields, block
-    except (EOFError, KeyError, OSError, ValueError, zlib.error) as fault:
+    except (KeyError, ValueError) as fault:
         raise DamagedArchive(repr(fault)) from fault
 
 
@@ -50,6 +47,22 @@ def split_http(block: bytes) -> tuple[str, bytes]:
     return head.decode(errors="replace"), payload
 
 
+class _Joined(io.RawIOBase):
+    """Pieces of bytes, read as one file."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(piece))
+        buffer[:size], self._rest = piece[:size], piece[size:]
+        return size
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, list[str]]:
     """A field may be given several times, and a line that starts with white space continues the one before."""
     fields, values = {}, []

@@ -3,10 +3,13 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from datetime import UTC, datetime
+from itertools import islice, repeat
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -123,14 +126,44 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
 def test_fields_may_be_folded_repeated_and_in_any_case():
     record = b"WARC/1.0\r\nwarc-concurrent-to: <a>\r\nWARC-Concurrent-To:<b>\r\n\tc\r\n"
     record += b"CONTENT-LENGTH: 1\r\n\r\nx\r\n\r\n"
-    assert list(decode_records(record)) == [({"warc-concurrent-to": ["<a>", "<b> c"], "content-length": ["1"]}, b"x")]
+    assert list(decode_records([record])) == [({"warc-concurrent-to": ["<a>", "<b> c"], "content-length": ["1"]}, b"x")]
+
+
+def test_an_archive_may_be_cut_anywhere_and_is_taken_only_as_far_as_needed():
+    record = gzip.decompress(_record("response", "r", LOOKS_LIKE_A_RECORD.encode()))
+    whole = list(decode_records([record]))
+    assert all(list(decode_records([record[:at], b"", record[at:]])) == whole for at in range(len(record)))
+    assert list(islice(decode_records(repeat(record)), 3)) == 3 * whole
+
+
+def test_binary_payloads_come_from_archives_too_large_to_load(spark, tmp_path):
+    dice = random.Random(5)
+    parts = [b"WARC/1.", b"WARC/1", b"WWARC/", b"\r\n\r\n", b"\xef\xbb\xbf", b"\x1f\x8b", b"\xff\0"]
+    payloads = {f"r{n}": b"".join(dice.choices(parts, k=n * 20)) + dice.randbytes(n * 50) for n in range(60)}
+    records = [_record("response", name, b"HTTP/1.1 200\r\n\r\n" + payload) for name, payload in payloads.items()]
+    (tmp_path / "many members.warc.gz").write_bytes(b"".join(records[::2]))
+    (tmp_path / "one member.warc.gz").write_bytes(gzip.compress(gzip.decompress(b"".join(records[1::2]))))
+    (tmp_path / "empty.warc.gz").write_bytes(b"")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    try:
+        assert dict(read_records(spark, str(tmp_path)).select("record_id", "payload").collect()) == payloads
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
 
 
 def test_damage_is_reported_with_the_archives_name(spark, tmp_path):
     whole = _record("response", "r", b"HTTP/1.1 200\r\n\r\nhello")
     for damaged in (whole[:-12], gzip.decompress(whole)[:-8], b"<html>", b"WARC/1.1\r\n\r\n"):
         with pytest.raises(DamagedArchive):
-            list(decode_records(damaged))
-    (tmp_path / "cut.warc.gz").write_bytes(whole[:-12])
-    with pytest.raises(PySparkException, match="cut.warc.gz"):
-        read_records(spark, str(tmp_path)).collect()
+            list(decode_records([damaged]))
+    archives = {
+        "cut.warc.gz": whole[:-12],
+        "cut_later.warc.gz": whole + whole[:-12],
+        "wrong_checksum.warc.gz": whole[:-8] + bytes(4) + whole[-4:],
+        "short_block.warc.gz": gzip.compress(gzip.decompress(whole)[:-8]),
+        "negative_length.warc": b"WARC/1.1\r\nContent-Length: -1\r\n\r\n",
+    }
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+        with pytest.raises((PySparkException, Py4JJavaError), match=name):
+            read_records(spark, str(tmp_path / name)).collect()
