@@ -29,8 +29,10 @@ STEM_BYTES = 7
 BACKGROUND_CODES = 256
 CALIBRATION_FOLDS = 5
 SAVINGS_TRIED = range(2, 16)
+LOSS_TOLERANCE = 1.0
 RIDGE = 0.1
-MIN_LIFT = 30
+MIN_LIFT = 12
+SURPRISE_PER_LOG_CODES = 1.5
 TRAINING_SLICE_BYTES = 1 << 19
 
 # Always compresses. Without it zstandard would store a short window raw and hide what a dictionary saves.
@@ -58,11 +60,13 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``), with at most ``max_rows`` and ``max_bytes`` of each class.
 
+    A text that would take over a quarter of those bytes is not drawn, so that it cannot crowd out the others.
     Without examples of both classes the model gives every text a score close to 0.
     """
     agreed = agreed_labels(labels, "toxic")
     drawn = [agreed.where(side).orderBy(F.xxhash64("doc_id")).limit(max_rows) for side in ("label", "NOT label")]
     sample = labelled_sample(docs, drawn[0].union(drawn[1]), 2 * max_rows)
+    sample = sample.where(F.octet_length("text") <= max_bytes // 4)
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("lot"))
     fitting = sample.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
 
@@ -107,11 +111,16 @@ def _signature(codes: np.ndarray) -> int:
     return int((words + 3 * np.roll(words, 1) + 5 * np.roll(words, 2)).min(initial=2**64 - 1))
 
 
+def _vocabulary(codes: np.ndarray) -> np.ndarray:
+    """The codes of a text's distinct words. Repeating a word adds no evidence, but each new form of a stem does."""
+    return codes[np.unique(codes[:, 1], return_index=True)[1]].ravel()
+
+
 def _fit(spelled: list[np.ndarray], toxic: np.ndarray, window_words: int) -> ToxicityModel:
     """Train the dictionaries, and calibrate on savings under dictionaries that have not seen the text."""
     if toxic.all() or not toxic.any():
         return ToxicityModel(Dictionaries(b"", b""), window_words, 1, np.array([0, 0, -10.0]))
-    vocabularies = [np.unique(codes) for codes in spelled]
+    vocabularies = list(map(_vocabulary, spelled))
     folds = np.arange(len(toxic)) % CALIBRATION_FOLDS
     savings, truth = [], toxic[np.argsort(folds, kind="stable")]
     for fold in range(CALIBRATION_FOLDS):
@@ -125,15 +134,19 @@ def _fit(spelled: list[np.ndarray], toxic: np.ndarray, window_words: int) -> Tox
         margin = _margin(evidence, weights)
         return np.logaddexp(0, np.where(truth, -margin, margin)).sum(), min_saving, weights
 
-    _, min_saving, weights = min(map(calibrate, SAVINGS_TRIED))
+    # Of thresholds that fit alike the middle one wins: the lowest flags noise, the highest misses new word forms.
+    fits = list(map(calibrate, SAVINGS_TRIED))
+    tolerated = min(loss for loss, _, _ in fits) + LOSS_TOLERANCE
+    alike = [(saving, weights) for loss, saving, weights in fits if loss <= tolerated]
+    min_saving, weights = alike[(len(alike) - 1) // 2]
     weights[-1] -= np.log(toxic.sum() / (~toxic).sum())
     return ToxicityModel(_train_dictionaries(vocabularies, toxic), window_words, min_saving, weights)
 
 
 def _train_dictionaries(vocabularies: list[np.ndarray], toxic: np.ndarray) -> Dictionaries:
     """Each class's telling codes, followed by the commonest codes of all."""
-    codes, in_all = _count_texts(vocabularies)
-    toxic_codes, toxic_counts = _count_texts(compress(vocabularies, toxic))
+    codes, in_all = _count_codes(vocabularies)
+    toxic_codes, toxic_counts = _count_codes(compress(vocabularies, toxic))
     in_toxic = np.zeros_like(in_all)
     in_toxic[np.searchsorted(codes, toxic_codes)] = toxic_counts
     share = (toxic.sum() + 1) / (len(toxic) + 2)
@@ -143,8 +156,8 @@ def _train_dictionaries(vocabularies: list[np.ndarray], toxic: np.ndarray) -> Di
     return Dictionaries(*(np.append(codes[own], background).tobytes() for own in telling))
 
 
-def _count_texts(vocabularies: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted codes of some texts, and in how many of them each stands."""
+def _count_codes(vocabularies: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted codes of some vocabularies, and how often each stands in them."""
     codes = np.concatenate([np.empty(0, np.uint64), *vocabularies])
     codes.sort()
     firsts = group_starts(codes)
@@ -162,7 +175,7 @@ def _is_telling(in_class: np.ndarray, in_all: np.ndarray, class_share: float) ->
         for count, share in ((in_class, class_share), (elsewhere, 1 - class_share))
     )
     is_lifted = in_class / class_share >= MIN_LIFT * elsewhere / (1 - class_share)
-    return is_lifted & (surprise >= np.log1p(len(in_all)))
+    return is_lifted & (surprise >= SURPRISE_PER_LOG_CODES * np.log1p(len(in_all)))
 
 
 def _savings(spelled: list[np.ndarray], dictionaries: Dictionaries, window_words: int) -> list[np.ndarray]:

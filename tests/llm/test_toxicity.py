@@ -74,6 +74,26 @@ def test_insults_are_found_in_any_case_and_at_the_very_end_of_a_long_text(spark,
     assert {row.text: row.score >= 0.5 for row in scored} == texts
 
 
+def test_a_stem_is_learned_from_its_forms_in_only_two_texts(spark):
+    def with_forms(seed, *endings):
+        return " ".join([*(f"snorgle{ending}" for ending in endings), _text(seed, False)])
+
+    texts = [*TEXTS, (300, with_forms(300, "s", "d", "r")), (301, with_forms(301, "ness", "y", "ful"))]
+    labels = frame(spark, "doc_id bigint, toxic int", [*LABELS, (300, 1), (301, 1)])
+    learned = train_toxicity_model(documents(spark, texts), labels)
+    unseen = [(1, f"{with_forms('first', 'hood')} {with_forms('second', 'dom')}"), (2, with_forms("clean"))]
+    assert [row.score >= 0.5 for row in score_toxicity(documents(spark, unseen), learned).collect()] == [True, False]
+
+
+def test_very_long_examples_do_not_crowd_out_the_others(spark):
+    long_ones = [(number, _text(number, True, 20_000)) for number in range(300, 340)]
+    labels = frame(spark, "doc_id bigint, toxic int", LABELS + [(number, 1) for number, _ in long_ones])
+    crowded, plain = (
+        train_toxicity_model(documents(spark, texts), labels, max_bytes=100_000) for texts in (TEXTS + long_ones, TEXTS)
+    )
+    assert crowded.dictionaries == plain.dictionaries and plain.dictionaries.toxic
+
+
 def test_odd_rows_score_low_and_blank_ones_zero(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert [(row.doc_id, row.text) for row in scored] == odd_rows()
