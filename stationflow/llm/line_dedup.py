@@ -4,22 +4,25 @@ Consecutive lines are hashed into grams, and the least gram of every window is a
 ``min_lines`` lines hold the same window and so are certain to share one. Positions that share a fingerprint are
 extended to the left and right. They are grouped by what the extension reads, never paired, so a run with a
 million copies costs a million rows. Only hashes are shuffled until the runs are cut from their texts.
+
+A line may be a whole paragraph. So a run that fills no window, but has ``min_words`` words, is its own fingerprint.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.columns import between_spans, indices, let, merge_spans, span
+from stationflow.llm.columns import SPACED_WORD, between_spans, indices, let, merge_spans, span
 from stationflow.llm.corpus import ROW_KEY, annotate_from, keyed_texts, settle
 
 _MARGINS = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Cut from ``text`` each run of ``min_lines`` or more lines that also starts at an earlier place.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 5) -> DataFrame:
+    """Cut from ``text`` each run of lines that reaches ``min_lines`` or ``min_words`` and also starts earlier.
 
     Earlier means a smaller ``doc_id``, or a smaller line number under the same id. Lines are compared by 64-bit
     hashes, without the white space at their ends. Blank lines do not count and go only from inside a run.
+    Words lie between ASCII white space. A repeat below both minimums, such as a lone heading, stays.
     Adds ``n_lines`` and ``n_removed_lines``, and ``removed_runs`` as ``start`` and ``end`` in lines from 0.
 
     A null text stays null and has no lines; an empty one has one. Texts of any length are searched whole. A
@@ -28,7 +31,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines")
-    marks = settle(winnow(keyed_texts(docs), min_lines, gram_lines))
+    marks = settle(winnow(keyed_texts(docs), min_lines, gram_lines, min_words))
     # Both aggregates are written out, so that they are plain scans against which adaptive execution can split a
     # fingerprint or a run with very many copies.
     shared = settle(marks.groupBy("fingerprint").count().where("count > 1"))
@@ -39,15 +42,19 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     return annotate_from(docs, later.groupBy(*ROW_KEY).agg(F.collect_set("run").alias("runs")), _cut)
 
 
-def winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    """Each chosen ``fingerprint`` of `keyed_texts`, with the lines ``around`` it (``number``, ``hash``)."""
+def winnow(texts: DataFrame, min_lines: int, gram_lines: int, min_words: int | None = None) -> DataFrame:
+    """Each ``fingerprint`` of `keyed_texts`, with the lines ``around`` it (``number``, ``hash``, ``words``).
+
+    Runs of under ``min_lines`` lines get one only if ``min_words`` is given.
+    """
     reach = min_lines - gram_lines
 
     def hashed(line: Column, number: Column) -> Column:
         bare = F.btrim(line, F.lit(_MARGINS))
-        return F.when(bare != "", F.struct(number.alias("number"), F.xxhash64(bare).alias("hash")))
+        words = F.regexp_count(bare, F.lit(SPACED_WORD)).alias("words")
+        return F.when(bare != "", F.struct(number.alias("number"), F.xxhash64(bare).alias("hash"), words))
 
-    def marks(lines: Column) -> Column:
+    def winnowed(lines: Column) -> Column:
         def gram(at: Column) -> Column:
             return F.struct(F.xxhash64(F.slice(lines, at + 1, gram_lines)["hash"]).alias("hash"), at.alias("at"))
 
@@ -63,6 +70,20 @@ def winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
         chosen = let(F.transform(indices(F.size(lines) - gram_lines + 1), gram), minima)
         return F.transform(F.array_distinct(chosen), mark)
 
+    def passages(lines: Column, size: int) -> Column:
+        def mark(run: Column) -> Column:
+            words = F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
+            # The size keeps a run apart from the gram of the same lines, which would make both look shared.
+            fingerprint = F.xxhash64(F.lit(size), run["hash"]).alias("fingerprint")
+            return F.when(words >= min_words, F.struct(fingerprint, run.alias("around")))
+
+        starts = indices(F.size(lines) - size + 1)
+        return F.array_compact(F.transform(starts, lambda at: mark(F.slice(lines, at + 1, size))))
+
+    def marks(lines: Column) -> Column:
+        sizes = () if min_words is None else range(1, min_lines)
+        return F.concat(winnowed(lines), *(passages(lines, size) for size in sizes))
+
     worded_lines = F.array_compact(F.transform(F.split("text", "\n"), hashed))
     return texts.select(*ROW_KEY, F.inline(let(worded_lines, marks)))
 
@@ -70,15 +91,16 @@ def winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
 def _extend(marks: DataFrame, min_lines: int) -> DataFrame:
     """Every way to grow a fingerprint, leftwards and rightwards, into a ``run`` of ``min_lines`` lines.
 
-    A longer match is a chain of such runs, since each of its windows has a fingerprint of its own.
+    A longer match is a chain of such runs, since each of its windows has a fingerprint of its own. A shorter run
+    that is its own fingerprint is taken as it is.
     """
-    shifts = indices(F.size("around") - min_lines + 1)
+    shifts = indices(F.greatest(F.size("around") - min_lines + 1, F.lit(1)))
     extensions = F.transform(shifts, lambda shift: F.slice("around", shift + 1, min_lines))
     lines = F.col("lines")
     return marks.withColumn("lines", F.explode(extensions)).select(
         *ROW_KEY,
         F.xxhash64("fingerprint", lines["hash"]).alias("match"),
-        span(lines[0]["number"], lines[min_lines - 1]["number"] + 1).alias("run"),
+        span(lines[0]["number"], F.element_at(lines, -1)["number"] + 1).alias("run"),
     )
 
 

@@ -117,7 +117,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that stood at an earlier place."""
+    """Each document without the runs of lines, from three lines or five words on, that stood at an earlier place."""
     cut = remove_repeated_lines(read_documents(spark, data_dir))
     runs = F.size("removed_runs").cast("long")
     return cut.select("doc_id", "n_lines", "n_removed_lines", runs.alias("n_removed_runs"), "text")

@@ -7,19 +7,21 @@ import pytest
 from stationflow.llm import plans
 from stationflow.llm.corpus import keyed_texts
 from stationflow.llm.line_dedup import remove_repeated_lines, winnow
-from tests.llm.support import assert_copes_with_columns_and_no_rows, documents, odd_rows, rank, read_rows
+from tests.llm.support import assert_copes_with_columns_and_no_rows, documents, odd_rows, prose, rank, read_rows
 from tests.support import assert_same_rows
 
 
-def run_by_run(rows, size=3):
+def run_by_run(rows, size=3, min_words=5):
     """Each row's id, remaining text, and numbers of lines and of removed lines."""
 
     def runs(text):
         lines = [(at, line.encode().strip()) for at, line in enumerate((text or "").split("\n"))]
         worded = [line for line in lines if line[1]]
-        for start in range(len(worded) - size + 1):
-            numbers, content = zip(*worded[start : start + size])
-            yield content, numbers[0], numbers[-1] + 1
+        for length in range(1, size + 1):
+            for start in range(len(worded) - length + 1):
+                numbers, content = zip(*worded[start : start + length])
+                if length == size or len(b" ".join(content).split()) >= min_words:
+                    yield content, numbers[0], numbers[-1] + 1
 
     first = {}
     for doc_id, text in rows:
@@ -46,6 +48,25 @@ def test_a_match_is_extended_both_ways_and_only_later_runs_go(spark):
     )
 
 
+def test_passages_of_one_or_two_lines_go_if_they_have_enough_words(spark):
+    paragraph, story = prose("paragraph", 125), prose("story", 680)
+    first = f"Title\n{paragraph}\na b c\nd e\nf g h i j\nk l m n\no p\nq r"
+    texts_and_rests = [
+        (first, first),
+        (f"before\n{paragraph}\nafter", "before\nafter"),
+        (f"Title\n\n{paragraph}\nend", "end"),
+        ("x\na b c\nd e\ny", "x\ny"),
+        ("f g h i j\nz\nk l m n", "z\nk l m n"),
+        ("o p\nq r", "o p\nq r"),
+        (story, story),
+        (story, ""),
+        ("s t u v w\n-\ns t u v w", "s t u v w\n-"),
+    ]
+    texts, rests = zip(*texts_and_rests)
+    cut = remove_repeated_lines(documents(spark, list(enumerate(texts))))
+    assert_same_rows(cut.select("doc_id", "text"), list(enumerate(rests)))
+
+
 @pytest.mark.parametrize("min_lines, gram_lines", [(3, 2), (7, 2), (4, 1), (1, 1)])
 def test_winnowing_misses_no_run(spark, min_lines, gram_lines):
     dice = random.Random(min_lines)
