@@ -1,14 +1,15 @@
 """Packs documents into training sequences, each filled with the lexical neighbours of its first document.
 
 One scan gathers BM25 statistics. A second tokenizes and routes each document by a weighted min-hash of its terms,
-so that similar ones tend to meet. After the only large shuffle, each task indexes one shard of bounded size at a
-time. A seed document queries that index, and its unused neighbours fill its window, best first. The one that no
-longer fits is cut, and is the seed of the next window. Only the last sequence of a task is ever short.
+so that similar ones tend to meet. That term is its topic. A topic stays together unless it would overflow a shard
+or crowd a task. After the only large shuffle, each task indexes one shard of bounded size at a time. A seed
+queries that index, and its unused neighbours fill its window, best first. The one that no longer fits is cut, and
+is the seed of the next window. Only the last sequence of a task is ever short.
 """
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -20,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm import bm25
-from stationflow.llm.corpus import shuffle_width, whole_text
+from stationflow.llm.corpus import settle, shuffle_width, whole_text
 from stationflow.llm.tasks import BATCH_BYTES, group_starts, prefer_small_batches, scramble, text_batches
 from stationflow.llm.tokens import ByteLevelEncoder, Chunks, default_tokenizer_path
 
 MIN_WORDS_PER_TASK = 500_000
 DOCUMENTS_PER_ROUTE = 64
 MAX_SHARD_DOCUMENTS = 20_000
+SAMPLES_PER_ROUTE = 16
 
 _PIECE_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32")
 _PIECES = ", ".join(f"{name} long" for name in _PIECE_NUMBERS) + ", relevance double, ids binary"
@@ -64,10 +66,16 @@ def pack_documents(
     shared = context.broadcast(tuple(statistics))
     definition = context.broadcast(Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8"))
 
-    analysed = texts.withColumn("lot", F.xxhash64("doc_id", "text")).mapInArrow(
-        partial(_analyse, definition=definition, shared=shared),
-        "route long, lot long, doc_id long, id_bytes long, ids binary, postings binary",
-    )
+    def analyse(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(
+            partial(_analyse, definition=definition, shared=shared),
+            "topic long, lot long, doc_id long, id_bytes long, ids binary, postings binary",
+        )
+
+    texts = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+    crowded = settle(_crowded_topics(texts, analyse, statistics, shard_tokens))
+    analysed = analyse(texts).join(F.broadcast(crowded), "topic", "left")
+    routed = analysed.withColumn("route", F.shiftleft("topic", 40) + F.pmod("lot", F.coalesce("parts", F.lit(1))))
     tasks = min(shuffle_width(docs), math.ceil((statistics.words + statistics.documents + 1) / MIN_WORDS_PER_TASK))
     pack = partial(
         _pack_shards,
@@ -77,7 +85,7 @@ def pack_documents(
         query_terms=query_terms,
         with_ids=with_ids,
     )
-    return analysed.repartition(tasks, "route").sortWithinPartitions("route", "lot").mapInArrow(pack, _PIECES)
+    return routed.repartition(tasks, "route").sortWithinPartitions("route", "lot").mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -89,8 +97,24 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _crowded_topics(
+    texts: DataFrame, analyse: Callable[[DataFrame], DataFrame], statistics: bm25.Statistics, shard_tokens: int
+) -> DataFrame:
+    """Each ``topic`` that exceeds a shard or a shuffle partition's even share, and the ``parts`` that it needs.
+
+    Sizes are counted on a sample that is the same in every run. They only decide where documents are sent.
+    """
+    route_documents = min(max(statistics.documents / shuffle_width(texts), DOCUMENTS_PER_ROUTE), MAX_SHARD_DOCUMENTS)
+    shard_documents = shard_tokens * statistics.documents / max(statistics.words, 1)
+    step = max(int(min(route_documents, shard_documents) / SAMPLES_PER_ROUTE), 1)
+    tasks = min(shuffle_width(texts), statistics.words // (step * MIN_WORDS_PER_TASK) + 1)
+    sample = analyse(texts.where(F.col("lot") % step == 0).repartition(tasks))
+    size = F.greatest(F.count("*") / route_documents, F.sum(F.length("ids") / F.col("id_bytes")) / shard_tokens)
+    return sample.groupBy("topic").agg(F.ceil(size * step).alias("parts")).where("parts > 1")
+
+
 def _analyse(batches: Iterator[pa.RecordBatch], definition: Broadcast, shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each document's route, ids and postings."""
+    """Each document's topic, ids and postings."""
     statistics, encoder, urgency = bm25.Statistics(*shared.value), None, None
     for batch in text_batches(batches, BATCH_BYTES):
         if encoder is None:
@@ -102,7 +126,7 @@ def _analyse(batches: Iterator[pa.RecordBatch], definition: Broadcast, shared: B
         bounds = np.searchsorted(counts.row, np.arange(1, len(batch)))
         yield pa.record_batch(
             {
-                "route": _routes(counts, saturated * urgency[counts.term], batch["lot"].to_numpy(), statistics),
+                "topic": _topics(counts, saturated * urgency[counts.term], len(batch)),
                 "lot": batch["lot"],
                 "doc_id": batch["doc_id"],
                 "id_bytes": np.full(len(batch), encoder.id_type.itemsize),
@@ -119,14 +143,13 @@ def _urgency(statistics: bm25.Statistics) -> np.ndarray:
     return (statistics.idf() / -np.log(uniform) * (statistics.frequency > 1)).astype(np.float32)
 
 
-def _routes(counts: bm25.TermCounts, bids: np.ndarray, lots: np.ndarray, statistics: bm25.Statistics) -> np.ndarray:
-    """Route each document by the term that bids most, salted so that even all its documents crowd no task."""
+def _topics(counts: bm25.TermCounts, bids: np.ndarray, documents: int) -> np.ndarray:
+    """The term that bids most for each document, or 0 if it has none."""
     firsts = group_starts(counts.row)
     winners = bids == np.repeat(np.maximum.reduceat(bids, firsts), np.diff(firsts, append=len(bids)))
-    topic, crowd = np.zeros(len(lots), np.int64), np.full(len(lots), statistics.documents)
+    topic = np.zeros(documents, np.int64)
     topic[counts.row[winners]] = counts.term[winners]
-    crowd[counts.row[winners]] = statistics.frequency[counts.term[winners]]
-    return topic << 40 | lots % (crowd // DOCUMENTS_PER_ROUTE + 1)
+    return topic
 
 
 def _pack_shards(
@@ -158,15 +181,21 @@ def _pack_shards(
 
 
 def _shards(batches: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[list[_Document]]:
-    shard, tokens = [], 0
+    """Cut sorted documents into shards. A full shard leaves its last topic to the next, unless it has no other."""
+    shard, tokens, open_topic, opened_at = [], 0, None, 0
     for batch in batches:
-        for doc_id, id_bytes, ids, postings in zip(*batch.select(["doc_id", "id_bytes", "ids", "postings"])):
+        rows = zip(batch["topic"].to_pylist(), *batch.select(["doc_id", "id_bytes", "ids", "postings"]))
+        for topic, doc_id, id_bytes, ids, postings in rows:
+            if topic != open_topic:
+                open_topic, opened_at = topic, len(shard)
             own_ids = np.frombuffer(ids.as_py(), f"u{id_bytes}")
             shard.append(_Document(doc_id.as_py(), own_ids, np.frombuffer(postings.as_py(), np.uint32)))
             tokens += len(own_ids)
             if tokens >= shard_tokens or len(shard) >= MAX_SHARD_DOCUMENTS:
-                yield shard
-                shard, tokens = [], 0
+                end = opened_at or len(shard)
+                yield shard[:end]
+                shard, opened_at = shard[end:], 0
+                tokens = sum(len(document.ids) for document in shard)
     if shard:
         yield shard
 

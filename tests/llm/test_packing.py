@@ -97,6 +97,21 @@ def test_a_window_is_filled_with_documents_on_its_seeds_topic(spark):
     assert sum(len(set(own)) == 1 for own in topics.values()) >= len(topics) - 12
 
 
+def test_only_a_crowded_topic_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MIN_WORDS_PER_TASK", 10)
+    texts = [prose(n % 1_000, 12, vocabulary=400) for n in range(4_000)] + ["crowded topic"] * 4_000
+    pieces = packing.pack_documents(documents(spark, list(enumerate(texts))), with_ids=False).collect()
+    tasks = grouped((texts[piece.doc_id], piece.sequence_id >> 32) for piece in pieces)
+    assert [text for text, own in tasks.items() if len(set(own)) > 1] == ["crowded topic"]
+
+
+def test_shards_are_cut_between_topics_unless_one_overflows():
+    topics = [1, 1, 2, 2, 2, 3, 3, 3, 3, 3, 4]
+    rows = [{"topic": topic, "doc_id": topic, "id_bytes": 2, "ids": bytes(2), "postings": b""} for topic in topics]
+    shards = packing._shards([pa.RecordBatch.from_pylist(rows)], shard_tokens=4)
+    assert [[document.doc_id for document in shard] for shard in shards] == [[1, 1], [2, 2, 2], [3, 3, 3, 3], [3, 4]]
+
+
 def test_a_shard_scores_like_plain_bm25_under_the_whole_corpus_statistics(spark):
     texts = [prose(number, 5 + number, vocabulary=40).split() for number in range(30)]
     statistics = bm25.corpus_statistics(documents(spark, [(0, " ".join(words)) for words in texts]).repartition(4))
