@@ -20,7 +20,9 @@ TERMS = 1 << TERM_BITS
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+_COMMON_SHARE = 1 / 16
 _COUNT_BLOCKS = 16
+_DENSE_WEIGHTS = 4_000_000
 _TABLES_PER_SUM = 1000
 
 
@@ -88,7 +90,10 @@ def corpus_statistics(texts: DataFrame) -> Statistics:
 
 
 class ShardIndex:
-    """An inverted index of some documents, each given as `encode_postings` made them."""
+    """An inverted index of some documents, each given as `encode_postings` made them.
+
+    The commonest terms also get a row with every document's weight, which is far quicker to add than their postings.
+    """
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray):
         self._documents, self._idf = documents, idf
@@ -99,16 +104,25 @@ class ShardIndex:
         self._length = np.bincount(entries >> 40, minlength=TERMS)
         self._first = self._length.cumsum() - self._length
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the seed's weightiest terms among those that another one has."""
-        postings = self._documents[seed]
-        postings = postings[self._length[postings >> 8] > 1]
-        if len(postings) > query_terms:
-            postings = postings[np.argpartition(self._idf[postings >> 8] * (postings & 255), -query_terms)]
-        terms = postings[-query_terms:] >> 8
-        entries = ranges(self._first[terms], self._length[terms])
-        weights = np.repeat(self._idf[terms], self._length[terms]) * self._impact[entries]
-        return np.bincount(self._owner[entries], weights, len(self._documents)) * ((SATURATION + 1) / 255)
+        common = np.flatnonzero(self._length > max(len(documents) * _COMMON_SHARE, 1))
+        common = common[np.argsort(-self._length[common], kind="stable")][: _DENSE_WEIGHTS // len(documents)]
+        self._dense = [self._from_postings(term).astype(np.float32) for term in common[:, None]]
+        self._dense_row = np.full(TERMS, -1, np.int32)
+        self._dense_row[common] = np.arange(len(common))
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's BM25 score for all the seed's terms."""
+        terms = self._documents[seed] >> 8
+        rows, dense = self._dense_row[terms], np.zeros(len(self._documents), np.float32)
+        for row in rows[rows >= 0].tolist():
+            dense += self._dense[row]
+        return (self._from_postings(terms[rows < 0]) + dense) * ((SATURATION + 1) / 255)
+
+    def _from_postings(self, terms: np.ndarray) -> np.ndarray:
+        lengths = self._length[terms]
+        entries = ranges(self._first[terms], lengths)
+        weights = np.repeat(self._idf[terms], lengths) * self._impact[entries]
+        return np.bincount(self._owner[entries], weights, len(self._documents))
 
 
 def encode_postings(terms: np.ndarray, saturated: np.ndarray) -> np.ndarray:

@@ -45,15 +45,14 @@ def pack_documents(
     tokenizer_path: str | None = None,
     window: int = 2048,
     shard_tokens: int = 4_000_000,
-    query_terms: int = 32,
     with_ids: bool = True,
 ) -> DataFrame:
     """One row per piece: ``length`` ids of ``doc_id`` from ``start`` on, at ``offset`` of ``sequence_id``.
 
     A document's ``doc_tokens`` ids end with `END_OF_DOCUMENT`, and each lies in exactly one piece. ``ids`` has
     them as little-endian 32-bit numbers, or is null if only their ``ids_crc32`` is wanted. ``relevance`` is the
-    BM25 score for the ``query_terms`` weightiest terms of the window's seed, and null for the seed. Neighbours come
-    from the seed's shard of about ``shard_tokens`` ids. Sequence ids are unique but not consecutive.
+    BM25 score for all terms of the window's seed, and null for the seed. Neighbours come from the seed's shard of
+    about ``shard_tokens`` ids. Sequence ids are unique but not consecutive.
 
     A null or empty text is just the closing id. Long texts run through as many windows as they need. Every row
     is packed, whatever its id and however often it occurs; ties go to the earlier document of the shard. No rows
@@ -82,7 +81,6 @@ def pack_documents(
         shared=shared,
         window=window,
         shard_tokens=shard_tokens,
-        query_terms=query_terms,
         with_ids=with_ids,
     )
     return routed.repartition(tasks, "route").sortWithinPartitions("route", "lot").mapInArrow(pack, _PIECES)
@@ -157,7 +155,6 @@ def _pack_shards(
     shared: Broadcast,
     window: int,
     shard_tokens: int,
-    query_terms: int,
     with_ids: bool,
 ) -> Iterator[pa.RecordBatch]:
     """Lay a task's documents end to end, in the order of retrieval, and cut them at the windows' ends."""
@@ -168,7 +165,7 @@ def _pack_shards(
         index = bm25.ShardIndex([document.postings for document in shard], idf)
         lengths = [len(document.ids) for document in shard]
         pieces = []
-        for number, relevance in _retrieval_order(index, lengths, position % window, window, query_terms):
+        for number, relevance in _retrieval_order(index, lengths, position % window, window):
             (doc_id, ids, _), start = shard[number], 0
             while start < len(ids):
                 sequence, offset = divmod(position, window)
@@ -201,7 +198,7 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[li
 
 
 def _retrieval_order(
-    index: bm25.ShardIndex, lengths: list[int], filled: int, window: int, query_terms: int
+    index: bm25.ShardIndex, lengths: list[int], filled: int, window: int
 ) -> Iterator[tuple[int, float | None]]:
     """Every document of a shard once, with its relevance, starting in a window that holds ``filled`` ids."""
     used, left, scores = np.zeros(len(lengths), bool), len(lengths), None
@@ -217,4 +214,4 @@ def _retrieval_order(
         if not filled:
             scores = None
         elif windows_closed or scores is None:
-            scores = np.where(used, -1, index.scores(chosen, query_terms))
+            scores = np.where(used, -1, index.scores(chosen))

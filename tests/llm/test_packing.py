@@ -126,7 +126,22 @@ def test_a_shard_scores_like_plain_bm25_under_the_whole_corpus_statistics(spark)
         return math.log(1 + (30 - holders + 0.5) / (holders + 0.5)) * count * 2.2 / (count + norm)
 
     expected = [sum(plain(term, words) for term in set(texts[9])) for words in texts[:9]]
-    assert index.scores(9, query_terms=99)[:9] == pytest.approx(expected, rel=0.02)
+    assert index.scores(9)[:9] == pytest.approx(expected, rel=0.02)
+
+
+def test_relevance_counts_every_term_of_a_long_seed(spark):
+    rows = [(number, prose(number, 150, vocabulary=2_000)) for number in range(60)]
+    texts = [[zlib.crc32(word.encode()) % bm25.TERMS for word in text.split()] for _, text in rows]
+    docs = documents(spark, rows)
+    seed, *neighbours = sorted(packing.pack_documents(docs, window=100_000).collect(), key=lambda piece: piece.offset)
+    holders = Counter(term for words in texts for term in set(words))
+
+    def plain(term, count):
+        return math.log(1 + (60 - holders[term] + 0.5) / (holders[term] + 0.5)) * count * 2.2 / (count + 1.2)
+
+    query = set(texts[seed.doc_id])
+    expected = [sum(plain(term, texts[piece.doc_id].count(term)) for term in query) for piece in neighbours]
+    assert len(neighbours) == 59 and [piece.relevance for piece in neighbours] == pytest.approx(expected, rel=0.01)
 
 
 def test_odd_tables(spark):
