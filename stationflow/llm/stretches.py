@@ -31,7 +31,8 @@ def shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     prefer_small_batches(texts.sparkSession)
     seeds = texts.mapInArrow(partial(_least_seeds, window=window), _SEEDS)
     same_seed = Window.partitionBy("seed")
-    shared = F.col("shared") | (F.min("rank").over(same_seed) < F.max("rank").over(same_seed))
+    # A row that has passed stands for its task's salted copies too, whose ranks are not seen here.
+    shared = F.max("shared").over(same_seed) | (F.min("rank").over(same_seed) < F.max("rank").over(same_seed))
     suspects = seeds.withColumn("shared", shared).where("shared")
     marked = texts.join(settle(spans_by_document(suspects)), ROW_KEY)
     stretches = marked.mapInArrow(partial(_cut_out, window=window), _STRETCHES)

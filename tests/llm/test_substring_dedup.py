@@ -67,6 +67,15 @@ def test_no_partitioning_or_depth_changes_the_result(spark, min_words, extra_dep
     _assert_exact(spark, rows, min_words, extra_depth=extra_depth, group_suffixes=group_suffixes)
 
 
+def test_the_sieve_keeps_a_passage_whose_first_rows_in_two_tasks_tie_in_id(spark):
+    one, other = prose("one", 13), prose("other", 13)
+    first_task = [(None, one), (5, one), (9, other), (6, other)]
+    second_task = [(None, f"{one} end"), (9, f"{other} end")]
+    rows = spark.sparkContext.parallelize([first_task, second_task], 2).flatMap(list)
+    stretches = shared_stretches(keyed_texts(spark.createDataFrame(rows, "doc_id bigint, text string")), 13)
+    assert stretches.where("start = 0 AND end >= 13").count() == 6
+
+
 def test_a_subtree_reports_maximal_repeats_and_not_their_tails(spark):
     stretches = _stretches(spark, ["x a b c d e y", "z a b c d e w", "b c d v"])
     repeats = later_repeats(stretches, Tree(min_words=3, max_words=9), group_suffixes=100)
