@@ -18,7 +18,7 @@ from stationflow.llm.substring_dedup import remove_repeated_passages
 from stationflow.llm.tables import read_benchmark, read_documents, read_pages, read_training_labels
 from stationflow.llm.toxicity import score_toxicity, train_toxicity_model
 from stationflow.llm.training import is_held_out
-from stationflow.llm.warc import assemble_captures, read_records, write_archives
+from stationflow.llm.warc import assemble_captures, payload_digest, read_records, write_archives
 from stationflow.storage.scratch import scratch_folder
 
 
@@ -66,12 +66,12 @@ def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages in a scratch folder, and report what reading the archives gives for each."""
     archives = scratch_folder(spark).path
     write_archives(read_pages(spark, data_dir), archives)
-    captures = assemble_captures(read_records(spark, archives, with_payloads=False))
-    stored = F.coalesce("original.response", "response")
+    captures = assemble_captures(read_records(spark, archives))
+    payload = F.coalesce("original.response.payload", "response.payload")
     return captures.select(
         F.col("metadata")["page-id"].cast("long").alias("page_id"),
-        stored["payload_bytes"].alias("payload_bytes"),
-        stored["payload_digest"].alias("payload_digest"),
+        F.length(payload).cast("long").alias("payload_bytes"),
+        payload_digest(payload).alias("payload_digest"),
         "response.record_type",
         F.col("original.metadata")["page-id"].cast("long").alias("refers_to"),
         F.isnotnull("request").alias("has_request"),

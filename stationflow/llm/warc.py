@@ -17,7 +17,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -29,7 +29,7 @@ from stationflow.operators.joins import broadcast_if_small
 from stationflow.storage.folders import Folder
 
 RECORDS = (
-    "archive string, record_id string, record_type string, date string, target_uri string, "
+    "archive string, position long, record_id string, record_type string, date string, target_uri string, "
     "concurrent_to array<string>, refers_to string, http_head string, fields map<string, string>, "
     "payload_bytes long, payload_digest string, payload binary"
 )
@@ -80,7 +80,7 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are measured on what was read, also when the payloads
     themselves are left out. ``fields`` holds the lines of a metadata record. A gzipped archive may be of any size,
     since a task holds only a few megabytes of it at a time; a plain one is loaded whole. An empty archive has no
-    records, and a damaged one fails the job with its name.
+    records, and a damaged one fails the job with its name. ``position`` counts an archive's records from 0.
     """
     prefer_small_batches(spark)
     # Spark's text source unpacks a gzipped file as a stream, in one task, and passes its bytes through. It would
@@ -101,8 +101,37 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     For a revisit, ``original`` has the ``response`` and ``metadata`` of the capture it refers to, or is null if
     that is missing. A response that is stored twice gives two rows; other repeated records count once. Records
     that belong to no capture are left out, and no records give no rows.
+
+    ``records`` is scanned twice: the responses' payloads stay out of the joins on ids, and are attached once at
+    the end by ``archive`` and ``position``, which must tell all records apart.
     """
-    records = settle(records.select(DataType.fromDDL(RECORDS).fieldNames()))
+
+    def filled(record: Column) -> Column:
+        return record.withField("payload", F.coalesce(record["payload"], "payload"))
+
+    records = records.select(DataType.fromDDL(RECORDS).fieldNames())
+    has_body = F.expr("record_type = 'response' AND refers_to IS NULL")
+    captures = _link(settle(records.withColumn("payload", F.when(has_body, None).otherwise(F.col("payload")))))
+    # The size of gzipped files says little about that of their payloads, so these are never broadcast.
+    bodies = records.where(has_body).select("archive", "position", "payload").hint("merge")
+    stored = F.coalesce("original.response", "response")
+    placed = captures.withColumns({"archive": stored["archive"], "position": stored["position"]})
+    return placed.join(bodies, ["archive", "position"], "left").select(
+        filled(F.col("response")).alias("response"),
+        "request",
+        "metadata",
+        F.col("original").withField("response", filled(F.col("original.response"))).alias("original"),
+    )
+
+
+def payload_digest(payload: Column) -> Column:
+    """The base32 SHA-1 of a payload. Ten hexadecimal digits make eight of base 32."""
+    groups = [F.lpad(F.conv(F.substring(F.sha1(payload), at, 10), 16, 32), 8, "0") for at in range(1, 41, 10)]
+    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase, string.ascii_uppercase + "234567")
+
+
+def _link(records: DataFrame) -> DataFrame:
+    """The rows of `assemble_captures`, from stored records as they are."""
     record = F.struct(*records.drop("fields").columns)
     responses = records.where(F.col("record_type").isin("response", "revisit"))
     requests = records.where("record_type = 'request'")
@@ -190,8 +219,9 @@ def _parse_archives(
     rows, held_bytes = [], 0
     for path, own_pieces in groupby(pieces, itemgetter(0)):
         try:
-            for fields, block in decode_records(_with_record_starts(content for _, content in own_pieces)):
-                rows.append({"archive": path, **_record_row(fields, block, with_payloads)})
+            decoded = decode_records(_with_record_starts(content for _, content in own_pieces))
+            for position, (fields, block) in enumerate(decoded):
+                rows.append({"archive": path, "position": position, **_record_row(fields, block, with_payloads)})
                 held_bytes += len(block) + 500
                 if held_bytes >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)

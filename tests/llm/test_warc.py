@@ -13,7 +13,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stationflow.llm import plans
+from stationflow.llm import plans, warc
+from stationflow.llm.corpus import settle
 from stationflow.llm.tables import SCHEMAS
 from stationflow.llm.warc import assemble_captures, read_records, write_archives
 from stationflow.llm.warc_records import DamagedArchive, decode_records, encode_record
@@ -55,6 +56,23 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(spark, small_dir, tmp_
     assert_same_rows(plans.warc_captures(spark, write_corpus(tmp_path, pages=pages)), list(_expected(pages)))
 
 
+def test_the_plans_captures_have_their_payloads_but_no_stored_step_has(spark, tmp_path, monkeypatch):
+    def recording(function, results):
+        def recorded(rows):
+            results.append(function(rows))
+            return results[-1]
+
+        return recorded
+
+    steps, captures = [], []
+    monkeypatch.setattr(warc, "settle", recording(settle, steps))
+    monkeypatch.setattr(plans, "assemble_captures", recording(assemble_captures, captures))
+    plans.warc_captures(spark, write_corpus(tmp_path, pages=[(n, "http://a.example/", "the body") for n in (1, 2)]))
+    payloads = captures[0].selectExpr("string(response.payload) AS own", "string(original.response.payload) AS other")
+    assert_same_rows(payloads, [("the body", None), ("", "the body")])
+    assert steps and not any("the body" in str(step.collect()) for step in steps)
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     assert plans.warc_captures(spark, write_corpus(tmp_path)).collect() == []
 
