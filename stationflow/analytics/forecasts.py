@@ -37,8 +37,9 @@ def _answers(requests: DataFrame, sums: DataFrame, key: list[str]) -> DataFrame:
     """Look up ``expected_prk_cnt`` and the ``sample_cnt`` behind it.
 
     The requests go straight into the join, so adaptive execution can split a station that many ask about.
+    The sums are never broadcast: they grow with the network, and take dozens of times the room of their files.
     """
-    return requests.join(sums, key, "left").select(
+    return requests.join(sums.hint("merge"), key, "left").select(
         *requests.columns,
         F.zeroifnull("total_data_cnt").alias("sample_cnt"),
         mean_parked().alias("expected_prk_cnt"),

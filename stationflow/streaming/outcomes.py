@@ -29,7 +29,8 @@ def match_outcomes(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the station's first reading from the target time to `MAX_GAP_S` later, and the forecast's error.
 
     Each reading answers the targets since the reading before it. Those ranges do not overlap, so a request
-    matches one reading at most, even at a station that reports every second.
+    matches one reading at most, even at a station that reports every second. The readings are never broadcast,
+    however small their files look.
     """
     spans = with_previous(readings.select("stt_id", "at", "lst_prk_cnt"), ["stt_id"], within=MAX_GAP_S)
     buckets = F.sequence(period_number("answers_from", _BUCKET_S), period_number("at", _BUCKET_S))
@@ -47,7 +48,7 @@ def match_outcomes(requests: DataFrame, readings: DataFrame) -> DataFrame:
         period_number("target_at", _BUCKET_S) == F.col("bucket"),
         F.expr(f"target_at BETWEEN answers_from AND at AND observed_dttm <= {_WAIT_END}"),
     ]
-    return asked.join(answers, matches, "left").selectExpr(
+    return asked.join(answers.hint("merge"), matches, "left").selectExpr(
         *requests.columns,
         "observed_dttm",
         "actual_prk_cnt",

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.analytics.forecasts import station_forecast
+from stationflow.analytics.readings import counted_rows
 from stationflow.feed.flow import rebuild_flows
 from stationflow.plans.registry import all_plans
-from stationflow.sources.tables import read_table
+from stationflow.sources.tables import read_table, read_tables
+from stationflow.streaming.outcomes import match_outcomes
 from tests.support import assert_matches_sql, frame, lake_row, sql_of
 
 PLANS = all_plans()
@@ -99,3 +102,9 @@ def test_both_levels_of_the_backfill_share_one_decoding(spark, tiny_dir, explain
     flows.collect()
     plan = explain(flows)
     assert "ReusedExchange" in plan and plan.count("from_json") == 2
+
+
+def test_outcomes_broadcast_neither_statistics_nor_readings_however_small_their_files(spark, odd_dir, explain):
+    inputs = read_tables(spark, odd_dir, "forecast_requests", "prior_hourly_stats", "holiday_calendar")
+    plan = explain(match_outcomes(station_forecast(*inputs), counted_rows(read_table(spark, odd_dir, "rent_history"))))
+    assert re.findall(r"(\w+Join) \[stt_id", plan) == ["SortMergeJoin"] * 2
