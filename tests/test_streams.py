@@ -4,18 +4,20 @@ import re
 from itertools import pairwise
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from stationflow import schemas
 from stationflow.feed import lateness
 from stationflow.feed.decode import timed_messages
 from stationflow.plans import streams, streams_sql
 from stationflow.plans.shared_sql import DECODED, STREAMED
-from stationflow.sources.broker import SERVERS_SETTING, TOPIC_SETTING, Subscription, as_messages
+from stationflow.sources.broker import PLACE_IN_LOG, SERVERS_SETTING, TOPIC_SETTING, Subscription, as_messages
 from stationflow.sources.replay import Replay
 from stationflow.sources.tables import empty_table, read_table, read_tables
 from stationflow.streaming import boards, live_views, monitoring
 from stationflow.streaming.outcomes import ForecastOutcomes
 from stationflow.streaming.rent_return import RentReturnStream
+from stationflow.streaming.subscription import SubscribedFeed
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_matches_sql,
@@ -126,6 +128,25 @@ def test_the_subscription_keeps_its_limit_and_passes_over_holes(spark, tiny_dir,
     assert "names no broker" in caplog.text
 
 
+def test_a_replayed_subscription_restarts_once_and_lists_few_slices(spark, workspace, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, station_messages=log_of([snapshot("A", 60 * n, n % 3) for n in range(8)]))
+    log = read_table(spark, data_dir, "station_messages")
+    archive = Replay(workspace, "feed", log, batch_limit=2, ties=PLACE_IN_LOG)
+    released = (workspace.root / "replays" / "feed").published().folder / "released"
+    start, starts, batches = DataStreamWriter.start, [], []
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: starts.append(writer) or start(writer))
+
+    class WatchedFeed(SubscribedFeed):
+        def process(self, messages, batch_id):
+            batches.append((messages.count(), len(released.names())))
+            super().process(messages, batch_id)
+
+    WatchedFeed(workspace, None, batch_limit=2).replay(archive)
+    assert len(starts) == 2 and batches == [(2, 1), (2, 2), (2, 2), (2, 2)]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert_matches_sql(workspace.lake().read(), data_dir, streams_sql.STREAM_RENT_RETURN)
+
+
 def test_the_running_clock_spans_many_lanes(spark, odd_dir):
     clocked = lateness.with_clock(
         timed_messages(read_table(spark, odd_dir, "station_messages")), offsets_per_lane=4
