@@ -10,6 +10,7 @@ from stationflow.functions.geo import is_position, point
 from stationflow.functions.times import hh_text
 from stationflow.operators.graphs import spread_means
 from stationflow.operators.ranking import top_per_key
+from stationflow.operators.sizing import in_bounded_tasks
 from stationflow.operators.spatial import join_within
 from stationflow.storage.scratch import materialize
 
@@ -145,7 +146,8 @@ def fill_from_neighbours(sites: DataFrame, statistics: DataFrame, radius_m: floa
 def backtest(history: DataFrame, prior: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per day, the error that the means of ``prior`` and all earlier days would have made on its readings.
 
-    Equal counts within an hour share their error, so they are scored together.
+    Equal counts within an hour share their error, so they are scored together. ``prior`` meets them in the
+    shuffle that gathers each slot's days, so that no task holds all of it.
     """
     equal_counts = stock_readings(history).groupBy("stt_id", "day", "hour", "lst_prk_cnt")
     tallies = equal_counts.agg(F.count("*").alias("n"))
@@ -154,8 +156,8 @@ def backtest(history: DataFrame, prior: DataFrame, holidays: DataFrame) -> DataF
     known_cnt = F.zeroifnull("total_data_cnt") + F.zeroifnull(F.sum("n").over(earlier_days))
     scored_cnt = "sum(IF(error IS NULL, 0, n))"
     return (
-        with_calendar(tallies, holidays)
-        .join(prior, STATS_KEY, "left")
+        in_bounded_tasks(with_calendar(tallies, holidays), STATS_KEY, history.count())
+        .join(prior.hint("merge"), STATS_KEY, "left")
         .withColumn("error", F.try_divide(known_sum, known_cnt) - F.col("lst_prk_cnt"))
         .groupBy("ymd", "day_type")
         .agg(

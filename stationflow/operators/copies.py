@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.ranking import greatest_per_key
+from stationflow.operators.sizing import in_bounded_tasks, tasks_for
 
 # Fewer rows than this are no burden for a task, however small the others are.
 MIN_CROWD = 50_000
 
 _BUCKETS_PER_TASK = 8
+_MIN_BUCKETS = 4_096
 _MAX_BUCKETS = 50_000
-# A bucket is crowded with this many times the mean, which is half of what a task should get.
+# A crowded bucket has this many times the mean, and half of what a task should get.
 _CROWDING = 4
 
 
@@ -25,28 +27,32 @@ def greatest_per_position(rows: DataFrame, block: Sequence[str], ranked_by: Sequ
     """Per ``block`` and position ``at``, the ``ranked_by`` columns of the greatest row, with null lowest.
 
     The result is partitioned by block and sorted by position, so a window or an aggregate within the blocks
-    needs no further shuffle. ``rows`` is read more than once and should be a scan.
+    needs no further shuffle. The tasks grow in number with the rows, not in size. ``rows`` is read more than
+    once and should be a scan.
     """
     rows = rows.select(*block, "at", *ranked_by)
-    is_crowded = _find_crowds(rows, block)
+    row_cnt, is_crowded = _find_crowds(rows, block)
     if is_crowded is not None:
         combined = greatest_per_key(rows.where(is_crowded), ["at", *block], ranked_by)
         rows = rows.where(~is_crowded).unionByName(combined)
 
     ascending = Window.partitionBy(*block).orderBy("at", *ranked_by)
     is_outranked = F.lead("at").over(ascending).eqNullSafe(F.col("at"))
-    return rows.withColumn("_is_outranked", is_outranked).where("NOT _is_outranked").drop("_is_outranked")
+    marked = in_bounded_tasks(rows, block, row_cnt).withColumn("_is_outranked", is_outranked)
+    return marked.where("NOT _is_outranked").drop("_is_outranked")
 
 
-def _find_crowds(rows: DataFrame, block: Sequence[str]) -> Column | None:
-    """A condition that holds for all rows of the crowded blocks, and for few others; None if there are none.
+def _find_crowds(rows: DataFrame, block: Sequence[str]) -> tuple[int, Column | None]:
+    """The number of rows and, if any blocks are crowded, a condition that holds for all their rows and few others.
 
     Blocks are hashed into a bounded number of buckets, so the count stays small however many there are.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket_cnt = min(_BUCKETS_PER_TASK * tasks, _MAX_BUCKETS)
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket_cnt = min(max(_BUCKETS_PER_TASK * width, _MIN_BUCKETS), _MAX_BUCKETS)
     bucket = F.pmod(F.xxhash64(*block), bucket_cnt)
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(_CROWDING * sum(sizes.values()) / bucket_cnt, MIN_CROWD)
+    row_cnt = sum(sizes.values())
+    tasks = tasks_for(rows.sparkSession, row_cnt) or width
+    limit = max(_CROWDING * row_cnt / bucket_cnt, row_cnt / tasks / 2, MIN_CROWD)
     crowded = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(crowded) if crowded else None
+    return row_cnt, bucket.isin(crowded) if crowded else None
