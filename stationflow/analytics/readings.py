@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from stationflow.feed.clock import MAX_GAP_S
 from stationflow.functions.calendar import day_type, days_before
 from stationflow.functions.times import DAY_S, HOUR_S, hh_text, period_number, to_seconds, ymd_text
-from stationflow.operators.copies import greatest_per_position
-from stationflow.operators.ranking import greatest_per_key
+from stationflow.operators.copies import greatest_in_ranges, greatest_per_position
 from stationflow.operators.sequences import with_next
 
 # The time comes first because it tells rows apart sooner when Spark sorts them for the combine.
@@ -25,8 +24,11 @@ ROW_RANK = [*COUNT_RANK, "stt_nm", "stt_lttd", "stt_lgtd"]
 
 
 def distinct_rows(history: DataFrame) -> DataFrame:
-    """The lake's rows without copies, each whole and unchanged, with the number of copies as ``copy_cnt``."""
-    kept = greatest_per_key(history, POLL_KEY, ROW_RANK, "copy_cnt")
+    """The lake's rows without copies, each whole and unchanged, with the number of copies as ``copy_cnt``.
+
+    Each task holds one stretch of time, so the rows can be written by hour, into few files, as they are.
+    """
+    kept = greatest_in_ranges(history, POLL_KEY, ROW_RANK, "copy_cnt")
     partition = {"ymd": ymd_text("crt_dttm"), "hh": hh_text("hour(crt_dttm)")}
     return kept.withColumns(partition).select(*history.columns, "copy_cnt")
 

@@ -10,7 +10,7 @@ from stationflow.analytics.statistics import with_day_type
 from stationflow.feed.clock import MAX_GAP_S
 from stationflow.feed.flow import MAX_CHANGE, rebuild_flows
 from stationflow.operators.joins import broadcast_if_small
-from stationflow.storage.lake import PARTITION_COLUMNS, Lake, by_hour
+from stationflow.storage.lake import PARTITION_COLUMNS, Lake
 from stationflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def repair(lake: Lake, messages: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataF
 def write_clean_copy(history: DataFrame, path: str) -> DataFrame:
     """Write the lake without duplicate rows to a new folder, by day and hour, and read that back."""
     cleaned = distinct_rows(history)
-    by_hour(cleaned).write.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    cleaned.write.partitionBy(*PARTITION_COLUMNS).parquet(path)
     return history.sparkSession.read.schema(cleaned.schema).parquet(path).select(*cleaned.columns)
 
 

@@ -42,6 +42,25 @@ def greatest_per_position(rows: DataFrame, block: Sequence[str], ranked_by: Sequ
     return marked.where("NOT _is_outranked").drop("_is_outranked")
 
 
+def greatest_in_ranges(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str], count_as: str) -> DataFrame:
+    """`greatest_per_key` for keys that seldom repeat. Each task gets one bounded range of the keys.
+
+    Only crowds are combined before the shuffle: for the other rows that would save nothing, and would sort whole
+    splits of the input. ``rows`` is read more than once and should be a scan.
+    """
+    rows = rows.select(*keys, *ranked_by)
+    row_cnt, is_crowded = _find_crowds(rows, keys)
+    counted = rows.withColumn(count_as, F.lit(1))
+    if is_crowded is not None:
+        combined = greatest_per_key(rows.where(is_crowded), keys, ranked_by, count_as)
+        counted = counted.where(~is_crowded).unionByName(combined)
+
+    tasks = tasks_for(rows.sparkSession, row_cnt)
+    ranges = counted.repartitionByRange(tasks, *keys) if tasks else counted.repartitionByRange(*keys)
+    grouped = ranges.groupBy(*keys).agg(F.max(F.struct(*ranked_by)).alias("_greatest"), F.sum(count_as).alias(count_as))
+    return grouped.select(*keys, "_greatest.*", count_as)
+
+
 def _find_crowds(rows: DataFrame, block: Sequence[str]) -> tuple[int, Column | None]:
     """The number of rows and, if any blocks are crowded, a condition that holds for all their rows and few others.
 

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.analytics.readings import stock_readings
+from stationflow.analytics.readings import distinct_rows, stock_readings
 from stationflow.operators import sizing
-from stationflow.plans import forecasts, forecasts_sql
+from stationflow.plans import forecasts, forecasts_sql, lake, lake_sql
 from stationflow.sources.tables import read_table
 from tests.support import assert_matches_sql, lake_row, write_tables
 
@@ -25,3 +25,24 @@ def test_the_tasks_of_a_backtest_do_not_grow_with_the_lake(spark, tmp_path, monk
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(stt_id" in line]
     assert len(shuffles) == 3 and all(f", {len(history) // 100})" in line for line in shuffles)
     assert_matches_sql(errors, data_dir, forecasts_sql.FORECAST_BACKTEST)
+
+
+@pytest.mark.parametrize("stations", [200, 600])
+def test_cleaning_sorts_bounded_ranges_even_of_a_single_hour(spark, tmp_path, monkeypatch, capsys, stations):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    history = [lake_row(f"S{n}", poll // 2, (n + poll) % 7) for n in range(stations) for poll in range(6)]
+    data_dir = write_tables(tmp_path, rent_history=history)
+
+    cleaned = distinct_rows(read_table(spark, data_dir, "rent_history"))
+    cleaned.explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" not in before_shuffle
+    assert max(size for _, size in cleaned.groupBy(F.spark_partition_id()).sum("copy_cnt").collect()) <= 200
+    assert_matches_sql(lake.dedup_rent_history(spark, data_dir), data_dir, lake_sql.DEDUP_RENT_HISTORY)
+
+
+def test_cleaning_combines_a_crowd_before_the_shuffle_and_counts_all_of_it(spark, crowded_dir, capsys):
+    cleaned = distinct_rows(read_table(spark, crowded_dir, "rent_history"))
+    cleaned.explain()
+    assert "partial_max" in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert_matches_sql(cleaned, crowded_dir, lake_sql.DEDUP_RENT_HISTORY)
