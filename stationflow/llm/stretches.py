@@ -14,12 +14,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.llm.bundles import BUNDLES, count_bundles, map_bundles, pack, unpack
 from stationflow.llm.corpus import ROW_KEY, settle
 from stationflow.llm.tasks import Words, group_starts, pack_span, prefer_small_batches, scramble, text_batches
 
 REMEMBERED_SEEDS = 50_000
+# About 150,000 seeds are chosen in this much prose.
+TEXT_BYTES_PER_BUNDLE = 4 << 20
+SPANS = "rank long, variant int, start int, end int"
 
-_SEEDS = "rank long, variant int, start int, end int, seed long, shared boolean"
+_SEED = np.dtype(
+    [("rank", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("end", "<i4"), ("seed", "<u8"), ("shared", "?")]
+)
 _STRETCHES = "rank long, variant int, start int, end int, text string"
 
 
@@ -29,11 +35,10 @@ def shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     A stretch has its document's key, its words from ``start`` up to ``end`` as ``text``, and their ``digest``.
     """
     prefer_small_batches(texts.sparkSession)
-    seeds = texts.mapInArrow(partial(_least_seeds, window=window), _SEEDS)
-    same_seed = Window.partitionBy("seed")
-    # A row that has passed stands for its task's salted copies too, whose ranks are not seen here.
-    shared = F.max("shared").over(same_seed) | (F.min("rank").over(same_seed) < F.max("rank").over(same_seed))
-    suspects = seeds.withColumn("shared", shared).where("shared")
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bundles = count_bundles(texts, text_bytes, TEXT_BYTES_PER_BUNDLE)
+    seeds = texts.mapInArrow(partial(_least_seeds, window=window, bundles=bundles), BUNDLES)
+    suspects = map_bundles(seeds, _shared_seeds, SPANS)
     marked = texts.join(settle(spans_by_document(suspects)), ROW_KEY)
     stretches = marked.mapInArrow(partial(_cut_out, window=window), _STRETCHES)
     return stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -51,8 +56,8 @@ def spans_by_document(spans: DataFrame) -> DataFrame:
     return joined.groupBy(*ROW_KEY).agg(F.collect_list(pack_span()).alias("spans"))
 
 
-def _least_seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Each chosen ``seed``, with the range of the starts of the windows that chose it."""
+def _least_seeds(batches: Iterator[pa.RecordBatch], window: int, bundles: int) -> Iterator[pa.RecordBatch]:
+    """Each chosen ``seed``, with the range of the starts of the windows that chose it, bundled by seed."""
     seed_words, sent = (window + 1) // 2, np.empty(0, np.uint64)
     for batch in text_batches(batches):
         words = Words(batch["text"])
@@ -68,16 +73,29 @@ def _least_seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         offsets = starts[firsts] - words.bounds[rows]
         rank = batch["rank"].to_numpy()[rows]
         seed, shared, sent = _combine(grams[chosen[firsts]], rank, sent)
-        yield pa.record_batch(
-            {
-                "rank": rank,
-                "variant": batch["variant"].take(rows),
-                "start": offsets.astype(np.int32),
-                "end": (offsets + np.diff(firsts, append=len(starts))).astype(np.int32),
-                "seed": seed.view(np.int64),
-                "shared": shared,
-            }
-        )
+        fields = {
+            "rank": rank,
+            "variant": batch["variant"].to_numpy()[rows],
+            "start": offsets,
+            "end": offsets + np.diff(firsts, append=len(starts)),
+            "seed": seed,
+            "shared": shared,
+        }
+        bundle = seed % np.uint64(bundles)
+        order = np.argsort(bundle, kind="stable")
+        yield pack(bundle[order], {name: values[order] for name, values in fields.items()}, _SEED)
+
+
+def _shared_seeds(bundles: pa.RecordBatch) -> pa.RecordBatch:
+    """The `SPANS` of the seeds that stand under two ranks, or that have passed already."""
+    seeds = unpack(bundles["records"], _SEED)
+    order = np.argsort(seeds["seed"])
+    firsts, rank = group_starts(seeds["seed"][order]), seeds["rank"][order]
+    # A seed that has passed stands for its task's salted copies too, whose ranks are not seen here.
+    shared = np.logical_or.reduceat(seeds["shared"][order], firsts)
+    shared |= np.minimum.reduceat(rank, firsts) < np.maximum.reduceat(rank, firsts)
+    suspects = np.sort(order[np.repeat(shared, np.diff(firsts, append=len(order)))])
+    return pa.record_batch({name: seeds[name][suspects] for name in [*ROW_KEY, "start", "end"]})
 
 
 def _combine(seeds: np.ndarray, rank: np.ndarray, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ The tree is partitioned vertically, as by Mansour, Allam, Skiadopoulos and Kalni
 
 1. A sieve sets aside suffixes that cannot lie under a deep node; see `shared_stretches`.
 2. A prefix that too many suffixes share is lengthened, word by word, until each group fits into memory.
-3. Each group is sorted. The words that neighbours have in common then describe its subtree.
+3. Groups travel in bundles, and are sorted. The words that neighbours have in common then describe a subtree.
 4. Internal nodes that are deep enough and have different words to their left are the maximal repeats. Their
    leaves outside the earliest document are cut from the texts.
 
@@ -22,18 +22,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.bundles import BUNDLES, bundle_slices, count_bundles, map_bundles, pack, unpack
 from stationflow.llm.corpus import ROW_KEY, annotate_from, keyed_texts, settle, shuffle_width, whole_text
-from stationflow.llm.stretches import shared_stretches, spans_by_document
-from stationflow.llm.tasks import Words, batch_function, scramble, text_batches, whole_groups
+from stationflow.llm.stretches import SPANS, shared_stretches, spans_by_document
+from stationflow.llm.tasks import Words, batch_function, scramble, text_batches
 
 MAX_GROUPS = 200_000
 SAMPLES_PER_GROUP = 64
 SUFFIXES_PER_BATCH = 20_000
 
-# The wave of the suffixes that no prefix can split into groups.
-_CROWDED = -1
-_SUFFIXES = "rank long, variant int, start int, group long, left long, head binary, tail binary"
-_REPEATS = "rank long, variant int, start int, end int"
+_SUFFIXES = f"{BUNDLES}, labels binary"
+_CROWDED = "rank long, variant int, start int, head binary"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
 
@@ -43,6 +42,17 @@ class Tree(NamedTuple):
     min_words: int
     max_words: int
 
+    @property
+    def depths(self) -> range:
+        """The depths at which nodes count."""
+        return range(self.min_words, self.max_words + 1)
+
+    @property
+    def leaf(self) -> np.dtype:
+        """A suffix's place, the hash of the word to its ``left``, and the ``sizes`` of its labels in bytes."""
+        place = [("rank", "<i8"), ("variant", "<i4"), ("start", "<i4")]
+        return np.dtype([*place, ("left", "<u8"), ("sizes", "<i4", (len(self.depths),))])
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 13, extra_depth: int = 3, group_suffixes: int = 100_000, waves: int = 3
@@ -73,29 +83,32 @@ def remove_repeated_passages(
 
 def later_repeats(stretches: DataFrame, tree: Tree, group_suffixes: int, waves: int = 1) -> DataFrame:
     """Each occurrence of a maximal repeat outside the earliest document that has it."""
-    tasks = shuffle_width(stretches)
-    too_common, any_crowded = plan_prefixes(stretches, tree, group_suffixes)
+    total = _count_suffixes(stretches, tree)
+    too_common, any_crowded = plan_prefixes(stretches, tree, group_suffixes, total)
     plan = stretches.sparkSession.sparkContext.broadcast(too_common)
-
-    def suffixes(wave: int) -> DataFrame:
-        return stretches.mapInArrow(partial(_suffixes, tree=tree, plan=plan, wave=wave, waves=waves), _SUFFIXES)
+    bundles = count_bundles(stretches, total, group_suffixes * waves)
 
     def subtree_repeats(wave: int) -> DataFrame:
-        groups = suffixes(wave).repartition(tasks, "group").sortWithinPartitions("group", "head", "tail")
-        return settle(groups.mapInArrow(partial(_read_subtrees, tree=tree), _REPEATS))
+        in_wave = partial(_suffixes, tree=tree, plan=plan, wave=wave, waves=waves, bundles=bundles)
+        return settle(map_bundles(stretches.mapInArrow(in_wave, _SUFFIXES), partial(_read_subtrees, tree=tree), SPANS))
 
     repeats = reduce(DataFrame.unionByName, map(subtree_repeats, range(waves)))
-    return repeats.unionByName(_crowded_repeats(suffixes(_CROWDED), tree)) if any_crowded else repeats
+    if not any_crowded:
+        return repeats
+    crowded = settle(stretches.mapInArrow(partial(_crowded_suffixes, tree=tree, plan=plan), _CROWDED))
+    return repeats.unionByName(_crowded_repeats(crowded, tree))
 
 
-def plan_prefixes(stretches: DataFrame, tree: Tree, group_suffixes: int) -> tuple[np.ndarray, bool]:
+def plan_prefixes(
+    stretches: DataFrame, tree: Tree, group_suffixes: int, total: int | None = None
+) -> tuple[np.ndarray, bool]:
     """The sorted hashes of the prefixes that are too common to be a group, and whether any is of full depth.
 
     Like a range partitioner, this estimates sizes from a sample, which moves suffixes but changes no result.
     Groups are made smaller to keep all tasks busy, and larger where more than `MAX_GROUPS` prefixes of one
-    length would be too common. That bounds the plan.
+    length would be too common. That bounds the plan. ``total`` is the number of suffixes, if it is known.
     """
-    total = stretches.agg(F.sum(F.col("end") - F.col("start") - tree.min_words + 1)).first()[0] or 0
+    total = _count_suffixes(stretches, tree) if total is None else total
     even_share = max(total // (8 * shuffle_width(stretches)), 1000)
     limit = max(min(group_suffixes, even_share), total // MAX_GROUPS)
     stride = max(limit // SAMPLES_PER_GROUP, 1)
@@ -124,39 +137,57 @@ def plan_prefixes(stretches: DataFrame, tree: Tree, group_suffixes: int) -> tupl
     return np.sort(np.concatenate(levels)), len(levels[-1]) > 0
 
 
+def _count_suffixes(stretches: DataFrame, tree: Tree) -> int:
+    return stretches.agg(F.sum(F.col("end") - F.col("start") - tree.min_words + 1)).first()[0] or 0
+
+
 def _suffixes(
-    batches: Iterator[pa.RecordBatch], tree: Tree, plan: Broadcast, wave: int, waves: int
+    batches: Iterator[pa.RecordBatch], tree: Tree, plan: Broadcast, wave: int, waves: int, bundles: int
 ) -> Iterator[pa.RecordBatch]:
-    """The suffixes of one wave, each with the ``group`` of its shortest prefix that is rare enough.
+    """The suffixes of one wave, bundled by their group: their shortest prefix that is rare enough.
 
-    The ``head`` leads down to the depth from which nodes count, and the ``tail`` on to the tree's end.
+    A suffix has one label per depth that counts. The first leads down to the first of those depths, and each
+    further one is a word, or empty once the stretch has ended. Every word is followed by a space.
     """
     for batch in text_batches(batches):
         words = Words(batch["text"])
         hashes, remaining = words.hashes(), words.remaining()
         group, in_subtree = _shortest_rare_prefixes(hashes, remaining, tree, plan.value)
         # A repeat must not count on its left extension where that has no subtree to report it.
-        left = np.roll(np.where(in_subtree & (remaining > 1), hashes, 0), 1).view(np.int64)
-        wave_of = np.where(in_subtree, group % waves, _CROWDED)
-        in_wave = np.flatnonzero((remaining >= tree.min_words) & (wave_of == wave))
-
-        for first in range(0, len(in_wave), SUFFIXES_PER_BATCH):
-            starts = in_wave[first : first + SUFFIXES_PER_BATCH]
-            middles, ends = starts + tree.min_words, starts + np.minimum(remaining[starts], tree.max_words)
-            stretch = batch.select([*ROW_KEY, "start"]).take(words.row[starts])
-            tails = pa.array(words.phrases(middles, ends), pa.binary())
-            yield pa.record_batch(
-                {
-                    "rank": stretch["rank"],
-                    "variant": stretch["variant"],
-                    "start": (stretch["start"].to_numpy() + starts - words.bounds[words.row[starts]]).astype(np.int32),
-                    "group": group[starts],
-                    "left": left[starts],
-                    "head": pa.array(words.phrases(starts, middles), pa.binary()),
-                    # The closing space makes tails with the same first words sort next to each other.
-                    "tail": pc.binary_join_element_wise(tails, b"", b" "),
-                }
-            )
+        left = np.roll(np.where(in_subtree & (remaining > 1), hashes, 0), 1)
+        in_wave = np.flatnonzero(in_subtree & (group % waves == wave))
+        bundle = group[in_wave] // waves % bundles
+        order = np.argsort(bundle, kind="stable")
+        text, offsets = words.spaced
+
+        for first in range(0, len(order), SUFFIXES_PER_BATCH):
+            chosen = order[first : first + SUFFIXES_PER_BATCH]
+            starts = in_wave[chosen]
+            cuts = offsets[starts[:, None] + np.minimum([0, *tree.depths], remaining[starts, None])]
+            paths = [text[start:end] for start, end in zip(cuts[:, 0].tolist(), cuts[:, -1].tolist(), strict=True)]
+            labels = pa.array([b"".join(paths[own]) for own in bundle_slices(bundle[chosen])], pa.binary())
+            leaves = _places(batch, words, starts) | {"left": left[starts], "sizes": np.diff(cuts)}
+            yield pack(bundle[chosen], leaves, tree.leaf).append_column("labels", labels)
+
+
+def _crowded_suffixes(batches: Iterator[pa.RecordBatch], tree: Tree, plan: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The suffixes that no prefix can split into groups, with the ``head`` down to the first depth that counts."""
+    for batch in text_batches(batches):
+        words = Words(batch["text"])
+        remaining = words.remaining()
+        _, in_subtree = _shortest_rare_prefixes(words.hashes(), remaining, tree, plan.value)
+        crowded = np.flatnonzero((remaining >= tree.min_words) & ~in_subtree)
+        for first in range(0, len(crowded), SUFFIXES_PER_BATCH):
+            starts = crowded[first : first + SUFFIXES_PER_BATCH]
+            heads = pa.array(words.phrases(starts, starts + tree.min_words), pa.binary())
+            yield pa.record_batch(_places(batch, words, starts) | {"head": heads})
+
+
+def _places(stretches: pa.RecordBatch, words: Words, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """For some words of the stretches, their document's key and their ``start`` in it."""
+    rows = words.row[starts]
+    start = stretches["start"].to_numpy()[rows] + starts - words.bounds[rows]
+    return {name: stretches[name].to_numpy()[rows] for name in ROW_KEY} | {"start": start.astype(np.int32)}
 
 
 def _shortest_rare_prefixes(
@@ -167,40 +198,50 @@ def _shortest_rare_prefixes(
     starts = np.flatnonzero(is_rare)
     for depth in range(tree.min_words):
         prefix[starts] = longer = scramble(prefix[starts] ^ hashes[starts + depth])
-        starts = starts[np.searchsorted(too_common, longer, "right") > np.searchsorted(too_common, longer)]
+        starts = starts[_is_among(longer, too_common)]
     is_rare[starts] = False
     return prefix.view(np.int64), is_rare
 
 
-def _read_subtrees(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordBatch]:
+def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
+def _read_subtrees(bundles: pa.RecordBatch, tree: Tree) -> pa.RecordBatch:
     """Visit the deep nodes level by level. The leaves under a node are a run of sorted suffixes."""
-    for batch in whole_groups(batches, "group"):
-        rank, left = batch["rank"].to_numpy(), batch["left"].to_numpy()
-        in_common = _words_in_common(batch["head"], batch["tail"], tree)
-        repeat_length = np.zeros(len(rank), np.int32)
-        for depth in range(tree.min_words, tree.max_words + 1):
-            opens_node = in_common < depth
-            first_leaves, node = np.flatnonzero(opens_node), opens_node.cumsum() - 1
-            least_left = np.minimum.reduceat(left, first_leaves)
-            maximal = (least_left == 0) | (least_left != np.maximum.reduceat(left, first_leaves))
-            later = rank > np.minimum.reduceat(rank, first_leaves)[node]
-            repeat_length[later & (maximal[node] | (depth == tree.max_words))] = depth
-        found = batch.select([*ROW_KEY, "start"]).append_column("end", pc.add(batch["start"], repeat_length))
-        yield found.filter(repeat_length > 0)
-
-
-def _words_in_common(heads: pa.Array, tails: pa.Array, tree: Tree) -> np.ndarray:
-    """How many first words each suffix shares with the one before it; 0 if those are too few to count."""
-    rows = 1 + np.flatnonzero(pc.equal(heads[1:], heads[:-1]).to_numpy(False))
-    in_common = np.zeros(len(heads), np.int32)
-    in_common[rows] = tree.min_words
-    sides = [Words(tails.take(rows - back).view(pa.string())) for back in (0, 1)]
-    pairs, lengths = np.arange(len(rows)), np.minimum(*(np.diff(side.bounds) for side in sides))
-    for step in range(tree.max_words - tree.min_words):
-        pairs = pairs[lengths[pairs] > step]
-        pairs = pairs[pc.equal(*(side.values.take(side.bounds[pairs] + step) for side in sides)).to_numpy(False)]
-        in_common[rows[pairs]] += 1
-    return in_common
+    leaves = unpack(bundles["records"], tree.leaf)
+    order, in_common = _sort_suffixes(unpack(bundles["labels"], np.uint8), leaves["sizes"], tree)
+    rank, left = leaves["rank"][order], leaves["left"][order]
+    repeat_length = np.zeros(len(rank), np.int32)
+    for depth in tree.depths:
+        opens_node = in_common < depth
+        first_leaves, node = np.flatnonzero(opens_node), opens_node.cumsum() - 1
+        least_left = np.minimum.reduceat(left, first_leaves)
+        maximal = (least_left == 0) | (least_left != np.maximum.reduceat(left, first_leaves))
+        later = rank > np.minimum.reduceat(rank, first_leaves)[node]
+        repeat_length[order[later & (maximal[node] | (depth == tree.max_words))]] = depth
+    repeats = np.flatnonzero(repeat_length)
+    found = {name: leaves[name][repeats] for name in [*ROW_KEY, "start"]}
+    return pa.record_batch(found | {"end": found["start"] + repeat_length[repeats]})
+
+
+def _sort_suffixes(text: np.ndarray, sizes: np.ndarray, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes' order, and in it how many first words each shares with the one before; 0 if too few to count.
+
+    Any order of a node's children will do, so labels are numbered as they come, equal ones alike, and sorted by that.
+    """
+    offsets = np.append(0, sizes.cumsum(dtype=np.int64))
+    labels = pa.Array.from_buffers(pa.large_binary(), sizes.size, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+    numbers = labels.dictionary_encode().indices.to_numpy().reshape(sizes.shape).T
+    order = np.lexsort(numbers[::-1])
+    in_common, pairs = np.zeros(len(order), np.int32), np.arange(1, len(order))
+    for depth, number, size in zip(tree.depths, numbers, sizes.T, strict=True):
+        own, before = order[pairs], order[pairs - 1]
+        pairs = pairs[(number[own] == number[before]) & (size[own] > 0)]
+        in_common[pairs] = depth
+    return order, in_common
 
 
 def _crowded_repeats(suffixes: DataFrame, tree: Tree) -> DataFrame:

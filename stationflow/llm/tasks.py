@@ -142,13 +142,14 @@ class Words:
 
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """For each range of words, those words joined by one space."""
-        joined, offsets = self._joined
+        joined, offsets = self.spaced
         firsts = offsets[starts]
         lasts = np.maximum(offsets[ends] - 1, firsts)
         return [joined[first:last] for first, last in zip(firsts.tolist(), lasts.tolist(), strict=True)]
 
     @cached_property
-    def _joined(self) -> tuple[bytes, np.ndarray]:
+    def spaced(self) -> tuple[bytes, np.ndarray]:
+        """All words, each followed by a space, and the offsets at which they begin and the last one ends."""
         everything = pa.ListArray.from_arrays([0, len(self)], self.values)
         offsets = np.append(0, (pc.binary_length(self.values).to_numpy() + 1).cumsum())
-        return pc.binary_join(everything, pa.scalar(b" "))[0].as_py(), offsets
+        return pc.binary_join(everything, pa.scalar(b" "))[0].as_py() + b" ", offsets

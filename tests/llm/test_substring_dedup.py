@@ -5,6 +5,7 @@ import random
 import pytest
 
 from stationflow.llm import plans, plans_sql
+from stationflow.llm.bundles import map_bundles
 from stationflow.llm.corpus import keyed_texts
 from stationflow.llm.stretches import shared_stretches
 from stationflow.llm.substring_dedup import Tree, later_repeats, plan_prefixes, remove_repeated_passages
@@ -17,7 +18,7 @@ from tests.llm.support import (
     rank,
     spaced_words,
 )
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, grouped
 
 
 def _window_by_window(rows, size):
@@ -94,6 +95,25 @@ def test_the_sieve_passes_little_more_than_what_is_shared(spark):
     assert len(stretches) == 2 and all(494 <= row.start <= 500 and 520 <= row.end <= 526 for row in stretches)
 
 
+def test_seeds_and_suffixes_are_shuffled_many_to_a_row_in_bundles_of_bounded_size(spark, monkeypatch):
+    shuffled = []
+
+    def watched(bundles, *others):
+        shuffled.append(bundles.selectExpr("bundle", "length(records) AS size").collect())
+        return map_bundles(bundles, *others)
+
+    for module in ("stretches", "substring_dedup"):
+        monkeypatch.setattr(f"stationflow.llm.{module}.map_bundles", watched)
+    monkeypatch.setattr("stationflow.llm.stretches.TEXT_BYTES_PER_BUNDLE", 5_000)
+    text = " ".join(f"w{number}" for number in range(50_000))
+    _assert_exact(spark, [(1, text), (2, text[5_000:])], group_suffixes=500, waves=1)
+
+    assert len(shuffled) == 2
+    for rows in shuffled:
+        assert len(rows) < 500 and len(grouped(rows)) > 100
+        assert max(map(sum, grouped(rows).values())) < 2 * 500 * Tree(13, 16).leaf.itemsize
+
+
 def test_the_plan_matches_its_sql(spark, tiny_dir):
     assert_matches_sql(plans.substring_dedup(spark, tiny_dir), tiny_dir, plans_sql.SUBSTRING_DEDUP)
 
