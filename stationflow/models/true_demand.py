@@ -20,6 +20,7 @@ from stationflow.analytics.readings import intervals, with_calendar
 from stationflow.analytics.stations import nearby_sites
 from stationflow.analytics.statistics import STATS_KEY
 from stationflow.functions.times import HOUR_S
+from stationflow.operators.sizing import bounded_tasks
 from stationflow.storage.scratch import materialize
 from stationflow.storage.workspace import Workspace
 
@@ -174,9 +175,12 @@ def estimate_true_demand(
     station never had a bike ``is_pooled`` from its other hours and the other stations. The result is saved as
     `MODEL_TABLE`.
     """
-    hours = materialize(_hourly_moments(materialize(_steps(history, holidays))))
-    rates = materialize(_with_pooled_rates(_stocked_rates(hours)))
-    responses = materialize(_responses(_with_pressure(hours, rates, sites, _walks(sites, radius_m))))
+    walks = _walks(sites, radius_m)
+    with bounded_tasks(history.sparkSession, history.count()):
+        hours = materialize(_hourly_moments(materialize(_steps(history, holidays))))
+    with bounded_tasks(hours.sparkSession, hours.count()):
+        rates = materialize(_with_pooled_rates(materialize(_stocked_rates(hours))))
+        responses = materialize(_responses(_with_pressure(hours, rates, sites, walks)))
     slope = F.expr("IF(sum(spread) > 1e-9, sum(move_with) / sum(spread), 0)")
     walk_share = responses.select(F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0))).scalar()
     slots = (

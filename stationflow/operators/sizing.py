@@ -5,7 +5,8 @@ A reading compresses to a few bytes, so either way one task can end up sorting m
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +25,31 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_cnt: int) -> Data
     """Prepare up to ``row_cnt`` rows for a window, join or aggregate by ``keys``, whose shuffle this replaces."""
     tasks = tasks_for(rows.sparkSession, row_cnt)
     return rows.repartition(tasks, *keys) if tasks else rows
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, row_cnt: int) -> Iterator[None]:
+    """Size all scans and shuffles that the session runs inside a ``with`` block for ``row_cnt`` rows.
+
+    This suits a step of many shuffles that is computed on the spot. The settings are put back afterwards.
+    """
+    tasks = tasks_for(spark, row_cnt)
+    if tasks is None:
+        yield
+        return
+    settings = {
+        _WIDTH: tasks,
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

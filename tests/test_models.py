@@ -9,7 +9,8 @@ import pytest
 
 from stationflow import schemas
 from stationflow.analytics.readings import flow_totals, with_calendar
-from stationflow.models import clusters, next_hour, rents
+from stationflow.models import clusters, next_hour, rents, true_demand
+from stationflow.operators import sizing
 from stationflow.plans import models
 from stationflow.plans.shared_sql import READINGS
 from stationflow.sources.tables import read_table, read_tables
@@ -281,3 +282,17 @@ def test_true_demand_is_recovered_at_quiet_and_busy_stations_with_and_without_tr
     assert found.pop("refilled").empty_share == pytest.approx(2 / 3)
     rates = {station: rate for station, (rate, _) in stations.items()}
     assert {station: slot.true_demand for station, slot in found.items()} == pytest.approx(rates, rel=0.1)
+
+
+def test_true_demand_takes_more_tasks_for_more_rows_and_stays_the_same(spark, tmp_path, monkeypatch):
+    history = _simulated_mornings(days=60, walk_share=0.5)
+    data_dir = write_tables(tmp_path, rent_history=history)
+    expected = models.true_demand_model(spark, data_dir)
+    store, stored, settings = true_demand.materialize, [], spark.conf.getAll
+    monkeypatch.setattr(true_demand, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", len(history) // 12)
+
+    assert_same_rows(models.true_demand_model(spark, data_dir), expected)
+    _pairs, steps, hours, *_ = stored
+    assert len(steps.inputFiles()) >= 12 and len(hours.inputFiles()) >= 12
+    assert spark.conf.getAll == settings
