@@ -1,7 +1,6 @@
 """BM25 over hashed terms: statistics of a whole corpus, and the inverted index of one shard of it."""
 
 import string
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -12,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.tasks import BATCH_BYTES, group_starts, ranges, text_batches
+from stationflow.llm.checksums import crc32
+from stationflow.llm.tasks import group_starts, ranges, text_batches
 from stationflow.llm.tokens import Chunks
 
 TERM_BITS = 20
@@ -22,7 +22,10 @@ LENGTH_WEIGHT = 0.75
 
 _COMMON_SHARE = 1 / 16
 _COUNT_BLOCKS = 16
+# So little text is counted at a time that the arrays with one entry per word stay in the CPU's caches.
+_COUNTED_BYTES = 512 << 10
 _DENSE_WEIGHTS = 4_000_000
+_POSTING = np.dtype([("owner", "<u4"), ("weight", "<f4")])
 _TABLES_PER_SUM = 1000
 
 
@@ -52,12 +55,10 @@ class Statistics(NamedTuple):
 
 def count_terms(chunks: Chunks) -> TermCounts:
     """A term is the hash of a word without ASCII capitals and outer punctuation."""
-    words = pc.ascii_lower(pc.ascii_trim(chunks.distinct.view(pa.string()), string.whitespace + string.punctuation))
-    hashes = np.fromiter(map(zlib.crc32, words.view(pa.binary()).to_numpy(False)), np.int64) % TERMS
-    rows = np.repeat(np.arange(len(chunks.bounds) - 1) << TERM_BITS, np.diff(chunks.bounds))
-    keys = np.sort(rows | hashes[chunks.which])
+    keys = _occurrences(_terms(chunks.coded.dictionary).take(chunks.coded.indices.to_numpy()), chunks.bounds)
     firsts = group_starts(keys)
-    return TermCounts(keys[firsts] >> TERM_BITS, keys[firsts] & (TERMS - 1), np.diff(firsts, append=len(keys)))
+    distinct = keys[firsts].astype(np.int64)
+    return TermCounts(distinct >> TERM_BITS, distinct & (TERMS - 1), np.diff(firsts, append=len(keys)))
 
 
 def corpus_statistics(texts: DataFrame) -> Statistics:
@@ -65,10 +66,11 @@ def corpus_statistics(texts: DataFrame) -> Statistics:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 + TERMS, np.int64)
-        for batch in text_batches(batches, BATCH_BYTES):
+        for batch in text_batches(batches, _COUNTED_BYTES):
             chunks = Chunks(batch["text"])
-            totals[:2] += len(batch), len(chunks.which)
-            totals[2:] += np.bincount(count_terms(chunks).term, minlength=TERMS)
+            totals[:2] += len(batch), len(chunks.values)
+            keys = _occurrences(_terms(chunks.values), chunks.bounds)
+            np.add.at(totals[2:], keys[group_starts(keys)] & (TERMS - 1), 1)
         if totals[0]:
             yield _pack(dict(enumerate(np.array_split(totals, _COUNT_BLOCKS))))
 
@@ -92,37 +94,61 @@ def corpus_statistics(texts: DataFrame) -> Statistics:
 class ShardIndex:
     """An inverted index of some documents, each given as `encode_postings` made them.
 
-    The commonest terms also get a row with every document's weight, which is far quicker to add than their postings.
+    The commonest terms get a row with every document's weight, which is far quicker to add than their postings.
+    ``candidates`` lists the documents that are scored, in order: all of them, until the index is narrowed.
     """
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray):
-        self._documents, self._idf = documents, idf
-        owners = np.repeat(np.arange(len(documents)), [len(postings) for postings in documents])
-        entries = np.sort(np.concatenate(documents).astype(np.int64) << 32 | owners)
-        self._owner = entries.astype(np.int32)
-        self._impact = (entries >> 32).astype(np.uint8)
-        self._length = np.bincount(entries >> 40, minlength=TERMS)
-        self._first = self._length.cumsum() - self._length
-
-        common = np.flatnonzero(self._length > max(len(documents) * _COMMON_SHARE, 1))
-        common = common[np.argsort(-self._length[common], kind="stable")][: _DENSE_WEIGHTS // len(documents)]
-        self._dense = [self._from_postings(term).astype(np.float32) for term in common[:, None]]
-        self._dense_row = np.full(TERMS, -1, np.int32)
-        self._dense_row[common] = np.arange(len(common))
+        self._documents, self.candidates = documents, np.arange(len(documents))
+        # Each row is an owner and its encoded posting, so that as one little-endian number it sorts by term.
+        entries = np.empty((sum(map(len, documents)), 2), "<u4")
+        entries[:, 0] = np.repeat(self.candidates.astype(np.uint32), list(map(len, documents)))
+        entries[:, 1] = np.concatenate(documents)
+        entries.view("<u8").ravel().sort()
+        firsts = group_starts(entries[:, 1] >> 8)
+        lengths = np.diff(firsts, append=len(entries))
+
+        # Lists are numbered from the longest on. A term of one document finds no other, and gets an empty last list.
+        shared = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths > 1)]
+        firsts, lengths = firsts[shared], lengths[shared]
+        terms = entries[firsts, 1] >> 8
+        self._list_of = np.full(TERMS, len(terms), np.int32)
+        self._list_of[terms] = np.arange(len(terms))
+
+        common = min(np.count_nonzero(lengths > len(documents) * _COMMON_SHARE), _DENSE_WEIGHTS // len(documents))
+        self._dense, self._dense_idf = np.zeros((common, len(documents)), np.uint8), idf[terms[:common]]
+        for row, first, length in zip(self._dense, firsts, lengths):
+            owners, encoded = entries[first : first + length].T
+            row[owners] = encoded.astype(np.uint8)
+
+        lengths[:common] = 0
+        owners, encoded = entries.take(ranges(firsts, lengths), axis=0).T
+        postings = np.empty(len(owners), _POSTING)
+        postings["owner"], postings["weight"] = owners, idf.take(encoded >> 8) * encoded.astype(np.uint8)
+        self._store(postings, np.pad(lengths, 1).cumsum())
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for all the seed's terms."""
-        terms = self._documents[seed] >> 8
-        rows, dense = self._dense_row[terms], np.zeros(len(self._documents), np.float32)
-        for row in rows[rows >= 0].tolist():
-            dense += self._dense[row]
-        return (self._from_postings(terms[rows < 0]) + dense) * ((SATURATION + 1) / 255)
-
-    def _from_postings(self, terms: np.ndarray) -> np.ndarray:
-        lengths = self._length[terms]
-        entries = ranges(self._first[terms], lengths)
-        weights = np.repeat(self._idf[terms], lengths) * self._impact[entries]
-        return np.bincount(self._owner[entries], weights, len(self._documents))
+        """Every candidate's BM25 score for all terms of the document ``seed``, whose own score means nothing."""
+        lists = self._list_of.take(self._documents[seed] >> 8)
+        rows = lists.compress(lists < len(self._dense))
+        dense = np.einsum("t,td->d", self._dense_idf.take(rows), self._dense.take(rows, axis=0))
+        postings = np.frombuffer(b"".join(self._lists.take(lists).tolist()), _POSTING)
+        sparse = np.bincount(postings["owner"], postings["weight"], len(self.candidates))
+        return np.add(sparse, dense, dtype=np.float64) * ((SATURATION + 1) / 255)
+
+    def narrow(self, stays: np.ndarray) -> None:
+        """Keep only the marked candidates, whose scores do not change."""
+        kept = np.flatnonzero(stays.take(self._postings["owner"]))
+        postings = self._postings.take(kept)
+        postings["owner"] = (stays.cumsum(dtype=np.uint32) - 1).take(postings["owner"])
+        self._store(postings, np.searchsorted(kept, self._bounds))
+        self.candidates, self._dense = self.candidates[stays], self._dense.compress(stays, axis=1)
+
+    def _store(self, postings: np.ndarray, bounds: np.ndarray) -> None:
+        """Hold each term's postings as bytes too, so that a query copies them list by list, not one by one."""
+        self._postings, self._bounds = postings, bounds
+        buffers = [None, pa.py_buffer(bounds * _POSTING.itemsize), pa.py_buffer(postings)]
+        self._lists = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).to_numpy(False)
 
 
 def encode_postings(terms: np.ndarray, saturated: np.ndarray) -> np.ndarray:
@@ -130,9 +156,25 @@ def encode_postings(terms: np.ndarray, saturated: np.ndarray) -> np.ndarray:
     return terms.astype(np.uint32) << 8 | np.ceil(saturated * 255).astype(np.uint32)
 
 
+def _terms(chunks: pa.Array) -> np.ndarray:
+    texts = chunks.cast(pa.large_binary()).view(pa.large_string())
+    return crc32(pc.ascii_lower(pc.ascii_trim(texts, string.whitespace + string.punctuation))) & (TERMS - 1)
+
+
+def _occurrences(terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One number per word, with its text's number above its term, in sorted order."""
+    key_type = np.min_scalar_type(len(bounds) << TERM_BITS)
+    keys = np.repeat(np.arange(len(bounds) - 1, dtype=key_type) << TERM_BITS, np.diff(bounds))
+    keys |= terms
+    keys.sort()
+    return keys
+
+
 def _pack(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"block": list(blocks), "counts": [counts.tobytes() for counts in blocks.values()]})
+    """Each block's counts in the narrowest type that holds them, after one byte that gives its width."""
+    narrow = [counts.astype(np.min_scalar_type(counts.max())) for counts in blocks.values()]
+    return pa.record_batch({"block": list(blocks), "counts": [bytes([own.itemsize]) + own.tobytes() for own in narrow]})
 
 
 def _unpack(counts: bytes) -> np.ndarray:
-    return np.frombuffer(counts, np.int64)
+    return np.frombuffer(counts, f"u{counts[0]}", offset=1).astype(np.int64)

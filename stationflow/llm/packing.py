@@ -30,6 +30,8 @@ DOCUMENTS_PER_ROUTE = 64
 MAX_SHARD_DOCUMENTS = 20_000
 SAMPLES_PER_ROUTE = 16
 
+_NARROW_AT_SHARE = 0.6
+_NARROW_FROM_DOCUMENTS = 64
 _PIECE_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32")
 _PIECES = ", ".join(f"{name} long" for name in _PIECE_NUMBERS) + ", relevance double, ids binary"
 
@@ -63,11 +65,12 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     statistics = bm25.corpus_statistics(texts)
     shared = context.broadcast(tuple(statistics))
-    definition = context.broadcast(Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
+    tokenizer = context.broadcast({"definition": definition})
 
     def analyse(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(
-            partial(_analyse, definition=definition, shared=shared),
+            partial(_analyse, tokenizer=tokenizer, shared=shared),
             "topic long, lot long, doc_id long, id_bytes long, ids binary, postings binary",
         )
 
@@ -111,12 +114,17 @@ def _crowded_topics(
     return sample.groupBy("topic").agg(F.ceil(size * step).alias("parts")).where("parts > 1")
 
 
-def _analyse(batches: Iterator[pa.RecordBatch], definition: Broadcast, shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each document's topic, ids and postings."""
-    statistics, encoder, urgency = bm25.Statistics(*shared.value), None, None
+def _analyse(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Each document's topic, ids and postings.
+
+    The encoder is left in the worker's own copy of ``tokenizer``. So the worker's next task finds it with the words
+    that it has met, and Spark frees it along with the broadcast.
+    """
+    statistics, kept = bm25.Statistics(*shared.value), tokenizer.value
     for batch in text_batches(batches, BATCH_BYTES):
-        if encoder is None:
-            encoder, urgency = ByteLevelEncoder(definition.value), _urgency(statistics)
+        if "encoder" not in kept:
+            kept.update(encoder=ByteLevelEncoder(kept["definition"]), urgency=_urgency(statistics))
+        encoder, urgency = kept["encoder"], kept["urgency"]
         chunks = Chunks(batch["text"])
         counts = bm25.count_terms(chunks)
         saturated = statistics.saturated(counts.count, np.diff(chunks.bounds)[counts.row])
@@ -181,12 +189,13 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[li
     """Cut sorted documents into shards. A full shard leaves its last topic to the next, unless it has no other."""
     shard, tokens, open_topic, opened_at = [], 0, None, 0
     for batch in batches:
-        rows = zip(batch["topic"].to_pylist(), *batch.select(["doc_id", "id_bytes", "ids", "postings"]))
-        for topic, doc_id, id_bytes, ids, postings in rows:
+        numbers = [column.to_pylist() for column in batch.select(["topic", "doc_id", "id_bytes"])]
+        contents = [column.to_numpy(False) for column in batch.select(["ids", "postings"])]
+        for topic, doc_id, id_bytes, ids, postings in zip(*numbers, *contents):
             if topic != open_topic:
                 open_topic, opened_at = topic, len(shard)
-            own_ids = np.frombuffer(ids.as_py(), f"u{id_bytes}")
-            shard.append(_Document(doc_id.as_py(), own_ids, np.frombuffer(postings.as_py(), np.uint32)))
+            own_ids = np.frombuffer(ids, f"u{id_bytes}")
+            shard.append(_Document(doc_id, own_ids, np.frombuffer(postings, np.uint32)))
             tokens += len(own_ids)
             if tokens >= shard_tokens or len(shard) >= MAX_SHARD_DOCUMENTS:
                 end = opened_at or len(shard)
@@ -208,10 +217,14 @@ def _retrieval_order(
         else:
             chosen = int(scores.argmax())
             relevance, scores[chosen] = float(scores[chosen]), -1
-        yield chosen, relevance
+        number = int(index.candidates[chosen])
+        yield number, relevance
         used[chosen], left = True, left - 1
-        windows_closed, filled = divmod(filled + lengths[chosen], window)
+        windows_closed, filled = divmod(filled + lengths[number], window)
         if not filled:
             scores = None
         elif windows_closed or scores is None:
-            scores = np.where(used, -1, index.scores(chosen))
+            if _NARROW_FROM_DOCUMENTS <= left <= len(used) * _NARROW_AT_SHARE:
+                index.narrow(~used)
+                used = np.zeros(left, bool)
+            scores = np.where(used, -1, index.scores(number))

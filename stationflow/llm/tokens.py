@@ -1,6 +1,7 @@
 """Token ids of whole texts under a byte-level BPE tokenizer, computed once per distinct word."""
 
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,8 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from stationflow.llm.checksums import crc32
+
 END_OF_DOCUMENT = 1
 CACHED_CHUNKS = 1_000_000
 
@@ -18,6 +21,7 @@ _PLAIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _SEPARATOR = "\t"
 # The UTF-8 of all white space beyond ASCII, as numbers. Older Unicode versions count U+180E too.
 _WIDE_SPACES = [int.from_bytes(c.encode()) for c in map(chr, range(128, 0x3001)) if c.isspace() or c == "\u180e"]
+_PLACE_MASK = 0xFFFFFFFF
 
 
 def default_tokenizer_path() -> str:
@@ -28,23 +32,25 @@ def default_tokenizer_path() -> str:
 class Chunks:
     """Texts cut before each run of white space, where byte-level BPE always starts a new token.
 
-    ``distinct`` lists the different chunks, ``which`` gives each chunk's place in that list, and text ``n`` has
-    the chunks from ``bounds[n]`` up to ``bounds[n + 1]``.
+    ``values`` lists the chunks, and text ``n`` has those from ``bounds[n]`` up to ``bounds[n + 1]``.
     """
 
     def __init__(self, texts: pa.Array):
-        encoded = texts.cast(pa.binary()).to_pylist()
+        encoded = texts.cast(pa.binary()).to_numpy(False).tolist()
         data = b"".join(encoded)
         text_starts = np.cumsum([0, *map(len, encoded)])
-        opens = np.zeros(len(data) + 1, bool)
-        opens[_starts_of_white_space(data)] = opens[text_starts] = True
+        opens = _opens_white_space(data)
+        opens[text_starts] = True
         cuts = np.flatnonzero(opens)
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        coded = chunks.dictionary_encode()
-        self.distinct = coded.dictionary.cast(pa.binary())
-        self.which = coded.indices.to_numpy()
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        self.values = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         self.bounds = np.searchsorted(cuts, text_starts)
 
+    @cached_property
+    def coded(self) -> pa.DictionaryArray:
+        """The different chunks as its ``dictionary``, and each chunk's place there as its ``indices``."""
+        return self.values.cast(pa.binary()).dictionary_encode()
+
 
 class ByteLevelEncoder:
     """Gives exactly the ids of a ``tokenizers`` definition, several times faster.
@@ -64,29 +70,32 @@ class ByteLevelEncoder:
         ranks = {token.translate(as_bytes).encode("latin-1"): id_ for token, id_ in tokenizer.get_vocab(False).items()}
         self._quick = tiktoken.Encoding("bytes", pat_str=_PLAIN_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._known = self._known_ids = pa.array([], pa.binary())
+        self._cache = _ChunkCache()
 
     def encode(self, chunks: Chunks) -> pa.Array:
         """Each text's ids and then `END_OF_DOCUMENT`, as the bytes of an array of ``id_type``."""
-        by_text = pa.ListArray.from_arrays(chunks.bounds, self._ids_of(chunks.distinct).take(chunks.which))
+        coded = chunks.coded
+        by_text = pa.ListArray.from_arrays(chunks.bounds, self._ids_of(coded.dictionary).take(coded.indices))
         ending = np.array(END_OF_DOCUMENT, self.id_type).tobytes()
         return pc.binary_join_element_wise(pc.binary_join(by_text, pa.scalar(b"")), ending, b"")
 
     def _ids_of(self, chunks: pa.Array) -> pa.Array:
-        """The packed ids of distinct chunks. The first `CACHED_CHUNKS` that are met are remembered."""
-        places = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
+        """The packed ids of distinct chunks. Only those that the cache lacks are tokenized."""
+        checksums = crc32(chunks)
+        known, known_ids = self._cache.look_up(chunks, checksums)
+        unknown = np.delete(np.arange(len(chunks)), known)
         new = chunks.take(unknown)
         is_plain = pc.match_substring_regex(new.view(pa.string()), _PLAIN_CHUNK).to_numpy(False)
         for token in self._special:
             is_plain &= ~pc.match_substring(new, token).to_numpy(False)
 
         plain, others = new.filter(is_plain), new.filter(~is_plain)
-        places[np.append(unknown[is_plain], unknown[~is_plain])] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode_plain(plain), self._encode_any(others)])
-        self._known = pa.concat_arrays([self._known, plain, others])[:CACHED_CHUNKS]
-        self._known_ids = ids[:CACHED_CHUNKS]
-        return ids.take(places)
+        unknown = np.append(unknown[is_plain], unknown[~is_plain])
+        new_ids = pa.concat_arrays([self._encode_plain(plain), self._encode_any(others)])
+        self._cache.add(pa.concat_arrays([plain, others]), checksums[unknown], new_ids)
+        order = np.empty(len(chunks), np.int64)
+        order[np.append(known, unknown)] = np.arange(len(chunks))
+        return pa.concat_arrays([known_ids, new_ids]).take(order)
 
     def _encode_plain(self, chunks: pa.Array) -> pa.Array:
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(chunks)], chunks.view(pa.string())), _SEPARATOR)
@@ -102,15 +111,62 @@ class ByteLevelEncoder:
         return pa.array([np.array(ids, self.id_type).tobytes() for ids in encoded], pa.binary())
 
 
-def _starts_of_white_space(data: bytes) -> np.ndarray:
-    """Where ASCII white space follows a character that is no white space of any kind."""
-    codes = np.frombuffer(bytes(3) + data, np.uint8)
+class _ChunkCache:
+    """The packed ids of up to `CACHED_CHUNKS` chunks, found through a `_directory` that lasts from batch to batch.
+
+    A full cache keeps only chunks that were asked for since it was last full, so it follows a change of language.
+    """
+
+    def __init__(self):
+        self._restart(pa.array([], pa.binary()), pa.array([], pa.binary()))
+
+    def look_up(self, chunks: pa.Array, checksums: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The numbers of the chunks that are here, and their ids. A checksum suggests a place, and the bytes decide."""
+        wanted = _directory(checksums, 0)
+        positions = np.searchsorted(self._directory, wanted & ~_PLACE_MASK)
+        inside = positions < len(self._directory)
+        wanted, entries = wanted[inside], self._directory[positions[inside]]
+        likely = np.flatnonzero(wanted >> 32 == entries >> 32)
+        by_place = np.sort(entries[likely] << 32 | (wanted[likely] & _PLACE_MASK))
+        numbers, places = by_place & _PLACE_MASK, by_place >> 32
+        equal = pc.equal(chunks.take(numbers), self._chunks.take(places)).to_numpy(False)
+        self._asked_for[places[equal]] = True
+        return numbers[equal], self._ids.take(places[equal])
+
+    def add(self, chunks: pa.Array, checksums: np.ndarray, ids: pa.Array) -> None:
+        if len(self._chunks) + len(chunks) > CACHED_CHUNKS:
+            staying = np.flatnonzero(self._asked_for)[: CACHED_CHUNKS // 2]
+            self._restart(self._chunks.take(staying), self._ids.take(staying))
+        room = CACHED_CHUNKS - len(self._chunks)
+        entries = _directory(checksums[:room], len(self._chunks))
+        self._directory = np.append(self._directory, entries)
+        # A stable sort only has to merge the two sorted runs.
+        self._directory.sort(kind="stable")
+        self._chunks = pa.concat_arrays([self._chunks, chunks[:room]])
+        self._ids = pa.concat_arrays([self._ids, ids[:room]])
+        self._asked_for = np.append(self._asked_for, np.zeros(len(entries), bool))
+
+    def _restart(self, chunks: pa.Array, ids: pa.Array) -> None:
+        self._chunks, self._ids = chunks, ids
+        self._directory = _directory(crc32(chunks), 0)
+        self._asked_for = np.zeros(len(chunks), bool)
+
+
+def _directory(checksums: np.ndarray, first_place: int) -> np.ndarray:
+    """One number per chunk, with its checksum above its place, in sorted order."""
+    return np.sort(checksums.astype(np.int64) << 32 | np.arange(first_place, first_place + len(checksums)))
+
+
+def _opens_white_space(data: bytes) -> np.ndarray:
+    """For each byte and the end, whether ASCII white space follows a character that is no white space of any kind."""
+    codes = np.frombuffer(b"".join([bytes(3), data, bytes(1)]), np.uint8)
     is_space = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    starts = np.flatnonzero(is_space[3:] & ~is_space[2:-1])
-    after_wide = np.flatnonzero(codes[starts + 2] >= 128)
-    last_three = sum(codes[starts[after_wide] + step].astype(np.int32) << (16 - 8 * step) for step in range(3))
+    opens = is_space[3:] & ~is_space[2:-1]
+    after_wide = np.flatnonzero(opens & (codes[2:-1] >= 128))
+    last_three = sum(codes[after_wide + step].astype(np.int32) << (16 - 8 * step) for step in range(3))
     inside_run = np.isin(last_three, _WIDE_SPACES) | np.isin(last_three & 0xFFFF, _WIDE_SPACES)
-    return np.delete(starts, after_wide[inside_run])
+    opens[after_wide[inside_run]] = False
+    return opens
 
 
 def _alphabet_to_bytes() -> dict[int, int]:

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stationflow.llm import bm25, packing, plans
+from stationflow.llm import bm25, checksums, packing, plans, tokens
 from stationflow.llm.tokens import ByteLevelEncoder, Chunks, default_tokenizer_path
 from tests.llm.support import assert_copes_with_columns_and_no_rows, documents, odd_rows, prose, read_rows
 from tests.support import assert_same_rows, grouped
@@ -32,6 +33,19 @@ def encoder():
     return ByteLevelEncoder(Path(default_tokenizer_path()).read_text(encoding="utf-8"))
 
 
+@pytest.fixture
+def tokenized(monkeypatch):
+    """The plain chunks that any encoder has had to tokenize."""
+    seen, encode = [], ByteLevelEncoder._encode_plain
+
+    def recording(self, chunks):
+        seen.extend(chunks.to_pylist())
+        return encode(self, chunks)
+
+    monkeypatch.setattr(ByteLevelEncoder, "_encode_plain", recording)
+    return seen
+
+
 def _sequence_lengths(pieces):
     """The length of each sequence, whose pieces must lie end to end from 0."""
     lengths = Counter()
@@ -48,6 +62,40 @@ def test_tokenizing_by_chunks_gives_the_ids_of_the_whole_text(encoder, ids_of, t
     assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == list(map(ids_of, texts))
 
 
+@settings(deadline=None)
+@given(st.lists(st.binary(max_size=70), max_size=20))
+def test_checksums_of_an_array_are_those_of_zlib(values):
+    for own in (values, values + [bytes(range(200, 200 + length)) for length in range(50)]):
+        assert checksums.crc32(pa.array([b"sliced off", *own])[1:]).tolist() == list(map(zlib.crc32, own))
+
+
+def test_words_with_equal_checksums_keep_their_own_ids(encoder, ids_of):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    for text in ["plumless", "buckeroo"] * 2:
+        (ids,) = encoder.encode(Chunks(pa.array([text]))).to_pylist()
+        assert np.frombuffer(ids, encoder.id_type).tolist() == ids_of(text)
+
+
+def test_a_full_cache_makes_room_for_the_words_of_later_texts(ids_of, tokenized, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_CHUNKS", 100)
+    encoder = ByteLevelEncoder(Path(default_tokenizer_path()).read_text(encoding="utf-8"))
+    later = " ".join(f"later{number}" for number in range(40))
+    for text in [prose(0, 300), prose(0, 300), prose(1, 80), later, later]:
+        tokenized.clear()
+        (ids,) = encoder.encode(Chunks(pa.array([text]))).to_pylist()
+        assert np.frombuffer(ids, encoder.id_type).tolist() == ids_of(text)
+    assert not tokenized
+
+
+def test_a_workers_next_task_tokenizes_only_new_words(tokenized):
+    tokenizer = SimpleNamespace(value={"definition": Path(default_tokenizer_path()).read_text(encoding="utf-8")})
+    statistics = SimpleNamespace(value=(2, 5, np.ones(bm25.TERMS, np.int64)))
+    for text in ["one two", "one two three"]:
+        batch = pa.record_batch({"doc_id": [1], "lot": [1], "text": [text]})
+        list(packing._analyse(iter([batch]), tokenizer, statistics))
+    assert tokenized == [b"one", b" two", b" three"]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteLevelEncoder(Path(default_tokenizer_path()).with_name("word_bpe_49k.json").read_text(encoding="utf-8"))
@@ -144,6 +192,36 @@ def test_relevance_counts_every_term_of_a_long_seed(spark):
     assert len(neighbours) == 59 and [piece.relevance for piece in neighbours] == pytest.approx(expected, rel=0.01)
 
 
+def test_statistics_are_exact_for_very_many_short_texts(spark):
+    texts = spark.range(70_000, numPartitions=2).selectExpr("concat('All, all w', id % 200, ' x', id) AS text")
+    expected = np.zeros(bm25.TERMS, np.int64)
+    for number in range(70_000):
+        for term in {zlib.crc32(word.encode()) % bm25.TERMS for word in ("all", f"w{number % 200}", f"x{number}")}:
+            expected[term] += 1
+    statistics = bm25.corpus_statistics(texts)
+    assert statistics[:2] == (70_000, 280_000) and np.array_equal(statistics.frequency, expected)
+
+
+def test_placed_documents_leave_the_index_and_the_best_of_the_rest_comes_next(monkeypatch):
+    counts = bm25.count_terms(Chunks(pa.array([f"{prose(n, 20, 30)} {prose(-n, 40)}" for n in range(600)])))
+    postings = bm25.encode_postings(counts.term, counts.count / (counts.count + 1.2))
+    idf = np.random.default_rng(0).uniform(1, 9, bm25.TERMS).astype(np.float32)
+    index = bm25.ShardIndex([postings[counts.row == row] for row in range(600)], idf)
+    answers, scores = [], index.scores
+    monkeypatch.setattr(index, "scores", lambda seed: answers.append(scores(seed)) or answers[-1])
+    order = list(packing._retrieval_order(index, [64] * 600, filled=1, window=64))
+
+    terms, column = np.unique(counts.term, return_inverse=True)
+    weights = np.zeros((600, len(terms)))
+    weights[counts.row, column] = idf[counts.term] * (postings & 255) * 2.2 / 255
+    plain = (weights > 0) @ weights.T
+    for (seed, _), (neighbour, relevance) in zip(order, order[1:]):
+        plain[:, seed] = -1
+        assert [plain[seed, neighbour], plain[seed].max()] == pytest.approx([relevance] * 2)
+    assert sorted(number for number, _ in order) == list(range(600))
+    assert sum(map(len, answers)) < 0.7 * 600 * 600
+
+
 def test_odd_tables(spark):
     assert_copes_with_columns_and_no_rows(spark, packing.pack_documents, keeps_columns=False)
     blank = packing.pack_documents(documents(spark, [(1, None), (2, "")])).select("length", "offset")
