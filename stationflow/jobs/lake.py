@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stationflow.analytics.readings import POLL_KEY, ROW_RANK, distinct_days, distinct_rows
 from stationflow.analytics.statistics import with_day_type
-from stationflow.feed.clock import MAX_GAP_S
-from stationflow.feed.flow import MAX_CHANGE, rebuild_flows
+from stationflow.feed.clock import MAX_GAP_S, logged_slots
+from stationflow.feed.decode import timed_messages
+from stationflow.feed.flow import MAX_CHANGE, days_with_flows, rebuild_flows
 from stationflow.operators.joins import broadcast_if_small
 from stationflow.storage.lake import PARTITION_COLUMNS, Lake
 from stationflow.storage.scratch import materialize
@@ -53,8 +54,10 @@ def repair(lake: Lake, messages: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataF
     Only hours with a change are rewritten, and their other rows are kept.
     """
     lake.finish_rewrite()
-    rebuilt = materialize(rebuild_flows(messages, max_gap_s))
-    stored = lake.read(distinct_days(rebuilt))
+    # The slots tell which days to compare, so the rebuilt rows are needed only once and are never stored.
+    slots = logged_slots(timed_messages(messages), max_gap_s)
+    rebuilt = rebuild_flows(messages, max_gap_s, slots)
+    stored = lake.read(distinct_days(days_with_flows(slots)))
     old = stored.groupBy(*POLL_KEY).agg(F.max(F.struct(*ROW_RANK)).alias("old"))
     differs = ~F.struct(*ROW_RANK).eqNullSafe(F.col("old"))
     changes = materialize(rebuilt.join(old, POLL_KEY, "left").where(differs))

@@ -1,8 +1,11 @@
+from unittest.mock import patch
+
 import pytest
 
 from stationflow import schemas
 from stationflow.jobs import lake as upkeep
 from stationflow.jobs import retention
+from stationflow.storage import scratch
 from stationflow.storage.workspace import Workspace
 from tests.support import (
     assert_same_rows,
@@ -160,3 +163,40 @@ def test_repair_upserts_into_changed_hours_only(spark, workspace):
     assert_same_rows(lake.read(), [expired, untouched, *repaired])
     assert _files_of(lake, "09") == quiet_files
     assert upkeep.repair(lake, messages).isEmpty()
+
+
+def test_repair_stores_its_changes_but_not_the_rebuilt_lake(spark, workspace):
+    lake, times = workspace.lake(), range(0, 300, 15)
+    lake.append(frame(spark, schemas.RENT_HISTORY, [lake_row("A", at, 5) for at in times[1:-1]]), "stream")
+    messages = frame(spark, schemas.MESSAGES, log_of([snapshot("A", at, 5) for at in times]))
+    with patch.object(scratch, "_store", wraps=scratch._store) as store:
+        changes = upkeep.repair(lake, messages)
+    assert_same_rows(changes, [("A", moment(times[-1]), "insert", None, None, None, 0, 0, 5)])
+    assert max(spark.read.parquet(call.args[1].path).count() for call in store.call_args_list) == 1
+
+
+def test_repair_compares_every_day_when_a_gap_may_span_days(spark, workspace):
+    lake, times = workspace.lake(), range(0, 9 * 24 * HOUR, 24 * HOUR)
+    lake.append(frame(spark, schemas.RENT_HISTORY, [lake_row("A", at, 5) for at in times[1:]]), "stream")
+    messages = frame(spark, schemas.MESSAGES, log_of([snapshot("A", at, 5) for at in times]))
+    assert upkeep.repair(lake, messages, max_gap_s=100 * HOUR).isEmpty()
+
+
+def test_repair_with_nulls_copies_and_unusable_messages(spark, workspace):
+    lake, day = workspace.lake(), 24 * HOUR
+    kept = [lake_row("A", 15, None), lake_row("A", 15, None), lake_row(None, 30, 1), lake_row("A", -day, 7)]
+    lake.append(frame(spark, schemas.RENT_HISTORY, [*kept, lake_row("A", 30, 2), lake_row("A", 30, 3)]), "stream")
+    assert upkeep.repair(lake, frame(spark, schemas.MESSAGES, [])).isEmpty()
+
+    polls = [("A", 0, 9), ("A", 15, None), ("A", 30, 4), (None, 600, 1), ("A", 1_100, 6)]
+    strays = [("A", -day, 1), (None, 15 - day, 1), (None, day, 1)]
+    # The broken keys are made up for the test.
+    log = log_of([snapshot(*poll) for poll in polls + strays] + [(None, None), (b"{cut", b"")])
+    with patch.object(lake, "read", wraps=lake.read) as read:
+        changes = upkeep.repair(lake, frame(spark, schemas.MESSAGES, log + log))
+    read.assert_called_once_with(["20250310"])
+    assert_same_rows(
+        changes,
+        [("A", moment(30), "update", 0, 0, 3, 5, 0, 4), ("A", moment(1_100), "insert", None, None, None, 0, 2, 6)],
+    )
+    assert_same_rows(lake.read(), [*kept, lake_row("A", 30, 4, rents=5), lake_row("A", 1_100, 6, returns=2)])
